@@ -1,0 +1,45 @@
+"""Working folders and saved intermediate results, in the cluster's shared checkpoint folder."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from snapfleet.sources.storage import absolute
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path for a new folder that every executor can reach.
+
+    All such folders of one application lie together under `snapfleet/<application id>`.
+    """
+    application = spark.sparkContext.applicationId
+    return f"{_shared_root(spark)}/snapfleet/{application}/{purpose}-{uuid.uuid4().hex}"
+
+
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and read them back from shared storage.
+
+    Later steps then see the same rows even if executors are lost, side effects are not repeated,
+    and Spark plans with the true size instead of an estimate.
+    """
+    return save(rows, scratch_folder(rows.sparkSession, "pinned"))
+
+
+def save(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the rows to a folder that does not exist yet and read them back."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if root is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="snapfleet-")
+        context.setCheckpointDir(root)
+    return absolute(root)
