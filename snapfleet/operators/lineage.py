@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapfleet.functions.names import is_valid_name
 from snapfleet.functions.text import first_that_applies, joined
 from snapfleet.keys import SERVER, SNAPSHOT
-from snapfleet.operators.snapshots import readable_snapshots, stored_bytes
+from snapfleet.operators.snapshots import manifest_states, readable_snapshots, stored_bytes
 from snapfleet.plans.graph import reach
 from snapfleet.plans.joins import among, lookup, not_among, union
 from snapfleet.sources.fleet import Fleet
@@ -50,10 +50,9 @@ def dependency_graph(fleet: Fleet) -> DataFrame:
     backward = edges.select(
         *SERVER, F.col("ref_name").alias("snapshot_name"), F.col("snapshot_name").alias("dependent")
     )
-    heads = fleet.manifest_heads.select(*SNAPSHOT, F.col("read_error").isNull().alias("readable"))
     state = first_that_applies("absent", ok=F.bool_or("readable"), unreadable=F.count("readable") > 0)
     return (
-        union(heads, edges, backward)
+        union(manifest_states(fleet), edges, backward)
         .groupBy(*SNAPSHOT)
         .agg(
             state.alias("state"),

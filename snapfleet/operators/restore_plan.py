@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfleet.functions.ddl import UNPARTITIONED, qualified_table, quoted
-from snapfleet.functions.names import is_valid_name
 from snapfleet.functions.paths import DEFAULT_DISK, disk_or_default, holder_name, restored_folder
 from snapfleet.functions.text import first_that_applies, non_empty
 from snapfleet.keys import COPY, ENTRY, SERVER, SNAPSHOT
 from snapfleet.operators.selection import in_restore_filter
-from snapfleet.operators.snapshots import FORMAT_VERSION, is_backed_up, readable_snapshots
+from snapfleet.operators.snapshots import FORMAT_VERSION, is_backed_up, manifest_states, readable_snapshots
 from snapfleet.plans.joins import among, lookup
 from snapfleet.sources.fleet import Fleet
 
@@ -25,9 +24,6 @@ def restore_point(fleet: Fleet) -> DataFrame:
     wanted = fleet.server_configs.join(newest, SERVER, "left").select(
         *SERVER, F.coalesce(non_empty("restore_name"), "newest").alias("snapshot_name")
     )
-    heads = fleet.manifest_heads.where(is_valid_name()).select(
-        *SNAPSHOT, F.col("read_error").isNull().alias("readable"), "format_version"
-    )
     outcome = first_that_applies(
         "unsupported_version",
         no_backups=F.col("snapshot_name").isNull(),
@@ -36,7 +32,7 @@ def restore_point(fleet: Fleet) -> DataFrame:
         ok=F.col("format_version") == FORMAT_VERSION,
     )
     picked = F.when(F.col("readable"), F.col("snapshot_name"))
-    return wanted.join(heads, SNAPSHOT, "left").select(
+    return wanted.join(manifest_states(fleet), SNAPSHOT, "left").select(
         *SERVER, picked.alias("snapshot_name"), outcome.alias("outcome")
     )
 

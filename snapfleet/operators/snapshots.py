@@ -28,6 +28,12 @@ def readable_snapshots(fleet: Fleet) -> DataFrame:
     return fleet.manifest_heads.where(is_valid_name() & F.col("read_error").isNull())
 
 
+def manifest_states(fleet: Fleet) -> DataFrame:
+    """Each validly named snapshot that has a manifest, and whether that is `readable`."""
+    heads = fleet.manifest_heads.where(is_valid_name())
+    return heads.select(*SNAPSHOT, F.col("read_error").isNull().alias("readable"), "format_version")
+
+
 def in_readable_snapshots(fleet: Fleet, rows: DataFrame) -> DataFrame:
     """The rows that belong to a readable snapshot."""
     return among(rows, readable_snapshots(fleet), SNAPSHOT)
@@ -71,10 +77,8 @@ def snapshot_directories(fleet: Fleet) -> DataFrame:
 
 def known_snapshots(fleet: Fleet) -> DataFrame:
     """Each valid name with a directory or a manifest: `has_manifest`, `readable`, `modified_at`."""
-    heads = fleet.manifest_heads.where(is_valid_name())
-    heads = heads.select(*SNAPSHOT, F.col("read_error").isNull().alias("readable"))
     return (
-        union(snapshot_directories(fleet), heads)
+        union(snapshot_directories(fleet), manifest_states(fleet))
         .groupBy(*SNAPSHOT)
         .agg(
             (F.count("readable") > 0).alias("has_manifest"),

@@ -25,6 +25,7 @@ from snapfleet.operators.snapshots import (
     entries,
     in_readable_snapshots,
     is_backed_up,
+    manifest_states,
     readable_snapshots,
     table_copies,
 )
@@ -189,14 +190,13 @@ def orphan_archives(fleet: Fleet) -> DataFrame:
     # An outer join, since Spark would move an anti join ahead of the projection and shuffle payloads.
     marks = needed.distinct().withColumn("is_needed", F.lit(True))
     orphans = orphans.join(never_broadcast(marks), OBJECT, "left").where(F.col("is_needed").isNull())
-    heads = fleet.manifest_heads.select(*SNAPSHOT, F.col("read_error").isNull().alias("readable"))
     kind = first_that_applies(
         "leftover",
         foreign=~is_valid_name(),
         no_manifest=F.col("readable").isNull(),
         held=~F.col("readable"),
     )
-    return lookup(orphans, heads, SNAPSHOT, "left").select(*OBJECT, kind.alias("kind"), "n_bytes")
+    return lookup(orphans, manifest_states(fleet), SNAPSHOT, "left").select(*OBJECT, kind.alias("kind"), "n_bytes")
 
 
 def _definition_objects(fleet: Fleet) -> DataFrame:
