@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
+from snapfleet.plans.tasks import python_values
+
 CHUNK_BYTES = 4 << 20
 
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
@@ -90,14 +92,14 @@ def _content_digest(archive: bytes | None) -> tuple[int | None, str | None]:
 @F.arrow_udf(BinaryType())
 def gzipped(contents: pa.Array) -> pa.Array:
     """An archive of each value; null stays null."""
-    archives = [None if each is None else gzip_bytes(each) for each in contents.to_pylist()]
+    archives = [None if each is None else gzip_bytes(each) for each in python_values(contents)]
     return pa.array(archives, pa.binary())
 
 
 @F.arrow_udf(StringType())
 def gunzipped_text(archives: pa.Array) -> pa.Array:
     """The UTF-8 text in each archive; null if the archive is not intact."""
-    contents = map(gunzip_bytes, archives.to_pylist())
+    contents = map(gunzip_bytes, python_values(archives))
     texts = [None if each is None else each.decode(errors="replace") for each in contents]
     return pa.array(texts, pa.string())
 
@@ -105,5 +107,5 @@ def gunzipped_text(archives: pa.Array) -> pa.Array:
 @F.arrow_udf(StructType().add("raw_size", LongType()).add("sha1", StringType()))
 def content_digest(archives: pa.Array) -> pa.Array:
     """The length and SHA-1 of each archive's content; both null if it is not intact."""
-    digests = [_content_digest(archive) for archive in archives.to_pylist()]
+    digests = [_content_digest(archive) for archive in python_values(archives)]
     return pa.array(digests, pa.struct([("raw_size", pa.int64()), ("sha1", pa.string())]))

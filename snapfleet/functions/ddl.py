@@ -25,6 +25,16 @@ def quoted(text: Column | str) -> Column:
     return F.concat(F.lit("'"), F.regexp_replace(text, r"[\\']", r"\\$0"), F.lit("'"))
 
 
+def is_number(label: Column) -> Column:
+    """Whether a partition label is all ASCII digits."""
+    return label.rlike(r"\A[0-9]+\z")
+
+
+def partition_literal(label: Column) -> Column:
+    """A partition label as the server wants it in a statement: bare if a number, else quoted."""
+    return F.when(is_number(label), label).otherwise(quoted(label))
+
+
 def restorable(ddl: Column) -> Column:
     """The definition of a row's table as a statement that is safe to run, and to run twice.
 

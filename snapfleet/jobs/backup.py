@@ -7,7 +7,6 @@ manifest, and running it again under the same names finishes them.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -32,10 +31,10 @@ from snapfleet.functions.text import first_that_applies
 from snapfleet.keys import DIRECTORY, OBJECT, SERVER, SNAPSHOT, TABLE
 from snapfleet.jobs.publish import RunClock, publish_snapshots
 from snapfleet.operators.catalog import active_directories, with_partition_match
-from snapfleet.operators.delta import chain_members, match_unchanged, newest_fulls, stored_versions
+from snapfleet.operators.delta import match_unchanged, reusable_snapshots, stored_versions
 from snapfleet.operators.inventory import backup_candidates, named_files
 from snapfleet.operators.selection import backup_filter_errors, tables_in_backup_filter
-from snapfleet.operators.snapshots import snapshot_directories
+from snapfleet.operators.snapshots import readable_snapshots, snapshot_directories
 from snapfleet.operators.verification import inspected
 from snapfleet.plans.joins import (
     among,
@@ -57,8 +56,8 @@ from snapfleet.sources.scratch import pin
 class BackupRun:
     """What became of each request.
 
-    An `outcome` is `done` or the reason for refusing: `bad_name`, `bad_filter`, `not_one_table`
-    for a partition backup, or `no_base` for a differential or incremental without a full.
+    An `outcome` is `done` or the reason for refusing: `bad_name`, `unknown_server`, `bad_filter`,
+    `not_one_table` for a partition backup, or `no_base` for a differential or incremental.
     `leftovers` has what a stopped attempt had left and whether it `is_kept`; None without one.
     """
 
@@ -137,12 +136,11 @@ def take_backups(
             manifest_heads=not_among(fleet.manifest_heads, unusable, SNAPSHOT),
             repo_entries=not_among(with_directory(fleet.repo_entries), unusable, SNAPSHOT),
         )
-    tables, checks = concurrently(
+    tables, outcomes = concurrently(
         fleet.spark,
-        partial(pin, _describe_tables(fleet, requests)),
-        partial(pin, _check_requests(fleet, history, requests)),
+        lambda: pin(describe_tables(fleet, requests)),
+        lambda: pin(_decide(fleet, history, requests)),
     )
-    outcomes = pin(_decide(checks, tables))
     overview = _overview(outcomes)
     if not overview.letters:
         repository.add_failures(_refusals(outcomes))
@@ -159,7 +157,7 @@ def take_backups(
     return BackupRun(repository, outcomes, overview.oldest_name, leftovers)
 
 
-def _describe_tables(fleet: Fleet, requests: DataFrame) -> DataFrame:
+def describe_tables(fleet: Fleet, requests: DataFrame) -> DataFrame:
     """The tables that each request picks, with their definition and partitions."""
     partitions = fleet.live_dirs.where("is_active").select(*TABLE, "partition_label").distinct()
     label = F.when(F.col("is_match") | ~has_letter("P"), F.col("partition_label"))
@@ -175,27 +173,32 @@ def _describe_tables(fleet: Fleet, requests: DataFrame) -> DataFrame:
     )
 
 
-def _check_requests(fleet: Fleet, history: Fleet, requests: DataFrame) -> DataFrame:
-    checks = flagged(requests.select(*SNAPSHOT), backup_filter_errors(fleet), SERVER, "has_bad_filter")
-    checks = flagged(checks, newest_fulls(history), SERVER, "has_base")
-    checks = flagged(checks, snapshot_directories(fleet), SNAPSHOT, "has_directory")
-    return flagged(checks, fleet.manifest_heads, SNAPSHOT, "is_committed")
-
-
-def _decide(checks: DataFrame, tables: DataFrame) -> DataFrame:
+def _decide(fleet: Fleet, history: Fleet, requests: DataFrame) -> DataFrame:
+    """Each request's `outcome`, whether work `is_due`, and whether it `has_directory` already."""
+    partition_requests = among(fleet.server_configs, requests.where(has_letter("P")), SERVER)
+    picked = tables_in_backup_filter(fleet.replace(server_configs=partition_requests))
+    checks = flagged(
+        requests.select(*SNAPSHOT),
+        SERVER,
+        is_configured=fleet.server_configs,
+        has_bad_filter=backup_filter_errors(fleet),
+        has_one_table=picked.groupBy(*SERVER).count().where(F.col("count") == 1),
+        has_base=readable_snapshots(history).where(has_letter("F")),
+    )
+    checks = flagged(
+        checks, SNAPSHOT, has_directory=with_directory(fleet.repo_entries), is_committed=fleet.manifest_heads
+    )
     outcome = first_that_applies(
         "done",
         bad_name=F.col("snapshot_name").isNull() | ~is_valid_name(),
         done=F.col("is_committed"),
+        unknown_server=~F.col("is_configured"),
         bad_filter=F.col("has_bad_filter"),
-        not_one_table=has_letter("P") & ~F.col("n_tables").eqNullSafe(1),
+        not_one_table=has_letter("P") & ~F.col("has_one_table"),
         no_base=has_letter("DI") & ~F.col("has_base"),
     )
     is_due = (outcome == "done") & ~F.col("is_committed")
-    counts = tables.groupBy(*SERVER).agg(F.count("*").alias("n_tables"))
-    return checks.join(counts, SERVER, "left").select(
-        *SNAPSHOT, outcome.alias("outcome"), is_due.alias("is_due"), "has_directory"
-    )
+    return checks.select(*SNAPSHOT, outcome.alias("outcome"), is_due.alias("is_due"), "has_directory")
 
 
 def _overview(outcomes: DataFrame) -> Row:
@@ -223,17 +226,11 @@ def _plan_files(fleet: Fleet, snapshots: DataFrame, tables: DataFrame, letters:
     files = files.withColumn("object_path", archive_path()).drop("db_dir", "table_dir")
     if "P" in letters:
         in_directories = files.withColumn("dir_name", directory_of())
-        picked = flagged(in_directories, picked_directories(fleet), DIRECTORY, "is_picked")
+        picked = flagged(in_directories, DIRECTORY, is_picked=picked_directories(fleet))
         files = picked.where(F.col("is_picked") | ~has_letter("P")).select(*files.columns)
 
-    bases = []
-    if "D" in letters:
-        fulls = newest_fulls(fleet).withColumnRenamed("base_name", "snapshot_name")
-        bases.append(among(fulls, snapshots.where(has_letter("D")), SERVER))
-    if "I" in letters:
-        bases.append(among(chain_members(fleet), snapshots.where(has_letter("I")), SERVER))
-    if bases:
-        return match_unchanged(files, stored_versions(fleet, union(*bases)))
+    if deltas := letters & {"D", "I"}:
+        return match_unchanged(files, stored_versions(fleet, reusable_snapshots(fleet, snapshots, deltas)))
     return files.withColumns({"ref_name": F.lit(None).cast("string"), "gz_size": F.lit(None).cast("bigint")})
 
 

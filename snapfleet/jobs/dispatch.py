@@ -11,7 +11,7 @@ from snapfleet.functions.text import first_that_applies
 from snapfleet.functions.times import time_text
 from snapfleet.jobs.backup import configured_requests, take_backups
 from snapfleet.jobs.report import write_report
-from snapfleet.jobs.restore import restore
+from snapfleet.jobs.restore import Target, restore
 from snapfleet.keys import SERVER
 from snapfleet.plans.joins import among, union
 from snapfleet.plans.tasks import concurrently
@@ -58,7 +58,7 @@ def dispatch(fleet: Fleet, repository: Repository, output: str) -> DataFrame:
     backups, restores, report = concurrently(
         fleet.spark,
         partial(take_backups, backing_up, repository, configured_requests(backing_up)),
-        partial(restore, restoring, f"{output}/restore"),
+        partial(restore, restoring, Target(f"{output}/restore"), repository),
         partial(write_report, reporting, f"{run_folder}/report"),
     )
 

@@ -56,7 +56,7 @@ def publish_snapshots(
     that the `receipts` say was lost, is only recorded.
     """
     tables = tables.withColumn("object_path", definition_path())
-    tables = flagged(tables, receipts.dropna(subset="error"), OBJECT, "is_lost")
+    tables = flagged(tables, OBJECT, is_lost=receipts.dropna(subset="error"))
     tables = tables.withColumn("ddl", F.when(~F.col("is_lost"), F.col("ddl")))
     fault = F.concat("file_name", F.lit(": "), "fault")
     not_archived = F.when(F.col("gz_size").isNull(), F.concat("file_name", F.lit(": not archived")))

@@ -10,7 +10,7 @@ from snapfleet.jobs.publish import RunClock
 from snapfleet.keys import COPY, FILE, OBJECT, SERVER, SNAPSHOT, TABLE
 from snapfleet.operators.snapshots import is_backed_up, readable_snapshots
 from snapfleet.operators.verification import expected_definitions, with_archive_paths, with_verdicts
-from snapfleet.plans.joins import among, never_broadcast, not_among, sieved, union
+from snapfleet.plans.joins import among, not_among, sieved, union
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.repository import Manifests, Repository, with_directory
 from snapfleet.sources.scratch import pin
@@ -75,9 +75,6 @@ def _verify(fleet: Fleet, tables: DataFrame) -> DataFrame:
 
 def _copy_archives(fleet: Fleet, repository: Repository, snapshots: DataFrame, moves: DataFrame) -> None:
     """Copy each `object_path` to its `archive_path`, in place of what a stopped attempt left."""
-    if not among(snapshots, with_directory(fleet.repo_entries), SNAPSHOT).isEmpty():
-        if errors := repository.drop_rows("repo_objects", snapshots, SNAPSHOT):
-            raise errors[0]
-    archives = sieved(fleet.repo_objects, moves, OBJECT).select(*OBJECT, "payload")
-    copies = moves.select(*OBJECT, "archive_path").join(never_broadcast(archives), OBJECT)
-    repository.add_archives(copies.withColumn("object_path", F.col("archive_path")), snapshots, fleet.now)
+    is_restart = not among(snapshots, with_directory(fleet.repo_entries), SNAPSHOT).isEmpty()
+    leftovers = among(with_directory(fleet.repo_objects), snapshots, SNAPSHOT) if is_restart else None
+    repository.copy_archives(moves.withColumnRenamed("archive_path", "new_path"), snapshots, fleet.now, leftovers)

@@ -31,7 +31,7 @@ def backup_coverage(fleet: Fleet, max_age: timedelta = timedelta(days=7)) -> Dat
     saved = newest.select(*TABLE, F.explode("dir_names").alias("dir_name"))
     live = fleet.live_dirs.where(F.col("is_active") & is_user_table()).select(*DIRECTORY).distinct()
     counts = (
-        flagged(live, saved, DIRECTORY, "is_saved")
+        flagged(live, DIRECTORY, is_saved=saved)
         .groupBy(*TABLE)
         .agg(F.count("*").alias("n_dirs"), F.count_if(~F.col("is_saved")).alias("n_uncovered"))
     )

@@ -7,8 +7,8 @@ from snapfleet.functions.names import has_letter
 from snapfleet.functions.paths import is_stored
 from snapfleet.keys import FILE, SERVER, SNAPSHOT, TABLE
 from snapfleet.operators.inventory import sound_files
-from snapfleet.operators.snapshots import known_snapshots, readable_snapshots
-from snapfleet.plans.joins import among, lookup, never_broadcast
+from snapfleet.operators.snapshots import manifest_states, readable_snapshots, snapshot_directories
+from snapfleet.plans.joins import among, lookup, never_broadcast, union
 from snapfleet.plans.ordered import with_age_ranks
 from snapfleet.sources.fleet import Fleet
 
@@ -23,16 +23,27 @@ def newest_fulls(fleet: Fleet) -> DataFrame:
 
 
 def chain_members(fleet: Fleet) -> DataFrame:
-    """The snapshots of `base_chain`, with `is_base` in place of a position."""
+    """The snapshots of `base_chain`, unnumbered."""
     name, base = F.col("snapshot_name"), F.col("base_name")
-    since_base = lookup(known_snapshots(fleet), newest_fulls(fleet), SERVER).where(name >= base)
-    later_fulls = since_base.where(has_letter("F") & (name > base))
-    ends = later_fulls.groupBy(*SERVER).agg(F.min(name).alias("next_full"))
-    before_end = F.col("next_full").isNull() | (name < F.col("next_full"))
-    return (
-        lookup(since_base, ends, SERVER, "left")
-        .where(F.col("readable") & has_letter("FDI") & before_end)
-        .select(*SNAPSHOT, (name == base).alias("is_base"))
+    fulls = union(snapshot_directories(fleet), manifest_states(fleet)).where(has_letter("F"))
+    bounds = (
+        lookup(fulls, newest_fulls(fleet), SERVER)
+        .groupBy(*SERVER, base)
+        .agg(F.min(F.when(name > base, name)).alias("next_full"))
+    )
+    in_bounds = (name >= base) & (F.col("next_full").isNull() | (name < F.col("next_full")))
+    candidates = readable_snapshots(fleet).where(has_letter("FDI"))
+    return lookup(candidates, bounds, SERVER).where(in_bounds).select(*SNAPSHOT)
+
+
+def reusable_snapshots(fleet: Fleet, requests: DataFrame, letters: set[str]) -> DataFrame:
+    """What the requested differentials and incrementals, whose `letters` are given, may reuse."""
+    fulls = newest_fulls(fleet).withColumnRenamed("base_name", "snapshot_name")
+    return union(
+        *(
+            among(fulls if letter == "D" else chain_members(fleet), requests.where(has_letter(letter)), SERVER)
+            for letter in sorted(letters)
+        )
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapfleet.functions.ddl import UNPARTITIONED, qualified_table, quoted
+from snapfleet.functions.ddl import UNPARTITIONED, is_number, partition_literal, qualified_table, quoted
 from snapfleet.functions.paths import DEFAULT_DISK, disk_or_default, holder_name, restored_folder
 from snapfleet.functions.text import first_that_applies, non_empty
 from snapfleet.keys import COPY, ENTRY, SERVER, SNAPSHOT
@@ -124,18 +124,11 @@ def attach_statements(tables: DataFrame) -> DataFrame:
     is_unpartitioned = F.col("partition_labels") == F.array(F.lit(UNPARTITIONED))
     names = F.when(is_unpartitioned, F.col("dir_names")).otherwise(F.col("partition_labels"))
     name, kind = F.col("attach_name"), F.col("attach_kind")
-    partition = (
-        F.when(kind == "dir", F.concat(F.lit("ID "), quoted(name)))
-        .when(kind == "number", name)
-        .otherwise(quoted(name))
-    )
+    partition = F.when(kind == "dir", F.concat(F.lit("ID "), quoted(name))).otherwise(partition_literal(name))
     statement = F.format_string("ALTER TABLE %s ATTACH PARTITION %s", qualified_table(), partition)
     return (
         tables.withColumn("attach_name", F.explode(F.array_compact(F.array_distinct(names))))
-        .withColumn(
-            "attach_kind",
-            first_that_applies("text", dir=is_unpartitioned, number=name.rlike(r"\A[0-9]+\z")),
-        )
+        .withColumn("attach_kind", first_that_applies("text", dir=is_unpartitioned, number=is_number(name)))
         .select(*COPY, name, kind, statement.alias("attach_sql"))
     )
 

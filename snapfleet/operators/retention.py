@@ -131,7 +131,7 @@ def purge_impact(fleet: Fleet) -> DataFrame:
     )
     is_lost = F.col("is_lost")
     return (
-        flagged(lookup(by_holder, kept, SNAPSHOT), deleted, [*SERVER, "ref_name"], "is_lost")
+        flagged(lookup(by_holder, kept, SNAPSHOT), [*SERVER, "ref_name"], is_lost=deleted)
         .groupBy(*COPY, "reason")
         .agg(
             F.sum("n_files").alias("n_files"),

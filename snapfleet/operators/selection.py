@@ -37,7 +37,7 @@ def backup_filter_errors(fleet: Fleet) -> DataFrame:
     """
     catalog = tables_with_data(fleet)
     asked = _filter_items(fleet.server_configs, "backup_filter")
-    unmatched = flagged(not_among(asked, catalog, TABLE), catalog, [*SERVER, "db_name"], "has_db")
+    unmatched = flagged(not_among(asked, catalog, TABLE), [*SERVER, "db_name"], has_db=catalog)
     return (
         unmatched.where(~F.col("has_db") | F.col("names_table"))
         .select(

@@ -49,6 +49,15 @@ def expected_definitions(tables: DataFrame) -> DataFrame:
     return tables.where(is_backed_up()).withColumns(expected)
 
 
+def needed_objects(fleet: Fleet) -> DataFrame:
+    """Every archive and definition that a manifest names, repeats included."""
+    columns = [*COPY, "object_path", "sha1"]
+    return union(
+        with_archive_paths(fleet, fleet.manifest_files).select(*columns),
+        expected_definitions(fleet.manifest_tables).select(*columns),
+    )
+
+
 def inspected(objects: DataFrame, *columns: Column | str) -> DataFrame:
     """Objects with their `actual_gz_size`, and the `actual_raw_size` and `actual_sha1` inside."""
     digest = content_digest("payload")
@@ -105,13 +114,13 @@ def verify_definitions(fleet: Fleet) -> DataFrame:
 
 def last_restorable_copy(fleet: Fleet) -> DataFrame:
     """Per table, its newest copy and the newest whose definition and files are all intact."""
-    needed = _needed_objects(fleet).select(*COPY, "object_path", "sha1")
+    needed = needed_objects(fleet).select(*COPY, "object_path", "sha1")
     damaged = with_verdicts(needed, fleet.repo_objects).where(F.col("verdict") != "ok")
     supported = readable_snapshots(fleet).where(F.col("format_version") == FORMAT_VERSION)
-    copies = flagged(table_copies(fleet).select(*COPY), supported, SNAPSHOT, "is_supported")
+    copies = flagged(table_copies(fleet).select(*COPY), SNAPSHOT, is_supported=supported)
     is_restorable = F.col("is_supported") & ~F.col("is_damaged")
     return (
-        flagged(copies, damaged, COPY, "is_damaged")
+        flagged(copies, COPY, is_damaged=damaged)
         .groupBy(*TABLE)
         .agg(
             F.count("*").alias("n_copies"),
@@ -157,13 +166,13 @@ def reference_audit(fleet: Fleet) -> DataFrame:
     heads = readable_snapshots(fleet)
     reused = entries(fleet, "ref_name", content.alias("own"), where=~is_stored())
     targets = entries(fleet, content.alias("target"), is_stored().alias("target_is_stored"))
-    as_holder = {"snapshot_name": "ref_name"}
+    targets, holders = (each.withColumnRenamed("snapshot_name", "ref_name") for each in (targets, heads))
     declared = heads.select(*SNAPSHOT, F.explode("ref_names").alias("ref_name"))
 
     checked = in_readable_snapshots(fleet, reused)
-    checked = lookup(checked, never_broadcast(targets.withColumnsRenamed(as_holder)), [*FILE, "ref_name"], "left")
-    checked = flagged(checked, heads.withColumnsRenamed(as_holder), [*SERVER, "ref_name"], "is_usable")
-    checked = flagged(checked, declared, [*SNAPSHOT, "ref_name"], "is_declared")
+    checked = lookup(checked, never_broadcast(targets), [*FILE, "ref_name"], "left")
+    checked = flagged(checked, [*SERVER, "ref_name"], is_usable=holders)
+    checked = flagged(checked, [*SNAPSHOT, "ref_name"], is_declared=declared)
     problem = first_that_applies(
         holder_unusable=~F.col("is_usable"),
         no_target=F.col("target").isNull(),
@@ -181,7 +190,7 @@ def orphan_archives(fleet: Fleet) -> DataFrame:
 
     Those of kind `held` belong to an unreadable manifest and may well be needed after all.
     """
-    needed = in_readable_snapshots(fleet, _needed_objects(fleet)).select(*OBJECT)
+    needed = in_readable_snapshots(fleet, needed_objects(fleet)).select(*OBJECT)
     orphans = fleet.repo_objects.select(
         *OBJECT,
         top_folder("object_path").alias("snapshot_name"),
@@ -201,12 +210,3 @@ def orphan_archives(fleet: Fleet) -> DataFrame:
 
 def _definition_objects(fleet: Fleet) -> DataFrame:
     return fleet.repo_objects.where(F.col("object_path").endswith(".sql.gz"))
-
-
-def _needed_objects(fleet: Fleet) -> DataFrame:
-    """Every archive and definition that a manifest names, repeats included."""
-    columns = [*COPY, "object_path", "sha1"]
-    return union(
-        with_archive_paths(fleet, fleet.manifest_files).select(*columns),
-        expected_definitions(fleet.manifest_tables).select(*columns),
-    )

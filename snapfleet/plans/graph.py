@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from snapfleet.keys import SERVER
 from snapfleet.plans.joins import among, lookup, not_among, union
+from snapfleet.plans.tasks import python_values
 from snapfleet.sources.scratch import pin
 
 Preference = Literal["nearest", "oldest", "newest"]
@@ -48,7 +49,7 @@ def reach(links: DataFrame, seeds: DataFrame, prefer: Preference = "nearest") ->
 def _search_in_tasks(graph: DataFrame, prefer: Preference) -> DataFrame:
     def search(rows: pa.Table) -> pa.Table:
         following, seeds = defaultdict(list), defaultdict(set)
-        columns = (rows[name].to_pylist() for name in ("node", "next_node", "tag"))
+        columns = (python_values(rows[name]) for name in ("node", "next_node", "tag"))
         for node, next_node, tag in zip(*columns):
             if tag is None:
                 following[node].append(next_node)

@@ -32,10 +32,11 @@ def not_among(rows: DataFrame, side: DataFrame, keys: list[str]) -> DataFrame:
     return lookup(rows, side.select(*keys), keys, "left_anti")
 
 
-def flagged(rows: DataFrame, side: DataFrame, keys: list[str], flag: str) -> DataFrame:
-    """The rows with a boolean column `flag` that tells whether their keys occur in `side`."""
-    marks = side.select(*keys, F.lit(True).alias(flag)).distinct()
-    return lookup(rows, marks, keys, "left").withColumn(flag, F.col(flag).isNotNull())
+def flagged(rows: DataFrame, keys: list[str], **sides: DataFrame) -> DataFrame:
+    """The rows with a boolean column per side that tells whether their keys occur in that side."""
+    marks = union(*(side.select(*keys, F.lit(True).alias(flag)) for flag, side in sides.items()))
+    marks = marks.groupBy(*keys).agg(*(F.max(flag).alias(flag) for flag in sides))
+    return lookup(rows, marks, keys, "left").fillna(False, list(sides))
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

@@ -113,6 +113,14 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [future.result() for future in futures]
 
 
+def python_values(column: pa.Array | pa.ChunkedArray) -> list:
+    """An Arrow column as a list. Where it changes no value, the way through NumPy is much faster."""
+    is_whole = pa.types.is_integer(column.type) and not column.null_count
+    if is_whole or column.type in (pa.string(), pa.binary()):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def _append_results(rows: DataFrame, run: Callable, inputs: list[str], outputs: str) -> DataFrame:
     added = StructType.fromDDL(outputs)
     kept = [name for name in rows.columns if name != "payload" and name not in added.names]
@@ -130,7 +138,7 @@ def _append_results(rows: DataFrame, run: Callable, inputs: list[str], outputs:
 
 
 def _tuples(batch: pa.RecordBatch, names: list[str]) -> Iterator[tuple]:
-    return zip(*(batch[name].to_pylist() for name in names))
+    return zip(*(python_values(batch[name]) for name in names))
 
 
 def _bounded_chunks(results: Iterable[tuple[int, tuple]]) -> Iterator[tuple[pa.Array, list]]:

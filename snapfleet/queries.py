@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfleet.functions.paths import directory_of
-from snapfleet.jobs import backup, dispatch, extract, nightly, purge, report, restore, synthetic
+from snapfleet.jobs import backup, dispatch, extract, nightly, purge, repair, report, restore, synthetic
 from snapfleet.jobs.manifest_export import export_manifests
 from snapfleet.jobs.manifest_import import import_manifests
 from snapfleet.keys import DIRECTORY, ENTRY, FILE, SNAPSHOT, TABLE
@@ -99,7 +99,7 @@ def backup_resume(
     stopped = pin(backup.stopped_fulls(fleet))
     if not repository.store.version:
         leftovers = among(sieved(with_directory(fleet.repo_objects), stopped, SNAPSHOT), stopped, SNAPSHOT)
-        repository.add_archives(leftovers, stopped, now)
+        repository.add_archives(leftovers, stopped, fleet.now)
     actions = backup.take_backups(fleet, repository, stopped).archive_actions()
     return actions.select(*ENTRY, "raw_size", "sha1", "archive_path", "action")
 
@@ -131,7 +131,7 @@ def job_dispatch(
 
 def restore_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Restore each server's selected tables: fetch and verify files, then create and attach."""
-    return restore.restore(Fleet.read(spark, folder), _output(spark, output)).tables
+    return restore.restore(Fleet.read(spark, folder), restore.Target(_output(spark, output))).tables
 
 
 def restore_rehearsal(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,6 +156,13 @@ def archive_extract(spark: SparkSession, folder: str, output: str | None = None)
     return extract.extract_to_table(Fleet.read(spark, folder).repo_objects, _output(spark, output))
 
 
+def archive_repair(
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime = AS_OF
+) -> DataFrame:
+    """Replace missing and damaged archives with intact ones that have the same content."""
+    return repair.repair_archives(Fleet.read(spark, folder, now), _writable_copy(spark, folder, output))
+
+
 def manifest_import(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the JSON manifests of retired servers into the flat manifest tables."""
     return import_manifests(Fleet.read(spark, folder).legacy_manifests, _writable_copy(spark, folder, output))

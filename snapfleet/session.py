@@ -9,6 +9,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job is many short queries with small hash tables, which these two make cheaper to set up.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.buffer.pageSize": "4m",
 }
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapfleet.functions.compression import gunzip_chunks, gzip_bytes
-from snapfleet.plans.tasks import fold_runs, parallelism
+from snapfleet.plans.tasks import fold_runs
 from snapfleet.sources.storage import Storage, beneath
 
 LINES_PER_PIECE = 50_000
@@ -24,8 +24,10 @@ def line(path: list[Column | str], text: Column | str, inside: str, opens: str =
     the line lies in, outermost first, and `opens` those that its `text` opens and leaves open.
     Commas and closing brackets are filled in when the document is written.
     """
+    # Escaping keeps the separator out of the steps, so a subtree's lines sort next to each other.
+    steps = (F.replace(F.lit(step), F.lit("\0"), F.lit("\0\1")) for step in path)
     return F.struct(
-        F.array(*map(F.lit, path)).cast("array<string>").alias("path"),
+        F.concat_ws("\0\0", *steps).alias("path"),
         F.lit(text).alias("text"),
         F.lit(len(inside)).alias("depth"),
         F.lit(inside + opens).alias("unclosed"),
@@ -39,8 +41,9 @@ def write_documents(
 
     Returns the keys with the `gz_size` written. Each line is indented by its depth.
     """
-    ordered = lines.repartitionByRange(*keys, "path").sortWithinPartitions(*keys, "path")
-    piece_schema = "path array<string>, depth int, unclosed string, is_open boolean, piece binary"
+    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = lines.repartitionByRange(n_tasks, *keys, "path").sortWithinPartitions(*keys, "path")
+    piece_schema = "path string, depth int, unclosed string, is_open boolean, piece binary"
     pieces = fold_runs(ordered, _compress, keys, ["path", "depth", "unclosed", "text"], piece_schema)
 
     def write(key: tuple, run: Iterator[tuple]) -> Iterator[tuple]:
@@ -50,7 +53,7 @@ def write_documents(
             storage.write(copy, storage.chunks(first))
         yield (gz_size,)
 
-    gathered = pieces.repartition(parallelism(lines.sparkSession), *keys).sortWithinPartitions(*keys, "path")
+    gathered = pieces.repartition(n_tasks, *keys).sortWithinPartitions(*keys, "path")
     return fold_runs(gathered, write, keys, ["depth", "unclosed", "is_open", "piece"], "gz_size bigint")
 
 

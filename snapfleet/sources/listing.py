@@ -6,6 +6,7 @@ that starts with a dot or an underscore.
 
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow.fs import FileType
@@ -14,11 +15,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from snapfleet.plans.tasks import expand_rows, parallelism
-from snapfleet.sources.storage import Storage, beneath
+from snapfleet.sources.storage import Storage
+from snapfleet.sources.transfers import read_file
 
 _LISTED = "relative_path string, is_dir boolean, n_bytes bigint, modified_ns bigint"
 
 
+@dataclass(frozen=True)
+class PinnedTables:
+    """Tables with a saved list of their files, which lie on `storage`.
+
+    `tables` has each table's `ddl` and `partition_labels`. `files` has each file's `file_name`
+    and `disk_name`, and the columns of `list_files`.
+    """
+
+    tables: DataFrame
+    files: DataFrame
+    storage: Storage
+
+
 def list_files(folders: DataFrame, storage: Storage, fan_out: int = 1) -> DataFrame:
     """Every file under each row's `folder`, with `relative_path`, `n_bytes` and `modified_ns`.
 
@@ -55,10 +70,7 @@ def file_contents(root: str, path: Column, storage: Storage) -> Column:
     threads = storage.threads_for(root)
 
     def read(relative_path: str) -> bytes | None:
-        try:
-            return storage.read(beneath(root, relative_path))
-        except OSError:
-            return None
+        return read_file(storage, root, relative_path)[0]
 
     @F.arrow_udf(BinaryType())
     def contents(paths: pa.Array) -> pa.Array:

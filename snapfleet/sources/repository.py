@@ -4,7 +4,7 @@ A repository holds the same tables that a `Fleet` reads, so whatever a job write
 audited, verified and restored by every other part of the library.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -19,12 +19,14 @@ from snapfleet.functions.status import FAILURE_SCHEMA
 from snapfleet.functions.text import byte_length
 from snapfleet.functions.times import time_literal
 from snapfleet.keys import OBJECT, SERVER, SNAPSHOT
-from snapfleet.plans.joins import among, not_among
-from snapfleet.plans.tasks import concurrently, map_rows
+from snapfleet.plans.joins import among, flagged, lookup, never_broadcast, not_among, sieved
+from snapfleet.plans.tasks import concurrently, in_transfer_tasks, local_rows, map_rows
 from snapfleet.sources.fleet import SCHEMAS, Fleet, table_location
 from snapfleet.sources.listing import file_contents, list_files
-from snapfleet.sources.storage import Storage, absolute, beneath
+from snapfleet.sources.scratch import pin, qualified
+from snapfleet.sources.storage import UNFINISHED_NAME, Storage, absolute, beneath
 from snapfleet.sources.tables import TableSet
+from snapfleet.sources.transfers import EXTRACTED, extract_archive
 
 MANIFEST_TABLES = ("manifest_heads", "manifest_tables", "manifest_files")
 REPOSITORY_TABLES = ("repo_entries", "repo_objects", *MANIFEST_TABLES)
@@ -32,6 +34,7 @@ REPOSITORY_TABLES = ("repo_entries", "repo_objects", *MANIFEST_TABLES)
 # What a failed Spark job or file operation raises.
 JOB_ERRORS = (PySparkException, Py4JJavaError, OSError)
 
+_DESTINATION = ["root", "path", "sha1"]
 _SPARE = {name: f"spare_{name}" for name in MANIFEST_TABLES}
 _SCHEMAS = {
     **{name: SCHEMAS[name] for name in REPOSITORY_TABLES},
@@ -71,7 +74,7 @@ class Repository:
         """
         repository = cls(spark, root)
         if not repository.store.version:
-            parts = {name: [table_location(absolute(folder), name)] for name in REPOSITORY_TABLES}
+            parts = {name: [table_location(qualified(spark, folder), name)] for name in REPOSITORY_TABLES}
             spares = {spare: parts[name] for name, spare in _SPARE.items()}
             repository.store.commit(replace=parts | spares)
         return repository
@@ -99,8 +102,23 @@ class Repository:
         """
         return self.index_archives(self.store_payloads(archives), snapshots, now)
 
-    def index_archives(self, stored: DataFrame, snapshots: DataFrame, now: datetime) -> DataFrame:
-        """Commit rows with `payload`, `gz_size` and `error` as objects; return their receipts."""
+    def copy_archives(
+        self, moves: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None = None
+    ) -> None:
+        """Copy each `object_path` in `moves` byte for byte to its `new_path`, or raise `OSError`."""
+        originals = sieved(self.table("repo_objects"), moves, OBJECT).select(*OBJECT, "payload")
+        copies = lookup(moves.select(*OBJECT, "new_path"), never_broadcast(originals), OBJECT)
+        stored = self.store_payloads(copies.withColumn("object_path", F.col("new_path")))
+        if lost := self.index_archives(stored, snapshots, now, replacing).dropna(subset="error").first():
+            raise OSError(f"{lost.object_path} could not be written: {lost.error}")
+
+    def index_archives(
+        self, stored: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None = None
+    ) -> DataFrame:
+        """Commit the rows of `store_payloads` as objects, and return their receipts.
+
+        The objects in `replacing` are dropped by the same commit.
+        """
         stamp = time_literal(now).alias("modified_at")
         objects = stored.select(*OBJECT, "payload", stamp, "gz_size", "error")
         directories = snapshots.select(
@@ -108,7 +126,8 @@ class Repository:
         )
         directories = not_among(directories, self.table("repo_entries"), [*SERVER, "entry_name"])
         parts = self.store.stage_all({"repo_objects": objects, "repo_entries": directories})
-        self.store.commit(append=parts)
+        others = None if replacing is None else self._stage_all_without(["repo_objects"], replacing, OBJECT)
+        self.store.commit(append=parts, replace=others)
         written = self.spark.read.schema(objects.schema).parquet(parts["repo_objects"])
         return written.select(*OBJECT, "gz_size", "error")
 
@@ -159,7 +178,8 @@ class Repository:
         The library removes nothing that an earlier run wrote. Hand this list to the storage's
         own clean-up, while no job is running, to get the space back.
         """
-        return self.spark.createDataFrame([(each,) for each in self.store.unused_parts()], "path string")
+        parts = [(part,) for name in _SCHEMAS for part in self.store.unused_parts(name)]
+        return local_rows(self.spark, parts, "path string")
 
     def store_payloads(self, archives: DataFrame) -> DataFrame:
         """Archives as rows for `index_archives`; here the payload stays in the row."""
@@ -178,8 +198,10 @@ class Repository:
         return staged | self.store.stage_all(copies)
 
     def _stage_manifests_without(self, snapshots: DataFrame) -> dict[str, list[str]]:
-        names = [*_SPARE, *_SPARE.values()]
-        rewrites = (partial(self._stage_without, name, snapshots, SNAPSHOT) for name in names)
+        return self._stage_all_without([*_SPARE, *_SPARE.values()], snapshots, SNAPSHOT)
+
+    def _stage_all_without(self, names: list[str], doomed: DataFrame, keys: list[str]) -> dict[str, list[str]]:
+        rewrites = (partial(self._stage_without, name, doomed, keys) for name in names)
         results = concurrently(self.spark, *rewrites)
         for _, errors in results:
             if errors:
@@ -235,10 +257,42 @@ class FolderRepository(Repository):
             return rows
         return rows.withColumn("payload", file_contents(self.archive_root, object_file(), self.storage))
 
+    def index_archives(
+        self, stored: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None = None
+    ) -> DataFrame:
+        """As in `Repository`; an upload that failed has a receipt but does not become an object."""
+        receipts = pin(stored.select(*OBJECT, "gz_size", "error"))
+        uploaded = receipts.where(F.col("error").isNull()).withColumn("payload", F.lit(None).cast("binary"))
+        super().index_archives(uploaded, snapshots, now, replacing)
+        return receipts
+
     def reclaimable(self) -> DataFrame:
-        """As in `Repository`, plus deleted archives and what lost executors left half-written."""
-        strays = not_among(self.archive_files(), self.table("repo_objects"), OBJECT)
-        return super().reclaimable().union(strays.select(F.concat_ws("/", "folder", "relative_path")))
+        """As in `Repository`, plus deleted archives and what lost executors left half-written.
+
+        A file that the repository never knew, such as one that awaits adoption, is not listed.
+        """
+
+        def dropped(name: str, keys: list[str]) -> DataFrame:
+            former = with_directory(self.store.read(name, self.store.unused_parts(name)))
+            return not_among(former, with_directory(self.store.read(name)), keys)
+
+        files = with_directory(self.archive_files())
+        files = flagged(files, OBJECT, is_dropped=dropped("repo_objects", OBJECT))
+        files = flagged(files, SNAPSHOT, is_purged=dropped("repo_entries", SNAPSHOT))
+        is_unfinished = F.col("object_path").rlike(rf"/{UNFINISHED_NAME}\z")
+        unneeded = files.where(F.col("is_dropped") | F.col("is_purged") | is_unfinished)
+        return super().reclaimable().union(unneeded.select(F.concat_ws("/", "folder", "relative_path")))
+
+    def extract(self, files: DataFrame, storage: Storage) -> DataFrame:
+        """Stream the archives of a saved list of files to `storage`, as `extract_packed` does."""
+        root, archives = self.archive_root, self.storage
+        target = replace(storage, attempts=archives.attempts, pause_seconds=archives.pause_seconds)
+
+        def fetch(source: str, *destination: str) -> tuple:
+            return extract_archive(target, lambda: archives.chunks(beneath(root, source)), *destination)
+
+        dealt = in_transfer_tasks(files.withColumn("source", object_file()), "raw_size", "source")
+        return map_rows(dealt, fetch, ["source", *_DESTINATION], EXTRACTED, archives.threads_for(root))
 
     def archive_files(self) -> DataFrame:
         """The files that really lie in the servers' folders, whatever the tables say."""
@@ -259,14 +313,29 @@ class FolderRepository(Repository):
             except OSError as error:
                 return None, str(error)
 
-        uploads = map_rows(
+        return map_rows(
             archives.withColumn("path", object_file()),
             upload,
             ["path", "payload"],
             "gz_size bigint, error string",
             storage.threads_for(root),
         )
-        return uploads.withColumn("payload", F.lit(None).cast("binary"))
+
+
+def extract_packed(objects: DataFrame, files: DataFrame, storage: Storage, threads: int) -> DataFrame:
+    """Gunzip each file's object to its `path` under its `root`, if it has the file's `sha1`.
+
+    Only the archives that are needed cross the network, once and still compressed.
+    """
+
+    def fetch(is_present: bool | None, payload: bytes | None, *destination: str) -> tuple:
+        if not is_present:
+            return "missing", None, None
+        return extract_archive(storage, lambda: [payload], *destination)
+
+    archives = sieved(objects, files, OBJECT).select(*OBJECT, "payload", F.lit(True).alias("is_present"))
+    wanted = files.join(never_broadcast(archives), OBJECT, "left")
+    return map_rows(wanted, fetch, ["is_present", "payload", *_DESTINATION], EXTRACTED, threads)
 
 
 def object_file() -> Column:

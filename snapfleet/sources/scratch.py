@@ -5,9 +5,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapfleet.sources.storage import absolute
+from snapfleet.sources.storage import absolute, has_scheme
 
 _SETTING = "spark.checkpoint.dir"
+_default_filesystems: dict[str, str] = {}
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -34,6 +35,18 @@ def save(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path that Spark and `Storage` read alike: without a scheme, Spark means its default one."""
+    if has_scheme(path):
+        return absolute(path)
+    application = spark.sparkContext.applicationId
+    if application not in _default_filesystems:
+        _default_filesystems[application] = spark.sql("SET fs.defaultFS").collect()[0].value
+    default = _default_filesystems[application]
+    is_remote = has_scheme(default) and not default.startswith("file:")
+    return default.rstrip("/") + absolute(path) if is_remote else absolute(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
@@ -42,4 +55,4 @@ def _shared_root(spark: SparkSession) -> str:
             raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="snapfleet-")
         context.setCheckpointDir(root)
-    return absolute(root)
+    return qualified(spark, root)

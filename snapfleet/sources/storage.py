@@ -17,6 +17,9 @@ from snapfleet.functions.compression import CHUNK_BYTES
 
 Result = TypeVar("Result")
 
+# What the name of a file matches while it is being written.
+UNFINISHED_NAME = r"\.[0-9a-f]{32}\.tmp"
+
 _URI = re.compile(r"(?s)(?:([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(?=/|\Z))?(.*)")
 # Hadoop's names for file systems that Arrow knows under another one.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -33,10 +36,14 @@ _PERMANENT_ERRORS = {
 }
 
 
+def has_scheme(uri: str) -> bool:
+    """Whether the text is a URI rather than a bare path."""
+    return _URI.fullmatch(uri)[1] is not None
+
+
 def absolute(uri: str) -> str:
     """A folder's URI or absolute path, without a final slash."""
-    has_scheme = _URI.fullmatch(uri)[1]
-    return uri.rstrip("/") if has_scheme else os.path.abspath(uri)
+    return uri.rstrip("/") if has_scheme(uri) else os.path.abspath(uri)
 
 
 def uri_path(uri: str) -> str:

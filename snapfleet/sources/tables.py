@@ -10,6 +10,7 @@ import posixpath
 import uuid
 from collections import defaultdict
 from functools import partial
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapfleet.plans.tasks import concurrently
-from snapfleet.sources.storage import Storage, absolute, uri_path
+from snapfleet.sources.scratch import qualified
+from snapfleet.sources.storage import Storage, uri_path
 
 
 class ConcurrentCommit(RuntimeError):
@@ -35,7 +37,7 @@ class TableSet:
         self, spark: SparkSession, root: str, schemas: dict[str, str | StructType]
     ) -> None:
         self.spark = spark
-        self.root = absolute(root)
+        self.root = qualified(spark, root)
         self.schemas = schemas
         self._storage = Storage()
         records = (name for name, _ in self._storage.children(f"{self.root}/commits"))
@@ -96,27 +98,20 @@ class TableSet:
         This lets a deletion rewrite only the Parquet files that it touches. What is collected is
         one name per file, a list that Spark holds for any scan of the table anyway.
         """
+        parts = {PurePosixPath(uri_path(part)): part for part in self.parts(name)}
         touched = defaultdict(set)
         for (uri,) in hits.select("source_file").distinct().collect():
-            folder, file = posixpath.split(uri_path(unquote(uri)))
-            touched[folder].add(file)
-        split = {}
-        for part in self.parts(name):
-            path = uri_path(part)
-            if posixpath.basename(path) in touched.get(posixpath.dirname(path), ()):
-                split[part] = ([part], [])
-            elif path in touched:
-                files = {file for file, _ in self._storage.children(part) if file[0] not in "._"}
-                groups = (touched[path], files - touched[path])
-                split[part] = tuple([f"{part}/{file}" for file in sorted(each)] for each in groups)
-        return split
-
-    def unused_parts(self) -> list[str]:
-        """Folders and files under `root` that the current tables no longer, or never, included.
+            file = PurePosixPath(uri_path(unquote(uri)))
+            owner = next(path for path in (file, *file.parents) if path in parts)
+            touched[parts[owner]].add(str(file.relative_to(owner)))
+        return {part: self._split(part, files) for part, files in touched.items()}
+
+    def unused_parts(self, name: str) -> list[str]:
+        """Folders and files written for a table that it no longer, or never, included.
 
         They are safe to remove while no job is running.
         """
-        used = {part for name in self.schemas for part in self.parts(name)}
+        used = set(self.parts(name))
         partly_used = {posixpath.dirname(part) for part in used}
 
         def unused_in(folder: str) -> list[str]:
@@ -129,7 +124,13 @@ class TableSet:
                     unused.append(path)
             return unused
 
-        return sorted(path for name in self.schemas for path in unused_in(f"{self.root}/{name}"))
+        return sorted(unused_in(f"{self.root}/{name}"))
+
+    def _split(self, part: str, touched: set[str]) -> tuple[list[str], list[str]]:
+        if touched == {"."} or any("/" in file for file in touched):
+            return [part], []
+        others = {file for file, _ in self._storage.children(part) if file[0] not in "._"} - touched
+        return [f"{part}/{file}" for file in sorted(touched)], [f"{part}/{file}" for file in sorted(others)]
 
     def _record(self, version: int) -> str:
         return f"{self.root}/commits/{version:012d}.json"

@@ -1,4 +1,4 @@
-"""Moving one file into or out of an archive. Files are streamed, so their size has no limit."""
+"""What tasks do with one file. Hashing, archiving and extracting stream it, whatever its size."""
 
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -20,6 +20,14 @@ class _WrongChecksum(Exception):
     """An archive holds other bytes than its manifest records."""
 
 
+def read_file(storage: Storage, root: str, path: str) -> tuple[bytes | None]:
+    """A whole file as one value, or null if it cannot be read."""
+    try:
+        return (storage.read(beneath(root, path)),)
+    except OSError:
+        return (None,)
+
+
 def hash_file(storage: Storage, root: str, path: str) -> tuple[int | None, str | None]:
     """The size and SHA-1 of a file, or nulls if there is none to read."""
     try:

@@ -111,7 +111,7 @@ class ManifestIngest(StreamJob):
             snapshot_not_readable=~F.col("is_readable"),
             malformed_sha1=~F.col("sha1").rlike(r"\A[0-9a-f]{40}\z"),
         )
-        known = flagged(batch, readable_snapshots(self.fleet), SNAPSHOT, "is_readable")
+        known = flagged(batch, SNAPSHOT, is_readable=readable_snapshots(self.fleet))
         checked = known.withColumn("reason", reason).drop("is_readable")
         name = F.col("snapshot_name")
         accepted = checked.where(F.col("reason").isNull()).withColumns(

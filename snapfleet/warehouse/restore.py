@@ -15,16 +15,16 @@ from snapfleet.keys import COPY, TABLE
 from snapfleet.operators.snapshots import FORMAT_VERSION, is_backed_up, readable_snapshots
 from snapfleet.operators.verification import archived_definitions, with_archive_paths
 from snapfleet.plans.joins import lookup, not_among
-from snapfleet.plans.tasks import concurrently, in_transfer_tasks, local_rows, map_rows
+from snapfleet.plans.tasks import concurrently, local_rows, map_rows, parallelism
 from snapfleet.sources.fleet import Fleet
-from snapfleet.sources.repository import FolderRepository, object_file
+from snapfleet.sources.repository import FolderRepository
 from snapfleet.sources.scratch import pin
 from snapfleet.sources.storage import Storage, beneath
-from snapfleet.sources.transfers import EXTRACTED, extract_archive, hash_file
+from snapfleet.sources.transfers import hash_file
 from snapfleet.warehouse.catalog import CatalogTable
 
 _FOLDERS = "server_id bigint, db_name string, table_name string, prefix string, folder string"
-_STAGING = "server_id bigint, db_name string, table_name string, depth int, staging string"
+_STAGING = "server_id bigint, db_name string, table_name string, depth int, root string"
 
 
 class TargetNotEmpty(RuntimeError):
@@ -145,21 +145,13 @@ def _stage(
     repository: FolderRepository, snapshot: Fleet, staging: DataFrame, targets: list[_Target], storage: Storage
 ) -> DataFrame:
     """Gunzip and verify the targets' files, each from whichever snapshot holds it."""
-    archives, root = repository.storage, repository.archive_root
-
-    def extract(path: str, staging_folder: str, file_name: str, sha1: str, folder: str | None) -> tuple:
-        if folder is None:
-            return "failed: the table has no such partition", None, None
-        return extract_archive(storage, lambda: archives.chunks(beneath(root, path)), staging_folder, file_name, sha1)
-
     folders = [(*target.key, *each) for target in targets for each in target.folders.items()]
     files = lookup(with_archive_paths(snapshot, snapshot.manifest_files.distinct()), staging, TABLE)
     prefix = F.array_join(F.slice(F.split("file_name", "/"), 1, F.col("depth")), "/")
-    files = files.withColumns({"prefix": prefix, "path": object_file()})
+    files = files.withColumns({"prefix": prefix, "path": F.col("file_name")})
     files = pin(lookup(files, local_rows(repository.spark, folders, _FOLDERS), [*TABLE, "prefix"], "left"))
-    inputs = ["path", "staging", "file_name", "sha1", "folder"]
-    dealt = in_transfer_tasks(files, "raw_size", "path")
-    return pin(map_rows(dealt, extract, inputs, EXTRACTED, archives.threads_for(root)))
+    verdict = F.when(F.col("folder").isNull(), "failed: no such partition").otherwise(F.col("verdict"))
+    return pin(repository.extract(files, storage).withColumn("verdict", verdict))
 
 
 def _move_in(staged: DataFrame, storage: Storage) -> None:
@@ -175,6 +167,6 @@ def _move_in(staged: DataFrame, storage: Storage) -> None:
                 return (candidate,)
         raise FileExistsError(f"{folder}/{beside}")
 
-    inputs = ["staging", "file_name", "prefix", "folder", "sha1"]
-    moves = map_rows(in_transfer_tasks(staged, "n_bytes", "path"), move, inputs, "moved_to string")
+    inputs = ["root", "file_name", "prefix", "folder", "sha1"]
+    moves = map_rows(staged.repartition(parallelism(staged.sparkSession)), move, inputs, "moved_to string")
     moves.write.format("noop").mode("append").save()

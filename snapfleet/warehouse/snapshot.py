@@ -7,7 +7,6 @@ for the next snapshot, and a pinned file that changes or vanishes before it is c
 table. A list taken in the middle of another job's commit can still hold part of that commit.
 """
 
-from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
@@ -16,15 +15,17 @@ from pyspark.sql import functions as F
 
 from snapfleet.functions.compression import gzipped
 from snapfleet.functions.ddl import UNPARTITIONED
-from snapfleet.functions.names import new_snapshot_name
+from snapfleet.functions.names import has_letter, new_snapshot_name
 from snapfleet.functions.paths import DEFAULT_DISK, archive_path, definition_path, is_stored, table_folders
+from snapfleet.functions.status import as_failures
+from snapfleet.functions.text import first_that_applies
 from snapfleet.jobs.publish import RunClock, publish_snapshots
-from snapfleet.keys import FILE, OBJECT, SERVER, SNAPSHOT, TABLE
-from snapfleet.operators.delta import chain_members, match_unchanged, newest_fulls, stored_versions
+from snapfleet.keys import FILE, OBJECT, SERVER, SNAPSHOT
+from snapfleet.operators.delta import match_unchanged, newest_fulls, reusable_snapshots, stored_versions
 from snapfleet.plans.joins import among, not_among, union
 from snapfleet.plans.tasks import concurrently, in_transfer_tasks, local_rows, map_rows
 from snapfleet.sources.fleet import Fleet
-from snapfleet.sources.listing import list_files
+from snapfleet.sources.listing import PinnedTables, list_files
 from snapfleet.sources.repository import FolderRepository, object_file
 from snapfleet.sources.scratch import pin
 from snapfleet.sources.storage import Storage, absolute
@@ -34,19 +35,6 @@ from snapfleet.warehouse.catalog import CatalogTable
 _TABLE_KEY = "server_id bigint, db_name string, table_name string"
 
 
-@dataclass(frozen=True)
-class PinnedTables:
-    """What a snapshot will hold, on the `storage` that the files are read from.
-
-    `tables` has each table's `ddl` and `partition_labels`. `files` has each file's `file_name`
-    and `disk_name`, and the columns of `list_files`.
-    """
-
-    tables: DataFrame
-    files: DataFrame
-    storage: Storage
-
-
 def pin_tables(
     spark: SparkSession, tables: list[CatalogTable], partitions_like: str | None = None, server_id: int = 0
 ) -> PinnedTables:
@@ -80,23 +68,29 @@ def take_snapshot(
 ) -> str:
     """Archive the pinned files as a snapshot of the given type, and return its name.
 
-    Raises `ValueError` for a differential or incremental without a full, and for a partition
-    snapshot of more than one table. A snapshot of that name that is already committed stays.
+    A server is refused if it has no full for a differential or incremental, or not exactly one
+    table for a partition snapshot. That is recorded as a failure, and raises `ValueError` if it
+    leaves nothing to do. A snapshot of that name that is already committed stays as it is.
     """
     history = repository.as_fleet(now)
     clock, name = RunClock(history.now), new_snapshot_name(history.now, backup_type)
     naming = {"snapshot_name": F.lit(name), **table_folders()}
-    tables = pin(not_among(pinned.tables.withColumns(naming), history.manifest_heads, SNAPSHOT))
-    if tables.isEmpty():
+    tables = pinned.tables.withColumns(naming)
+    requests = pin(_open_requests(history, tables))
+    snapshots = requests.where(F.col("refusal").isNull()).select(*SNAPSHOT)
+    refusals = as_failures(requests.dropna(subset="refusal"), "backup", "run", F.col("refusal"))
+    if snapshots.isEmpty():
+        if refusal := refusals.first():
+            repository.add_failures(refusals)
+            raise ValueError(f"{name} is refused: {refusal.message}")
         return name
-    snapshots = tables.select(*SNAPSHOT).distinct()
-    if backup_type == "part" and tables.count() > snapshots.count():
-        raise ValueError("a partition snapshot takes exactly one table")
 
-    files = among(pinned.files, tables, TABLE).withColumns(naming).withColumn("object_path", archive_path())
+    tables = among(tables, snapshots, SERVER)
+    files = among(pinned.files, snapshots, SERVER).withColumns(naming).withColumn("object_path", archive_path())
     reused = []
     if backup_type in ("diff", "incr"):
-        reused.append(_find_unchanged(history, backup_type, snapshots, files, pinned.storage))
+        versions = stored_versions(history, reusable_snapshots(history, snapshots, {name[-1]}))
+        reused.append(_find_unchanged(files, pin(versions), pinned.storage))
         files = not_among(files, reused[0], FILE)
     copied = _copy(repository, files, pinned.storage)
 
@@ -106,7 +100,7 @@ def take_snapshot(
     archives = copied.where(F.col("error").isNull()).select(*OBJECT, "gz_size")
     receipts = repository.index_archives(union(repository.store_payloads(definitions), archives), snapshots, history.now)
     copied = copied.withColumns({"fault": F.col("error"), "ref_name": F.lit(None).cast("string")})
-    publish_snapshots(repository, clock, snapshots, tables, union(copied, *reused), receipts)
+    publish_snapshots(repository, clock, snapshots, tables, union(copied, *reused), receipts, refusals)
     return name
 
 
@@ -118,15 +112,18 @@ def _pin(spark: SparkSession, definitions: list[tuple], folders: list[tuple]) ->
     return PinnedTables(tables, pin(listed.withColumns(names).drop("partition")), storage)
 
 
-def _find_unchanged(
-    history: Fleet, backup_type: str, snapshots: DataFrame, files: DataFrame, storage: Storage
-) -> DataFrame:
+def _open_requests(history: Fleet, tables: DataFrame) -> DataFrame:
+    """The snapshots of `tables` that are not committed yet, each with any reason for `refusal`."""
+    requests = not_among(tables.groupBy(*SNAPSHOT).count(), history.manifest_heads, SNAPSHOT)
+    refusal = first_that_applies(
+        not_one_table=has_letter("P") & (F.col("count") != 1),
+        no_base=has_letter("DI") & F.col("base_name").isNull(),
+    )
+    return requests.join(newest_fulls(history), SERVER, "left").select(*SNAPSHOT, refusal.alias("refusal"))
+
+
+def _find_unchanged(files: DataFrame, versions: DataFrame, storage: Storage) -> DataFrame:
     """The files to reuse. One whose name and size are new cannot be, so it is not read twice."""
-    fulls = newest_fulls(history).withColumnRenamed("base_name", "snapshot_name")
-    if not not_among(snapshots, fulls, SERVER).isEmpty():
-        raise ValueError(f"a backup of type {backup_type} needs a readable full")
-    bases = among(fulls if backup_type == "diff" else chain_members(history), snapshots, SERVER)
-    versions = pin(stored_versions(history, bases))
     known = among(files, versions.select(*FILE, F.col("held.raw_size").alias("n_bytes")), [*FILE, "n_bytes"])
     dealt = in_transfer_tasks(known, "n_bytes", "object_path")
     hashed = map_rows(dealt, partial(hash_file, storage), ["folder", "relative_path"], HASHED, storage.transfers)

@@ -2,11 +2,15 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from functools import cache
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 
 
 def rows_of(frame) -> list[dict]:
@@ -53,3 +57,21 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 def files_under(folder) -> dict[str, bytes]:
     """The content of every file in a folder, by relative path."""
     return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+class Stopped(Exception):
+    """Stands for the death of the application."""
+
+
+@contextmanager
+def stop_at(owner: type, method: str, call: int = 1):
+    """Expect the enclosed job to die when it comes to the given call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def dying(*arguments, **options):
+        if next(calls) == call:
+            raise Stopped("stopped on purpose")
+        return original(*arguments, **options)
+
+    with patch.object(owner, method, dying), pytest.raises(Exception, match="stopped on purpose"):
+        yield
