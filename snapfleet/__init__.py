@@ -5,7 +5,8 @@ import sys
 from pyspark import cloudpickle
 
 from snapfleet.sources.fleet import Fleet
-from snapfleet.sources.repository import FolderRepository, Repository
+from snapfleet.sources.folder_repository import FolderRepository
+from snapfleet.sources.repository import Repository
 from snapfleet.sources.storage import Storage
 
 __all__ = ["Fleet", "FolderRepository", "Repository", "Storage"]

@@ -46,7 +46,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
         command.set_defaults(query=query)
         command.add_argument("folder", help="the folder with the fleet's tables")
-        command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
+        command.add_argument(
+            "--save", metavar="FOLDER", help="write the result to this new folder as Parquet"
+        )
         command.add_argument("--show", metavar="N", type=int, default=20, help="how many rows to print")
         for parameter in inspect.signature(query).parameters:
             if parameter in optional:

@@ -34,6 +34,13 @@ def exit_status(bit: Column) -> Column:
     return F.coalesce(F.bit_or(bit), F.lit(0))
 
 
+def server_statuses(servers: DataFrame, failures: DataFrame) -> DataFrame:
+    """The `exit_status` that the failures give each of the servers."""
+    bits = failures.select("server_id", failure_bit().alias("bit"))
+    everyone = servers.select("server_id").unionByName(bits, allowMissingColumns=True)
+    return everyone.groupBy("server_id").agg(exit_status(F.col("bit")).alias("exit_status"))
+
+
 def as_failures(
     rows: DataFrame, job_mode: str, fail_kind: Column | str, message: Column | str
 ) -> DataFrame:

@@ -36,16 +36,8 @@ from snapfleet.operators.inventory import backup_candidates, named_files
 from snapfleet.operators.selection import backup_filter_errors, tables_in_backup_filter
 from snapfleet.operators.snapshots import readable_snapshots, snapshot_directories
 from snapfleet.operators.verification import inspected
-from snapfleet.plans.joins import (
-    among,
-    flagged,
-    lookup,
-    never_broadcast,
-    not_among,
-    rows_at,
-    sieved,
-    union,
-)
+from snapfleet.plans.joins import among, flagged, lookup, never_broadcast, not_among, union
+from snapfleet.plans.payloads import narrowed, rows_at
 from snapfleet.plans.tasks import concurrently
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.repository import Repository, with_directory
@@ -118,6 +110,13 @@ def picked_directories(fleet: Fleet) -> DataFrame:
     return matching.groupBy(*DIRECTORY).agg(F.min("partition_label").alias("partition_label"))
 
 
+def in_picked_partitions(fleet: Fleet, files: DataFrame) -> DataFrame:
+    """The files of snapshots, less those of partition snapshots that lie in other partitions."""
+    in_directories = files.withColumn("dir_name", directory_of())
+    picked = flagged(in_directories, DIRECTORY, is_picked=picked_directories(fleet))
+    return picked.where(F.col("is_picked") | ~has_letter("P")).select(*files.columns)
+
+
 def take_backups(
     fleet: Fleet, repository: Repository, requests: DataFrame, unusable: DataFrame | None = None
 ) -> BackupRun:
@@ -150,8 +149,13 @@ def take_backups(
     tables = among(tables, snapshots, SERVER)
     files = pin(_plan_files(history, snapshots, tables, set(overview.letters)))
     needed = _needed_archives(tables, files)
-    leftovers = _sort_out_leftovers(repository, snapshots, needed) if overview.resumes else None
-    receipts = _write_archives(fleet, repository, snapshots, needed, leftovers)
+    if overview.resumes:
+        leftovers = pin(_check_leftovers(fleet, snapshots, needed))
+        kept, dropped = leftovers.where("is_kept"), leftovers.where(~F.col("is_kept"))
+        archives = _compressed(fleet, not_among(needed, kept, OBJECT))
+        receipts = union(repository.add_archives(archives, snapshots, fleet.now, replacing=dropped), kept)
+    else:
+        leftovers, receipts = None, repository.add_archives(_compressed(fleet, needed), snapshots, fleet.now)
     files = _as_archived(files, receipts)
     publish_snapshots(repository, clock, snapshots, tables, files, receipts, _refusals(outcomes))
     return BackupRun(repository, outcomes, overview.oldest_name, leftovers)
@@ -225,10 +229,7 @@ def _plan_files(fleet: Fleet, snapshots: DataFrame, tables: DataFrame, letters:
     files = lookup(backup_candidates(fleet.frozen_files, tables), folders, TABLE)
     files = files.withColumn("object_path", archive_path()).drop("db_dir", "table_dir")
     if "P" in letters:
-        in_directories = files.withColumn("dir_name", directory_of())
-        picked = flagged(in_directories, DIRECTORY, is_picked=picked_directories(fleet))
-        files = picked.where(F.col("is_picked") | ~has_letter("P")).select(*files.columns)
-
+        files = in_picked_partitions(fleet, files)
     if deltas := letters & {"D", "I"}:
         return match_unchanged(files, stored_versions(fleet, reusable_snapshots(fleet, snapshots, deltas)))
     return files.withColumns({"ref_name": F.lit(None).cast("string"), "gz_size": F.lit(None).cast("bigint")})
@@ -243,37 +244,24 @@ def _needed_archives(tables: DataFrame, files: DataFrame) -> DataFrame:
     return union(sound.where(is_stored()).select(*SNAPSHOT, "object_path", "sha1", "address"), definitions)
 
 
-def _sort_out_leftovers(repository: Repository, snapshots: DataFrame, needed: DataFrame) -> DataFrame:
-    """Open all that stopped attempts left, and drop whatever is damaged, outdated or unclaimed."""
-    objects = sieved(with_directory(repository.table("repo_objects")), snapshots, SNAPSHOT)
-    found = lookup(inspected(objects, "snapshot_name"), snapshots, SNAPSHOT)
+def _check_leftovers(fleet: Fleet, snapshots: DataFrame, needed: DataFrame) -> DataFrame:
+    """What stopped attempts left; an object `is_kept` only if it gunzips to what is needed there."""
+    objects = narrowed(with_directory(fleet.repo_objects), snapshots, SNAPSHOT)
     is_kept = F.coalesce(F.col("actual_sha1") == F.col("sha1"), F.lit(False))
-    compared = found.join(never_broadcast(needed.select(*OBJECT, "sha1")), OBJECT, "left")
-    leftovers = pin(compared.select(*OBJECT, F.col("actual_gz_size").alias("gz_size"), is_kept.alias("is_kept")))
-    if errors := repository.drop_rows("repo_objects", leftovers.where(~F.col("is_kept")), OBJECT):
-        raise errors[0]
-    return leftovers
-
-
-def _write_archives(
-    fleet: Fleet,
-    repository: Repository,
-    snapshots: DataFrame,
-    needed: DataFrame,
-    leftovers: DataFrame | None,
-) -> DataFrame:
-    """Store the needed archives that are not there yet, and return receipts for all of them."""
-    kept = [] if leftovers is None else [leftovers.where("is_kept").drop("is_kept")]
-    missing = not_among(needed, kept[0], OBJECT) if kept else needed
-    payloads = rows_at(fleet.frozen_files, missing.dropna(subset="address"), label="snapshot_name")
-    contents = union(
-        named_files(payloads)
-        .withColumns(table_folders())
-        .select(*SERVER, archive_path().alias("object_path"), "payload"),
-        missing.dropna(subset="ddl").select(*OBJECT, F.col("ddl").cast("binary").alias("payload")),
+    return (
+        lookup(inspected(objects, "snapshot_name"), snapshots, SNAPSHOT)
+        .join(never_broadcast(needed.select(*OBJECT, "sha1")), OBJECT, "left")
+        .select(*OBJECT, F.col("actual_gz_size").alias("gz_size"), is_kept.alias("is_kept"))
     )
-    archives = contents.withColumn("payload", gzipped("payload"))
-    return union(repository.add_archives(archives, snapshots, fleet.now), *kept)
+
+
+def _compressed(fleet: Fleet, needed: DataFrame) -> DataFrame:
+    """The second pass: the `payload` of each needed archive."""
+    files = rows_at(fleet.frozen_files, needed.dropna(subset="address"), label="snapshot_name")
+    files = named_files(files).withColumns(table_folders()).withColumn("object_path", archive_path())
+    definitions = needed.dropna(subset="ddl").withColumn("payload", F.col("ddl").cast("binary"))
+    contents = union(*(each.select(*OBJECT, "payload") for each in (files, definitions)))
+    return contents.withColumn("payload", gzipped("payload"))
 
 
 def _as_archived(files: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -33,10 +33,12 @@ CATALOG_QUERIES = {
     "live_tables": (
         """SELECT t.database, t.name, d.engine, toString(t.uuid), t.engine, t.create_table_query
         FROM system.tables AS t JOIN system.databases AS d ON d.name = t.database""",
-        "db_name string, table_name string, db_engine string, table_uuid string, table_engine string, ddl string",
+        """db_name string, table_name string, db_engine string, table_uuid string,
+        table_engine string, ddl string""",
     ),
     "live_dirs": (
-        "SELECT database, `table`, name, partition, disk_name, active, rows, modification_time FROM system.parts",
+        """SELECT database, `table`, name, partition, disk_name, active, rows, modification_time
+        FROM system.parts""",
         """db_name string, table_name string, dir_name string, partition_label string, disk_name string,
         is_active tinyint, n_rows bigint, modified_at timestamp_ntz""",
     ),
@@ -64,7 +66,11 @@ def capture(servers: Servers, folder: str, now: datetime | None = None) -> Captu
     unreachable = errors.groupBy(*SERVER).agg(F.min("error").alias("error"))
     tables = {"server_configs": servers.configs, **dict(zip(CATALOG_QUERIES, answers))}
     concurrently(
-        spark, *(partial(_land, not_among(rows, unreachable, SERVER), folder, name) for name, rows in tables.items())
+        spark,
+        *(
+            partial(_land, not_among(rows, unreachable, SERVER), folder, name)
+            for name, rows in tables.items()
+        ),
     )
 
     fleet = Fleet.read(spark, folder, now)
@@ -111,7 +117,9 @@ def _freeze_statements(verb: str, tables: DataFrame, now: datetime) -> DataFrame
 
 
 def _list_frozen_files(servers: Servers, fleet: Fleet, tables: DataFrame) -> DataFrame:
-    on_server = F.format_string(f"%s/shadow/{freeze_name(fleet.now)}/%s", without_final_slashes("root_path"), "table_path")
+    on_server = F.format_string(
+        f"%s/shadow/{freeze_name(fleet.now)}/%s", without_final_slashes("root_path"), "table_path"
+    )
     folder = F.concat(F.lit(f"{absolute(servers.disks)}/"), F.col("server_id").cast("string"), on_server)
     folders = lookup(tables, fleet.server_disks, SERVER).select(
         *TABLE, "disk_name", on_server.alias("file_path"), folder.alias("folder")

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapfleet.functions.status import as_failures, exit_status, failure_bit
+from snapfleet.functions.status import as_failures, server_statuses
 from snapfleet.functions.text import first_that_applies
 from snapfleet.functions.times import time_text
 from snapfleet.jobs.backup import configured_requests, take_backups
@@ -65,11 +65,10 @@ def dispatch(fleet: Fleet, repository: Repository, output: str) -> DataFrame:
     invalid = requests.where(F.col("job_mode").isNull())
     rejections = as_failures(invalid, "dispatch", "config", f"ask for exactly one of {', '.join(JOB_MODES)}")
     failures = save(union(rejections, backups.failures(), restores.failures), f"{run_folder}/failures")
-    statuses = failures.groupBy(*SERVER).agg(exit_status(failure_bit()).alias("exit_status"))
     results = union(*(rows.select(*SERVER) for rows in (backups.files(), restores.tables, report)))
     return (
         requests.select(*SERVER, "job_mode", "job_name")
         .join(results.groupBy(*SERVER).agg(F.count("*").alias("n_rows")), SERVER, "left")
-        .join(statuses, SERVER, "left")
+        .join(server_statuses(requests, failures), SERVER)
         .fillna(0)
     )

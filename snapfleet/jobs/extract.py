@@ -49,9 +49,13 @@ def extract_to_files(objects: DataFrame, folder: str, storage: Storage | None =
     def extract(server_id: int, object_path: str, payload: bytes | None) -> tuple:
         return extract_archive(storage, lambda: [payload], root, f"{server_id}/{object_path[:-3]}", None)
 
-    written = map_rows(_archives(objects), extract, [*OBJECT, "payload"], EXTRACTED, storage.threads_for(root))
+    written = map_rows(
+        _archives(objects), extract, [*OBJECT, "payload"], EXTRACTED, storage.threads_for(root)
+    )
     state = F.when(F.col("is_unreadable"), "unreadable").otherwise(F.col("verdict"))
-    return pin(_outcomes(written, state, F.col("n_bytes").alias("raw_size"), F.col("actual_sha1").alias("sha1")))
+    return pin(
+        _outcomes(written, state, F.col("n_bytes").alias("raw_size"), F.col("actual_sha1").alias("sha1"))
+    )
 
 
 def _archives(objects: DataFrame) -> DataFrame:

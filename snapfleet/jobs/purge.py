@@ -11,7 +11,8 @@ from snapfleet.functions.status import as_failures
 from snapfleet.functions.text import byte_length
 from snapfleet.keys import SNAPSHOT
 from snapfleet.operators.retention import retention_plan
-from snapfleet.plans.joins import among, not_among, sieved
+from snapfleet.plans.joins import among, not_among
+from snapfleet.plans.payloads import narrowed
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.repository import JOB_ERRORS, Repository, with_directory
 from snapfleet.sources.scratch import pin
@@ -67,7 +68,7 @@ def _plan(fleet: Fleet, policy: Callable[[Fleet], DataFrame]) -> DataFrame:
     is_doomed = (F.col("action") == "delete") & is_valid_name()
     doomed = pin(policy(fleet).where(is_doomed).select(*SNAPSHOT, "reason"))
     contents = (
-        sieved(with_directory(fleet.repo_objects), doomed, SNAPSHOT)
+        narrowed(with_directory(fleet.repo_objects), doomed, SNAPSHOT)
         .groupBy(*SNAPSHOT)
         .agg(F.count("*").alias("n_objects"), F.sum(byte_length("payload")).alias("n_bytes"))
     )

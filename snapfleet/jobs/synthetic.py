@@ -10,7 +10,8 @@ from snapfleet.jobs.publish import RunClock
 from snapfleet.keys import COPY, FILE, OBJECT, SERVER, SNAPSHOT, TABLE
 from snapfleet.operators.snapshots import is_backed_up, readable_snapshots
 from snapfleet.operators.verification import expected_definitions, with_archive_paths, with_verdicts
-from snapfleet.plans.joins import among, not_among, sieved, union
+from snapfleet.plans.joins import among, not_among, union
+from snapfleet.plans.payloads import narrowed
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.repository import Manifests, Repository, with_directory
 from snapfleet.sources.scratch import pin
@@ -70,11 +71,13 @@ def _verify(fleet: Fleet, tables: DataFrame) -> DataFrame:
             expected_definitions(tables).select(*TABLE, "object_path", "sha1"),
         )
     )
-    return pin(with_verdicts(needed, sieved(fleet.repo_objects, needed, OBJECT)))
+    return pin(with_verdicts(needed, narrowed(fleet.repo_objects, needed, OBJECT)))
 
 
 def _copy_archives(fleet: Fleet, repository: Repository, snapshots: DataFrame, moves: DataFrame) -> None:
     """Copy each `object_path` to its `archive_path`, in place of what a stopped attempt left."""
     is_restart = not among(snapshots, with_directory(fleet.repo_entries), SNAPSHOT).isEmpty()
     leftovers = among(with_directory(fleet.repo_objects), snapshots, SNAPSHOT) if is_restart else None
-    repository.copy_archives(moves.withColumnRenamed("archive_path", "new_path"), snapshots, fleet.now, leftovers)
+    repository.copy_archives(
+        moves.withColumnRenamed("archive_path", "new_path"), snapshots, fleet.now, leftovers
+    )

@@ -41,7 +41,9 @@ def reusable_snapshots(fleet: Fleet, requests: DataFrame, letters: set[str]) ->
     fulls = newest_fulls(fleet).withColumnRenamed("base_name", "snapshot_name")
     return union(
         *(
-            among(fulls if letter == "D" else chain_members(fleet), requests.where(has_letter(letter)), SERVER)
+            among(
+                fulls if letter == "D" else chain_members(fleet), requests.where(has_letter(letter)), SERVER
+            )
             for letter in sorted(letters)
         )
     )

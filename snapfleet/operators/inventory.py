@@ -11,7 +11,8 @@ from snapfleet.functions.paths import directory_of, frozen_file_name
 from snapfleet.functions.text import byte_length, first_that_applies
 from snapfleet.keys import DIRECTORY, FILE, SERVER, TABLE
 from snapfleet.operators.catalog import is_user_table
-from snapfleet.plans.joins import lookup, never_broadcast, sieved, union, with_address
+from snapfleet.plans.joins import lookup, never_broadcast, union
+from snapfleet.plans.payloads import narrowed, with_address
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.scratch import pin
 
@@ -65,7 +66,7 @@ def backup_candidates(frozen_files: DataFrame, tables: DataFrame) -> DataFrame:
     """Each file name of `tables` once: `disk_name`, `raw_size`, `sha1`, `address` and any `fault`."""
     facts = F.struct("address", "disk_name", "raw_size", "sha1")
     return (
-        named_files(sieved(with_address(frozen_files), tables, TABLE))
+        named_files(narrowed(with_address(frozen_files), tables, TABLE))
         .select(*FILE, "file_path", "address", "disk_name", *payload_facts())
         .groupBy(*FILE)
         .agg(F.min(facts).alias("facts"), _fault())

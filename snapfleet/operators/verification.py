@@ -29,7 +29,8 @@ from snapfleet.operators.snapshots import (
     readable_snapshots,
     table_copies,
 )
-from snapfleet.plans.joins import flagged, lookup, never_broadcast, sieved, union
+from snapfleet.plans.joins import flagged, lookup, never_broadcast, union
+from snapfleet.plans.payloads import narrowed, sieved, skipping_files
 from snapfleet.sources.fleet import Fleet
 
 
@@ -90,7 +91,7 @@ def with_verdicts(expected: DataFrame, objects: DataFrame, *columns: Column | st
 def archived_definitions(fleet: Fleet, tables: DataFrame) -> DataFrame:
     """The backed-up ones of the manifest tables, with their archived `ddl` and its `verdict`."""
     expected = expected_definitions(tables)
-    objects = sieved(_definition_objects(fleet), expected, OBJECT)
+    objects = narrowed(_definitions_among(fleet.repo_objects), expected, OBJECT)
     return with_verdicts(expected, objects, gunzipped_text("payload").alias("ddl"))
 
 
@@ -108,7 +109,8 @@ def verify_checksums(fleet: Fleet) -> DataFrame:
 
 def verify_definitions(fleet: Fleet) -> DataFrame:
     """The verdict on the archived definition of every backed-up table."""
-    checked = with_verdicts(expected_definitions(fleet.manifest_tables), _definition_objects(fleet))
+    objects = skipping_files(fleet.repo_objects, _definitions_among)
+    checked = with_verdicts(expected_definitions(fleet.manifest_tables), objects)
     return checked.select(*COPY, "object_path", "verdict", "actual_sha1")
 
 
@@ -205,8 +207,11 @@ def orphan_archives(fleet: Fleet) -> DataFrame:
         no_manifest=F.col("readable").isNull(),
         held=~F.col("readable"),
     )
-    return lookup(orphans, manifest_states(fleet), SNAPSHOT, "left").select(*OBJECT, kind.alias("kind"), "n_bytes")
+    return (
+        lookup(orphans, manifest_states(fleet), SNAPSHOT, "left")
+        .select(*OBJECT, kind.alias("kind"), "n_bytes")
+    )
 
 
-def _definition_objects(fleet: Fleet) -> DataFrame:
-    return fleet.repo_objects.where(F.col("object_path").endswith(".sql.gz"))
+def _definitions_among(objects: DataFrame) -> DataFrame:
+    return objects.where(F.col("object_path").endswith(".sql.gz"))

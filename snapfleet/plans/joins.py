@@ -1,13 +1,10 @@
-"""Joins for skewed keys and for rows that carry file contents."""
+"""Joins that hold up when one key has much of the data."""
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most rows of 64-bit words that this module ever broadcasts.
-MAX_BROADCAST_WORDS = 1 << 21
-
 
 def lookup(rows: DataFrame, side: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join many `rows` per key to a `side` with few, however many rows share one key.
@@ -51,47 +48,3 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 def union(*frames: DataFrame) -> DataFrame:
     """All rows of the frames; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def sieved(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
-    """All rows whose keys occur in `wanted` and few others, without shuffling `rows`.
-
-    This is a Bloom filter with three bits per key in one word, so an exact join has to follow.
-    Its size is bounded whatever `wanted` holds; beyond some twenty million keys it merely lets
-    more rows through.
-    """
-    key_hash = F.xxhash64(*keys)
-    word = F.pmod(key_hash, F.lit(MAX_BROADCAST_WORDS))
-    mask = reduce(Column.bitwiseOR, (_bit(F.shiftright(key_hash, at)) for at in (32, 40, 48)))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
-
-
-def with_address(table: DataFrame) -> DataFrame:
-    """The rows of a Parquet table with an `address` by which `rows_at` finds them again."""
-    address = F.struct(
-        F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
-    )
-    return table.select("*", address.alias("address"))
-
-
-def rows_at(table: DataFrame, chosen: DataFrame, label: str) -> DataFrame:
-    """Exactly the rows of a Parquet table whose address is in `chosen`, with their `label`.
-
-    This lets a job choose rows by their light columns and come back for the heavy ones. The
-    choice is packed 64 rows to the word, so it can be broadcast for tables of about a hundred
-    million rows. Only a larger choice makes the table go through a shuffle.
-    """
-    block = F.struct(F.col("address.file"), F.shiftright("address.row", 6).alias("word"))
-    bit = _bit(F.col("address.row"))
-    words = chosen.groupBy(block.alias("_block"), label).agg(F.bit_or(bit).alias("_bits"))
-    words = F.broadcast(words) if words.count() <= MAX_BROADCAST_WORDS else never_broadcast(words)
-    is_chosen = (block == F.col("_block")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return with_address(table).join(words, is_chosen).drop("address", "_block", "_bits")
-
-
-def _bit(position: Column) -> Column:
-    """A 64-bit word with only bit `position % 64` set."""
-    shift = position.bitwiseAND(63).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), shift)

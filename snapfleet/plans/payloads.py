@@ -1,0 +1,94 @@
+"""Picking rows out of tables that hold file contents, without shuffling or reading the others."""
+
+from collections.abc import Callable, Iterable
+from functools import partial, reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from snapfleet.plans.joins import never_broadcast
+
+# The most rows of 64-bit words that this module ever broadcasts.
+MAX_BROADCAST_WORDS = 1 << 21
+# In a table of fewer Parquet files, finding out which to skip costs more than it saves.
+MIN_FILES_TO_SKIP = 32
+
+
+def sieved(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """All rows whose keys occur in `wanted` and few others, without shuffling `rows`.
+
+    This is a Bloom filter with three bits per key in one word, so an exact join has to follow.
+    Its size is bounded whatever `wanted` holds; beyond some twenty million keys it merely lets
+    more rows through.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(key_hash, F.lit(MAX_BROADCAST_WORDS))
+    mask = reduce(lambda bits, at: bits.bitwiseOR(_bit(F.shiftright(key_hash, at))), (32, 40, 48), F.lit(0))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def skipping_files(table: DataFrame, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that `pick` chooses by light columns, read only from files that have such rows.
+
+    Spark decodes every payload of a file that it opens, so a first scan of the light columns
+    finds the files worth opening. What is collected is one number per file.
+    """
+    if len(table.inputFiles()) < MIN_FILES_TO_SKIP:
+        return pick(table)
+    try:
+        located = table.withColumn("_file", _file_id())
+    except AnalysisException:
+        return pick(table)
+    files = pick(located).select("_file").distinct().collect()
+    return pick(_in_files(table, (file for (file,) in files)))
+
+
+def narrowed(table: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """`sieved` for a stored table, skipping the files without a wanted row."""
+    return skipping_files(table, partial(sieved, wanted=wanted, keys=keys))
+
+
+def with_address(table: DataFrame) -> DataFrame:
+    """The rows of a Parquet table with an `address` by which `rows_at` finds them again."""
+    address = F.struct(_file_id().alias("file"), F.col("_metadata.row_index").alias("row"))
+    return table.withColumn("address", address)
+
+
+def rows_at(table: DataFrame, chosen: DataFrame, label: str) -> DataFrame:
+    """Exactly the rows of a Parquet table whose address is in `chosen`, with their `label`.
+
+    This lets a job choose rows by their light columns and come back for the heavy ones. The
+    choice is packed 64 rows to the word, so it can be broadcast for tables of about a hundred
+    million rows. Only a larger choice makes the table go through a shuffle.
+    """
+    block = F.struct(F.col("address.file"), F.shiftright("address.row", 6).alias("word"))
+    bit = _bit(F.col("address.row"))
+    words = chosen.groupBy(block.alias("_block"), label).agg(F.bit_or(bit).alias("_bits"))
+    words_per_file = dict(words.groupBy("_block.file").count().collect())
+    is_small = sum(words_per_file.values()) <= MAX_BROADCAST_WORDS
+    words = F.broadcast(words) if is_small else never_broadcast(words)
+    is_chosen = (block == F.col("_block")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return (
+        with_address(_in_files(table, words_per_file))
+        .join(words, is_chosen)
+        .drop("address", "_block", "_bits")
+    )
+
+
+def _file_id() -> Column:
+    return F.xxhash64("_metadata.file_path")
+
+
+def _in_files(table: DataFrame, file_ids: Iterable[int]) -> DataFrame:
+    """Spark applies this filter to its list of files, before it opens any."""
+    listed = ", ".join(f"{file_id}L" for file_id in file_ids)
+    return table.where(f"xxhash64(_metadata.file_path) IN ({listed or 'NULL'})")
+
+
+def _bit(position: Column) -> Column:
+    """A 64-bit word with only bit `position % 64` set."""
+    shift = position.bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), shift)

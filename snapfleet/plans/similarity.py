@@ -93,7 +93,9 @@ def _owner_pairs(set_pairs: DataFrame, sets: DataFrame, owners: DataFrame) -> Da
         "set_id", F.pmod(F.xxhash64("owner"), "n_slices").alias("slice"), "owner"
     )
     as_other = {"set_id": "other_id", "slice": "other_slice", "owner": "other_owner"}
-    every_slice = slices.select("set_id", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice"))
+    every_slice = slices.select(
+        "set_id", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice")
+    )
     pairs = (
         set_pairs.join(every_slice, "set_id")
         .join(every_slice.withColumnsRenamed(as_other), "other_id")

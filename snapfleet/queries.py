@@ -33,7 +33,8 @@ from snapfleet.operators import (
     snapshots,
     verification,
 )
-from snapfleet.plans.joins import among, lookup, sieved
+from snapfleet.plans.joins import lookup
+from snapfleet.plans.payloads import narrowed
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.repository import Repository, with_directory
 from snapfleet.sources.scratch import pin, save, scratch_folder
@@ -87,7 +88,9 @@ def backup_partition(
     fleet = Fleet.read(spark, folder, now)
     fleet = fleet.replace(server_configs=fleet.server_configs.where(F.col("backup_type") == "part"))
     files = _back_up_all(fleet, _new_repository(spark, output), "part").files()
-    labelled = lookup(files.withColumn("dir_name", directory_of()), backup.picked_directories(fleet), DIRECTORY)
+    labelled = lookup(
+        files.withColumn("dir_name", directory_of()), backup.picked_directories(fleet), DIRECTORY
+    )
     return labelled.select(*TABLE, "partition_label", "file_name", *_ARCHIVED, "archive_path")
 
 
@@ -98,8 +101,8 @@ def backup_resume(
     fleet, repository = Fleet.read(spark, folder, now), _new_repository(spark, output)
     stopped = pin(backup.stopped_fulls(fleet))
     if not repository.store.version:
-        leftovers = among(sieved(with_directory(fleet.repo_objects), stopped, SNAPSHOT), stopped, SNAPSHOT)
-        repository.add_archives(leftovers, stopped, fleet.now)
+        objects = narrowed(with_directory(fleet.repo_objects), stopped, SNAPSHOT)
+        repository.add_archives(lookup(objects, stopped, SNAPSHOT), stopped, fleet.now)
     actions = backup.take_backups(fleet, repository, stopped).archive_actions()
     return actions.select(*ENTRY, "raw_size", "sha1", "archive_path", "action")
 
@@ -577,7 +580,9 @@ def _back_up_all(fleet: Fleet, repository: Repository, backup_type: str) -> back
     return backup.take_backups(fleet, repository, backup.uniform_requests(fleet, backup_type))
 
 
-def _drain(job: type[StreamJob], table: str, spark: SparkSession, folder: str, output: str | None) -> DataFrame:
+def _drain(
+    job: type[StreamJob], table: str, spark: SparkSession, folder: str, output: str | None
+) -> DataFrame:
     output = _output(spark, output)
     stream = backfill(spark, table, folder, f"{output}/batches")
     return job(Fleet.read(spark, folder), output).drain(stream)

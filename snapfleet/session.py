@@ -12,6 +12,11 @@ SETTINGS = {
     # A job is many short queries with small hash tables, which these two make cheaper to set up.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.buffer.pageSize": "4m",
+    # The streams remember every event id, so their state belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

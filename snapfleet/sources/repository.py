@@ -4,29 +4,29 @@ A repository holds the same tables that a `Fleet` reads, so whatever a job write
 audited, verified and restored by every other part of the library.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapfleet.functions.paths import directory_of, top_folder
+from snapfleet.functions.paths import directory_of
 from snapfleet.functions.status import FAILURE_SCHEMA
 from snapfleet.functions.text import byte_length
 from snapfleet.functions.times import time_literal
 from snapfleet.keys import OBJECT, SERVER, SNAPSHOT
-from snapfleet.plans.joins import among, flagged, lookup, never_broadcast, not_among, sieved
-from snapfleet.plans.tasks import concurrently, in_transfer_tasks, local_rows, map_rows
+from snapfleet.plans.joins import among, lookup, never_broadcast, not_among
+from snapfleet.plans.payloads import narrowed
+from snapfleet.plans.tasks import concurrently, local_rows, map_rows
 from snapfleet.sources.fleet import SCHEMAS, Fleet, table_location
-from snapfleet.sources.listing import file_contents, list_files
-from snapfleet.sources.scratch import pin, qualified
-from snapfleet.sources.storage import UNFINISHED_NAME, Storage, absolute, beneath
+from snapfleet.sources.scratch import qualified
+from snapfleet.sources.storage import Storage
 from snapfleet.sources.tables import TableSet
-from snapfleet.sources.transfers import EXTRACTED, extract_archive
+from snapfleet.sources.transfers import DESTINATION, EXTRACTED, extract_archive
 
 MANIFEST_TABLES = ("manifest_heads", "manifest_tables", "manifest_files")
 REPOSITORY_TABLES = ("repo_entries", "repo_objects", *MANIFEST_TABLES)
@@ -34,15 +34,14 @@ REPOSITORY_TABLES = ("repo_entries", "repo_objects", *MANIFEST_TABLES)
 # What a failed Spark job or file operation raises.
 JOB_ERRORS = (PySparkException, Py4JJavaError, OSError)
 
-_DESTINATION = ["root", "path", "sha1"]
 _SPARE = {name: f"spare_{name}" for name in MANIFEST_TABLES}
+_BOTH_COPIES = [*_SPARE, *_SPARE.values()]
 _SCHEMAS = {
     **{name: SCHEMAS[name] for name in REPOSITORY_TABLES},
     **{spare: SCHEMAS[name] for name, spare in _SPARE.items()},
     "failures": FAILURE_SCHEMA,
     "quarantined_manifests": "server_id bigint, snapshot_name string, state string, reason string",
-    "purge_plan": """
-        server_id bigint, snapshot_name string, reason string, n_objects bigint, n_bytes bigint""",
+    "purge_plan": "server_id bigint, snapshot_name string, reason string, n_objects bigint, n_bytes bigint",
 }
 
 
@@ -66,13 +65,13 @@ class Repository:
         self.spark = spark
         self.store = TableSet(spark, root, _SCHEMAS)
 
-    @classmethod
-    def clone(cls, spark: SparkSession, folder: str, root: str) -> "Repository":
+    @staticmethod
+    def clone(spark: SparkSession, folder: str, root: str) -> "Repository":
         """A writable copy of the repository tables in a fleet's folder, made on first use.
 
         The copy shares the source's files until it changes them, and never writes to the source.
         """
-        repository = cls(spark, root)
+        repository = Repository(spark, root)
         if not repository.store.version:
             parts = {name: [table_location(qualified(spark, folder), name)] for name in REPOSITORY_TABLES}
             spares = {spare: parts[name] for name, spare in _SPARE.items()}
@@ -95,41 +94,31 @@ class Repository:
         """This repository alone, for the queries that need no servers."""
         return Fleet(self.spark, self.table, now)
 
-    def add_archives(self, archives: DataFrame, snapshots: DataFrame, now: datetime) -> DataFrame:
+    def add_archives(
+        self, archives: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None = None
+    ) -> DataFrame:
         """Store gzip `payload`s at their `object_path` and open the directories of `snapshots`.
 
-        Returns a receipt per archive: its `gz_size` as written, or the `error` that lost it.
+        The objects in `replacing` are dropped by the same commit. Returns a receipt per archive:
+        its `gz_size` as written, or the `error` that lost it.
         """
-        return self.index_archives(self.store_payloads(archives), snapshots, now)
+        packs = archives.select(*OBJECT, "payload", byte_length("payload").alias("gz_size"))
+        written = self._commit_objects(packs, snapshots, now, replacing)
+        return written.select(*OBJECT, "gz_size", F.lit(None).cast("string").alias("error"))
 
     def copy_archives(
         self, moves: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None = None
     ) -> None:
         """Copy each `object_path` in `moves` byte for byte to its `new_path`, or raise `OSError`."""
-        originals = sieved(self.table("repo_objects"), moves, OBJECT).select(*OBJECT, "payload")
+        originals = narrowed(self.table("repo_objects"), moves, OBJECT).select(*OBJECT, "payload")
         copies = lookup(moves.select(*OBJECT, "new_path"), never_broadcast(originals), OBJECT)
-        stored = self.store_payloads(copies.withColumn("object_path", F.col("new_path")))
-        if lost := self.index_archives(stored, snapshots, now, replacing).dropna(subset="error").first():
+        copies = copies.withColumn("object_path", F.col("new_path"))
+        if lost := self.add_archives(copies, snapshots, now, replacing).dropna(subset="error").first():
             raise OSError(f"{lost.object_path} could not be written: {lost.error}")
 
-    def index_archives(
-        self, stored: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None = None
-    ) -> DataFrame:
-        """Commit the rows of `store_payloads` as objects, and return their receipts.
-
-        The objects in `replacing` are dropped by the same commit.
-        """
-        stamp = time_literal(now).alias("modified_at")
-        objects = stored.select(*OBJECT, "payload", stamp, "gz_size", "error")
-        directories = snapshots.select(
-            *SERVER, F.col("snapshot_name").alias("entry_name"), F.lit(True).alias("is_dir"), stamp
-        )
-        directories = not_among(directories, self.table("repo_entries"), [*SERVER, "entry_name"])
-        parts = self.store.stage_all({"repo_objects": objects, "repo_entries": directories})
-        others = None if replacing is None else self._stage_all_without(["repo_objects"], replacing, OBJECT)
-        self.store.commit(append=parts, replace=others)
-        written = self.spark.read.schema(objects.schema).parquet(parts["repo_objects"])
-        return written.select(*OBJECT, "gz_size", "error")
+    def extract(self, files: DataFrame, storage: Storage, threads: int = 1) -> DataFrame:
+        """`extract_packed` from this repository's objects."""
+        return extract_packed(self.table("repo_objects"), files, storage, threads)
 
     def add_manifests(self, manifests: Manifests, failures: DataFrame) -> None:
         """Write the spare copy of new manifests, then the main one, then commit.
@@ -141,17 +130,17 @@ class Repository:
     def upsert_manifests(self, manifests: Manifests, rejected: DataFrame) -> None:
         """In one commit, put manifests in place of any of the same name and quarantine `rejected`."""
         seen = manifests.heads.select(*SNAPSHOT).union(rejected.select(*SNAPSHOT))
-        earlier = not_among(self.table("quarantined_manifests"), seen, SNAPSHOT)
+        quarantine = not_among(self.table("quarantined_manifests"), seen, SNAPSHOT).unionByName(rejected)
         staged, others = concurrently(
             self.spark,
-            partial(self._stage_manifests, manifests, quarantined_manifests=earlier.unionByName(rejected)),
-            partial(self._stage_manifests_without, manifests.heads),
+            partial(self._stage_manifests, manifests, quarantined_manifests=quarantine),
+            partial(self._stage_all_without, _BOTH_COPIES, manifests.heads, SNAPSHOT),
         )
         self.store.commit(append=staged, replace=others | {"quarantined_manifests": []})
 
     def add_failures(self, failures: DataFrame) -> None:
         """Append to the log of failures."""
-        self.store.commit(append=self.store.stage_all({"failures": failures}))
+        self.store.commit(append={"failures": self.store.stage("failures", failures)})
 
     def recover_manifests(self) -> None:
         """Rebuild damaged manifest tables from their spare copies."""
@@ -160,7 +149,7 @@ class Repository:
 
     def drop_manifests(self, snapshots: DataFrame) -> None:
         """Delete the manifests of the snapshots, all in one commit."""
-        self.store.commit(replace=self._stage_manifests_without(snapshots))
+        self.store.commit(replace=self._stage_all_without(_BOTH_COPIES, snapshots, SNAPSHOT))
 
     def drop_rows(self, name: str, doomed: DataFrame, keys: list[str]) -> list[Exception]:
         """Delete objects or entries that match `doomed` on `keys`, and return what went wrong.
@@ -181,10 +170,22 @@ class Repository:
         parts = [(part,) for name in _SCHEMAS for part in self.store.unused_parts(name)]
         return local_rows(self.spark, parts, "path string")
 
-    def store_payloads(self, archives: DataFrame) -> DataFrame:
-        """Archives as rows for `index_archives`; here the payload stays in the row."""
-        no_error = F.lit(None).cast("string")
-        return archives.withColumns({"gz_size": byte_length("payload"), "error": no_error})
+    def _commit_objects(
+        self, objects: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None
+    ) -> DataFrame:
+        stamp = time_literal(now).alias("modified_at")
+        objects = objects.select("*", stamp)
+        directories = not_among(snapshots, with_directory(self.table("repo_entries")), SNAPSHOT).select(
+            *SERVER, F.col("snapshot_name").alias("entry_name"), F.lit(True).alias("is_dir"), stamp
+        )
+        to_rewrite = [] if replacing is None else ["repo_objects"]
+        parts, others = concurrently(
+            self.spark,
+            partial(self.store.stage_all, {"repo_objects": objects, "repo_entries": directories}),
+            partial(self._stage_all_without, to_rewrite, replacing, OBJECT),
+        )
+        self.store.commit(append=parts, replace=others)
+        return self.spark.read.schema(objects.schema).parquet(parts["repo_objects"])
 
     def _stage_manifests(self, manifests: Manifests, **others: DataFrame) -> dict[str, str]:
         """The main copy is made from the spare one, which proves that the spare can be read."""
@@ -197,10 +198,9 @@ class Repository:
         copies = {name: self.store.read(spare, [staged[spare]]) for name, spare in _SPARE.items()}
         return staged | self.store.stage_all(copies)
 
-    def _stage_manifests_without(self, snapshots: DataFrame) -> dict[str, list[str]]:
-        return self._stage_all_without([*_SPARE, *_SPARE.values()], snapshots, SNAPSHOT)
-
-    def _stage_all_without(self, names: list[str], doomed: DataFrame, keys: list[str]) -> dict[str, list[str]]:
+    def _stage_all_without(
+        self, names: list[str], doomed: DataFrame, keys: list[str]
+    ) -> dict[str, list[str]]:
         rewrites = (partial(self._stage_without, name, doomed, keys) for name in names)
         results = concurrently(self.spark, *rewrites)
         for _, errors in results:
@@ -233,96 +233,7 @@ class Repository:
         return unchanged + [part for group in rewritten for part in group], errors
 
 
-class FolderRepository(Repository):
-    """A repository with one gzip file per archive, at `<archive_root>/<server_id>/<object_path>`.
-
-    Its archives can lie on any `Storage`, have no size limit and open with plain `gunzip`.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        archive_root: str | None = None,
-        storage: Storage | None = None,
-    ) -> None:
-        super().__init__(spark, root)
-        self.archive_root = absolute(archive_root or f"{self.store.root}/archives")
-        self.storage = storage or Storage()
-
-    def table(self, name: str) -> DataFrame:
-        """As in `Repository`; a `payload` is fetched only for the rows that come to need it."""
-        rows = super().table(name)
-        if name != "repo_objects":
-            return rows
-        return rows.withColumn("payload", file_contents(self.archive_root, object_file(), self.storage))
-
-    def index_archives(
-        self, stored: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None = None
-    ) -> DataFrame:
-        """As in `Repository`; an upload that failed has a receipt but does not become an object."""
-        receipts = pin(stored.select(*OBJECT, "gz_size", "error"))
-        uploaded = receipts.where(F.col("error").isNull()).withColumn("payload", F.lit(None).cast("binary"))
-        super().index_archives(uploaded, snapshots, now, replacing)
-        return receipts
-
-    def reclaimable(self) -> DataFrame:
-        """As in `Repository`, plus deleted archives and what lost executors left half-written.
-
-        A file that the repository never knew, such as one that awaits adoption, is not listed.
-        """
-
-        def dropped(name: str, keys: list[str]) -> DataFrame:
-            former = with_directory(self.store.read(name, self.store.unused_parts(name)))
-            return not_among(former, with_directory(self.store.read(name)), keys)
-
-        files = with_directory(self.archive_files())
-        files = flagged(files, OBJECT, is_dropped=dropped("repo_objects", OBJECT))
-        files = flagged(files, SNAPSHOT, is_purged=dropped("repo_entries", SNAPSHOT))
-        is_unfinished = F.col("object_path").rlike(rf"/{UNFINISHED_NAME}\z")
-        unneeded = files.where(F.col("is_dropped") | F.col("is_purged") | is_unfinished)
-        return super().reclaimable().union(unneeded.select(F.concat_ws("/", "folder", "relative_path")))
-
-    def extract(self, files: DataFrame, storage: Storage) -> DataFrame:
-        """Stream the archives of a saved list of files to `storage`, as `extract_packed` does."""
-        root, archives = self.archive_root, self.storage
-        target = replace(storage, attempts=archives.attempts, pause_seconds=archives.pause_seconds)
-
-        def fetch(source: str, *destination: str) -> tuple:
-            return extract_archive(target, lambda: archives.chunks(beneath(root, source)), *destination)
-
-        dealt = in_transfer_tasks(files.withColumn("source", object_file()), "raw_size", "source")
-        return map_rows(dealt, fetch, ["source", *_DESTINATION], EXTRACTED, archives.threads_for(root))
-
-    def archive_files(self) -> DataFrame:
-        """The files that really lie in the servers' folders, whatever the tables say."""
-        root = self.spark.range(1).select(F.lit(self.archive_root).alias("folder"))
-        names = {
-            "server_id": top_folder("relative_path").try_cast("bigint"),
-            "object_path": F.get(F.split("relative_path", "/", 2), 1),
-        }
-        return list_files(root, self.storage, fan_out=4).withColumns(names).dropna(subset=OBJECT)
-
-    def store_payloads(self, archives: DataFrame) -> DataFrame:
-        """Archives as rows for `index_archives`; computing the rows uploads the payloads."""
-        root, storage = self.archive_root, self.storage
-
-        def upload(path: str, payload: bytes) -> tuple[int | None, str | None]:
-            try:
-                return storage.retrying(lambda: storage.write(beneath(root, path), [payload])), None
-            except OSError as error:
-                return None, str(error)
-
-        return map_rows(
-            archives.withColumn("path", object_file()),
-            upload,
-            ["path", "payload"],
-            "gz_size bigint, error string",
-            storage.threads_for(root),
-        )
-
-
-def extract_packed(objects: DataFrame, files: DataFrame, storage: Storage, threads: int) -> DataFrame:
+def extract_packed(objects: DataFrame, files: DataFrame, storage: Storage, threads: int = 1) -> DataFrame:
     """Gunzip each file's object to its `path` under its `root`, if it has the file's `sha1`.
 
     Only the archives that are needed cross the network, once and still compressed.
@@ -333,14 +244,9 @@ def extract_packed(objects: DataFrame, files: DataFrame, storage: Storage, threa
             return "missing", None, None
         return extract_archive(storage, lambda: [payload], *destination)
 
-    archives = sieved(objects, files, OBJECT).select(*OBJECT, "payload", F.lit(True).alias("is_present"))
+    archives = narrowed(objects, files, OBJECT).select(*OBJECT, "payload", F.lit(True).alias("is_present"))
     wanted = files.join(never_broadcast(archives), OBJECT, "left")
-    return map_rows(wanted, fetch, ["is_present", "payload", *_DESTINATION], EXTRACTED, threads)
-
-
-def object_file() -> Column:
-    """An object's path under a folder that holds all servers."""
-    return F.concat_ws("/", "server_id", "object_path")
+    return map_rows(wanted, fetch, ["is_present", "payload", *DESTINATION], EXTRACTED, threads)
 
 
 def with_directory(rows: DataFrame) -> DataFrame:

@@ -80,5 +80,7 @@ class Servers:
         addressed = lookup(statements, self.configs.select(*SERVER, "host_name"), SERVER)
         dealt = addressed.repartition(parallelism(statements.sparkSession), *TABLE)
         ordered = dealt.sortWithinPartitions(*TABLE, "step", "statement")
-        results = fold_runs(ordered, run, keys, ["step", "statement"], "step int, statement string, error string")
+        results = fold_runs(
+            ordered, run, keys, ["step", "statement"], "step int, statement string, error string"
+        )
         return pin(results.drop("host_name"))

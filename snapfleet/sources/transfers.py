@@ -10,6 +10,8 @@ from snapfleet.sources.storage import Storage, beneath
 HASHED = "found_size bigint, found_sha1 string"
 ARCHIVED = "raw_size bigint, gz_size bigint, sha1 string, error string"
 EXTRACTED = "verdict string, n_bytes bigint, actual_sha1 string"
+# The columns that tell `extract_archive` where to write and what to expect.
+DESTINATION = ["root", "path", "sha1"]
 
 
 class _ChangedFile(Exception):

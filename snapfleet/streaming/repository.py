@@ -15,7 +15,8 @@ from snapfleet.operators.inventory import named_files, payload_facts
 from snapfleet.operators.selection import backup_selection
 from snapfleet.operators.snapshots import entries, in_readable_snapshots, readable_snapshots
 from snapfleet.operators.verification import inspected, verdict, with_archive_paths
-from snapfleet.plans.joins import flagged, lookup, sieved, union
+from snapfleet.plans.joins import flagged, lookup, union
+from snapfleet.plans.payloads import sieved
 from snapfleet.plans.tasks import concurrently
 from snapfleet.sources.fleet import SCHEMAS, Fleet
 from snapfleet.sources.scratch import pin
@@ -62,7 +63,7 @@ class ContinuousBackup(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return named_files(stream).dropDuplicates(_PATH)
+        return named_files(sieved(stream, self._selected, TABLE)).dropDuplicates(_PATH)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = self.cached(batch.select("*", *payload_facts()))
@@ -72,7 +73,9 @@ class ContinuousBackup(StreamJob):
         )
         matched = arrived.join(sieved(self._versions, batch, VERSION), VERSION, "left")
         files = self.cached(
-            matched.select(*TABLE, "file_path", "file_name", action.alias("action"), "ref_name", "raw_size", "sha1")
+            matched.select(
+                *TABLE, "file_path", "file_name", action.alias("action"), "ref_name", "raw_size", "sha1"
+            )
         )
         archives = batch.join(files.where(F.col("action") == "stored"), _PATH, "left_semi").select(
             *SERVER,
@@ -117,7 +120,10 @@ class ManifestIngest(StreamJob):
         accepted = checked.where(F.col("reason").isNull()).withColumns(
             {"first_snapshot": name, "last_snapshot": name, "holder_name": holder_name()}
         )
-        changes = {"index": _latest_versions(accepted), "quarantine": checked.dropna(subset="reason").distinct()}
+        changes = {
+            "index": _latest_versions(accepted),
+            "quarantine": checked.dropna(subset="reason").distinct(),
+        }
         self.commit(batch_id, self.tables.stage_all(changes))
 
     def result(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """Live views of the run log.
 
 Events can be days late and none may be lost, so there are no watermarks. Spark's state keeps
-the ids seen and one row per run; use the RocksDB state store to keep that off the heap.
+the ids seen and one row per run, which `snapfleet.session` keeps off the heap with RocksDB.
 """
 
 from datetime import timedelta
@@ -189,7 +189,9 @@ class StalledRuns(StreamJob):
         )
         watched, clock = (self.tables.read(name, [part]) for name, part in parts.items())
         alert = first_that_applies(slow=finished_at.isNotNull(), stalled=clock.scalar() > deadline)
-        parts["alerts"] = self.tables.stage("alerts", watched.withColumn("alert", alert).dropna(subset="alert"))
+        parts["alerts"] = self.tables.stage(
+            "alerts", watched.withColumn("alert", alert).dropna(subset="alert")
+        )
         self.commit(batch_id, {}, replaced=parts)
 
     def result(self) -> DataFrame:

@@ -17,7 +17,7 @@ from snapfleet.operators.verification import archived_definitions, with_archive_
 from snapfleet.plans.joins import lookup, not_among
 from snapfleet.plans.tasks import concurrently, local_rows, map_rows, parallelism
 from snapfleet.sources.fleet import Fleet
-from snapfleet.sources.repository import FolderRepository
+from snapfleet.sources.folder_repository import FolderRepository
 from snapfleet.sources.scratch import pin
 from snapfleet.sources.storage import Storage, beneath
 from snapfleet.sources.transfers import hash_file
@@ -104,7 +104,10 @@ def restore_into_catalog(
 
     schema = "server_id bigint, snapshot_name string, db_name string, table_name string, obstacle string"
     outcome = F.coalesce("obstacle", first_that_applies("restored", bad_files=F.col("is_damaged")))
-    counts = (F.zeroifnull(F.when(outcome == "restored", F.col(each))).alias(each) for each in ("n_files", "n_bytes"))
+    counts = (
+        F.zeroifnull(F.when(outcome == "restored", F.col(each))).alias(each)
+        for each in ("n_files", "n_bytes")
+    )
     considered = local_rows(spark, [row[:5] for row in tables], schema)
     return considered.join(totals, TABLE, "left").select(*COPY, outcome.alias("outcome"), *counts)
 
@@ -142,7 +145,11 @@ def _target(key: tuple, table: CatalogTable, partitions: list[str], storage: Sto
 
 
 def _stage(
-    repository: FolderRepository, snapshot: Fleet, staging: DataFrame, targets: list[_Target], storage: Storage
+    repository: FolderRepository,
+    snapshot: Fleet,
+    staging: DataFrame,
+    targets: list[_Target],
+    storage: Storage,
 ) -> DataFrame:
     """Gunzip and verify the targets' files, each from whichever snapshot holds it."""
     folders = [(*target.key, *each) for target in targets for each in target.folders.items()]

@@ -15,18 +15,18 @@ from pyspark.sql import functions as F
 
 from snapfleet.functions.compression import gzipped
 from snapfleet.functions.ddl import UNPARTITIONED
-from snapfleet.functions.names import has_letter, new_snapshot_name
+from snapfleet.functions.names import has_letter, name_letter, new_snapshot_name
 from snapfleet.functions.paths import DEFAULT_DISK, archive_path, definition_path, is_stored, table_folders
 from snapfleet.functions.status import as_failures
 from snapfleet.functions.text import first_that_applies
 from snapfleet.jobs.publish import RunClock, publish_snapshots
-from snapfleet.keys import FILE, OBJECT, SERVER, SNAPSHOT
+from snapfleet.keys import FILE, SERVER, SNAPSHOT
 from snapfleet.operators.delta import match_unchanged, newest_fulls, reusable_snapshots, stored_versions
 from snapfleet.plans.joins import among, not_among, union
 from snapfleet.plans.tasks import concurrently, in_transfer_tasks, local_rows, map_rows
 from snapfleet.sources.fleet import Fleet
+from snapfleet.sources.folder_repository import FolderRepository, object_file
 from snapfleet.sources.listing import PinnedTables, list_files
-from snapfleet.sources.repository import FolderRepository, object_file
 from snapfleet.sources.scratch import pin
 from snapfleet.sources.storage import Storage, absolute
 from snapfleet.sources.transfers import ARCHIVED, HASHED, archive_file, hash_file
@@ -66,42 +66,57 @@ def pin_folder(
 def take_snapshot(
     repository: FolderRepository, pinned: PinnedTables, backup_type: str = "full", now: datetime | None = None
 ) -> str:
-    """Archive the pinned files as a snapshot of the given type, and return its name.
+    """`take_snapshots` with one type for all pinned tables; returns the snapshot's name.
+
+    Raises `ValueError` if a server is refused, once the others are done.
+    """
+    now = repository.as_fleet(now).now
+    name = new_snapshot_name(now, backup_type)
+    tables, files = (rows.withColumn("snapshot_name", F.lit(name)) for rows in (pinned.tables, pinned.files))
+    if refusals := take_snapshots(repository, PinnedTables(tables, files, pinned.storage), now):
+        raise ValueError(f"{name} is refused: {', '.join(refusals)}")
+    return name
+
+
+def take_snapshots(repository: FolderRepository, pinned: PinnedTables, now: datetime) -> list[str]:
+    """Archive pinned tables and files under their `snapshot_name`, one snapshot per server.
 
     A server is refused if it has no full for a differential or incremental, or not exactly one
-    table for a partition snapshot. That is recorded as a failure, and raises `ValueError` if it
-    leaves nothing to do. A snapshot of that name that is already committed stays as it is.
+    table for a partition snapshot. That is recorded as a failure, and the distinct reasons are
+    returned. A snapshot that is already committed stays as it is.
     """
-    history = repository.as_fleet(now)
-    clock, name = RunClock(history.now), new_snapshot_name(history.now, backup_type)
-    naming = {"snapshot_name": F.lit(name), **table_folders()}
-    tables = pinned.tables.withColumns(naming)
-    requests = pin(_open_requests(history, tables))
-    snapshots = requests.where(F.col("refusal").isNull()).select(*SNAPSHOT)
-    refusals = as_failures(requests.dropna(subset="refusal"), "backup", "run", F.col("refusal"))
-    if snapshots.isEmpty():
-        if refusal := refusals.first():
-            repository.add_failures(refusals)
-            raise ValueError(f"{name} is refused: {refusal.message}")
-        return name
-
-    tables = among(tables, snapshots, SERVER)
-    files = among(pinned.files, snapshots, SERVER).withColumns(naming).withColumn("object_path", archive_path())
-    reused = []
-    if backup_type in ("diff", "incr"):
-        versions = stored_versions(history, reusable_snapshots(history, snapshots, {name[-1]}))
+    clock, history = RunClock(now), repository.as_fleet(now)
+    requests = pin(_open_requests(history, pinned.tables))
+    is_accepted = F.col("refusal").isNull()
+    refusals = as_failures(requests.where(~is_accepted), "backup", "run", F.col("refusal"))
+    letters, reasons = requests.agg(
+        F.collect_set(F.when(is_accepted, name_letter())), F.collect_set("refusal")
+    ).first()
+    if not letters:
+        repository.add_failures(refusals)
+        return reasons
+
+    snapshots = requests.where(is_accepted).select(*SNAPSHOT)
+    tables = among(pinned.tables, snapshots, SERVER).withColumns(table_folders())
+    files = among(pinned.files, snapshots, SERVER).withColumns(table_folders())
+    files, reused = files.withColumn("object_path", archive_path()), []
+    if deltas := set(letters) & {"D", "I"}:
+        versions = stored_versions(history, reusable_snapshots(history, snapshots, deltas))
         reused.append(_find_unchanged(files, pin(versions), pinned.storage))
         files = not_among(files, reused[0], FILE)
-    copied = _copy(repository, files, pinned.storage)
-
-    definitions = tables.dropna(subset="ddl").select(
-        *SERVER, definition_path().alias("object_path"), gzipped(F.col("ddl").cast("binary")).alias("payload")
+    definitions = tables.dropna(subset="ddl").withColumns(
+        {"object_path": definition_path(), "payload": gzipped(F.col("ddl").cast("binary"))}
+    )
+    copied, receipts = concurrently(
+        repository.spark,
+        partial(_copy, repository, files, pinned.storage),
+        partial(repository.upload, definitions),
     )
-    archives = copied.where(F.col("error").isNull()).select(*OBJECT, "gz_size")
-    receipts = repository.index_archives(union(repository.store_payloads(definitions), archives), snapshots, history.now)
+
+    repository.register(union(copied, receipts).where(F.col("error").isNull()), snapshots, now)
     copied = copied.withColumns({"fault": F.col("error"), "ref_name": F.lit(None).cast("string")})
     publish_snapshots(repository, clock, snapshots, tables, union(copied, *reused), receipts, refusals)
-    return name
+    return reasons
 
 
 def _pin(spark: SparkSession, definitions: list[tuple], folders: list[tuple]) -> PinnedTables:
@@ -126,7 +141,9 @@ def _find_unchanged(files: DataFrame, versions: DataFrame, storage: Storage) ->
     """The files to reuse. One whose name and size are new cannot be, so it is not read twice."""
     known = among(files, versions.select(*FILE, F.col("held.raw_size").alias("n_bytes")), [*FILE, "n_bytes"])
     dealt = in_transfer_tasks(known, "n_bytes", "object_path")
-    hashed = map_rows(dealt, partial(hash_file, storage), ["folder", "relative_path"], HASHED, storage.transfers)
+    hashed = map_rows(
+        dealt, partial(hash_file, storage), ["folder", "relative_path"], HASHED, storage.transfers
+    )
     hashed = hashed.withColumnsRenamed({"found_size": "raw_size", "found_sha1": "sha1"})
     return pin(match_unchanged(hashed, versions).where(~is_stored()))
 
@@ -135,7 +152,9 @@ def _copy(repository: FolderRepository, files: DataFrame, storage: Storage) -> D
     archives, root = repository.storage, repository.archive_root
 
     def copy(folder: str, relative_path: str, n_bytes: int, modified_ns: int, path: str) -> tuple:
-        return archive_file(storage, f"{folder}/{relative_path}", (n_bytes, modified_ns), archives, root, path)
+        return archive_file(
+            storage, f"{folder}/{relative_path}", (n_bytes, modified_ns), archives, root, path
+        )
 
     dealt = in_transfer_tasks(files.withColumn("path", object_file()), "n_bytes", "path")
     inputs = ["folder", "relative_path", "n_bytes", "modified_ns", "path"]

@@ -64,7 +64,9 @@ def content_of(archive: bytes | None) -> bytes | None:
 
 @cache
 def objects(folder: str) -> dict[tuple, bytes | None]:
-    return {(row["server_id"], row["object_path"]): row["payload"] for row in table_rows(folder, "repo_objects")}
+    return {
+        (row["server_id"], row["object_path"]): row["payload"] for row in table_rows(folder, "repo_objects")
+    }
 
 
 @cache
@@ -78,7 +80,11 @@ def check(folder: str, server_id: int, path: str, recorded: str | None) -> dict:
     content = content_of(objects(folder)[server_id, path])
     if content is None:
         return {"verdict": "corrupt", "actual_sha1": None, "content": None}
-    return {"verdict": "ok" if sha1(content) == recorded else "mismatch", "actual_sha1": sha1(content), "content": content}
+    return {
+        "verdict": "ok" if sha1(content) == recorded else "mismatch",
+        "actual_sha1": sha1(content),
+        "content": content,
+    }
 
 
 @cache
@@ -86,7 +92,9 @@ def checked_files(folder: str) -> dict[tuple, dict]:
     checked = {}
     for row in sql_rows(folder, ARCHIVE_LOCATIONS_SQL):
         entry = entries(folder)[key(row, ENTRY)]
-        checked[key(row, ENTRY)] = entry | row | check(folder, row["server_id"], row["archive_path"], entry["sha1"])
+        checked[key(row, ENTRY)] = entry | row | check(
+            folder, row["server_id"], row["archive_path"], entry["sha1"]
+        )
     return checked
 
 
@@ -94,9 +102,12 @@ def checked_files(folder: str) -> dict[tuple, dict]:
 def checked_definitions(folder: str) -> dict[tuple, dict]:
     checked = {}
     for row in table_rows(folder, "manifest_tables"):
-        path = f"{row['snapshot_name']}/{row['db_dir'] or row['db_name']}/{row['table_dir'] or row['table_name']}.sql.gz"
+        db_dir, table_dir = row["db_dir"] or row["db_name"], row["table_dir"] or row["table_name"]
+        path = f"{row['snapshot_name']}/{db_dir}/{table_dir}.sql.gz"
         if row["backup_status"] == "OK":
-            checked[key(row, COPY)] = row | {"object_path": path} | check(folder, row["server_id"], path, row["ddl_sha1"])
+            checked[key(row, COPY)] = row | {"object_path": path} | check(
+                folder, row["server_id"], path, row["ddl_sha1"]
+            )
     return checked
 
 
@@ -112,7 +123,11 @@ def copies_by_table(folder: str) -> dict[tuple, list[dict]]:
 
 def stored_in_readable(folder: str) -> list[dict]:
     readable = grouped(sql_rows(folder, f"FROM {READABLE}"), SNAPSHOT)
-    return [row for row in checked_files(folder).values() if not row["ref_name"] and key(row, SNAPSHOT) in readable]
+    return [
+        row
+        for row in checked_files(folder).values()
+        if not row["ref_name"] and key(row, SNAPSHOT) in readable
+    ]
 
 
 def verify_checksums(folder: str) -> list[dict]:
@@ -120,7 +135,10 @@ def verify_checksums(folder: str) -> list[dict]:
 
 
 def verify_definitions(folder: str) -> list[dict]:
-    return [only(row, (*COPY, "object_path", "verdict", "actual_sha1")) for row in checked_definitions(folder).values()]
+    return [
+        only(row, (*COPY, "object_path", "verdict", "actual_sha1"))
+        for row in checked_definitions(folder).values()
+    ]
 
 
 def archive_extract(folder: str) -> list[dict]:
@@ -130,7 +148,9 @@ def archive_extract(folder: str) -> list[dict]:
         if content is not None:
             row |= {"state": "ok", "staged_path": path[:-3], "raw_size": len(content), "sha1": sha1(content)}
         else:
-            row |= {"state": "unreadable" if payload is None else "corrupt"} | dict.fromkeys(("staged_path", "raw_size", "sha1"))
+            row |= {"state": "unreadable" if payload is None else "corrupt"} | dict.fromkeys(
+                ("staged_path", "raw_size", "sha1")
+            )
         rows += [row] if path.endswith(".gz") else []
     return rows
 
@@ -138,7 +158,11 @@ def archive_extract(folder: str) -> list[dict]:
 def last_restorable_copy(folder: str) -> list[dict]:
     rows = []
     for copies in copies_by_table(folder).values():
-        sound = [c["snapshot_name"] for c in copies if c["format_version"] == 1 and key(c, COPY) not in damaged_copies(folder)]
+        sound = [
+            c["snapshot_name"]
+            for c in copies
+            if c["format_version"] == 1 and key(c, COPY) not in damaged_copies(folder)
+        ]
         newest = {"newest_name": copies[-1]["snapshot_name"], "restorable_name": max(sound, default=None)}
         rows.append(only(copies[0], TABLE) | {"n_copies": len(copies), "n_restorable": len(sound)} | newest)
     return rows
@@ -158,7 +182,9 @@ def definition_changes(folder: str) -> list[dict]:
         for before, after in zip(copies, copies[1:]):
             if before["ddl_sha1"] != after["ddl_sha1"]:
                 old, new = columns(before), columns(after)
-                lists = [None, None] if None in (old, new) else [",".join(sorted(each)) for each in (new - old, old - new)]
+                lists = [None, None] if None in (old, new) else [
+                    ",".join(sorted(each)) for each in (new - old, old - new)
+                ]
                 row = only(after, COPY) | {"previous_name": before["snapshot_name"]}
                 rows.append(row | dict(zip(("added_columns", "dropped_columns"), lists)))
     return rows
@@ -195,14 +221,23 @@ def back_up(folder: str, server_id: int, name: str) -> tuple[str, int, list[dict
 
     bases = {"D": chain[:1], "I": chain}.get(letter, [])
     defined = {key(row, TABLE) for row in of_server("FROM live_tables") if row["ddl"] is not None}
-    matching = {key(row, (*TABLE, "partition_label")) for row in of_server(CATALOG_PARTITIONS_SQL) if row["is_match"]}
+    matching = {
+        key(row, (*TABLE, "partition_label")) for row in of_server(CATALOG_PARTITIONS_SQL) if row["is_match"]
+    }
     status, rows = 0, []
     for table in tables:
         files = _indexed(folder, f"FROM {NAMED_FILES}", TABLE)[key(table, TABLE)]
         if letter == "P":
-            dirs = [row for row in of_server("FROM live_dirs") if row["is_active"] and key(row, TABLE) == key(table, TABLE)]
+            dirs = [
+                row
+                for row in of_server("FROM live_dirs")
+                if row["is_active"] and key(row, TABLE) == key(table, TABLE)
+            ]
             dirs = [row for row in dirs if key(row, (*TABLE, "partition_label")) in matching]
-            labels = ([d["partition_label"] for d in dirs if file["file_name"].startswith(d["dir_name"] + "/")] for file in files)
+            labels = (
+                [d["partition_label"] for d in dirs if file["file_name"].startswith(d["dir_name"] + "/")]
+                for file in files
+            )
             files = [file | {"partition_label": min(found)} for file, found in zip(files, labels) if found]
         status |= 0 if key(table, TABLE) in defined else 32
         if any(file["payload"] is None or file["clash"] for file in files):
@@ -218,7 +253,11 @@ def _backed_up(folder: str, name: str, file: dict, bases: list[str]) -> dict:
         entry = entries(folder).get(key(file | {"snapshot_name": base}, ENTRY))
         if entry and not entry["ref_name"] and entry["sha1"] == file["sha1"]:
             return file | only(entry, ("raw_size", "gz_size")) | {"ref_name": base, "archive_path": None}
-    return file | {"gz_size": len(gz(file["payload"])), "ref_name": None, "archive_path": _new_path(name, file)}
+    return file | {
+        "gz_size": len(gz(file["payload"])),
+        "ref_name": None,
+        "archive_path": _new_path(name, file),
+    }
 
 
 def _new_path(name: str, file: dict) -> str:
@@ -226,8 +265,14 @@ def _new_path(name: str, file: dict) -> str:
 
 
 def _back_up_all(folder: str, letter: str, columns: tuple) -> list[dict]:
-    configs = [row for row in table_rows(folder, "server_configs") if letter != "P" or row["backup_type"] == "part"]
-    return [only(file, columns) for row in configs for file in back_up(folder, row["server_id"], f"20250401_000000{letter}")[2]]
+    configs = [
+        row for row in table_rows(folder, "server_configs") if letter != "P" or row["backup_type"] == "part"
+    ]
+    return [
+        only(file, columns)
+        for row in configs
+        for file in back_up(folder, row["server_id"], f"20250401_000000{letter}")[2]
+    ]
 
 
 _SIZES = ("disk_name", "raw_size", "gz_size", "sha1")
@@ -254,15 +299,26 @@ def backup_resume(folder: str) -> list[dict]:
     rows = []
     for newest in sql_rows(folder, f"SELECT server_id, max(snapshot_name) FROM {DIRECTORIES} GROUP BY 1"):
         server_id, name = newest.values()
-        for file in back_up(folder, server_id, name)[2] if name[-1] == "F" and (server_id, name) not in heads else []:
+        for file in back_up(folder, server_id, name)[2] if name[-1] == "F" and (
+            server_id,
+            name,
+        ) not in heads else []:
             found = objects(folder).get((server_id, file["archive_path"]), "nothing")
-            action = "written" if found == "nothing" else "kept" if content_of(found) == file["payload"] else "rewritten"
+            action = (
+                "written"
+                if found == "nothing"
+                else "kept"
+                if content_of(found) == file["payload"]
+                else "rewritten"
+            )
             rows.append(only(file, (*ENTRY, "raw_size", "sha1", "archive_path")) | {"action": action})
     return rows
 
 
 def synthetic_full(folder: str) -> list[dict]:
-    newest = sql_rows(folder, f"SELECT server_id, max(snapshot_name) FROM {READABLE} WHERE letter <> 'P' GROUP BY 1")
+    newest = sql_rows(
+        folder, f"SELECT server_id, max(snapshot_name) FROM {READABLE} WHERE letter <> 'P' GROUP BY 1"
+    )
     sources = {(server_id, name) for server_id, name in map(dict.values, newest) if name[-1] != "F"}
     sound = checked_definitions(folder).keys() - damaged_copies(folder)
     return [
@@ -297,8 +353,14 @@ def restore_tables(folder: str) -> list[dict]:
         elif any(file["route"] == "skip" or file["verdict"] != "ok" for file in files):
             outcome = "bad_files"
         else:
-            outcome, counts = "restored", (len(files), sum(len(file["content"]) for file in files), len(attached[copy]))
-        rows.append(only(table, COPY) | {"outcome": outcome} | dict(zip(("n_files", "n_bytes", "n_attached"), counts)))
+            outcome, counts = "restored", (
+                len(files),
+                sum(len(file["content"]) for file in files),
+                len(attached[copy]),
+            )
+        rows.append(
+            only(table, COPY) | {"outcome": outcome} | dict(zip(("n_files", "n_bytes", "n_attached"), counts))
+        )
     return rows
 
 
@@ -321,12 +383,19 @@ def job_dispatch(folder: str) -> list[dict]:
         elif modes == {"restore"}:
             tables = restores[server_id,]
             status = {"ok": 0, "unsupported_version": 1}.get(points[server_id], 33)
-            result = ("restore", "restore_tables", len(tables), status + sum({bits[row["outcome"]] for row in tables}))
+            result = (
+                "restore",
+                "restore_tables",
+                len(tables),
+                status + sum({bits[row["outcome"]] for row in tables}),
+            )
         elif modes == {"info"}:
             result = ("info", "snapshot_report", reports[server_id], 0)
         else:
             result = (None, None, 0, 1)
-        rows.append(dict(zip(("server_id", "job_mode", "job_name", "n_rows", "exit_status"), (server_id, *result))))
+        rows.append(
+            dict(zip(("server_id", "job_mode", "job_name", "n_rows", "exit_status"), (server_id, *result)))
+        )
     return rows
 
 
@@ -355,7 +424,9 @@ def _fits(value, shape) -> bool:
     if isinstance(shape, list):
         return isinstance(value, list) and all(_fits(each, shape[0]) for each in value)
     if isinstance(shape, dict):
-        return isinstance(value, dict) and all(_fits(each, shape.get("*") or shape.get(name)) for name, each in value.items())
+        return isinstance(value, dict) and all(
+            _fits(each, shape.get("*") or shape.get(name)) for name, each in value.items()
+        )
     return type(value) is shape
 
 
@@ -365,15 +436,28 @@ def documents(folder: str) -> list[tuple[dict, str, str | None, dict | None]]:
     found = []
     for (_, name), rows in grouped(table_rows(folder, "legacy_manifests"), SNAPSHOT).items():
         files = {row["file_name"]: row["payload"] for row in rows}
-        tried = [each for each in ("backup.json.gz" if "backup.json.gz" in files else "backup.json", "backup.json.copy.gz") if each in files]
+        tried = [
+            each
+            for each in (
+                "backup.json.gz" if "backup.json.gz" in files else "backup.json",
+                "backup.json.copy.gz",
+            )
+            if each in files
+        ]
         result = ("unreadable" if tried else "missing", None, None)
         for file in reversed(tried):
             try:
-                document = json.loads(((content_of(files[file]) if file.endswith(".gz") else files[file]) or b"").decode())
+                document = json.loads(
+                    ((content_of(files[file]) if file.endswith(".gz") else files[file]) or b"").decode()
+                )
             except ValueError:
                 continue
             if document is not None and _fits(document, _JSON_DOCUMENT):
-                result = ("ok", file, document) if document.get("version") == 1 else ("unsupported", file, None)
+                result = (
+                    ("ok", file, document)
+                    if document.get("version") == 1
+                    else ("unsupported", file, None)
+                )
         if re.fullmatch("[0-9]{8}_[0-9]{6}[FDIP]", name):
             found.append((only(rows[0], SNAPSHOT), *result))
     return found
@@ -384,11 +468,19 @@ def _members(record: dict, field: str) -> list[tuple[str, dict]]:
 
 
 def _json_tables(document: dict) -> list[tuple[str, str, dict]]:
-    return [(db, name, table) for db, database in _members(document, "dbs") for name, table in _members(database, "tables")]
+    return [
+        (db, name, table)
+        for db, database in _members(document, "dbs")
+        for name, table in _members(database, "tables")
+    ]
 
 
 def _json_files(document: dict) -> list[tuple[str, str, str, dict]]:
-    return [(db, table, name, file) for db, table, record in _json_tables(document) for name, file in _members(record, "files")]
+    return [
+        (db, table, name, file)
+        for db, table, record in _json_tables(document)
+        for name, file in _members(record, "files")
+    ]
 
 
 def manifest_scan(folder: str) -> list[dict]:
@@ -396,7 +488,11 @@ def manifest_scan(folder: str) -> list[dict]:
     for snapshot, state, source, document in documents(folder):
         facts = [None] * 5
         if document:
-            facts = [*map(document.get, ("type", "start_date", "stop_date")), len(_json_tables(document)), len(_json_files(document))]
+            facts = [
+                *map(document.get, ("type", "start_date", "stop_date")),
+                len(_json_tables(document)),
+                len(_json_files(document)),
+            ]
         names = ("state", "source_file", "backup_type", "start_date", "stop_date", "n_tables", "n_files")
         rows.append(snapshot | dict(zip(names, (state, source, *facts))))
     return rows
@@ -406,7 +502,11 @@ def manifest_import(folder: str) -> list[dict]:
     return [
         snapshot
         | {"db_name": db, "table_name": table, "file_name": name}
-        | {"raw_size": file.get("size") or 0, "gz_size": file.get("bsize") or 0, "sha1": file.get("sha1") or ""}
+        | {
+            "raw_size": file.get("size") or 0,
+            "gz_size": file.get("bsize") or 0,
+            "sha1": file.get("sha1") or "",
+        }
         | {"ref_name": file.get("reference") or None, "disk_name": file.get("storage") or "default"}
         for snapshot, _, _, document in documents(folder)
         for db, table, name, file in _json_files(document or {})
@@ -418,10 +518,16 @@ def manifest_counter_audit(folder: str) -> list[dict]:
     for snapshot, _, _, document in (each for each in documents(folder) if each[3]):
         databases = [(db, None, record) for db, record in _members(document, "dbs")]
         for db, table, record in [(None, None, document), *databases, *_json_tables(document)]:
-            files = [file for d, t, _, file in _json_files(document) if db in (None, d) and table in (None, t)]
+            files = [
+                file for d, t, _, file in _json_files(document) if db in (None, d) and table in (None, t)
+            ]
             for counter in COUNTERS:
-                counted = [file for file in files if not (counter.startswith("repo_") and file.get("reference"))]
-                recorded, computed = record.get(counter) or 0, sum(file.get(counter.removeprefix("repo_")) or 0 for file in counted)
+                counted = [
+                    file for file in files if not (counter.startswith("repo_") and file.get("reference"))
+                ]
+                recorded, computed = record.get(counter) or 0, sum(
+                    file.get(counter.removeprefix("repo_")) or 0 for file in counted
+                )
                 if recorded != computed:
                     place = snapshot | {"db_name": db, "table_name": table}
                     rows.append(place | {"counter_name": counter, "recorded": recorded, "computed": computed})

@@ -57,7 +57,9 @@ def write_fleet(folder, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def server_with(server_id: int, tables: dict[str, dict[str, bytes | None]], **settings) -> dict[str, list[dict]]:
+def server_with(
+    server_id: int, tables: dict[str, dict[str, bytes | None]], **settings
+) -> dict[str, list[dict]]:
     """A sound server whose database `shop` has the given files, one partition per directory."""
     rows = defaultdict(list)
     rows["server_configs"].append({"server_id": server_id, **settings})
@@ -70,9 +72,13 @@ def server_with(server_id: int, tables: dict[str, dict[str, bytes | None]], **se
         rows["live_tables"].append({**key, "ddl": f"CREATE TABLE shop.`{table}` (id UInt64) {engine}"})
         for name, payload in files.items():
             directory = name.partition("/")[0]
-            rows["live_dirs"].append({**key, "dir_name": directory, "partition_label": directory, "is_active": True})
+            rows["live_dirs"].append(
+                {**key, "dir_name": directory, "partition_label": directory, "is_active": True}
+            )
             path = f"/srv/db/shadow/1/data/shop/{escape(table)}/{name}"
-            rows["frozen_files"].append({**key, "disk_name": "default", "file_path": path, "payload": payload})
+            rows["frozen_files"].append(
+                {**key, "disk_name": "default", "file_path": path, "payload": payload}
+            )
     return rows
 
 
@@ -134,11 +140,20 @@ class _HostileFleet:
         snapshots = self.add_repository(server_id, tables)
         self.add_log(server_id)
         self.add_json_manifests(server_id, snapshots)
-        for origin in self.pick(["source", "target"], ["target"], ["target"], ["target", "config"], ["source"]):
+        for origin in self.pick(
+            ["source", "target"], ["target"], ["target"], ["target", "config"], ["source"]
+        ):
             for disk in self.some(DISKS[1:], 4, least=2):
                 root = self.pick("/data/", "/mnt/x y", "/", "/srv//") + disk + self.pick("", "/", "//")
                 free = self.pick(None, 0, 3000, 10**12)
-                self.add("server_disks", server_id=server_id, origin=origin, disk_name=disk, root_path=root, free_bytes=free)
+                self.add(
+                    "server_disks",
+                    server_id=server_id,
+                    origin=origin,
+                    disk_name=disk,
+                    root_path=root,
+                    free_bytes=free,
+                )
         if self.chance(0.93):
             self.add_config(server_id, list(tables), snapshots)
 
@@ -146,7 +161,11 @@ class _HostileFleet:
         def element():
             db, table = self.pick(*tables)
             names = self.usually(self.pick(None, [], [table], [table, table]), [table, "nope"], [None])
-            return self.usually({"db_name": self.usually(db, "nope", None, probability=0.05), "table_names": names}, None, probability=0.03)
+            return self.usually(
+                {"db_name": self.usually(db, "nope", None, probability=0.05), "table_names": names},
+                None,
+                probability=0.03,
+            )
 
         def table_filter():
             return self.pick(None, None, None, None, [], [element()], [element()], [element(), element()])
@@ -185,15 +204,30 @@ class _HostileFleet:
         key = {"server_id": server_id, "db_name": db, "table_name": table}
         if self.chance(0.95):
             engine, uuid = self.pick("Atomic", "Ordinary", "atomic", None), self.pick(None, "ab", "abc-1")
-            self.add("live_tables", **key, db_engine=engine, table_uuid=uuid, ddl=self.usually(self.definition(table), None))
+            self.add(
+                "live_tables",
+                **key,
+                db_engine=engine,
+                table_uuid=uuid,
+                ddl=self.usually(self.definition(table), None),
+            )
         files = {"loose.bin": b"1"} if self.chance(0.1) else {}
         for directory in self.some(DIRECTORIES, 3, least=1):
             for label in self.some(LABELS, 2, least=self.usually(1, 0)):
-                self.add("live_dirs", True, **key, dir_name=directory, partition_label=label, is_active=self.chance(0.85))
+                self.add(
+                    "live_dirs",
+                    True,
+                    **key,
+                    dir_name=directory,
+                    partition_label=label,
+                    is_active=self.chance(0.85),
+                )
             files |= {f"{directory}/{name}": self.pick(*CONTENTS) for name in self.some(FILES, 3)}
         for name, content in files.items():
             for disk in self.some(DISKS[1:], self.usually(1, 2, probability=0.04), least=1):
-                usual = f"/data/{disk}/shadow/7/{self.pick('data', 'store')}/{escape(db)}/{escape(table)}/{name}"
+                usual = (
+                    f"/data/{disk}/shadow/7/{self.pick('data', 'store')}/{escape(db)}/{escape(table)}/{name}"
+                )
                 path = self.usually(usual, usual.replace("/7/", "/x7/"), probability=0.03)
                 payload = self.usually(content, None, probability=0.02)
                 self.add("frozen_files", True, **key, disk_name=disk, file_path=path, payload=payload)
@@ -211,8 +245,17 @@ class _HostileFleet:
             self.add_stopped_backup(server_id, "20250331_235959F", tables, objects, names)
         for name in names:
             if self.chance(0.95):
-                modified = self.pick(None, NOW, NOW - timedelta(hours=24), NOW - timedelta(hours=24, seconds=1))
-                self.add("repo_entries", True, server_id=server_id, entry_name=name, is_dir=self.chance(0.95), modified_at=modified)
+                modified = self.pick(
+                    None, NOW, NOW - timedelta(hours=24), NOW - timedelta(hours=24, seconds=1)
+                )
+                self.add(
+                    "repo_entries",
+                    True,
+                    server_id=server_id,
+                    entry_name=name,
+                    is_dir=self.chance(0.95),
+                    modified_at=modified,
+                )
             if self.chance(0.07):
                 objects[f"{name}/left.gz"], objects[name], objects[f"{name}.old/x.gz"] = None, b"x", gz(b"x")
                 continue
@@ -221,13 +264,17 @@ class _HostileFleet:
                 if self.chance(0.3):
                     definitions[key] = self.definition(key[1])
                 if self.chance(0.9):
-                    reused |= self.add_copy(server_id, name, key, definitions[key], files, objects, holders, names)
+                    reused |= self.add_copy(
+                        server_id, name, key, definitions[key], files, objects, holders, names
+                    )
             self.add_head(server_id, name, reused, names)
         for path, payload in objects.items():
             self.add("repo_objects", server_id=server_id, object_path=path, payload=payload)
         return names
 
-    def add_stopped_backup(self, server_id: int, name: str, tables: dict, objects: dict, names: list[str]) -> None:
+    def add_stopped_backup(
+        self, server_id: int, name: str, tables: dict, objects: dict, names: list[str]
+    ) -> None:
         if name not in names:
             self.add("repo_entries", server_id=server_id, entry_name=name, is_dir=True, modified_at=NOW)
             objects[f"{name}/half.gz.tmp"] = b"\x1f"
@@ -238,18 +285,33 @@ class _HostileFleet:
 
     def add_head(self, server_id: int, name: str, reused: set[str], names: list[str]) -> None:
         if self.chance(0.06):
-            self.add("manifest_heads", server_id=server_id, snapshot_name=name, read_error="cut short", ref_names=self.pick(None, names[:1]))
+            self.add(
+                "manifest_heads",
+                server_id=server_id,
+                snapshot_name=name,
+                read_error="cut short",
+                ref_names=self.pick(None, names[:1]),
+            )
             return
-        extra = [self.pick(*names, *names, None, "nightly", "20240101_000000F") for _ in range(self.usually(0, 1, 2, probability=0.2))]
-        start = datetime(2025, 3, int(name[6:8]) if name[0] == "2" else 1) + timedelta(minutes=self.pick(0, 0, 150, 1439))
+        extra = [
+            self.pick(*names, *names, None, "nightly", "20240101_000000F")
+            for _ in range(self.usually(0, 1, 2, probability=0.2))
+        ]
+        start = datetime(2025, 3, int(name[6:8]) if name[0] == "2" else 1) + timedelta(
+            minutes=self.pick(0, 0, 150, 1439)
+        )
         stop = start + timedelta(seconds=self.pick(-5, 0, 1, 60, 9000, 86_400, 3_000_000))
         self.add(
             "manifest_heads",
             server_id=server_id,
             snapshot_name=name,
-            backup_type=self.usually({"F": "full", "D": "diff", "I": "incr"}.get(name[-1], "part"), "part", "incr", None),
+            backup_type=self.usually(
+                {"F": "full", "D": "diff", "I": "incr"}.get(name[-1], "part"), "part", "incr", None
+            ),
             format_version=self.usually(1, 2, None),
-            start_date=self.usually(f"{start:%Y%m%d_%H%M%S}", "20250230_000000", "20250301_000060", "2025031_000000", None),
+            start_date=self.usually(
+                f"{start:%Y%m%d_%H%M%S}", "20250230_000000", "20250301_000060", "2025031_000000", None
+            ),
             stop_date=self.usually(f"{stop:%Y%m%d_%H%M%S}", "", "20250301_240000", "99991231_235959", None),
             ref_names=[ref for ref in sorted(reused) if self.chance(0.85)] + extra or self.pick(None, []),
         )
@@ -265,7 +327,9 @@ class _HostileFleet:
                 db_dir=folders[0],
                 table_dir=folders[1],
                 backup_status=self.usually("OK", "bad", "ok"),
-                partition_labels=self.pick(None, ["tuple()"], ["tuple()"], *(self.some([*LABELS, None] * 2, 4) for _ in range(3))),
+                partition_labels=self.pick(
+                    None, ["tuple()"], ["tuple()"], *(self.some([*LABELS, None] * 2, 4) for _ in range(3))
+                ),
                 dir_names=self.usually(self.some([*DIRECTORIES, None] * 2, 9), None),
                 ddl_size=self.usually(len(ddl), None),
                 ddl_sha1=self.usually(sha1(ddl.encode()), "", None, probability=0.05),
@@ -306,7 +370,9 @@ class _HostileFleet:
             mode = self.usually("backup", "restore", "info", probability=0.2)
             kinds = ["start", "start", "copy", "copy", "retry", "retry", "retry", "retry", "finish", "finish"]
             for kind in self.some(kinds, 10, least=4) + ["failure"] * self.usually(0, 1, 3, probability=0.3):
-                offset = self.pick(0, 0, 1) if kind == "start" else self.pick(0, 59, 60, 120, 120.5, 181, 1800, 1801)
+                offset = self.pick(0, 0, 1) if kind == "start" else self.pick(
+                    0, 59, 60, 120, 120.5, 181, 1800, 1801
+                )
                 at = began + timedelta(seconds=offset)
                 self.add(
                     "run_log",
@@ -318,33 +384,66 @@ class _HostileFleet:
                     logged_at=at,
                     received_at=at + timedelta(seconds=self.pick(0, 5, 3600, 3600.001, 200_000)),
                     event_kind=kind,
-                    fail_kind=self.pick(None, "config", "database", "table", "partition", "file", "File", "metadata", "disks"),
+                    fail_kind=self.pick(
+                        None, "config", "database", "table", "partition", "file", "File", "metadata", "disks"
+                    ),
                     n_bytes=self.pick(None, 5, 2**40),
                 )
 
     def add_json_manifests(self, server_id: int, snapshots: list[str]) -> None:
         for name in self.some(["20240501_000000F", "20240502_000000I", "notes", *snapshots[:1]], 3):
-            for file in self.some(["backup.json.gz", "backup.json", "backup.json.copy.gz", "moved.txt"], 3, least=1):
+            for file in self.some(
+                ["backup.json.gz", "backup.json", "backup.json.copy.gz", "moved.txt"], 3, least=1
+            ):
                 text = json.dumps(self.document(), ensure_ascii=self.chance(0.5)).encode()
-                broken = (text[:-1], text + b" {}", b"[" + text + b"]", b"null", b"", text.replace(b'"', b"'"), b"\xff" + text)
+                broken = (
+                    text[:-1],
+                    text + b" {}",
+                    b"[" + text + b"]",
+                    b"null",
+                    b"",
+                    text.replace(b'"', b"'"),
+                    b"\xff" + text,
+                )
                 text = self.usually(text + self.pick(b"", b"\n"), *broken, probability=0.15)
                 payload = self.archive(text, damage=0.1) if file.endswith(".gz") else self.usually(text, None)
-                self.add("legacy_manifests", True, server_id=server_id, snapshot_name=name, file_name=file, payload=payload)
+                self.add(
+                    "legacy_manifests",
+                    True,
+                    server_id=server_id,
+                    snapshot_name=name,
+                    file_name=file,
+                    payload=payload,
+                )
 
     def document(self) -> dict:
         def record(**fields):
-            counters = {name: self.pick(0, 0, 7, 2**40, None) for name in ("size", "bsize", "repo_size", "repo_bsize")}
+            counters = {
+                name: self.pick(0, 0, 7, 2**40, None) for name in ("size", "bsize", "repo_size", "repo_bsize")
+            }
             return {name: value for name, value in (counters | fields).items() if self.chance(0.93)}
 
         def named(names: list[str], make):
-            return self.usually({name: self.usually(make(), None, probability=0.03) for name in self.some(names, 3)}, None)
+            return self.usually(
+                {name: self.usually(make(), None, probability=0.03) for name in self.some(names, 3)}, None
+            )
 
         def file():
-            return record(sha1=self.pick("ab", "", None), reference=self.pick("", None, "x"), storage=self.pick("", "fast"))
+            return record(
+                sha1=self.pick("ab", "", None),
+                reference=self.pick("", None, "x"),
+                storage=self.pick("", "fast"),
+            )
 
         def table():
-            return record(files=named(FILES, file), backup_status="OK", partitions=["1", None], unknown={"size": "big"})
+            return record(
+                files=named(FILES, file), backup_status="OK", partitions=["1", None], unknown={"size": "big"}
+            )
 
-        wrong = self.usually({}, {"type": 5}, {"size": "7"}, {"size": 1.5}, {"dbs": []}, {"reference": [1]}, {"version": True})
+        wrong = self.usually(
+            {}, {"type": 5}, {"size": "7"}, {"size": 1.5}, {"dbs": []}, {"reference": [1]}, {"version": True}
+        )
         databases = named(DATABASES, lambda: record(tables=named(TABLES, table)))
-        return record(name="other", type="incr", version=self.usually(1, 2), start_date="x", stop_date="", dbs=databases) | wrong
+        return record(
+            name="other", type="incr", version=self.usually(1, 2), start_date="x", stop_date="", dbs=databases
+        ) | wrong

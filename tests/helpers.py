@@ -48,15 +48,21 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
     ours, theirs = Counter(map(exact, actual)), Counter(map(exact, expected))
     surplus, lacking = sorted(ours - theirs), sorted(theirs - ours)
-    assert not (surplus or lacking), f"{len(surplus)} surplus: {surplus[:2]}; {len(lacking)} lacking: {lacking[:2]}"
-    for left, right in zip(*(sorted(rows, key=lambda row: (exact(row), floats(row))) for rows in (actual, expected))):
+    assert not (
+        surplus or lacking
+    ), f"{len(surplus)} surplus: {surplus[:2]}; {len(lacking)} lacking: {lacking[:2]}"
+    for left, right in zip(
+        *(sorted(rows, key=lambda row: (exact(row), floats(row))) for rows in (actual, expected))
+    ):
         pairs = zip(floats(left), floats(right))
         assert all(math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-6) for a, b in pairs), (left, right)
 
 
 def files_under(folder) -> dict[str, bytes]:
     """The content of every file in a folder, by relative path."""
-    return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+    return {
+        str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()
+    }
 
 
 class Stopped(Exception):

@@ -97,7 +97,9 @@ def test_a_restart_keeps_the_archives_and_a_rerun_changes_nothing(spark, tmp_pat
     assert repository.table("manifest_heads").isEmpty()
 
     finished = back_up(fleet, repository)
-    assert tuples_of(finished.archive_actions(), "file_name", "action") == [(name, "kept") for name in sorted(FILES)]
+    assert tuples_of(finished.archive_actions(), "file_name", "action") == [
+        (name, "kept") for name in sorted(FILES)
+    ]
     assert contents(repository) == archives
     assert repository.table("repo_entries").count() == 1
 
@@ -114,7 +116,10 @@ def test_resuming_drops_what_the_manifest_does_not_claim(spark, tmp_path):
         "shop/t/p1/half.gz.tmp": b"\x1f",
     }
     rows["repo_entries"] = [{"server_id": 1, "entry_name": name, "is_dir": True}]
-    rows["repo_objects"] = [{"server_id": 1, "object_path": f"{name}/{path}", "payload": payload} for path, payload in leftovers.items()]
+    rows["repo_objects"] = [
+        {"server_id": 1, "object_path": f"{name}/{path}", "payload": payload}
+        for path, payload in leftovers.items()
+    ]
     result = queries.backup_resume(spark, write_fleet(tmp_path / "fleet", **rows), str(tmp_path))
 
     assert tuples_of(result, "file_name", "action") == [
@@ -128,9 +133,13 @@ def test_resuming_drops_what_the_manifest_does_not_claim(spark, tmp_path):
     assert (len(leftovers["shop/t/p1/data.bin.gz"]),) in tuples_of(history.manifest_files, "gz_size")
 
 
-def test_the_spare_manifest_comes_first_and_can_replace_the_main_one(spark, tmp_path, repository, monkeypatch):
+def test_the_spare_manifest_comes_first_and_can_replace_the_main_one(
+    spark, tmp_path, repository, monkeypatch
+):
     written, stage = [], TableSet.stage
-    monkeypatch.setattr(TableSet, "stage", lambda self, name, rows: (stage(self, name, rows), written.append(name))[0])
+    monkeypatch.setattr(
+        TableSet, "stage", lambda self, name, rows: (stage(self, name, rows), written.append(name))[0]
+    )
     back_up(fleet_of(spark, tmp_path, server_with(1, {"t": FILES}, partition_arg="p_")), repository, "part")
     assert written.index("repo_objects") < written.index("spare_manifest_files")
     assert sorted(written[-3:]) == ["manifest_files", "manifest_heads", "manifest_tables"]

@@ -15,12 +15,21 @@ def test_an_empty_fleet_gives_no_rows(spark, empty_folder, name):
 
 def test_the_command_line_dispatches_and_exits_with_the_status(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "session_builder", lambda name: spark.builder)
-    servers = merged(server_with(1, {"t": {"p/a": b"1"}}, job_modes=["backup"]), server_with(2, {}, job_modes=["restore"]))
-    arguments = ["job_dispatch", write_fleet(tmp_path / "fleet", **servers), "--output", str(tmp_path / "out")]
+    servers = merged(
+        server_with(1, {"t": {"p/a": b"1"}}, job_modes=["backup"]), server_with(2, {}, job_modes=["restore"])
+    )
+    arguments = [
+        "job_dispatch",
+        write_fleet(tmp_path / "fleet", **servers),
+        "--output",
+        str(tmp_path / "out"),
+    ]
     assert cli.main([*arguments, "--now", "2030-01-02T05:00+02:00", "--save", str(tmp_path / "result")]) == 33
 
     assert "backup_full" in capsys.readouterr().out
-    assert tuples_of(spark.read.parquet(str(tmp_path / "result")), "n_rows", "exit_status") == [(0, 33), (1, 0)]
+    assert tuples_of(
+        spark.read.parquet(str(tmp_path / "result")), "n_rows", "exit_status"
+    ) == [(0, 33), (1, 0)]
     (failures,) = tmp_path.glob("out/runs/20300102_030000-*/failures")
     assert set(tuples_of(spark.read.parquet(str(failures)), "server_id", "message")) == {(2, "no_backups")}
 

@@ -20,21 +20,37 @@ from tests.helpers import tuples_of
 
 
 def applied(spark, function, values, kind: str = "string") -> dict:
-    rows = local_rows(spark, [(value, "d b", "t") for value in values], f"value {kind}, db_name string, table_name string")
+    rows = local_rows(
+        spark, [(value, "d b", "t") for value in values], f"value {kind}, db_name string, table_name string"
+    )
     return dict(tuples_of(rows.select("value", function(F.col("value")).alias("result"))))
 
 
 def test_only_exact_snapshot_names_are_valid(spark):
     valid = [new_snapshot_name(datetime(2025, 4, 1, 2, 3, 4), "incr"), "99999999_999999P"]
-    invalid = ["20250401_000000f", "20250401_000000F\n", " 20250401_000000F", "２0250401_000000F", "20250401_000000X", ""]
-    assert applied(spark, is_valid_name, valid + invalid) == dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
+    invalid = [
+        "20250401_000000f",
+        "20250401_000000F\n",
+        " 20250401_000000F",
+        "２0250401_000000F",
+        "20250401_000000X",
+        "",
+    ]
+    assert applied(spark, is_valid_name, valid + invalid) == dict.fromkeys(valid, True) | dict.fromkeys(
+        invalid, False
+    )
     with pytest.raises(ValueError, match="unknown backup type"):
         new_snapshot_name(datetime(2025, 4, 1), "weekly")
 
 
 def test_only_existing_times_are_real(spark):
-    expected = {"20240229_235959": datetime(2024, 2, 29, 23, 59, 59), "20250309_023000": datetime(2025, 3, 9, 2, 30)}
-    expected |= dict.fromkeys(["20250229_000000", "20250301_240000", "20250301_235960", "00000101_000000", "2025-03-01", "", None])
+    expected = {
+        "20240229_235959": datetime(2024, 2, 29, 23, 59, 59),
+        "20250309_023000": datetime(2025, 3, 9, 2, 30),
+    }
+    expected |= dict.fromkeys(
+        ["20250229_000000", "20250301_240000", "20250301_235960", "00000101_000000", "2025-03-01", "", None]
+    )
     assert applied(spark, times.real_time, expected) == expected
 
 
@@ -43,7 +59,9 @@ def test_names_are_escaped_like_url_path_segments(spark):
     assert applied(spark, paths.escaped, names) == {name: escape(name) for name in names}
 
 
-@pytest.mark.parametrize(("base", "units"), [(1024, "B KiB MiB GiB TiB PiB EiB"), (1000, "B kB MB GB TB PB EB")])
+@pytest.mark.parametrize(
+    ("base", "units"), [(1024, "B KiB MiB GiB TiB PiB EiB"), (1000, "B kB MB GB TB PB EB")]
+)
 def test_sizes_are_printed_with_halves_to_even(spark, base, units):
     def printed(size: int) -> str:
         power = max(n for n in range(7) if n == 0 or base**n <= size)
@@ -51,15 +69,24 @@ def test_sizes_are_printed_with_halves_to_even(spark, base, units):
         return f"{tenths // 10}.{tenths % 10} {units.split()[power]}" if power else f"{size} B"
 
     dice = random.Random(2)
-    near_halves = [base**power * quarters // 4 + step for power in range(1, 7) for quarters in (4, 5, 7) for step in (-1, 0, 1)]
+    near_halves = [
+        base**power * quarters // 4 + step
+        for power in range(1, 7)
+        for quarters in (4, 5, 7)
+        for step in (-1, 0, 1)
+    ]
     sizes = [-5000, 0, 1050, 2**63 - 1, *near_halves, *(dice.getrandbits(bits) for bits in range(1, 63))]
-    assert applied(spark, lambda size: text.readable_size(size, base), sizes, "bigint") == {size: printed(size) for size in sizes}
+    assert applied(spark, lambda size: text.readable_size(size, base), sizes, "bigint") == {
+        size: printed(size) for size in sizes
+    }
 
 
 def test_replication_is_dropped_in_both_styles(spark):
     head = "CREATE TABLE t (`😀` Date TTL d) ENGINE = "
     engines = {
-        "ReplicatedMergeTree('/p', '{replica}')\n PARTITION BY y ORDER BY d": "MergeTree()\n PARTITION BY y ORDER BY d",
+        "ReplicatedMergeTree('/p', '{replica}')\n PARTITION BY y ORDER BY d": (
+            "MergeTree()\n PARTITION BY y ORDER BY d"
+        ),
         "ReplicatedMergeTree('/p', '{replica}', d, (id, d), 8192)": "MergeTree(d,(id,d),8192)",
         "ReplicatedSummingMergeTree('/p', '{replica}')": "MergeTree()",
         "MergeTree(d, (id, d), 8192)": "MergeTree(d, (id, d), 8192)",
@@ -70,7 +97,9 @@ def test_replication_is_dropped_in_both_styles(spark):
 
 def test_making_a_definition_restorable_twice_equals_once(spark):
     expected = {
-        "CREATE TABLE t (c COMMENT 'CREATE TABLE x')": "CREATE TABLE IF NOT EXISTS t (c COMMENT 'CREATE TABLE x')",
+        "CREATE TABLE t (c COMMENT 'CREATE TABLE x')": (
+            "CREATE TABLE IF NOT EXISTS t (c COMMENT 'CREATE TABLE x')"
+        ),
         "ATTACH TABLE t(c)": "CREATE TABLE IF NOT EXISTS `d b`.`t`(c)",
         "ATTACH TABLE `t`\n(c)": "CREATE TABLE IF NOT EXISTS `d b`.`t`\n(c)",
         "ATTACH TABLE t2 (c)": "ATTACH TABLE t2 (c)",
@@ -80,11 +109,16 @@ def test_making_a_definition_restorable_twice_equals_once(spark):
     assert applied(spark, lambda value: ddl.restorable(ddl.restorable(value)), expected) == expected
 
 
-@given(members=st.lists(st.binary(max_size=40).map(lambda content: content * 9), min_size=1, max_size=3), step=st.integers(1, 90))
+@given(
+    members=st.lists(st.binary(max_size=40).map(lambda content: content * 9), min_size=1, max_size=3),
+    step=st.integers(1, 90),
+)
 def test_any_members_in_any_chunks_gunzip_in_bounded_pieces(members, step):
     archive = b"".join(b"".join(compression.gzip_chunks([member[:5], member[5:]])) for member in members)
     with patch.object(compression, "CHUNK_BYTES", 7):
-        pieces = list(compression.gunzip_chunks(archive[at : at + step] for at in range(0, len(archive), step)))
+        pieces = list(
+            compression.gunzip_chunks(archive[at : at + step] for at in range(0, len(archive), step))
+        )
     assert b"".join(pieces) == b"".join(members) == gzip.decompress(archive)
     assert max(map(len, pieces)) <= 7
 

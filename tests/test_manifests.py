@@ -16,7 +16,9 @@ from tests.fleets import gz, write_fleet
 from tests.helpers import assert_same_rows, files_under, rows_of, stop_at, table_rows, tuples_of
 
 
-def test_exported_documents_are_whole_and_import_to_the_same_entries(spark, hostile_folder, tmp_path, monkeypatch):
+def test_exported_documents_are_whole_and_import_to_the_same_entries(
+    spark, hostile_folder, tmp_path, monkeypatch
+):
     monkeypatch.setattr(json_trees, "LINES_PER_PIECE", 3)
     summary = export_manifests(Fleet.read(spark, hostile_folder), str(tmp_path / "export"))
     assert_same_rows(rows_of(summary), brute_force.manifest_export(hostile_folder))
@@ -24,12 +26,23 @@ def test_exported_documents_are_whole_and_import_to_the_same_entries(spark, host
     written, rows = files_under(tmp_path / "export"), []
     for path, payload in written.items():
         server_id, snapshot_name, file_name = path.split("/")
-        rows.append({"server_id": int(server_id), "snapshot_name": snapshot_name, "file_name": file_name, "payload": payload})
+        rows.append(
+            {
+                "server_id": int(server_id),
+                "snapshot_name": snapshot_name,
+                "file_name": file_name,
+                "payload": payload,
+            }
+        )
         assert payload == written[f"{server_id}/{snapshot_name}/backup.json.copy.gz"]
         document = json.loads(gzip.decompress(payload))
-        assert document["filter"] == {db: list(database["tables"]) for db, database in document["dbs"].items()}
+        assert document["filter"] == {
+            db: list(database["tables"]) for db, database in document["dbs"].items()
+        }
         for database in document["dbs"].values():
-            assert database["metadata"] == {name: table["metadata"] for name, table in database["tables"].items()}
+            assert database["metadata"] == {
+                name: table["metadata"] for name, table in database["tables"].items()
+            }
 
     exported = Fleet.read(spark, write_fleet(tmp_path / "fleet", legacy_manifests=rows))
     assert manifest_counter_audit(exported).isEmpty()
@@ -46,18 +59,35 @@ def test_exported_documents_are_whole_and_import_to_the_same_entries(spark, host
 
 def test_an_import_is_one_repeatable_upsert_with_a_quarantine(spark, tmp_path):
     names = [f"2024050{day}_000000F" for day in range(5)]
-    tables = {"t": {"backup_status": "OK", "files": {"p/new": {"size": 2**40}}}, "hurt": {"backup_status": "bad", "files": None}}
-    documents = [json.dumps({"version": 1, "dbs": {"shop": {"tables": tables}}}), '{"version": 2}', '{"version": 1']
+    tables = {
+        "t": {"backup_status": "OK", "files": {"p/new": {"size": 2**40}}},
+        "hurt": {"backup_status": "bad", "files": None},
+    }
+    documents = [
+        json.dumps({"version": 1, "dbs": {"shop": {"tables": tables}}}),
+        '{"version": 2}',
+        '{"version": 1',
+    ]
     old = {"server_id": 1, "db_name": "shop", "table_name": "t", "file_name": "p/old", "backup_status": "OK"}
     folder = write_fleet(
         tmp_path / "fleet",
         legacy_manifests=[
-            {"server_id": 1, "snapshot_name": name, "file_name": "backup.json.gz", "payload": gz(text.encode())}
+            {
+                "server_id": 1,
+                "snapshot_name": name,
+                "file_name": "backup.json.gz",
+                "payload": gz(text.encode()),
+            }
             for name, text in zip(names, documents)
         ],
-        **dict.fromkeys(MANIFEST_TABLES, [old | {"snapshot_name": names[0]}, old | {"snapshot_name": names[4]}]),
+        **dict.fromkeys(
+            MANIFEST_TABLES, [old | {"snapshot_name": names[0]}, old | {"snapshot_name": names[4]}]
+        ),
+    )
+    files, repository = (
+        Fleet.read(spark, folder).legacy_manifests,
+        Repository.clone(spark, folder, str(tmp_path / "copy")),
     )
-    files, repository = Fleet.read(spark, folder).legacy_manifests, Repository.clone(spark, folder, str(tmp_path / "copy"))
 
     def state() -> list[list[tuple]]:
         reopened = Repository(spark, repository.store.root)
@@ -73,7 +103,9 @@ def test_an_import_is_one_repeatable_upsert_with_a_quarantine(spark, tmp_path):
         (names[0], "p/new", 2**40),
         (names[4], "p/old", None),
     ]
-    assert (names[0], "hurt", "bad") in tuples_of(repository.table("manifest_tables"), "snapshot_name", "table_name", "backup_status")
+    assert (names[0], "hurt", "bad") in tuples_of(
+        repository.table("manifest_tables"), "snapshot_name", "table_name", "backup_status"
+    )
     quarantined = tuples_of(repository.table("quarantined_manifests"), "snapshot_name", "state", "reason")
     assert quarantined[0] == (names[1], "unsupported", "version 2")
     assert quarantined[1][:2] == (names[2], "unreadable") and "backup.json.gz" in quarantined[1][2]
@@ -87,5 +119,7 @@ def test_the_text_report_lists_servers_and_snapshots_in_order(spark, hostile_fol
     report = queries.snapshot_report(spark, hostile_folder, str(tmp_path))
     text = "".join(path.read_text() for path in sorted(Path(tmp_path, "text").glob("part-*")))
     headings = [line.split()[1:3] for line in text.splitlines() if line.startswith("server ")]
-    assert [(int(server), name) for server, name in headings] == sorted(tuples_of(report, "server_id", "snapshot_name"))
+    assert [(int(server), name) for server, name in headings] == sorted(
+        tuples_of(report, "server_id", "snapshot_name")
+    )
     assert "    holds       " in text and "    reuses      2025" in text

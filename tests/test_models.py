@@ -27,7 +27,8 @@ SELECT server_id, run_id, bool_or(event_kind = 'failure') AS failed FROM run_log
 GROUP BY ALL HAVING min(logged_at) >= '2025-03-22'"""
 CHURN_SQL = f"""
 SELECT server_id, db_name, table_name, avg((n_added + n_changed > 0)::INT) AS change_rate,
-       coalesce(sum(n_added + n_changed) / nullif(sum(n_added + n_changed + n_moved + n_same), 0), 0) AS turnover
+       coalesce(sum(n_added + n_changed) / nullif(sum(n_added + n_changed + n_moved + n_same), 0), 0)
+           AS turnover
 FROM ({SNAPSHOT_CHANGES_SQL}) GROUP BY ALL HAVING count(*) >= 3"""
 
 
@@ -47,16 +48,25 @@ def metrics_in(folder) -> dict:
     ],
     ids=["size", "duration"],
 )
-def test_a_regression_beats_the_mean_on_later_snapshots(spark, sample_folder, tmp_path, query, sql, actual, predicted, log, max_ratio):
+def test_a_regression_beats_the_mean_on_later_snapshots(
+    spark, sample_folder, tmp_path, query, sql, actual, predicted, log, max_ratio
+):
     examples = sql_rows(sample_folder, sql)
     result = query(spark, sample_folder, str(tmp_path))
-    assert_same_rows(rows_of(result.drop(predicted)), [row for row in examples if row["snapshot_name"] >= "20250322"])
+    assert_same_rows(
+        rows_of(result.drop(predicted)), [row for row in examples if row["snapshot_name"] >= "20250322"]
+    )
 
     rows = rows_of(result)
     past_mean = log(column([row for row in examples if row["snapshot_name"] < "20250322"], actual)).mean()
-    error, baseline = (np.abs(guess - log(column(rows, actual))).mean() for guess in (log(column(rows, predicted)), past_mean))
+    error, baseline = (
+        np.abs(guess - log(column(rows, actual))).mean()
+        for guess in (log(column(rows, predicted)), past_mean)
+    )
     assert error <= max_ratio * baseline
-    assert metrics_in(tmp_path) == pytest.approx({"n_predicted": len(rows), "mean_log_error": error, "baseline_mean_log_error": baseline})
+    assert metrics_in(tmp_path) == pytest.approx(
+        {"n_predicted": len(rows), "mean_log_error": error, "baseline_mean_log_error": baseline}
+    )
     assert LinearRegressionModel.load(str(tmp_path / "model")).numFeatures > 1
 
 
@@ -72,19 +82,40 @@ def test_failed_runs_rank_above_the_others(spark, sample_folder, tmp_path):
     assert GeneralizedLinearRegressionModel.load(str(tmp_path / "model")).numFeatures == 2
 
 
-def test_a_run_is_judged_only_by_what_was_logged_before_it(spark, tmp_path):
-    events = [(1, "start", 0), (1, "retry", 5), (1, "failure", 10), (2, "start", 10), (2, "failure", 10), (3, "start", 9000)]
+def test_the_record_of_a_run_holds_only_what_was_logged_before_it(spark, tmp_path):
+    events = [
+        (1, "start", 0),
+        (1, "retry", 5),
+        (1, "failure", 10),
+        (2, "start", 10),
+        (2, "failure", 10),
+        (3, "start", 9000),
+    ]
     log = [
-        {"server_id": 1, "run_id": run_id, "job_mode": "backup", "event_kind": kind, "logged_at": NOW + timedelta(seconds=at)}
+        {
+            "server_id": 1,
+            "run_id": run_id,
+            "job_mode": "backup",
+            "event_kind": kind,
+            "logged_at": NOW + timedelta(seconds=at),
+        }
         for run_id, kind, at in events
     ]
     runs = runs_with_history(Fleet.read(spark, write_fleet(tmp_path, run_log=log * 2)))
-    assert tuples_of(runs, "run_id", "n_begun", "n_retried", "n_failed") == [(1, 0, 0, 0), (2, 1, 1, 0), (3, 2, 1, 2)]
+    assert tuples_of(runs, "run_id", "n_begun", "n_retried", "n_failed") == [
+        (1, 0, 0, 0),
+        (2, 1, 1, 0),
+        (3, 2, 1, 2),
+    ]
 
 
-@pytest.mark.parametrize("query", [queries.archive_size_model, queries.backup_duration_model, queries.failure_risk_model])
+@pytest.mark.parametrize(
+    "query", [queries.archive_size_model, queries.backup_duration_model, queries.failure_risk_model]
+)
 @pytest.mark.parametrize("has_past", [True, False])
-def test_predictions_are_finite_on_odd_rows_and_null_only_without_a_past(spark, hostile_folder, query, has_past):
+def test_predictions_are_finite_on_odd_rows_and_null_only_without_a_past(
+    spark, hostile_folder, query, has_past
+):
     result = query(spark, hostile_folder, learn_before=date(2025, 3, 22) if has_past else date(2000, 1, 1))
     predictions = column(rows_of(result), result.columns[-1])
     if has_past or query is queries.failure_risk_model:
@@ -110,8 +141,12 @@ def test_churn_clusters_are_tight_and_converged(spark, sample_folder):
 
 @pytest.mark.parametrize("n_points", [1, 4, 5])
 def test_there_are_fewer_clusters_only_with_fewer_points(spark, n_points):
-    tables = spark.createDataFrame([(n / 1e4, 0.5) for n in range(n_points)] * 3, "change_rate double, turnover double")
-    assert {each for (each,) in tuples_of(cluster_by_churn(tables), "cluster_id")} == set(range(min(n_points, 4)))
+    tables = spark.createDataFrame(
+        [(n / 1e4, 0.5) for n in range(n_points)] * 3, "change_rate double, turnover double"
+    )
+    assert {each for (each,) in tuples_of(cluster_by_churn(tables), "cluster_id")} == set(
+        range(min(n_points, 4))
+    )
 
 
 def test_distinct_contents_are_estimated_closely(spark, folder):
@@ -131,8 +166,14 @@ def test_size_quantiles_are_sizes_of_nearly_the_right_rank(spark, folder):
         _, dot, extension = row["file_name"].rpartition("/")[2].rpartition(".")
         sizes[extension if dot else ""].append(row["raw_size"])
     rows = rows_of(queries.approx_file_size_quantiles(spark, folder))
-    assert {row["file_kind"]: (row["n_files"], row["max_size"]) for row in rows} == {kind: (len(each), each[-1]) for kind, each in sizes.items()}
+    assert {row["file_kind"]: (row["n_files"], row["max_size"]) for row in rows} == {
+        kind: (len(each), each[-1]) for kind, each in sizes.items()
+    }
     for row in rows:
         for percent in (50, 90, 99):
-            ranks = [rank for rank, size in enumerate(sizes[row["file_kind"]], 1) if size == row[f"p{percent}"]]
-            assert min(abs(rank - percent / 100 * row["n_files"]) for rank in ranks) <= 0.002 * row["n_files"] + 1
+            ranks = [
+                rank for rank, size in enumerate(sizes[row["file_kind"]], 1) if size == row[f"p{percent}"]
+            ]
+            assert min(
+                abs(rank - percent / 100 * row["n_files"]) for rank in ranks
+            ) <= 0.002 * row["n_files"] + 1

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapfleet import queries
-from snapfleet.plans import graph, joins, similarity, tasks
+from snapfleet.plans import graph, joins, payloads, similarity, tasks
 from snapfleet.plans.intervals import overlapping_pairs
 from snapfleet.plans.tasks import local_rows
 from snapfleet.sources.scratch import pin, save
@@ -30,7 +30,11 @@ def exchanged_columns(plan: str) -> set[str]:
 
 
 def best_labels(links: list[tuple], seeds: list[tuple], prefer: str) -> list[tuple]:
-    rank = {"nearest": lambda origin, hops: (hops, origin), "oldest": lambda origin, hops: origin, "newest": lambda origin, hops: -int(origin)}[prefer]
+    rank = {
+        "nearest": lambda origin, hops: (hops, origin),
+        "oldest": lambda origin, hops: origin,
+        "newest": lambda origin, hops: -int(origin),
+    }[prefer]
     offers = {}
     for server_id, origin, tag in seeds:
         hops, frontier, seen = 0, {origin}, set()
@@ -38,8 +42,12 @@ def best_labels(links: list[tuple], seeds: list[tuple], prefer: str) -> list[tup
             for node in frontier:
                 offers.setdefault((server_id, node, tag), []).append((origin, hops))
             seen |= frontier
-            hops, frontier = hops + 1, {end for server, start, end in links if server == server_id and start in frontier} - seen
-    return sorted(((*key, *min(found, key=lambda offer: rank(*offer))) for key, found in offers.items()), key=repr)
+            hops, frontier = hops + 1, {
+                end for server, start, end in links if server == server_id and start in frontier
+            } - seen
+    return sorted(
+        ((*key, *min(found, key=lambda offer: rank(*offer))) for key, found in offers.items()), key=repr
+    )
 
 
 @pytest.mark.parametrize("prefer", ["nearest", "oldest", "newest"])
@@ -67,10 +75,16 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch):
 def test_overlaps_of_very_different_lengths(spark):
     dice = random.Random(4)
     starts = [dice.randint(-3000, 3000) for _ in range(300)]
-    spans = sorted((start, start + dice.choice([1, 2, 3, 16, 17, 255, 10**11]), n) for n, start in enumerate(starts))
-    rows = local_rows(spark, [(1, span) for span in spans], "key int, span struct<start: bigint, stop: bigint, id: int>")
+    spans = sorted(
+        (start, start + dice.choice([1, 2, 3, 16, 17, 255, 10**11]), n) for n, start in enumerate(starts)
+    )
+    rows = local_rows(
+        spark, [(1, span) for span in spans], "key int, span struct<start: bigint, stop: bigint, id: int>"
+    )
     expected = sorted((a[2], b[2]) for a, b in combinations(spans, 2) if b[0] < a[1])
-    assert sorted(tuples_of(overlapping_pairs(rows, ["key"]).selectExpr("earlier.id AS a", "later.id AS b"))) == expected
+    assert sorted(
+        tuples_of(overlapping_pairs(rows, ["key"]).selectExpr("earlier.id AS a", "later.id AS b"))
+    ) == expected
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
@@ -78,14 +92,22 @@ def test_similar_sets_are_exact(spark, monkeypatch, threshold):
     monkeypatch.setattr(similarity, "OWNERS_PER_SLICE", 2)
     dice = random.Random(6)
     sets = [{0, *(int(dice.paretovariate(0.4)) % 60 for _ in range(dice.randint(0, 14)))} for _ in range(150)]
-    memberships = local_rows(spark, [(n, each) for n, found in enumerate(sets) for each in found], "owner int, element int")
-    pairs = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(range(len(sets)), 2)]
-    assert sorted(tuples_of(similarity.similar_sets(memberships, threshold))) == [pair for pair in pairs if pair[2] >= threshold]
+    memberships = local_rows(
+        spark, [(n, each) for n, found in enumerate(sets) for each in found], "owner int, element int"
+    )
+    pairs = [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(range(len(sets)), 2)
+    ]
+    assert sorted(tuples_of(similarity.similar_sets(memberships, threshold))) == [
+        pair for pair in pairs if pair[2] >= threshold
+    ]
 
 
 def test_an_element_in_every_set_pairs_nothing_up(spark, monkeypatch):
     candidates, score = [], similarity._scored
-    monkeypatch.setattr(similarity, "_scored", lambda pairs, shared: (candidates.append(pairs), score(pairs, shared))[1])
+    monkeypatch.setattr(
+        similarity, "_scored", lambda pairs, shared: (candidates.append(pairs), score(pairs, shared))[1]
+    )
     memberships = spark.range(20_000).selectExpr("id AS owner", "explode(array(-1, id)) AS element")
     assert similarity.similar_sets(memberships, 0.5).isEmpty()
     assert candidates[0].isEmpty()
@@ -102,33 +124,62 @@ def test_a_lookup_splits_a_hot_key_between_two_aggregations(spark, capsys):
     }
     for name, value in settings.items():
         session.conf.set(f"spark.sql.{name}", value)
-    rows = session.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS value")
-    joined = joins.lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("value"), F.max("count"))
+    rows = (
+        session.range(0, 90_000, numPartitions=8)
+        .selectExpr("if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS value")
+    )
+    joined = (
+        joins.lookup(rows, rows.groupBy("key").count(), ["key"])
+        .groupBy("key")
+        .agg(F.max("value"), F.max("count"))
+    )
     assert len(joined.collect()) == 60_001
     assert "skew=true" in plan_of(joined, capsys)
 
 
 def test_a_sieve_keeps_all_wanted_rows_even_when_overfull(spark, monkeypatch):
     rows, wanted = spark.range(50_000), spark.range(0, 50_000, 10)
-    assert 5000 <= joins.sieved(rows, wanted, ["id"]).count() <= 5010
-    monkeypatch.setattr(joins, "MAX_BROADCAST_WORDS", 256)
-    assert wanted.subtract(joins.sieved(rows, wanted, ["id"])).isEmpty()
+    assert 5000 <= payloads.sieved(rows, wanted, ["id"]).count() <= 5010
+    monkeypatch.setattr(payloads, "MAX_BROADCAST_WORDS", 256)
+    assert wanted.subtract(payloads.sieved(rows, wanted, ["id"])).isEmpty()
 
 
 @pytest.mark.parametrize("max_words", [1, 1000])
 def test_rows_are_found_again_by_address(spark, tmp_path, monkeypatch, capsys, max_words):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_WORDS", max_words)
-    table = save(spark.range(0, 900, numPartitions=3).selectExpr("id % 450 AS id", "string(id % 450) AS payload"), str(tmp_path / "t"))
-    chosen = joins.with_address(table).where("id % 7 = 0").groupBy("id").agg(F.min("address").alias("address"))
-    found = joins.rows_at(table, chosen.withColumn("odd", F.col("id") % 2), label="odd")
+    monkeypatch.setattr(payloads, "MAX_BROADCAST_WORDS", max_words)
+    table = save(
+        spark.range(0, 900, numPartitions=3).selectExpr("id % 450 AS id", "string(id % 450) AS payload"),
+        str(tmp_path / "t"),
+    )
+    chosen = (
+        payloads.with_address(table)
+        .where("id % 7 = 0")
+        .groupBy("id")
+        .agg(F.min("address").alias("address"))
+    )
+    found = payloads.rows_at(table, chosen.withColumn("odd", F.col("id") % 2), label="odd")
     assert sorted(tuples_of(found)) == [(n, str(n), n % 2) for n in range(0, 450, 7)]
     assert ("payload" in exchanged_columns(plan_of(found, capsys))) == (max_words == 1)
 
 
+def test_files_without_a_wanted_row_are_not_opened_again(spark, tmp_path):
+    folder = tmp_path / "packs 100% ü"
+    table = save(spark.range(0, 400, numPartitions=40).selectExpr("id", "string(id) AS payload"), str(folder))
+    wanted = spark.range(5, 25)
+    found = payloads.narrowed(table, wanted, ["id"])
+    assert payloads.narrowed(table.union(table), wanted, ["id"]).count() == 40
+
+    for path in sorted(folder.glob("part-*"))[3:]:
+        path.write_bytes(b"made-up damage")
+    assert sorted(tuples_of(found)) == [(n, str(n)) for n in range(5, 25)]
+
+
 def test_transfers_are_dealt_out_by_bytes(spark, monkeypatch):
     monkeypatch.setattr(tasks, "TASK_BYTES", 10**10)
     files = spark.range(5000).selectExpr("string(id) AS path", "100000000 AS size")
-    assert tasks.in_transfer_tasks(files, "size", "path").select(F.spark_partition_id()).distinct().count() == 51
+    assert tasks.in_transfer_tasks(files, "size", "path").select(
+        F.spark_partition_id()
+    ).distinct().count() == 51
 
 
 @pytest.mark.parametrize(

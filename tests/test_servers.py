@@ -5,19 +5,21 @@ from functools import partial
 from pathlib import Path
 
 from snapfleet import FolderRepository, Storage
-from snapfleet.jobs.capture import capture, land_frozen_files, release
-from snapfleet.jobs.restore import Target, restore
+from snapfleet.jobs.capture import capture, land_frozen_files
+from snapfleet.jobs.live import back_up_servers, restore_servers
 from snapfleet.operators.inventory import file_inventory
 from snapfleet.sources.fleet import SCHEMAS
 from snapfleet.sources.servers import Servers
-from snapfleet.warehouse.snapshot import take_snapshot
 from tests.fleets import NOW
 from tests.helpers import files_under, tuples_of
 
 FILES = {"202503_1_1_0/data.bin": b"rows" * 99, "202503_1_1_0/.sealed": b"", "202504_2_2_0/data.bin": b"more"}
 ANSWERS = {
     "system.disks": [("source", "default", "/var/db/", 10**9), ("source", "unused", "/mnt/cold", 0)],
-    "system.tables": [("shop", name, "Atomic", f"abc-{name}", "MergeTree", f"CREATE TABLE shop.{name} ()") for name in ("t", "locked")],
+    "system.tables": [
+        ("shop", name, "Atomic", f"abc-{name}", "MergeTree", f"CREATE TABLE shop.{name} ()")
+        for name in ("t", "locked")
+    ],
     "system.parts": [
         ("shop", name, f"{month}_{n}_{n}_0", month, "default", 1, 5, datetime(2025, 3, 9, 2, 30))
         for name in ("t", "locked")
@@ -50,7 +52,9 @@ class Connection:
                 print(statement, file=log)
         if " FREEZE " in statement:
             for name, content in FILES.items():
-                Storage().write(f"{self.folder}/1/var/db/shadow/20250401000000/store/abc/abc-t/{name}", [content])
+                Storage().write(
+                    f"{self.folder}/1/var/db/shadow/20250401000000/store/abc/abc-t/{name}", [content]
+                )
 
     def fetchmany(self, size: int):
         rows, self.rows = self.rows[:size], self.rows[size:]
@@ -60,30 +64,38 @@ class Connection:
         self.rows = []
 
 
-def servers_in(spark, folder: Path) -> Servers:
-    hosts = [{"server_id": 1, "host_name": "up.invalid", "partition_arg": "%04"}, {"server_id": 2, "host_name": "down.invalid"}]
+def servers_in(spark, folder: Path, **settings) -> Servers:
+    hosts = [
+        {"server_id": 1, "host_name": "up.invalid", **settings},
+        {"server_id": 2, "host_name": "down.invalid"},
+    ]
     configs = spark.createDataFrame(hosts, SCHEMAS["server_configs"])
-    return Servers(configs, partial(Connection, folder), str(folder), (ServerError,), Storage(pause_seconds=0))
+    return Servers(
+        configs, partial(Connection, folder), str(folder), (ServerError,), Storage(pause_seconds=0)
+    )
 
 
-def test_capture_snapshot_restore_and_attach(spark, tmp_path):
+def test_a_capture_lands_the_catalog_and_the_frozen_files(spark, tmp_path):
     servers = servers_in(spark, tmp_path)
     captured = capture(servers, str(tmp_path / "fleet"), NOW)
     assert tuples_of(captured.failures, "server_id", "table_name", "fail_kind", "message") == [
         (1, "locked", "freeze", "the table is locked"),
         (2, None, "catalog", "no route"),
     ]
-    assert set(tuples_of(captured.fleet.live_dirs, "is_active", "modified_at")) == {(True, datetime(2025, 3, 9, 2, 30))}
+    assert set(tuples_of(captured.fleet.live_dirs, "is_active", "modified_at")) == {
+        (True, datetime(2025, 3, 9, 2, 30))
+    }
 
     land_frozen_files(captured, str(tmp_path / "fleet"))
-    assert dict(tuples_of(file_inventory(captured.fleet), "file_name", "raw_size")) == {name: len(content) for name, content in FILES.items()}
+    assert dict(tuples_of(file_inventory(captured.fleet), "file_name", "raw_size")) == {
+        name: len(content) for name, content in FILES.items()
+    }
 
-    repository = FolderRepository(spark, str(tmp_path / "repository"))
-    take_snapshot(repository, captured.frozen, "full", NOW)
-    release(servers, captured)
-    fleet = captured.fleet.replace(server_disks=captured.fleet.server_disks.replace("source", "target"))
-    run = restore(fleet, Target(str(tmp_path / "restore"), servers.disks), repository)
-    assert set(tuples_of(servers.execute(run.statements), "error")) == {(None,)}
+
+def test_servers_are_frozen_backed_up_released_and_restored(spark, tmp_path):
+    servers, repository = servers_in(spark, tmp_path), FolderRepository(spark, str(tmp_path / "repository"))
+    assert tuples_of(back_up_servers(servers, repository, str(tmp_path / "fleet"), NOW)) == [(1, 64), (2, 64)]
+    assert tuples_of(restore_servers(servers, repository, str(tmp_path / "restore"))) == [(1, 0), (2, 64)]
 
     assert files_under(tmp_path / "1/var/db/data/shop/t/detached") == FILES
     assert (tmp_path / "log").read_text().splitlines() == [
@@ -96,9 +108,26 @@ def test_capture_snapshot_restore_and_attach(spark, tmp_path):
     ]
 
 
+def test_a_live_partition_backup_takes_only_the_matching_partition(spark, tmp_path):
+    only_t = [{"db_name": "shop", "table_names": ["t"]}]
+    servers = servers_in(spark, tmp_path, backup_type="part", partition_arg="%04", backup_filter=only_t)
+    repository = FolderRepository(spark, str(tmp_path / "repository"))
+    assert tuples_of(back_up_servers(servers, repository, str(tmp_path / "fleet"), NOW)) == [(1, 0), (2, 64)]
+    assert tuples_of(repository.table("manifest_tables"), "partition_labels") == [(["202504"],)]
+    assert tuples_of(repository.table("manifest_files"), "snapshot_name", "file_name") == [
+        ("20250401_000000P", "202504_2_2_0/data.bin")
+    ]
+
+
 def test_a_failed_step_stops_only_the_later_steps_of_its_table(spark, tmp_path):
-    rows = [(1, "shop", "a", 1, "second"), (1, "shop", "a", 0, "first `locked`"), (1, "shop", "b", 1, "other")]
-    statements = spark.createDataFrame(rows, "server_id bigint, db_name string, table_name string, step int, statement string")
+    rows = [
+        (1, "shop", "a", 1, "second"),
+        (1, "shop", "a", 0, "first `locked`"),
+        (1, "shop", "b", 1, "other"),
+    ]
+    statements = spark.createDataFrame(
+        rows, "server_id bigint, db_name string, table_name string, step int, statement string"
+    )
     assert tuples_of(servers_in(spark, tmp_path).execute(statements), "statement", "error") == [
         ("first `locked`", "the table is locked"),
         ("other", None),

@@ -47,8 +47,12 @@ class DroppingStorage(Storage):
 def test_a_backup_and_restore_through_a_store_that_drops_transfers(spark, tmp_path):
     (tmp_path / "remote").mkdir()
     remote = fs.SubTreeFileSystem(str(tmp_path / "remote"), fs.LocalFileSystem())
-    repository = FolderRepository(spark, str(tmp_path / "manifests"), "remote://vault", DroppingStorage(remote, 3, 0))
-    fleet = Fleet.read(spark, write_fleet(tmp_path / "fleet", **server_with(1, {"t": FILES, "u": {"p/cursed": b"x"}})), NOW)
+    repository = FolderRepository(
+        spark, str(tmp_path / "manifests"), "remote://vault", DroppingStorage(remote, 3, 0)
+    )
+    fleet = Fleet.read(
+        spark, write_fleet(tmp_path / "fleet", **server_with(1, {"t": FILES, "u": {"p/cursed": b"x"}})), NOW
+    )
     run = take_backups(fleet, repository, uniform_requests(fleet, "full"))
 
     stored = files_under(tmp_path / "remote/vault/1/20250401_000000F/shop")
@@ -64,7 +68,9 @@ def test_a_backup_and_restore_through_a_store_that_drops_transfers(spark, tmp_pa
 
 def test_folders_with_json_manifests_can_be_adopted(spark, tmp_path):
     archives = tmp_path / "archives"
-    fleet = Fleet.read(spark, write_fleet(tmp_path / "fleet", **server_with(1, {"a/b": FILES}, keep_fulls=1)), NOW)
+    fleet = Fleet.read(
+        spark, write_fleet(tmp_path / "fleet", **server_with(1, {"a/b": FILES}, keep_fulls=1)), NOW
+    )
     original = FolderRepository(spark, str(tmp_path / "original"), str(archives))
     take_backups(fleet, original, uniform_requests(fleet, "full"))
     export_manifests(original.as_fleet(), str(archives))

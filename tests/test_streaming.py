@@ -18,8 +18,15 @@ from tests.helpers import Stopped, assert_same_rows, rows_of, sql_rows, stop_at,
 
 
 def check_archives(job, folder):
-    stored = {(row["server_id"], f"continuous/{row['file_path']}.gz", row["sha1"]) for row in rows_of(job.result()) if row["action"] == "stored"}
-    archives = [(row["server_id"], row["object_path"], sha1(gzip.decompress(row["payload"]))) for row in rows_of(job.read("archives"))]
+    stored = {
+        (row["server_id"], f"continuous/{row['file_path']}.gz", row["sha1"])
+        for row in rows_of(job.result())
+        if row["action"] == "stored"
+    }
+    archives = [
+        (row["server_id"], row["object_path"], sha1(gzip.decompress(row["payload"])))
+        for row in rows_of(job.read("archives"))
+    ]
     assert sorted(archives) == sorted(stored)
     assert job.read("failures").count() == job.result().where("action = 'failed'").count() > 0
 
@@ -31,13 +38,18 @@ def check_quarantine(job, folder):
 
 
 def check_alerts(job, folder):
-    damaged = [row for row in brute_force.stored_in_readable(folder) if row["verdict"] in ("corrupt", "mismatch")]
+    damaged = [
+        row for row in brute_force.stored_in_readable(folder) if row["verdict"] in ("corrupt", "mismatch")
+    ]
     columns = (*brute_force.ENTRY, "verdict")
-    assert_same_rows(rows_of(job.read("alerts").select(*columns)), [brute_force.only(row, columns) for row in damaged])
+    assert_same_rows(
+        rows_of(job.read("alerts").select(*columns)), [brute_force.only(row, columns) for row in damaged]
+    )
 
 
 def check_late_events(job, folder):
-    late = "SELECT DISTINCT * FROM run_log WHERE event_kind = 'copy' AND received_at > logged_at + INTERVAL 1 HOUR"
+    late = """SELECT DISTINCT * FROM run_log
+        WHERE event_kind = 'copy' AND received_at > logged_at + INTERVAL 1 HOUR"""
     assert_same_rows(rows_of(job.read("late_events")), sql_rows(folder, late))
 
 
@@ -58,7 +70,10 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(
     spark, hostile_folder, tmp_path, monkeypatch, job_class, table, sql, check_side_tables
 ):
     monkeypatch.setattr(stream_job, "MERGE_FACTOR", 2)
-    rows = random.Random(5).sample(table_rows(hostile_folder, table), k=len(table_rows(hostile_folder, table)))
+    rows = (
+        random.Random(5)
+        .sample(table_rows(hostile_folder, table), k=len(table_rows(hostile_folder, table)))
+    )
     (tmp_path / "in").mkdir()
     for number in range(4):
         write_table(tmp_path / f"in/{number}.parquet", table, rows[number::4])
@@ -92,7 +107,15 @@ def deliver(spark, empty_folder, tmp_path):
         rows = []
         for run_id, kind, seconds in events:
             at = NOW + timedelta(seconds=seconds)
-            rows.append({"log_id": len(delivered), "server_id": 1, "run_id": run_id, "event_kind": kind, "logged_at": at})
+            rows.append(
+                {
+                    "log_id": len(delivered),
+                    "server_id": 1,
+                    "run_id": run_id,
+                    "event_kind": kind,
+                    "logged_at": at,
+                }
+            )
             delivered.append(at)
         write_table(tmp_path / f"in/{len(delivered)}.parquet", "run_log", rows)
         job = job_class(Fleet.read(spark, empty_folder), str(tmp_path / "out"))
@@ -108,14 +131,23 @@ def test_a_late_retry_joins_two_bursts(deliver):
 
 def test_the_clock_raises_alerts_and_a_late_finish_corrects_them(deliver):
     assert deliver(StalledRuns, (1, "start", 0), (2, "start", 0), (3, "copy", 1800)).isEmpty()
-    assert tuples_of(deliver(StalledRuns, (3, "copy", 1801)), "run_id", "alert") == [(1, "stalled"), (2, "stalled")]
-    assert tuples_of(deliver(StalledRuns, (1, "finish", 1800), (2, "finish", 1801)), "run_id", "alert") == [(2, "slow")]
+    assert tuples_of(deliver(StalledRuns, (3, "copy", 1801)), "run_id", "alert") == [
+        (1, "stalled"),
+        (2, "stalled"),
+    ]
+    assert tuples_of(
+        deliver(StalledRuns, (1, "finish", 1800), (2, "finish", 1801)), "run_id", "alert"
+    ) == [(2, "slow")]
 
 
 def test_a_table_of_many_files_is_streamed_in_place(spark, hostile_folder, tmp_path):
     (tmp_path / "run_log.parquet").mkdir()
     for number in range(6):
-        write_table(tmp_path / f"run_log.parquet/{number}.parquet", "run_log", table_rows(hostile_folder, "run_log")[number::6])
+        write_table(
+            tmp_path / f"run_log.parquet/{number}.parquet",
+            "run_log",
+            table_rows(hostile_folder, "run_log")[number::6],
+        )
     job = RunProgress(Fleet.read(spark, str(tmp_path)), str(tmp_path / "out"))
     result = job.drain(backfill(spark, "run_log", str(tmp_path), str(tmp_path / "batches")))
     assert_same_rows(rows_of(result), sql_rows(hostile_folder, run_log_sql.RUN_PROGRESS_SQL))
