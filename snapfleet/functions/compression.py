@@ -81,9 +81,10 @@ def gunzip_bytes(archive: bytes | None) -> bytes | None:
         return None
 
 
-def _content_digest(archive: bytes | None) -> tuple[int | None, str | None]:
+def digest_archive(chunks: Iterable[bytes | None]) -> tuple[int | None, str | None]:
+    """The length and SHA-1 of an archive's content, or nulls if the archive is not intact."""
     try:
-        digest = Digest.of(gunzip_chunks([archive]))
+        digest = Digest.of(gunzip_chunks(chunks))
     except zlib.error:
         return None, None
     return digest.n_bytes, digest.sha1
@@ -107,5 +108,5 @@ def gunzipped_text(archives: pa.Array) -> pa.Array:
 @F.arrow_udf(StructType().add("raw_size", LongType()).add("sha1", StringType()))
 def content_digest(archives: pa.Array) -> pa.Array:
     """The length and SHA-1 of each archive's content; both null if it is not intact."""
-    digests = [_content_digest(archive) for archive in python_values(archives)]
+    digests = [digest_archive([archive]) for archive in python_values(archives)]
     return pa.array(digests, pa.struct([("raw_size", pa.int64()), ("sha1", pa.string())]))

@@ -19,7 +19,7 @@ from snapfleet.plans.joins import among, lookup, not_among, union
 from snapfleet.plans.tasks import concurrently, in_transfer_tasks, map_rows
 from snapfleet.sources.fleet import SCHEMAS, Fleet, table_location
 from snapfleet.sources.listing import PinnedTables, list_files, modified_at
-from snapfleet.sources.scratch import pin
+from snapfleet.sources.scratch import pin, write_parquet
 from snapfleet.sources.servers import Servers
 from snapfleet.sources.storage import absolute
 from snapfleet.sources.transfers import read_file
@@ -130,4 +130,4 @@ def _list_frozen_files(servers: Servers, fleet: Fleet, tables: DataFrame) -> Dat
 
 def _land(rows: DataFrame, folder: str, name: str) -> None:
     columns = (F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(SCHEMAS[name]))
-    rows.select(*columns).write.parquet(table_location(folder, name))
+    write_parquet(rows.select(*columns), table_location(folder, name))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from snapfleet.functions.names import is_valid_name
 from snapfleet.functions.status import as_failures
-from snapfleet.functions.text import byte_length
 from snapfleet.keys import SNAPSHOT
 from snapfleet.operators.retention import retention_plan
+from snapfleet.operators.verification import object_size
 from snapfleet.plans.joins import among, not_among
 from snapfleet.plans.payloads import narrowed
 from snapfleet.sources.fleet import Fleet
@@ -70,7 +70,7 @@ def _plan(fleet: Fleet, policy: Callable[[Fleet], DataFrame]) -> DataFrame:
     contents = (
         narrowed(with_directory(fleet.repo_objects), doomed, SNAPSHOT)
         .groupBy(*SNAPSHOT)
-        .agg(F.count("*").alias("n_objects"), F.sum(byte_length("payload")).alias("n_bytes"))
+        .agg(F.count("*").alias("n_objects"), F.sum(object_size(fleet.repo_objects)).alias("n_bytes"))
     )
     return doomed.join(contents, SNAPSHOT, "left").fillna(0)
 

@@ -59,13 +59,18 @@ def needed_objects(fleet: Fleet) -> DataFrame:
     )
 
 
+def object_size(objects: DataFrame) -> Column:
+    """The length of an object, from the index if its repository keeps one."""
+    return F.col("gz_size") if "gz_size" in objects.columns else byte_length("payload")
+
+
 def inspected(objects: DataFrame, *columns: Column | str) -> DataFrame:
     """Objects with their `actual_gz_size`, and the `actual_raw_size` and `actual_sha1` inside."""
-    digest = content_digest("payload")
+    digest = F.col("digest") if "digest" in objects.columns else content_digest("payload")
     return objects.select(
         *OBJECT,
         F.lit(True).alias("is_present"),
-        byte_length("payload").alias("actual_gz_size"),
+        object_size(objects).alias("actual_gz_size"),
         digest["raw_size"].alias("actual_raw_size"),
         digest["sha1"].alias("actual_sha1"),
         *columns,
@@ -196,7 +201,7 @@ def orphan_archives(fleet: Fleet) -> DataFrame:
     orphans = fleet.repo_objects.select(
         *OBJECT,
         top_folder("object_path").alias("snapshot_name"),
-        byte_length("payload").alias("n_bytes"),
+        object_size(fleet.repo_objects).alias("n_bytes"),
     )
     # An outer join, since Spark would move an anti join ahead of the projection and shuffle payloads.
     marks = needed.distinct().withColumn("is_needed", F.lit(True))

@@ -7,7 +7,7 @@ from itertools import groupby
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -31,15 +31,27 @@ def map_rows(
     """
 
     def run(arguments: Iterable[tuple]) -> Iterator[tuple[int, tuple]]:
-        if threads == 1:
-            yield from enumerate(action(*each) for each in arguments)
-        else:
-            with ThreadPoolExecutor(threads) as pool:
-                yield from enumerate(pool.map(lambda each: action(*each), arguments))
+        return enumerate(_mapped(lambda each: action(*each), arguments, threads))
 
     return _append_results(rows, run, inputs, outputs)
 
 
+def read_with(reader: Callable[[str], tuple], path: Column, outputs: str, threads: int = 1) -> Column:
+    """What `reader`, which must change nothing, returns for each path, as a struct of `outputs`.
+
+    Unlike `map_rows` this is an expression, so Spark evaluates it only for rows that pass the
+    filters, and not at all if the column goes unused.
+    """
+    fields = StructType.fromDDL(outputs)
+    result_type = to_arrow_type(fields)
+
+    @F.arrow_udf(fields)
+    def read(paths: pa.Array) -> pa.Array:
+        return pa.array(list(_mapped(reader, python_values(paths), threads)), result_type)
+
+    return read(path)
+
+
 def expand_rows(
     rows: DataFrame, action: Callable[..., Iterable[tuple]], inputs: list[str], outputs: str
 ) -> DataFrame:
@@ -137,6 +149,14 @@ def _append_results(rows: DataFrame, run: Callable, inputs: list[str], outputs:
     return rows.mapInArrow(process, schema)
 
 
+def _mapped(function: Callable, values: Iterable, threads: int) -> Iterator:
+    if threads == 1:
+        yield from map(function, values)
+    else:
+        with ThreadPoolExecutor(threads) as pool:
+            yield from pool.map(function, values)
+
+
 def _tuples(batch: pa.RecordBatch, names: list[str]) -> Iterator[tuple]:
     return zip(*(python_values(batch[name]) for name in names))
 

@@ -1,20 +1,30 @@
 """Repositories whose archives are ordinary files, on local or remote storage."""
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfleet.functions.paths import top_folder
 from snapfleet.keys import OBJECT, SNAPSHOT
-from snapfleet.plans.joins import flagged, not_among
-from snapfleet.plans.tasks import in_transfer_tasks, map_rows
-from snapfleet.sources.listing import file_contents, list_files
+from snapfleet.plans.joins import flagged, lookup, not_among
+from snapfleet.plans.tasks import in_transfer_tasks, map_rows, parallelism, read_with
+from snapfleet.sources.listing import list_files
 from snapfleet.sources.repository import Repository, with_directory
 from snapfleet.sources.scratch import pin
 from snapfleet.sources.storage import UNFINISHED_NAME, Storage, absolute, beneath
-from snapfleet.sources.transfers import DESTINATION, EXTRACTED, extract_archive
+from snapfleet.sources.transfers import (
+    DESTINATION,
+    EXTRACTED,
+    WRITTEN,
+    extract_archive,
+    hash_archive,
+    read_file,
+    write_file,
+)
 
 
 def object_file() -> Column:
@@ -29,6 +39,10 @@ class FolderRepository(Repository):
     The tables under `root` only index them.
     """
 
+    schemas = Repository.schemas | {
+        "repo_objects": "server_id bigint, object_path string, modified_at timestamp_ntz, gz_size bigint"
+    }
+
     def __init__(
         self, spark: SparkSession, root: str, archive_root: str | None = None, storage: Storage | None = None
     ) -> None:
@@ -37,13 +51,25 @@ class FolderRepository(Repository):
         self.storage = storage or Storage()
 
     def table(self, name: str) -> DataFrame:
-        """As in `Repository`; a `payload` is fetched only for the rows that come to need it."""
-        rows = super().table(name)
-        return self.with_payloads(rows) if name == "repo_objects" else rows
+        """As in `Repository`. An object's file is opened only for the rows that come to need it.
+
+        Objects also have a `gz_size` and a streamed `digest`, by which archives of any size are
+        measured and verified without loading their `payload`.
+        """
+        if name != "repo_objects":
+            return super().table(name)
+        root, storage = self.archive_root, self.storage
 
-    def with_payloads(self, objects: DataFrame) -> DataFrame:
-        """The objects with the bytes of their file as `payload`; null if it cannot be read."""
-        return objects.withColumn("payload", file_contents(self.archive_root, object_file(), self.storage))
+        def from_file(reader: Callable[..., tuple], outputs: str) -> Column:
+            return read_with(
+                partial(reader, storage, root), object_file(), outputs, storage.threads_for(root)
+            )
+
+        contents = {
+            "payload": from_file(read_file, "payload binary")["payload"],
+            "digest": from_file(hash_archive, "raw_size bigint, sha1 string"),
+        }
+        return super().table(name).repartition(parallelism(self.spark), *OBJECT).withColumns(contents)
 
     def add_archives(
         self, archives: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None = None
@@ -57,22 +83,17 @@ class FolderRepository(Repository):
         """Write gzip `payload`s to their files, without indexing them yet; return the receipts."""
         root, storage = self.archive_root, self.storage
 
-        def put(path: str, payload: bytes) -> tuple[int | None, str | None]:
-            try:
-                return storage.retrying(lambda: storage.write(beneath(root, path), [payload])), None
-            except OSError as error:
-                return None, str(error)
+        def put(path: str, payload: bytes) -> tuple:
+            return write_file(storage, root, path, lambda: [payload])
 
         files = archives.select(*OBJECT, object_file().alias("path"), "payload")
-        receipt = "gz_size bigint, error string"
-        return pin(map_rows(files, put, ["path", "payload"], receipt, storage.threads_for(root)).drop("path"))
+        return pin(map_rows(files, put, ["path", "payload"], WRITTEN, storage.threads_for(root)).drop("path"))
 
     def register(
         self, objects: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None = None
     ) -> None:
-        """Index objects whose files are in place, and open the directories of `snapshots`."""
-        index = objects.select(*OBJECT, F.lit(None).cast("binary").alias("payload"))
-        self._commit_objects(index, snapshots, now, replacing)
+        """Index objects whose files are in place, with their `gz_size`, and open their directories."""
+        self._commit_objects(objects.select(*OBJECT, "gz_size"), snapshots, now, replacing)
 
     def extract(self, files: DataFrame, storage: Storage, threads: int = 1) -> DataFrame:
         """As in `Repository`, but each archive is streamed from its file and none is shuffled."""
@@ -112,3 +133,18 @@ class FolderRepository(Repository):
         is_unfinished = F.col("object_path").rlike(rf"/{UNFINISHED_NAME}\z")
         unneeded = files.where(F.col("is_dropped") | F.col("is_purged") | is_unfinished)
         return super().reclaimable().union(unneeded.select(F.concat_ws("/", "folder", "relative_path")))
+
+    def _copy(
+        self, moves: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None
+    ) -> DataFrame:
+        root, storage = self.archive_root, self.storage
+
+        def copy(source: str, path: str) -> tuple:
+            return write_file(storage, root, path, lambda: storage.chunks(beneath(root, source)))
+
+        sized = lookup(moves, self.store.read("repo_objects"), OBJECT).withColumn("source", object_file())
+        files = pin(sized.withColumn("object_path", F.col("new_path")).withColumn("path", object_file()))
+        dealt = in_transfer_tasks(files, "gz_size", "path")
+        receipts = pin(map_rows(dealt, copy, ["source", "path"], WRITTEN, storage.threads_for(root)))
+        self.register(receipts.where(F.col("error").isNull()), snapshots, now, replacing)
+        return receipts

@@ -5,18 +5,14 @@ that starts with a dot or an underscore.
 """
 
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from snapfleet.plans.tasks import expand_rows, parallelism
 from snapfleet.sources.storage import Storage
-from snapfleet.sources.transfers import read_file
 
 _LISTED = "relative_path string, is_dir boolean, n_bytes bigint, modified_ns bigint"
 
@@ -61,27 +57,6 @@ def modified_at() -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
-def file_contents(root: str, path: Column, storage: Storage) -> Column:
-    """The bytes of the file at `path` under `root`; null if it cannot be read.
-
-    As a plain expression it is evaluated only for rows that pass the filters, and not at all
-    when the column is not used.
-    """
-    threads = storage.threads_for(root)
-
-    def read(relative_path: str) -> bytes | None:
-        return read_file(storage, root, relative_path)[0]
-
-    @F.arrow_udf(BinaryType())
-    def contents(paths: pa.Array) -> pa.Array:
-        if threads == 1:
-            return pa.array([read(each) for each in paths.to_pylist()], pa.binary())
-        with ThreadPoolExecutor(threads) as pool:
-            return pa.array(list(pool.map(read, paths.to_pylist())), pa.binary())
-
-    return contents(path)
-
-
 def _descend(found: DataFrame, storage: Storage, recursive: bool) -> DataFrame:
     """Replace each folder by what it holds; files pass through."""
 

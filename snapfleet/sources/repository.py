@@ -7,6 +7,7 @@ audited, verified and restored by every other part of the library.
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from typing import ClassVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -36,13 +37,6 @@ JOB_ERRORS = (PySparkException, Py4JJavaError, OSError)
 
 _SPARE = {name: f"spare_{name}" for name in MANIFEST_TABLES}
 _BOTH_COPIES = [*_SPARE, *_SPARE.values()]
-_SCHEMAS = {
-    **{name: SCHEMAS[name] for name in REPOSITORY_TABLES},
-    **{spare: SCHEMAS[name] for name, spare in _SPARE.items()},
-    "failures": FAILURE_SCHEMA,
-    "quarantined_manifests": "server_id bigint, snapshot_name string, state string, reason string",
-    "purge_plan": "server_id bigint, snapshot_name string, reason string, n_objects bigint, n_bytes bigint",
-}
 
 
 @dataclass(frozen=True)
@@ -61,9 +55,18 @@ class Repository:
     block for each. Deleting rewrites the packs concerned; see `reclaimable` for the old ones.
     """
 
+    schemas: ClassVar[dict[str, str]] = {
+        **{name: SCHEMAS[name] for name in REPOSITORY_TABLES},
+        **{spare: SCHEMAS[name] for name, spare in _SPARE.items()},
+        "failures": FAILURE_SCHEMA,
+        "quarantined_manifests": "server_id bigint, snapshot_name string, state string, reason string",
+        "purge_plan": """
+            server_id bigint, snapshot_name string, reason string, n_objects bigint, n_bytes bigint""",
+    }
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.store = TableSet(spark, root, _SCHEMAS)
+        self.store = TableSet(spark, root, self.schemas)
 
     @staticmethod
     def clone(spark: SparkSession, folder: str, root: str) -> "Repository":
@@ -110,10 +113,8 @@ class Repository:
         self, moves: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None = None
     ) -> None:
         """Copy each `object_path` in `moves` byte for byte to its `new_path`, or raise `OSError`."""
-        originals = narrowed(self.table("repo_objects"), moves, OBJECT).select(*OBJECT, "payload")
-        copies = lookup(moves.select(*OBJECT, "new_path"), never_broadcast(originals), OBJECT)
-        copies = copies.withColumn("object_path", F.col("new_path"))
-        if lost := self.add_archives(copies, snapshots, now, replacing).dropna(subset="error").first():
+        receipts = self._copy(moves.select(*OBJECT, "new_path"), snapshots, now, replacing)
+        if lost := receipts.dropna(subset="error").first():
             raise OSError(f"{lost.object_path} could not be written: {lost.error}")
 
     def extract(self, files: DataFrame, storage: Storage, threads: int = 1) -> DataFrame:
@@ -167,9 +168,18 @@ class Repository:
         The library removes nothing that an earlier run wrote. Hand this list to the storage's
         own clean-up, while no job is running, to get the space back.
         """
-        parts = [(part,) for name in _SCHEMAS for part in self.store.unused_parts(name)]
+        parts = [(part,) for name in self.schemas for part in self.store.unused_parts(name)]
         return local_rows(self.spark, parts, "path string")
 
+    def _copy(
+        self, moves: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None
+    ) -> DataFrame:
+        originals = narrowed(self.table("repo_objects"), moves, OBJECT).select(*OBJECT, "payload")
+        copies = lookup(moves, never_broadcast(originals), OBJECT)
+        return self.add_archives(
+            copies.withColumn("object_path", F.col("new_path")), snapshots, now, replacing
+        )
+
     def _commit_objects(
         self, objects: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None
     ) -> DataFrame:
@@ -191,7 +201,7 @@ class Repository:
         """The main copy is made from the spare one, which proves that the spare can be read."""
         frames = (manifests.heads, manifests.tables, manifests.files)
         spares = {
-            spare: rows.select(*StructType.fromDDL(_SCHEMAS[spare]).names)
+            spare: rows.select(*StructType.fromDDL(self.schemas[spare]).names)
             for spare, rows in zip(_SPARE.values(), frames)
         }
         staged = self.store.stage_all(spares | others)

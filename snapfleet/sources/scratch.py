@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from snapfleet.sources.storage import absolute, has_scheme
 
 _SETTING = "spark.checkpoint.dir"
+# Parquet otherwise buffers up to 10,000 rows, whatever their size, before it ends a row group.
+_LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
 _default_filesystems: dict[str, str] = {}
 
 
@@ -31,10 +33,16 @@ def pin(rows: DataFrame) -> DataFrame:
 
 def save(rows: DataFrame, folder: str) -> DataFrame:
     """Write the rows to a folder that does not exist yet and read them back."""
-    rows.write.parquet(folder)
+    write_parquet(rows, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def write_parquet(rows: DataFrame, folder: str) -> None:
+    """Write the rows to a folder that does not exist yet."""
+    options = _LARGE_ROWS if "payload" in rows.columns else {}
+    rows.write.options(**options).parquet(folder)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path that Spark and `Storage` read alike: without a scheme, Spark means its default one."""
     if has_scheme(path):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapfleet.plans.tasks import concurrently
-from snapfleet.sources.scratch import qualified
+from snapfleet.sources.scratch import qualified, write_parquet
 from snapfleet.sources.storage import Storage, uri_path
 
 
@@ -66,7 +66,7 @@ class TableSet:
     def stage(self, name: str, rows: DataFrame) -> str:
         """Write rows as a part that no reader sees until it is committed."""
         part = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(part)
+        write_parquet(rows, part)
         return part
 
     def stage_all(self, frames: dict[str, DataFrame]) -> dict[str, str]:

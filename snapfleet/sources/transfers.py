@@ -3,11 +3,12 @@
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 
-from snapfleet.functions.compression import Digest, gunzip_chunks, gzip_chunks
+from snapfleet.functions.compression import Digest, digest_archive, gunzip_chunks, gzip_chunks
 from snapfleet.sources.storage import Storage, beneath
 
 # The columns that the functions below return, for `map_rows`.
 HASHED = "found_size bigint, found_sha1 string"
+WRITTEN = "gz_size bigint, error string"
 ARCHIVED = "raw_size bigint, gz_size bigint, sha1 string, error string"
 EXTRACTED = "verdict string, n_bytes bigint, actual_sha1 string"
 # The columns that tell `extract_archive` where to write and what to expect.
@@ -39,6 +40,22 @@ def hash_file(storage: Storage, root: str, path: str) -> tuple[int | None, str |
     return digest.n_bytes, digest.sha1
 
 
+def hash_archive(storage: Storage, root: str, path: str) -> tuple[int | None, str | None]:
+    """The size and SHA-1 of an archive's content, or nulls if it is unreadable or not intact."""
+    try:
+        return storage.retrying(lambda: digest_archive(storage.chunks(beneath(root, path))))
+    except OSError:
+        return None, None
+
+
+def write_file(storage: Storage, root: str, path: str, content: Callable[[], Iterable[bytes]]) -> tuple:
+    """Write the chunks that `content` opens, anew for each attempt; give the size or the error."""
+    try:
+        return storage.retrying(lambda: storage.write(beneath(root, path), content())), None
+    except OSError as error:
+        return None, str(error)
+
+
 def archive_file(
     storage: Storage, source: str, listed: tuple[int, int], archives: Storage, root: str, path: str
 ) -> tuple:

@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         # A zone with a half-hour offset and a clock change in March shows up any reliance on UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = session_builder("tests").master("local[*]").config(map=settings).getOrCreate()
+    session = session_builder("tests").master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(folder / "checkpoints"))

@@ -3,9 +3,11 @@
 import gzip
 import uuid
 from dataclasses import dataclass, field
+from datetime import timedelta
 
 import pytest
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from snapfleet import Fleet, FolderRepository, Storage
@@ -13,7 +15,9 @@ from snapfleet.jobs.adopt import adopt_folders
 from snapfleet.jobs.backup import take_backups, uniform_requests
 from snapfleet.jobs.manifest_export import export_manifests
 from snapfleet.jobs.purge import purge
+from snapfleet.jobs.repair import repair_archives
 from snapfleet.jobs.restore import Target, restore
+from snapfleet.jobs.synthetic import synthesize_fulls
 from snapfleet.operators.retention import retention_plan
 from snapfleet.operators.verification import verify_checksums
 from snapfleet.sources.storage import beneath, uri_path
@@ -66,6 +70,35 @@ def test_a_backup_and_restore_through_a_store_that_drops_transfers(spark, tmp_pa
     assert files_under(tmp_path / "target/servers/1/srv/db/data/shop/t/detached") == FILES
 
 
+@dataclass(frozen=True)
+class FatalStorage(Storage):
+    """Ends the first attempt of every task just after it has written a file, as a lost executor would."""
+
+    def write(self, uri, chunks):
+        size = super().write(uri, chunks)
+        if TaskContext.get().attemptNumber() == 0:
+            raise MemoryError("made-up loss of an executor")
+        return size
+
+
+def test_lost_tasks_are_repeated_without_harm(spark, tmp_path):
+    repository = FolderRepository(spark, str(tmp_path / "repository"), storage=FatalStorage())
+    folder = write_fleet(tmp_path / "fleet", **server_with(1, {"t": FILES}))
+    for day, backup_type in enumerate(["full", "incr"]):
+        fleet = Fleet.read(spark, folder, NOW + timedelta(days=day))
+        take_backups(fleet, repository, uniform_requests(fleet, backup_type))
+    assert synthesize_fulls(repository.as_fleet(NOW + timedelta(days=2)), repository).count() == len(FILES)
+    assert repository.archive_files().count() == repository.table("repo_objects").count() == 2 * len(
+        FILES
+    ) + 3
+
+    Storage().write(f"{repository.archive_root}/1/20250403_000000F/shop/t/p/data.bin.gz", [b"made-up damage"])
+    assert tuples_of(repair_archives(fleet, repository), "verdict", "action") == [("corrupt", "repair")]
+    run = restore(fleet, Target(str(tmp_path / "target"), storage=FatalStorage()), repository)
+    assert tuples_of(run.tables, "snapshot_name", "outcome") == [("20250403_000000F", "restored")]
+    assert files_under(tmp_path / "target/servers/1/srv/db/data/shop/t/detached") == FILES
+
+
 def test_folders_with_json_manifests_can_be_adopted(spark, tmp_path):
     archives = tmp_path / "archives"
     fleet = Fleet.read(
