@@ -117,24 +117,18 @@ def in_picked_partitions(fleet: Fleet, files: DataFrame) -> DataFrame:
     return picked.where(F.col("is_picked") | ~has_letter("P")).select(*files.columns)
 
 
-def take_backups(
-    fleet: Fleet, repository: Repository, requests: DataFrame, unusable: DataFrame | None = None
-) -> BackupRun:
+def take_backups(fleet: Fleet, repository: Repository, requests: DataFrame) -> BackupRun:
     """Back up the servers in `requests`, each under its `snapshot_name`, into the repository.
 
     The name's letter is the type: a full stores every file, a differential reuses files of the
     newest full, an incremental those of the whole chain, and a partition backup takes the
-    matching partitions of one table. Nothing is reused from the snapshots in `unusable`.
+    matching partitions of one table. Nothing is reused from a snapshot that a purge is deleting.
     A snapshot that is already committed is left as it is. No server's trouble stops another.
     `fleet.frozen_files` must be read from Parquet, so that both passes see the same rows.
     """
     clock = RunClock(fleet.now)
-    fleet = history = repository.behind(fleet)
-    if unusable is not None:
-        history = fleet.replace(
-            manifest_heads=not_among(fleet.manifest_heads, unusable, SNAPSHOT),
-            repo_entries=not_among(with_directory(fleet.repo_entries), unusable, SNAPSHOT),
-        )
+    fleet = repository.behind(fleet)
+    history = repository.without_doomed(fleet)
     tables, outcomes = concurrently(
         fleet.spark,
         lambda: pin(describe_tables(fleet, requests)),
@@ -257,7 +251,7 @@ def _check_leftovers(fleet: Fleet, snapshots: DataFrame, needed: DataFrame) -> D
 
 def _compressed(fleet: Fleet, needed: DataFrame) -> DataFrame:
     """The second pass: the `payload` of each needed archive."""
-    files = rows_at(fleet.frozen_files, needed.dropna(subset="address"), label="snapshot_name")
+    files = rows_at(fleet.frozen_files, needed.dropna(subset="address"), "snapshot_name")
     files = named_files(files).withColumns(table_folders()).withColumn("object_path", archive_path())
     definitions = needed.dropna(subset="ddl").withColumn("payload", F.col("ddl").cast("binary"))
     contents = union(*(each.select(*OBJECT, "payload") for each in (files, definitions)))

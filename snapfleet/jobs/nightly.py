@@ -19,9 +19,8 @@ def purge_then_back_up(fleet: Fleet, repository: Repository) -> DataFrame:
     that was meant to go.
     """
     purged = purge(fleet, repository, dry_run=False)
-    unusable = None if purged.is_complete else purged.plan
-    backups = take_backups(fleet, repository, configured_requests(fleet), unusable)
-    deleted = purged.plan.groupBy(*SERVER).agg(F.count("*").alias("n_deleted"))
+    backups = take_backups(fleet, repository, configured_requests(fleet))
+    deleted = purged.groupBy(*SERVER).agg(F.count("*").alias("n_deleted"))
     sizes = backups.files().groupBy(*SERVER).agg(*counter_sums())
     return (
         backups.outcomes.join(deleted, SERVER, "left")

@@ -1,7 +1,6 @@
 """Carrying out retention."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,39 +17,30 @@ from snapfleet.sources.repository import JOB_ERRORS, Repository, with_directory
 from snapfleet.sources.scratch import pin
 
 
-@dataclass(frozen=True)
-class PurgeRun:
-    """The `plan` of snapshots to delete, with `reason`, `n_objects` and `n_bytes`.
-
-    Unless `is_complete`, some of them remain, and the repository's failures say which and why.
-    """
-
-    plan: DataFrame
-    is_complete: bool
-
-
 def purge(
     fleet: Fleet,
     repository: Repository,
     dry_run: bool = True,
     policy: Callable[[Fleet], DataFrame] = retention_plan,
-) -> PurgeRun:
+) -> DataFrame:
     """Delete the snapshots to which `policy` gives the action `delete`; by default, only plan.
 
     The plan is committed before anything is deleted. Half a purge makes sound snapshots look
     broken, so a restart, or a rerun for the same `fleet.now`, carries out the saved plan instead
     of making a new one. Manifests go before objects, so that no snapshot is ever listed as
-    restorable while its archives vanish.
+    restorable while its archives vanish. What cannot be deleted goes to the repository's failures.
+
+    Returns the plan: each snapshot with its `reason`, `n_objects` and `n_bytes`.
     """
     fleet = repository.behind(fleet)
     store, planned_at = repository.store, fleet.now.isoformat()
-    has_plan = store.note("purge_is_open") or store.note("purge_planned_at") == planned_at
+    has_plan = store.note("purge") == "running" or store.note("purge_planned_at") == planned_at
     if dry_run:
-        return PurgeRun(store.read("purge_plan") if has_plan else _plan(fleet, policy), False)
+        return store.read("purge_plan") if has_plan else _plan(fleet, policy)
     if not has_plan:
         store.commit(
             replace={"purge_plan": [store.stage("purge_plan", _plan(fleet, policy))]},
-            notes={"purge_planned_at": planned_at, "purge_is_open": True},
+            notes={"purge_planned_at": planned_at, "purge": "running"},
         )
     plan = store.read("purge_plan")
     try:
@@ -60,8 +50,8 @@ def purge(
     if errors:
         reason = str(errors[0]).partition("\n\tat ")[0]
         repository.add_failures(as_failures(remaining, "purge", "file", f"not deleted: {reason}"))
-    store.commit(notes={"purge_is_open": False})
-    return PurgeRun(plan, not errors)
+    store.commit(notes={"purge": "failed" if errors else "complete"})
+    return plan
 
 
 def _plan(fleet: Fleet, policy: Callable[[Fleet], DataFrame]) -> DataFrame:

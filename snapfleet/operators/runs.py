@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapfleet.functions.names import is_valid_name
 from snapfleet.functions.status import exit_status, failure_bit
+from snapfleet.functions.text import first_that_applies
 from snapfleet.functions.times import epoch_seconds, hour_start
-from snapfleet.keys import RUN, SERVER
-from snapfleet.operators.snapshots import timed_snapshots
+from snapfleet.keys import RUN, SERVER, SNAPSHOT
+from snapfleet.operators.snapshots import is_backed_up, manifest_states, readable_snapshots, timed_snapshots
 from snapfleet.plans.intervals import overlapping_pairs
-from snapfleet.plans.joins import lookup
+from snapfleet.plans.joins import lookup, union
 from snapfleet.plans.ordered import with_running_sums
 from snapfleet.sources.fleet import Fleet
+from snapfleet.sources.scratch import pin
 
 
 def is_event(kind: str) -> Column:
@@ -85,6 +88,40 @@ def failure_streaks(fleet: Fleet) -> DataFrame:
     )
 
 
+def run_reconciliation(fleet: Fleet) -> DataFrame:
+    """Snapshots on which the log and the repository disagree; monitoring that trusts one is wrong.
+
+    The `problem` is `unlogged` for a readable snapshot without any backup event, `unfinished` if
+    its log has no finish, and `silent_failure` if it has bad tables and no failure was logged.
+    A backup that finished without a failure and is not readable is `lost`, unless it is older
+    than all that the repository still has, as it would be after retention.
+    """
+    is_backup = (F.col("job_mode") == "backup") & is_valid_name()
+    facts = union(
+        fleet.run_log.where(is_backup).select(*SNAPSHOT, "event_kind"),
+        readable_snapshots(fleet).select(*SNAPSHOT, F.lit(True).alias("readable")),
+        fleet.manifest_tables.where(~is_backed_up()).select(*SNAPSHOT, "table_name"),
+    )
+    snapshots = facts.groupBy(*SNAPSHOT).agg(
+        (F.count("readable") > 0).alias("readable"),
+        (F.count("event_kind") > 0).alias("logged"),
+        (F.count_if(is_event("finish")) > 0).alias("finished"),
+        (F.count_if(is_event("failure")) > 0).alias("failed"),
+        F.count("table_name").alias("n_bad_tables"),
+    )
+    oldest = manifest_states(fleet).groupBy(*SERVER).agg(F.min("snapshot_name").alias("oldest_name"))
+    is_expired = F.coalesce(F.col("snapshot_name") < F.col("oldest_name"), F.lit(False))
+    readable, succeeded = F.col("readable"), F.col("finished") & ~F.col("failed")
+    problem = first_that_applies(
+        unlogged=readable & ~F.col("logged"),
+        unfinished=readable & ~F.col("finished"),
+        silent_failure=readable & succeeded & (F.col("n_bad_tables") > 0),
+        lost=~readable & succeeded & ~is_expired,
+    )
+    checked = lookup(snapshots, oldest, SERVER, "left").withColumn("problem", problem)
+    return checked.dropna(subset="problem").select(*SNAPSHOT, "problem", "n_bad_tables")
+
+
 def overlapping_backups(fleet: Fleet) -> DataFrame:
     """Pairs of backups that wrote to one repository at the same time, which nothing locks against."""
     span = F.struct(
@@ -92,7 +129,7 @@ def overlapping_backups(fleet: Fleet) -> DataFrame:
         epoch_seconds(F.col("stopped_at")).alias("stop"),
         F.col("snapshot_name").alias("name"),
     )
-    pairs = overlapping_pairs(backup_spans(fleet).select(*SERVER, span.alias("span")), SERVER)
+    pairs = overlapping_pairs(pin(backup_spans(fleet).select(*SERVER, span.alias("span"))), SERVER)
     return pairs.select(
         *SERVER,
         F.least("earlier.name", "later.name").alias("first_name"),

@@ -1,6 +1,6 @@
 """The queries of `runs` in DuckDB's SQL."""
 
-from snapfleet.operators.snapshots_sql import READABLE
+from snapfleet.operators.snapshots_sql import READABLE, SNAPSHOT, valid
 
 _SPANS = f"""(
     SELECT server_id, snapshot_name, started_at, stopped_at, coalesce(backend, 'unknown') AS backend
@@ -33,6 +33,28 @@ SELECT server_id, first(run_id ORDER BY began, run_id) AS first_run_id, count(*)
 FROM stretches WHERE failed GROUP BY server_id, stretch HAVING count(*) > 1
 """
 
+RUN_RECONCILIATION_SQL = f"""
+WITH logged AS (
+    SELECT {SNAPSHOT}, bool_or(event_kind = 'finish') AS finished, bool_or(event_kind = 'failure') AS failed
+    FROM run_log WHERE job_mode = 'backup' AND {valid("snapshot_name")} GROUP BY ALL
+), bad AS (
+    SELECT {SNAPSHOT}, count(*) AS n FROM manifest_tables WHERE backup_status <> 'OK' GROUP BY ALL
+), oldest AS (
+    SELECT server_id, min(snapshot_name) AS oldest_name FROM manifest_heads
+    WHERE {valid("snapshot_name")} GROUP BY ALL
+)
+SELECT {SNAPSHOT}, CASE
+    WHEN letter IS NULL THEN CASE
+        WHEN finished AND NOT failed AND snapshot_name >= coalesce(oldest_name, '') THEN 'lost' END
+    WHEN finished IS NULL THEN 'unlogged'
+    WHEN NOT finished THEN 'unfinished'
+    WHEN n > 0 AND NOT failed THEN 'silent_failure' END AS problem,
+    coalesce(n, 0) AS n_bad_tables
+FROM logged FULL JOIN {READABLE} USING ({SNAPSHOT})
+LEFT JOIN bad USING ({SNAPSHOT}) LEFT JOIN oldest USING (server_id)
+WHERE problem IS NOT NULL
+"""
+
 OVERLAPPING_BACKUPS_SQL = f"""
 SELECT a.server_id, a.snapshot_name AS first_name, b.snapshot_name AS second_name,
        date_diff('second', greatest(a.started_at, b.started_at), least(a.stopped_at, b.stopped_at))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfleet.plans.joins import lookup
+from snapfleet.plans.joins import block_join, lookup
 
 
 def overlapping_pairs(spans: DataFrame, keys: list[str]) -> DataFrame:
@@ -34,5 +34,5 @@ def overlapping_pairs(spans: DataFrame, keys: list[str]) -> DataFrame:
         .select(*keys, "level", cell(start).alias("cell"), F.col("span").alias("later"))
     )
     overlaps = (F.col("earlier") < F.col("later")) & (F.col("later.start") < F.col("earlier.stop"))
-    pairs = starts.join(filed, [*keys, "level", "cell"]).where(overlaps)
+    pairs = block_join(starts, filed, [*keys, "level", "cell"]).where(overlaps)
     return pairs.select(*keys, "earlier", "later")

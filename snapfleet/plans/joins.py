@@ -5,6 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapfleet.plans.tasks import shuffle_width
+
+# A task of `block_join` pairs up about this many rows of one key from each side at a time.
+BLOCK_ROWS = 500
+
 
 def lookup(rows: DataFrame, side: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join many `rows` per key to a `side` with few, however many rows share one key.
@@ -36,6 +41,31 @@ def flagged(rows: DataFrame, keys: list[str], **sides: DataFrame) -> DataFrame:
     return lookup(rows, marks, keys, "left").fillna(False, list(sides))
 
 
+def block_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join for keys that may have many rows on both sides.
+
+    Adaptive execution goes by a task's input and cannot see that its output will be huge. So
+    each side of a key is cut into slices, and every pair of slices is joined on its own.
+    """
+    sides = {"_left": left, "_right": right}
+    marks = union(*(rows.select(*keys, F.lit(True).alias(side)) for side, rows in sides.items()))
+    n_slices = marks.groupBy(*keys).agg(*(F.ceil(F.count(side) / BLOCK_ROWS).alias(side) for side in sides))
+    n_slices = n_slices.where(F.least(*sides) > 0)
+
+    def in_blocks(own: str, other: str) -> DataFrame:
+        return (
+            lookup(sides[own], n_slices, keys)
+            .withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .withColumn("_block", F.struct(*keys, *sides))
+            .drop(*sides)
+            .repartition(shuffle_width(left.sparkSession), "_block")
+        )
+
+    right_blocks = never_broadcast(in_blocks("_right", "_left").drop(*keys))
+    return in_blocks("_left", "_right").join(right_blocks, "_block").drop("_block")
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark one side of a file-to-file join.
 

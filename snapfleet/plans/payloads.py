@@ -57,8 +57,8 @@ def with_address(table: DataFrame) -> DataFrame:
     return table.withColumn("address", address)
 
 
-def rows_at(table: DataFrame, chosen: DataFrame, label: str) -> DataFrame:
-    """Exactly the rows of a Parquet table whose address is in `chosen`, with their `label`.
+def rows_at(table: DataFrame, chosen: DataFrame, *labels: str) -> DataFrame:
+    """Exactly the rows of a Parquet table whose address is in `chosen`, with its `labels`.
 
     This lets a job choose rows by their light columns and come back for the heavy ones. The
     choice is packed 64 rows to the word, so it can be broadcast for tables of about a hundred
@@ -66,7 +66,7 @@ def rows_at(table: DataFrame, chosen: DataFrame, label: str) -> DataFrame:
     """
     block = F.struct(F.col("address.file"), F.shiftright("address.row", 6).alias("word"))
     bit = _bit(F.col("address.row"))
-    words = chosen.groupBy(block.alias("_block"), label).agg(F.bit_or(bit).alias("_bits"))
+    words = chosen.groupBy(block.alias("_block"), *labels).agg(F.bit_or(bit).alias("_bits"))
     words_per_file = dict(words.groupBy("_block.file").count().collect())
     is_small = sum(words_per_file.values()) <= MAX_BROADCAST_WORDS
     words = F.broadcast(words) if is_small else never_broadcast(words)

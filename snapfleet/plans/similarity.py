@@ -8,12 +8,9 @@ Duplicate Detection" (2008). Equal sets are merged first and take part only once
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapfleet.plans.joins import among, lookup, union
+from snapfleet.plans.joins import among, block_join, lookup, union
 from snapfleet.sources.scratch import pin
 
-# When pairs are listed, each task gets about this many of the owners of one set.
-OWNERS_PER_SLICE = 1000
-
 
 def similar_sets(memberships: DataFrame, threshold: float) -> DataFrame:
     """All pairs with `owner` < `other_owner` and a Jaccard `similarity` of `threshold` or more.
@@ -33,7 +30,7 @@ def similar_sets(memberships: DataFrame, threshold: float) -> DataFrame:
     alike = sets.where(F.col("n_owners") > 1).select(
         "set_id", F.col("set_id").alias("other_id"), F.lit(1.0).alias("similarity")
     )
-    return _owner_pairs(union(scored.where(F.col("similarity") >= threshold), alike), sets, owners)
+    return _owner_pairs(union(scored.where(F.col("similarity") >= threshold), alike), owners)
 
 
 def _fingerprints(memberships: DataFrame) -> DataFrame:
@@ -53,7 +50,7 @@ def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("frequency"), F.desc("hash_byte"))
     tiers = shared.groupBy(*tier).count()
     tiers = tiers.select(*tier, F.sum("count").over(commonest_first).alias("n_from_here"))
-    ranked = lookup(shared, tiers, tier)
+    ranked = pin(lookup(shared, tiers, tier))
 
     def can_share(part: float) -> Column:
         return F.col("n_from_here") >= part * F.col("size") - 1e-6
@@ -66,7 +63,7 @@ def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
         F.col("other_size").alias("size"), F.col("other_id").alias("set_id")
     )
     return (
-        lookup(larger, smaller.select("element", "set_id", "size"), ["element"])
+        block_join(larger, smaller.select("element", "set_id", "size"), ["element"])
         .where(in_order & (F.col("size") / F.col("other_size") >= threshold))
         .select("set_id", "other_id", "other_size")
         .distinct()
@@ -85,26 +82,18 @@ def _scored(candidates: DataFrame, shared: DataFrame) -> DataFrame:
     )
 
 
-def _owner_pairs(set_pairs: DataFrame, sets: DataFrame, owners: DataFrame) -> DataFrame:
-    """Spell out pairs of sets as pairs of owners, cutting a set with many owners into slices."""
-    n_slices = F.ceil(F.col("n_owners") / OWNERS_PER_SLICE)
-    slices = sets.select("set_id", n_slices.alias("n_slices"))
-    sliced_owners = lookup(owners, slices, ["set_id"]).select(
-        "set_id", F.pmod(F.xxhash64("owner"), "n_slices").alias("slice"), "owner"
-    )
-    as_other = {"set_id": "other_id", "slice": "other_slice", "owner": "other_owner"}
-    every_slice = slices.select(
-        "set_id", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice")
-    )
-    pairs = (
-        set_pairs.join(every_slice, "set_id")
-        .join(every_slice.withColumnsRenamed(as_other), "other_id")
-        .join(sliced_owners.hint("merge"), ["set_id", "slice"])
-        .join(sliced_owners.withColumnsRenamed(as_other).hint("merge"), ["other_id", "other_slice"])
-        .where((F.col("set_id") != F.col("other_id")) | (F.col("owner") < F.col("other_owner")))
-    )
-    return pairs.select(
-        F.least("owner", "other_owner").alias("owner"),
-        F.greatest("owner", "other_owner").alias("other_owner"),
-        "similarity",
+def _owner_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
+    """Spell out pairs of sets as the pairs of their owners."""
+    set_pairs, owners = pin(set_pairs), owners.select("set_id", "owner")
+    ours = lookup(set_pairs, owners, ["set_id"])
+    theirs = lookup(set_pairs.drop("similarity"), owners.toDF("other_id", "other_owner"), ["other_id"])
+    is_once = (F.col("set_id") != F.col("other_id")) | (F.col("owner") < F.col("other_owner"))
+    return (
+        block_join(ours, theirs, ["set_id", "other_id"])
+        .where(is_once)
+        .select(
+            F.least("owner", "other_owner").alias("owner"),
+            F.greatest("owner", "other_owner").alias("other_owner"),
+            "similarity",
+        )
     )

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 # The bytes that one transfer task should move, and what opening a file costs in those terms.
-TASK_BYTES = 512 << 20
+TASK_BYTES = 256 << 20
 FILE_COST_BYTES = 32 << 10
 
 _BATCH_ROWS = 10_000
@@ -115,6 +115,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many tasks a shuffle has before adaptive execution merges those with little input."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -11,9 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfleet.functions.paths import directory_of
-from snapfleet.jobs import backup, dispatch, extract, nightly, purge, repair, report, restore, synthetic
+from snapfleet.jobs import (
+    archive,
+    backup,
+    dispatch,
+    extract,
+    nightly,
+    purge,
+    repair,
+    report,
+    restore,
+    synthetic,
+)
 from snapfleet.jobs.manifest_export import export_manifests
 from snapfleet.jobs.manifest_import import import_manifests
+from snapfleet.jobs.manifest_write import write_manifests
 from snapfleet.keys import DIRECTORY, ENTRY, FILE, SNAPSHOT, TABLE
 from snapfleet.models import archive_size, churn, duration, failure_risk, growth
 from snapfleet.operators import (
@@ -151,7 +163,12 @@ def snapshot_purge(
     spark: SparkSession, folder: str, output: str | None = None, now: datetime = AS_OF, dry_run: bool = False
 ) -> DataFrame:
     """Delete the expired, broken and manifest-less snapshots, and report what that frees."""
-    return purge.purge(Fleet.read(spark, folder, now), _writable_copy(spark, folder, output), dry_run).plan
+    return purge.purge(Fleet.read(spark, folder, now), _writable_copy(spark, folder, output), dry_run)
+
+
+def archive_write(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Gzip every readable frozen file, with its sizes and checksum from the same pass."""
+    return archive.archive_to_table(Fleet.read(spark, folder).frozen_files, _output(spark, output))
 
 
 def archive_extract(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -171,6 +188,11 @@ def manifest_import(spark: SparkSession, folder: str, output: str | None = None)
     return import_manifests(Fleet.read(spark, folder).legacy_manifests, _writable_copy(spark, folder, output))
 
 
+def manifest_write(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the flat manifests to a new repository, sorted and without repeats or leftovers."""
+    return write_manifests(Fleet.read(spark, folder), _new_repository(spark, output))
+
+
 def manifest_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write each readable snapshot's manifest as a JSON tree, with counters at every level."""
     return export_manifests(Fleet.read(spark, folder), _output(spark, output))
@@ -482,6 +504,11 @@ def failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
     return runs.failure_streaks(Fleet.read(spark, folder))
 
 
+def run_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The backups about which the run log and the repository tell different stories."""
+    return runs.run_reconciliation(Fleet.read(spark, folder))
+
+
 def overlapping_backups(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of backups that wrote to one repository at the same time."""
     return runs.overlapping_backups(Fleet.read(spark, folder))

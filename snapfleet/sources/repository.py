@@ -97,6 +97,16 @@ class Repository:
         """This repository alone, for the queries that need no servers."""
         return Fleet(self.spark, self.table, now)
 
+    def without_doomed(self, fleet: Fleet) -> Fleet:
+        """The fleet less the snapshots that a stopped or failed purge has yet to delete."""
+        if self.store.note("purge", "complete") == "complete":
+            return fleet
+        doomed = self.table("purge_plan")
+        return fleet.replace(
+            manifest_heads=not_among(fleet.manifest_heads, doomed, SNAPSHOT),
+            repo_entries=not_among(with_directory(fleet.repo_entries), doomed, SNAPSHOT),
+        )
+
     def add_archives(
         self, archives: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None = None
     ) -> DataFrame:

@@ -49,6 +49,10 @@ class _Target:
     def depth(self) -> int:
         return max((prefix.count("=") for prefix in self.folders), default=0)
 
+    def attach(self) -> None:
+        self.table.add_partitions(self.new)
+        self.table.spark.catalog.refreshTable(self.table.name)
+
 
 def restore_into_catalog(
     repository: FolderRepository,
@@ -66,50 +70,22 @@ def restore_into_catalog(
     partitions attached. Existing rows are never replaced, and a file that is already there with
     the same name and bytes is not added again, so a stopped restore can be repeated with `append`.
     """
-    spark, storage = repository.spark, Storage()
+    spark = repository.spark
     snapshot = _one_snapshot(repository.as_fleet(), server_id, snapshot_name)
-    definitions = archived_definitions(snapshot, snapshot.manifest_tables).select(*COPY, "ddl", "verdict")
-    obstacle = first_that_applies(skipped=~is_backed_up(), bad_definition=F.col("verdict") != "ok")
-    tables = snapshot.manifest_tables.join(definitions, COPY, "left")
-    # Catalog statements cannot run in tasks, so this list, one row per table, is collected.
-    tables = tables.select(*COPY, obstacle.alias("obstacle"), "ddl", "partition_labels").collect()
-    tables = [row for row in tables if rename(row.db_name, row.table_name)]
+    tables = [row for row in _stored_tables(snapshot) if rename(row.db_name, row.table_name)]
 
     def prepare(row: Row) -> _Target:
         table = CatalogTable(spark, *rename(row.db_name, row.table_name))
         table.create_if_absent(row.ddl, database_location)
         if not append and not spark.table(table.name).isEmpty():
             raise TargetNotEmpty(f"{table.name} has rows; pass append=True to add to them")
-        return _target((row.server_id, row.db_name, row.table_name), table, row.partition_labels, storage)
+        return _target((row.server_id, row.db_name, row.table_name), table, row.partition_labels)
 
     targets = concurrently(spark, *(partial(prepare, row) for row in tables if row.obstacle is None))
-    with ExitStack() as cleanup:
-        staging = [
-            (*each.key, each.depth, cleanup.enter_context(storage.staging_folder(each.location)))
-            for each in targets
-        ]
-        staged = _stage(repository, snapshot, local_rows(spark, staging, _STAGING), targets, storage)
-        _move_in(not_among(staged, staged.where(F.col("verdict") != "ok"), TABLE), storage)
-
-    totals = staged.groupBy(*TABLE).agg(
-        F.bool_or(F.col("verdict") != "ok").alias("is_damaged"),
-        F.count("*").alias("n_files"),
-        F.sum("n_bytes").alias("n_bytes"),
-    )
+    totals = _place_files(repository, snapshot, targets)
     damaged = {tuple(row) for row in totals.where("is_damaged").select(*TABLE).collect()}
-    for target in targets:
-        if target.key not in damaged:
-            target.table.add_partitions(target.new)
-            spark.catalog.refreshTable(target.table.name)
-
-    schema = "server_id bigint, snapshot_name string, db_name string, table_name string, obstacle string"
-    outcome = F.coalesce("obstacle", first_that_applies("restored", bad_files=F.col("is_damaged")))
-    counts = (
-        F.zeroifnull(F.when(outcome == "restored", F.col(each))).alias(each)
-        for each in ("n_files", "n_bytes")
-    )
-    considered = local_rows(spark, [row[:5] for row in tables], schema)
-    return considered.join(totals, TABLE, "left").select(*COPY, outcome.alias("outcome"), *counts)
+    concurrently(spark, *(target.attach for target in targets if target.key not in damaged))
+    return _outcomes(tables, totals)
 
 
 def _one_snapshot(history: Fleet, server_id: int, name: str | None) -> Fleet:
@@ -129,7 +105,15 @@ def _one_snapshot(history: Fleet, server_id: int, name: str | None) -> Fleet:
     )
 
 
-def _target(key: tuple, table: CatalogTable, partitions: list[str], storage: Storage) -> _Target:
+def _stored_tables(snapshot: Fleet) -> list[Row]:
+    """One row per table, collected because catalog statements cannot run in tasks."""
+    definitions = archived_definitions(snapshot, snapshot.manifest_tables).select(*COPY, "ddl", "verdict")
+    obstacle = first_that_applies(skipped=~is_backed_up(), bad_definition=F.col("verdict") != "ok")
+    tables = snapshot.manifest_tables.join(definitions, COPY, "left")
+    return tables.select(*COPY, obstacle.alias("obstacle"), "ddl", "partition_labels").collect()
+
+
+def _target(key: tuple, table: CatalogTable, partitions: list[str]) -> _Target:
     location = table.location()
     if not table.is_partitioned():
         return _Target(key, table, location, existing={"": location}, new={})
@@ -138,18 +122,30 @@ def _target(key: tuple, table: CatalogTable, partitions: list[str], storage: Sto
     def fresh_folder(partition: str) -> str:
         """Files that a dropped partition left in the usual folder must not come back with it."""
         usual = beneath(location, partition)
-        return f"{usual}-{uuid.uuid4().hex}" if storage.children(usual) else usual
+        return f"{usual}-{uuid.uuid4().hex}" if Storage().children(usual) else usual
 
     new = {each: fresh_folder(each) for each in partitions if each not in existing}
     return _Target(key, table, location, existing, new)
 
 
+def _place_files(repository: FolderRepository, snapshot: Fleet, targets: list[_Target]) -> DataFrame:
+    """Stage all files, move in those of the sound tables, and return the totals per table."""
+    with ExitStack() as cleanup:
+        staging = [
+            (*each.key, each.depth, cleanup.enter_context(Storage().staging_folder(each.location)))
+            for each in targets
+        ]
+        staged = _stage(repository, snapshot, local_rows(repository.spark, staging, _STAGING), targets)
+        _move_in(not_among(staged, staged.where(F.col("verdict") != "ok"), TABLE), Storage())
+    return staged.groupBy(*TABLE).agg(
+        F.bool_or(F.col("verdict") != "ok").alias("is_damaged"),
+        F.count("*").alias("n_files"),
+        F.sum("n_bytes").alias("n_bytes"),
+    )
+
+
 def _stage(
-    repository: FolderRepository,
-    snapshot: Fleet,
-    staging: DataFrame,
-    targets: list[_Target],
-    storage: Storage,
+    repository: FolderRepository, snapshot: Fleet, staging: DataFrame, targets: list[_Target]
 ) -> DataFrame:
     """Gunzip and verify the targets' files, each from whichever snapshot holds it."""
     folders = [(*target.key, *each) for target in targets for each in target.folders.items()]
@@ -158,7 +154,7 @@ def _stage(
     files = files.withColumns({"prefix": prefix, "path": F.col("file_name")})
     files = pin(lookup(files, local_rows(repository.spark, folders, _FOLDERS), [*TABLE, "prefix"], "left"))
     verdict = F.when(F.col("folder").isNull(), "failed: no such partition").otherwise(F.col("verdict"))
-    return pin(repository.extract(files, storage).withColumn("verdict", verdict))
+    return pin(repository.extract(files, Storage()).withColumn("verdict", verdict))
 
 
 def _move_in(staged: DataFrame, storage: Storage) -> None:
@@ -177,3 +173,17 @@ def _move_in(staged: DataFrame, storage: Storage) -> None:
     inputs = ["root", "file_name", "prefix", "folder", "sha1"]
     moves = map_rows(staged.repartition(parallelism(staged.sparkSession)), move, inputs, "moved_to string")
     moves.write.format("noop").mode("append").save()
+
+
+def _outcomes(tables: list[Row], totals: DataFrame) -> DataFrame:
+    obstacles = local_rows(
+        totals.sparkSession,
+        [tuple(row[name] for name in [*COPY, "obstacle"]) for row in tables],
+        "server_id bigint, snapshot_name string, db_name string, table_name string, obstacle string",
+    )
+    outcome = F.coalesce("obstacle", first_that_applies("restored", bad_files=F.col("is_damaged")))
+    counts = (
+        F.zeroifnull(F.when(outcome == "restored", F.col(each))).alias(each)
+        for each in ("n_files", "n_bytes")
+    )
+    return obstacles.join(totals, TABLE, "left").select(*COPY, outcome.alias("outcome"), *counts)

@@ -85,7 +85,7 @@ def take_snapshots(repository: FolderRepository, pinned: PinnedTables, now: date
     table for a partition snapshot. That is recorded as a failure, and the distinct reasons are
     returned. A snapshot that is already committed stays as it is.
     """
-    clock, history = RunClock(now), repository.as_fleet(now)
+    clock, history = RunClock(now), repository.without_doomed(repository.as_fleet(now))
     requests = pin(_open_requests(history, pinned.tables))
     is_accepted = F.col("refusal").isNull()
     refusals = as_failures(requests.where(~is_accepted), "backup", "run", F.col("refusal"))

@@ -1,12 +1,14 @@
 """The Spark session and the fleets that the tests run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from snapfleet.session import session_builder
 from tests.fleets import hostile_fleet, write_fleet
+from tests.helpers import rows_of
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +50,26 @@ def empty_folder(tmp_path_factory):
 @pytest.fixture(scope="session", params=["hostile", "sample"])
 def folder(request):
     return request.getfixturevalue(f"{request.param}_folder")
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """The rows of a `query` on a folder.
+
+    On small tables a query leaves most cores idle, so the first call for a folder also starts
+    the queries of the module's other selected tests.
+    """
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests if "query" in test.fixturenames)
+    pool, running = ThreadPoolExecutor(4), {}
+
+    def run(query, folder):
+        return rows_of(query(spark, folder))
+
+    def result(query, folder):
+        if folder not in running:
+            running[folder] = {each: pool.submit(run, each, folder) for each in selected}
+        return running[folder][query].result()
+
+    yield result
+    pool.shutdown(cancel_futures=True)

@@ -8,9 +8,9 @@ from tests.fleets import merged, server_with, write_fleet
 from tests.helpers import files_under, tuples_of
 
 
-@pytest.mark.parametrize("name", cli.all_queries())
-def test_an_empty_fleet_gives_no_rows(spark, empty_folder, name):
-    assert cli.all_queries()[name](spark, empty_folder).collect() == []
+@pytest.mark.parametrize("query", list(cli.all_queries().values()))
+def test_an_empty_fleet_gives_no_rows(result_of, empty_folder, query):
+    assert result_of(query, empty_folder) == []
 
 
 def test_the_command_line_dispatches_and_exits_with_the_status(spark, tmp_path, monkeypatch, capsys):

@@ -89,7 +89,7 @@ def test_overlaps_of_very_different_lengths(spark):
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
 def test_similar_sets_are_exact(spark, monkeypatch, threshold):
-    monkeypatch.setattr(similarity, "OWNERS_PER_SLICE", 2)
+    monkeypatch.setattr(joins, "BLOCK_ROWS", 2)
     dice = random.Random(6)
     sets = [{0, *(int(dice.paretovariate(0.4)) % 60 for _ in range(dice.randint(0, 14)))} for _ in range(150)]
     memberships = local_rows(
@@ -137,6 +137,17 @@ def test_a_lookup_splits_a_hot_key_between_two_aggregations(spark, capsys):
     assert "skew=true" in plan_of(joined, capsys)
 
 
+def test_the_pairs_of_one_hot_key_are_spread_over_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BLOCK_ROWS", 50)
+    left, right = (
+        spark.range(n).selectExpr("0 AS key", f"id AS {name}") for name, n in (("a", 900), ("b", 500))
+    )
+    pairs = joins.block_join(left, right, ["key"])
+    per_task = [n for (n,) in tuples_of(pairs.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == pairs.distinct().count() == 900 * 500
+    assert max(per_task) < 0.4 * sum(per_task)
+
+
 def test_a_sieve_keeps_all_wanted_rows_even_when_overfull(spark, monkeypatch):
     rows, wanted = spark.range(50_000), spark.range(0, 50_000, 10)
     assert 5000 <= payloads.sieved(rows, wanted, ["id"]).count() <= 5010
@@ -157,7 +168,7 @@ def test_rows_are_found_again_by_address(spark, tmp_path, monkeypatch, capsys, m
         .groupBy("id")
         .agg(F.min("address").alias("address"))
     )
-    found = payloads.rows_at(table, chosen.withColumn("odd", F.col("id") % 2), label="odd")
+    found = payloads.rows_at(table, chosen.withColumn("odd", F.col("id") % 2), "odd")
     assert sorted(tuples_of(found)) == [(n, str(n), n % 2) for n in range(0, 450, 7)]
     assert ("payload" in exchanged_columns(plan_of(found, capsys))) == (max_words == 1)
 

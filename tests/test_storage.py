@@ -19,7 +19,7 @@ from snapfleet.jobs.repair import repair_archives
 from snapfleet.jobs.restore import Target, restore
 from snapfleet.jobs.synthetic import synthesize_fulls
 from snapfleet.operators.retention import retention_plan
-from snapfleet.operators.verification import verify_checksums
+from snapfleet.operators.verification import verify_checksums, verify_definitions
 from snapfleet.sources.storage import beneath, uri_path
 from tests.fleets import NOW, gz, server_with, write_fleet
 from tests.helpers import files_under, tuples_of
@@ -107,11 +107,15 @@ def test_folders_with_json_manifests_can_be_adopted(spark, tmp_path):
     original = FolderRepository(spark, str(tmp_path / "original"), str(archives))
     take_backups(fleet, original, uniform_requests(fleet, "full"))
     export_manifests(original.as_fleet(), str(archives))
+    Storage().move(
+        f"{archives}/1/20250401_000000F/shop/a%2Fb.sql.gz", f"{archives}/1/20250401_000000F/shop/a/b.sql.gz"
+    )
     Storage().write(f"{archives}/1/20240101_000000F/backup.json", [b'{"made-up damage'])
 
     adopted = FolderRepository(spark, str(tmp_path / "adopted"), str(archives))
     assert [adopt_folders(adopted, NOW.replace(year=2024)).count() for _ in range(2)] == [3, 3]
     assert tuples_of(verify_checksums(adopted.as_fleet()), "verdict") == [("ok",)] * 3
+    assert tuples_of(verify_definitions(adopted.as_fleet()), "verdict") == [("ok",)]
     assert tuples_of(retention_plan(adopted.behind(fleet)), "snapshot_name", "reason") == [
         ("20240101_000000F", "held"),
         ("20250401_000000F", "retained"),
