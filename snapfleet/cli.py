@@ -3,13 +3,14 @@
 import argparse
 import inspect
 from collections.abc import Callable
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapfleet import __version__, queries
 from snapfleet.functions.status import exit_status
+from snapfleet.functions.times import utc_second
 from snapfleet.session import session_builder
 from snapfleet.sources.scratch import save
 
@@ -32,7 +33,7 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    now = datetime.now(UTC)
+    now = utc_second()
     optional = {
         "output": {"help": "the job's folder; give the same one again to restart the job"},
         "now": {"type": datetime.fromisoformat, "default": now, "help": "the time in UTC (default: now)"},

@@ -1,6 +1,6 @@
 """Times. All are zone-less and mean UTC, so no result depends on the session's time zone."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 _TIME_TEXT = r"\A(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})_([0-9]{2})([0-9]{2})([0-9]{2})\z"
 
 
+def utc_second(moment: datetime | None = None) -> datetime:
+    """A time, by default the present, in whole zone-less seconds."""
+    moment = moment or datetime.now(UTC)
+    return (moment.astimezone(UTC) if moment.tzinfo else moment).replace(tzinfo=None, microsecond=0)
+
+
 def time_text(moment: datetime) -> str:
     """A time as manifests and snapshot names write it."""
     return moment.strftime("%Y%m%d_%H%M%S")

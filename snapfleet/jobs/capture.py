@@ -14,7 +14,7 @@ from snapfleet.functions.status import as_failures
 from snapfleet.jobs.backup import describe_tables, uniform_requests
 from snapfleet.keys import SERVER, TABLE
 from snapfleet.operators.catalog import table_path
-from snapfleet.operators.selection import backup_filter_errors, backup_selection
+from snapfleet.operators.selection import backup_filter_errors
 from snapfleet.plans.joins import among, lookup, not_among, union
 from snapfleet.plans.tasks import concurrently, in_transfer_tasks, map_rows
 from snapfleet.sources.fleet import SCHEMAS, Fleet, table_location
@@ -47,10 +47,14 @@ CATALOG_QUERIES = {
 
 @dataclass(frozen=True)
 class Capture:
-    """The captured `fleet`, its `frozen` tables with the list of their files, and the `failures`."""
+    """The captured `fleet`, its `frozen` tables with the list of their files, and the `failures`.
+
+    `to_release` has every table that a server has frozen, even if its files were not found.
+    """
 
     fleet: Fleet
     frozen: PinnedTables
+    to_release: DataFrame
     failures: DataFrame
 
 
@@ -60,37 +64,26 @@ def capture(servers: Servers, folder: str, now: datetime | None = None) -> Captu
     A server whose catalog cannot be read in full is left out altogether. The frozen files stay
     where they are: hand them to `take_snapshot` or `land_frozen_files`, then `release` them.
     """
-    spark = servers.configs.sparkSession
-    answers = concurrently(spark, *(partial(servers.query, *query) for query in CATALOG_QUERIES.values()))
-    errors = union(*(answer.dropna(subset="error").select(*SERVER, "error") for answer in answers))
-    unreachable = errors.groupBy(*SERVER).agg(F.min("error").alias("error"))
-    tables = {"server_configs": servers.configs, **dict(zip(CATALOG_QUERIES, answers))}
-    concurrently(
-        spark,
-        *(
-            partial(_land, not_among(rows, unreachable, SERVER), folder, name)
-            for name, rows in tables.items()
-        ),
-    )
-
-    fleet = Fleet.read(spark, folder, now)
+    unreachable = _land_catalogs(servers, folder)
+    fleet = Fleet.read(servers.configs.sparkSession, folder, now)
     paths = fleet.live_tables.withColumns(table_folders()).select(*TABLE, table_path().alias("table_path"))
-    selected = pin(backup_selection(fleet).join(paths, TABLE, "left"))
+    requests = not_among(uniform_requests(fleet, "full"), backup_filter_errors(fleet), SERVER)
+    selected = describe_tables(fleet, requests).select(*TABLE, "ddl", "partition_labels")
+    selected = pin(selected.join(paths, TABLE, "left"))
+
     freezes = servers.execute(_freeze_statements("FREEZE", selected.dropna(subset="table_path"), fleet.now))
     frozen = among(selected, freezes.where(F.col("error").isNull()), TABLE)
+    files = pin(_list_frozen_files(servers, fleet, frozen))
+    # A selected table has data, so finding no files means that its disk is out of sight.
+    found = files.select(*TABLE).distinct()
     failures = union(
         as_failures(unreachable, "backup", "catalog", F.col("error")),
         as_failures(backup_filter_errors(fleet), "backup", "config", F.col("problem")),
         as_failures(selected.where(F.col("table_path").isNull()), "backup", "freeze", "no known data path"),
         as_failures(freezes.dropna(subset="error"), "backup", "freeze", F.col("error")),
+        as_failures(not_among(frozen, found, TABLE), "backup", "disks", "no frozen files found"),
     )
-    described = among(describe_tables(fleet, uniform_requests(fleet, "full")), frozen, TABLE)
-    described, files = concurrently(
-        spark,
-        partial(pin, described.select(*TABLE, "ddl", "partition_labels")),
-        partial(pin, _list_frozen_files(servers, fleet, frozen)),
-    )
-    return Capture(fleet, PinnedTables(described, files, servers.storage), failures)
+    return Capture(fleet, PinnedTables(among(frozen, found, TABLE), files, servers.storage), frozen, failures)
 
 
 def land_frozen_files(captured: Capture, folder: str) -> None:
@@ -103,7 +96,7 @@ def land_frozen_files(captured: Capture, folder: str) -> None:
 
 def release(servers: Servers, captured: Capture) -> DataFrame:
     """Have the servers drop the frozen copies; returns each statement with any `error`."""
-    return servers.execute(_freeze_statements("UNFREEZE", captured.frozen.tables, captured.fleet.now))
+    return servers.execute(_freeze_statements("UNFREEZE", captured.to_release, captured.fleet.now))
 
 
 def freeze_name(now: datetime) -> str:
@@ -111,6 +104,17 @@ def freeze_name(now: datetime) -> str:
     return f"{now:%Y%m%d%H%M%S}"
 
 
+def _land_catalogs(servers: Servers, folder: str) -> DataFrame:
+    """Write the settings and catalog tables, and return the servers left out with their `error`."""
+    spark = servers.configs.sparkSession
+    answers = concurrently(spark, *(partial(servers.query, *query) for query in CATALOG_QUERIES.values()))
+    errors = union(*(answer.dropna(subset="error").select(*SERVER, "error") for answer in answers))
+    tables = {"server_configs": servers.configs, **dict(zip(CATALOG_QUERIES, answers))}
+    complete = {name: not_among(rows, errors, SERVER) for name, rows in tables.items()}
+    concurrently(spark, *(partial(_land, rows, folder, name) for name, rows in complete.items()))
+    return errors.groupBy(*SERVER).agg(F.min("error").alias("error"))
+
+
 def _freeze_statements(verb: str, tables: DataFrame, now: datetime) -> DataFrame:
     statement = F.format_string(f"ALTER TABLE %s {verb} WITH NAME '{freeze_name(now)}'", qualified_table())
     return tables.select(*TABLE, F.lit(0).alias("step"), statement.alias("statement"))

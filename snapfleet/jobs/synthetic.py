@@ -77,7 +77,6 @@ def _verify(fleet: Fleet, tables: DataFrame) -> DataFrame:
 def _copy_archives(fleet: Fleet, repository: Repository, snapshots: DataFrame, moves: DataFrame) -> None:
     """Copy each `object_path` to its `archive_path`, in place of what a stopped attempt left."""
     is_restart = not among(snapshots, with_directory(fleet.repo_entries), SNAPSHOT).isEmpty()
-    leftovers = among(with_directory(fleet.repo_objects), snapshots, SNAPSHOT) if is_restart else None
-    repository.copy_archives(
-        moves.withColumnRenamed("archive_path", "new_path"), snapshots, fleet.now, leftovers
-    )
+    leftovers = repository.objects_in(snapshots) if is_restart else None
+    moves = moves.withColumnRenamed("archive_path", "new_path")
+    repository.copy_archives(moves, snapshots, fleet.now, replacing=leftovers)

@@ -53,14 +53,15 @@ def block_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     n_slices = n_slices.where(F.least(*sides) > 0)
 
     def in_blocks(own: str, other: str) -> DataFrame:
-        return (
+        rows = (
             lookup(sides[own], n_slices, keys)
             .withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
             .withColumn("_block", F.struct(*keys, *sides))
-            .drop(*sides)
-            .repartition(shuffle_width(left.sparkSession), "_block")
         )
+        # If the sides differed even in which fields may be null, the join would shuffle anew.
+        rows = rows.withColumn("_block", F.col("_block").cast(dict(rows.dtypes)["_block"]))
+        return rows.drop(*sides).repartition(shuffle_width(left.sparkSession), "_block")
 
     right_blocks = never_broadcast(in_blocks("_right", "_left").drop(*keys))
     return in_blocks("_left", "_right").join(right_blocks, "_block").drop("_block")

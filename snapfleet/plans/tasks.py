@@ -92,15 +92,19 @@ def fold_runs(
     return rows.select(*keys, *inputs).mapInArrow(process, schema)
 
 
-def in_transfer_tasks(files: DataFrame, size: str, path: str) -> DataFrame:
-    """Deal a saved list of files out to tasks by the bytes behind it.
+def transfer_tasks(files: DataFrame, size: str) -> int:
+    """How many tasks should share the bytes behind a saved list of files.
 
     Adaptive execution sees only the short rows and would give terabytes to a single task.
     """
     n_files, n_bytes = files.agg(F.count("*"), F.sum(size)).first()
     needed = math.ceil(((n_bytes or 0) + n_files * FILE_COST_BYTES) / TASK_BYTES)
-    n_tasks = min(max(needed, parallelism(files.sparkSession)), n_files)
-    return files.repartition(max(n_tasks, 1), path)
+    return max(1, min(max(needed, parallelism(files.sparkSession)), n_files))
+
+
+def in_transfer_tasks(files: DataFrame, size: str, path: str) -> DataFrame:
+    """A saved list of files, dealt out by `path` to its `transfer_tasks`."""
+    return files.repartition(transfer_tasks(files, size), path)
 
 
 def local_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

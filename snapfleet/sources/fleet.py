@@ -1,10 +1,12 @@
 """The tables that describe a fleet of database servers and their backups."""
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapfleet.functions.times import utc_second
+
 _FILTER = "array<struct<db_name: string, table_names: array<string>>>"
 
 SCHEMAS = {
@@ -65,9 +67,8 @@ class Fleet:
     def __init__(
         self, spark: SparkSession, load: Callable[[str], DataFrame], now: datetime | None = None
     ) -> None:
-        now = now or datetime.now(UTC)
         self.spark = spark
-        self.now = (now.astimezone(UTC) if now.tzinfo else now).replace(tzinfo=None, microsecond=0)
+        self.now = utc_second(now)
         self._load = load
 
     @classmethod

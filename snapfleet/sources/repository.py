@@ -107,6 +107,10 @@ class Repository:
             repo_entries=not_among(with_directory(fleet.repo_entries), doomed, SNAPSHOT),
         )
 
+    def objects_in(self, snapshots: DataFrame) -> DataFrame:
+        """The keys of the objects in the snapshots' directories."""
+        return among(with_directory(self.store.read("repo_objects")), snapshots, SNAPSHOT).select(*OBJECT)
+
     def add_archives(
         self, archives: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None = None
     ) -> DataFrame:

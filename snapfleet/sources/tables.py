@@ -14,10 +14,8 @@ from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from snapfleet.plans.tasks import concurrently
+from snapfleet.plans.tasks import concurrently, local_rows
 from snapfleet.sources.scratch import qualified, write_parquet
 from snapfleet.sources.storage import Storage, uri_path
 
@@ -33,9 +31,7 @@ class TableSet:
     though not locked out.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, schemas: dict[str, str | StructType]
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str]) -> None:
         self.spark = spark
         self.root = qualified(spark, root)
         self.schemas = schemas
@@ -60,8 +56,7 @@ class TableSet:
         parts = self.parts(name) if parts is None else parts
         if parts:
             return self.spark.read.schema(schema).parquet(*parts)
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return self.spark.range(1).select(F.lit(None).cast(fields).alias("r")).select("r.*").limit(0)
+        return local_rows(self.spark, [], schema)
 
     def stage(self, name: str, rows: DataFrame) -> str:
         """Write rows as a part that no reader sees until it is committed."""

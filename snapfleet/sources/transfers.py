@@ -59,16 +59,25 @@ def write_file(storage: Storage, root: str, path: str, content: Callable[[], Ite
 def archive_file(
     storage: Storage, source: str, listed: tuple[int, int], archives: Storage, root: str, path: str
 ) -> tuple:
-    """Gzip and hash a file in one pass, provided it keeps its `listed` size and modification time."""
+    """Gzip and hash a file in one pass, provided it keeps its `listed` size and modification time.
 
-    def unchanged_content(digest: Digest) -> Iterator[bytes]:
-        yield from digest.watch(storage.chunks(source))
-        if (digest.n_bytes, storage.stat(source).mtime_ns) != listed:
+    An archive of the same content that an earlier attempt left at `path` is kept instead.
+    """
+
+    def unchanged_content() -> Iterator[bytes]:
+        yield from storage.chunks(source)
+        after = storage.stat(source)
+        if (after.size, after.mtime_ns) != listed:
             raise _ChangedFile
 
     def transfer() -> tuple:
+        archive = beneath(root, path)
+        if (earlier := archives.stat(archive)).is_file:
+            digest = Digest.of(unchanged_content())
+            if digest_archive(archives.chunks(archive)) == (digest.n_bytes, digest.sha1):
+                return digest.n_bytes, earlier.size, digest.sha1, None
         digest = Digest()
-        gz_size = archives.write(beneath(root, path), gzip_chunks(unchanged_content(digest)))
+        gz_size = archives.write(archive, gzip_chunks(digest.watch(unchanged_content())))
         return digest.n_bytes, gz_size, digest.sha1, None
 
     try:

@@ -10,7 +10,7 @@ table. A list taken in the middle of another job's commit can still hold part of
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapfleet.functions.compression import gzipped
@@ -19,17 +19,19 @@ from snapfleet.functions.names import has_letter, name_letter, new_snapshot_name
 from snapfleet.functions.paths import DEFAULT_DISK, archive_path, definition_path, is_stored, table_folders
 from snapfleet.functions.status import as_failures
 from snapfleet.functions.text import first_that_applies
+from snapfleet.functions.times import utc_second
 from snapfleet.jobs.publish import RunClock, publish_snapshots
 from snapfleet.keys import FILE, SERVER, SNAPSHOT
 from snapfleet.operators.delta import match_unchanged, newest_fulls, reusable_snapshots, stored_versions
-from snapfleet.plans.joins import among, not_among, union
-from snapfleet.plans.tasks import concurrently, in_transfer_tasks, local_rows, map_rows
+from snapfleet.plans.joins import among, flagged, not_among, union
+from snapfleet.plans.tasks import concurrently, in_transfer_tasks, local_rows, map_rows, transfer_tasks
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.folder_repository import FolderRepository, object_file
 from snapfleet.sources.listing import PinnedTables, list_files
-from snapfleet.sources.scratch import pin
-from snapfleet.sources.storage import Storage, absolute
-from snapfleet.sources.transfers import ARCHIVED, HASHED, archive_file, hash_file
+from snapfleet.sources.repository import with_directory
+from snapfleet.sources.scratch import pin, qualified
+from snapfleet.sources.storage import Storage
+from snapfleet.sources.transfers import ARCHIVED, archive_file, hash_file
 from snapfleet.warehouse.catalog import CatalogTable
 
 _TABLE_KEY = "server_id bigint, db_name string, table_name string"
@@ -60,7 +62,7 @@ def pin_folder(
 ) -> PinnedTables:
     """Save the list of a folder's files as one unpartitioned table that is in no catalog."""
     key = (server_id, db_name, table_name)
-    return _pin(spark, [(*key, definition, [UNPARTITIONED])], [(*key, None, absolute(folder))])
+    return _pin(spark, [(*key, definition, [UNPARTITIONED])], [(*key, None, qualified(spark, folder))])
 
 
 def take_snapshot(
@@ -70,7 +72,7 @@ def take_snapshot(
 
     Raises `ValueError` if a server is refused, once the others are done.
     """
-    now = repository.as_fleet(now).now
+    now = utc_second(now)
     name = new_snapshot_name(now, backup_type)
     tables, files = (rows.withColumn("snapshot_name", F.lit(name)) for rows in (pinned.tables, pinned.files))
     if refusals := take_snapshots(repository, PinnedTables(tables, files, pinned.storage), now):
@@ -83,40 +85,36 @@ def take_snapshots(repository: FolderRepository, pinned: PinnedTables, now: date
 
     A server is refused if it has no full for a differential or incremental, or not exactly one
     table for a partition snapshot. That is recorded as a failure, and the distinct reasons are
-    returned. A snapshot that is already committed stays as it is.
+    returned. A snapshot that is already committed stays as it is, and a stopped one is finished.
     """
     clock, history = RunClock(now), repository.without_doomed(repository.as_fleet(now))
     requests = pin(_open_requests(history, pinned.tables))
     is_accepted = F.col("refusal").isNull()
     refusals = as_failures(requests.where(~is_accepted), "backup", "run", F.col("refusal"))
-    letters, reasons = requests.agg(
-        F.collect_set(F.when(is_accepted, name_letter())), F.collect_set("refusal")
+    overview = requests.agg(
+        F.collect_set(F.when(is_accepted, name_letter())).alias("letters"),
+        F.collect_set("refusal").alias("refusals"),
+        F.bool_or("has_directory").alias("resumes"),
     ).first()
-    if not letters:
+    if not overview.letters:
         repository.add_failures(refusals)
-        return reasons
+        return overview.refusals
 
     snapshots = requests.where(is_accepted).select(*SNAPSHOT)
     tables = among(pinned.tables, snapshots, SERVER).withColumns(table_folders())
-    files = among(pinned.files, snapshots, SERVER).withColumns(table_folders())
-    files, reused = files.withColumn("object_path", archive_path()), []
-    if deltas := set(letters) & {"D", "I"}:
-        versions = stored_versions(history, reusable_snapshots(history, snapshots, deltas))
-        reused.append(_find_unchanged(files, pin(versions), pinned.storage))
-        files = not_among(files, reused[0], FILE)
-    definitions = tables.dropna(subset="ddl").withColumns(
-        {"object_path": definition_path(), "payload": gzipped(F.col("ddl").cast("binary"))}
-    )
-    copied, receipts = concurrently(
+    files = _plan_files(history, snapshots, pinned, set(overview.letters))
+    to_copy = is_stored() & F.col("fault").isNull()
+    copied, definitions = concurrently(
         repository.spark,
-        partial(_copy, repository, files, pinned.storage),
-        partial(repository.upload, definitions),
+        partial(_copy, repository, files.where(to_copy), pinned.storage),
+        partial(_upload_definitions, repository, tables),
     )
 
-    repository.register(union(copied, receipts).where(F.col("error").isNull()), snapshots, now)
-    copied = copied.withColumns({"fault": F.col("error"), "ref_name": F.lit(None).cast("string")})
-    publish_snapshots(repository, clock, snapshots, tables, union(copied, *reused), receipts, refusals)
-    return reasons
+    leftovers = repository.objects_in(snapshots) if overview.resumes else None
+    repository.register(union(copied, definitions).where(F.col("error").isNull()), snapshots, now, leftovers)
+    files = union(copied.withColumn("fault", F.col("error")), files.where(~to_copy))
+    publish_snapshots(repository, clock, snapshots, tables, files, definitions, refusals)
+    return overview.refusals
 
 
 def _pin(spark: SparkSession, definitions: list[tuple], folders: list[tuple]) -> PinnedTables:
@@ -130,22 +128,42 @@ def _pin(spark: SparkSession, definitions: list[tuple], folders: list[tuple]) ->
 def _open_requests(history: Fleet, tables: DataFrame) -> DataFrame:
     """The snapshots of `tables` that are not committed yet, each with any reason for `refusal`."""
     requests = not_among(tables.groupBy(*SNAPSHOT).count(), history.manifest_heads, SNAPSHOT)
+    requests = flagged(requests, SNAPSHOT, has_directory=with_directory(history.repo_entries))
     refusal = first_that_applies(
         not_one_table=has_letter("P") & (F.col("count") != 1),
         no_base=has_letter("DI") & F.col("base_name").isNull(),
     )
-    return requests.join(newest_fulls(history), SERVER, "left").select(*SNAPSHOT, refusal.alias("refusal"))
+    return requests.join(newest_fulls(history), SERVER, "left").withColumn("refusal", refusal)
 
 
-def _find_unchanged(files: DataFrame, versions: DataFrame, storage: Storage) -> DataFrame:
-    """The files to reuse. One whose name and size are new cannot be, so it is not read twice."""
-    known = among(files, versions.select(*FILE, F.col("held.raw_size").alias("n_bytes")), [*FILE, "n_bytes"])
-    dealt = in_transfer_tasks(known, "n_bytes", "object_path")
-    hashed = map_rows(
-        dealt, partial(hash_file, storage), ["folder", "relative_path"], HASHED, storage.transfers
+def _plan_files(history: Fleet, snapshots: DataFrame, pinned: PinnedTables, letters: set[str]) -> DataFrame:
+    """The files of the snapshots, each with its `object_path`, any `fault`, and what it can reuse."""
+    clash = F.when(F.count("*").over(Window.partitionBy(*FILE)) > 1, "clash")
+    files = (
+        among(pinned.files, snapshots, SERVER)
+        .withColumns(table_folders())
+        .withColumns({"object_path": archive_path(), "fault": clash})
     )
-    hashed = hashed.withColumnsRenamed({"found_size": "raw_size", "found_sha1": "sha1"})
-    return pin(match_unchanged(hashed, versions).where(~is_stored()))
+    if not (deltas := letters & {"D", "I"}):
+        return pin(files.withColumn("ref_name", F.lit(None).cast("string")))
+
+    # A file whose name and size are new cannot be reused, so it need not be read twice.
+    versions = pin(stored_versions(history, reusable_snapshots(history, snapshots, deltas)))
+    known_sizes = versions.withColumn("n_bytes", F.col("held.raw_size"))
+    files, storage = flagged(files, [*FILE, "n_bytes"], is_known=known_sizes), pinned.storage
+
+    def hash_if_known(is_known: bool, folder: str, relative_path: str) -> tuple:
+        return hash_file(storage, folder, relative_path) if is_known else (None, None)
+
+    dealt = files.repartition(transfer_tasks(pinned.files, "n_bytes"), "object_path")
+    inputs = ["is_known", "folder", "relative_path"]
+    hashed = map_rows(dealt, hash_if_known, inputs, "raw_size bigint, sha1 string", storage.transfers)
+    return pin(match_unchanged(hashed, versions))
+
+
+def _upload_definitions(repository: FolderRepository, tables: DataFrame) -> DataFrame:
+    archives = {"object_path": definition_path(), "payload": gzipped(F.col("ddl").cast("binary"))}
+    return repository.upload(tables.dropna(subset="ddl").withColumns(archives))
 
 
 def _copy(repository: FolderRepository, files: DataFrame, storage: Storage) -> DataFrame:

@@ -1,5 +1,6 @@
 """From running servers to a repository and back, against made-up connections."""
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -119,6 +120,25 @@ def test_a_live_partition_backup_takes_only_the_matching_partition(spark, tmp_pa
     ]
 
 
+def test_disks_out_of_sight_and_clashing_names_never_pass_for_a_backup(spark, tmp_path):
+    servers, repository = servers_in(spark, tmp_path), FolderRepository(spark, str(tmp_path / "repository"))
+    back_up_servers(
+        replace(servers, disks=str(tmp_path / "unmounted")), repository, str(tmp_path / "first"), NOW
+    )
+    assert repository.table("manifest_heads").isEmpty()
+    assert "UNFREEZE" in (tmp_path / "log").read_text()
+
+    Storage().write(
+        f"{tmp_path}/1/mnt/cold/shadow/20250401000000/store/abc/abc-t/202504_2_2_0/data.bin", [b"other"]
+    )
+    back_up_servers(servers, repository, str(tmp_path / "second"), NOW)
+    assert tuples_of(repository.table("manifest_tables"), "backup_status") == [("bad",)]
+    assert tuples_of(repository.table("failures").where("table_name = 't'"), "fail_kind", "message") == [
+        ("disks", "no frozen files found"),
+        ("table", "202504_2_2_0/data.bin: clash"),
+    ]
+
+
 def test_a_failed_step_stops_only_the_later_steps_of_its_table(spark, tmp_path):
     rows = [
         (1, "shop", "a", 1, "second"),
