@@ -231,7 +231,7 @@ def _plan_files(fleet: Fleet, snapshots: DataFrame, tables: DataFrame, letters:
 
 def _needed_archives(tables: DataFrame, files: DataFrame) -> DataFrame:
     """The objects to store: definitions with their `ddl`, and files with their `address`."""
-    sound = not_among(files, files.dropna(subset="fault"), TABLE)
+    sound = not_among(files, files.dropna(subset="fault").select(*TABLE).distinct(), TABLE)
     definitions = tables.dropna(subset="ddl").select(
         *SNAPSHOT, definition_path().alias("object_path"), F.sha1("ddl").alias("sha1"), "ddl"
     )

@@ -57,6 +57,20 @@ class Capture:
     to_release: DataFrame
     failures: DataFrame
 
+    def summary(self) -> DataFrame:
+        """Per server, how much was landed and frozen, and how much went wrong."""
+        counted = {
+            "n_disks": self.fleet.server_disks,
+            "n_tables": self.fleet.live_tables,
+            "n_dirs": self.fleet.live_dirs,
+            "n_frozen_tables": self.frozen.tables,
+            "n_frozen_files": self.frozen.files,
+            "n_failures": self.failures,
+        }
+        marks = (rows.select(*SERVER, F.lit(True).alias(name)) for name, rows in counted.items())
+        everything = union(self.fleet.server_configs.select(*SERVER), *marks)
+        return everything.groupBy(*SERVER).agg(*(F.count(name).alias(name) for name in counted))
+
 
 def capture(servers: Servers, folder: str, now: datetime | None = None) -> Capture:
     """Land the servers' settings and catalogs in a new fleet folder, and freeze the selected tables.

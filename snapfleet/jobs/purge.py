@@ -10,7 +10,7 @@ from snapfleet.functions.status import as_failures
 from snapfleet.keys import SNAPSHOT
 from snapfleet.operators.retention import retention_plan
 from snapfleet.operators.verification import object_size
-from snapfleet.plans.joins import among, not_among
+from snapfleet.plans.joins import not_among
 from snapfleet.plans.payloads import narrowed
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.repository import JOB_ERRORS, Repository, with_directory
@@ -74,7 +74,7 @@ def _delete(repository: Repository, plan: DataFrame) -> tuple[DataFrame, list[Ex
     errors = repository.drop_rows("repo_objects", plan, SNAPSHOT)
     remaining = plan.limit(0)
     if errors:
-        remaining = pin(among(plan, with_directory(repository.table("repo_objects")), SNAPSHOT))
+        remaining = pin(with_directory(repository.objects_in(plan)).select(*SNAPSHOT).distinct())
     if stuck := repository.drop_rows("repo_entries", not_among(plan, remaining, SNAPSHOT), SNAPSHOT):
         raise stuck[0]
     return remaining, errors

@@ -1,29 +1,38 @@
 """The info job: a readable list of each server's snapshots."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfleet.keys import SNAPSHOT
+from snapfleet.keys import SERVER, SNAPSHOT
 from snapfleet.operators.accounting import snapshot_report
+from snapfleet.plans.tasks import compute, fold_runs
 from snapfleet.sources.fleet import Fleet
-from snapfleet.sources.scratch import save
+from snapfleet.sources.scratch import pin, qualified
+from snapfleet.sources.storage import Storage
 
 
 def write_report(fleet: Fleet, folder: str) -> DataFrame:
-    """Write `snapshot_report` to the new `<folder>/table`, and as text to `<folder>/text`.
-
-    The text files, taken in name order, list the servers one after another, each with its
-    snapshots from the oldest. Returns the table.
-    """
-    report = save(snapshot_report(fleet), f"{folder}/table")
-    lines = [
-        F.format_string("server %d  %s  %s", *SNAPSHOT, "backup_type"),
+    """Write `snapshot_report` as text to `<folder>/<server_id>.txt`, oldest first, and return it."""
+    report, root, storage = pin(snapshot_report(fleet)), qualified(fleet.spark, folder), Storage()
+
+    def write(server: tuple, paragraphs: Iterator[tuple]) -> Iterator[tuple]:
+        yield (storage.write(f"{root}/{server[0]}.txt", (f"{text}\n".encode() for (text,) in paragraphs)),)
+
+    shown = report.fillna("?", ["backup_type", "start_date", "stop_date"]).withColumn("text", _paragraph())
+    in_order = shown.repartition(*SERVER).sortWithinPartitions(*SNAPSHOT)
+    compute(fold_runs(in_order, write, SERVER, ["text"], "n_bytes bigint"))
+    return report
+
+
+def _paragraph() -> Column:
+    return F.concat_ws(
+        "\n    ",
+        F.format_string("%s  %s", "snapshot_name", "backup_type"),
         F.format_string("ran         %s to %s", "start_date", "stop_date"),
         F.format_string("holds       %s, %s compressed", "raw_text", "gz_text"),
         F.format_string("stores      %s, %s compressed", "repo_raw_text", "repo_gz_text"),
         F.concat(F.lit("reuses      "), "refs_text"),
         F.concat(F.lit("partitions  "), "partitions_text"),
-    ]
-    shown = report.fillna("?", ["backup_type", "start_date", "stop_date"]).orderBy(*SNAPSHOT)
-    shown.select(F.concat_ws("\n    ", *lines)).write.text(f"{folder}/text")
-    return report
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapfleet.functions.paths import holder_name, is_stored, other_disk
+from snapfleet.functions.paths import directory_of, holder_name, is_stored, other_disk
 from snapfleet.functions.text import first_that_applies, joined, non_empty, readable_size
 from snapfleet.keys import COPY, SERVER, SNAPSHOT, TABLE
 from snapfleet.operators.snapshots import entries, in_readable_snapshots, readable_snapshots
@@ -72,11 +72,23 @@ def bytes_by_holder(fleet: Fleet) -> DataFrame:
     return in_readable_snapshots(fleet, totals)
 
 
+def directory_holders(fleet: Fleet) -> DataFrame:
+    """For each data directory of each snapshot, the newest snapshot that holds files of it."""
+    directories = fleet.manifest_files.groupBy(*COPY, directory_of().alias("dir_name"))
+    return directories.agg(F.max(holder_name()).alias("holder_name"))
+
+
 def largest_tables(fleet: Fleet, top: int = 3) -> DataFrame:
     """The `top` tables of each server by repository space, with their share and compression."""
-    stored = in_readable_snapshots(fleet, entries(fleet, "gz_size", "raw_size", where=is_stored()))
-    tables = stored.groupBy(*TABLE).agg(
-        F.sum("gz_size").alias("repo_gz_size"), F.sum("raw_size").alias("repo_raw_size")
+    copies = (
+        entries(fleet, "gz_size", "raw_size", where=is_stored())
+        .groupBy(*COPY)
+        .agg(F.sum("gz_size").alias("gz_size"), F.sum("raw_size").alias("raw_size"))
+    )
+    tables = (
+        in_readable_snapshots(fleet, copies)
+        .groupBy(*TABLE)
+        .agg(F.sum("gz_size").alias("repo_gz_size"), F.sum("raw_size").alias("repo_raw_size"))
     )
     totals = tables.groupBy(*SERVER).agg(F.sum("repo_gz_size").alias("server_size"))
     # Spark keeps only `top` rows per server and task before this window's shuffle.

@@ -70,7 +70,7 @@ def duplicate_content(fleet: Fleet) -> DataFrame:
 def approx_distinct_contents(fleet: Fleet) -> DataFrame:
     """Estimates of the distinct contents backed up on each day, and up to and including it.
 
-    Only one sketch per day and task is shuffled, and the running union sees one row per day.
+    Each task reduces its hashes to a sketch per day, and the running union sees one row per day.
     """
     hashes = in_readable_snapshots(fleet, fleet.manifest_files.where(F.col("sha1") != ""))
     days = hashes.groupBy(name_day().alias("backup_day")).agg(

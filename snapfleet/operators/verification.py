@@ -32,6 +32,7 @@ from snapfleet.operators.snapshots import (
 from snapfleet.plans.joins import flagged, lookup, never_broadcast, union
 from snapfleet.plans.payloads import narrowed, sieved, skipping_files
 from snapfleet.sources.fleet import Fleet
+from snapfleet.sources.scratch import pin
 
 
 def with_archive_paths(fleet: Fleet, files: DataFrame) -> DataFrame:
@@ -146,7 +147,7 @@ def sample_verdicts(fleet: Fleet, fraction: float = 0.1, seed: int = 0) -> DataF
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *ENTRY), 11) / 2**53
     drawn = entries(fleet, "ref_name", "sha1", where=is_stored() & (draw < fraction))
-    sample = with_archive_paths(fleet, in_readable_snapshots(fleet, drawn))
+    sample = pin(with_archive_paths(fleet, in_readable_snapshots(fleet, drawn)))
     paths = sample.select(*OBJECT)
     objects = sieved(fleet.repo_objects, paths, OBJECT).join(paths, OBJECT, "left_semi")
     return with_verdicts(sample, objects).select(*ENTRY, "object_path", "verdict", "actual_sha1")

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapfleet.plans.tasks import shuffle_width
+from snapfleet.plans.tasks import parallelism
 
 # A task of `block_join` pairs up about this many rows of one key from each side at a time.
 BLOCK_ROWS = 500
@@ -25,12 +25,12 @@ def lookup(rows: DataFrame, side: DataFrame, keys: list[str], how: str = "inner"
 
 
 def among(rows: DataFrame, side: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose keys occur in `side`."""
+    """The rows whose keys occur in `side`, which should have few rows per key."""
     return lookup(rows, side.select(*keys), keys, "left_semi")
 
 
 def not_among(rows: DataFrame, side: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose keys do not occur in `side`."""
+    """The rows whose keys do not occur in `side`, which should have few rows per key."""
     return lookup(rows, side.select(*keys), keys, "left_anti")
 
 
@@ -61,7 +61,7 @@ def block_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
         )
         # If the sides differed even in which fields may be null, the join would shuffle anew.
         rows = rows.withColumn("_block", F.col("_block").cast(dict(rows.dtypes)["_block"]))
-        return rows.drop(*sides).repartition(shuffle_width(left.sparkSession), "_block")
+        return rows.drop(*sides).repartition(parallelism(left.sparkSession), "_block")
 
     right_blocks = never_broadcast(in_blocks("_right", "_left").drop(*keys))
     return in_blocks("_left", "_right").join(right_blocks, "_block").drop("_block")

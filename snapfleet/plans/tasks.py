@@ -92,6 +92,11 @@ def fold_runs(
     return rows.select(*keys, *inputs).mapInArrow(process, schema)
 
 
+def compute(rows: DataFrame) -> None:
+    """Compute the rows for their side effects alone."""
+    rows.write.format("noop").mode("append").save()
+
+
 def transfer_tasks(files: DataFrame, size: str) -> int:
     """How many tasks should share the bytes behind a saved list of files.
 
@@ -119,11 +124,6 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks a shuffle has before adaptive execution merges those with little input."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 

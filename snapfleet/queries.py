@@ -2,7 +2,8 @@
 
 None of these changes that folder. Those that write do so in `output`, by default a new folder
 in the shared checkpoint directory; a job that changes repositories works on a copy there.
-Calling a job again with the same `output` restarts it. Results that depend on the time take `now`.
+Calling a job or stream again with the same `output` restarts it; a saved list, sample or model is
+never overwritten and needs a new one. Results that depend on the time take `now`.
 """
 
 from datetime import date, datetime

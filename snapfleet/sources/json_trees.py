@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapfleet.functions.compression import gunzip_chunks, gzip_bytes
-from snapfleet.plans.tasks import fold_runs, shuffle_width
+from snapfleet.plans.tasks import fold_runs, parallelism
 from snapfleet.sources.storage import Storage, beneath
 
 LINES_PER_PIECE = 50_000
@@ -41,7 +41,7 @@ def write_documents(
 
     Returns the keys with the `gz_size` written. Each line is indented by its depth.
     """
-    n_tasks = shuffle_width(lines.sparkSession)
+    n_tasks = parallelism(lines.sparkSession)
     ordered = lines.repartitionByRange(n_tasks, *keys, "path").sortWithinPartitions(*keys, "path")
     piece_schema = "path string, depth int, unclosed string, is_open boolean, piece binary"
     pieces = fold_runs(ordered, _compress, keys, ["path", "depth", "unclosed", "text"], piece_schema)

@@ -8,6 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from snapfleet.plans.tasks import compute
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.tables import TableSet
 
@@ -108,7 +109,7 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.tables.note("batch_id", -1):
             # Spark's own state advances only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
+            compute(batch)
             return
         try:
             self.write_batch(batch, batch_id)

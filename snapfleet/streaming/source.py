@@ -4,9 +4,12 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapfleet.plans.tasks import parallelism
 from snapfleet.sources.fleet import SCHEMAS, table_location
 from snapfleet.sources.tables import TableSet
 
+_MIN_ROWS_PER_FILE = 20_000
+
 
 def arrivals(spark: SparkSession, name: str, folder: str, files_per_batch: int) -> DataFrame:
     """The stream of Parquet files with the schema of table `name` as they land in `folder`."""
@@ -19,15 +22,28 @@ def backfill(
 ) -> DataFrame:
     """A whole stored table as a stream of about `n_batches` batches.
 
-    A table of many files is read in place. A file is the smallest batch, so a table with too few,
-    which can only be a small one, is first cut up into `batch_folder`. A restart finds it there.
+    A table of many files is read in place. A file is the smallest batch, so a table with too few
+    is first cut up into `batch_folder`, where a restart finds it again.
     """
-    folder = table_location(fleet_folder, name)
-    table = spark.read.schema(SCHEMAS[name]).parquet(folder)
+    folder, reader = table_location(fleet_folder, name), spark.read.schema(SCHEMAS[name])
+    table = reader.parquet(folder)
     n_files = len(table.inputFiles())
     if n_files < n_batches:
         pieces = TableSet(spark, batch_folder, SCHEMAS)
         if not pieces.parts(name):
-            pieces.commit(append={name: pieces.stage(name, table.repartition(n_batches))})
-        (folder,), n_files = pieces.parts(name), n_batches
-    return arrivals(spark, name, folder, math.ceil(n_files / n_batches))
+            per_batch = min(1 + table.count() // (n_batches * _MIN_ROWS_PER_FILE), parallelism(spark))
+            pieces.commit(append={name: pieces.stage(name, table.repartition(n_batches * per_batch))})
+        (folder,) = pieces.parts(name)
+        n_files = len(reader.parquet(folder).inputFiles())
+    session = _with_partitions_at_most(spark, max(parallelism(spark), n_files))
+    return arrivals(session, name, folder, math.ceil(n_files / n_batches))
+
+
+def _with_partitions_at_most(spark: SparkSession, n_partitions: int) -> SparkSession:
+    """A copy of the session. A stream's state is never coalesced, and each partition costs every batch."""
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set(setting, min(n_partitions, int(spark.conf.get(setting))))
+    return session

@@ -15,7 +15,7 @@ from snapfleet.keys import COPY, TABLE
 from snapfleet.operators.snapshots import FORMAT_VERSION, is_backed_up, readable_snapshots
 from snapfleet.operators.verification import archived_definitions, with_archive_paths
 from snapfleet.plans.joins import lookup, not_among
-from snapfleet.plans.tasks import concurrently, local_rows, map_rows, parallelism
+from snapfleet.plans.tasks import compute, concurrently, local_rows, map_rows, parallelism
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.folder_repository import FolderRepository
 from snapfleet.sources.scratch import pin
@@ -136,7 +136,8 @@ def _place_files(repository: FolderRepository, snapshot: Fleet, targets: list[_T
             for each in targets
         ]
         staged = _stage(repository, snapshot, local_rows(repository.spark, staging, _STAGING), targets)
-        _move_in(not_among(staged, staged.where(F.col("verdict") != "ok"), TABLE), Storage())
+        damaged = staged.where(F.col("verdict") != "ok").select(*TABLE).distinct()
+        _move_in(not_among(staged, damaged, TABLE), Storage())
     return staged.groupBy(*TABLE).agg(
         F.bool_or(F.col("verdict") != "ok").alias("is_damaged"),
         F.count("*").alias("n_files"),
@@ -171,8 +172,8 @@ def _move_in(staged: DataFrame, storage: Storage) -> None:
         raise FileExistsError(f"{folder}/{beside}")
 
     inputs = ["root", "file_name", "prefix", "folder", "sha1"]
-    moves = map_rows(staged.repartition(parallelism(staged.sparkSession)), move, inputs, "moved_to string")
-    moves.write.format("noop").mode("append").save()
+    dealt = staged.repartition(parallelism(staged.sparkSession), "file_name")
+    compute(map_rows(dealt, move, inputs, "moved_to string"))
 
 
 def _outcomes(tables: list[Row], totals: DataFrame) -> DataFrame:

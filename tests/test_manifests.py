@@ -115,11 +115,17 @@ def test_an_import_is_one_repeatable_upsert_with_a_quarantine(spark, tmp_path):
     assert state() == once
 
 
-def test_the_text_report_lists_servers_and_snapshots_in_order(spark, hostile_folder, tmp_path):
-    report = queries.snapshot_report(spark, hostile_folder, str(tmp_path))
-    text = "".join(path.read_text() for path in sorted(Path(tmp_path, "text").glob("part-*")))
-    headings = [line.split()[1:3] for line in text.splitlines() if line.startswith("server ")]
-    assert [(int(server), name) for server, name in headings] == sorted(
-        tuples_of(report, "server_id", "snapshot_name")
+def test_each_server_gets_a_text_report_in_name_order(spark, hostile_folder, tmp_path):
+    report = tuples_of(
+        queries.snapshot_report(spark, hostile_folder, str(tmp_path)), "server_id", "snapshot_name"
     )
-    assert "    holds       " in text and "    reuses      2025" in text
+    texts = {int(Path(name).stem): text.decode() for name, text in files_under(tmp_path).items()}
+    headings = [
+        (server, line[:16])
+        for server in sorted(texts)
+        for line in texts[server].splitlines()
+        if line[0] != " "
+    ]
+    assert headings == sorted(report)
+    assert all("\n    holds       " in text for text in texts.values())
+    assert any("\n    reuses      2025" in text for text in texts.values())

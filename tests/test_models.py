@@ -2,7 +2,8 @@
 
 import json
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -82,6 +83,34 @@ def test_failed_runs_rank_above_the_others(spark, sample_folder, tmp_path):
     assert GeneralizedLinearRegressionModel.load(str(tmp_path / "model")).numFeatures == 2
 
 
+def test_planted_rules_are_learnt_and_later_outcomes_play_no_part(spark, tmp_path):
+    rows = defaultdict(list)
+    for server_id, day in product(range(24), (10, 15, 20, 25)):
+        start, n_files = datetime(2025, 3, day), 1 + (server_id + day) % 9
+        key = {"server_id": server_id, "snapshot_name": f"{start:%Y%m%d_%H%M%S}F"}
+        # Later rows record a thousand times the true value; a model that peeked would follow.
+        factor = 1000 if day == 25 else 1
+        stop = start + timedelta(seconds=factor * (1 + n_files) * (100 if server_id % 2 else 20))
+        rows["manifest_heads"].append(
+            key | {"start_date": f"{start:%Y%m%d_%H%M%S}", "stop_date": f"{stop:%Y%m%d_%H%M%S}"}
+        )
+        for n in range(n_files):
+            sizes = {"raw_size": 4**n - 1, "gz_size": factor * (2**n - 1)}
+            rows["manifest_files"] += [key | sizes | {"file_name": f"p/{n}.bin", "sha1": "ab"}] * 2
+    rows["manifest_heads"].append({"server_id": 0, "snapshot_name": "20250326_000000F", "stop_date": ""})
+    rows["server_configs"] = [{"server_id": n, "backend": "sftp", "num_workers": -1} for n in range(1, 24, 2)]
+    folder = write_fleet(tmp_path, **rows)
+
+    for name, size in tuples_of(queries.archive_size_model(spark, folder), "file_name", "predicted_gz_size"):
+        assert size + 1 == pytest.approx(2 ** int(name[2]), rel=0.05)
+    durations = tuples_of(
+        queries.backup_duration_model(spark, folder), "duration_seconds", "predicted_seconds"
+    )
+    assert [predicted * 1000 / recorded for recorded, predicted in durations] == pytest.approx(
+        [1] * 24, rel=0.05
+    )
+
+
 def test_the_record_of_a_run_holds_only_what_was_logged_before_it(spark, tmp_path):
     events = [
         (1, "start", 0),
