@@ -27,12 +27,13 @@ def write_report(fleet: Fleet, folder: str) -> DataFrame:
 
 
 def _paragraph() -> Column:
-    return F.concat_ws(
-        "\n    ",
+    """A snapshot's lines. A control character in a name or label must not start a line of its own."""
+    lines = [
         F.format_string("%s  %s", "snapshot_name", "backup_type"),
         F.format_string("ran         %s to %s", "start_date", "stop_date"),
         F.format_string("holds       %s, %s compressed", "raw_text", "gz_text"),
         F.format_string("stores      %s, %s compressed", "repo_raw_text", "repo_gz_text"),
         F.concat(F.lit("reuses      "), "refs_text"),
         F.concat(F.lit("partitions  "), "partitions_text"),
-    )
+    ]
+    return F.concat_ws("\n    ", *(F.regexp_replace(line, r"\p{Cntrl}", "?") for line in lines))

@@ -170,17 +170,16 @@ def reference_audit(fleet: Fleet) -> DataFrame:
     The holder must be readable, store the file itself with the same hash and sizes, be older,
     and be declared in the manifest's head, which is all that retention goes by.
     """
-    content = F.struct("sha1", "raw_size", "gz_size")
-    heads = readable_snapshots(fleet)
-    reused = entries(fleet, "ref_name", content.alias("own"), where=~is_stored())
+    content, heads = F.struct("sha1", "raw_size", "gz_size"), readable_snapshots(fleet)
+    reused = fleet.manifest_files.where(~is_stored()).select(*ENTRY, "ref_name", content.alias("own"))
     targets = entries(fleet, content.alias("target"), is_stored().alias("target_is_stored"))
     targets, holders = (each.withColumnRenamed("snapshot_name", "ref_name") for each in (targets, heads))
     declared = heads.select(*SNAPSHOT, F.explode("ref_names").alias("ref_name"))
 
-    checked = in_readable_snapshots(fleet, reused)
-    checked = lookup(checked, never_broadcast(targets), [*FILE, "ref_name"], "left")
-    checked = flagged(checked, [*SERVER, "ref_name"], is_usable=holders)
-    checked = flagged(checked, [*SNAPSHOT, "ref_name"], is_declared=declared)
+    link = [*SNAPSHOT, "ref_name"]
+    links = in_readable_snapshots(fleet, reused.select(*link).distinct())
+    links = flagged(flagged(links, [*SERVER, "ref_name"], is_usable=holders), link, is_declared=declared)
+    checked = lookup(lookup(reused, links, link), never_broadcast(targets), [*FILE, "ref_name"], "left")
     problem = first_that_applies(
         holder_unusable=~F.col("is_usable"),
         no_target=F.col("target").isNull(),
@@ -190,7 +189,7 @@ def reference_audit(fleet: Fleet) -> DataFrame:
         not_older=F.col("ref_name") >= F.col("snapshot_name"),
         undeclared=~F.col("is_declared"),
     )
-    return checked.select(*ENTRY, "ref_name", problem.alias("problem")).dropna(subset="problem")
+    return checked.select(*ENTRY, "ref_name", problem.alias("problem")).dropna(subset="problem").distinct()
 
 
 def orphan_archives(fleet: Fleet) -> DataFrame:

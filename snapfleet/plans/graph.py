@@ -86,18 +86,13 @@ def _breadth_first(
 def _search_by_joins(graph: DataFrame, prefer: Preference) -> DataFrame:
     """Pass labels along the links until none improves.
 
-    Each node also keeps one shortcut toward older names and one toward newer names. They double
-    in length with every pass, so a chain takes a logarithmic number of passes in linear space.
+    Labels also take shortcuts, a few per node, that double in length with every pass. So a long
+    chain takes a logarithmic number of passes in linear space. Shortcuts are real paths with
+    their true `span`, and so change no result.
     """
     node_key = [*SERVER, "node"]
     links = graph.where(F.col("tag").isNull()).select(*node_key, "next_node", F.lit(1).alias("span"))
-    is_forward = F.col("next_node") > F.col("node")
-    farthest = F.when(F.col("forward"), F.max("next_node")).otherwise(F.min("next_node"))
-    shortcuts = (
-        links.withColumn("forward", is_forward)
-        .groupBy(*node_key, "forward", "span")
-        .agg(farthest.alias("next_node"))
-    )
+    shortcuts = first_shortcuts = pin(_first_shortcuts(links))
     labels = graph.where(F.col("tag").isNotNull()).select(
         *node_key, "tag", F.col("node").alias("origin"), F.lit(0).alias("hops")
     )
@@ -117,6 +112,8 @@ def _search_by_joins(graph: DataFrame, prefer: Preference) -> DataFrame:
         if winners.where("improved").isEmpty():
             return labels
         shortcuts = pin(_doubled(shortcuts))
+        if shortcuts.isEmpty():
+            shortcuts = first_shortcuts
 
 
 def _best_label(prefer: Preference) -> Column:
@@ -127,19 +124,32 @@ def _best_label(prefer: Preference) -> Column:
     return F.min_by(label, F.struct("hops", "origin", "improved") if prefer == "nearest" else label)
 
 
-def _doubled(shortcuts: DataFrame) -> DataFrame:
-    """Each shortcut followed by the one that starts at its end."""
-    first_half = shortcuts.where(F.col("node") != F.col("next_node")).select(
-        *SERVER,
-        "forward",
-        F.col("node").alias("start"),
-        F.col("next_node").alias("node"),
-        F.col("span").alias("first_span"),
-    )
-    return lookup(first_half, shortcuts, [*SERVER, "forward", "node"]).select(
-        *SERVER,
-        "forward",
-        F.col("start").alias("node"),
-        "next_node",
-        (F.col("first_span") + F.col("span")).alias("span"),
+def _first_shortcuts(links: DataFrame) -> DataFrame:
+    """Per direction, each node's links with its oldest and with its newest older neighbour.
+
+    A node has one older end per `kind`, so the shortcuts of a kind form a forest and do not
+    multiply when they are doubled.
+    """
+    older, newer = F.least("node", "next_node"), F.greatest("node", "next_node")
+    forward = F.col("forward")
+    return (
+        links.where(older != newer)
+        .groupBy(*SERVER, newer.alias("newer"), (F.col("node") == older).alias("forward"))
+        .agg(F.array(F.min(older), F.max(older)).alias("ends"))
+        .select("*", F.posexplode("ends").alias("end", "older"))
+        .select(
+            *SERVER,
+            F.concat_ws(" ", "forward", "end").alias("kind"),
+            F.when(forward, F.col("older")).otherwise(F.col("newer")).alias("node"),
+            F.when(forward, F.col("newer")).otherwise(F.col("older")).alias("next_node"),
+            F.lit(1).alias("span"),
+        )
     )
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    """Each shortcut followed by those of its kind that start at its end."""
+    first_half = shortcuts.toDF(*SERVER, "kind", "start", "node", "first_span")
+    span = (F.col("first_span") + F.col("span")).alias("span")
+    pairs = lookup(first_half, shortcuts, [*SERVER, "kind", "node"])
+    return pairs.select(*SERVER, "kind", F.col("start").alias("node"), "next_node", span)

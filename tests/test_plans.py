@@ -11,7 +11,7 @@ from snapfleet import queries
 from snapfleet.plans import graph, joins, payloads, similarity, tasks
 from snapfleet.plans.intervals import overlapping_pairs
 from snapfleet.plans.tasks import local_rows
-from snapfleet.sources.scratch import pin, save
+from snapfleet.sources.scratch import save
 from tests.helpers import tuples_of
 
 LINKS = "server_id bigint, node string, next_node string"
@@ -62,14 +62,22 @@ def test_small_and_large_graphs_give_the_brute_force_labels(spark, monkeypatch,
     assert tuples_of(found) == best_labels(links, seeds, prefer)
 
 
-def test_a_long_chain_takes_few_passes(spark, monkeypatch):
-    saved = []
+def test_long_chains_of_any_shape_take_few_passes(spark, monkeypatch):
+    passes, double = [], graph._doubled
     monkeypatch.setattr(graph, "MAX_TASK_STEPS", 0)
-    monkeypatch.setattr(graph, "pin", lambda rows: (saved.append(rows), pin(rows))[1])
-    links = local_rows(spark, [(1, f"{n:04d}", f"{n + 1:04d}") for n in range(2000)], LINKS)
-    found = graph.reach(links, local_rows(spark, [(1, "0000", "gone")], SEEDS))
-    assert sorted(tuples_of(found, "node", "hops")) == [(f"{n:04d}", n) for n in range(2001)]
-    assert len(saved) < 30
+    monkeypatch.setattr(graph, "_doubled", lambda shortcuts: (passes.append(1), double(shortcuts))[1])
+    plain = [(n, n + 1) for n in range(500)]
+    shapes = [
+        plain,
+        plain + [(n, n + 1000) for n in range(500)],
+        plain + [(n, n + 3) for n in range(498)],
+        plain + [(500, 1500)] + [(n + 1, n) for n in range(1000, 1500)],
+    ]
+    links = [(server_id, f"{a:04d}", f"{b:04d}") for server_id, shape in enumerate(shapes) for a, b in shape]
+    seeds = [(server_id, "0000", "gone") for server_id in range(len(shapes))]
+    found = graph.reach(local_rows(spark, links, LINKS), local_rows(spark, seeds, SEEDS))
+    assert tuples_of(found) == best_labels(links, seeds, "nearest")
+    assert len(passes) < 25
 
 
 def test_overlaps_of_very_different_lengths(spark):
