@@ -1,5 +1,7 @@
 """What the fleet stores, seen by content rather than by name."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from snapfleet.plans.similarity import similar_sets
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.scratch import pin
 
+_KINDS = ("same_name", "same_table", "same_server", "other_server", "first")
 # 2**16 registers give a HyperLogLog sketch a standard error of 0.4%.
 _SKETCH_BITS = 16
 # The quantile summaries are off by at most one part in this many of a group's rows.
@@ -27,44 +30,20 @@ def duplicate_content(fleet: Fleet) -> DataFrame:
     only the first entry of a wider scope, so a content that is everywhere is never sorted whole.
     """
     stored = entries(fleet, "sha1", "gz_size", where=is_stored() & (F.col("sha1") != ""))
-    firsts = in_readable_snapshots(fleet, stored).withColumn(
-        "first", F.struct("snapshot_name", *FILE, "gz_size")
-    )
-    first = F.min("first")
-    tallies = []
-    for kind, scope in {"same_name": FILE, "same_table": TABLE, "same_server": SERVER}.items():
-        firsts = firsts.groupBy("sha1", *scope).agg(
-            first.alias("first"),
-            *(F.sum(name).alias(name) for name in tallies),
-            (F.count("*") - 1).alias(f"{kind}_files"),
-            (F.sum("first.gz_size") - first["gz_size"]).alias(f"{kind}_bytes"),
-        )
-        tallies += [f"{kind}_files", f"{kind}_bytes"]
-
-    firsts = pin(firsts)
-    on_server = firsts.select(
-        *SERVER,
-        *tallies,
-        F.lit(1).alias("other_server_files"),
-        F.col("first.gz_size").alias("other_server_bytes"),
-    )
-    in_fleet = firsts.groupBy("sha1").agg(first.alias("first")).select(
-        "first.server_id",
-        F.lit(1).alias("first_files"),
-        F.col("first.gz_size").alias("first_bytes"),
-        F.lit(-1).alias("other_server_files"),
-        (-F.col("first.gz_size")).alias("other_server_bytes"),
-    )
-    totals = (
-        F.struct(
-            F.lit(kind).alias("kind"),
-            F.sum(f"{kind}_files").alias("n_files"),
-            F.sum(f"{kind}_bytes").alias("gz_size"),
-        )
-        for kind in ("same_name", "same_table", "same_server", "other_server", "first")
+    entry = F.struct("snapshot_name", *FILE, "gz_size")
+    remaining = in_readable_snapshots(fleet, stored).withColumn("entry", entry)
+
+    # A kind has the entries that come to its step, less those that go on to the next one.
+    tallies = [_tally(remaining, {_KINDS[0]: 1})]
+    for scope, (kind, next_kind) in zip((FILE, TABLE, SERVER, []), pairwise(_KINDS)):
+        remaining = remaining.groupBy("sha1", *scope).agg(F.min("entry").alias("entry"))
+        tallies.append(_tally(remaining, {kind: -1, next_kind: 1}))
+    return (
+        union(*tallies)
+        .groupBy(*SERVER, "kind")
+        .agg(F.sum("sign").alias("n_files"), F.sum(F.col("sign") * F.col("gz_size")).alias("gz_size"))
+        .where(F.col("n_files") > 0)
     )
-    per_server = union(on_server, in_fleet).groupBy(*SERVER).agg(F.array(*totals).alias("kinds"))
-    return per_server.select(*SERVER, F.inline("kinds")).where(F.col("n_files") > 0)
 
 
 def approx_distinct_contents(fleet: Fleet) -> DataFrame:
@@ -119,3 +98,9 @@ def similar_tables(fleet: Fleet, threshold: float = 0.5) -> DataFrame:
     )
     others = (F.col("other_owner")[name].alias(f"other_{name}") for name in TABLE)
     return similar_sets(pin(contents.distinct()), threshold).select("owner.*", *others, "similarity")
+
+
+def _tally(rows: DataFrame, signs: dict[str, int]) -> DataFrame:
+    """Each row's entry once per kind in `signs`, with the sign that it counts with there."""
+    counted = F.create_map(*(F.lit(each) for pair in signs.items() for each in pair))
+    return rows.select("entry.server_id", "entry.gz_size", F.explode(counted).alias("kind", "sign"))
