@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from snapfleet import __version__, queries
 from snapfleet.functions.status import exit_status
 from snapfleet.functions.times import utc_second
+from snapfleet.plans.scratch import save
 from snapfleet.session import session_builder
-from snapfleet.sources.scratch import save
 
 
 def main(arguments: list[str] | None = None) -> int:

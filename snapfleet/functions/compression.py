@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
-from snapfleet.plans.tasks import python_values
+from snapfleet.functions.batches import python_values
 
 CHUNK_BYTES = 4 << 20
 

@@ -9,8 +9,8 @@ from snapfleet.keys import OBJECT, SERVER
 from snapfleet.operators.inventory import payload_facts
 from snapfleet.plans.joins import not_among
 from snapfleet.plans.payloads import rows_at, with_address
+from snapfleet.plans.scratch import pin
 from snapfleet.sources.fleet import SCHEMAS
-from snapfleet.sources.scratch import pin
 from snapfleet.sources.tables import TableSet
 
 ARCHIVE_TABLES = {

@@ -12,24 +12,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from snapfleet.functions.compression import gzipped
-from snapfleet.functions.names import (
-    BACKUP_TYPES,
-    has_letter,
-    is_valid_name,
-    name_letter,
-    new_snapshot_name,
-)
-from snapfleet.functions.paths import (
-    archive_path,
-    definition_path,
-    directory_of,
-    is_stored,
-    table_folders,
-)
+from snapfleet.functions.names import BACKUP_TYPES, has_letter, is_valid_name, name_letter, new_snapshot_name
+from snapfleet.functions.paths import archive_path, definition_path, directory_of, is_stored, table_folders
 from snapfleet.functions.status import as_failures
 from snapfleet.functions.text import first_that_applies
-from snapfleet.keys import DIRECTORY, OBJECT, SERVER, SNAPSHOT, TABLE
 from snapfleet.jobs.publish import RunClock, publish_snapshots
+from snapfleet.keys import DIRECTORY, OBJECT, SERVER, SNAPSHOT, TABLE
 from snapfleet.operators.catalog import active_directories, with_partition_match
 from snapfleet.operators.delta import match_unchanged, reusable_snapshots, stored_versions
 from snapfleet.operators.inventory import backup_candidates, named_files
@@ -38,10 +26,10 @@ from snapfleet.operators.snapshots import readable_snapshots, snapshot_directori
 from snapfleet.operators.verification import inspected
 from snapfleet.plans.joins import among, flagged, lookup, never_broadcast, not_among, union
 from snapfleet.plans.payloads import narrowed, rows_at
+from snapfleet.plans.scratch import pin
 from snapfleet.plans.tasks import concurrently
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.repository import Repository, with_directory
-from snapfleet.sources.scratch import pin
 
 
 @dataclass(frozen=True)

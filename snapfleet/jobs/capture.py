@@ -16,13 +16,13 @@ from snapfleet.keys import SERVER, TABLE
 from snapfleet.operators.catalog import table_path
 from snapfleet.operators.selection import backup_filter_errors
 from snapfleet.plans.joins import among, lookup, not_among, union
+from snapfleet.plans.scratch import pin, write_parquet
 from snapfleet.plans.tasks import concurrently, in_transfer_tasks, map_rows
 from snapfleet.sources.fleet import SCHEMAS, Fleet, table_location
 from snapfleet.sources.listing import PinnedTables, list_files, modified_at
-from snapfleet.sources.scratch import pin, write_parquet
 from snapfleet.sources.servers import Servers
-from snapfleet.sources.storage import absolute
 from snapfleet.sources.transfers import read_file
+from snapfleet.uris import absolute
 
 # For each catalog table: what to ask a server, and the columns of its answer.
 CATALOG_QUERIES = {

@@ -14,10 +14,10 @@ from snapfleet.jobs.report import write_report
 from snapfleet.jobs.restore import Target, restore
 from snapfleet.keys import SERVER
 from snapfleet.plans.joins import among, union
+from snapfleet.plans.scratch import save
 from snapfleet.plans.tasks import concurrently
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.repository import MANIFEST_TABLES, Repository
-from snapfleet.sources.scratch import save
 
 JOB_MODES = ("backup", "restore", "info")
 

@@ -12,11 +12,12 @@ from snapfleet.functions.text import first_that_applies
 from snapfleet.keys import OBJECT
 from snapfleet.operators.inventory import payload_facts
 from snapfleet.plans.joins import not_among
+from snapfleet.plans.scratch import pin
 from snapfleet.plans.tasks import map_rows
-from snapfleet.sources.scratch import pin
-from snapfleet.sources.storage import Storage, absolute
+from snapfleet.sources.storage import Storage
 from snapfleet.sources.tables import TableSet
 from snapfleet.sources.transfers import EXTRACTED, extract_archive
+from snapfleet.uris import absolute
 
 STAGING_TABLES = {
     "staged": """

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from snapfleet.functions.status import as_failures, server_statuses
 from snapfleet.jobs.backup import configured_requests, describe_tables, in_picked_partitions
 from snapfleet.jobs.capture import CATALOG_QUERIES, capture, release
+from snapfleet.jobs.file_backup import back_up_files
 from snapfleet.jobs.restore import STATEMENT_KINDS, Target, restore
 from snapfleet.keys import SERVER, SNAPSHOT, TABLE
 from snapfleet.plans.joins import among, lookup, not_among, union
+from snapfleet.plans.scratch import pin
 from snapfleet.sources.folder_repository import FolderRepository
 from snapfleet.sources.repository import Repository
-from snapfleet.sources.scratch import pin
 from snapfleet.sources.servers import Servers
-from snapfleet.warehouse.snapshot import take_snapshots
 
 
 def back_up_servers(
@@ -32,7 +32,7 @@ def back_up_servers(
         requests = configured_requests(fleet)
         tables = among(describe_tables(fleet, requests), frozen.tables, TABLE)
         files = in_picked_partitions(fleet, lookup(frozen.files, requests, SERVER))
-        take_snapshots(repository, replace(frozen, tables=pin(tables), files=pin(files)), fleet.now)
+        back_up_files(repository, replace(frozen, tables=pin(tables), files=pin(files)), fleet.now)
     finally:
         still_frozen = release(servers, captured).dropna(subset="error")
     in_snapshots = among(repository.table("failures"), requests, SNAPSHOT)

@@ -11,12 +11,13 @@ from snapfleet.keys import COPY, SNAPSHOT
 from snapfleet.operators.accounting import COUNTERS, at_all_levels, counter_sums
 from snapfleet.operators.snapshots import FORMAT_VERSION, entries, readable_snapshots
 from snapfleet.plans.joins import among, union
+from snapfleet.plans.scratch import pin
 from snapfleet.plans.tasks import map_rows
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.json_trees import line, read_lines, write_documents
 from snapfleet.sources.manifest_json import JSON_COUNTERS, LAYOUT, MAIN_FILE, SPARE_FILE
-from snapfleet.sources.scratch import pin
-from snapfleet.sources.storage import Storage, absolute
+from snapfleet.sources.storage import Storage
+from snapfleet.uris import absolute
 
 # The brackets around the line of a database, of a table and of a file.
 _IN_DBS, _IN_TABLES, _IN_FILES = "}" * 2, "}" * 4, "}" * 6

@@ -12,10 +12,10 @@ from snapfleet.functions.status import as_failures
 from snapfleet.functions.times import time_text
 from snapfleet.keys import COPY, OBJECT, SNAPSHOT
 from snapfleet.operators.catalog import definition_facts
-from snapfleet.operators.snapshots import FORMAT_VERSION
+from snapfleet.operators.snapshots import FORMAT_VERSION, is_backed_up
 from snapfleet.plans.joins import flagged, not_among, union
+from snapfleet.plans.scratch import pin
 from snapfleet.sources.repository import Manifests, Repository
-from snapfleet.sources.scratch import pin
 
 
 class RunClock:
@@ -34,7 +34,7 @@ class RunClock:
             F.lit(FORMAT_VERSION).alias("format_version"),
             F.lit(time_text(self.started_at)).alias("start_date"),
             F.lit(time_text(stopped_at)).alias("stop_date"),
-            F.coalesce("ref_names", F.array().cast("array<string>")).alias("ref_names"),
+            "ref_names",
             F.lit(None).cast("string").alias("read_error"),
         )
 
@@ -55,41 +55,40 @@ def publish_snapshots(
     since part of a table must never pass for a backup of it. A definition that is missing, or
     that the `receipts` say was lost, is only recorded.
     """
-    tables = tables.withColumn("object_path", definition_path())
-    tables = flagged(tables, OBJECT, is_lost=receipts.dropna(subset="error"))
-    tables = tables.withColumn("ddl", F.when(~F.col("is_lost"), F.col("ddl")))
+    tables = pin(_finished_tables(tables, files, receipts))
+    bad_tables = tables.where(~is_backed_up())
+    references = union(snapshots, tables.select(*SNAPSHOT, F.explode("ref_names").alias("ref_name")))
+    heads = references.groupBy(*SNAPSHOT).agg(F.sort_array(F.collect_set("ref_name")).alias("ref_names"))
+    failures = union(
+        as_failures(bad_tables, "backup", "table", F.col("first_fault")),
+        as_failures(tables.where(F.col("ddl_sha1").isNull()), "backup", "metadata", "no definition"),
+        *other_failures,
+    )
+    manifests = Manifests(clock.heads(heads), tables, not_among(files, bad_tables, COPY))
+    repository.add_manifests(manifests, failures)
+
+
+def _finished_tables(tables: DataFrame, files: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The manifest rows of the tables, with their `ref_names` and any `first_fault`."""
     fault = F.concat("file_name", F.lit(": "), "fault")
     not_archived = F.when(F.col("gz_size").isNull(), F.concat("file_name", F.lit(": not archived")))
-    summary = pin(
-        files.groupBy(*COPY).agg(
-            F.sort_array(F.collect_set(directory_of())).alias("dir_names"),
-            F.collect_set("ref_name").alias("ref_names"),
-            F.coalesce(F.min(fault), F.min(not_archived)).alias("first_fault"),
-        )
+    summaries = files.groupBy(*COPY).agg(
+        F.sort_array(F.collect_set(directory_of())).alias("dir_names"),
+        F.collect_set("ref_name").alias("ref_names"),
+        F.coalesce(F.min(fault), F.min(not_archived)).alias("first_fault"),
     )
     is_sound = F.col("first_fault").isNull()
-    bad_tables = summary.where(~is_sound)
-    references = (
-        summary.where(is_sound)
-        .select(*SNAPSHOT, F.explode("ref_names").alias("ref_name"))
-        .groupBy(*SNAPSHOT)
-        .agg(F.sort_array(F.collect_set("ref_name")).alias("ref_names"))
-    )
     lists = {
         name: F.when(is_sound, F.coalesce(name, F.array().cast("array<string>")))
-        for name in ("partition_labels", "dir_names")
+        for name in ("partition_labels", "dir_names", "ref_names")
     }
-    status = {"backup_status": F.when(is_sound, "OK").otherwise("bad")}
-    manifests = Manifests(
-        heads=clock.heads(snapshots.join(references, SNAPSHOT, "left")),
-        tables=tables.join(summary, COPY, "left").withColumns(
-            definition_facts() | lists | status
-        ),
-        files=not_among(files, bad_tables, COPY),
-    )
-    failures = union(
-        as_failures(bad_tables, "backup", "table", F.col("first_fault")),
-        as_failures(tables.where(F.col("ddl").isNull()), "backup", "metadata", "no definition"),
-        *other_failures,
+    definitions = tables.withColumn("object_path", definition_path())
+    return (
+        flagged(definitions, OBJECT, is_lost=receipts.dropna(subset="error"))
+        .withColumn("ddl", F.when(~F.col("is_lost"), F.col("ddl")))
+        .join(summaries, COPY, "left")
+        .withColumns(
+            {**definition_facts(), **lists, "backup_status": F.when(is_sound, "OK").otherwise("bad")}
+        )
+        .drop("ddl")
     )
-    repository.add_manifests(manifests, failures=failures)

@@ -12,9 +12,9 @@ from snapfleet.operators.retention import retention_plan
 from snapfleet.operators.verification import object_size
 from snapfleet.plans.joins import not_among
 from snapfleet.plans.payloads import narrowed
+from snapfleet.plans.scratch import pin
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.repository import JOB_ERRORS, Repository, with_directory
-from snapfleet.sources.scratch import pin
 
 
 def purge(

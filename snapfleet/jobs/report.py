@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from snapfleet.keys import SERVER, SNAPSHOT
 from snapfleet.operators.accounting import snapshot_report
+from snapfleet.plans.scratch import pin, qualified
 from snapfleet.plans.tasks import compute, fold_runs
 from snapfleet.sources.fleet import Fleet
-from snapfleet.sources.scratch import pin, qualified
 from snapfleet.sources.storage import Storage
 
 

@@ -12,9 +12,9 @@ from snapfleet.operators.snapshots import is_backed_up, readable_snapshots
 from snapfleet.operators.verification import expected_definitions, with_archive_paths, with_verdicts
 from snapfleet.plans.joins import among, not_among, union
 from snapfleet.plans.payloads import narrowed
+from snapfleet.plans.scratch import pin
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.repository import Manifests, Repository, with_directory
-from snapfleet.sources.scratch import pin
 
 
 def synthesize_fulls(fleet: Fleet, repository: Repository) -> DataFrame:
@@ -44,7 +44,7 @@ def synthesize_fulls(fleet: Fleet, repository: Repository) -> DataFrame:
     files = moves.dropna(subset="file_name").withColumnsRenamed(
         {"actual_raw_size": "raw_size", "actual_gz_size": "gz_size", "holder_name": "copied_from"}
     )
-    heads = clock.heads(snapshots.withColumn("ref_names", F.lit(None)))
+    heads = clock.heads(snapshots.withColumn("ref_names", F.array().cast("array<string>")))
     why = F.concat(F.lit("left out: "), F.coalesce("fault", F.lit("its backup had failed")))
     repository.add_manifests(
         Manifests(heads, sound, files.withColumn("ref_name", F.lit(None).cast("string"))),

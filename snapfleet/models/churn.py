@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from snapfleet.keys import TABLE
 from snapfleet.operators.history import snapshot_changes
+from snapfleet.plans.scratch import pin
 from snapfleet.plans.tasks import concurrently
 from snapfleet.sources.fleet import Fleet
-from snapfleet.sources.scratch import pin
 
 # The fewest pairs of consecutive copies that say how a table changes.
 MIN_STEPS = 3

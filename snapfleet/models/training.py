@@ -8,8 +8,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapfleet.plans.scratch import pin
 from snapfleet.plans.tasks import concurrently
-from snapfleet.sources.scratch import pin
 
 # Predicted logarithms are capped here, far above any real size or time, so that they stay finite.
 _MAX_LOG = 60.0

@@ -11,9 +11,9 @@ from snapfleet.keys import FILE, SERVER, TABLE
 from snapfleet.operators.inventory import named_files
 from snapfleet.operators.snapshots import entries, in_readable_snapshots
 from snapfleet.plans.joins import union
+from snapfleet.plans.scratch import pin
 from snapfleet.plans.similarity import similar_sets
 from snapfleet.sources.fleet import Fleet
-from snapfleet.sources.scratch import pin
 
 _KINDS = ("same_name", "same_table", "same_server", "other_server", "first")
 # 2**16 registers give a HyperLogLog sketch a standard error of 0.4%.

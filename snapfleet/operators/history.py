@@ -15,8 +15,8 @@ from snapfleet.keys import COPY, FILE, SERVER, SNAPSHOT, TABLE
 from snapfleet.operators.snapshots import entries, in_readable_snapshots, table_copies
 from snapfleet.operators.verification import archived_definitions
 from snapfleet.plans.joins import lookup
+from snapfleet.plans.scratch import pin
 from snapfleet.sources.fleet import Fleet
-from snapfleet.sources.scratch import pin
 
 # A backup is an anomaly if its stored share exceeds the usual one by both of these.
 ANOMALY_PERMILLE = 200

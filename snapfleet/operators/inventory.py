@@ -13,8 +13,8 @@ from snapfleet.keys import DIRECTORY, FILE, SERVER, TABLE
 from snapfleet.operators.catalog import is_user_table
 from snapfleet.plans.joins import lookup, never_broadcast, union
 from snapfleet.plans.payloads import narrowed, with_address
+from snapfleet.plans.scratch import pin
 from snapfleet.sources.fleet import Fleet
-from snapfleet.sources.scratch import pin
 
 
 def named_files(frozen_files: DataFrame) -> DataFrame:

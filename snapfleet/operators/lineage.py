@@ -13,8 +13,8 @@ from snapfleet.keys import SERVER, SNAPSHOT
 from snapfleet.operators.snapshots import manifest_states, readable_snapshots, stored_bytes
 from snapfleet.plans.graph import reach
 from snapfleet.plans.joins import among, lookup, not_among, union
+from snapfleet.plans.scratch import pin
 from snapfleet.sources.fleet import Fleet
-from snapfleet.sources.scratch import pin
 
 
 def dependencies(fleet: Fleet) -> DataFrame:

@@ -24,8 +24,8 @@ from snapfleet.operators.snapshots import (
 from snapfleet.plans.graph import reach
 from snapfleet.plans.joins import flagged, lookup, union
 from snapfleet.plans.ordered import with_age_ranks
+from snapfleet.plans.scratch import pin
 from snapfleet.sources.fleet import Fleet
-from snapfleet.sources.scratch import pin
 
 REASONS_TO_DELETE = ("no_manifest", "broken", "expired")
 

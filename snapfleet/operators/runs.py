@@ -12,8 +12,8 @@ from snapfleet.operators.snapshots import is_backed_up, manifest_states, readabl
 from snapfleet.plans.intervals import overlapping_pairs
 from snapfleet.plans.joins import lookup, union
 from snapfleet.plans.ordered import with_running_sums
+from snapfleet.plans.scratch import pin
 from snapfleet.sources.fleet import Fleet
-from snapfleet.sources.scratch import pin
 
 
 def is_event(kind: str) -> Column:

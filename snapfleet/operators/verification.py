@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 
 from snapfleet.functions.compression import content_digest, gunzipped_text
 from snapfleet.functions.names import is_valid_name
-from snapfleet.functions.paths import (
-    archive_path,
-    definition_path,
-    holder_name,
-    is_stored,
-    top_folder,
-)
+from snapfleet.functions.paths import archive_path, definition_path, holder_name, is_stored, top_folder
 from snapfleet.functions.text import byte_length, first_that_applies
 from snapfleet.keys import COPY, ENTRY, FILE, OBJECT, SERVER, SNAPSHOT, TABLE
 from snapfleet.operators.runs import with_backend
@@ -31,8 +25,8 @@ from snapfleet.operators.snapshots import (
 )
 from snapfleet.plans.joins import flagged, lookup, never_broadcast, union
 from snapfleet.plans.payloads import narrowed, sieved, skipping_files
+from snapfleet.plans.scratch import pin
 from snapfleet.sources.fleet import Fleet
-from snapfleet.sources.scratch import pin
 
 
 def with_archive_paths(fleet: Fleet, files: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapfleet.functions.batches import python_values
 from snapfleet.keys import SERVER
 from snapfleet.plans.joins import among, lookup, not_among, union
-from snapfleet.plans.tasks import python_values
-from snapfleet.sources.scratch import pin
+from snapfleet.plans.scratch import pin
 
 Preference = Literal["nearest", "oldest", "newest"]
 

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapfleet.sources.storage import absolute, has_scheme
+from snapfleet.uris import absolute, has_scheme
 
 _SETTING = "spark.checkpoint.dir"
 # Parquet otherwise buffers up to 10,000 rows, whatever their size, before it ends a row group.

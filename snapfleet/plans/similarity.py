@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfleet.plans.joins import among, block_join, lookup, union
-from snapfleet.sources.scratch import pin
+from snapfleet.plans.scratch import pin
 
 
 def similar_sets(memberships: DataFrame, threshold: float) -> DataFrame:

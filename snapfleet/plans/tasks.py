@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from snapfleet.functions.batches import python_values
+
 # The bytes that one transfer task should move, and what opening a file costs in those terms.
 TASK_BYTES = 256 << 20
 FILE_COST_BYTES = 32 << 10
@@ -134,14 +136,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [future.result() for future in futures]
 
 
-def python_values(column: pa.Array | pa.ChunkedArray) -> list:
-    """An Arrow column as a list. Where it changes no value, the way through NumPy is much faster."""
-    is_whole = pa.types.is_integer(column.type) and not column.null_count
-    if is_whole or column.type in (pa.string(), pa.binary()):
-        return column.to_numpy(zero_copy_only=False).tolist()
-    return column.to_pylist()
-
-
 def _append_results(rows: DataFrame, run: Callable, inputs: list[str], outputs: str) -> DataFrame:
     added = StructType.fromDDL(outputs)
     kept = [name for name in rows.columns if name != "payload" and name not in added.names]

@@ -48,9 +48,9 @@ from snapfleet.operators import (
 )
 from snapfleet.plans.joins import lookup
 from snapfleet.plans.payloads import narrowed
+from snapfleet.plans.scratch import pin, save, scratch_folder
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.repository import Repository, with_directory
-from snapfleet.sources.scratch import pin, save, scratch_folder
 from snapfleet.streaming.job import StreamJob
 from snapfleet.streaming.repository import ArchiveScrub, ContinuousBackup, ManifestIngest
 from snapfleet.streaming.run_log import CopyThroughput, RetryBursts, RunProgress, StalledRuns

@@ -64,6 +64,19 @@ class Fleet:
     overdue or stale, so that a repeated job comes to the same result.
     """
 
+    server_configs: DataFrame
+    server_disks: DataFrame
+    live_tables: DataFrame
+    live_dirs: DataFrame
+    frozen_files: DataFrame
+    repo_entries: DataFrame
+    repo_objects: DataFrame
+    manifest_heads: DataFrame
+    manifest_tables: DataFrame
+    manifest_files: DataFrame
+    legacy_manifests: DataFrame
+    run_log: DataFrame
+
     def __init__(
         self, spark: SparkSession, load: Callable[[str], DataFrame], now: datetime | None = None
     ) -> None:

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from snapfleet.functions.paths import top_folder
 from snapfleet.keys import OBJECT, SNAPSHOT
 from snapfleet.plans.joins import flagged, lookup, not_among
+from snapfleet.plans.scratch import pin
 from snapfleet.plans.tasks import in_transfer_tasks, map_rows, parallelism, read_with
 from snapfleet.sources.listing import list_files
 from snapfleet.sources.repository import Repository, with_directory
-from snapfleet.sources.scratch import pin
-from snapfleet.sources.storage import UNFINISHED_NAME, Storage, absolute, beneath
+from snapfleet.sources.storage import UNFINISHED_NAME, Storage
 from snapfleet.sources.transfers import (
     DESTINATION,
     EXTRACTED,
@@ -25,6 +25,7 @@ from snapfleet.sources.transfers import (
     read_file,
     write_file,
 )
+from snapfleet.uris import absolute, beneath
 
 
 def object_file() -> Column:

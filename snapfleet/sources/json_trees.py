@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from snapfleet.functions.compression import gunzip_chunks, gzip_bytes
 from snapfleet.plans.tasks import fold_runs, parallelism
-from snapfleet.sources.storage import Storage, beneath
+from snapfleet.sources.storage import Storage
+from snapfleet.uris import beneath
 
 LINES_PER_PIECE = 50_000
 

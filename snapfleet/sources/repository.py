@@ -22,9 +22,9 @@ from snapfleet.functions.times import time_literal
 from snapfleet.keys import OBJECT, SERVER, SNAPSHOT
 from snapfleet.plans.joins import among, lookup, never_broadcast, not_among
 from snapfleet.plans.payloads import narrowed
+from snapfleet.plans.scratch import qualified
 from snapfleet.plans.tasks import concurrently, local_rows, map_rows
 from snapfleet.sources.fleet import SCHEMAS, Fleet, table_location
-from snapfleet.sources.scratch import qualified
 from snapfleet.sources.storage import Storage
 from snapfleet.sources.tables import TableSet
 from snapfleet.sources.transfers import DESTINATION, EXTRACTED, extract_archive

@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from snapfleet.keys import SERVER, TABLE
 from snapfleet.plans.joins import lookup
+from snapfleet.plans.scratch import pin
 from snapfleet.plans.tasks import expand_rows, fold_runs, parallelism
-from snapfleet.sources.scratch import pin
 from snapfleet.sources.storage import Storage
 
 _FETCH_ROWS = 10_000

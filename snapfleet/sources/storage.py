@@ -1,9 +1,7 @@
 """Byte-level access to local and remote file systems, with atomic writes and bounded retries."""
 
 import errno
-import os
 import posixpath
-import re
 import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -14,13 +12,13 @@ from typing import TypeVar
 from pyarrow import fs
 
 from snapfleet.functions.compression import CHUNK_BYTES
+from snapfleet.uris import split_uri
 
 Result = TypeVar("Result")
 
 # What the name of a file matches while it is being written.
 UNFINISHED_NAME = r"\.[0-9a-f]{32}\.tmp"
 
-_URI = re.compile(r"(?s)(?:([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(?=/|\Z))?(.*)")
 # Hadoop's names for file systems that Arrow knows under another one.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # Errors that will not go away by trying again.
@@ -36,28 +34,6 @@ _PERMANENT_ERRORS = {
 }
 
 
-def has_scheme(uri: str) -> bool:
-    """Whether the text is a URI rather than a bare path."""
-    return _URI.fullmatch(uri)[1] is not None
-
-
-def absolute(uri: str) -> str:
-    """A folder's URI or absolute path, without a final slash."""
-    return uri.rstrip("/") if has_scheme(uri) else os.path.abspath(uri)
-
-
-def uri_path(uri: str) -> str:
-    """The path in a URI. As in Hadoop, `%`, `?` and `#` are ordinary characters."""
-    return posixpath.normpath(_URI.fullmatch(uri)[3])
-
-
-def beneath(root: str, path: str) -> str:
-    """`path` under `root`. Paths come from manifests, so one that climbs out is refused."""
-    if ".." in path.split("/") or "\0" in path:
-        raise PermissionError(errno.EPERM, "the path would leave its folder", path)
-    return f"{root}/{path.lstrip('/')}"
-
-
 @dataclass(frozen=True)
 class Storage:
     """How tasks reach files.
@@ -154,7 +130,7 @@ class Storage:
             filesystem.delete_dir(path)
 
     def _locate(self, uri: str) -> tuple[fs.FileSystem, str]:
-        scheme, authority, path = _URI.fullmatch(uri).groups("")
+        scheme, authority, path = split_uri(uri)
         if self.filesystem is not None:
             return self.filesystem, authority + path
         root = f"{_ARROW_SCHEMES.get(scheme, scheme or 'file')}://{authority}/"

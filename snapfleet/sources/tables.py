@@ -15,9 +15,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapfleet.plans.scratch import qualified, write_parquet
 from snapfleet.plans.tasks import concurrently, local_rows
-from snapfleet.sources.scratch import qualified, write_parquet
-from snapfleet.sources.storage import Storage, uri_path
+from snapfleet.sources.storage import Storage
+from snapfleet.uris import uri_path
 
 
 class ConcurrentCommit(RuntimeError):

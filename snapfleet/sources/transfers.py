@@ -4,7 +4,8 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 from snapfleet.functions.compression import Digest, digest_archive, gunzip_chunks, gzip_chunks
-from snapfleet.sources.storage import Storage, beneath
+from snapfleet.sources.storage import Storage
+from snapfleet.uris import beneath
 
 # The columns that the functions below return, for `map_rows`.
 HASHED = "found_size bigint, found_sha1 string"

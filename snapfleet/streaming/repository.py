@@ -17,9 +17,9 @@ from snapfleet.operators.snapshots import entries, in_readable_snapshots, readab
 from snapfleet.operators.verification import inspected, verdict, with_archive_paths
 from snapfleet.plans.joins import flagged, lookup, union
 from snapfleet.plans.payloads import sieved
+from snapfleet.plans.scratch import pin
 from snapfleet.plans.tasks import concurrently
 from snapfleet.sources.fleet import SCHEMAS, Fleet
-from snapfleet.sources.scratch import pin
 from snapfleet.streaming.job import Output, StreamJob
 
 _PATH = [*SERVER, "file_path"]

@@ -1 +1 @@
-"""Snapshots and restores of file-based tables that lie on a file system, such as Spark's own."""
+"""Snapshots and restores of the file-based tables of a Spark catalog."""

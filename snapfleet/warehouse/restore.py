@@ -15,12 +15,13 @@ from snapfleet.keys import COPY, TABLE
 from snapfleet.operators.snapshots import FORMAT_VERSION, is_backed_up, readable_snapshots
 from snapfleet.operators.verification import archived_definitions, with_archive_paths
 from snapfleet.plans.joins import lookup, not_among
+from snapfleet.plans.scratch import pin
 from snapfleet.plans.tasks import compute, concurrently, local_rows, map_rows, parallelism
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.folder_repository import FolderRepository
-from snapfleet.sources.scratch import pin
-from snapfleet.sources.storage import Storage, beneath
+from snapfleet.sources.storage import Storage
 from snapfleet.sources.transfers import hash_file
+from snapfleet.uris import beneath
 from snapfleet.warehouse.catalog import CatalogTable
 
 _FOLDERS = "server_id bigint, db_name string, table_name string, prefix string, folder string"

@@ -3,7 +3,7 @@
 import pytest
 
 from snapfleet import cli
-from snapfleet.sources import scratch
+from snapfleet.plans import scratch
 from tests.fleets import merged, server_with, write_fleet
 from tests.helpers import files_under, tuples_of
 

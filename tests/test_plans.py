@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from snapfleet import queries
 from snapfleet.plans import graph, joins, payloads, similarity, tasks
 from snapfleet.plans.intervals import overlapping_pairs
+from snapfleet.plans.scratch import save
 from snapfleet.plans.tasks import local_rows
-from snapfleet.sources.scratch import save
 from tests.helpers import tuples_of
 
 LINKS = "server_id bigint, node string, next_node string"

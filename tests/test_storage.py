@@ -20,7 +20,7 @@ from snapfleet.jobs.restore import Target, restore
 from snapfleet.jobs.synthetic import synthesize_fulls
 from snapfleet.operators.retention import retention_plan
 from snapfleet.operators.verification import verify_checksums, verify_definitions
-from snapfleet.sources.storage import beneath, uri_path
+from snapfleet.uris import beneath, uri_path
 from tests.fleets import NOW, gz, server_with, write_fleet
 from tests.helpers import files_under, tuples_of
 
