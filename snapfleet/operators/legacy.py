@@ -36,8 +36,8 @@ def manifest_counter_audit(fleet: Fleet) -> DataFrame:
 
     def comparison(name: str, of_table: Column) -> Column:
         recorded = (
-            F.when(F.grouping("db_name") == 1, F.max(f"document.{name}"))
-            .when(F.grouping("table_name") == 1, F.max(f"database.{name}"))
+            F.when(F.grouping("db_name") == 1, F.max(f"snapshot_counters.{name}"))
+            .when(F.grouping("table_name") == 1, F.max(f"db_counters.{name}"))
             .otherwise(F.max(f"table.{name}"))
         )
         return F.struct(

@@ -2,7 +2,7 @@
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StringType, StructField, StructType
 
@@ -80,12 +80,24 @@ def read_documents(files: DataFrame) -> DataFrame:
 
 
 def tables_of(documents: DataFrame) -> DataFrame:
-    """The `database` and `table` records of the usable documents; null where there are none."""
-    usable = documents.where(F.col("state") == "ok").select(*SNAPSHOT, "document")
-    databases = usable.select("*", F.explode_outer("document.dbs").alias("db_name", "database"))
-    databases = databases.withColumn("document", F.col("document").dropFields("dbs", "filter"))
-    tables = databases.select("*", F.explode_outer("database.tables").alias("table_name", "table"))
-    return tables.withColumn("database", F.col("database").dropFields("tables", "metadata"))
+    """Each `table` record of the usable documents, with `snapshot_counters` and `db_counters`.
+
+    A snapshot or database without tables has a row of nulls. Only the counters of a parent are
+    taken along, since each row would otherwise carry a copy of the whole document.
+    """
+
+    def counters(record: str) -> Column:
+        return F.struct(*(f"{record}.{name}" for name in JSON_COUNTERS.values()))
+
+    snapshot = [*SNAPSHOT, "snapshot_counters"]
+    database = [*snapshot, "db_name", "db_counters"]
+    return (
+        documents.where(F.col("state") == "ok")
+        .withColumn("snapshot_counters", counters("document"))
+        .select(*snapshot, F.explode_outer("document.dbs").alias("db_name", "database"))
+        .withColumn("db_counters", counters("database"))
+        .select(*database, F.explode_outer("database.tables").alias("table_name", "table"))
+    )
 
 
 def _first_that_decodes(files: list[dict]) -> tuple:

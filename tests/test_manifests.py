@@ -115,6 +115,31 @@ def test_an_import_is_one_repeatable_upsert_with_a_quarantine(spark, tmp_path):
     assert state() == once
 
 
+def test_a_manifest_with_many_tables_is_not_copied_per_table(spark, tmp_path):
+    table = {
+        "size": 20,
+        "repo_size": 20,
+        "files": {f"p/{n}.bin": {"size": 1, "sha1": "0" * 40} for n in range(20)},
+    }
+    document = {
+        "version": 1,
+        "dbs": {"shop": {"size": 100_000, "tables": {f"t{n}": table for n in range(5000)}}},
+    }
+    file = {"file_name": "backup.json.gz", "payload": gz(json.dumps(document).encode())}
+    folder = write_fleet(
+        tmp_path, legacy_manifests=[{"server_id": 1, "snapshot_name": "20240501_000000F", **file}]
+    )
+
+    assert tuples_of(
+        queries.manifest_counter_audit(spark, folder), "db_name", "counter_name", "computed"
+    ) == [
+        ("shop", "repo_size", 100_000),
+        (None, "repo_size", 100_000),
+        (None, "size", 100_000),
+    ]
+    assert queries.manifest_import(spark, folder).count() == 100_000
+
+
 def test_each_server_gets_a_text_report_in_name_order(spark, hostile_folder, tmp_path):
     report = tuples_of(
         queries.snapshot_report(spark, hostile_folder, str(tmp_path)), "server_id", "snapshot_name"
