@@ -1,6 +1,6 @@
 """What a restore will do: which snapshot, which tables, onto which disks, attached how."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfleet.functions.ddl import UNPARTITIONED, is_number, partition_literal, qualified_table, quoted
@@ -63,29 +63,28 @@ def target_disks(fleet: Fleet) -> DataFrame:
 def routed_entries(fleet: Fleet, tables: DataFrame) -> DataFrame:
     """The entries of those `tables` that were backed up, as `storage_routing` places them."""
     disks = target_disks(fleet)
-    disk_names = disks.groupBy(*SERVER).agg(F.collect_set("target_disk").alias("disk_names"))
-    servers = fleet.server_configs.join(disk_names, SERVER, "left").select(
-        *SERVER, "disk_names", "disk_fallback", "disk_strict"
-    )
-    wanted = tables.where(is_backed_up()).select(*COPY, "db_dir", "table_dir")
-    files = lookup(fleet.manifest_files, wanted, COPY).distinct()
-    route = first_that_applies(
-        "skip",
-        own=F.array_contains("disk_names", disk_or_default()),
-        fallback=F.col("disk_fallback") & F.array_contains("disk_names", DEFAULT_DISK),
-        abort=F.col("disk_strict"),
-    )
-    target_disk = F.when(F.col("route") == "own", disk_or_default()).when(
-        F.col("route") == "fallback", DEFAULT_DISK
+
+    def placement(route: Column) -> Column:
+        return F.struct(route.alias("route"), "target_disk", "root_path", "free_bytes")
+
+    own = disks.select(*SERVER, F.col("target_disk").alias("disk_name"), placement(F.lit("own")).alias("own"))
+    # What becomes of a file whose disk the target lacks is the same for all files of a server.
+    fallbacks = fleet.server_configs.withColumn("target_disk", F.when(F.col("disk_fallback"), DEFAULT_DISK))
+    route = first_that_applies("skip", fallback=F.col("root_path").isNotNull(), abort=F.col("disk_strict"))
+    otherwise = (
+        fallbacks.join(disks, _TARGET, "left")
+        .withColumn("target_disk", F.when(route == "fallback", DEFAULT_DISK))
+        .select(*SERVER, placement(route).alias("otherwise"))
     )
-    routed = (
-        lookup(files, servers, SERVER)
-        .withColumn("route", route)
-        .withColumn("target_disk", target_disk)
-        .drop("disk_names", "disk_fallback", "disk_strict")
+
+    wanted = lookup(tables.where(is_backed_up()).select(*COPY, "db_dir", "table_dir"), otherwise, SERVER)
+    files = lookup(fleet.manifest_files, wanted, COPY).withColumn("disk_name", disk_or_default()).distinct()
+    return (
+        lookup(files, own, [*SERVER, "disk_name"], "left")
+        .withColumn("placement", F.coalesce("own", "otherwise"))
+        .select(*fleet.manifest_files.columns, "db_dir", "table_dir", "placement.*")
+        .withColumn("dest_path", F.concat(restored_folder("root_path"), "file_name"))
     )
-    dest_path = F.concat(restored_folder("root_path"), "file_name")
-    return lookup(routed, disks, _TARGET, "left").withColumn("dest_path", dest_path)
 
 
 def storage_routing(fleet: Fleet) -> DataFrame:
@@ -121,14 +120,16 @@ def attach_statements(tables: DataFrame) -> DataFrame:
 
     An unpartitioned table is attached directory by directory, any other by partition label.
     """
-    is_unpartitioned = F.col("partition_labels") == F.array(F.lit(UNPARTITIONED))
-    names = F.when(is_unpartitioned, F.col("dir_names")).otherwise(F.col("partition_labels"))
+    by_dir = F.col("by_dir")
+    names = F.when(by_dir, F.col("dir_names")).otherwise(F.col("partition_labels"))
     name, kind = F.col("attach_name"), F.col("attach_kind")
     partition = F.when(kind == "dir", F.concat(F.lit("ID "), quoted(name))).otherwise(partition_literal(name))
     statement = F.format_string("ALTER TABLE %s ATTACH PARTITION %s", qualified_table(), partition)
     return (
-        tables.withColumn("attach_name", F.explode(F.array_compact(F.array_distinct(names))))
-        .withColumn("attach_kind", first_that_applies("text", dir=is_unpartitioned, number=is_number(name)))
+        tables.withColumn("by_dir", F.col("partition_labels") == F.array(F.lit(UNPARTITIONED)))
+        .select(*COPY, by_dir, F.explode(F.array_distinct(names)).alias("attach_name"))
+        .dropna(subset="attach_name")
+        .withColumn("attach_kind", first_that_applies("text", dir=by_dir, number=is_number(name)))
         .select(*COPY, name, kind, statement.alias("attach_sql"))
     )
 
