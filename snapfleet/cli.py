@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable
 from datetime import date, datetime
 
@@ -18,6 +19,8 @@ from snapfleet.session import session_builder
 def main(arguments: list[str] | None = None) -> int:
     """Run one query or job. The exit status of `job_dispatch` combines those of all servers."""
     options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("snapfleet").setLevel(logging.INFO if options.pop("verbose") else logging.WARNING)
     query, result_folder, n_shown = (options.pop(name) for name in ("query", "save", "show"))
     result = query(session_builder(f"snapfleet {query.__name__}").getOrCreate(), **options)
     if result_folder:
@@ -51,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
             "--save", metavar="FOLDER", help="write the result to this new folder as Parquet"
         )
         command.add_argument("--show", metavar="N", type=int, default=20, help="how many rows to print")
+        command.add_argument("--verbose", action="store_true", help="log each commit")
         for parameter in inspect.signature(query).parameters:
             if parameter in optional:
                 command.add_argument(f"--{parameter.replace('_', '-')}", **optional[parameter])

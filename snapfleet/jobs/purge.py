@@ -1,5 +1,6 @@
 """Carrying out retention."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from snapfleet.plans.scratch import pin
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.repository import JOB_ERRORS, Repository, with_directory
 
+_log = logging.getLogger(__name__)
+
 
 def purge(
     fleet: Fleet,
@@ -47,6 +50,8 @@ def purge(
         remaining, errors = _delete(repository, plan)
     except JOB_ERRORS as error:
         remaining, errors = plan, [error]
+    for error in errors:
+        _log.warning("a deletion in %s failed", store.root, exc_info=error)
     if errors:
         reason = str(errors[0]).partition("\n\tat ")[0]
         repository.add_failures(as_failures(remaining, "purge", "file", f"not deleted: {reason}"))

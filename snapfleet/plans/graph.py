@@ -4,6 +4,7 @@ No link crosses servers, so a fleet is many separate graphs. Those that are meas
 are searched within a task after one shuffle. Any larger one is solved by repeated joins.
 """
 
+import logging
 from collections import defaultdict, deque
 from typing import Literal
 
@@ -16,6 +17,8 @@ from snapfleet.keys import SERVER
 from snapfleet.plans.joins import among, lookup, not_among, union
 from snapfleet.plans.scratch import pin
 
+_log = logging.getLogger(__name__)
+
 Preference = Literal["nearest", "oldest", "newest"]
 
 # The most search steps that one server's graph may need and still be given to a single task.
@@ -40,6 +43,7 @@ def reach(links: DataFrame, seeds: DataFrame, prefer: Preference = "nearest") ->
     large = graph.groupBy(*SERVER).agg(steps.alias("steps")).where(F.col("steps") > MAX_TASK_STEPS)
     if large.isEmpty():
         return _search_in_tasks(graph, prefer)
+    _log.info("some dependency graphs are too large for one task and are solved by joins")
     return union(
         _search_in_tasks(not_among(graph, large, SERVER), prefer),
         _search_by_joins(pin(among(graph, large, SERVER).distinct()), prefer),

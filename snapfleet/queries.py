@@ -101,9 +101,8 @@ def backup_partition(
     fleet = Fleet.read(spark, folder, now)
     fleet = fleet.replace(server_configs=fleet.server_configs.where(F.col("backup_type") == "part"))
     files = _back_up_all(fleet, _new_repository(spark, output), "part").files()
-    labelled = lookup(
-        files.withColumn("dir_name", directory_of()), backup.picked_directories(fleet), DIRECTORY
-    )
+    files = files.withColumn("dir_name", directory_of())
+    labelled = lookup(files, backup.picked_directories(fleet), DIRECTORY)
     return labelled.select(*TABLE, "partition_label", "file_name", *_ARCHIVED, "archive_path")
 
 

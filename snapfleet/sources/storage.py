@@ -1,6 +1,7 @@
 """Byte-level access to local and remote file systems, with atomic writes and bounded retries."""
 
 import errno
+import logging
 import posixpath
 import time
 import uuid
@@ -14,6 +15,8 @@ from pyarrow import fs
 from snapfleet.functions.compression import CHUNK_BYTES
 from snapfleet.uris import split_uri
 
+_log = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 
 # What the name of a file matches while it is being written.
@@ -62,6 +65,7 @@ class Storage:
             except OSError as error:
                 if isinstance(error, FileNotFoundError) or error.errno in _PERMANENT_ERRORS:
                     raise
+                _log.warning("attempt %d of a transfer failed: %s", attempt + 1, error)
                 time.sleep(self.pause_seconds * 2**attempt)
         return transfer()
 

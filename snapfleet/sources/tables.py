@@ -6,6 +6,7 @@ newest record; a job that stops before writing one has changed nothing.
 """
 
 import json
+import logging
 import posixpath
 import uuid
 from collections import defaultdict
@@ -20,6 +21,8 @@ from snapfleet.plans.tasks import concurrently, local_rows
 from snapfleet.sources.storage import Storage
 from snapfleet.uris import uri_path
 
+_log = logging.getLogger(__name__)
+
 
 class ConcurrentCommit(RuntimeError):
     """Another job committed after this one had read the tables."""
@@ -87,6 +90,8 @@ class TableSet:
         content = json.dumps(state, indent=1).encode()
         self._storage.retrying(lambda: self._storage.write(record, [content]))
         self._state, self.version = state, self.version + 1
+        changed = sorted({*(append or ()), *(replace or ())})
+        _log.info("committed version %d of %s: tables %s, notes %s", self.version, self.root, changed, notes)
 
     def split_parts(self, name: str, hits: DataFrame) -> dict[str, tuple[list[str], list[str]]]:
         """For each part with a file among `hits.source_file`: those files, and its other files.

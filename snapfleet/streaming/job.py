@@ -1,5 +1,6 @@
 """What the streaming jobs share: exactly-once commits and upserts that stay cheap."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from snapfleet.plans.tasks import compute
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.tables import TableSet
 
+_log = logging.getLogger(__name__)
+
 # This many parts of the same age are merged into one.
 MERGE_FACTOR = 8
 
@@ -108,6 +111,7 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.tables.note("batch_id", -1):
+            _log.info("batch %d is already in %s", batch_id, self.tables.root)
             # Spark's own state advances only if the batch is computed.
             compute(batch)
             return

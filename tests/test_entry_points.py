@@ -1,5 +1,7 @@
 """The command line, the scratch folders, and every query on a fleet without rows."""
 
+from pathlib import Path
+
 import pytest
 
 from snapfleet import cli
@@ -47,3 +49,8 @@ def test_a_bare_path_means_the_default_file_system(spark, monkeypatch):
     monkeypatch.setitem(scratch._default_filesystems, spark.sparkContext.applicationId, "hdfs://names:8020")
     assert scratch.qualified(spark, "/a/b") == "hdfs://names:8020/a/b"
     assert scratch.qualified(spark, "s3a://bucket/a/") == "s3a://bucket/a"
+
+
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in cli.all_queries() if f"`{name}`" not in readme] == []
