@@ -80,6 +80,15 @@ def match_unchanged(files: DataFrame, versions: DataFrame) -> DataFrame:
     return files.join(never_broadcast(versions), VERSION, "left").withColumns(inherited).drop("held")
 
 
+def delta_match(fleet: Fleet) -> DataFrame:
+    """Each sound frozen file with the snapshot that an incremental would reuse it from, if any.
+
+    A reused file has that entry's sizes; `ref_name` and `gz_size` are null for one to be stored.
+    """
+    matched = match_unchanged(sound_files(fleet.frozen_files), stored_versions(fleet, chain_members(fleet)))
+    return matched.select(*VERSION, "ref_name", "raw_size", "gz_size")
+
+
 def delta_estimate(fleet: Fleet) -> DataFrame:
     """Per table, the raw bytes that a full, a differential and an incremental would store now.
 

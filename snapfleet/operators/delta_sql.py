@@ -15,6 +15,15 @@ WHERE snapshot_name = base OR (
           AND k.snapshot_name > base AND k.snapshot_name < s.snapshot_name))
 """
 
+DELTA_MATCH_SQL = f"""
+SELECT {TABLE}, file_name, sha1, e.snapshot_name AS ref_name,
+       coalesce(e.raw_size, f.raw_size) AS raw_size, e.gz_size
+FROM (SELECT *, sha1(payload) AS sha1 FROM {SOUND_FILES}) AS f
+LEFT JOIN (SELECT * FROM {ENTRIES} JOIN ({BASE_CHAIN_SQL}) USING ({SNAPSHOT}) WHERE is_stored) AS e
+    USING ({TABLE}, file_name, sha1)
+QUALIFY row_number() OVER (PARTITION BY {TABLE}, file_name ORDER BY seq) = 1
+"""
+
 DELTA_ESTIMATE_SQL = f"""
 WITH chain AS ({BASE_CHAIN_SQL}),
 held AS (

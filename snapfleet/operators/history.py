@@ -4,7 +4,7 @@ The windows here run over the copies of one table or one file, so a window never
 than a single repository has snapshots, however large the table or the server is.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from snapfleet.functions.ddl import column_names
@@ -157,7 +157,7 @@ def churn_anomalies(fleet: Fleet) -> DataFrame:
     )
 
 
-def _history_of(keys: list[str]) -> Window:
+def _history_of(keys: list[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("snapshot_name")
 
 

@@ -261,6 +261,11 @@ def base_chain(spark: SparkSession, folder: str) -> DataFrame:
     return delta.base_chain(Fleet.read(spark, folder))
 
 
+def delta_match(spark: SparkSession, folder: str) -> DataFrame:
+    """For each frozen file, the snapshot that an incremental would reuse it from, if any."""
+    return delta.delta_match(Fleet.read(spark, folder))
+
+
 def delta_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Per table, the bytes that a full, a differential and an incremental would store now."""
     return delta.delta_estimate(Fleet.read(spark, folder))

@@ -72,7 +72,8 @@ class Repository:
     def clone(spark: SparkSession, folder: str, root: str) -> "Repository":
         """A writable copy of the repository tables in a fleet's folder, made on first use.
 
-        The copy shares the source's files until it changes them, and never writes to the source.
+        The copy never writes to the source, but shares its files until it changes them. So the
+        source's repository tables must stay as they are for as long as the copy is used.
         """
         repository = Repository(spark, root)
         if not repository.store.version:

@@ -22,19 +22,23 @@ def backfill(
 ) -> DataFrame:
     """A whole stored table as a stream of about `n_batches` batches.
 
-    A table of many files is read in place. A file is the smallest batch, so a table with too few
-    is first cut up into `batch_folder`, where a restart finds it again.
+    A table of many files is read in place, and may grow between runs. A file is the smallest
+    batch, so a table with too few is first cut up into `batch_folder`, where a restart finds it
+    again; that raises `ValueError` if the table has other files by then.
     """
     folder, reader = table_location(fleet_folder, name), spark.read.schema(SCHEMAS[name])
-    table = reader.parquet(folder)
-    n_files = len(table.inputFiles())
-    if n_files < n_batches:
-        pieces = TableSet(spark, batch_folder, SCHEMAS)
-        if not pieces.parts(name):
-            per_batch = min(1 + table.count() // (n_batches * _MIN_ROWS_PER_FILE), parallelism(spark))
-            pieces.commit(append={name: pieces.stage(name, table.repartition(n_batches * per_batch))})
+    table, pieces = reader.parquet(folder), TableSet(spark, batch_folder, SCHEMAS)
+    files = sorted(table.inputFiles())
+    if len(files) < n_batches and not pieces.parts(name):
+        per_batch = min(1 + table.count() // (n_batches * _MIN_ROWS_PER_FILE), parallelism(spark))
+        part = pieces.stage(name, table.repartition(n_batches * per_batch))
+        pieces.commit(append={name: part}, notes={"cut_from": files})
+    if pieces.parts(name):
+        if pieces.note("cut_from") != files:
+            raise ValueError(f"{folder} has changed since it was cut up; use `arrivals` for a growing table")
         (folder,) = pieces.parts(name)
-        n_files = len(reader.parquet(folder).inputFiles())
+        files = reader.parquet(folder).inputFiles()
+    n_files = len(files)
     session = _with_partitions_at_most(spark, max(parallelism(spark), n_files))
     return arrivals(session, name, folder, math.ceil(n_files / n_batches))
 

@@ -105,7 +105,7 @@ ENGINES = [
 ]
 
 
-def hostile_fleet(seed: int, n_servers: int = 60) -> dict[str, list[dict]]:
+def hostile_fleet(seed: int, n_servers: int = 100) -> dict[str, list[dict]]:
     """A fleet drawn from small pools of awkward values, so that corner cases meet each other."""
     builder = _HostileFleet(random.Random(seed))
     for server_id in range(n_servers):
@@ -138,7 +138,7 @@ class _HostileFleet:
             for table in self.some(TABLES, 2, least=1):
                 tables[db, table] = self.add_live_table(server_id, db, table)
         snapshots = self.add_repository(server_id, tables)
-        self.add_log(server_id)
+        self.add_log(server_id, snapshots)
         self.add_json_manifests(server_id, snapshots)
         for origin in self.pick(
             ["source", "target"], ["target"], ["target"], ["target", "config"], ["source"]
@@ -170,6 +170,11 @@ class _HostileFleet:
         def table_filter():
             return self.pick(None, None, None, None, [], [element()], [element()], [element(), element()])
 
+        heads = [row for row in self.rows["manifest_heads"] if row["server_id"] == server_id]
+        unreadable = [row["snapshot_name"] for row in heads if "read_error" in row]
+        wishes = ["20250101_000000F", *snapshots, *unreadable * 10]
+        backup_type = self.pick("full", "diff", "incr", "incr", "part", "part", "part", "INCR", None)
+        one_table = [{"db_name": tables[0][0], "table_names": [tables[0][1]]}]
         self.add(
             "server_configs",
             server_id=server_id,
@@ -177,7 +182,7 @@ class _HostileFleet:
             backend=self.pick("local", "sftp", None),
             num_workers=self.pick(None, 0, 4),
             keep_fulls=self.pick(None, 0, 1, 1, 1, 2, 2),
-            backup_filter=table_filter(),
+            backup_filter=one_table if backup_type == "part" and self.chance(0.7) else table_filter(),
             restore_filter=table_filter(),
             cut_replicated=self.pick(None, True, False),
             disk_fallback=self.pick(None, True, True, False),
@@ -186,9 +191,9 @@ class _HostileFleet:
                 self.pick(["backup"], ["backup", "backup"], ["restore"], ["restore"], ["info"]),
                 *(None, [], ["backup", "info"], ["Backup"], [None], ["info", None]),
             ),
-            backup_type=self.pick("full", "diff", "incr", "incr", "part", "part", "INCR", None),
+            backup_type=backup_type,
             partition_arg=self.pick(*PATTERNS),
-            restore_name=self.usually(self.pick(None, ""), "20250101_000000F", *snapshots, probability=0.4),
+            restore_name=self.usually(self.pick(None, ""), *wishes, probability=0.4),
         )
 
     def definition(self, table: str) -> str:
@@ -336,11 +341,11 @@ class _HostileFleet:
             )
         if self.chance(0.97):
             objects[f"{folder}.sql.gz"] = self.archive(ddl.encode())
-        reused = set()
+        reused, later_fulls = set(), [each for each in names if each > name and each[-1] == "F"]
         for file in (file for file in files if self.chance(0.85)):
             content = self.usually(files[file], *CONTENTS, probability=0.2)
             holder = holders.get((key, file, content)) if name[-1] in "DI" and self.chance(0.9) else None
-            holder = self.usually(holder, "20240101_000000F", *names, probability=0.03)
+            holder = self.usually(holder, "20240101_000000F", *names, *later_fulls * 5, probability=0.03)
             if holder:
                 reused.add(holder)
             elif self.chance(0.99):
@@ -354,7 +359,7 @@ class _HostileFleet:
                 gz_size=self.usually(len(gz(content)), 0, 1048575, probability=0.03),
                 sha1=self.usually(sha1(content), "", sha1(content).upper(), probability=0.01),
                 ref_name=holder or self.pick(None, ""),
-                disk_name=self.usually(self.pick(None, ""), *DISKS, probability=0.3),
+                disk_name=self.usually(self.pick(None, ""), *DISKS, "retired disk", probability=0.3),
             )
         return reused
 
@@ -364,7 +369,7 @@ class _HostileFleet:
         broken = (None, b"", whole[:-1], whole + b"\0", whole + whole[:5], flipped, b"plain", gz(b"other"))
         return self.usually(whole, *broken, probability=damage)
 
-    def add_log(self, server_id: int) -> None:
+    def add_log(self, server_id: int, snapshots: list[str]) -> None:
         for run_id in self.some(list(range(12)), 9):
             began = datetime(2025, 3, self.pick(9, 9, 21, 22, 31), self.pick(0, 2, 23), self.pick(0, 30))
             mode = self.usually("backup", "restore", "info", probability=0.2)
@@ -381,6 +386,7 @@ class _HostileFleet:
                     run_id=run_id,
                     server_id=server_id,
                     job_mode=mode,
+                    snapshot_name=snapshots[run_id] if run_id < len(snapshots) else None,
                     logged_at=at,
                     received_at=at + timedelta(seconds=self.pick(0, 5, 3600, 3600.001, 200_000)),
                     event_kind=kind,

@@ -111,6 +111,24 @@ def test_planted_rules_are_learnt_and_later_outcomes_play_no_part(spark, tmp_pat
     )
 
 
+@pytest.mark.parametrize("kind", ["finish", "failure"])
+def test_a_single_example_is_enough_to_learn_from(spark, tmp_path, kind):
+    rows = defaultdict(list)
+    for day in (1, 30):
+        key = {"server_id": day, "snapshot_name": f"202503{day:02d}_000000F"}
+        rows["manifest_heads"].append(key | {"start_date": "20250301_000000", "stop_date": "20250301_000001"})
+        rows["manifest_files"].append(key | {"file_name": "a", "sha1": "ab", "raw_size": 0, "gz_size": 0})
+        rows["run_log"].append(
+            key | {"run_id": 1, "job_mode": "backup", "event_kind": kind, "logged_at": datetime(2025, 3, day)}
+        )
+    folder = write_fleet(tmp_path, **rows)
+
+    assert tuples_of(queries.archive_size_model(spark, folder), "predicted_gz_size") == [(0.0,)]
+    assert tuples_of(queries.backup_duration_model(spark, folder), "predicted_seconds") == [(1.0,)]
+    ((risk,),) = tuples_of(queries.failure_risk_model(spark, folder), "risk")
+    assert risk == pytest.approx(float(kind == "failure"), abs=0.01)
+
+
 def test_the_record_of_a_run_holds_only_what_was_logged_before_it(spark, tmp_path):
     events = [
         (1, "start", 0),

@@ -152,3 +152,12 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, hostile_folder, tmp_p
     result = job.drain(backfill(spark, "run_log", str(tmp_path), str(tmp_path / "batches")))
     assert_same_rows(rows_of(result), sql_rows(hostile_folder, run_log_sql.RUN_PROGRESS_SQL))
     assert job.tables.note("batch_id") == 2 and not (tmp_path / "batches").exists()
+
+
+def test_a_table_that_was_cut_up_must_not_change(spark, hostile_folder, tmp_path):
+    (tmp_path / "run_log.parquet").mkdir()
+    write_table(tmp_path / "run_log.parquet/0.parquet", "run_log", table_rows(hostile_folder, "run_log"))
+    backfill(spark, "run_log", str(tmp_path), str(tmp_path / "batches"))
+    write_table(tmp_path / "run_log.parquet/1.parquet", "run_log", [])
+    with pytest.raises(ValueError, match="has changed"):
+        backfill(spark, "run_log", str(tmp_path), str(tmp_path / "batches"))
