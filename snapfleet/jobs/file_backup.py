@@ -18,7 +18,7 @@ from snapfleet.functions.text import first_that_applies
 from snapfleet.jobs.publish import RunClock, publish_snapshots
 from snapfleet.keys import FILE, SERVER, SNAPSHOT
 from snapfleet.operators.delta import match_unchanged, newest_fulls, reusable_snapshots, stored_versions
-from snapfleet.plans.joins import among, flagged, not_among, union
+from snapfleet.plans.joins import among, flagged, never_broadcast, not_among, union
 from snapfleet.plans.scratch import pin
 from snapfleet.plans.tasks import concurrently, in_transfer_tasks, map_rows, transfer_tasks
 from snapfleet.sources.fleet import Fleet
@@ -90,7 +90,7 @@ def _plan_files(history: Fleet, snapshots: DataFrame, pinned: PinnedTables, lett
 
     # A file whose name and size are new cannot be reused, so it need not be read twice.
     versions = pin(stored_versions(history, reusable_snapshots(history, snapshots, deltas)))
-    known_sizes = versions.withColumn("n_bytes", F.col("held.raw_size"))
+    known_sizes = never_broadcast(versions.withColumn("n_bytes", F.col("held.raw_size")))
     files, storage = flagged(files, [*FILE, "n_bytes"], is_known=known_sizes), pinned.storage
 
     def hash_if_known(is_known: bool, folder: str, relative_path: str) -> tuple:

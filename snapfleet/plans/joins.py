@@ -17,11 +17,17 @@ def lookup(rows: DataFrame, side: DataFrame, keys: list[str], how: str = "inner"
     Adaptive execution splits a hot key only if both inputs come straight from a shuffle and no
     later step leans on the join's partitioning, which an aggregation or another join on the same
     keys would spoil. Joining on a hash of the keys as well gives the join shuffles of its own.
-    Spark still broadcasts the side whenever it finds it small.
+
+    Spark still broadcasts the side whenever it finds it small, but never the rows: an inner join
+    would let it, where they compress well, so that is run as an outer join and a filter.
     """
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    pairs = rows.select("*", key_hash).join(side.select("*", key_hash), [*keys, "_key_hash"], how)
-    return pairs.drop("_key_hash")
+    key_hash, on = F.xxhash64(*keys), [*keys, "_key_hash"]
+    rows, side = (each.select("*", key_hash.alias("_key_hash")) for each in (rows, side))
+    if how != "inner":
+        return rows.join(side, on, how).drop("_key_hash")
+    pairs = rows.join(side.select("*", key_hash.alias("_match")), on, "left")
+    # A plain test for null would be rewritten into the inner join again.
+    return pairs.where("_match <=> _key_hash").drop("_key_hash", "_match")
 
 
 def among(rows: DataFrame, side: DataFrame, keys: list[str]) -> DataFrame:

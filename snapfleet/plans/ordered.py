@@ -29,7 +29,7 @@ def with_running_sums(
     so_far = Window.partitionBy(*period_key).orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {name: F.col("_before")[name] + F.sum(name).over(so_far) for name in values}
-    return rows.join(offsets, period_key).withColumns(sums).drop("_period", "_before")
+    return rows.join(offsets, period_key, "left").withColumns(sums).drop("_period", "_before")
 
 
 def with_age_ranks(snapshots: DataFrame) -> DataFrame:

@@ -85,8 +85,8 @@ def _scored(candidates: DataFrame, shared: DataFrame) -> DataFrame:
 def _owner_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
     """Spell out pairs of sets as the pairs of their owners."""
     set_pairs, owners = pin(set_pairs), owners.select("set_id", "owner")
-    ours = lookup(set_pairs, owners, ["set_id"])
-    theirs = lookup(set_pairs.drop("similarity"), owners.toDF("other_id", "other_owner"), ["other_id"])
+    ours = lookup(owners, set_pairs, ["set_id"])
+    theirs = lookup(owners.toDF("other_id", "other_owner"), set_pairs.drop("similarity"), ["other_id"])
     is_once = (F.col("set_id") != F.col("other_id")) | (F.col("owner") < F.col("other_owner"))
     return (
         block_join(ours, theirs, ["set_id", "other_id"])

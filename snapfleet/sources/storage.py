@@ -65,7 +65,7 @@ class Storage:
             except OSError as error:
                 if isinstance(error, FileNotFoundError) or error.errno in _PERMANENT_ERRORS:
                     raise
-                _log.warning("attempt %d of a transfer failed: %s", attempt + 1, error)
+                _log.info("attempt %d of a transfer failed: %s", attempt + 1, error)
                 time.sleep(self.pause_seconds * 2**attempt)
         return transfer()
 

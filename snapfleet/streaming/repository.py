@@ -15,7 +15,7 @@ from snapfleet.operators.inventory import named_files, payload_facts
 from snapfleet.operators.selection import backup_selection
 from snapfleet.operators.snapshots import entries, in_readable_snapshots, readable_snapshots
 from snapfleet.operators.verification import inspected, verdict, with_archive_paths
-from snapfleet.plans.joins import flagged, lookup, union
+from snapfleet.plans.joins import flagged, lookup, never_broadcast, union
 from snapfleet.plans.payloads import sieved
 from snapfleet.plans.scratch import pin
 from snapfleet.plans.tasks import concurrently
@@ -154,8 +154,8 @@ class ArchiveScrub(StreamJob):
         self._expected = pin(with_archive_paths(fleet, stored).select(*ENTRY, "object_path", "sha1"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        found = self.cached(inspected(batch))
-        matched = found.join(sieved(self._expected, found, OBJECT), OBJECT)
+        found = inspected(batch)
+        matched = found.join(never_broadcast(sieved(self._expected, batch, OBJECT)), OBJECT)
         checked = self.cached(matched.select(*ENTRY, "object_path", verdict().alias("verdict")))
         counts = (F.count_if(F.col("verdict") == each).alias(f"n_{each}") for each in _FOUND_VERDICTS)
         changes = {

@@ -145,6 +145,16 @@ def test_a_lookup_splits_a_hot_key_between_two_aggregations(spark, capsys):
     assert "skew=true" in plan_of(joined, capsys)
 
 
+def test_a_lookup_never_broadcasts_its_rows_however_small_they_look(spark, capsys):
+    rows, side = (
+        spark.range(10).withColumn("own", F.col("id") * 2),
+        spark.range(5, 5000).withColumn("other", -F.col("id")),
+    )
+    joined = joins.lookup(rows, side, ["id"])
+    assert {"own", "other"} & exchanged_columns(plan_of(joined, capsys)) == {"other"}
+    assert tuples_of(joined) == [(n, 2 * n, -n) for n in range(5, 10)]
+
+
 def test_the_pairs_of_one_hot_key_are_spread_over_all_tasks(spark, monkeypatch):
     monkeypatch.setattr(joins, "BLOCK_ROWS", 50)
     left, right = (
