@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from snapfleet.functions.batches import python_values
 from snapfleet.keys import SERVER
-from snapfleet.plans.joins import among, lookup, not_among, union
+from snapfleet.plans.joins import among, lookup, never_broadcast, not_among, union
 from snapfleet.plans.scratch import pin
 
 _log = logging.getLogger(__name__)
@@ -101,7 +101,8 @@ def _search_by_joins(graph: DataFrame, prefer: Preference) -> DataFrame:
         *node_key, "tag", F.col("node").alias("origin"), F.lit(0).alias("hops")
     )
     while True:
-        offers = lookup(union(links, shortcuts), labels, node_key).select(
+        passed_on = union(links, shortcuts).join(never_broadcast(labels), node_key)
+        offers = passed_on.select(
             *SERVER,
             F.col("next_node").alias("node"),
             "tag",
