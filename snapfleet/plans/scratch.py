@@ -1,6 +1,7 @@
 """Working folders and saved intermediate results, in the cluster's shared checkpoint folder."""
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from snapfleet.uris import absolute, has_scheme
 _SETTING = "spark.checkpoint.dir"
 # Parquet otherwise buffers up to 10,000 rows, whatever their size, before it ends a row group.
 _LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = threading.Lock()
 _default_filesystems: dict[str, str] = {}
 
 
@@ -31,6 +34,21 @@ def pin(rows: DataFrame) -> DataFrame:
     return save(rows, scratch_folder(rows.sparkSession, "pinned"))
 
 
+def pin_large(rows: DataFrame) -> DataFrame:
+    """`pin` for a step that shuffles much: its shuffle files go as soon as the rows are saved.
+
+    Spark otherwise keeps them until a garbage collection, so a job's steps would add up on disk.
+    """
+    settings = rows.sparkSession.conf
+    with _cleanup_lock:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            return pin(rows)
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def save(rows: DataFrame, folder: str) -> DataFrame:
     """Write the rows to a folder that does not exist yet and read them back."""
     write_parquet(rows, folder)
