@@ -1,14 +1,20 @@
 """Joins that hold up when one key has much of the data."""
 
+import math
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapfleet.plans.scratch import pin
 from snapfleet.plans.tasks import parallelism
 
 # A task of `block_join` pairs up about this many rows of one key from each side at a time.
 BLOCK_ROWS = 500
+_TASK_PAIRS = 5_000_000
+# Working columns, under names that no input will have.
+_KEY_HASH, _MATCH = (f"_{purpose}_{uuid.uuid4().hex[:8]}" for purpose in ("key_hash", "match"))
 
 
 def lookup(rows: DataFrame, side: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -21,13 +27,13 @@ def lookup(rows: DataFrame, side: DataFrame, keys: list[str], how: str = "inner"
     Spark still broadcasts the side whenever it finds it small, but never the rows: an inner join
     would let it, where they compress well, so that is run as an outer join and a filter.
     """
-    key_hash, on = F.xxhash64(*keys), [*keys, "_key_hash"]
-    rows, side = (each.select("*", key_hash.alias("_key_hash")) for each in (rows, side))
+    key_hash, on = F.xxhash64(*keys), [*keys, _KEY_HASH]
+    rows, side = (each.select("*", key_hash.alias(_KEY_HASH)) for each in (rows, side))
     if how != "inner":
-        return rows.join(side, on, how).drop("_key_hash")
-    pairs = rows.join(side.select("*", key_hash.alias("_match")), on, "left")
+        return rows.join(side, on, how).drop(_KEY_HASH)
+    pairs = rows.join(side.select("*", key_hash.alias(_MATCH)), on, "left")
     # A plain test for null would be rewritten into the inner join again.
-    return pairs.where("_match <=> _key_hash").drop("_key_hash", "_match")
+    return pairs.where(f"{_MATCH} <=> {_KEY_HASH}").drop(_KEY_HASH, _MATCH)
 
 
 def among(rows: DataFrame, side: DataFrame, keys: list[str]) -> DataFrame:
@@ -55,8 +61,10 @@ def block_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """
     sides = {"_left": left, "_right": right}
     marks = union(*(rows.select(*keys, F.lit(True).alias(side)) for side, rows in sides.items()))
-    n_slices = marks.groupBy(*keys).agg(*(F.ceil(F.count(side) / BLOCK_ROWS).alias(side) for side in sides))
-    n_slices = n_slices.where(F.least(*sides) > 0)
+    counts = pin(marks.groupBy(*keys).agg(*(F.count(side).alias(side) for side in sides)).where(F.least(*sides) > 0))
+    n_slices = counts.withColumns({side: F.ceil(F.col(side) / BLOCK_ROWS) for side in sides})
+    n_pairs = counts.agg(F.sum(F.col("_left").cast("double") * F.col("_right"))).first()[0] or 0
+    n_tasks = max(math.ceil(n_pairs / _TASK_PAIRS), parallelism(left.sparkSession))
 
     def in_blocks(own: str, other: str) -> DataFrame:
         rows = (
@@ -67,7 +75,7 @@ def block_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
         )
         # If the sides differed even in which fields may be null, the join would shuffle anew.
         rows = rows.withColumn("_block", F.col("_block").cast(dict(rows.dtypes)["_block"]))
-        return rows.drop(*sides).repartition(parallelism(left.sparkSession), "_block")
+        return rows.drop(*sides).repartition(n_tasks, "_block")
 
     right_blocks = never_broadcast(in_blocks("_right", "_left").drop(*keys))
     return in_blocks("_left", "_right").join(right_blocks, "_block").drop("_block")
