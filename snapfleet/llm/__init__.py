@@ -1,4 +1,5 @@
 """Operators that turn raw pages and documents into training data for language models.
 
-Nothing else in the library depends on this package.
+Nothing else in the library depends on this package. Operators that pass columns through drop any
+that is named like a working column: `_computed`, `_doc_id`, `_doc_check`, `_leads` or `_redacted`.
 """
