@@ -12,7 +12,7 @@ its substrings of half that length, so equal windows have equal anchors.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 
@@ -61,7 +61,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = SHA
     spans = _repeated_spans(keyed.select(*DOCUMENT_KEY, data.alias("text")), min_bytes, shard_bytes)
     marked = lookup(keyed, spans, DOCUMENT_KEY, "left").drop(*DOCUMENT_KEY)
     marked = marked.withColumn("removed", F.coalesce("removed", F.array().cast(_SPANS)))
-    return marked.withColumn("kept", _outside(data, F.col("removed")))
+    return marked.withColumn("kept", _given(data, lambda text: _outside(text, F.col("removed"))))
 
 
 def _repeated_spans(texts: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
@@ -122,13 +122,18 @@ def _passages(texts: DataFrame, routes: DataFrame, shard_bytes: int) -> DataFram
     )
     wanted = lookup(routes, homes, ["home"]).groupBy(*DOCUMENT_KEY).agg(F.collect_list(route).alias("routes"))
 
-    def with_bytes(each: Column) -> Column:
-        return each.withField("passage", F.substring("text", each["start"] + 1, each["n_bytes"]))
+    def with_bytes(text: Column) -> Column:
+        return F.transform("routes", lambda r: r.withField("passage", F.substring(text, r["start"] + 1, r["n_bytes"])))
 
-    cut = lookup(texts, wanted, DOCUMENT_KEY).select(*DOCUMENT_KEY, F.inline(F.transform("routes", with_bytes)))
+    cut = lookup(texts, wanted, DOCUMENT_KEY).select(*DOCUMENT_KEY, F.inline(_given(F.col("text"), with_bytes)))
     return cut.select("home", "shard", "passage", *DOCUMENT_KEY, "start", "is_cut")
 
 
+def _given(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """An expression of a value that is read once. Spark would copy a long text for every span of it."""
+    return F.transform(F.array(value), expression)[0]
+
+
 def _united(starts: Column, ends: Column) -> Column:
     """The maximal spans covered by ranges whose `starts` and `ends` are each sorted."""
     opening = F.filter(starts, lambda start, i: F.coalesce(start > F.get(ends, i - 1), F.lit(True)))

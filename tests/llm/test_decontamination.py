@@ -19,7 +19,8 @@ def plain_tiles(pattern: list, text: list, min_length: int) -> list[tuple]:
     pattern, text, tiles = [*pattern, "end of pattern"], [*text, "end of text"], []
     while True:
         best = (0, 0, min_length - 1)
-        for first, start in ((a, b) for a, token in enumerate(pattern) for b, other in enumerate(text) if token == other):
+        equal = [(a, b) for a, token in enumerate(pattern) for b, other in enumerate(text) if token == other]
+        for first, start in equal:
             length = 1
             while pattern[first + length] == text[start + length]:
                 length += 1

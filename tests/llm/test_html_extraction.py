@@ -88,7 +88,7 @@ def test_markup_is_read_as_browsers_read_it(page, text):
 
 
 def test_hosts_are_aligned_apart_and_a_large_one_in_cohorts(spark):
-    pages = [(f"https://{layout}.example.org/{n}", *page) for layout in LAYOUTS for n, page in enumerate(site(layout, 9))]
+    pages = [(f"https://{name}.example.org/{n}", *page) for name in LAYOUTS for n, page in enumerate(site(name, 9))]
     pages += [(f"http://user@HOT.example.org:80/{n}", *page) for n, page in enumerate(site("unnamed", 200, seed=1))]
     long = ["word " * 500 + str(n) for n in range(1200)]
     pages += [("https://long.example.org", "<p>".join(long), "\n\n".join(long))]

@@ -89,7 +89,7 @@ def test_one_row_of_each_group_stays_and_a_tie_with_the_threshold_links(spark):
     rows = [(7, "a b c d"), (2, "a b c d e"), (2, "a b c d e"), (None, "A b c d"), (9, "a b c x y"), (4, None), (5, "")]
     docs = table(spark, rows)
     kept = drop_near_duplicates(docs, Similarity(shingle_words=1, percent=80))
-    assert tuples_of(kept, "doc_id", "text", "node") == [(*row, "extra") for row in (rows[1], rows[5], rows[6], rows[4])]
+    assert tuples_of(kept, "doc_id", "text", "node") == [(*rows[place], "extra") for place in (1, 5, 6, 4)]
 
 
 def test_boilerplate_brings_no_candidates(spark):

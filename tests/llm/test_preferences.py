@@ -18,7 +18,8 @@ def pair(pair_id: int | None, chosen: list[tuple], rejected: list[tuple]) -> lis
 
 def test_the_common_turns_are_rendered_once_and_only_answers_carry_loss(spark):
     start = [("system", "Be brief."), ("user", "Hi"), ("assistant", "Hello"), ("user", "2+2?")]
-    rows = pair(1, [*start, ("assistant", "4 😀"), ("user", "Sure?"), ("assistant", "Yes")], [*start, ("assistant", "5")])
+    chosen = [*start, ("assistant", "4 😀"), ("user", "Sure?"), ("assistant", "Yes")]
+    rows = pair(1, chosen, [*start, ("assistant", "5")])
     (example,) = rows_of(format_preferences(table(spark, rows[::-1], TURNS)))
     assert example["prompt"] == "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in start)
     assert example["rejected"] == "<|im_start|>assistant\n5<|im_end|>\n"
@@ -36,7 +37,8 @@ def test_odd_pairs_have_their_stated_results(spark):
     rows += pair(5, [("a", "1"), ("u", "same")], [("a", "2"), ("u", "same")])
     rows += [(6, "chosen", 0, "u", "b"), (6, "chosen", 0, "u", "a"), (6, "chosen", None, "u", "first")]
     rows += [*pair(None, [("a", "1")], [("a", "2")]), (7, None, 0, "a", "x"), (7, "other", 0, "a", "x")]
-    assert tuples_of(format_preferences(table(spark, rows, TURNS), SHORT).drop("part", "chosen_mask", "rejected_mask")) == [
+    examples = format_preferences(table(spark, rows, TURNS), SHORT)
+    assert tuples_of(examples.drop("part", "chosen_mask", "rejected_mask")) == [
         (1, 2, "<u:q><a:r>", "", "", False),
         (2, 1, "<u:q>", "<a:r>", "", False),
         (3, 0, "", "", f"<a:{long}>", False),
@@ -50,7 +52,7 @@ def test_odd_pairs_have_their_stated_results(spark):
 def test_the_parts_of_long_conversations_add_up_to_the_whole(spark):
     dice, pairs = random.Random(10), []
     for _ in range(150):
-        start, *ends = ([(dice.choice("ua"), dice.choice(["x", "é"])) for _ in range(dice.randint(0, 8))] for _ in "abc")
+        start, *ends = ([(dice.choice("ua"), dice.choice("xé")) for _ in range(dice.randint(0, 8))] for _ in "abc")
         pairs.append([start + end for end in ends])
     rows = [row for pair_id, sides in enumerate(pairs) for row in pair(pair_id, *sides)]
     parts = rows_of(format_preferences(table(spark, rows, TURNS), SHORT, part_turns=3).orderBy("part"))
@@ -58,7 +60,8 @@ def test_the_parts_of_long_conversations_add_up_to_the_whole(spark):
     for pair_id, (chosen, rejected) in enumerate(pairs):
         own = [part for part in parts if part["pair_id"] == pair_id]
         n_alike = max(n for n in range(min(len(chosen), len(rejected)) + 1) if chosen[:n] == rejected[:n])
-        for name, turns in {"prompt": chosen[:n_alike], "chosen": chosen[n_alike:], "rejected": rejected[n_alike:]}.items():
+        expected = {"prompt": chosen[:n_alike], "chosen": chosen[n_alike:], "rejected": rejected[n_alike:]}
+        for name, turns in expected.items():
             assert "".join(part[name] for part in own) == "".join(f"<{role}:{text}>" for role, text in turns)
             spans = [part[name][each["start"] : each["end"]] for part in own for each in part.get(f"{name}_mask", [])]
             assert spans == [f"{text}>" for role, text in turns if role == "a" and name != "prompt"]

@@ -29,7 +29,8 @@ def nearest(rows: list[tuple], k: int) -> list[tuple]:
 @pytest.mark.parametrize(("shard_rows", "block_queries"), [(10_000, 10_000), (150, 50), (4, 1000)])
 def test_the_search_is_exact_with_ties_and_odd_rows(spark, shard_rows, block_queries):
     dice = random.Random(7)
-    rows = [(n, [dice.randint(-3, 3) for _ in range(4)] if n % 3 else [2, 2, 2, 2]) for n in range(shard_rows * 4)[:600]]
+    n_rows = min(4 * shard_rows, 600)
+    rows = [(n, [dice.randint(-3, 3) for _ in range(4)] if n % 3 else [2, 2, 2, 2]) for n in range(n_rows)]
     rows += [rows[0], (1000, []), (1005, [1]), (1010, [0] * 5 + [9]), (1015, [2**30 + 1] * 3), (1020, [2**30 - 1] * 3)]
     excluded = [(None, [9, 9, 9, 9]), (2000, None), (2005, [9, None, 9, 9]), (2010, [2**40])]
     found = top_k(table(spark, rows + excluded, VECTORS), F.col("vec_id") % 5 == 0, 5, None, shard_rows, block_queries)

@@ -53,7 +53,8 @@ def test_an_archive_is_a_dictionary_and_then_frames_that_stand_alone(frames):
 def test_damage_costs_only_the_frame_that_it_hits(frames):
     flipped = frames[2][:50] + bytes([frames[2][50] ^ 1]) + frames[2][51:]
     found = outcomes(frames[0], frames[1], flipped, frames[3], b"junk", frames[4], frames[5][:-9])
-    assert [each if isinstance(each, bytes) else None for each in found] == [BLOCKS[0], None, BLOCKS[2], None, BLOCKS[3], None]
+    payloads = [each if isinstance(each, bytes) else None for each in found]
+    assert payloads == [BLOCKS[0], None, BLOCKS[2], None, BLOCKS[3], None]
     assert all(isinstance(each, str) for each in outcomes(*frames[1:4]) + outcomes(frames[0][:99]))
     assert outcomes(zstandard.compress(b"x" * 9999), max_record_bytes=999) == ["the frame holds more than 999 bytes"]
     assert outcomes() == outcomes(b"") == []
