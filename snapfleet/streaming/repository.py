@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapfleet.functions.compression import gzipped
+from snapfleet.functions.compression import gzip_bytes
 from snapfleet.functions.paths import holder_name, is_stored
 from snapfleet.functions.status import FAILURE_SCHEMA, as_failures
 from snapfleet.functions.text import first_that_applies
@@ -15,11 +15,11 @@ from snapfleet.operators.inventory import named_files, payload_facts
 from snapfleet.operators.selection import backup_selection
 from snapfleet.operators.snapshots import entries, in_readable_snapshots, readable_snapshots
 from snapfleet.operators.verification import inspected, verdict, with_archive_paths
-from snapfleet.plans.joins import flagged, lookup, never_broadcast, union
-from snapfleet.plans.payloads import sieved
+from snapfleet.plans.joins import among, flagged, lookup, union
 from snapfleet.plans.scratch import pin
-from snapfleet.plans.tasks import concurrently
+from snapfleet.plans.tasks import concurrently, transfer_tasks
 from snapfleet.sources.fleet import SCHEMAS, Fleet
+from snapfleet.sources.payloads import from_payload, in_read_order
 from snapfleet.streaming.job import Output, StreamJob
 
 _PATH = [*SERVER, "file_path"]
@@ -42,7 +42,8 @@ class ContinuousBackup(StreamJob):
 
     Each path is `reused` if the server's chain already stores the file, `failed` if it could not
     be read, and else `stored`. An archive is named after the whole path, so equal names from two
-    disks stay apart, and is written before the row that records it.
+    disks stay apart, and is written before the row that records it. Only hashes and addresses
+    pass through the stream's state and joins; the files to store are then read in place.
     """
 
     outputs = {
@@ -63,26 +64,22 @@ class ContinuousBackup(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return named_files(sieved(stream, self._selected, TABLE)).dropDuplicates(_PATH)
+        hashed = named_files(stream).select(*FILE, "file_path", "modified_at", "address", *payload_facts())
+        return hashed.dropDuplicates(_PATH)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = self.cached(batch.select("*", *payload_facts()))
-        arrived = lookup(batch.drop("payload"), self._selected, TABLE)
+        arrived = lookup(self.cached(batch), self._selected, TABLE)
         action = first_that_applies(
             "stored", failed=F.col("sha1").isNull(), reused=F.col("ref_name").isNotNull()
         )
-        matched = arrived.join(sieved(self._versions, batch, VERSION), VERSION, "left")
-        files = self.cached(
-            matched.select(
-                *TABLE, "file_path", "file_name", action.alias("action"), "ref_name", "raw_size", "sha1"
-            )
-        )
-        archives = batch.join(files.where(F.col("action") == "stored"), _PATH, "left_semi").select(
-            *SERVER,
-            F.format_string("continuous/%s.gz", "file_path").alias("object_path"),
-            gzipped("payload").alias("payload"),
-            "modified_at",
-        )
+        matched = arrived.join(among(self._versions, batch, VERSION), VERSION, "left")
+        matched = self.cached(matched.withColumn("action", action))
+        files = matched.select(*TABLE, "file_path", "file_name", "action", "ref_name", "raw_size", "sha1")
+        stored = matched.where(F.col("action") == "stored")
+        stored = stored.withColumn("object_path", F.format_string("continuous/%s.gz", "file_path"))
+        archive = from_payload(lambda content: (gzip_bytes(content),), "payload binary")["payload"]
+        dealt = in_read_order(stored, transfer_tasks(stored, "raw_size", least=1))
+        archives = dealt.select(*OBJECT, archive.alias("payload"), "modified_at")
         parts = {"archives": self.tables.stage("archives", archives)}
         why = F.concat("file_path", F.lit(": unreadable"))
         failures = as_failures(files.where(F.col("action") == "failed"), "backup", "file", why)
@@ -154,8 +151,7 @@ class ArchiveScrub(StreamJob):
         self._expected = pin(with_archive_paths(fleet, stored).select(*ENTRY, "object_path", "sha1"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        found = inspected(batch)
-        matched = found.join(never_broadcast(sieved(self._expected, batch, OBJECT)), OBJECT)
+        matched = lookup(self._expected, inspected(batch), OBJECT)
         checked = self.cached(matched.select(*ENTRY, "object_path", verdict().alias("verdict")))
         counts = (F.count_if(F.col("verdict") == each).alias(f"n_{each}") for each in _FOUND_VERDICTS)
         changes = {

@@ -1,53 +1,58 @@
 """Reading a fleet's table as a stream."""
 
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapfleet.plans.tasks import parallelism
+from snapfleet.plans.tasks import TASK_BYTES, parallelism
 from snapfleet.sources.fleet import SCHEMAS, table_location
+from snapfleet.sources.payloads import own_address
 from snapfleet.sources.tables import TableSet
 
-_MIN_ROWS_PER_FILE = 20_000
 
+def arrivals(spark: SparkSession, name: str, folder: str, batch_bytes: int | None = None) -> DataFrame:
+    """The stream of Parquet files with the schema of table `name` as they land in `folder`.
 
-def arrivals(spark: SparkSession, name: str, folder: str, files_per_batch: int) -> DataFrame:
-    """The stream of Parquet files with the schema of table `name` as they land in `folder`."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    A batch takes files up to `batch_bytes`, but at least one; by default, a task's worth per core.
+    Rows with a `payload` also have its `address`.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    stream = reader.option("maxBytesPerTrigger", batch_bytes or _default_batch_bytes(spark)).parquet(folder)
+    return stream.withColumn("address", own_address()) if "payload" in stream.columns else stream
 
 
 def backfill(
-    spark: SparkSession, name: str, fleet_folder: str, batch_folder: str, n_batches: int = 3
+    spark: SparkSession,
+    name: str,
+    fleet_folder: str,
+    batch_folder: str,
+    batch_bytes: int | None = None,
+    min_batches: int = 3,
 ) -> DataFrame:
-    """A whole stored table as a stream of about `n_batches` batches.
+    """A stored table, which may grow between runs, as a stream of batches of `batch_bytes` or less.
 
-    A table of many files is read in place, and may grow between runs. A file is the smallest
-    batch, so a table with too few is first cut up into `batch_folder`, where a restart finds it
-    again; that raises `ValueError` if the table has other files by then.
+    The first run lowers that size so that the table makes `min_batches`, and saves it in
+    `batch_folder`. Files are read in place, except that one larger than a batch is first cut into
+    pieces there, exactly once. A batch may hold one such piece besides its files.
     """
-    folder, reader = table_location(fleet_folder, name), spark.read.schema(SCHEMAS[name])
-    table, pieces = reader.parquet(folder), TableSet(spark, batch_folder, SCHEMAS)
-    files = sorted(table.inputFiles())
-    if len(files) < n_batches and not pieces.parts(name):
-        per_batch = min(1 + table.count() // (n_batches * _MIN_ROWS_PER_FILE), parallelism(spark))
-        part = pieces.stage(name, table.repartition(n_batches * per_batch))
-        pieces.commit(append={name: part}, notes={"cut_from": files})
-    if pieces.parts(name):
-        if pieces.note("cut_from") != files:
-            raise ValueError(f"{folder} has changed since it was cut up; use `arrivals` for a growing table")
-        (folder,) = pieces.parts(name)
-        files = reader.parquet(folder).inputFiles()
-    n_files = len(files)
-    session = _with_partitions_at_most(spark, max(parallelism(spark), n_files))
-    return arrivals(session, name, folder, math.ceil(n_files / n_batches))
-
-
-def _with_partitions_at_most(spark: SparkSession, n_partitions: int) -> SparkSession:
-    """A copy of the session. A stream's state is never coalesced, and each partition costs every batch."""
-    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
-    for key, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(key):
-            session.conf.set(key, value)
-    session.conf.set(setting, min(n_partitions, int(spark.conf.get(setting))))
-    return session
+    location, state = table_location(fleet_folder, name), TableSet(spark, batch_folder, {})
+    if not state.version:
+        files = spark.read.schema(SCHEMAS[name]).parquet(location).groupBy("_metadata.file_path", "_metadata.file_size")
+        n_bytes, n_rows = files.count().agg(F.sum("file_size"), F.sum("count")).fillna(1).first()
+        n_batches = max(math.ceil(n_bytes / (batch_bytes or _default_batch_bytes(spark))), min_batches)
+        state.commit(notes={"bytes": math.ceil(n_bytes / n_batches), "rows": math.ceil(n_rows / n_batches)})
+
+    # A stream reads a folder or a pattern, and the table may be a single file.
+    pattern, pieces = re.sub(r".\Z", r"[\g<0>]", location), f"{state.root}/pieces"
+    is_large = F.col("_metadata.file_size") > state.note("bytes")
+    cutting = spark.readStream.schema(SCHEMAS[name]).parquet(pattern).where(is_large).writeStream
+    cutting = cutting.options(checkpointLocation=f"{state.root}/checkpoint", maxRecordsPerFile=state.note("rows"))
+    cutting.trigger(availableNow=True).start(pieces).awaitTermination()
+    in_place = arrivals(spark, name, pattern, state.note("bytes")).where(~is_large)
+    return in_place.union(arrivals(spark, name, pieces, batch_bytes=1))
+
+
+def _default_batch_bytes(spark: SparkSession) -> int:
+    return TASK_BYTES * parallelism(spark)

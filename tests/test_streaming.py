@@ -140,24 +140,27 @@ def test_the_clock_raises_alerts_and_a_late_finish_corrects_them(deliver):
     ) == [(2, "slow")]
 
 
-def test_a_table_of_many_files_is_streamed_in_place(spark, hostile_folder, tmp_path):
-    (tmp_path / "run_log.parquet").mkdir()
-    for number in range(6):
-        write_table(
-            tmp_path / f"run_log.parquet/{number}.parquet",
-            "run_log",
-            table_rows(hostile_folder, "run_log")[number::6],
-        )
-    job = RunProgress(Fleet.read(spark, str(tmp_path)), str(tmp_path / "out"))
-    result = job.drain(backfill(spark, "run_log", str(tmp_path), str(tmp_path / "batches")))
-    assert_same_rows(rows_of(result), sql_rows(hostile_folder, run_log_sql.RUN_PROGRESS_SQL))
-    assert job.tables.note("batch_id") == 2 and not (tmp_path / "batches").exists()
-
-
-def test_a_table_that_was_cut_up_must_not_change(spark, hostile_folder, tmp_path):
-    (tmp_path / "run_log.parquet").mkdir()
-    write_table(tmp_path / "run_log.parquet/0.parquet", "run_log", table_rows(hostile_folder, "run_log"))
-    backfill(spark, "run_log", str(tmp_path), str(tmp_path / "batches"))
-    write_table(tmp_path / "run_log.parquet/1.parquet", "run_log", [])
-    with pytest.raises(ValueError, match="has changed"):
-        backfill(spark, "run_log", str(tmp_path), str(tmp_path / "batches"))
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_a_table_is_streamed_in_several_batches_and_may_grow(spark, hostile_folder, tmp_path, n_files):
+    rows, table = table_rows(hostile_folder, "run_log"), tmp_path / "run_log.parquet"
+    table.mkdir()
+    for number in range(n_files):
+        write_table(table / f"{number}.parquet", "run_log", rows[50:][number::n_files])
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 11)
+
+    def drain() -> RunProgress:
+        job = RunProgress(Fleet.read(session, str(tmp_path)), str(tmp_path / "out"))
+        job.drain(backfill(session, "run_log", str(tmp_path), str(tmp_path / "batches")))
+        return job
+
+    assert drain().tables.note("batch_id") >= 2
+    write_table(table / "late.parquet", "run_log", rows[:50])
+    assert_same_rows(rows_of(drain().result()), sql_rows(hostile_folder, run_log_sql.RUN_PROGRESS_SQL))
+    assert spark.read.parquet(f"{tmp_path}/batches/pieces").count() == (len(rows) - 50 if n_files == 1 else 0)
+    assert len(list(tmp_path.glob("out/checkpoint/state/0/[0-9]*"))) == 11
+
+
+def test_a_continuous_backup_keeps_contents_out_of_its_state(spark, hostile_folder, tmp_path):
+    job = ContinuousBackup(Fleet.read(spark, hostile_folder), str(tmp_path / "out"))
+    assert "payload" not in job.prepare(arrivals(spark, "frozen_files", str(tmp_path))).columns
