@@ -1,5 +1,6 @@
 """Reading the catalogs of running servers and freezing their tables for a backup."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -8,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapfleet.functions.ddl import qualified_table
+from snapfleet.functions.ddl import UNPARTITIONED, partition_literal, qualified_table
+from snapfleet.functions.names import has_letter
 from snapfleet.functions.paths import table_folders, without_final_slashes
 from snapfleet.functions.status import as_failures
 from snapfleet.jobs.backup import describe_tables, uniform_requests
@@ -16,13 +18,12 @@ from snapfleet.keys import SERVER, TABLE
 from snapfleet.operators.catalog import table_path
 from snapfleet.operators.selection import backup_filter_errors
 from snapfleet.plans.joins import among, lookup, not_among, union
-from snapfleet.plans.scratch import pin, write_parquet
+from snapfleet.plans.scratch import pin, qualified, write_parquet
 from snapfleet.plans.tasks import concurrently, in_transfer_tasks, map_rows
 from snapfleet.sources.fleet import SCHEMAS, Fleet, table_location
 from snapfleet.sources.listing import PinnedTables, list_files, modified_at
 from snapfleet.sources.servers import Servers
 from snapfleet.sources.transfers import read_file
-from snapfleet.uris import absolute
 
 # For each catalog table: what to ask a server, and the columns of its answer.
 CATALOG_QUERIES = {
@@ -72,24 +73,37 @@ class Capture:
         return everything.groupBy(*SERVER).agg(*(F.count(name).alias(name) for name in counted))
 
 
-def capture(servers: Servers, folder: str, now: datetime | None = None) -> Capture:
+def capture(
+    servers: Servers,
+    folder: str,
+    now: datetime | None = None,
+    requests_of: Callable[[Fleet], DataFrame] = partial(uniform_requests, backup_type="full"),
+) -> Capture:
     """Land the servers' settings and catalogs in a new fleet folder, and freeze the selected tables.
 
-    A server whose catalog cannot be read in full is left out altogether. The frozen files stay
-    where they are: hand them to `take_snapshot` or `land_frozen_files`, then `release` them.
+    A server whose catalog cannot be read in full is left out altogether, and one that requests a
+    partition backup freezes only the matching partitions. The frozen files stay where they are:
+    hand them to `take_snapshot` or `land_frozen_files`, then `release` them. If the capture itself
+    fails, it unfreezes what it may have frozen.
     """
     unreachable = _land_catalogs(servers, folder)
     fleet = Fleet.read(servers.configs.sparkSession, folder, now)
     paths = fleet.live_tables.withColumns(table_folders()).select(*TABLE, table_path().alias("table_path"))
-    requests = not_among(uniform_requests(fleet, "full"), backup_filter_errors(fleet), SERVER)
-    selected = describe_tables(fleet, requests).select(*TABLE, "ddl", "partition_labels")
+    requests = not_among(requests_of(fleet), backup_filter_errors(fleet), SERVER)
+    is_partial = (has_letter("P") & ~F.array_contains("partition_labels", UNPARTITIONED)).alias("is_partial")
+    selected = describe_tables(fleet, requests).select(*TABLE, "ddl", "partition_labels", is_partial)
     selected = pin(selected.join(paths, TABLE, "left"))
 
-    freezes = servers.execute(_freeze_statements("FREEZE", selected.dropna(subset="table_path"), fleet.now))
-    frozen = among(selected, freezes.where(F.col("error").isNull()), TABLE)
-    files = pin(_list_frozen_files(servers, fleet, frozen))
-    # A selected table has data, so finding no files means that its disk is out of sight.
-    found = files.select(*TABLE).distinct()
+    located = selected.dropna(subset="table_path")
+    try:
+        freezes = servers.execute(_freeze_statements("FREEZE", located, fleet.now))
+        frozen = not_among(located, freezes.dropna(subset="error"), TABLE)
+        files = pin(_list_frozen_files(servers, fleet, frozen))
+    except BaseException:
+        servers.execute(_freeze_statements("UNFREEZE", located, fleet.now))
+        raise
+    # A selected partition has data, so finding no files means that its disk is out of sight.
+    found = union(files.select(*TABLE), frozen.where(F.size("partition_labels") == 0).select(*TABLE)).distinct()
     failures = union(
         as_failures(unreachable, "backup", "catalog", F.col("error")),
         as_failures(backup_filter_errors(fleet), "backup", "config", F.col("problem")),
@@ -97,7 +111,8 @@ def capture(servers: Servers, folder: str, now: datetime | None = None) -> Captu
         as_failures(freezes.dropna(subset="error"), "backup", "freeze", F.col("error")),
         as_failures(not_among(frozen, found, TABLE), "backup", "disks", "no frozen files found"),
     )
-    return Capture(fleet, PinnedTables(among(frozen, found, TABLE), files, servers.storage), frozen, failures)
+    to_release = among(located, freezes.where(F.col("error").isNull()), TABLE)
+    return Capture(fleet, PinnedTables(among(frozen, found, TABLE), files, servers.storage), to_release, failures)
 
 
 def land_frozen_files(captured: Capture, folder: str) -> None:
@@ -130,15 +145,18 @@ def _land_catalogs(servers: Servers, folder: str) -> DataFrame:
 
 
 def _freeze_statements(verb: str, tables: DataFrame, now: datetime) -> DataFrame:
-    statement = F.format_string(f"ALTER TABLE %s {verb} WITH NAME '{freeze_name(now)}'", qualified_table())
-    return tables.select(*TABLE, F.lit(0).alias("step"), statement.alias("statement"))
+    partitions = F.transform("partition_labels", lambda label: F.concat(F.lit(" PARTITION "), partition_literal(label)))
+    scopes = tables.withColumn("scope", F.explode(F.when(F.col("is_partial"), partitions).otherwise(F.lit([""]))))
+    statement = F.format_string(f"ALTER TABLE %s {verb}%s WITH NAME '{freeze_name(now)}'", qualified_table(), "scope")
+    return scopes.select(*TABLE, F.lit(0).alias("step"), statement.alias("statement"))
 
 
 def _list_frozen_files(servers: Servers, fleet: Fleet, tables: DataFrame) -> DataFrame:
     on_server = F.format_string(
         f"%s/shadow/{freeze_name(fleet.now)}/%s", without_final_slashes("root_path"), "table_path"
     )
-    folder = F.concat(F.lit(f"{absolute(servers.disks)}/"), F.col("server_id").cast("string"), on_server)
+    disks = qualified(fleet.spark, servers.disks, servers.storage.filesystem)
+    folder = F.concat(F.lit(f"{disks}/"), F.col("server_id").cast("string"), on_server)
     folders = lookup(tables, fleet.server_disks, SERVER).select(
         *TABLE, "disk_name", on_server.alias("file_path"), folder.alias("folder")
     )

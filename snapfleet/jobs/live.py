@@ -6,12 +6,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapfleet.functions.paths import table_folders, without_final_slashes
 from snapfleet.functions.status import as_failures, server_statuses
 from snapfleet.jobs.backup import configured_requests, describe_tables, in_picked_partitions
 from snapfleet.jobs.capture import CATALOG_QUERIES, capture, release
 from snapfleet.jobs.file_backup import back_up_files
-from snapfleet.jobs.restore import STATEMENT_KINDS, Target, restore
-from snapfleet.keys import SERVER, SNAPSHOT, TABLE
+from snapfleet.jobs.restore import (
+    STATEMENT_KINDS,
+    RestorePlan,
+    Target,
+    mark_executed,
+    plan_restore,
+    restore,
+    table_statements,
+)
+from snapfleet.keys import COPY, SERVER, SNAPSHOT, TABLE
+from snapfleet.operators.catalog import table_path
 from snapfleet.plans.joins import among, lookup, not_among, union
 from snapfleet.plans.scratch import pin
 from snapfleet.sources.folder_repository import FolderRepository
@@ -26,7 +36,7 @@ def back_up_servers(
 
     The catalogs are landed in the new `folder`. Failures go to the repository's table of them.
     """
-    captured = capture(servers, folder, now)
+    captured = capture(servers, folder, now, configured_requests)
     fleet, frozen = captured.fleet, captured.frozen
     try:
         requests = configured_requests(fleet)
@@ -44,10 +54,11 @@ def back_up_servers(
 def restore_servers(
     servers: Servers, repository: Repository, folder: str, configured_disks: DataFrame | None = None
 ) -> DataFrame:
-    """Restore onto the servers' disks, create and attach the tables; return the exit statuses.
+    """Create the tables, restore into the folders that the servers give them, and attach the data.
 
     `configured_disks`, rows of `server_disks`, replace the disks that a server reports. The
-    journal lies in `folder`. Failures go to the repository's table of them.
+    journal lies in `folder`, and a rerun attaches nothing twice. Failures go to the repository's
+    table of them. Returns the exit statuses.
     """
     answers = servers.query(*CATALOG_QUERIES["server_disks"])
     unreachable = answers.dropna(subset="error")
@@ -57,8 +68,14 @@ def restore_servers(
     reachable = not_among(servers.configs, unreachable, SERVER)
     fleet = repository.as_fleet().replace(server_configs=reachable, server_disks=disks)
 
-    run = restore(fleet, Target(folder, servers.disks, servers.storage), repository)
-    refused = servers.execute(run.statements).dropna(subset="error")
+    target, plan = Target(folder, servers.disks, servers.storage), plan_restore(fleet)
+    is_creation = F.col("step") < STATEMENT_KINDS.index("partition")
+    due = not_among(plan.tables.where(F.col("obstacle").isNull()), target.journal(fleet.spark).read("restored"), COPY)
+    created = servers.execute(table_statements(fleet, due).where(is_creation))
+    run = restore(fleet, target, repository, _into_table_folders(servers, plan))
+    attached = servers.execute(run.statements.where(~is_creation))
+    refused = union(created, attached).dropna(subset="error")
+    mark_executed(target, not_among(run.statements, refused.where(~is_creation), [*TABLE, "statement"]))
     failures = pin(
         union(
             run.failures,
@@ -68,3 +85,19 @@ def restore_servers(
     )
     repository.add_failures(failures)
     return server_statuses(servers.configs, failures)
+
+
+def _into_table_folders(servers: Servers, plan: RestorePlan) -> RestorePlan:
+    """The plan with the data paths that the servers report, which only exist once the tables do."""
+    answers = servers.query(*CATALOG_QUERIES["live_tables"]).withColumns(table_folders())
+    paths = answers.select(*TABLE, table_path().alias("table_path")).dropna()
+    is_lost = F.col("obstacle").isNull() & F.col("table_path").isNull()
+    lost = {
+        "obstacle": F.when(is_lost, "bad_definition").otherwise(F.col("obstacle")),
+        "verdict": F.when(is_lost, "the server has no data path for it").otherwise(F.col("verdict")),
+    }
+    dest_path = F.format_string("%s/%s/detached/%s", without_final_slashes("root_path"), "table_path", "file_name")
+    return RestorePlan(
+        pin(plan.tables.join(paths, TABLE, "left").withColumns(lost)),
+        lookup(plan.files, paths, TABLE).withColumn("dest_path", dest_path),
+    )

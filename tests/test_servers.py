@@ -6,13 +6,14 @@ from functools import partial
 from pathlib import Path
 
 from snapfleet import FolderRepository, Storage
+from snapfleet.jobs import capture as capturing
 from snapfleet.jobs.capture import capture, land_frozen_files
 from snapfleet.jobs.live import back_up_servers, restore_servers
 from snapfleet.operators.inventory import file_inventory
 from snapfleet.sources.fleet import SCHEMAS
 from snapfleet.sources.servers import Servers
 from tests.fleets import NOW
-from tests.helpers import files_under, tuples_of
+from tests.helpers import files_under, stop_at, tuples_of
 
 FILES = {"202503_1_1_0/data.bin": b"rows" * 99, "202503_1_1_0/.sealed": b"", "202504_2_2_0/data.bin": b"more"}
 ANSWERS = {
@@ -96,9 +97,10 @@ def test_a_capture_lands_the_catalog_and_the_frozen_files(spark, tmp_path):
 def test_servers_are_frozen_backed_up_released_and_restored(spark, tmp_path):
     servers, repository = servers_in(spark, tmp_path), FolderRepository(spark, str(tmp_path / "repository"))
     assert tuples_of(back_up_servers(servers, repository, str(tmp_path / "fleet"), NOW)) == [(1, 64), (2, 64)]
-    assert tuples_of(restore_servers(servers, repository, str(tmp_path / "restore"))) == [(1, 0), (2, 64)]
+    for _ in range(2):
+        assert tuples_of(restore_servers(servers, repository, str(tmp_path / "restore"))) == [(1, 0), (2, 64)]
 
-    assert files_under(tmp_path / "1/var/db/data/shop/t/detached") == FILES
+    assert files_under(tmp_path / "1/var/db/store/abc/abc-t/detached") == FILES
     assert (tmp_path / "log").read_text().splitlines() == [
         "ALTER TABLE `shop`.`t` FREEZE WITH NAME '20250401000000'",
         "ALTER TABLE `shop`.`t` UNFREEZE WITH NAME '20250401000000'",
@@ -118,6 +120,15 @@ def test_a_live_partition_backup_takes_only_the_matching_partition(spark, tmp_pa
     assert tuples_of(repository.table("manifest_files"), "snapshot_name", "file_name") == [
         ("20250401_000000P", "202504_2_2_0/data.bin")
     ]
+    assert (tmp_path / "log").read_text().splitlines() == [
+        f"ALTER TABLE `shop`.`t` {verb} PARTITION 202504 WITH NAME '20250401000000'" for verb in ("FREEZE", "UNFREEZE")
+    ]
+
+
+def test_a_capture_that_fails_while_listing_leaves_nothing_frozen(spark, tmp_path):
+    with stop_at(capturing, "list_files"):
+        capture(servers_in(spark, tmp_path), str(tmp_path / "fleet"), NOW)
+    assert [line.split()[3] for line in (tmp_path / "log").read_text().splitlines()] == ["FREEZE", "UNFREEZE"]
 
 
 def test_disks_out_of_sight_and_clashing_names_never_pass_for_a_backup(spark, tmp_path):
