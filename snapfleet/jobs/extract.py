@@ -4,48 +4,51 @@ Both jobs give every archive a `state`: `unreadable`, `corrupt` or `ok`. A damag
 nothing and stops no other.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfleet.functions.compression import gunzip_bytes
-from snapfleet.functions.text import first_that_applies
+from snapfleet.functions.compression import CHUNK_BYTES, digest_archive, gunzip_chunks
 from snapfleet.keys import OBJECT
-from snapfleet.operators.inventory import payload_facts
 from snapfleet.plans.joins import not_among
-from snapfleet.plans.scratch import pin
-from snapfleet.plans.tasks import map_rows
+from snapfleet.plans.scratch import pin, qualified
+from snapfleet.plans.tasks import expand_rows, map_rows
+from snapfleet.sources.payloads import narrowed
 from snapfleet.sources.storage import Storage
 from snapfleet.sources.tables import TableSet
 from snapfleet.sources.transfers import EXTRACTED, extract_archive
-from snapfleet.uris import absolute
 
 STAGING_TABLES = {
     "staged": """
         server_id bigint, object_path string, state string, staged_path string, raw_size bigint,
-        sha1 string, payload binary""",
+        sha1 string, chunk int, payload binary""",
     "damaged": "server_id bigint, object_path string, state string",
 }
 
 
 def extract_to_table(objects: DataFrame, staging: str) -> DataFrame:
-    """Gunzip every archive into the table `staged` under `staging`, and list the `damaged` apart.
+    """Gunzip every archive of a Parquet table into `staged` under `staging`, and list the `damaged` apart.
 
-    Spark jobs can read the contents from there without paying for millions of small files.
-    A rerun extracts only archives that it has not seen, and leaves the rest as they are.
+    A file of any size is staged as rows of 4 MiB, numbered by `chunk` from 0, which Spark jobs
+    can read without paying for millions of small files. A rerun extracts only archives that it
+    has not seen, and leaves the rest as they are.
     """
     area = TableSet(objects.sparkSession, staging, STAGING_TABLES)
-    new = not_among(_archives(objects), area.read("staged"), OBJECT)
-    contents = map_rows(new, lambda payload: (gunzip_bytes(payload),), ["payload"], "payload binary")
-    state = first_that_applies("ok", unreadable=F.col("is_unreadable"), corrupt=F.col("payload").isNull())
-    staged = area.stage("staged", _outcomes(contents, state, *payload_facts(), F.col("payload")))
+    if area.version:
+        objects = narrowed(objects, not_among(objects.select(*OBJECT), area.read("staged"), OBJECT), OBJECT)
+    outputs = "state string, raw_size bigint, sha1 string, chunk int, payload binary"
+    chunks = expand_rows(_archives(objects), _staged_chunks, ["payload"], outputs)
+    staged = area.stage("staged", _outcomes(chunks, F.col("state"), "raw_size", "sha1", "chunk", "payload"))
     damaged = area.read("staged", [staged]).where(F.col("state") != "ok").select(*OBJECT, "state")
     area.commit(append={"staged": staged, "damaged": area.stage("damaged", damaged)})
-    return area.read("staged").drop("payload")
+    return area.read("staged").where(F.col("chunk") == 0).drop("chunk", "payload")
 
 
 def extract_to_files(objects: DataFrame, folder: str, storage: Storage | None = None) -> DataFrame:
     """Gunzip every archive to `<folder>/<server_id>/<staged_path>`, for tools other than Spark."""
-    root, storage = absolute(folder), storage or Storage()
+    storage = storage or Storage()
+    root = qualified(objects.sparkSession, folder, storage.filesystem)
 
     def extract(server_id: int, object_path: str, payload: bytes | None) -> tuple:
         return extract_archive(storage, lambda: [payload], root, f"{server_id}/{object_path[:-3]}", None)
@@ -59,11 +62,30 @@ def extract_to_files(objects: DataFrame, folder: str, storage: Storage | None =
     )
 
 
+def _staged_chunks(archive: bytes | None) -> Iterator[tuple]:
+    """An archive's state, size and hash with each numbered chunk of its content; at least one row.
+
+    It is checked to its end first, since a damaged one must stage nothing.
+    """
+    facts = digest_archive([archive])
+    if None in facts:
+        yield "unreadable" if archive is None else "corrupt", *facts, 0, None
+        return
+    pending, number = bytearray(), 0
+    for piece in gunzip_chunks([archive]):
+        pending += piece
+        if len(pending) > CHUNK_BYTES:
+            yield "ok", *facts, number, bytes(pending[:CHUNK_BYTES])
+            del pending[:CHUNK_BYTES]
+            number += 1
+    yield "ok", *facts, number, bytes(pending)
+
+
 def _archives(objects: DataFrame) -> DataFrame:
     archives = objects.where(F.col("object_path").endswith(".gz"))
     return archives.select(*OBJECT, "payload", F.col("payload").isNull().alias("is_unreadable"))
 
 
-def _outcomes(extracted: DataFrame, state: Column, *facts: Column) -> DataFrame:
+def _outcomes(extracted: DataFrame, state: Column, *facts: Column | str) -> DataFrame:
     staged_path = F.when(state == "ok", F.left("object_path", F.length("object_path") - 3))
     return extracted.select(*OBJECT, state.alias("state"), staged_path.alias("staged_path"), *facts)
