@@ -73,6 +73,11 @@ def gzip_bytes(content: bytes) -> bytes:
     return zlib.compress(content, wbits=_GZIP_FRAMING)
 
 
+def gzip_with_facts(content: bytes) -> tuple[int, str, bytes]:
+    """The length and SHA-1 of some content, and its archive."""
+    return len(content), Digest.of([content]).sha1, gzip_bytes(content)
+
+
 def gunzip_bytes(archive: bytes | None) -> bytes | None:
     """The content of an archive, or None if the archive is not intact."""
     try:
@@ -97,14 +102,6 @@ def gzipped(contents: pa.Array) -> pa.Array:
     return pa.array(archives, pa.binary())
 
 
-@F.arrow_udf(StringType())
-def gunzipped_text(archives: pa.Array) -> pa.Array:
-    """The UTF-8 text in each archive; null if the archive is not intact."""
-    contents = map(gunzip_bytes, python_values(archives))
-    texts = [None if each is None else each.decode(errors="replace") for each in contents]
-    return pa.array(texts, pa.string())
-
-
 @F.arrow_udf(StructType().add("raw_size", LongType()).add("sha1", StringType()))
 def content_digest(archives: pa.Array) -> pa.Array:
     """The length and SHA-1 of each archive's content; both null if it is not intact."""

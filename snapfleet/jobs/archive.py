@@ -1,16 +1,17 @@
 """A raw safety copy of everything that is frozen, without filters or manifests."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapfleet.functions.compression import gzipped
+from snapfleet.functions.compression import gzip_with_facts
 from snapfleet.functions.text import byte_length
 from snapfleet.keys import OBJECT, SERVER
-from snapfleet.operators.inventory import payload_facts
 from snapfleet.plans.joins import not_among
-from snapfleet.plans.payloads import rows_at, with_address
-from snapfleet.plans.scratch import pin
+from snapfleet.plans.tasks import expand_rows
 from snapfleet.sources.fleet import SCHEMAS
+from snapfleet.sources.payloads import PLACE, PayloadReader, addressed, in_read_order, scan_tasks
 from snapfleet.sources.tables import TableSet
 
 ARCHIVE_TABLES = {
@@ -26,14 +27,15 @@ def archive_to_table(frozen_files: DataFrame, folder: str) -> DataFrame:
     `snapfleet.jobs.extract` reverses it.
     """
     area = TableSet(frozen_files.sparkSession, folder, ARCHIVE_TABLES)
-    paths = with_address(frozen_files).withColumn("object_path", F.concat("file_path", F.lit(".gz")))
-    first_deliveries = paths.groupBy(*OBJECT).agg(F.min("address").alias("address"))
-    new = pin(not_among(first_deliveries, area.read("archives"), OBJECT).select("address"))
-    archives = (
-        rows_at(frozen_files, new)
-        .dropna(subset="payload")
-        .select(*SERVER, "file_path", "modified_at", *payload_facts(), gzipped("payload").alias("payload"))
-        .withColumns({"object_path": F.concat("file_path", F.lit(".gz")), "gz_size": byte_length("payload")})
-    )
+    paths = addressed(frozen_files).withColumn("object_path", F.concat("file_path", F.lit(".gz")))
+    new = not_among(paths.dropDuplicates(OBJECT), area.read("archives"), OBJECT)
+    dealt, reader = in_read_order(new, scan_tasks(frozen_files)), PayloadReader()
+
+    def archive(*place: object) -> Iterator[tuple]:
+        if (content := reader.read(*place)) is not None:
+            yield gzip_with_facts(content)
+
+    archives = expand_rows(dealt, archive, PLACE, "raw_size bigint, sha1 string, payload binary")
+    archives = archives.withColumn("gz_size", byte_length("payload")).select(area.read("archives").columns)
     area.commit(append={"archives": area.stage("archives", archives)})
     return area.read("archives").select(*SERVER, "file_path", "object_path", "raw_size", "gz_size", "sha1")

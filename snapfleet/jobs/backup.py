@@ -1,7 +1,8 @@
 """Full, differential, incremental and partition backups of a whole fleet in one job.
 
-The frozen files are read twice and never shuffled. The first pass reduces them to sizes and
-hashes, on which everything is decided. The second compresses just the rows that must be stored.
+Selection, partitions and clashes are settled on names alone, and contents are never shuffled. A
+full or partition backup then reads each file once, to hash, compress and store it. A differential
+or incremental first hashes its files, and comes back for those that it cannot reuse.
 Archives are committed first and manifests last, so a stopped job leaves directories without a
 manifest, and running it again under the same names finishes them.
 """
@@ -11,24 +12,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from snapfleet.functions.compression import gzipped
+from snapfleet.functions.compression import Digest
 from snapfleet.functions.names import BACKUP_TYPES, has_letter, is_valid_name, name_letter, new_snapshot_name
 from snapfleet.functions.paths import archive_path, definition_path, directory_of, is_stored, table_folders
 from snapfleet.functions.status import as_failures
 from snapfleet.functions.text import first_that_applies
 from snapfleet.jobs.publish import RunClock, publish_snapshots
 from snapfleet.keys import DIRECTORY, OBJECT, SERVER, SNAPSHOT, TABLE
-from snapfleet.operators.catalog import active_directories, with_partition_match
+from snapfleet.operators.catalog import active_directories, is_user_table, with_partition_match
 from snapfleet.operators.delta import match_unchanged, reusable_snapshots, stored_versions
-from snapfleet.operators.inventory import backup_candidates, named_files
+from snapfleet.operators.inventory import backup_candidates
 from snapfleet.operators.selection import backup_filter_errors, tables_in_backup_filter
 from snapfleet.operators.snapshots import readable_snapshots, snapshot_directories
 from snapfleet.operators.verification import inspected
 from snapfleet.plans.joins import among, flagged, lookup, never_broadcast, not_among, union
-from snapfleet.plans.payloads import narrowed, rows_at
 from snapfleet.plans.scratch import pin
 from snapfleet.plans.tasks import concurrently
 from snapfleet.sources.fleet import Fleet
+from snapfleet.sources.payloads import from_payload, in_read_order, scan_tasks
 from snapfleet.sources.repository import Repository, with_directory
 
 
@@ -112,7 +113,6 @@ def take_backups(fleet: Fleet, repository: Repository, requests: DataFrame) -> B
     newest full, an incremental those of the whole chain, and a partition backup takes the
     matching partitions of one table. Nothing is reused from a snapshot that a purge is deleting.
     A snapshot that is already committed is left as it is. No server's trouble stops another.
-    `fleet.frozen_files` must be read from Parquet, so that both passes see the same rows.
     """
     clock = RunClock(fleet.now)
     fleet = repository.behind(fleet)
@@ -129,15 +129,16 @@ def take_backups(fleet: Fleet, repository: Repository, requests: DataFrame) -> B
 
     snapshots = outcomes.where("is_due").select(*SNAPSHOT)
     tables = among(tables, snapshots, SERVER)
-    files = pin(_plan_files(history, snapshots, tables, set(overview.letters)))
+    n_tasks = scan_tasks(fleet.frozen_files)
+    files = pin(_plan_files(history, snapshots, tables, overview, n_tasks))
     needed = _needed_archives(tables, files)
     if overview.resumes:
         leftovers = pin(_check_leftovers(fleet, snapshots, needed))
         kept, dropped = leftovers.where("is_kept"), leftovers.where(~F.col("is_kept"))
-        archives = _compressed(fleet, not_among(needed, kept, OBJECT))
-        receipts = union(repository.add_archives(archives, snapshots, fleet.now, replacing=dropped), kept)
+        lacking = in_read_order(not_among(needed, kept, OBJECT), n_tasks)
+        receipts = union(repository.add_files(lacking, snapshots, fleet.now, replacing=dropped), kept)
     else:
-        leftovers, receipts = None, repository.add_archives(_compressed(fleet, needed), snapshots, fleet.now)
+        leftovers, receipts = None, repository.add_files(in_read_order(needed, n_tasks), snapshots, fleet.now)
     files = _as_archived(files, receipts)
     publish_snapshots(repository, clock, snapshots, tables, files, receipts, _refusals(outcomes))
     return BackupRun(repository, outcomes, overview.oldest_name, leftovers)
@@ -145,18 +146,15 @@ def take_backups(fleet: Fleet, repository: Repository, requests: DataFrame) -> B
 
 def describe_tables(fleet: Fleet, requests: DataFrame) -> DataFrame:
     """The tables that each request picks, with their definition and partitions."""
-    partitions = fleet.live_dirs.where("is_active").select(*TABLE, "partition_label").distinct()
+    partitions = fleet.live_dirs.where(F.col("is_active") & is_user_table()).select(*TABLE, "partition_label")
     label = F.when(F.col("is_match") | ~has_letter("P"), F.col("partition_label"))
     labels = (
         lookup(with_partition_match(fleet, partitions), requests.select(*SNAPSHOT), SERVER)
         .groupBy(*TABLE, "snapshot_name")
         .agg(F.sort_array(F.collect_set(label)).alias("partition_labels"))
     )
-    return (
-        labels.join(tables_in_backup_filter(fleet), TABLE)
-        .join(fleet.live_tables.select(*TABLE, "ddl"), TABLE, "left")
-        .withColumns(table_folders())
-    )
+    definitions = fleet.live_tables.select(*TABLE, "ddl")
+    return tables_in_backup_filter(fleet, labels).join(definitions, TABLE, "left").withColumns(table_folders())
 
 
 def _decide(fleet: Fleet, history: Fleet, requests: DataFrame) -> DataFrame:
@@ -205,21 +203,36 @@ def _refusals(outcomes: DataFrame) -> DataFrame:
     return as_failures(outcomes.where(F.col("outcome") != "done"), "backup", "run", F.col("outcome"))
 
 
-def _plan_files(fleet: Fleet, snapshots: DataFrame, tables: DataFrame, letters: set[str]) -> DataFrame:
-    """The files of the snapshots, each with its `object_path` and what it can reuse."""
+def _plan_files(fleet: Fleet, snapshots: DataFrame, tables: DataFrame, overview: Row, n_tasks: int) -> DataFrame:
+    """The files of the snapshots, each with its `object_path` and what it can reuse.
+
+    A file has its `sha1` by now only if that may spare storing it.
+    """
     folders = tables.select(*TABLE, "snapshot_name", "db_dir", "table_dir")
-    files = lookup(backup_candidates(fleet.frozen_files, tables), folders, TABLE)
+    files = lookup(backup_candidates(fleet.frozen_files), folders, TABLE)
+    unknown = {"ref_name": "string", "sha1": "string", "raw_size": "bigint", "gz_size": "bigint"}
+    files = files.withColumns({name: F.lit(None).cast(kind) for name, kind in unknown.items()})
     files = files.withColumn("object_path", archive_path()).drop("db_dir", "table_dir")
-    if "P" in letters:
+    if "P" in overview.letters:
         files = in_picked_partitions(fleet, files)
-    if deltas := letters & {"D", "I"}:
+    deltas = {"D", "I"}.intersection(overview.letters)
+    if deltas or overview.resumes:
+        address = F.when(has_letter("DI") | F.lit(overview.resumes), F.col("address"))
+        facts = from_payload(_size_and_hash, "raw_size bigint, sha1 string", address)
+        files = in_read_order(files, n_tasks).drop("raw_size", "sha1").withColumn("facts", facts)
+        files = files.select("*", "facts.*").drop("facts")
+    if deltas:
         return match_unchanged(files, stored_versions(fleet, reusable_snapshots(fleet, snapshots, deltas)))
-    return files.withColumns({"ref_name": F.lit(None).cast("string"), "gz_size": F.lit(None).cast("bigint")})
+    return files
+
+
+def _size_and_hash(content: bytes | None) -> tuple:
+    return (None, None) if content is None else (len(content), Digest.of([content]).sha1)
 
 
 def _needed_archives(tables: DataFrame, files: DataFrame) -> DataFrame:
     """The objects to store: definitions with their `ddl`, and files with their `address`."""
-    sound = not_among(files, files.dropna(subset="fault").select(*TABLE).distinct(), TABLE)
+    sound = not_among(files, files.dropna(subset="fault"), TABLE)
     definitions = tables.dropna(subset="ddl").select(
         *SNAPSHOT, definition_path().alias("object_path"), F.sha1("ddl").alias("sha1"), "ddl"
     )
@@ -228,26 +241,18 @@ def _needed_archives(tables: DataFrame, files: DataFrame) -> DataFrame:
 
 def _check_leftovers(fleet: Fleet, snapshots: DataFrame, needed: DataFrame) -> DataFrame:
     """What stopped attempts left; an object `is_kept` only if it gunzips to what is needed there."""
-    objects = narrowed(with_directory(fleet.repo_objects), snapshots, SNAPSHOT)
+    objects = fleet.objects_among(snapshots, SNAPSHOT)
     is_kept = F.coalesce(F.col("actual_sha1") == F.col("sha1"), F.lit(False))
     return (
-        lookup(inspected(objects, "snapshot_name"), snapshots, SNAPSHOT)
+        inspected(objects)
         .join(never_broadcast(needed.select(*OBJECT, "sha1")), OBJECT, "left")
         .select(*OBJECT, F.col("actual_gz_size").alias("gz_size"), is_kept.alias("is_kept"))
     )
 
 
-def _compressed(fleet: Fleet, needed: DataFrame) -> DataFrame:
-    """The second pass: the `payload` of each needed archive."""
-    files = rows_at(fleet.frozen_files, needed.dropna(subset="address"), "snapshot_name")
-    files = named_files(files).withColumns(table_folders()).withColumn("object_path", archive_path())
-    definitions = needed.dropna(subset="ddl").withColumn("payload", F.col("ddl").cast("binary"))
-    contents = union(*(each.select(*OBJECT, "payload") for each in (files, definitions)))
-    return contents.withColumn("payload", gzipped("payload"))
-
-
 def _as_archived(files: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The planned files with the size of their archive, or the fault that kept it from being written."""
-    receipts = never_broadcast(receipts.withColumnRenamed("gz_size", "written_size"))
-    results = {"gz_size": F.coalesce("gz_size", "written_size"), "fault": F.coalesce("fault", "error")}
+    """The planned files with the sizes and hash of what was stored, or the fault that prevented it."""
+    facts = "raw_size", "gz_size", "sha1"
+    receipts = never_broadcast(receipts.select(*OBJECT, F.struct(*facts).alias("stored"), "error"))
+    results = {name: F.coalesce(name, f"stored.{name}") for name in facts} | {"fault": F.coalesce("fault", "error")}
     return files.join(receipts, OBJECT, "left").withColumns(results)

@@ -7,33 +7,53 @@ from pyspark.sql import functions as F
 
 from snapfleet.functions.paths import other_disk
 from snapfleet.functions.text import joined, non_empty
-from snapfleet.keys import COPY, SNAPSHOT
+from snapfleet.keys import COPY, ENTRY, SNAPSHOT
 from snapfleet.operators.accounting import COUNTERS, at_all_levels, counter_sums
-from snapfleet.operators.snapshots import FORMAT_VERSION, entries, readable_snapshots
+from snapfleet.operators.snapshots import FORMAT_VERSION, readable_snapshots
 from snapfleet.plans.joins import among, union
-from snapfleet.plans.scratch import pin
+from snapfleet.plans.scratch import pin, qualified
 from snapfleet.plans.tasks import map_rows
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.json_trees import line, read_lines, write_documents
 from snapfleet.sources.manifest_json import JSON_COUNTERS, LAYOUT, MAIN_FILE, SPARE_FILE
+from snapfleet.sources.repository import Manifests
 from snapfleet.sources.storage import Storage
-from snapfleet.uris import absolute
 
 # The brackets around the line of a database, of a table and of a file.
 _IN_DBS, _IN_TABLES, _IN_FILES = "}" * 2, "}" * 4, "}" * 6
 
 
 def export_manifests(fleet: Fleet, folder: str, storage: Storage | None = None) -> DataFrame:
-    """Write each readable version 1 snapshot's manifest to `<folder>/<server_id>/<snapshot_name>`.
+    """`write_json_manifests` for each readable snapshot; returns a summary read from each written file."""
+    storage = storage or Storage()
+    root = qualified(fleet.spark, folder, storage.filesystem)
+    manifests = Manifests(readable_snapshots(fleet), fleet.manifest_tables, fleet.manifest_files)
+    written = write_json_manifests(manifests, root, storage)
+    counts = "n_dbs bigint, n_tables bigint, n_files bigint, n_off_default bigint, head string"
+    read_back = map_rows(written.select(*SNAPSHOT), partial(_summarize, storage, root), SNAPSHOT, counts)
+    return (
+        pin(read_back)
+        .withColumn("head", F.from_json("head", LAYOUT))
+        .withColumns({name: F.col("head")[field] for name, field in JSON_COUNTERS.items()})
+        .withColumn("ref_names", F.coalesce(joined("head.reference"), F.lit("")))
+        .drop("head")
+    )
+
+
+def write_json_manifests(manifests: Manifests, root: str, storage: Storage) -> DataFrame:
+    """Rows whose computation writes each version 1 manifest to `<root>/<server_id>/<snapshot_name>`.
 
     The spare copy is written first, and neither file appears before it is whole. Counters and
-    reference lists are computed from the entries. Returns a summary read from each written file.
+    reference lists are computed from the entries. A definition's compressed size is its table's
+    `ddl_gz_size`, or 0 if the tables have none.
     """
-    root, storage = absolute(folder), storage or Storage()
-    heads = readable_snapshots(fleet).where(F.col("format_version") == FORMAT_VERSION)
-    tables = among(fleet.manifest_tables, heads, SNAPSHOT)
+    heads = manifests.heads.where(F.col("format_version") == FORMAT_VERSION)
+    tables = among(manifests.tables, heads, SNAPSHOT)
+    if "ddl_gz_size" not in tables.columns:
+        tables = tables.withColumn("ddl_gz_size", F.lit(0))
     sources = [non_empty("ref_name").alias("ref_name"), other_disk().alias("disk_name")]
-    files = pin(among(entries(fleet, "raw_size", "gz_size", "sha1", *sources), tables, COPY))
+    files = manifests.files.select(*ENTRY, "raw_size", "gz_size", "sha1", *sources).distinct()
+    files = pin(among(files, tables, COPY))
     totals = pin(_totals(heads, tables, files))
 
     def level(name: str) -> DataFrame:
@@ -45,16 +65,7 @@ def export_manifests(fleet: Fleet, folder: str, storage: Storage | None = None)
         level("table").join(tables, COPY).select(*SNAPSHOT, F.inline(_table_lines())),
         files.select(*SNAPSHOT, F.inline(_file_lines())),
     )
-    written = write_documents(lines, SNAPSHOT, root, [SPARE_FILE, MAIN_FILE], storage)
-    counts = "n_dbs bigint, n_tables bigint, n_files bigint, n_off_default bigint, head string"
-    read_back = map_rows(written.select(*SNAPSHOT), partial(_summarize, storage, root), SNAPSHOT, counts)
-    return (
-        pin(read_back)
-        .withColumn("head", F.from_json("head", LAYOUT))
-        .withColumns({name: F.col("head")[field] for name, field in JSON_COUNTERS.items()})
-        .withColumn("ref_names", F.coalesce(joined("head.reference"), F.lit("")))
-        .drop("head")
-    )
+    return write_documents(lines, files.count(), SNAPSHOT, root, [SPARE_FILE, MAIN_FILE], storage)
 
 
 def _totals(heads: DataFrame, tables: DataFrame, files: DataFrame) -> DataFrame:
@@ -98,7 +109,7 @@ def _table_lines() -> Column:
     db, table = F.col("db_name"), F.col("table_name")
     definition = F.struct(
         F.zeroifnull("ddl_size").alias("size"),
-        F.lit(0).alias("bsize"),
+        F.zeroifnull("ddl_gz_size").alias("bsize"),
         F.coalesce("ddl_sha1", F.lit("")).alias("sha1"),
     )
     record = F.struct(

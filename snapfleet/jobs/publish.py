@@ -10,11 +10,14 @@ from snapfleet.functions.names import name_type
 from snapfleet.functions.paths import definition_path, directory_of
 from snapfleet.functions.status import as_failures
 from snapfleet.functions.times import time_text
+from snapfleet.jobs.manifest_export import write_json_manifests
 from snapfleet.keys import COPY, OBJECT, SNAPSHOT
 from snapfleet.operators.catalog import definition_facts
 from snapfleet.operators.snapshots import FORMAT_VERSION, is_backed_up
-from snapfleet.plans.joins import flagged, not_among, union
+from snapfleet.plans.joins import lookup, not_among, union
 from snapfleet.plans.scratch import pin
+from snapfleet.plans.tasks import compute
+from snapfleet.sources.folder_repository import FolderRepository
 from snapfleet.sources.repository import Manifests, Repository
 
 
@@ -65,9 +68,27 @@ def publish_snapshots(
         *other_failures,
     )
     manifests = Manifests(clock.heads(heads), tables, not_among(files, bad_tables, COPY))
+    commit_manifests(repository, manifests, failures)
+
+
+def commit_manifests(repository: Repository, manifests: Manifests, failures: DataFrame) -> None:
+    """Commit the manifests of snapshots whose archives are stored; tables have a `ddl_gz_size` too.
+
+    In a repository of folders, each snapshot first gets its JSON manifests, so that it can be
+    restored without the index.
+    """
+    if isinstance(repository, FolderRepository):
+        compute(write_json_manifests(manifests, repository.archive_root, repository.storage))
     repository.add_manifests(manifests, failures)
 
 
+def with_definition_sizes(tables: DataFrame, objects: DataFrame) -> DataFrame:
+    """Manifest tables with the `gz_size` of their definition among the objects as `ddl_gz_size`."""
+    definitions = objects.where(F.col("object_path").endswith(".sql.gz"))
+    sizes = definitions.select(*OBJECT, F.col("gz_size").alias("ddl_gz_size"))
+    return lookup(tables.withColumn("object_path", definition_path()), sizes, OBJECT, "left")
+
+
 def _finished_tables(tables: DataFrame, files: DataFrame, receipts: DataFrame) -> DataFrame:
     """The manifest rows of the tables, with their `ref_names` and any `first_fault`."""
     fault = F.concat("file_name", F.lit(": "), "fault")
@@ -82,10 +103,9 @@ def _finished_tables(tables: DataFrame, files: DataFrame, receipts: DataFrame) -
         name: F.when(is_sound, F.coalesce(name, F.array().cast("array<string>")))
         for name in ("partition_labels", "dir_names", "ref_names")
     }
-    definitions = tables.withColumn("object_path", definition_path())
     return (
-        flagged(definitions, OBJECT, is_lost=receipts.dropna(subset="error"))
-        .withColumn("ddl", F.when(~F.col("is_lost"), F.col("ddl")))
+        with_definition_sizes(tables, receipts)
+        .withColumn("ddl", F.when(F.col("ddl_gz_size").isNotNull(), F.col("ddl")))
         .join(summaries, COPY, "left")
         .withColumns(
             {**definition_facts(), **lists, "backup_status": F.when(is_sound, "OK").otherwise("bad")}

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from snapfleet.functions.names import is_valid_name
 from snapfleet.functions.status import as_failures
-from snapfleet.keys import SNAPSHOT
+from snapfleet.keys import OBJECT, SNAPSHOT
 from snapfleet.operators.retention import retention_plan
-from snapfleet.operators.verification import object_size
-from snapfleet.plans.joins import not_among
-from snapfleet.plans.payloads import narrowed
+from snapfleet.plans.joins import not_among, union
 from snapfleet.plans.scratch import pin
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.repository import JOB_ERRORS, Repository, with_directory
@@ -35,15 +33,15 @@ def purge(
 
     Returns the plan: each snapshot with its `reason`, `n_objects` and `n_bytes`.
     """
-    fleet = repository.behind(fleet)
-    store, planned_at = repository.store, fleet.now.isoformat()
-    has_plan = store.note("purge") == "running" or store.note("purge_planned_at") == planned_at
+    store, (doomed, objects) = repository.store, plan_purge(fleet, repository, policy)
     if dry_run:
-        return store.read("purge_plan") if has_plan else _plan(fleet, policy)
-    if not has_plan:
+        return _with_totals(doomed, objects)
+    if not _has_plan(fleet, repository):
+        saved = store.stage("purged_objects", objects)
+        summary = store.stage("purge_plan", _with_totals(doomed, store.read("purged_objects", [saved])))
         store.commit(
-            replace={"purge_plan": [store.stage("purge_plan", _plan(fleet, policy))]},
-            notes={"purge_planned_at": planned_at, "purge": "running"},
+            replace={"purge_plan": [summary], "purged_objects": [saved]},
+            notes={"purge_planned_at": fleet.now.isoformat(), "purge": "running"},
         )
     plan = store.read("purge_plan")
     try:
@@ -59,15 +57,26 @@ def purge(
     return plan
 
 
-def _plan(fleet: Fleet, policy: Callable[[Fleet], DataFrame]) -> DataFrame:
-    is_doomed = (F.col("action") == "delete") & is_valid_name()
+def plan_purge(
+    fleet: Fleet, repository: Repository, policy: Callable[[Fleet], DataFrame] = retention_plan
+) -> tuple[DataFrame, DataFrame]:
+    """The snapshots that `purge` deletes or has deleted, with their `reason`, and their objects with `n_bytes`."""
+    if _has_plan(fleet, repository):
+        return repository.table("purge_plan").select(*SNAPSHOT, "reason"), repository.table("purged_objects")
+    fleet, is_doomed = repository.behind(fleet), (F.col("action") == "delete") & is_valid_name()
     doomed = pin(policy(fleet).where(is_doomed).select(*SNAPSHOT, "reason"))
-    contents = (
-        narrowed(with_directory(fleet.repo_objects), doomed, SNAPSHOT)
-        .groupBy(*SNAPSHOT)
-        .agg(F.count("*").alias("n_objects"), F.sum(object_size(fleet.repo_objects)).alias("n_bytes"))
-    )
-    return doomed.join(contents, SNAPSHOT, "left").fillna(0)
+    objects = fleet.objects_among(doomed, SNAPSHOT)
+    return doomed, objects.select(*OBJECT, "snapshot_name", F.zeroifnull("gz_size").alias("n_bytes"))
+
+
+def _has_plan(fleet: Fleet, repository: Repository) -> bool:
+    note = repository.store.note
+    return note("purge") == "running" or note("purge_planned_at") == fleet.now.isoformat()
+
+
+def _with_totals(doomed: DataFrame, objects: DataFrame) -> DataFrame:
+    totals = F.count("object_path").alias("n_objects"), F.zeroifnull(F.sum("n_bytes")).alias("n_bytes")
+    return union(doomed, objects).groupBy(*SNAPSHOT).agg(F.max("reason").alias("reason"), *totals)
 
 
 def _delete(repository: Repository, plan: DataFrame) -> tuple[DataFrame, list[Exception]]:

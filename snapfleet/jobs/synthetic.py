@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from snapfleet.functions.names import has_letter, new_snapshot_name
 from snapfleet.functions.paths import archive_path, definition_path, table_folders
 from snapfleet.functions.status import as_failures
-from snapfleet.jobs.publish import RunClock
-from snapfleet.keys import COPY, FILE, OBJECT, SERVER, SNAPSHOT, TABLE
+from snapfleet.jobs.publish import RunClock, commit_manifests, with_definition_sizes
+from snapfleet.keys import COPY, ENTRY, FILE, OBJECT, SERVER, SNAPSHOT, TABLE
 from snapfleet.operators.snapshots import is_backed_up, readable_snapshots
 from snapfleet.operators.verification import expected_definitions, with_archive_paths, with_verdicts
 from snapfleet.plans.joins import among, not_among, union
-from snapfleet.plans.payloads import narrowed
 from snapfleet.plans.scratch import pin
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.repository import Manifests, Repository, with_directory
@@ -23,7 +22,8 @@ def synthesize_fulls(fleet: Fleet, repository: Repository) -> DataFrame:
     This ends a long chain without reading the server again. Archives are verified and then
     copied byte for byte. A table with any damage is left out and recorded as a failure. A server
     with no sound table gets no snapshot, since an empty full would push a real one out of
-    retention. Returns the new entries, each with the snapshot that it was `copied_from`.
+    retention. Returns the entries committed under that name, by this run or an earlier one, each
+    with the snapshot that it was `copied_from`.
     """
     clock, fleet = RunClock(fleet.now), repository.behind(fleet)
     name = F.lit(new_snapshot_name(fleet.now, "full"))
@@ -46,11 +46,13 @@ def synthesize_fulls(fleet: Fleet, repository: Repository) -> DataFrame:
     )
     heads = clock.heads(snapshots.withColumn("ref_names", F.array().cast("array<string>")))
     why = F.concat(F.lit("left out: "), F.coalesce("fault", F.lit("its backup had failed")))
-    repository.add_manifests(
-        Manifests(heads, sound, files.withColumn("ref_name", F.lit(None).cast("string"))),
-        failures=as_failures(tables.where(~is_sound), "backup", "table", why),
-    )
-    return files.select(*FILE, "copied_from", "archive_path", "raw_size", "gz_size", "sha1")
+    stored = files.withColumn("ref_name", F.lit(None).cast("string"))
+    manifests = Manifests(heads, with_definition_sizes(sound, repository.index()), stored)
+    facts, store = ["copied_from", "archive_path", "raw_size", "gz_size", "sha1"], repository.store
+    with store.one_commit():
+        commit_manifests(repository, manifests, as_failures(tables.where(~is_sound), "backup", "table", why))
+        store.commit(append=store.stage_all({"synthetic_files": files.select(*ENTRY, *facts)}))
+    return store.read("synthetic_files").where(F.col("snapshot_name") == name).select(*FILE, *facts)
 
 
 def _newest_deltas(fleet: Fleet) -> DataFrame:
@@ -71,7 +73,7 @@ def _verify(fleet: Fleet, tables: DataFrame) -> DataFrame:
             expected_definitions(tables).select(*TABLE, "object_path", "sha1"),
         )
     )
-    return pin(with_verdicts(needed, narrowed(fleet.repo_objects, needed, OBJECT)))
+    return pin(with_verdicts(needed, fleet.objects_among(needed, OBJECT)))
 
 
 def _copy_archives(fleet: Fleet, repository: Repository, snapshots: DataFrame, moves: DataFrame) -> None:

@@ -12,9 +12,9 @@ from snapfleet.functions.text import byte_length, first_that_applies
 from snapfleet.keys import DIRECTORY, FILE, SERVER, TABLE
 from snapfleet.operators.catalog import is_user_table
 from snapfleet.plans.joins import lookup, never_broadcast, union
-from snapfleet.plans.payloads import narrowed, with_address
 from snapfleet.plans.scratch import pin
 from snapfleet.sources.fleet import Fleet
+from snapfleet.sources.payloads import addressed
 
 
 def named_files(frozen_files: DataFrame) -> DataFrame:
@@ -56,21 +56,22 @@ def sound_files(frozen_files: DataFrame) -> DataFrame:
         named_files(frozen_files)
         .select(*FILE, "file_path", *payload_facts())
         .groupBy(*FILE)
-        .agg(F.min("raw_size").alias("raw_size"), F.min("sha1").alias("sha1"), _fault())
+        .agg(F.min("raw_size").alias("raw_size"), F.min("sha1").alias("sha1"), _fault("sha1"))
         .where(F.col("fault").isNull())
         .drop("fault")
     )
 
 
-def backup_candidates(frozen_files: DataFrame, tables: DataFrame) -> DataFrame:
-    """Each file name of `tables` once: `disk_name`, `raw_size`, `sha1`, `address` and any `fault`."""
-    facts = F.struct("address", "disk_name", "raw_size", "sha1")
+def backup_candidates(frozen_files: DataFrame) -> DataFrame:
+    """Each file name once, with its `disk_name`, its `address` and any `fault`.
+
+    Contents are decoded only where Parquet's statistics say that some are unreadable.
+    """
+    unreadable = frozen_files.where(F.col("payload").isNull()).drop("payload")
     return (
-        named_files(narrowed(with_address(frozen_files), tables, TABLE))
-        .select(*FILE, "file_path", "address", "disk_name", *payload_facts())
+        named_files(union(addressed(frozen_files), unreadable))
         .groupBy(*FILE)
-        .agg(F.min(facts).alias("facts"), _fault())
-        .select(*FILE, "facts.*", "fault")
+        .agg(F.min("disk_name").alias("disk_name"), F.min("address").alias("address"), _fault("address"))
     )
 
 
@@ -126,8 +127,8 @@ def replica_divergence(fleet: Fleet) -> DataFrame:
     return counted.select(*TABLE, *group, "n_replicas", "n_files", n_lacking, "n_conflicting")
 
 
-def _fault() -> Column:
+def _fault(if_readable: str) -> Column:
     """Aggregate over the rows of one file name: why it cannot be backed up, or null."""
     return first_that_applies(
-        clash=F.min("file_path") != F.max("file_path"), unreadable=F.count("sha1") < F.count("*")
+        clash=F.min("file_path") != F.max("file_path"), unreadable=F.count(if_readable) < F.count("*")
     ).alias("fault")

@@ -24,10 +24,10 @@ def backup_selection(fleet: Fleet) -> DataFrame:
     return not_among(tables_in_backup_filter(fleet), backup_filter_errors(fleet), SERVER)
 
 
-def tables_in_backup_filter(fleet: Fleet) -> DataFrame:
-    """The tables that the backup filters pick, whether or not the filters have errors."""
+def tables_in_backup_filter(fleet: Fleet, tables: DataFrame | None = None) -> DataFrame:
+    """Those of `tables`, by default all with data, that the backup filters pick, even filters with errors."""
     scopes = _scopes(fleet.server_configs, "backup_filter", whole_database=F.col("has_no_list"))
-    return _within(tables_with_data(fleet), scopes)
+    return _within(tables_with_data(fleet) if tables is None else tables, scopes)
 
 
 def backup_filter_errors(fleet: Fleet) -> DataFrame:
@@ -84,4 +84,4 @@ def _scopes(configs: DataFrame, column: str, whole_database: Column) -> DataFram
 def _within(tables: DataFrame, scopes: DataFrame) -> DataFrame:
     own_scopes = F.array(*(F.slice(F.array("db_name", "table_name"), 1, n) for n in range(3)))
     scoped = tables.withColumn("scope", F.explode(own_scopes))
-    return among(scoped, scopes, [*SERVER, "scope"]).select(*tables.columns).distinct()
+    return among(scoped, scopes, [*SERVER, "scope"]).drop("scope").distinct()

@@ -8,7 +8,7 @@ Archives are hashed where they are read, once however many snapshots reuse them.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfleet.functions.compression import content_digest, gunzipped_text
+from snapfleet.functions.compression import content_digest
 from snapfleet.functions.names import is_valid_name
 from snapfleet.functions.paths import archive_path, definition_path, holder_name, is_stored, top_folder
 from snapfleet.functions.text import byte_length, first_that_applies
@@ -24,7 +24,6 @@ from snapfleet.operators.snapshots import (
     table_copies,
 )
 from snapfleet.plans.joins import flagged, lookup, never_broadcast, union
-from snapfleet.plans.payloads import narrowed, sieved, skipping_files
 from snapfleet.plans.scratch import pin
 from snapfleet.sources.fleet import Fleet
 
@@ -61,11 +60,14 @@ def object_size(objects: DataFrame) -> Column:
 
 def inspected(objects: DataFrame, *columns: Column | str) -> DataFrame:
     """Objects with their `actual_gz_size`, and the `actual_raw_size` and `actual_sha1` inside."""
-    digest = F.col("digest") if "digest" in objects.columns else content_digest("payload")
+    if "digest" in objects.columns:
+        digest, gz_size = F.col("digest"), F.col("digest.gz_size")
+    else:
+        digest, gz_size = content_digest("payload"), byte_length("payload")
     return objects.select(
         *OBJECT,
         F.lit(True).alias("is_present"),
-        object_size(objects).alias("actual_gz_size"),
+        gz_size.alias("actual_gz_size"),
         digest["raw_size"].alias("actual_raw_size"),
         digest["sha1"].alias("actual_sha1"),
         *columns,
@@ -91,8 +93,8 @@ def with_verdicts(expected: DataFrame, objects: DataFrame, *columns: Column | st
 def archived_definitions(fleet: Fleet, tables: DataFrame) -> DataFrame:
     """The backed-up ones of the manifest tables, with their archived `ddl` and its `verdict`."""
     expected = expected_definitions(tables)
-    objects = narrowed(_definitions_among(fleet.repo_objects), expected, OBJECT)
-    return with_verdicts(expected, objects, gunzipped_text("payload").alias("ddl"))
+    objects = fleet.objects_among(expected, OBJECT)
+    return with_verdicts(expected, objects.withColumn("digest", F.col("definition")), F.col("digest.text").alias("ddl"))
 
 
 def archive_locations(fleet: Fleet) -> DataFrame:
@@ -109,8 +111,8 @@ def verify_checksums(fleet: Fleet) -> DataFrame:
 
 def verify_definitions(fleet: Fleet) -> DataFrame:
     """The verdict on the archived definition of every backed-up table."""
-    objects = skipping_files(fleet.repo_objects, _definitions_among)
-    checked = with_verdicts(expected_definitions(fleet.manifest_tables), objects)
+    expected = expected_definitions(fleet.manifest_tables)
+    checked = with_verdicts(expected, fleet.objects_among(expected, OBJECT))
     return checked.select(*COPY, "object_path", "verdict", "actual_sha1")
 
 
@@ -142,8 +144,7 @@ def sample_verdicts(fleet: Fleet, fraction: float = 0.1, seed: int = 0) -> DataF
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *ENTRY), 11) / 2**53
     drawn = entries(fleet, "ref_name", "sha1", where=is_stored() & (draw < fraction))
     sample = pin(with_archive_paths(fleet, in_readable_snapshots(fleet, drawn)))
-    paths = sample.select(*OBJECT)
-    objects = sieved(fleet.repo_objects, paths, OBJECT).join(paths, OBJECT, "left_semi")
+    objects = fleet.objects_among(sample, OBJECT)
     return with_verdicts(sample, objects).select(*ENTRY, "object_path", "verdict", "actual_sha1")
 
 
@@ -210,7 +211,3 @@ def orphan_archives(fleet: Fleet) -> DataFrame:
         lookup(orphans, manifest_states(fleet), SNAPSHOT, "left")
         .select(*OBJECT, kind.alias("kind"), "n_bytes")
     )
-
-
-def _definitions_among(objects: DataFrame) -> DataFrame:
-    return objects.where(F.col("object_path").endswith(".sql.gz"))

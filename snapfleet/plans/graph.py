@@ -41,7 +41,7 @@ def reach(links: DataFrame, seeds: DataFrame, prefer: Preference = "nearest") ->
     )
     steps = F.count("next_node") * F.count_distinct("tag").cast("double") + F.count("tag")
     large = graph.groupBy(*SERVER).agg(steps.alias("steps")).where(F.col("steps") > MAX_TASK_STEPS)
-    if large.isEmpty():
+    if large.count() == 0:
         return _search_in_tasks(graph, prefer)
     _log.info("some dependency graphs are too large for one task and are solved by joins")
     return union(

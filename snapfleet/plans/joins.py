@@ -27,11 +27,11 @@ def lookup(rows: DataFrame, side: DataFrame, keys: list[str], how: str = "inner"
     Spark still broadcasts the side whenever it finds it small, but never the rows: an inner join
     would let it, where they compress well, so that is run as an outer join and a filter.
     """
-    key_hash, on = F.xxhash64(*keys), [*keys, _KEY_HASH]
-    rows, side = (each.select("*", key_hash.alias(_KEY_HASH)) for each in (rows, side))
+    key_hash, on = f"xxhash64({', '.join(f'`{key}`' for key in keys)})", [*keys, _KEY_HASH]
+    rows = rows.selectExpr("*", f"{key_hash} AS {_KEY_HASH}")
     if how != "inner":
-        return rows.join(side, on, how).drop(_KEY_HASH)
-    pairs = rows.join(side.select("*", key_hash.alias(_MATCH)), on, "left")
+        return rows.join(side.selectExpr("*", f"{key_hash} AS {_KEY_HASH}"), on, how).drop(_KEY_HASH)
+    pairs = rows.join(side.selectExpr("*", f"{key_hash} AS {_KEY_HASH}", f"{key_hash} AS {_MATCH}"), on, "left")
     # A plain test for null would be rewritten into the inner join again.
     return pairs.where(f"{_MATCH} <=> {_KEY_HASH}").drop(_KEY_HASH, _MATCH)
 

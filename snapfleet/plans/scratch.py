@@ -3,17 +3,27 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from snapfleet.uris import absolute, has_scheme
 
 _SETTING = "spark.checkpoint.dir"
-# Parquet otherwise buffers up to 10,000 rows, whatever their size, before it ends a row group.
-_LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
+# Spark reads thousands of rows of a row group at once, so groups of contents must stay small even
+# when unpacked. By default Parquet looks at a group's size only every 100 to 10,000 rows.
+_LARGE_ROWS = {
+    "compression": "snappy",
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _cleanup_lock = threading.Lock()
 _default_filesystems: dict[str, str] = {}
+_pin_folders: list[str] = []
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -31,7 +41,18 @@ def pin(rows: DataFrame) -> DataFrame:
     Later steps then see the same rows even if executors are lost, side effects are not repeated,
     and Spark plans with the true size instead of an estimate.
     """
-    return save(rows, scratch_folder(rows.sparkSession, "pinned"))
+    folder = f"{_pin_folders[-1]}/{uuid.uuid4().hex}" if _pin_folders else scratch_folder(rows.sparkSession, "pinned")
+    return save(rows, folder)
+
+
+@contextmanager
+def pinning_in(folder: str) -> Iterator[None]:
+    """Have every `pin` of this process write beneath one shared folder while the block runs."""
+    _pin_folders.append(folder)
+    try:
+        yield
+    finally:
+        _pin_folders.remove(folder)
 
 
 def pin_large(rows: DataFrame) -> DataFrame:
@@ -61,9 +82,12 @@ def write_parquet(rows: DataFrame, folder: str) -> None:
     rows.write.options(**options).parquet(folder)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """A path that Spark and `Storage` read alike: without a scheme, Spark means its default one."""
-    if has_scheme(path):
+def qualified(spark: SparkSession, path: str, filesystem: FileSystem | None = None) -> str:
+    """A path that Spark and `Storage` read alike: without a scheme, Spark means its default one.
+
+    A path on a given `filesystem` is none of Spark's business and stays as it is.
+    """
+    if has_scheme(path) or filesystem:
         return absolute(path)
     application = spark.sparkContext.applicationId
     if application not in _default_filesystems:

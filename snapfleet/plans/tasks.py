@@ -3,9 +3,10 @@
 import math
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from itertools import groupby
+from itertools import batched, groupby
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,16 +25,22 @@ _MAX_CONCURRENT_ACTIONS = 8
 
 
 def map_rows(
-    rows: DataFrame, action: Callable[..., tuple], inputs: list[str], outputs: str, threads: int = 1
+    rows: DataFrame,
+    action: Callable[..., tuple],
+    inputs: list[str],
+    outputs: str,
+    threads: int = 1,
+    load: Callable[[tuple], tuple] = tuple,
 ) -> DataFrame:
     """Call `action` with the `inputs` of each row and append its result as the `outputs` columns.
 
     A `payload` column is used up and not returned. Spark may repeat a task, so an action must be
-    safe to repeat; the caller saves the result so that later steps do not run it again.
+    safe to repeat; the caller saves the result so that later steps do not run it again. `load`
+    turns the inputs into the action's arguments, row after row, before any thread takes them.
     """
 
     def run(arguments: Iterable[tuple]) -> Iterator[tuple[int, tuple]]:
-        return enumerate(_mapped(lambda each: action(*each), arguments, threads))
+        return enumerate(mapped(lambda each: action(*each), map(load, arguments), threads))
 
     return _append_results(rows, run, inputs, outputs)
 
@@ -49,7 +56,7 @@ def read_with(reader: Callable[[str], tuple], path: Column, outputs: str, thread
 
     @F.arrow_udf(fields)
     def read(paths: pa.Array) -> pa.Array:
-        return pa.array(list(_mapped(reader, python_values(paths), threads)), result_type)
+        return pa.array(list(mapped(reader, python_values(paths), threads)), result_type)
 
     return read(path)
 
@@ -82,13 +89,13 @@ def fold_runs(
     row_type, n_keys = to_arrow_type(schema), len(keys)
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = (row for batch in batches for row in _tuples(batch, [*keys, *inputs]))
+        values = (row for batch in batches for row in zip(*map(python_values, batch.columns)))
         results = (
             key + result
             for key, run in groupby(values, lambda row: row[:n_keys])
             for result in action(key, (row[n_keys:] for row in run))
         )
-        for _, chunk in _bounded_chunks(enumerate(results)):
+        for _, chunk in bounded_chunks(enumerate(results)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
     return rows.select(*keys, *inputs).mapInArrow(process, schema)
@@ -99,14 +106,14 @@ def compute(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
-def transfer_tasks(files: DataFrame, size: str) -> int:
-    """How many tasks should share the bytes behind a saved list of files.
+def transfer_tasks(files: DataFrame, size: str, least: int | None = None) -> int:
+    """How many tasks should share the bytes behind a saved list of files; by default, every core has one.
 
     Adaptive execution sees only the short rows and would give terabytes to a single task.
     """
     n_files, n_bytes = files.agg(F.count("*"), F.sum(size)).first()
     needed = math.ceil(((n_bytes or 0) + n_files * FILE_COST_BYTES) / TASK_BYTES)
-    return max(1, min(max(needed, parallelism(files.sparkSession)), n_files))
+    return max(1, min(max(needed, least or parallelism(files.sparkSession)), n_files))
 
 
 def in_transfer_tasks(files: DataFrame, size: str, path: str) -> DataFrame:
@@ -144,7 +151,7 @@ def _append_results(rows: DataFrame, run: Callable, inputs: list[str], outputs:
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for indices, results in _bounded_chunks(run(_tuples(batch, inputs))):
+            for indices, results in bounded_chunks(run(_tuples(batch, inputs))):
                 columns = [batch[name].take(indices) for name in kept]
                 columns += pa.array(results, result_type).flatten()
                 yield pa.RecordBatch.from_arrays(columns, names)
@@ -152,19 +159,25 @@ def _append_results(rows: DataFrame, run: Callable, inputs: list[str], outputs:
     return rows.mapInArrow(process, schema)
 
 
-def _mapped(function: Callable, values: Iterable, threads: int) -> Iterator:
+def mapped(function: Callable, values: Iterable, threads: int) -> Iterator:
+    """The function's result for each value, in order, worked out by that many threads."""
     if threads == 1:
         yield from map(function, values)
     else:
         with ThreadPoolExecutor(threads) as pool:
-            yield from pool.map(function, values)
+            # A pool takes in all that it is given at once, so it is given a little at a time.
+            for window in batched(values, 16 * threads):
+                yield from pool.map(function, window)
 
 
 def _tuples(batch: pa.RecordBatch, names: list[str]) -> Iterator[tuple]:
-    return zip(*(python_values(batch[name]) for name in names))
+    """The values of some columns, or of fields such as `column.field`, row by row."""
+    paths = (name.partition(".") for name in names)
+    columns = (pc.struct_field(batch[name], field) if field else batch[name] for name, _, field in paths)
+    return zip(*map(python_values, columns))
 
 
-def _bounded_chunks(results: Iterable[tuple[int, tuple]]) -> Iterator[tuple[pa.Array, list]]:
+def bounded_chunks(results: Iterable[tuple[int, tuple]]) -> Iterator[tuple[pa.Array, list]]:
     """Cut numbered results into chunks of bounded length and, for binary values, size."""
     indices, chunk, n_bytes = [], [], 0
     for index, result in results:

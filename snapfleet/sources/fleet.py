@@ -5,7 +5,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapfleet.functions.paths import directory_of
 from snapfleet.functions.times import utc_second
+from snapfleet.plans.scratch import pin
+from snapfleet.sources.payloads import narrowed
 
 _FILTER = "array<struct<db_name: string, table_names: array<string>>>"
 
@@ -45,6 +48,8 @@ SCHEMAS = {
     "legacy_manifests": """
         server_id bigint, snapshot_name string, file_name string, payload binary,
         modified_at timestamp_ntz""",
+    "legacy_objects": """
+        server_id bigint, object_path string, payload binary, modified_at timestamp_ntz""",
     "run_log": """
         log_id bigint, run_id bigint, server_id bigint, job_mode string, snapshot_name string,
         logged_at timestamp_ntz, received_at timestamp_ntz, event_kind string, db_name string,
@@ -75,14 +80,19 @@ class Fleet:
     manifest_tables: DataFrame
     manifest_files: DataFrame
     legacy_manifests: DataFrame
+    legacy_objects: DataFrame
     run_log: DataFrame
 
     def __init__(
-        self, spark: SparkSession, load: Callable[[str], DataFrame], now: datetime | None = None
+        self,
+        spark: SparkSession,
+        load: Callable[[str], DataFrame],
+        now: datetime | None = None,
+        pick_objects: Callable[[DataFrame, list[str]], DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.now = utc_second(now)
-        self._load = load
+        self._load, self._pick_objects = load, pick_objects
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, now: datetime | None = None) -> "Fleet":
@@ -93,15 +103,30 @@ class Fleet:
 
         return cls(spark, load, now)
 
+    def objects_among(self, wanted: DataFrame, keys: list[str]) -> DataFrame:
+        """The `repo_objects` whose keys occur in `wanted`, with their contents. No other is read.
+
+        `snapshot_name` may be a key and means an object's directory.
+        """
+        if self._pick_objects:
+            return self._pick_objects(wanted, keys)
+        return narrowed(self.repo_objects.withColumn("snapshot_name", directory_of("object_path")), wanted, keys)
+
     def replace(self, **tables: DataFrame) -> "Fleet":
-        """The same fleet with some of its tables swapped for other DataFrames."""
+        """The same fleet with some of its tables swapped for other DataFrames.
+
+        One that carries file contents is saved when first used, since jobs read those in place.
+        """
         if unknown := tables.keys() - SCHEMAS.keys():
             raise ValueError(f"unknown tables: {sorted(unknown)}")
 
         def load(name: str) -> DataFrame:
-            return tables[name] if name in tables else getattr(self, name)
+            if name not in tables:
+                return getattr(self, name)
+            rows = tables[name]
+            return pin(rows.drop("address", "digest", "definition", "gz_size")) if "payload" in rows.columns else rows
 
-        return Fleet(self.spark, load, self.now)
+        return Fleet(self.spark, load, self.now, None if "repo_objects" in tables else self._pick_objects)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:

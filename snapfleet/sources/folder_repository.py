@@ -1,6 +1,6 @@
 """Repositories whose archives are ordinary files, on local or remote storage."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -8,107 +8,103 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapfleet.functions.paths import top_folder
-from snapfleet.keys import OBJECT, SNAPSHOT
+from snapfleet.functions.paths import archive_path, is_stored, top_folder
+from snapfleet.keys import COPY, OBJECT, SERVER, SNAPSHOT
 from snapfleet.plans.joins import flagged, lookup, not_among
-from snapfleet.plans.scratch import pin
-from snapfleet.plans.tasks import in_transfer_tasks, map_rows, parallelism, read_with
+from snapfleet.plans.scratch import pin, qualified
+from snapfleet.plans.tasks import in_transfer_tasks, map_rows, mapped, read_with
 from snapfleet.sources.listing import list_files
+from snapfleet.sources.manifest_json import MAIN_FILE, PLAIN_FILE, SPARE_FILE
+from snapfleet.sources.packs import Archive
+from snapfleet.sources.payloads import content_columns
 from snapfleet.sources.repository import Repository, with_directory
 from snapfleet.sources.storage import UNFINISHED_NAME, Storage
-from snapfleet.sources.transfers import (
-    DESTINATION,
-    EXTRACTED,
-    WRITTEN,
-    extract_archive,
-    hash_archive,
-    read_file,
-    write_file,
-)
-from snapfleet.uris import absolute, beneath
-
-
-def object_file() -> Column:
+from snapfleet.sources.transfers import DESTINATION, EXTRACTED, WRITTEN, archive_chunks, extract_archive, write_file
+
+
+def object_file(path: Column | str = "object_path") -> Column:
     """An object's path under a folder that holds all servers."""
-    return F.concat_ws("/", "server_id", "object_path")
+    return F.concat_ws("/", "server_id", path)
+
+
+def name_in_snapshot() -> Column:
+    """An object's path within its snapshot's directory."""
+    return F.get(F.split("object_path", "/", 2), 1)
+
+
+def is_manifest_file() -> Column:
+    """Whether a file of the folders is one of a snapshot's JSON manifests."""
+    return F.coalesce(name_in_snapshot().isin(MAIN_FILE, PLAIN_FILE, SPARE_FILE), F.lit(False))
 
 
 class FolderRepository(Repository):
     """A repository with one gzip file per archive, at `<archive_root>/<server_id>/<object_path>`.
 
-    Its archives can lie on any `Storage`, have no size limit and open with plain `gunzip`.
-    The tables under `root` only index them.
+    Its archives can lie on any `Storage`, have no size limit and open with plain `gunzip`. Each
+    snapshot's folder holds its manifest too, so the tables under `root` are only an index. An
+    adopted object that lies elsewhere than its manifest says has that place as `stored_path`.
     """
 
     schemas = Repository.schemas | {
-        "repo_objects": "server_id bigint, object_path string, modified_at timestamp_ntz, gz_size bigint"
+        "repo_objects": """
+            server_id bigint, object_path string, modified_at timestamp_ntz, gz_size bigint, error string,
+            stored_path string"""
     }
 
     def __init__(
         self, spark: SparkSession, root: str, archive_root: str | None = None, storage: Storage | None = None
     ) -> None:
         super().__init__(spark, root)
-        self.archive_root = absolute(archive_root or f"{self.store.root}/archives")
         self.storage = storage or Storage()
+        self.archive_root = qualified(spark, archive_root or f"{self.store.root}/archives", self.storage.filesystem)
 
-    def table(self, name: str) -> DataFrame:
-        """As in `Repository`. An object's file is opened only for the rows that come to need it.
-
-        Objects also have a `gz_size` and a streamed `digest`, by which archives of any size are
-        measured and verified without loading their `payload`.
-        """
-        if name != "repo_objects":
-            return super().table(name)
+    def with_contents(self, objects: DataFrame) -> DataFrame:
+        """As in `Repository`. A `digest` is streamed, so it can be had for an archive of any size."""
         root, storage = self.archive_root, self.storage
 
-        def from_file(reader: Callable[..., tuple], outputs: str) -> Column:
-            return read_with(
-                partial(reader, storage, root), object_file(), outputs, storage.threads_for(root)
-            )
+        def from_archive(function: Callable, outputs: str) -> Column:
+            def read(file: str) -> tuple:
+                try:
+                    return storage.retrying(lambda: function(archive_chunks(storage, root, file)))
+                except OSError:
+                    return function([None])
 
-        contents = {
-            "payload": from_file(read_file, "payload binary")["payload"],
-            "digest": from_file(hash_archive, "raw_size bigint, sha1 string"),
-        }
-        return super().table(name).repartition(parallelism(self.spark), *OBJECT).withColumns(contents)
+            facts = read_with(read, object_file("stored_path"), outputs, storage.threads_for(root))
+            return facts.withField("gz_size", F.col("gz_size"))
 
-    def add_archives(
-        self, archives: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None = None
-    ) -> DataFrame:
-        """As in `Repository`; an upload that failed has a receipt but does not become an object."""
-        receipts = self.upload(archives)
-        self.register(receipts.where(F.col("error").isNull()), snapshots, now, replacing)
-        return receipts
+        return in_transfer_tasks(objects, "gz_size", "object_path").withColumns(content_columns(from_archive))
+
+    def index(self) -> DataFrame:
+        """As in `Repository`, with every object's `stored_path`."""
+        return self._read("repo_objects").withColumn("stored_path", F.coalesce("stored_path", "object_path"))
 
     def upload(self, archives: DataFrame) -> DataFrame:
         """Write gzip `payload`s to their files, without indexing them yet; return the receipts."""
-        root, storage = self.archive_root, self.storage
-
-        def put(path: str, payload: bytes) -> tuple:
-            return write_file(storage, root, path, lambda: [payload])
-
-        files = archives.select(*OBJECT, object_file().alias("path"), "payload")
-        return pin(map_rows(files, put, ["path", "payload"], WRITTEN, storage.threads_for(root)).drop("path"))
+        receipts = self._written(archives, ["payload"], lambda payload: (None, None, payload))
+        return pin(receipts.select(*OBJECT, "gz_size", "error"))
 
     def register(
         self, objects: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None = None
     ) -> None:
         """Index objects whose files are in place, with their `gz_size`, and open their directories."""
-        self._commit_objects(objects.select(*OBJECT, "gz_size"), snapshots, now, replacing)
+        facts = [name for name in ("gz_size", "stored_path") if name in objects.columns]
+        self._commit_objects(objects.select(*OBJECT, *facts), snapshots, now, replacing)
 
     def extract(self, files: DataFrame, storage: Storage, threads: int = 1) -> DataFrame:
-        """As in `Repository`, but each archive is streamed from its file and none is shuffled."""
+        """As in `Repository`, with each archive streamed from its file."""
         root, archives = self.archive_root, self.storage
         target = replace(storage, attempts=archives.attempts, pause_seconds=archives.pause_seconds)
 
         def fetch(source: str, *destination: str) -> tuple:
-            return extract_archive(target, lambda: archives.chunks(beneath(root, source)), *destination)
+            return extract_archive(target, lambda: archive_chunks(archives, root, source), *destination)
 
-        dealt = in_transfer_tasks(files.withColumn("source", object_file()), "raw_size", "source")
-        threads = max(threads, archives.threads_for(root))
+        elsewhere = self._read("repo_objects").select(*OBJECT, "stored_path").dropna()
+        source = object_file(F.coalesce("stored_path", "object_path"))
+        located = lookup(files, elsewhere, OBJECT, "left").withColumn("source", source).drop("stored_path")
+        dealt, threads = in_transfer_tasks(located, "raw_size", "source"), max(threads, archives.threads_for(root))
         return map_rows(dealt, fetch, ["source", *DESTINATION], EXTRACTED, threads)
 
-    def archive_files(self) -> DataFrame:
+    def folder_files(self) -> DataFrame:
         """The files that really lie in the servers' folders, whatever the index says."""
         root = self.spark.range(1).select(F.lit(self.archive_root).alias("folder"))
         names = {
@@ -118,22 +114,42 @@ class FolderRepository(Repository):
         # Server, snapshot, database, table and data directory are each dealt out anew.
         return list_files(root, self.storage, fan_out=5).withColumns(names).dropna(subset=OBJECT)
 
-    def reclaimable(self) -> DataFrame:
-        """As in `Repository`, plus deleted archives and what lost executors left half-written.
+    def archive_files(self) -> DataFrame:
+        """The `folder_files` other than manifests."""
+        return self.folder_files().where(~is_manifest_file())
+
+    def _writer(self) -> Callable[[Iterable[Archive]], Iterator[tuple]]:
+        root, storage = self.archive_root, self.storage
+
+        def put(archive: Archive) -> tuple:
+            *facts, payload = archive
+            path = f"{archive.server_id}/{archive.object_path}"
+            return *facts, *write_file(storage, root, path, lambda: [payload or b""]), None
+
+        return partial(mapped, put, threads=storage.threads_for(root))
+
+    def _unneeded_archives(self) -> DataFrame:
+        """Deleted files that no entry refers to, and what lost executors left half-written.
 
         A file that the repository never knew, such as one that awaits adoption, is not listed.
         """
 
         def dropped(name: str, keys: list[str]) -> DataFrame:
-            former = with_directory(self.store.read(name, self.store.unused_parts(name)))
-            return not_among(former, with_directory(self.store.read(name)), keys)
-
-        files = with_directory(self.archive_files())
-        files = flagged(files, OBJECT, is_dropped=dropped("repo_objects", OBJECT))
+            former = with_directory(self._read(name, self._unused_parts(name)))
+            return not_among(former, with_directory(self._read(name)), keys)
+
+        folders = self.table("manifest_tables").select(*COPY, "db_dir", "table_dir")
+        reused = lookup(self.table("manifest_files").where(~is_stored()), folders, COPY, "left")
+        unescaped = reused.withColumns({"db_dir": F.col("db_name"), "table_dir": F.col("table_name")})
+        in_use = self.index().select(*SERVER, "stored_path").toDF(*OBJECT)
+        for entries in (reused, unescaped):
+            in_use = in_use.union(entries.select(*SERVER, archive_path("ref_name")))
+
+        files = with_directory(self.folder_files())
+        files = flagged(files, OBJECT, is_dropped=dropped("repo_objects", OBJECT), is_needed=in_use)
         files = flagged(files, SNAPSHOT, is_purged=dropped("repo_entries", SNAPSHOT))
         is_unfinished = F.col("object_path").rlike(rf"/{UNFINISHED_NAME}\z")
-        unneeded = files.where(F.col("is_dropped") | F.col("is_purged") | is_unfinished)
-        return super().reclaimable().union(unneeded.select(F.concat_ws("/", "folder", "relative_path")))
+        return files.where((F.col("is_dropped") | F.col("is_purged") | is_unfinished) & ~F.col("is_needed"))
 
     def _copy(
         self, moves: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None
@@ -141,11 +157,11 @@ class FolderRepository(Repository):
         root, storage = self.archive_root, self.storage
 
         def copy(source: str, path: str) -> tuple:
-            return write_file(storage, root, path, lambda: storage.chunks(beneath(root, source)))
+            return write_file(storage, root, path, lambda: archive_chunks(storage, root, source))
 
-        sized = lookup(moves, self.store.read("repo_objects"), OBJECT).withColumn("source", object_file())
-        files = pin(sized.withColumn("object_path", F.col("new_path")).withColumn("path", object_file()))
-        dealt = in_transfer_tasks(files, "gz_size", "path")
+        sized = lookup(moves, self.index(), OBJECT).withColumn("source", object_file("stored_path"))
+        files = sized.withColumn("object_path", F.col("new_path")).withColumn("path", object_file())
+        dealt = in_transfer_tasks(pin(files.drop("stored_path")), "gz_size", "path")
         receipts = pin(map_rows(dealt, copy, ["source", "path"], WRITTEN, storage.threads_for(root)))
         self.register(receipts.where(F.col("error").isNull()), snapshots, now, replacing)
         return receipts

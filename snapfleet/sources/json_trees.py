@@ -5,17 +5,20 @@ Since gzip members can be concatenated, one task then only streams the pieces in
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import chain, islice
+from tempfile import SpooledTemporaryFile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfleet.functions.compression import gunzip_chunks, gzip_bytes
+from snapfleet.functions.compression import CHUNK_BYTES, gunzip_chunks, gzip_bytes
 from snapfleet.plans.tasks import fold_runs, parallelism
 from snapfleet.sources.storage import Storage
 from snapfleet.uris import beneath
 
 LINES_PER_PIECE = 50_000
+_TASK_LINES = 1_000_000
 
 
 def line(path: list[Column | str], text: Column | str, inside: str, opens: str = "") -> Column:
@@ -36,22 +39,30 @@ def line(path: list[Column | str], text: Column | str, inside: str, opens: str =
 
 
 def write_documents(
-    lines: DataFrame, keys: list[str], root: str, file_names: list[str], storage: Storage
+    lines: DataFrame, n_lines: int, keys: list[str], root: str, file_names: list[str], storage: Storage
 ) -> DataFrame:
     """Write the lines of each key to `<root>/<key>/.../<file name>`, once per name and in order.
 
-    Returns the keys with the `gz_size` written. Each line is indented by its depth.
+    Returns the keys with the `gz_size` written. Each line is indented by its depth. `n_lines`,
+    a rough count, sets the number of tasks.
     """
-    n_tasks = parallelism(lines.sparkSession)
+    n_tasks = max(n_lines // _TASK_LINES, parallelism(lines.sparkSession))
     ordered = lines.repartitionByRange(n_tasks, *keys, "path").sortWithinPartitions(*keys, "path")
     piece_schema = "path string, depth int, unclosed string, is_open boolean, piece binary"
     pieces = fold_runs(ordered, _compress, keys, ["path", "depth", "unclosed", "text"], piece_schema)
 
     def write(key: tuple, run: Iterator[tuple]) -> Iterator[tuple]:
-        first, *copies = (beneath(root, "/".join(map(str, [*key, name]))) for name in file_names)
-        gz_size = storage.write(first, _joined(run))
-        for copy in copies:
-            storage.write(copy, storage.chunks(first))
+        # The pieces pass only once, but a dropped upload has to start over.
+        with SpooledTemporaryFile(16 * CHUNK_BYTES) as document:
+            for chunk in _joined(run):
+                document.write(chunk)
+
+            def upload(uri: str) -> int:
+                document.seek(0)
+                return storage.write(uri, iter(partial(document.read, CHUNK_BYTES), b""))
+
+            for name in file_names:
+                gz_size = storage.retrying(partial(upload, beneath(root, "/".join(map(str, [*key, name])))))
         yield (gz_size,)
 
     gathered = pieces.repartition(n_tasks, *keys).sortWithinPartitions(*keys, "path")

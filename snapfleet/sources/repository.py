@@ -4,6 +4,7 @@ A repository holds the same tables that a `Fleet` reads, so whatever a job write
 audited, verified and restored by every other part of the library.
 """
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -15,16 +16,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from snapfleet.functions.compression import gzip_with_facts
 from snapfleet.functions.paths import directory_of
 from snapfleet.functions.status import FAILURE_SCHEMA
-from snapfleet.functions.text import byte_length
 from snapfleet.functions.times import time_literal
 from snapfleet.keys import OBJECT, SERVER, SNAPSHOT
-from snapfleet.plans.joins import among, lookup, never_broadcast, not_among
-from snapfleet.plans.payloads import narrowed
+from snapfleet.plans.joins import among, lookup, never_broadcast, not_among, union
 from snapfleet.plans.scratch import qualified
-from snapfleet.plans.tasks import concurrently, local_rows, map_rows
+from snapfleet.plans.tasks import concurrently, fold_runs, local_rows, map_rows, transfer_tasks
 from snapfleet.sources.fleet import SCHEMAS, Fleet, table_location
+from snapfleet.sources.listing import list_files
+from snapfleet.sources.packs import PACKS, RECEIPT, Archive, write_packs
+from snapfleet.sources.payloads import (
+    ADDRESS,
+    PLACE,
+    PayloadReader,
+    addressed,
+    in_read_order,
+    own_address,
+    scan_tasks,
+    with_contents,
+)
 from snapfleet.sources.storage import Storage
 from snapfleet.sources.tables import TableSet
 from snapfleet.sources.transfers import DESTINATION, EXTRACTED, extract_archive
@@ -52,16 +64,23 @@ class Repository:
     """A repository that packs its gzip archives into Parquet files.
 
     Most files of a column store are tiny, and packing spares the file system a request and a
-    block for each. Deleting rewrites the packs concerned; see `reclaimable` for the old ones.
+    block for each. An index says where each object lies. Deleting changes only that index; see
+    `reclaimable` for the packs that it sets free.
     """
 
     schemas: ClassVar[dict[str, str]] = {
         **{name: SCHEMAS[name] for name in REPOSITORY_TABLES},
         **{spare: SCHEMAS[name] for name, spare in _SPARE.items()},
+        "repo_objects": f"""
+            server_id bigint, object_path string, modified_at timestamp_ntz, gz_size bigint, error string,
+            address {ADDRESS}""",
         "failures": FAILURE_SCHEMA,
         "quarantined_manifests": "server_id bigint, snapshot_name string, state string, reason string",
         "purge_plan": """
             server_id bigint, snapshot_name string, reason string, n_objects bigint, n_bytes bigint""",
+        "purged_objects": "server_id bigint, object_path string, snapshot_name string, n_bytes bigint",
+        "mirrored_objects": "server_id bigint, object_path string, sync_pass int",
+        "synthetic_files": f"{SCHEMAS['manifest_files']}, copied_from string, archive_path string",
     }
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -72,19 +91,38 @@ class Repository:
     def clone(spark: SparkSession, folder: str, root: str) -> "Repository":
         """A writable copy of the repository tables in a fleet's folder, made on first use.
 
-        The copy never writes to the source, but shares its files until it changes them. So the
-        source's repository tables must stay as they are for as long as the copy is used.
+        The copy never writes to the source, but shares its files. So the source's repository
+        tables must stay as they are while the copy is used; `jobs.mirror` makes one that stands alone.
         """
         repository = Repository(spark, root)
         if not repository.store.version:
             parts = {name: [table_location(qualified(spark, folder), name)] for name in REPOSITORY_TABLES}
             spares = {spare: parts[name] for name, spare in _SPARE.items()}
-            repository.store.commit(replace=parts | spares)
+            n_shared = scan_tasks(repository.store.read("repo_objects", parts["repo_objects"]))
+            repository.store.commit(replace=parts | spares, notes={"shared_tasks": n_shared})
         return repository
 
     def table(self, name: str) -> DataFrame:
-        """One of the repository's tables as last committed."""
-        return self.store.read(name)
+        """One of the repository's tables as last committed.
+
+        Objects also have a `gz_size` and a `digest`, by which they are measured and verified
+        without passing on their `payload`. To read only some of them, use `objects_among`.
+        """
+        return self.with_contents(self.index()) if name == "repo_objects" else self.store.read(name)
+
+    def objects_among(self, wanted: DataFrame, keys: list[str]) -> DataFrame:
+        """As in `Fleet`."""
+        return self.with_contents(among(with_directory(self.index()), wanted, keys))
+
+    def with_contents(self, objects: DataFrame) -> DataFrame:
+        """Rows of the `index` with their `content_columns`."""
+        return with_contents(objects, self._read_tasks())
+
+    def index(self) -> DataFrame:
+        """The objects without their contents."""
+        file = F.col("address.file")
+        in_full = F.when(file.startswith(f"{PACKS}/"), F.concat(F.lit(f"{self.store.root}/"), file)).otherwise(file)
+        return self._read("repo_objects").withColumn("address", F.col("address").withField("file", in_full))
 
     def behind(self, fleet: Fleet) -> Fleet:
         """The fleet's servers with this repository in place of the fleet's own."""
@@ -92,11 +130,11 @@ class Repository:
         def load(name: str) -> DataFrame:
             return self.table(name) if name in REPOSITORY_TABLES else getattr(fleet, name)
 
-        return Fleet(self.spark, load, fleet.now)
+        return Fleet(self.spark, load, fleet.now, self.objects_among)
 
     def as_fleet(self, now: datetime | None = None) -> Fleet:
         """This repository alone, for the queries that need no servers."""
-        return Fleet(self.spark, self.table, now)
+        return Fleet(self.spark, self.table, now, self.objects_among)
 
     def without_doomed(self, fleet: Fleet) -> Fleet:
         """The fleet less the snapshots that a stopped or failed purge has yet to delete."""
@@ -110,7 +148,7 @@ class Repository:
 
     def objects_in(self, snapshots: DataFrame) -> DataFrame:
         """The keys of the objects in the snapshots' directories."""
-        return among(with_directory(self.store.read("repo_objects")), snapshots, SNAPSHOT).select(*OBJECT)
+        return among(with_directory(self.index()), snapshots, SNAPSHOT).select(*OBJECT)
 
     def add_archives(
         self, archives: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None = None
@@ -120,9 +158,21 @@ class Repository:
         The objects in `replacing` are dropped by the same commit. Returns a receipt per archive:
         its `gz_size` as written, or the `error` that lost it.
         """
-        packs = archives.select(*OBJECT, "payload", byte_length("payload").alias("gz_size"))
-        written = self._commit_objects(packs, snapshots, now, replacing)
-        return written.select(*OBJECT, "gz_size", F.lit(None).cast("string").alias("error"))
+        return self._commit_objects(self._written(archives, ["payload"], _as_it_is), snapshots, now, replacing)
+
+    def add_files(
+        self, files: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None = None
+    ) -> DataFrame:
+        """`add_archives` for contents that are given `in_read_order` by `address`, or as a `ddl` text.
+
+        One task reads, hashes, compresses and writes each. Receipts have `raw_size` and `sha1` too.
+        """
+        reader = PayloadReader()
+
+        def compressed(ddl: str | None, *place: object) -> tuple:
+            return gzip_with_facts(reader.read(*place) if ddl is None else ddl.encode())
+
+        return self._commit_objects(self._written(files, ["ddl", *PLACE], compressed), snapshots, now, replacing)
 
     def copy_archives(
         self, moves: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None = None
@@ -134,7 +184,7 @@ class Repository:
 
     def extract(self, files: DataFrame, storage: Storage, threads: int = 1) -> DataFrame:
         """`extract_packed` from this repository's objects."""
-        return extract_packed(self.table("repo_objects"), files, storage, threads)
+        return extract_packed(self.index(), files, storage, threads, self._read_tasks())
 
     def add_manifests(self, manifests: Manifests, failures: DataFrame) -> None:
         """Write the spare copy of new manifests, then the main one, then commit.
@@ -170,30 +220,77 @@ class Repository:
     def drop_rows(self, name: str, doomed: DataFrame, keys: list[str]) -> list[Exception]:
         """Delete objects or entries that match `doomed` on `keys`, and return what went wrong.
 
-        `snapshot_name` may be a key and means the directory. A part that cannot be rewritten
-        stays as it is and does not keep the other parts from being cleared.
+        `snapshot_name` may be a key and means the directory. No archive is read or written. A part
+        of the table that cannot be rewritten stays, and does not keep the others from being cleared.
         """
         parts, errors = self._stage_without(name, doomed, keys)
         self.store.commit(replace={name: parts})
         return errors
 
     def reclaimable(self) -> DataFrame:
-        """The `path` of everything in the repository's folder that it no longer needs.
+        """The `path` and `n_bytes` of every file of the repository that nothing in it needs any more.
 
         The library removes nothing that an earlier run wrote. Hand this list to the storage's
         own clean-up, while no job is running, to get the space back.
         """
-        parts = [(part,) for name in self.schemas for part in self.store.unused_parts(name)]
-        return local_rows(self.spark, parts, "path string")
+        folders = [(part,) for name in self.schemas for part in self._unused_parts(name)]
+        old_parts = list_files(local_rows(self.spark, folders, "folder string"), Storage(), fan_out=0)
+        files = union(old_parts, self._unneeded_archives())
+        return files.select(F.concat_ws("/", "folder", "relative_path").alias("path"), "n_bytes")
+
+    def _unneeded_archives(self) -> DataFrame:
+        """The packs without an object, except those of a purged snapshot that a kept one refers to."""
+        root = local_rows(self.spark, [(f"{self.store.root}/{PACKS}",)], "folder string")
+        steps = F.split("relative_path", "/")
+        names = {
+            "server_id": steps[0].try_cast("bigint"),
+            "snapshot_name": F.get(steps, 1),
+            "file": F.concat_ws("/", "folder", "relative_path"),
+        }
+        packs = list_files(root, Storage()).withColumns(names)
+        holders = self.table("manifest_files").select(*SERVER, "ref_name").distinct().toDF(*SNAPSHOT)
+        missed = not_among(holders, with_directory(self.table("repo_entries")), SNAPSHOT)
+        return not_among(not_among(packs, self.index().select("address.file").distinct(), ["file"]), missed, SNAPSHOT)
+
+    def _unused_parts(self, name: str) -> list[str]:
+        folder = f"{self.store.root}/{name}"
+        return sorted({f"{folder}/{child}" for child, _ in Storage().children(folder)} - {*self.store.parts(name)})
+
+    def _read(self, name: str, parts: list[str] | None = None) -> DataFrame:
+        """Stored rows, fit to be stored elsewhere: an object shared with a fleet's folder lies in its own row."""
+        parts = self.store.parts(name) if parts is None else parts
+        rows = self.store.read(name, parts)
+        if parts and "address" in rows.columns:
+            rows = rows.withColumn("address", F.coalesce("address", own_address()))
+        return rows.where(F.col("error").isNull()).drop("error") if name == "repo_objects" else rows
+
+    def _read_tasks(self) -> int:
+        """How many tasks the bytes of all objects need."""
+        own = [part for part in self.store.parts("repo_objects") if part.startswith(f"{self.store.root}/")]
+        n_own = transfer_tasks(self.store.read("repo_objects", own), "gz_size", least=1) if own else 0
+        return n_own + self.store.note("shared_tasks", 0)
+
+    def _writer(self) -> Callable[[Iterable[Archive]], Iterator[tuple]]:
+        """What a task calls to store its archives and get their receipts."""
+        return partial(write_packs, self.store.root)
+
+    def _written(self, rows: DataFrame, inputs: list[str], archive: Callable[..., tuple]) -> DataFrame:
+        """The receipts for storing what `archive` makes of each row's `inputs`."""
+        write = self._writer()
+
+        def store(_: tuple, values: Iterator[tuple]) -> Iterator[tuple]:
+            return write(Archive(server_id, path, *archive(*rest)) for server_id, path, *rest in values)
+
+        return fold_runs(rows, store, [], [*OBJECT, *inputs], RECEIPT)
 
     def _copy(
         self, moves: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None
     ) -> DataFrame:
-        originals = narrowed(self.table("repo_objects"), moves, OBJECT).select(*OBJECT, "payload")
-        copies = lookup(moves, never_broadcast(originals), OBJECT)
-        return self.add_archives(
-            copies.withColumn("object_path", F.col("new_path")), snapshots, now, replacing
-        )
+        reader, originals = PayloadReader(), never_broadcast(self.index().select(*OBJECT, "address"))
+        copies = lookup(moves, originals, OBJECT).withColumn("object_path", F.col("new_path"))
+        dealt = in_read_order(copies, self._read_tasks())
+        receipts = self._written(dealt, PLACE, lambda *place: _as_it_is(reader.read(*place)))
+        return self._commit_objects(receipts, snapshots, now, replacing)
 
     def _commit_objects(
         self, objects: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None
@@ -236,42 +333,50 @@ class Repository:
     def _stage_without(
         self, name: str, doomed: DataFrame, keys: list[str]
     ) -> tuple[list[str], list[Exception]]:
-        """The parts of a table once the files with doomed rows have been rewritten."""
+        """The parts of a table once those with doomed rows have been rewritten."""
         parts, errors = self.store.parts(name), []
-        if not parts:
-            return parts, errors
-        located = self.store.read(name).withColumn("source_file", F.col("_metadata.file_path"))
-        split = self.store.split_parts(name, among(with_directory(located), doomed, keys))
-
-        def rewrite(part: str) -> list[str]:
-            touched, untouched = split[part]
+        own = {part: part.rpartition("/")[2] for part in parts if part.startswith(f"{self.store.root}/")}
+        untouched = set()
+        if len(own) > 1:
+            located = self.store.read(name).withColumn("part", F.expr("split_part(_metadata.file_path, '/', -2)"))
+            hits = among(with_directory(located), doomed, keys)
+            # One name per commit at most.
+            touched = {part for (part,) in hits.select("part").distinct().collect()}
+            untouched = {part for part, folder in own.items() if folder not in touched}
+
+        def rewrite(part: str) -> str:
             try:
-                rows = self.store.read(name, touched)
-                rest = not_among(with_directory(rows), doomed, keys).select(*rows.columns)
-                return [*untouched, self.store.stage(name, rest)]
+                rows = self._read(name, [part])
+                return self.store.stage(name, not_among(with_directory(rows), doomed, keys).select(*rows.columns))
             except JOB_ERRORS as error:
                 errors.append(error)
-                return [part]
+                return part
 
-        rewritten = concurrently(self.spark, *(partial(rewrite, part) for part in split))
-        unchanged = [part for part in parts if part not in split]
-        return unchanged + [part for group in rewritten for part in group], errors
+        rewrites = (partial(rewrite, part) for part in parts if part not in untouched)
+        return [*sorted(untouched), *concurrently(self.spark, *rewrites)], errors
 
 
-def extract_packed(objects: DataFrame, files: DataFrame, storage: Storage, threads: int = 1) -> DataFrame:
+def extract_packed(
+    objects: DataFrame, files: DataFrame, storage: Storage, threads: int = 1, n_tasks: int | None = None
+) -> DataFrame:
     """Gunzip each file's object to its `path` under its `root`, if it has the file's `sha1`.
 
-    Only the archives that are needed cross the network, once and still compressed.
+    Only addresses are joined. The task that reads an archive also writes its file.
     """
+    reader = PayloadReader()
+
+    def load(inputs: tuple) -> tuple:
+        file, row, *destination = inputs
+        return file is not None, reader.read(file, row), *destination
 
-    def fetch(is_present: bool | None, payload: bytes | None, *destination: str) -> tuple:
+    def fetch(is_present: bool, payload: bytes | None, *destination: str) -> tuple:
         if not is_present:
             return "missing", None, None
         return extract_archive(storage, lambda: [payload], *destination)
 
-    archives = narrowed(objects, files, OBJECT).select(*OBJECT, "payload", F.lit(True).alias("is_present"))
-    wanted = files.join(never_broadcast(archives), OBJECT, "left")
-    return map_rows(wanted, fetch, ["is_present", "payload", *DESTINATION], EXTRACTED, threads)
+    wanted = files.join(never_broadcast(addressed(objects).select(*OBJECT, "address")), OBJECT, "left")
+    dealt = in_read_order(wanted, scan_tasks(objects) if n_tasks is None else n_tasks)
+    return map_rows(dealt, fetch, [*PLACE, *DESTINATION], EXTRACTED, threads, load).drop("address")
 
 
 def with_directory(rows: DataFrame) -> DataFrame:
@@ -281,3 +386,7 @@ def with_directory(rows: DataFrame) -> DataFrame:
     if "entry_name" in rows.columns:
         return rows.withColumn("snapshot_name", F.when(F.col("is_dir"), F.col("entry_name")))
     return rows
+
+
+def _as_it_is(payload: bytes | None) -> tuple:
+    return None, None, payload

@@ -10,7 +10,7 @@ from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from typing import TypeVar
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
 from snapfleet.functions.compression import CHUNK_BYTES
 from snapfleet.uris import split_uri
@@ -92,6 +92,11 @@ class Storage:
             while chunk := stream.read(CHUNK_BYTES):
                 yield chunk
 
+    def open(self, uri: str) -> NativeFile:
+        """A file for reading at any position."""
+        filesystem, path = self._locate(uri)
+        return filesystem.open_input_file(path)
+
     def read(self, uri: str) -> bytes:
         """A whole file."""
         return self.retrying(lambda: b"".join(self.chunks(uri)))
@@ -116,6 +121,19 @@ class Storage:
             raise
         return filesystem.get_file_info(path).size
 
+    @contextmanager
+    def provisional(self, uri: str, content: bytes) -> Iterator[None]:
+        """Write a new file, and take it back if the enclosed block raises."""
+        if self.exists(uri):
+            raise FileExistsError(errno.EEXIST, "only a new file can be provisional", uri)
+        self.retrying(lambda: self.write(uri, [content]))
+        try:
+            yield
+        except BaseException:
+            filesystem, path = self._locate(uri)
+            filesystem.delete_file(path)
+            raise
+
     def move(self, source: str, destination: str) -> None:
         """Rename a file within one file system."""
         filesystem, path = self._locate(destination)

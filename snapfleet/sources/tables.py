@@ -7,48 +7,42 @@ newest record; a job that stops before writing one has changed nothing.
 
 import json
 import logging
-import posixpath
 import uuid
-from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
-from pathlib import PurePosixPath
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snapfleet.plans.scratch import qualified, write_parquet
 from snapfleet.plans.tasks import concurrently, local_rows
 from snapfleet.sources.storage import Storage
-from snapfleet.uris import uri_path
+from snapfleet.uris import resolved
 
 _log = logging.getLogger(__name__)
 
 
 class ConcurrentCommit(RuntimeError):
-    """Another job committed after this one had read the tables."""
+    """Another job committed after this one had read the tables, or at the same moment."""
 
 
 class TableSet:
     """Named tables under `root`, as of the newest commit when it was opened or that it made.
 
-    Nothing is ever overwritten or removed. One job writes at a time; a second one is noticed,
-    though not locked out.
+    Records name folders relative to `root`, so the whole can be copied or moved.
     """
 
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str]) -> None:
-        self.spark = spark
-        self.root = qualified(spark, root)
-        self.schemas = schemas
-        self._storage = Storage()
-        records = (name for name, _ in self._storage.children(f"{self.root}/commits"))
-        self.version = max((int(name[:-5]) for name in records if name.endswith(".json")), default=0)
+        self.spark, self.root, self.schemas = spark, qualified(spark, root), schemas
+        self._storage, self._is_deferred = Storage(), False
+        self.version, _, name = max(self._records(), default=(0, 0, None))
         self._state = {"parts": {}, "notes": {}}
-        if self.version:
-            self._state = json.loads(self._storage.read(self._record(self.version)))
+        if name:
+            self._state = json.loads(self._storage.read(f"{self.root}/commits/{name}"))
 
     def parts(self, name: str) -> list[str]:
-        """The Parquet folders and files that make up a table."""
-        return list(self._state["parts"].get(name, []))
+        """The Parquet folders that make up a table."""
+        return [resolved(self.root, part) for part in self._state["parts"].get(name, [])]
 
     def note(self, key: str, default: object = None) -> object:
         """A small value that was committed with the tables, such as a job's progress."""
@@ -56,11 +50,8 @@ class TableSet:
 
     def read(self, name: str, parts: list[str] | None = None) -> DataFrame:
         """A table, or some staged or committed parts of it; empty if there are none."""
-        schema = self.schemas[name]
-        parts = self.parts(name) if parts is None else parts
-        if parts:
-            return self.spark.read.schema(schema).parquet(*parts)
-        return local_rows(self.spark, [], schema)
+        schema, parts = self.schemas[name], self.parts(name) if parts is None else parts
+        return self.spark.read.schema(schema).parquet(*parts) if parts else local_rows(self.spark, [], schema)
 
     def stage(self, name: str, rows: DataFrame) -> str:
         """Write rows as a part that no reader sees until it is committed."""
@@ -79,59 +70,36 @@ class TableSet:
         replace: dict[str, list[str]] | None = None,
         notes: dict[str, object] | None = None,
     ) -> None:
-        """In one step, `replace` the part lists of some tables, `append` parts and set `notes`."""
+        """In one step, `replace` the part lists of some tables, `append` parts and set `notes`.
+
+        A writer looks for rivals after writing its record and withdraws it if there are any, so
+        of two racing commits at most one succeeds, on any store that lists what it has written.
+        """
         parts = {**self._state["parts"], **(replace or {})}
         for name, part in (append or {}).items():
             parts[name] = [*parts.get(name, []), part]
+        parts = {name: [part.removeprefix(f"{self.root}/") for part in each] for name, each in parts.items()}
         state = {"parts": parts, "notes": {**self._state["notes"], **(notes or {})}}
-        record = self._record(self.version + 1)
-        if self._storage.exists(record):
-            raise ConcurrentCommit(f"{self.root} has changed since version {self.version}")
-        content = json.dumps(state, indent=1).encode()
-        self._storage.retrying(lambda: self._storage.write(record, [content]))
-        self._state, self.version = state, self.version + 1
-        changed = sorted({*(append or ()), *(replace or ())})
-        _log.info("committed version %d of %s: tables %s, notes %s", self.version, self.root, changed, notes)
-
-    def split_parts(self, name: str, hits: DataFrame) -> dict[str, tuple[list[str], list[str]]]:
-        """For each part with a file among `hits.source_file`: those files, and its other files.
-
-        This lets a deletion rewrite only the Parquet files that it touches. What is collected is
-        one name per file, a list that Spark holds for any scan of the table anyway.
-        """
-        parts = {PurePosixPath(uri_path(part)): part for part in self.parts(name)}
-        touched = defaultdict(set)
-        for (uri,) in hits.select("source_file").distinct().collect():
-            file = PurePosixPath(uri_path(unquote(uri)))
-            owner = next(path for path in (file, *file.parents) if path in parts)
-            touched[parts[owner]].add(str(file.relative_to(owner)))
-        return {part: self._split(part, files) for part, files in touched.items()}
-
-    def unused_parts(self, name: str) -> list[str]:
-        """Folders and files written for a table that it no longer, or never, included.
-
-        They are safe to remove while no job is running.
-        """
-        used = set(self.parts(name))
-        partly_used = {posixpath.dirname(part) for part in used}
-
-        def unused_in(folder: str) -> list[str]:
-            unused = []
-            for child, _ in self._storage.children(folder):
-                path = f"{folder}/{child}"
-                if path in partly_used:
-                    unused += unused_in(path)
-                elif path not in used and child[0] not in "._":
-                    unused.append(path)
-            return unused
-
-        return sorted(unused_in(f"{self.root}/{name}"))
-
-    def _split(self, part: str, touched: set[str]) -> tuple[list[str], list[str]]:
-        if touched == {"."} or any("/" in file for file in touched):
-            return [part], []
-        others = {file for file, _ in self._storage.children(part) if file[0] not in "._"} - touched
-        return [f"{part}/{file}" for file in sorted(touched)], [f"{part}/{file}" for file in sorted(others)]
-
-    def _record(self, version: int) -> str:
-        return f"{self.root}/commits/{version:012d}.json"
+        if not self._is_deferred:
+            own = f"{self.version + 1:012d}-{uuid.uuid4().hex}.json"
+            with self._storage.provisional(f"{self.root}/commits/{own}", json.dumps(state, indent=1).encode()):
+                if any(version > self.version and name != own for version, _, name in self._records()):
+                    raise ConcurrentCommit(f"{self.root} has changed since version {self.version}")
+            self.version += 1
+            _log.info("committed version %d of %s with notes %s", self.version, self.root, state["notes"])
+        self._state = state
+
+    @contextmanager
+    def one_commit(self) -> Iterator[None]:
+        """Make the commits of a block take effect together at its end, or not at all."""
+        before, self._is_deferred = self._state, True
+        try:
+            yield
+        finally:
+            after, self._state, self._is_deferred = self._state, before, False
+        self.commit(replace=after["parts"], notes=after["notes"])
+
+    def _records(self) -> list[tuple[int, int, str]]:
+        """Version, seniority and name. If a loser died before withdrawing, the older record counts."""
+        found = self._storage.children(f"{self.root}/commits")
+        return [(int(name[:12]), -info.mtime_ns, name) for name, info in found if name.endswith(".json")]

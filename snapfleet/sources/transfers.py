@@ -41,12 +41,10 @@ def hash_file(storage: Storage, root: str, path: str) -> tuple[int | None, str |
     return digest.n_bytes, digest.sha1
 
 
-def hash_archive(storage: Storage, root: str, path: str) -> tuple[int | None, str | None]:
-    """The size and SHA-1 of an archive's content, or nulls if it is unreadable or not intact."""
-    try:
-        return storage.retrying(lambda: digest_archive(storage.chunks(beneath(root, path))))
-    except OSError:
-        return None, None
+def archive_chunks(storage: Storage, root: str, path: str) -> Iterator[bytes]:
+    """An object's bytes. Old folders keep some definitions as plain text, which is gzipped on the way."""
+    chunks = storage.chunks(beneath(root, path))
+    return gzip_chunks(chunks) if path.endswith(".sql") else chunks
 
 
 def write_file(storage: Storage, root: str, path: str, content: Callable[[], Iterable[bytes]]) -> tuple:

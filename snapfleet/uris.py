@@ -23,6 +23,11 @@ def absolute(uri: str) -> str:
     return uri.rstrip("/") if has_scheme(uri) else os.path.abspath(uri)
 
 
+def resolved(root: str, path: str) -> str:
+    """A path that may be relative to `root`, in full."""
+    return path if has_scheme(path) or path.startswith("/") else f"{root}/{path}"
+
+
 def uri_path(uri: str) -> str:
     """The normalised path in a URI."""
     return posixpath.normpath(split_uri(uri)[2])

@@ -1,6 +1,7 @@
 """Comparing results."""
 
 import math
+import re
 from collections import Counter
 from contextlib import contextmanager
 from functools import cache
@@ -58,6 +59,12 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         assert all(math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-6) for a, b in pairs), (left, right)
 
 
+def columns_into(plan: str, operators: str) -> set[str]:
+    """The names of the columns that enter some operators of a formatted plan."""
+    inputs = re.findall(rf"\(\d+\) (?:{operators})\nInput \[\d+\]: (.*)", plan)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def files_under(folder) -> dict[str, bytes]:
     """The content of every file in a folder, by relative path."""
     return {

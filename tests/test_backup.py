@@ -1,15 +1,19 @@
 """What the backup jobs write, and how they stop and restart."""
 
 import gzip
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from snapfleet import Fleet, Repository, queries
+from snapfleet import Fleet, Repository, Storage, queries
 from snapfleet.jobs.backup import take_backups, uniform_requests
 from snapfleet.jobs.synthetic import synthesize_fulls
 from snapfleet.operators import verification
+from snapfleet.sources import packs
+from snapfleet.sources.payloads import PayloadReader
 from snapfleet.sources.tables import ConcurrentCommit, TableSet
 from tests.fleets import NOW, gz, merged, server_with, write_fleet
 from tests.helpers import files_under, stop_at, tuples_of
@@ -78,7 +82,8 @@ def test_a_chain_reuses_files_and_can_be_folded_into_a_full(spark, tmp_path, rep
     later = repository.as_fleet(NOW + timedelta(days=3))
     with stop_at(Repository, "add_manifests"):
         synthesize_fulls(later, repository)
-    synthesize_fulls(later, repository)
+    first = tuples_of(synthesize_fulls(later, repository))
+    assert tuples_of(synthesize_fulls(later, repository)) == first and len(first) == len(FILES)
     stored, history = contents(repository), repository.as_fleet()
     assert {path: stored[1, f"20250404_000000F/shop/t/{path}.gz"] for path in FILES} == changed
     assert tuples_of(verification.last_restorable_copy(history), "n_restorable", "restorable_name") == [
@@ -175,3 +180,51 @@ def test_a_second_writer_is_noticed(spark, repository):
     repository.store.commit(notes={"writer": 1})
     with pytest.raises(ConcurrentCommit):
         second.store.commit(notes={"writer": 2})
+
+
+def test_of_two_commits_at_the_same_moment_at_most_one_succeeds(spark, tmp_path, monkeypatch):
+    writers, both, write = [TableSet(spark, str(tmp_path), {}) for _ in range(2)], threading.Barrier(2), Storage.write
+    with monkeypatch.context() as patched, ThreadPoolExecutor(2) as pool:
+        patched.setattr(Storage, "write", lambda *arguments: (both.wait(30), write(*arguments))[1])
+        commits = [pool.submit(each.commit, notes={"writer": number}) for number, each in enumerate(writers)]
+    winners = [number for number, each in enumerate(commits) if not isinstance(each.exception(), ConcurrentCommit)]
+    later = TableSet(spark, str(tmp_path), {})
+    assert [later.note("writer")] == (winners or [None])
+    later.commit(notes={"writer": 3})
+
+
+def test_commits_that_belong_together_take_effect_together(spark, tmp_path):
+    tables = TableSet(spark, str(tmp_path), {})
+    with pytest.raises(TimeoutError), tables.one_commit():
+        tables.commit(notes={"lost": True})
+        raise TimeoutError
+    with tables.one_commit():
+        tables.commit(notes={"a": 1})
+        assert TableSet(spark, str(tmp_path), {}).version == 0
+        tables.commit(notes={"b": 2})
+    assert list(map(TableSet(spark, str(tmp_path), {}).note, ("lost", "a", "b"))) == [None, 1, 2]
+
+
+def test_a_full_reads_each_file_once_and_a_partition_backup_only_its_own(spark, tmp_path, repository, monkeypatch):
+    read, log = PayloadReader.read, str(tmp_path / "reads")
+
+    def logged(reader, file, row):
+        with open(log, "a") as lines:
+            print(row, file=lines)
+        return read(reader, file, row)
+
+    monkeypatch.setattr(PayloadReader, "read", logged)
+    fleet = fleet_of(spark, tmp_path, server_with(1, {"t": FILES}, partition_arg="_p2"))
+    back_up(fleet, repository)
+    back_up(fleet, repository, "part")
+    assert sorted((tmp_path / "reads").read_text().split()) == ["0", "1", "2", "2"]
+
+
+def test_a_task_holds_only_so_much_before_it_writes_a_pack(tmp_path, monkeypatch):
+    monkeypatch.setattr(packs, "BUFFER_BYTES", 20_000)
+    archives = [packs.Archive(n % 3, f"{'ab'[n % 2]}/{n}.gz", None, None, bytes([n]) * 1000) for n in range(200)]
+    receipts, reader = list(packs.write_packs(str(tmp_path), archives)), PayloadReader()
+    found = {path: reader.read(f"{tmp_path}/{file}", row) for _, path, *_, (file, _, row) in receipts}
+    assert found == {each.object_path: each.payload for each in archives}
+    assert all(file.startswith(f"packs/{server_id}/{path[0]}/") for server_id, path, *_, (file, _, _) in receipts)
+    assert max(map(len, files_under(tmp_path).values())) < 20_000

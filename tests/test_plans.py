@@ -4,15 +4,20 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from snapfleet import queries
-from snapfleet.plans import graph, joins, payloads, similarity, tasks
+from snapfleet import Repository, queries
+from snapfleet.plans import graph, joins, similarity, tasks
 from snapfleet.plans.intervals import overlapping_pairs
 from snapfleet.plans.scratch import save
 from snapfleet.plans.tasks import local_rows
-from tests.helpers import tuples_of
+from snapfleet.sources import payloads
+from tests.fleets import NOW
+from tests.helpers import columns_into, rows_of, tuples_of
 
 LINKS = "server_id bigint, node string, next_node string"
 SEEDS = "server_id bigint, node string, tag string"
@@ -25,8 +30,7 @@ def plan_of(frame, capsys) -> str:
 
 
 def exchanged_columns(plan: str) -> set[str]:
-    inputs = re.findall(r"\(\d+\) (?:Broadcast)?Exchange\nInput \[\d+\]: (.*)", plan)
-    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+    return columns_into(plan, "Exchange|BroadcastExchange")
 
 
 def best_labels(links: list[tuple], seeds: list[tuple], prefer: str) -> list[tuple]:
@@ -166,41 +170,31 @@ def test_the_pairs_of_one_hot_key_are_spread_over_all_tasks(spark, monkeypatch):
     assert max(per_task) < 0.4 * sum(per_task)
 
 
-def test_a_sieve_keeps_all_wanted_rows_even_when_overfull(spark, monkeypatch):
-    rows, wanted = spark.range(50_000), spark.range(0, 50_000, 10)
-    assert 5000 <= payloads.sieved(rows, wanted, ["id"]).count() <= 5010
-    monkeypatch.setattr(payloads, "MAX_BROADCAST_WORDS", 256)
-    assert wanted.subtract(payloads.sieved(rows, wanted, ["id"])).isEmpty()
+def test_payloads_are_found_by_address_in_any_order(tmp_path):
+    values = [None if n % 11 == 0 else bytes([n % 256]) * n for n in range(5000)]
+    pq.write_table(pa.table({"other": range(5000), "payload": values}), tmp_path / "t", row_group_size=1500)
+    reader, rows = payloads.PayloadReader(), [0, 1, 1, 1023, 1024, 1499, 1500, 4999, 3000, 2999, 5]
+    assert [reader.read(str(tmp_path / "t"), row) for row in rows] == [values[row] for row in rows]
 
 
-@pytest.mark.parametrize("max_words", [1, 1000])
-def test_rows_are_found_again_by_address(spark, tmp_path, monkeypatch, capsys, max_words):
-    monkeypatch.setattr(payloads, "MAX_BROADCAST_WORDS", max_words)
-    table = save(
-        spark.range(0, 900, numPartitions=3).selectExpr("id % 450 AS id", "string(id % 450) AS payload"),
-        str(tmp_path / "t"),
-    )
-    chosen = (
-        payloads.with_address(table)
-        .where("id % 7 = 0")
-        .groupBy("id")
-        .agg(F.min("address").alias("address"))
-    )
-    found = payloads.rows_at(table, chosen.withColumn("odd", F.col("id") % 2), "odd")
-    assert sorted(tuples_of(found)) == [(n, str(n), n % 2) for n in range(0, 450, 7)]
-    assert ("payload" in exchanged_columns(plan_of(found, capsys))) == (max_words == 1)
-
+def test_wanted_rows_are_read_in_place_and_other_packs_are_not_opened(spark, tmp_path, capsys):
+    folder = tmp_path / "packs 100% ü+"
+    rows = spark.range(0, 400, numPartitions=40).selectExpr("id", "string(id) AS object_path")
+    table = save(rows.withColumn("payload", F.col("object_path").cast("binary")), str(folder))
+    wanted, expected = spark.range(5, 25), [(n, b"%d" % n) for n in range(5, 25)]
+    found = payloads.narrowed(table, wanted, ["id"]).select("id", "payload")
+    assert sorted(tuples_of(found)) == expected
+    assert "payload" not in exchanged_columns(plan_of(found, capsys))
+    joined = plan_of(found.hint("shuffle_hash").join(wanted, "id"), capsys)
+    assert "address" in columns_into(joined, "Sort"), "the rows must still be read in order"
 
-def test_files_without_a_wanted_row_are_not_opened_again(spark, tmp_path):
-    folder = tmp_path / "packs 100% ü"
-    table = save(spark.range(0, 400, numPartitions=40).selectExpr("id", "string(id) AS payload"), str(folder))
-    wanted = spark.range(5, 25)
-    found = payloads.narrowed(table, wanted, ["id"])
-    assert payloads.narrowed(table.union(table), wanted, ["id"]).count() == 40
-
-    for path in sorted(folder.glob("part-*"))[3:]:
-        path.write_bytes(b"made-up damage")
-    assert sorted(tuples_of(found)) == [(n, str(n)) for n in range(5, 25)]
+    repository = Repository(spark, str(tmp_path / "repository"))
+    archives = table.withColumns({"server_id": F.col("id"), "snapshot_name": F.col("object_path")}).where("id < 50")
+    repository.add_archives(archives, archives, NOW)
+    for pack in tmp_path.glob("repository/packs/[34]?/*/*"):
+        pack.write_bytes(b"made-up damage")
+    found = repository.as_fleet().objects_among(wanted.toDF("server_id"), ["server_id"])
+    assert sorted(tuples_of(found, "server_id", "payload")) == expected
 
 
 def test_transfers_are_dealt_out_by_bytes(spark, monkeypatch):
@@ -223,3 +217,24 @@ def test_file_contents_stay_out_of_shuffles_and_broadcasts(spark, hostile_folder
     assert "server_id" in exchanged_columns(plan) and "payload" not in exchanged_columns(plan)
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) <= 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["backup_full", "backup_resume", "backup_with_retention", "restore_tables", "synthetic_full", "archive_repair",
+     "archive_write", "archive_extract", "sampled_scrub", "repository_mirror", "stream_continuous_backup"],
+)
+def test_no_step_of_a_job_moves_file_contents(spark, hostile_folder, tmp_path, monkeypatch, capsys, name):
+    session, frame_type = spark.newSession(), type(spark.range(0))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    def explained_writer(rows):
+        rows.explain("formatted")
+        return DataFrameWriter(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(explained_writer))
+    for _ in range(2 if name == "archive_extract" else 1):
+        result = getattr(queries, name)(session, hostile_folder, str(tmp_path))
+    result.explain("formatted")
+    moved = exchanged_columns(capsys.readouterr().out)
+    assert rows_of(result) and "address" in moved and "payload" not in moved
