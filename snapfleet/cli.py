@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from snapfleet import __version__, queries
 from snapfleet.functions.status import exit_status
-from snapfleet.functions.times import utc_second
 from snapfleet.plans.scratch import save
-from snapfleet.session import session_builder
+from snapfleet.session import session_builder, temporary_results
 
 
 def main(arguments: list[str] | None = None) -> int:
@@ -22,11 +21,13 @@ def main(arguments: list[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("snapfleet").setLevel(logging.INFO if options.pop("verbose") else logging.WARNING)
     query, result_folder, n_shown = (options.pop(name) for name in ("query", "save", "show"))
-    result = query(session_builder(f"snapfleet {query.__name__}").getOrCreate(), **options)
-    if result_folder:
-        result = save(result, result_folder)
-    result.show(n_shown, truncate=False)
-    return result.agg(exit_status(F.col("exit_status"))).first()[0] if query is queries.job_dispatch else 0
+    spark = session_builder(f"snapfleet {query.__name__}").getOrCreate()
+    with temporary_results(spark):
+        result = query(spark, **options)
+        if result_folder:
+            result = save(result, result_folder)
+        result.show(n_shown, truncate=False)
+        return result.agg(exit_status(F.col("exit_status"))).first()[0] if query is queries.job_dispatch else 0
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -36,11 +37,10 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    now = utc_second()
     optional = {
         "output": {"help": "the job's folder; give the same one again to restart the job"},
-        "now": {"type": datetime.fromisoformat, "default": now, "help": "the time in UTC (default: now)"},
-        "learn_before": {"type": date.fromisoformat, "required": True, "help": "the first day to predict"},
+        "now": {"type": datetime.fromisoformat, "help": "the time in UTC (default: now)"},
+        "learn_before": {"type": date.fromisoformat, "help": "the first day to predict (default: ten days ago)"},
         "dry_run": {"action": "store_true", "help": "only show what would be deleted"},
     }
     parser = argparse.ArgumentParser(prog="snapfleet")

@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 _TIME_TEXT = r"\A(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})_([0-9]{2})([0-9]{2})([0-9]{2})\z"
 
+_fixed_present: datetime | None = None
+
+
+def fix_clock(moment: datetime | None) -> None:
+    """Take `moment` for the present in this process, as when replaying an old day; None undoes that."""
+    global _fixed_present
+    _fixed_present = moment
+
 
 def utc_second(moment: datetime | None = None) -> datetime:
     """A time, by default the present, in whole zone-less seconds."""
-    moment = moment or datetime.now(UTC)
+    moment = moment or _fixed_present or datetime.now(UTC)
     return (moment.astimezone(UTC) if moment.tzinfo else moment).replace(tzinfo=None, microsecond=0)
 
 

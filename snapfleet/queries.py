@@ -3,22 +3,27 @@
 None of these changes that folder. Those that write do so in `output`, by default a new folder
 in the shared checkpoint directory; a job that changes repositories works on a copy there.
 Calling a job or stream again with the same `output` restarts it; a saved list, sample or model is
-never overwritten and needs a new one. Results that depend on the time take `now`.
+never overwritten and needs a new one. Results that depend on the time take `now`, by default the
+present; a restart needs the `now` of the run that it continues.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfleet.functions.paths import directory_of
+from snapfleet.functions.times import utc_second
 from snapfleet.jobs import (
     archive,
     backup,
     dispatch,
+    drill,
     extract,
+    mirror,
     nightly,
     purge,
+    reclaim,
     repair,
     report,
     restore,
@@ -47,19 +52,17 @@ from snapfleet.operators import (
     verification,
 )
 from snapfleet.plans.joins import lookup
-from snapfleet.plans.payloads import narrowed
 from snapfleet.plans.scratch import pin, save, scratch_folder
 from snapfleet.sources.fleet import Fleet
-from snapfleet.sources.repository import Repository, with_directory
+from snapfleet.sources.folder_repository import FolderRepository
+from snapfleet.sources.repository import Repository
 from snapfleet.streaming.job import StreamJob
 from snapfleet.streaming.repository import ArchiveScrub, ContinuousBackup, ManifestIngest
 from snapfleet.streaming.run_log import CopyThroughput, RetryBursts, RunProgress, StalledRuns
 from snapfleet.streaming.source import backfill
 
-# The moment that a folder's tables are taken to describe, and the day from which the models
-# predict instead of learning, unless the caller says otherwise.
-AS_OF = datetime(2025, 4, 1)
-LEARN_BEFORE = date(2025, 3, 22)
+# Unless told otherwise, the models predict this last stretch of time, and a mirror sends it last.
+_RECENT = timedelta(days=10)
 
 _ARCHIVED = ["disk_name", "raw_size", "gz_size", "sha1"]
 
@@ -68,7 +71,7 @@ _ARCHIVED = ["disk_name", "raw_size", "gz_size", "sha1"]
 
 
 def backup_full(
-    spark: SparkSession, folder: str, output: str | None = None, now: datetime = AS_OF
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Take a full, compressed, checksummed snapshot of every selected table on every server."""
     fleet = Fleet.read(spark, folder, now)
@@ -77,7 +80,7 @@ def backup_full(
 
 
 def backup_diff(
-    spark: SparkSession, folder: str, output: str | None = None, now: datetime = AS_OF
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Take a differential snapshot: store only the files that the newest readable full lacks."""
     fleet = Fleet.read(spark, folder, now)
@@ -86,7 +89,7 @@ def backup_diff(
 
 
 def backup_incr(
-    spark: SparkSession, folder: str, output: str | None = None, now: datetime = AS_OF
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Take an incremental snapshot: store only the files that the whole current chain lacks."""
     fleet = Fleet.read(spark, folder, now)
@@ -95,7 +98,7 @@ def backup_incr(
 
 
 def backup_partition(
-    spark: SparkSession, folder: str, output: str | None = None, now: datetime = AS_OF
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Snapshot the matching partitions of one table, on the servers that ask for that."""
     fleet = Fleet.read(spark, folder, now)
@@ -107,34 +110,34 @@ def backup_partition(
 
 
 def backup_resume(
-    spark: SparkSession, folder: str, output: str | None = None, now: datetime = AS_OF
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Finish the full backups that stopped midway, keeping the archives that are sound."""
     fleet, repository = Fleet.read(spark, folder, now), _new_repository(spark, output)
     stopped = pin(backup.stopped_fulls(fleet))
     if not repository.store.version:
-        objects = narrowed(with_directory(fleet.repo_objects), stopped, SNAPSHOT)
-        repository.add_archives(lookup(objects, stopped, SNAPSHOT), stopped, fleet.now)
+        objects = fleet.objects_among(stopped, SNAPSHOT)
+        repository.add_archives(objects, stopped, fleet.now)
     actions = backup.take_backups(fleet, repository, stopped).archive_actions()
     return actions.select(*ENTRY, "raw_size", "sha1", "archive_path", "action")
 
 
 def backup_with_retention(
-    spark: SparkSession, folder: str, output: str | None = None, now: datetime = AS_OF
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """The nightly job: expire old snapshots, then take the backup that each server asks for."""
     return nightly.purge_then_back_up(Fleet.read(spark, folder, now), _writable_copy(spark, folder, output))
 
 
 def synthetic_full(
-    spark: SparkSession, folder: str, output: str | None = None, now: datetime = AS_OF
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Turn each newest differential or incremental into a full, from the repository alone."""
     return synthetic.synthesize_fulls(Fleet.read(spark, folder, now), _writable_copy(spark, folder, output))
 
 
 def job_dispatch(
-    spark: SparkSession, folder: str, output: str | None = None, now: datetime = AS_OF
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Run the backup, restore or info job that each server asks for, and give its exit status."""
     output = _output(spark, output)
@@ -160,12 +163,40 @@ def snapshot_report(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def snapshot_purge(
-    spark: SparkSession, folder: str, output: str | None = None, now: datetime = AS_OF, dry_run: bool = False
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None, dry_run: bool = False
 ) -> DataFrame:
     """Delete the expired, broken and manifest-less snapshots, and report what that frees."""
     return purge.purge(Fleet.read(spark, folder, now), _writable_copy(spark, folder, output), dry_run)
 
 
+def reclaimable_space(
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
+) -> DataFrame:
+    """List the files of purged snapshots with their bytes, and which of them a kept snapshot still needs."""
+    output = _output(spark, output)
+    return reclaim.write_reclaimable(Fleet.read(spark, folder, now), _writable_copy(spark, folder, output), output)
+
+
+def repository_mirror(
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
+) -> DataFrame:
+    """Bring a verified second copy of the repositories up to date, snapshots over ten days old first."""
+    fleet, copy = Fleet.read(spark, folder, now), Repository(spark, f"{_output(spark, output)}/mirror")
+    mirror.sync_mirror(fleet, copy, sync_pass=1, before=_recently(now))
+    left_out = mirror.sync_mirror(fleet, copy, sync_pass=2)
+    return mirror.mirror_contents(copy, left_out)
+
+
+def index_loss_recovery(
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
+) -> DataFrame:
+    """A drill: take a full into folders, forget its index, and restore from those folders alone."""
+    output = _output(spark, output)
+    lost, rebuilt = (FolderRepository(spark, f"{output}/{name}", f"{output}/folders") for name in ("lost", "rebuilt"))
+    _back_up_all(Fleet.read(spark, folder, now), lost, "full")
+    return drill.recover_from_folders(rebuilt, restore.Target(f"{output}/target"))
+
+
 def archive_write(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Gzip every readable frozen file, with its sizes and checksum from the same pass."""
     return archive.archive_to_table(Fleet.read(spark, folder).frozen_files, _output(spark, output))
@@ -177,7 +208,7 @@ def archive_extract(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def archive_repair(
-    spark: SparkSession, folder: str, output: str | None = None, now: datetime = AS_OF
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Replace missing and damaged archives with intact ones that have the same content."""
     return repair.repair_archives(Fleet.read(spark, folder, now), _writable_copy(spark, folder, output))
@@ -360,7 +391,7 @@ def snapshot_families(spark: SparkSession, folder: str) -> DataFrame:
     return lineage.snapshot_families(Fleet.read(spark, folder))
 
 
-def missing_manifests(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+def missing_manifests(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:
     """The snapshot directories without a manifest, and whether one is overdue."""
     return snapshots.missing_manifests(Fleet.read(spark, folder, now))
 
@@ -375,17 +406,17 @@ def retention_cascade(spark: SparkSession, folder: str) -> DataFrame:
     return retention.retention_cascade(Fleet.read(spark, folder))
 
 
-def retention_plan(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+def retention_plan(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:
     """For every snapshot, whether retention deletes or keeps it, and why."""
     return retention.retention_plan(Fleet.read(spark, folder, now))
 
 
-def safe_retention(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+def safe_retention(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:
     """The retention plan, corrected to spare whatever a kept snapshot still needs."""
     return retention.safe_retention(Fleet.read(spark, folder, now))
 
 
-def purge_impact(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+def purge_impact(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:
     """The tables of kept snapshots that a purge would take files from."""
     return retention.purge_impact(Fleet.read(spark, folder, now))
 
@@ -458,12 +489,12 @@ def churn_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return history.churn_anomalies(Fleet.read(spark, folder))
 
 
-def backup_coverage(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+def backup_coverage(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:
     """The live tables that are not backed up, not recently or not completely."""
     return coverage.backup_coverage(Fleet.read(spark, folder, now))
 
 
-def recovery_points(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+def recovery_points(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:
     """For every table and midnight of the last month, the backup that a restore would have used."""
     return coverage.recovery_points(Fleet.read(spark, folder, now))
 
@@ -528,27 +559,30 @@ def backend_peak_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_size_model(
-    spark: SparkSession, folder: str, output: str | None = None, learn_before: date = LEARN_BEFORE
+    spark: SparkSession, folder: str, output: str | None = None, learn_before: date | None = None
 ) -> DataFrame:
     """Learn to predict a file's compressed size, to plan repository space."""
-    return archive_size.predict_archive_sizes(Fleet.read(spark, folder), learn_before, _output(spark, output))
+    fleet = Fleet.read(spark, folder)
+    return archive_size.predict_archive_sizes(fleet, learn_before or _recently(), _output(spark, output))
 
 
 def backup_duration_model(
-    spark: SparkSession, folder: str, output: str | None = None, learn_before: date = LEARN_BEFORE
+    spark: SparkSession, folder: str, output: str | None = None, learn_before: date | None = None
 ) -> DataFrame:
     """Learn how long a backup takes, to plan backup windows."""
-    return duration.predict_durations(Fleet.read(spark, folder), learn_before, _output(spark, output))
+    fleet = Fleet.read(spark, folder)
+    return duration.predict_durations(fleet, learn_before or _recently(), _output(spark, output))
 
 
 def failure_risk_model(
-    spark: SparkSession, folder: str, output: str | None = None, learn_before: date = LEARN_BEFORE
+    spark: SparkSession, folder: str, output: str | None = None, learn_before: date | None = None
 ) -> DataFrame:
     """Learn which backup runs are likely to fail, from what is known when they begin."""
-    return failure_risk.predict_failure_risks(Fleet.read(spark, folder), learn_before, _output(spark, output))
+    fleet = Fleet.read(spark, folder)
+    return failure_risk.predict_failure_risks(fleet, learn_before or _recently(), _output(spark, output))
 
 
-def table_growth_forecast(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+def table_growth_forecast(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:
     """Each table's growth over its backups, and its size thirty days ahead."""
     return growth.table_growth_forecast(Fleet.read(spark, folder, now))
 
@@ -596,6 +630,10 @@ def stream_stalled_runs(spark: SparkSession, folder: str, output: str | None = N
     return _drain(StalledRuns, "run_log", spark, folder, output)
 
 
+def _recently(now: datetime | None = None) -> date:
+    return (utc_second(now) - _RECENT).date()
+
+
 def _output(spark: SparkSession, output: str | None) -> str:
     return output or scratch_folder(spark, "output")
 

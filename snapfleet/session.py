@@ -1,7 +1,13 @@
 """A Spark session with the settings that suit this library. Any other session works too."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from snapfleet.plans.scratch import pinning_in, scratch_folder
+from snapfleet.sources.storage import Storage
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -23,3 +29,15 @@ SETTINGS = {
 def session_builder(app_name: str = "snapfleet") -> SparkSession.Builder:
     """A builder with `SETTINGS` applied; the master and resources are left to the caller."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of the enclosed jobs at the end, so that they do not pile up.
+
+    What the jobs commit stays. DataFrames that they return must be used or saved inside the block,
+    and no job of another thread may outlast it.
+    """
+    parent = scratch_folder(spark, "job").rpartition("/")[0]
+    with Storage().staging_folder(parent) as folder, pinning_in(folder):
+        yield

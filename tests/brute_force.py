@@ -20,6 +20,7 @@ from snapfleet.operators.restore_plan_sql import (
     RESTORE_SELECTION_SQL,
     STORAGE_ROUTING_SQL,
 )
+from snapfleet.operators.retention_sql import RETENTION_PLAN_SQL
 from snapfleet.operators.selection_sql import BACKUP_FILTER_ERRORS_SQL, BACKUP_SELECTION_SQL
 from snapfleet.operators.snapshots_sql import COPIES, DIRECTORIES, READABLE
 from snapfleet.operators.verification_sql import ARCHIVE_LOCATIONS_SQL
@@ -551,3 +552,73 @@ def manifest_export(folder: str) -> list[dict]:
             | {"ref_names": ",".join(sorted({file["ref_name"] for file in files if file["ref_name"]}))}
         )
     return rows
+
+
+def index_loss_recovery(folder: str) -> list[dict]:
+    definitions = {key(row, TABLE): row["ddl"] for row in table_rows(folder, "live_tables")}
+    frozen, stored = grouped(sql_rows(folder, f"FROM {NAMED_FILES}"), TABLE), grouped(backup_full(folder), TABLE)
+    rows = []
+    for table in grouped(sql_rows(folder, BACKUP_SELECTION_SQL), TABLE):
+        if definitions.get(table) is not None and (table in stored or table not in frozen):
+            ddl, columns = definitions[table].encode(), (*FILE, "disk_name", "raw_size", "gz_size", "sha1")
+            rows.append(dict(zip(columns, (*table, None, None, len(ddl), len(gz(ddl)), sha1(ddl)))))
+            rows += [only(row, columns) | {"disk_name": row["disk_name"] or "default"} for row in stored[table]]
+    return rows
+
+
+def reclaimable_space(folder: str) -> list[dict]:
+    plan = sql_rows(folder, RETENTION_PLAN_SQL)
+    doomed = {key(row, SNAPSHOT): row["reason"] for row in plan if row["action"] == "delete"}
+    kept = grouped(sql_rows(folder, f"FROM {READABLE}"), SNAPSHOT).keys() - doomed.keys()
+    users = [row for row in checked_files(folder).values() if key(row, SNAPSHOT) in kept]
+    users, rows = grouped(users, ("server_id", "archive_path")), []
+    for (server_id, path), payload in objects(folder).items():
+        name, slash, _ = path.partition("/")
+        if slash and (server_id, name) in doomed:
+            needed_by = max((row["snapshot_name"] for row in users[server_id, path]), default=None)
+            values = server_id, path, name, doomed[server_id, name], len(payload or b""), needed_by, not needed_by
+            columns = "server_id object_path snapshot_name reason n_bytes needed_by reclaimable".split()
+            rows.append(dict(zip(columns, values)))
+    return rows
+
+
+def repository_mirror(folder: str) -> list[dict]:
+    readable = grouped(sql_rows(folder, f"FROM {READABLE}"), SNAPSHOT)
+    needs = [row | {"object_path": row["archive_path"]} for row in checked_files(folder).values()]
+    needs = [row for row in [*needs, *checked_definitions(folder).values()] if key(row, SNAPSHOT) in readable]
+    rows = []
+    for place, claims in grouped(needs, ("server_id", "object_path")).items():
+        passes = [1 if row["snapshot_name"] < "20250322" else 2 for row in claims if row["verdict"] == "ok"]
+        facts = (claims[0]["verdict"], None, None, None)
+        if passes:
+            facts = ("mirrored", min(passes), len(objects(folder)[place]), sha1(objects(folder)[place]))
+        rows.append(dict(zip("server_id object_path state sync_pass gz_size gz_sha1".split(), place + facts)))
+    return rows
+
+
+def repository_adopt(folder: str) -> list[dict]:
+    files = table_rows(folder, "legacy_objects")
+    stored = {(row["server_id"], row["object_path"]): row["payload"] or b"" for row in files}
+    rows = []
+    for snapshot, _, _, document in documents(folder):
+        server_id, own = key(snapshot, SNAPSHOT)
+        for db, table, record in _json_tables(document or {}):
+            folders = f"{record.get('db_dir') or db}/{record.get('table_dir') or table}", f"{db}/{table}"
+            wanted = [
+                (name, file, [f"{file.get('reference') or own}/{each}/{name}.gz" for each in folders])
+                for name, file in _members(record, "files")
+            ]
+            if record.get("backup_status") == "OK":
+                places = [f"{own}/{each}{ending}" for each in folders for ending in (".sql.gz", ".sql")]
+                wanted.append((None, record.get("metadata") or {}, places))
+            for name, file, places in wanted:
+                facts = (None, None, "missing", None)
+                if path := next((each for each in places if (server_id, each) in stored), None):
+                    payload = stored[server_id, path]
+                    content = content_of(payload) if path.endswith(".gz") else payload
+                    recorded = file.get("sha1")
+                    verdict = "corrupt" if content is None else "ok" if sha1(content) == recorded else "mismatch"
+                    facts = (path, len(payload), verdict, len(content) if verdict == "ok" else None)
+                columns = (*ENTRY, "object_path", "stored_size", "verdict", "raw_size")
+                rows.append(dict(zip(columns, (server_id, own, db, table, name, *facts))))
+    return rows

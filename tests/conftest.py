@@ -6,8 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from snapfleet.functions.times import fix_clock
 from snapfleet.session import session_builder
-from tests.fleets import hostile_fleet, write_fleet
+from tests.fleets import NOW, hostile_fleet, write_fleet
 from tests.helpers import rows_of
 
 
@@ -26,6 +27,7 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(folder / "checkpoints"))
+    fix_clock(NOW)
     yield session
     session.stop()
 

@@ -1,11 +1,14 @@
 """The command line, the scratch folders, and every query on a fleet without rows."""
 
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
-from snapfleet import cli
+from snapfleet import Fleet, cli
+from snapfleet.functions import times
 from snapfleet.plans import scratch
+from snapfleet.session import temporary_results
 from tests.fleets import merged, server_with, write_fleet
 from tests.helpers import files_under, tuples_of
 
@@ -44,6 +47,20 @@ def test_intermediate_results_go_to_the_configured_checkpoint_folder(spark, tmp_
     assert any(path.endswith(".parquet") for path in files_under(tmp_path))
 
 
+def test_intermediate_results_of_a_job_can_be_released(spark):
+    earlier = scratch.pin(spark.range(2))
+    with temporary_results(spark):
+        files = [Path(each.removeprefix("file://")) for each in scratch.pin(spark.range(3)).inputFiles()]
+        assert files and all(each.exists() for each in files)
+    assert not any(each.exists() for each in files) and earlier.count() == 2
+
+
+def test_the_present_is_the_real_one_unless_the_clock_is_fixed(spark, empty_folder, monkeypatch):
+    monkeypatch.setattr(times, "_fixed_present", None)
+    assert abs((Fleet.read(spark, empty_folder).now.replace(tzinfo=UTC) - datetime.now(UTC)).total_seconds()) < 60
+    assert not any(any(query.__defaults__ or ()) for query in cli.all_queries().values())
+
+
 def test_a_bare_path_means_the_default_file_system(spark, monkeypatch):
     assert scratch.qualified(spark, "/a/b/") == "/a/b"
     monkeypatch.setitem(scratch._default_filesystems, spark.sparkContext.applicationId, "hdfs://names:8020")

@@ -1,6 +1,7 @@
 """Remote stores that drop transfers, and repositories with one file per archive."""
 
 import gzip
+import json
 import uuid
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -10,10 +11,10 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from snapfleet import Fleet, FolderRepository, Storage
-from snapfleet.jobs.adopt import adopt_folders
+from snapfleet import Fleet, FolderRepository, Repository, Storage
+from snapfleet.jobs.adopt import adopt_folders, verify_adopted
 from snapfleet.jobs.backup import take_backups, uniform_requests
-from snapfleet.jobs.manifest_export import export_manifests
+from snapfleet.jobs.mirror import sync_mirror
 from snapfleet.jobs.purge import purge
 from snapfleet.jobs.repair import repair_archives
 from snapfleet.jobs.restore import Target, restore
@@ -21,8 +22,8 @@ from snapfleet.jobs.synthetic import synthesize_fulls
 from snapfleet.operators.retention import retention_plan
 from snapfleet.operators.verification import verify_checksums, verify_definitions
 from snapfleet.uris import beneath, uri_path
-from tests.fleets import NOW, gz, server_with, write_fleet
-from tests.helpers import files_under, tuples_of
+from tests.fleets import NOW, gz, server_with, sha1, write_fleet
+from tests.helpers import files_under, stop_at, tuples_of
 
 FILES = {"p/data.bin": b"rows" * 99, "p/.sealed": b"", "_q/a b%20#?.gz": gz(b"already packed")}
 
@@ -106,7 +107,11 @@ def test_folders_with_json_manifests_can_be_adopted(spark, tmp_path):
     )
     original = FolderRepository(spark, str(tmp_path / "original"), str(archives))
     take_backups(fleet, original, uniform_requests(fleet, "full"))
-    export_manifests(original.as_fleet(), str(archives))
+    written = files_under(archives / "1/20250401_000000F")
+    database = json.loads(gzip.decompress(written["backup.json.gz"]))["dbs"]["shop"]
+    assert written["backup.json.copy.gz"] == written["backup.json.gz"]
+    assert database["metadata"]["a/b"] == database["tables"]["a/b"]["metadata"]
+    assert database["metadata"]["a/b"]["bsize"] == len(written["shop/a%2Fb.sql.gz"])
     Storage().move(
         f"{archives}/1/20250401_000000F/shop/a%2Fb.sql.gz", f"{archives}/1/20250401_000000F/shop/a/b.sql.gz"
     )
@@ -123,14 +128,62 @@ def test_folders_with_json_manifests_can_be_adopted(spark, tmp_path):
     unfinished = f"{archives}/1/20250401_000000F/shop/.{uuid.uuid4().hex}.tmp"
     for path in (unfinished, f"{archives}/1/20250402_000000F/awaits adoption.gz"):
         Storage().write(path, [b"\x1f"])
-    reclaimable = [path for (path,) in tuples_of(adopted.reclaimable()) if path.startswith(str(archives))]
+    reclaimable = [path for path, _ in tuples_of(adopted.reclaimable()) if path.startswith(str(archives))]
     assert reclaimable == [unfinished]
 
     def delete_held(fleet):
         return retention_plan(fleet).where("reason = 'held'").withColumn("action", F.lit("delete"))
 
     purge(fleet, adopted, dry_run=False, policy=delete_held)
-    assert (f"{archives}/1/20240101_000000F/backup.json",) in tuples_of(adopted.reclaimable())
+    assert (f"{archives}/1/20240101_000000F/backup.json", 16) in tuples_of(adopted.reclaimable())
+
+
+def test_files_under_old_names_are_adopted_in_place_and_restore(spark, tmp_path):
+    name, ddl, archives = "20240101_000000F", b"CREATE TABLE shop.`a b` ()", tmp_path / "archives"
+    record = {"db_dir": "shop", "table_dir": "a%20b", "backup_status": "OK", "metadata": {"sha1": sha1(ddl)}}
+    record["files"] = {f"p/{each}": {"sha1": sha1(each.encode())} for each in ("x", "y")}
+    stored = {
+        f"{name}/backup.json": json.dumps({"version": 1, "dbs": {"shop": {"tables": {"a b": record}}}}).encode(),
+        f"{name}/shop/a b.sql": ddl,
+        f"{name}/shop/a b/p/x.gz": gz(b"x"),
+        f"{name}/shop/a b/p/y.gz": b"made-up stale twin",
+        f"{name}/shop/a%20b/p/y.gz": gz(b"y"),
+        "20240102_000000I/shop/t/p/z.gz": gz(b"z"),
+    }
+    for path, content in stored.items():
+        Storage().write(f"{archives}/1/{path}", [content])
+    with stop_at(FolderRepository, "register"):
+        adopt_folders(FolderRepository(spark, str(tmp_path)))
+    repository = FolderRepository(spark, str(tmp_path))
+    assert repository.store.version == 0
+
+    adopt_folders(repository)
+    assert tuples_of(verify_adopted(repository), "file_name", "object_path", "stored_size", "verdict", "raw_size") == [
+        ("p/x", f"{name}/shop/a b/p/x.gz", 21, "ok", 1),
+        ("p/y", f"{name}/shop/a%20b/p/y.gz", 21, "ok", 1),
+        (None, f"{name}/shop/a b.sql", len(ddl), "ok", len(ddl)),
+    ]
+    assert tuples_of(repository.table("quarantined_manifests")) == [(1, "20240102_000000I", "missing", "no manifest")]
+    fleet = Fleet.read(spark, write_fleet(tmp_path / "fleet", **server_with(1, {})))
+    restore(fleet, Target(str(tmp_path / "target")), repository)
+    assert files_under(tmp_path / "target/servers/1/srv/db/data/shop/a%20b/detached") == {"p/x": b"x", "p/y": b"y"}
+    assert files_under(archives / "1") == stored
+
+
+def test_a_mirror_finishes_after_a_stop_sends_nothing_twice_and_restores_alone(spark, tmp_path):
+    fleet = Fleet.read(spark, write_fleet(tmp_path / "fleet", **server_with(1, {"t": FILES})), NOW)
+    original, mirror = (Repository(spark, str(tmp_path / name)) for name in ("original", "mirror"))
+    take_backups(fleet, original, uniform_requests(fleet, "full"))
+    with stop_at(Repository, "add_manifests"):
+        sync_mirror(original.as_fleet(), mirror)
+    packs = files_under(tmp_path / "mirror/packs")
+    assert packs and mirror.table("manifest_heads").isEmpty()
+
+    assert sync_mirror(original.as_fleet(), mirror).isEmpty() and files_under(tmp_path / "mirror/packs") == packs
+    for path in files_under(tmp_path / "original"):
+        (tmp_path / "original" / path).write_bytes(b"made-up loss of the original")
+    restore(fleet, Target(str(tmp_path / "target")), Repository(spark, mirror.store.root))
+    assert files_under(tmp_path / "target/servers/1/srv/db/data/shop/t/detached") == FILES
 
 
 def test_a_failed_write_leaves_the_old_file_and_nothing_else(tmp_path):
