@@ -135,7 +135,7 @@ class FolderRepository(Repository):
         """
 
         def dropped(name: str, keys: list[str]) -> DataFrame:
-            former = with_directory(self._read(name, self._unused_parts(name)))
+            former = with_directory(self._read(name, [*self.store.parts_ever(name) & self._unused_parts(name)]))
             return not_among(former, with_directory(self._read(name)), keys)
 
         folders = self.table("manifest_tables").select(*COPY, "db_dir", "table_dir")

@@ -252,9 +252,9 @@ class Repository:
         missed = not_among(holders, with_directory(self.table("repo_entries")), SNAPSHOT)
         return not_among(not_among(packs, self.index().select("address.file").distinct(), ["file"]), missed, SNAPSHOT)
 
-    def _unused_parts(self, name: str) -> list[str]:
+    def _unused_parts(self, name: str) -> set[str]:
         folder = f"{self.store.root}/{name}"
-        return sorted({f"{folder}/{child}" for child, _ in Storage().children(folder)} - {*self.store.parts(name)})
+        return {f"{folder}/{child}" for child, _ in Storage().children(folder)} - {*self.store.parts(name)}
 
     def _read(self, name: str, parts: list[str] | None = None) -> DataFrame:
         """Stored rows, fit to be stored elsewhere: an object shared with a fleet's folder lies in its own row."""

@@ -36,14 +36,17 @@ class TableSet:
         self.spark, self.root, self.schemas = spark, qualified(spark, root), schemas
         self._storage, self._is_deferred = Storage(), False
         self.version, _, name = max(self._records(), default=(0, 0, None))
-        self._state = {"parts": {}, "notes": {}}
-        if name:
-            self._state = json.loads(self._storage.read(f"{self.root}/commits/{name}"))
+        self._state = self._load(name) if name else {"parts": {}, "notes": {}}
 
     def parts(self, name: str) -> list[str]:
         """The Parquet folders that make up a table."""
         return [resolved(self.root, part) for part in self._state["parts"].get(name, [])]
 
+    def parts_ever(self, name: str) -> set[str]:
+        """The folders that any commit has included in a table."""
+        states = (self._load(record) for _, _, record in self._records())
+        return {resolved(self.root, part) for state in states for part in state["parts"].get(name, [])}
+
     def note(self, key: str, default: object = None) -> object:
         """A small value that was committed with the tables, such as a job's progress."""
         return self._state["notes"].get(key, default)
@@ -99,6 +102,9 @@ class TableSet:
             after, self._state, self._is_deferred = self._state, before, False
         self.commit(replace=after["parts"], notes=after["notes"])
 
+    def _load(self, record: str) -> dict:
+        return json.loads(self._storage.read(f"{self.root}/commits/{record}"))
+
     def _records(self) -> list[tuple[int, int, str]]:
         """Version, seniority and name. If a loser died before withdrawing, the older record counts."""
         found = self._storage.children(f"{self.root}/commits")

@@ -152,10 +152,11 @@ def test_files_under_old_names_are_adopted_in_place_and_restore(spark, tmp_path)
     }
     for path, content in stored.items():
         Storage().write(f"{archives}/1/{path}", [content])
-    with stop_at(FolderRepository, "register"):
+    with stop_at(Storage, "provisional"):
         adopt_folders(FolderRepository(spark, str(tmp_path)))
     repository = FolderRepository(spark, str(tmp_path))
     assert repository.store.version == 0
+    assert repository.reclaimable().where(F.col("path").startswith(str(archives))).isEmpty()
 
     adopt_folders(repository)
     assert tuples_of(verify_adopted(repository), "file_name", "object_path", "stored_size", "verdict", "raw_size") == [
