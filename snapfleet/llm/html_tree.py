@@ -50,13 +50,15 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING_ATTRIBUTE = re.compile(r"(?i)\b(?:class|id|role|style|hidden)\b")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# Eight digits are beyond Unicode already, and `html` fails on thousands.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Node(NamedTuple):
     """A block with `children`, or a run of `text` of which `n_linked` characters lie in links.
 
-    `name` is the first class or the id, without digits.
+    `name` is the first class, or else a layout block's id, without digits.
     """
 
     tag: str
@@ -106,7 +108,7 @@ class _Builder:
 
     def add_text(self, raw: str) -> None:
         if not self.skipped:
-            text = html.unescape(raw)
+            text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
             self.pieces.append(text)
             if self.in_link:
                 self.n_linked += len(text.strip())
@@ -174,10 +176,11 @@ def _described(tag: str, attributes: str) -> tuple[str, bool]:
         return "", tag in _FURNITURE_TAGS
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     # A heading's id repeats its text, which may well speak of cookies or menus.
-    names = f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')}".split()
-    words = {word.lower() for name in [*names, values.get("role", "")] for word in _name_words(name)}
+    classes, ids = values.get("class", "").split(), [] if tag in HEADINGS else values.get("id", "").split()
+    words = {word.lower() for name in [*classes, *ids, values.get("role", "")] for word in _name_words(name)}
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     is_furniture = tag in _FURNITURE_TAGS or bool(is_hidden or words & _FURNITURE_WORDS)
+    names = classes if tag in PROSE else classes + ids
     return re.sub(r"\d+", "", names[0]) if names else "", is_furniture
 
 

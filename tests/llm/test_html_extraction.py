@@ -78,10 +78,11 @@ def test_copies_and_shared_lines_are_not_taken_for_template():
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul></div></p>e", "a\n\nb\n\nc\n\nd\n\ne"),
         ('<p>a <span class="ad">b <span>c</span> d</span>e<p hidden>f<p style="display: none">g', "a e"),
         ("<h2 id=cookie-recipes>Cookies</h2><p>cut off <a href=", "Cookies\n\ncut off"),
+        (f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<nav>only a menu</nav><script>never closed", ""),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_markup_is_read_as_browsers_read_it(page, text):
     assert extracted(page) == [text]
