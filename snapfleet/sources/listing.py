@@ -11,9 +11,11 @@ from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapfleet.plans.scratch import pin
 from snapfleet.plans.tasks import expand_rows, parallelism
 from snapfleet.sources.storage import Storage
 
+_TASK_ENTRIES = 10_000
 _LISTED = "relative_path string, is_dir boolean, n_bytes bigint, modified_ns bigint"
 
 
@@ -68,6 +70,8 @@ def _descend(found: DataFrame, storage: Storage, recursive: bool) -> DataFrame:
         for child, info in storage.children(f"{folder}/{path}".rstrip("/"), recursive):
             yield prefix + child, info.type == FileType.Directory, info.size, info.mtime_ns
 
-    dealt = found.repartition(parallelism(found.sparkSession), "folder", "relative_path")
+    found = pin(found)
+    n_tasks = max(found.count() // _TASK_ENTRIES, parallelism(found.sparkSession))
+    dealt = found.repartition(n_tasks, "folder", "relative_path")
     inputs = ["folder", "relative_path", "is_dir", "n_bytes", "modified_ns"]
     return expand_rows(dealt, inside, inputs, _LISTED)
