@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfleet.plans.joins import lookup
+from snapfleet.plans.joins import lookup, union
 
 SIDES = ("chosen", "rejected")
 PART_TURNS = 1024
@@ -65,11 +65,13 @@ def format_preferences(
     turn = F.struct(
         "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
+    sides = (F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))).alias(side) for side in SIDES)
+    # No filter on an aggregate moves below the shuffle, so all that follows shares that one shuffle.
+    part = F.expr(f"greatest(turn, 0) DIV {part_turns:d}")
     parts = (
         turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES))
-        .select("pair_id", F.expr(f"greatest(turn, 0) DIV {part_turns:d}").alias("part"), "side", turn.alias("turn"))
-        .groupBy("pair_id", "part")
-        .agg(*(F.sort_array(F.collect_set(F.when(F.col("side") == s, F.col("turn")))).alias(s) for s in SIDES))
+        .groupBy("pair_id", part.alias("key"))
+        .agg(F.max(part).alias("part"), *sides)
     )
     alike = F.zip_with(*SIDES, lambda a, b: a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"]))
     parts = parts.withColumn("n_alike", F.array_position(F.array_append(alike, False), False).cast("int") - 1)
@@ -78,7 +80,8 @@ def format_preferences(
     forks = parts.groupBy("pair_id").agg(F.min(F.when(differs, F.col("part"))), F.max("part"))
     forks = forks.toDF("pair_id", "fork", "last_part").where("fork < last_part")
     n_prompt = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("n_alike"))
-    split = lookup(parts, forks, ["pair_id"], "left").select(
+    continuations = lookup(parts.where("part > 0"), forks, ["pair_id"], "left")
+    split = union(parts.where("part = 0"), continuations).select(
         "pair_id",
         "part",
         n_prompt.alias("n_prompt_turns"),
