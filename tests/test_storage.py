@@ -21,6 +21,7 @@ from snapfleet.jobs.restore import Target, restore
 from snapfleet.jobs.synthetic import synthesize_fulls
 from snapfleet.operators.retention import retention_plan
 from snapfleet.operators.verification import verify_checksums, verify_definitions
+from snapfleet.sources.tables import TableSet
 from snapfleet.uris import beneath, uri_path
 from tests.fleets import NOW, gz, server_with, sha1, write_fleet
 from tests.helpers import files_under, stop_at, tuples_of
@@ -152,7 +153,7 @@ def test_files_under_old_names_are_adopted_in_place_and_restore(spark, tmp_path)
     }
     for path, content in stored.items():
         Storage().write(f"{archives}/1/{path}", [content])
-    with stop_at(Storage, "provisional"):
+    with stop_at(TableSet, "commit", call=3):
         adopt_folders(FolderRepository(spark, str(tmp_path)))
     repository = FolderRepository(spark, str(tmp_path))
     assert repository.store.version == 0
