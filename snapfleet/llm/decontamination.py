@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapfleet.llm.bloom import filter_words, passing, split_by_keys
 from snapfleet.llm.frames import (
     DOCUMENT_KEY,
     list_array,
@@ -37,8 +38,6 @@ from snapfleet.plans.tasks import map_rows
 MAX_FILTER_WORDS = 1 << 23
 
 _SEPARATOR = r"[^\p{L}\p{M}\p{N}]+"
-# Each of these 6-bit fields of a seed picks a bit of its word in the filter.
-_BIT_FIELDS = (40, 46, 52, 58)
 _EXCERPTS = "_doc_id bigint, _doc_check int, excerpt array<bigint>, places array<int>, seeds array<bigint>"
 _TILES = "tiles array<struct<item_start: int, doc_start: int, n_tokens: int>>, coverage double"
 
@@ -88,7 +87,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     """The documents, with all their columns, in which `find_leaks` finds nothing."""
     keyed = with_document_key(docs)
     leaking = pin(_leaks(keyed, benchmark, overlap).select(*DOCUMENT_KEY).distinct())
-    return not_among(keyed, leaking, DOCUMENT_KEY).drop(*DOCUMENT_KEY)
+    suspects, others = split_by_keys(keyed, leaking, DOCUMENT_KEY)
+    return others.drop(*DOCUMENT_KEY).union(not_among(suspects, leaking, DOCUMENT_KEY).drop(*DOCUMENT_KEY))
 
 
 def _leaks(keyed: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
@@ -114,8 +114,7 @@ def _leaks(keyed: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFram
 def _seed_filter(item_seeds: DataFrame) -> Broadcast:
     """The words of a blocked Bloom filter, built by Spark and of bounded size."""
     n_words = min(max(1 << item_seeds.count().bit_length(), 1 << 16), MAX_FILTER_WORDS)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {field}) & 63))" for field in _BIT_FIELDS)
-    filled = item_seeds.groupBy(F.pmod("seed", F.lit(n_words))).agg(F.bit_or(F.expr(bits))).toArrow()
+    filled = filter_words(item_seeds, F.col("seed"), n_words).toArrow()
     words = np.zeros(n_words, np.int64)
     words[filled[0].to_numpy()] = filled[1].to_numpy()
     return item_seeds.sparkSession.sparkContext.broadcast(words)
@@ -155,15 +154,11 @@ def _find_excerpts(
 
     A zero follows each stretch of tokens, so that no tile can bridge two of them.
     """
-    filter_words = seed_filter.value
     for batch in sliced_batches(batches):
         words = split_folded(batch["text"], _SEPARATOR)
         hashes = words.hashes()
         tokens, seeds = hashes.view(np.int64), window_hashes(hashes, min_match).view(np.int64)
-        found = filter_words[seeds & (len(filter_words) - 1)]
-        starts = np.flatnonzero(found)
-        for field in _BIT_FIELDS:
-            starts = starts[found[starts] >> (seeds[starts] >> field & 63) & 1 == 1]
+        starts = passing(seed_filter.value, seeds)
         rows = np.searchsorted(words.offsets, starts, "right") - 1
         in_one_text = starts + min_match <= words.offsets[rows + 1]
         rows, firsts = np.unique(rows[in_one_text], return_index=True)

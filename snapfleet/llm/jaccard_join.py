@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapfleet.llm.bloom import split_by_keys
 from snapfleet.llm.components import component_roots
 from snapfleet.llm.frames import (
     DOCUMENT_KEY,
@@ -71,10 +72,11 @@ def drop_near_duplicates(
     """
     rows = _Join.of(docs, similarity, slice_shingles).grouped_rows().where("n_shingles > 0")
     leads = F.expr(" AND ".join(f"{name} = leader.{name}" for name in DOCUMENT_KEY)).alias("_leads")
-    exceptions = rows.groupBy(*DOCUMENT_KEY, leads).count().where("NOT _leads OR count > 1").drop("count")
-    marked = lookup(with_document_key(docs.drop("_leads")), pin(exceptions), DOCUMENT_KEY, "left")
-    repeated_leaders = marked.where("_leads").dropDuplicates(DOCUMENT_KEY)
-    return marked.where("_leads IS NULL").union(repeated_leaders).drop(*DOCUMENT_KEY, "_leads")
+    exceptions = pin(rows.groupBy(*DOCUMENT_KEY, leads).count().where("NOT _leads OR count > 1").drop("count"))
+    suspects, others = split_by_keys(with_document_key(docs.drop("_leads")), exceptions, DOCUMENT_KEY)
+    marked = lookup(suspects, exceptions, DOCUMENT_KEY, "left")
+    kept = marked.where("_leads IS NULL").union(marked.where("_leads").dropDuplicates(DOCUMENT_KEY))
+    return others.drop(*DOCUMENT_KEY).union(kept.drop(*DOCUMENT_KEY, "_leads"))
 
 
 def similar_pairs(

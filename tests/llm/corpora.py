@@ -10,10 +10,10 @@ DOCS = "doc_id bigint, text string"
 
 # Names that the operators use inside or give to their results.
 CLASHING = (
-    "_computed _doc_id _doc_check _key_hash _match _leads _redacted anchor block bucket cell cohort component_id "
-    "content count coverage decoded digest error floor home host is_query item kept label lang_pred leader "
-    "n_shingles n_tokens node part path payload prompt query_id rank removed row row_id Score secrets seeds shard "
-    "tokens tree weight word"
+    "_computed _doc_id _doc_check _key_hash _match _leads _redacted anchor bits block bucket cell cohort "
+    "component_id content count coverage decoded digest error floor home host is_query item kept label lang_pred "
+    "leader n_shingles n_tokens node part path payload place prompt query_id rank removed row row_id Score "
+    "secrets seeds shard tokens tree weight word"
 ).split()
 
 

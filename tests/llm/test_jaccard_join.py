@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from snapfleet.llm import jaccard_join, queries
+from snapfleet.llm import bloom, jaccard_join, queries
 from snapfleet.llm.components import component_roots
 from snapfleet.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from snapfleet.llm.parity_sketch import Similarity, bit_sketches, symmetric_difference
@@ -92,6 +92,13 @@ def test_one_row_of_each_group_stays_and_a_tie_with_the_threshold_links(spark):
     assert tuples_of(kept, "doc_id", "text", "node") == [(*rows[place], "extra") for place in (1, 5, 6, 4)]
 
 
+@pytest.mark.parametrize(("max_keys", "most_suspects"), [(5000, 7500), (4999, 50_000)])
+def test_few_rows_but_the_wanted_are_suspects_until_there_are_too_many(spark, monkeypatch, max_keys, most_suspects):
+    monkeypatch.setattr(bloom, "MAX_KEYS", max_keys)
+    suspects, others = bloom.split_by_keys(spark.range(50_000), spark.range(0, 50_000, 10), ["id"])
+    assert others.where("id % 10 = 0").isEmpty() and 50_000 - others.count() == suspects.count() <= most_suspects
+
+
 def test_boilerplate_brings_no_candidates(spark):
     dice = random.Random(3)
     passage = prose(dice, 80)
