@@ -48,9 +48,8 @@ def with_computed(
     @F.arrow_udf(fields)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start()
-        for batch in batches:
-            for part in slices_of(batch):
-                yield pa.StructArray.from_arrays(compute(batch[part]), names)
+        for part in _tidily(batch[part] for batch in batches for part in slices_of(batch)):
+            yield pa.StructArray.from_arrays(compute(part), names)
 
     # Otherwise a filter on an output is pushed below the projection and computes it a second time.
     rows = rows.withColumn("_computed", computed.asNondeterministic()(values))
@@ -68,7 +67,7 @@ def sliced_batches(
     batches: Iterable[pa.RecordBatch], name: str = "text", n_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The batches, cut by the `slices_of` one column."""
-    return (batch[part] for batch in batches for part in slices_of(batch[name], n_bytes))
+    return _tidily(batch[part] for batch in batches for part in slices_of(batch[name], n_bytes))
 
 
 def row_tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -96,3 +95,9 @@ def in_groups(rows: DataFrame, keys: list[str], work: int | None, task_work: int
     """
     n_tasks = max(math.ceil((work or 0) / task_work), parallelism(rows.sparkSession))
     return rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys)
+
+
+def _tidily(parts: Iterable) -> Iterator:
+    """Give freed memory back after a task's last part, since its worker may then idle beside a busy JVM."""
+    yield from parts
+    pa.default_memory_pool().release_unused()
