@@ -4,12 +4,13 @@ Both jobs give every archive a `state`: `unreadable`, `corrupt` or `ok`. A damag
 nothing and stops no other.
 """
 
+import zlib
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfleet.functions.compression import CHUNK_BYTES, digest_archive, gunzip_chunks
+from snapfleet.functions.compression import CHUNK_BYTES, Digest, gunzip_chunks
 from snapfleet.keys import OBJECT
 from snapfleet.plans.joins import not_among
 from snapfleet.plans.scratch import pin, qualified
@@ -65,20 +66,28 @@ def extract_to_files(objects: DataFrame, folder: str, storage: Storage | None =
 def _staged_chunks(archive: bytes | None) -> Iterator[tuple]:
     """An archive's state, size and hash with each numbered chunk of its content; at least one row.
 
-    It is checked to its end first, since a damaged one must stage nothing.
+    It is checked to its end first, since a damaged one must stage nothing. Only the first chunk is
+    held meanwhile, so any others are unpacked twice.
     """
-    facts = digest_archive([archive])
-    if None in facts:
-        yield "unreadable" if archive is None else "corrupt", *facts, 0, None
+    digest = Digest()
+    chunks = digest.watch(_even_chunks(archive))
+    try:
+        first, n_more = next(chunks), sum(1 for _ in chunks)
+    except zlib.error:
+        yield "unreadable" if archive is None else "corrupt", None, None, 0, None
         return
-    pending, number = bytearray(), 0
+    for number, chunk in enumerate(_even_chunks(archive) if n_more else [first]):
+        yield "ok", digest.n_bytes, digest.sha1, number, chunk
+
+
+def _even_chunks(archive: bytes | None) -> Iterator[bytes]:
+    pending = bytearray()
     for piece in gunzip_chunks([archive]):
         pending += piece
         if len(pending) > CHUNK_BYTES:
-            yield "ok", *facts, number, bytes(pending[:CHUNK_BYTES])
+            yield bytes(pending[:CHUNK_BYTES])
             del pending[:CHUNK_BYTES]
-            number += 1
-    yield "ok", *facts, number, bytes(pending)
+    yield bytes(pending)
 
 
 def _archives(objects: DataFrame) -> DataFrame:
