@@ -1,7 +1,9 @@
 """Exact search for the highest inner products, with a KD-tree per shard.
 
-Every query first searches one shard. The k-th score that it finds there travels with it to the
-other shards, which can then skip boxes from the start and return few hits.
+The shards are searched in *waves* of growing size. A query takes the k-th best result of all
+earlier waves along, so a shard can skip boxes from the start and returns only what beats it. As
+rows are dealt to shards by hash, a wave adds about `k * (WAVE_GROWTH - 1)` hits per query,
+however many shards it has.
 """
 
 import math
@@ -15,19 +17,25 @@ from pyspark.sql import functions as F
 
 from snapfleet.llm.kd_tree import NO_SCORE, KdTree
 from snapfleet.plans.joins import lookup, union
-from snapfleet.plans.scratch import pin
+from snapfleet.plans.scratch import pin, pin_large
+from snapfleet.plans.tasks import local_rows, parallelism
 
-SHARD_ROWS = 16_384
-BLOCK_QUERIES = 16_384
+# The components in a shard or a block of queries, 64 MiB as longs. Every block meets every shard,
+# so the larger they are, the less often a vector is shuffled.
+MAX_COMPONENTS = 8 << 20
+# Each wave multiplies the number of searched shards by this.
+WAVE_GROWTH = 8
 
+# What a row takes beside its vector, counted in components.
+_ROW_OVERHEAD = 8
 _QUERIES_PER_WALK = 2048
 _HIT = ["query_row", "query_id", "vec_id", "score"]
+_HIT_SCHEMA = ", ".join(f"{name} bigint" for name in _HIT)
 
 
 def quantized(vector: Column, scale: int) -> Column:
     """The floor of `scale` times each component, or null for a component that is not finite."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < math.inf, F.floor(x)))
+    return F.transform(vector, lambda x: F.when(F.abs(x) < math.inf, F.floor(x.cast("double") * scale)))
 
 
 def top_k(
@@ -35,8 +43,8 @@ def top_k(
     is_query: Column,
     k: int,
     is_candidate: Column | None = None,
-    shard_rows: int = SHARD_ROWS,
-    block_queries: int = BLOCK_QUERIES,
+    shard_rows: int | None = None,
+    block_queries: int | None = None,
 ) -> DataFrame:
     """Each query's `k` best candidates, or all if fewer: `query_id`, `rank`, `vec_id` and `score`.
 
@@ -47,56 +55,65 @@ def top_k(
     2^62 or more, since scores are longs. Other columns are ignored, and without queries or
     candidates the result is empty.
 
-    A task holds one shard of about `shard_rows` and one block of about `block_queries`.
+    A task holds one shard of about `shard_rows` and one block of about `block_queries` at most. By
+    default each has up to `MAX_COMPONENTS`, and fewer where cores would otherwise idle.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    vector = F.col("vector").cast("array<bigint>")
-    squared_length = F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    rows = vectors.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**62)).select(
+    rows = vectors.select(
+        F.monotonically_increasing_id().alias("row_id"),
         F.col("vec_id").cast("bigint"),
-        vector.alias("vector"),
+        F.col("vector").cast("array<bigint>"),
         is_query.alias("is_query"),
         (F.lit(True) if is_candidate is None else is_candidate).alias("is_candidate"),
     )
-    rows = pin(rows.withColumn("row_id", F.monotonically_increasing_id()))
-    n_queries, n_candidates = rows.agg(F.count_if("is_query"), F.count_if("is_candidate")).first()
-    n_shards, n_blocks = max(math.ceil(n_candidates / shard_rows), 1), max(math.ceil(n_queries / block_queries), 1)
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64("row_id"), F.lit(n_shards)))
-    queries, candidates = rows.where("is_query"), rows.where("is_candidate")
-
-    unbounded = queries.withColumn("floor", F.lit(NO_SCORE))
-    hits = _search(unbounded, candidates, k, n_shards, math.ceil(n_blocks / n_shards))
-    if n_shards > 1:
-        hits = pin(hits)
-        kth_score = F.when(F.count("*") == k, F.min("score")).alias("floor")
-        floors = hits.groupBy(F.col("query_row").alias("row_id")).agg(kth_score)
-        others = F.array_remove(_numbers(n_shards), F.col("shard"))
-        bounded = lookup(queries, floors, ["row_id"], "left").withColumn("shard", F.explode(others))
-        hits = hits.union(_search(bounded, candidates, k, n_shards, n_blocks))
-
+    # Filtering after the numbering keeps Spark from working out a computed vector twice.
+    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    rows = pin(rows.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**62)))
+    counts = F.count_if("is_query"), F.count_if("is_candidate"), F.zeroifnull(F.max(F.size("vector")))
+    n_queries, n_candidates, width = rows.agg(*counts).first()
+    n_cores, most_rows = parallelism(rows.sparkSession), math.ceil(MAX_COMPONENTS / (width + _ROW_OVERHEAD))
+    n_shards = math.ceil(n_candidates / (shard_rows or min(most_rows, n_candidates // n_cores + 1)))
+    shard = F.pmod(F.xxhash64("row_id"), F.lit(n_shards))
+    queries, candidates = rows.where("is_query"), rows.where("is_candidate").withColumn("shard", shard)
+
+    best = local_rows(rows.sparkSession, [], f"{_HIT_SCHEMA}, rank int")
     rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    for wave in _waves(n_shards):
+        kth = best.where(F.col("rank") == k).selectExpr("query_row AS row_id", "score AS floor", "vec_id AS floor_id")
+        n_blocks = math.ceil(max(n_queries / (block_queries or most_rows), n_cores // len(wave), 1))
+        hits = _search(lookup(queries, kth, ["row_id"], "left"), candidates, k, wave, n_blocks)
+        best = pin_large(hits.union(best.select(_HIT)).withColumn("rank", rank).where(F.col("rank") <= k))
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _waves(n_shards: int) -> Iterator[range]:
+    """The shards of each wave, beginning with a single one."""
+    first = 0
+    while first < n_shards:
+        end = min(max(first * WAVE_GROWTH, 1), n_shards)
+        yield range(first, end)
+        first = end
 
 
-def _numbers(count: int) -> Column:
-    return F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1))
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
 
 
-def _search(queries: DataFrame, candidates: DataFrame, k: int, n_shards: int, n_blocks: int) -> DataFrame:
-    """The hits of each query row in its `shard`."""
-    columns = "shard", "row_id", "vec_id", "vector"
-    cells = union(
-        queries.select(*columns, F.pmod(F.hash("row_id"), F.lit(n_blocks)).alias("block"), "floor", "is_query"),
-        candidates.select(*columns, F.explode(_numbers(n_blocks)).alias("block"), F.lit(False).alias("is_query")),
-    ).withColumn("cell", (F.col("shard") * n_blocks + F.col("block")).cast("int"))
+def _search(queries: DataFrame, candidates: DataFrame, k: int, wave: range, n_blocks: int) -> DataFrame:
+    """The hits of each query in each shard of a wave that rank before its `floor` and `floor_id`."""
+    columns, own_block = ["row_id", "vec_id", "vector"], F.pmod(F.hash("row_id"), F.lit(n_blocks))
+    asking = queries.select(*columns, _each_of(wave).alias("shard"), own_block.alias("block"), "floor", "floor_id")
+    searched = candidates.where(F.col("shard").between(wave[0], wave[-1]))
+    searched = searched.select(*columns, "shard", _each_of(range(n_blocks)).alias("block"))
+    cells = union(asking.withColumn("is_query", F.lit(True)), searched.withColumn("is_query", F.lit(False)))
+    cells = cells.withColumn("cell", ((F.col("shard") - wave[0]) * n_blocks + F.col("block")).cast("int"))
 
     def search(cell: pa.Table) -> pa.Table:
         sides = cell.filter(cell["is_query"]), cell.filter(pc.invert(cell["is_query"])).sort_by("vec_id")
         return pa.table(list(np.hstack([np.empty((4, 0), np.int64), *_search_shard(k, *sides)])), _HIT)
 
-    dealt = cells.repartitionById(n_shards * n_blocks, "cell")
-    return dealt.groupBy("cell").applyInArrow(search, ", ".join(f"{name} bigint" for name in _HIT))
+    return cells.repartitionById(len(wave) * n_blocks, "cell").groupBy("cell").applyInArrow(search, _HIT_SCHEMA)
 
 
 def _search_shard(k: int, block: pa.Table, shard: pa.Table) -> Iterator[np.ndarray]:
@@ -106,10 +123,12 @@ def _search_shard(k: int, block: pa.Table, shard: pa.Table) -> Iterator[np.ndarr
     tree, ids = KdTree(_matrix(shard["vector"], width)), shard["vec_id"].to_numpy()
     for first in range(0, len(block), _QUERIES_PER_WALK):
         walk = block.slice(first, _QUERIES_PER_WALK)
-        floors = walk["floor"].fill_null(NO_SCORE).to_numpy()
+        floors, floor_ids = (walk[name].fill_null(NO_SCORE).to_numpy() for name in ("floor", "floor_id"))
         own_rows = pc.index_in(walk["row_id"], shard["row_id"]).fill_null(-1).to_numpy()
         scores, rows = tree.search(_matrix(walk["vector"], width), k, floors, own_rows)
-        hit = np.nonzero(scores > NO_SCORE)
+        # Without the ids, copies of a common vector would tie with the floor in every shard.
+        ranks_before = (scores > floors[:, None]) | (ids[rows] < floor_ids[:, None])
+        hit = np.nonzero((scores > NO_SCORE) & ranks_before)
         asking = (walk[name].to_numpy()[hit[0]] for name in ("row_id", "vec_id"))
         yield np.array([*asking, ids[rows[hit]], scores[hit]])
 

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapfleet.llm import queries
+from snapfleet.llm import top_k as search
 from snapfleet.llm.kd_tree import NO_SCORE, KdTree
 from snapfleet.llm.queries_sql import NEAREST_EMBEDDINGS_SQL
 from snapfleet.llm.top_k import quantized, top_k
+from snapfleet.plans.scratch import pin
 from tests.helpers import assert_same_rows, rows_of, sql_rows, tuples_of
 from tests.llm.corpora import by_repr, table
 
@@ -37,9 +39,27 @@ def test_the_search_is_exact_with_ties_and_odd_rows(spark, shard_rows, block_que
     assert tuples_of(found) == nearest(rows, 5)
 
 
+def test_later_waves_return_few_hits_even_where_a_third_of_the_vectors_tie(spark, monkeypatch):
+    dice, n_hits, search_wave = random.Random(9), [], search._search
+    rows = [(n, [dice.randint(-50, 50) for _ in range(4)] if n % 3 else [60] * 4) for n in range(1500)]
+
+    def counted(*arguments):
+        hits = pin(search_wave(*arguments))
+        n_hits.append(hits.count())
+        return hits
+
+    monkeypatch.setattr(search, "_search", counted)
+    monkeypatch.setattr(search, "WAVE_GROWTH", 3)
+    found = top_k(table(spark, rows, VECTORS), F.col("vec_id") % 5 == 0, 5, shard_rows=56)
+    assert tuples_of(found) == nearest(rows, 5)
+    # The last wave has 18 shards, each of which would return 5 hits for each of 300 queries.
+    assert len(n_hits) == 4 and n_hits[-1] < 18 * 5 * 300 / 4
+
+
 def test_few_or_no_candidates(spark):
     vectors = table(spark, [(0, [1]), (1, [-2]), (2, [5])], VECTORS)
     assert tuples_of(top_k(vectors, F.col("vec_id") < 2, 5, is_candidate=F.col("vec_id") == 1)) == [(0, 1, 1, -2)]
+    assert tuples_of(top_k(vectors, F.lit(False), 5)) == tuples_of(top_k(vectors, F.lit(True), 5, F.lit(False))) == []
     assert tuples_of(top_k(table(spark, [], VECTORS), F.lit(True), 5)) == []
 
 
