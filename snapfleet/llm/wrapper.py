@@ -5,7 +5,8 @@ the wrapper thus gathers the nodes that play one part on all pages. Text that a
 all of them is template. Of the slots that vary, the one with the most prose is the article.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from snapfleet.llm.html_tree import HEADINGS, PROSE, TEXT, Node
@@ -48,6 +49,30 @@ class _Slot:
         return self.n_linked > 0.8 * self.n_chars
 
 
+@dataclass(eq=False)
+class _Chain:
+    """A pairing of children in order: the last pair, those `before`, and how many nodes all of them pair."""
+
+    n_pairs: int
+    row: int
+    column: int
+    before: "_Chain | None"
+
+    def merit(self) -> tuple[int, int, int]:
+        """Of equally good pairings, the one that ends first wins."""
+        return self.n_pairs, -self.row, -self.column
+
+    def pairs(self) -> Iterator[tuple[int, int]]:
+        """The places of the paired children, in the page and in the wrapper."""
+        chain = self
+        while chain.before:
+            yield chain.column, chain.row
+            chain = chain.before
+
+
+_NO_PAIRS = _Chain(0, 0, 0, None)
+
+
 def main_texts(pages: list[tuple[str, Node]]) -> list[str]:
     """The article of each of a site's pages, given as title and tree."""
     wrapper, slot_of, articles = _Slot(("body", "")), {}, set()
@@ -76,39 +101,44 @@ def _folded(nodes: list[Node]) -> _Shape:
     return _Shape((nodes[0].tag, nodes[0].name), list(map(_folded, groups.values())), nodes)
 
 
-def _matching(slot: _Slot, shape: _Shape, tables: dict) -> int:
-    """Simple tree matching: the most nodes that can be paired while keeping order and ancestry."""
-    if slot.label != shape.label:
-        return 0
-    table = tables[slot, shape] = [[0] * (len(shape.children) + 1)]
-    for child in slot.children:
-        above, row = table[-1], [0]
-        for place, other in enumerate(shape.children):
-            row.append(max(row[place], above[place + 1], above[place] + _matching(child, other, tables)))
-        table.append(row)
-    return table[-1][-1] + 1
+def _matching(slot: _Slot, shape: _Shape, chains: dict) -> int:
+    """Simple tree matching: the most nodes that can be paired while keeping order and ancestry.
+
+    Only children with equal labels can be paired, so only those cells of the table are worked
+    out. A Fenwick tree over the columns holds the best chain of the rows above.
+    """
+    columns_of, best = defaultdict(list), [_NO_PAIRS] * (len(shape.children) + 1)
+    for column, other in enumerate(shape.children):
+        columns_of[other.label].append(column)
+
+    def best_before(column: int) -> _Chain:
+        return max(best[column], best_before(column & column - 1), key=_Chain.merit) if column else _NO_PAIRS
+
+    for row, child in enumerate(slot.children):
+        for column in reversed(columns_of.get(child.label, ())):
+            before, place = best_before(column), column + 1
+            chain = _Chain(before.n_pairs + _matching(child, shape.children[column], chains), row, column, before)
+            while place < len(best):
+                best[place] = max(best[place], chain, key=_Chain.merit)
+                place += place & -place
+    chain = chains[slot, shape] = best_before(len(shape.children))
+    return chain.n_pairs + 1
 
 
-def _merge(slot: _Slot, shape: _Shape, slot_of: dict[int, _Slot], tables: dict) -> None:
+def _merge(slot: _Slot, shape: _Shape, slot_of: dict[int, _Slot], chains: dict) -> None:
     """Assign a page's nodes to the slots that they match, and give the others new slots."""
     slot_of.update(dict.fromkeys(map(id, shape.nodes), slot))
-    if (slot, shape) not in tables:
-        _matching(slot, shape, tables)
-    table, merged = tables[slot, shape], []
-    row, column = len(slot.children), len(shape.children)
-    while row or column:
-        if row and table[row][column] == table[row - 1][column]:
-            row -= 1
-            merged.append(slot.children[row])
-            continue
-        column -= 1
-        if table[row][column + 1] == table[row][column]:
-            merged.append(_Slot(shape.children[column].label))
+    if (slot, shape) not in chains:
+        _matching(slot, shape, chains)
+    row_of, merged, next_row = dict(chains[slot, shape].pairs()), [], 0
+    for column, child in enumerate(shape.children):
+        if column in row_of:
+            merged += slot.children[next_row : row_of[column] + 1]
+            next_row = row_of[column] + 1
         else:
-            row -= 1
-            merged.append(slot.children[row])
-        _merge(merged[-1], shape.children[column], slot_of, tables)
-    slot.children = merged[::-1]
+            merged.append(_Slot(child.label))
+        _merge(merged[-1], child, slot_of, chains)
+    slot.children = merged + slot.children[next_row:]
 
 
 def _identity(title: str, tree: Node) -> tuple:

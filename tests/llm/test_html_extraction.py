@@ -5,8 +5,10 @@ import random
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from snapfleet.llm import queries
+from snapfleet.llm import queries, wrapper
 from snapfleet.llm.html_extraction import extract_main_text
 from snapfleet.llm.html_tree import parse_page
 from snapfleet.llm.wrapper import main_texts
@@ -57,6 +59,40 @@ def test_the_template_goes_and_the_article_stays(layout):
     assert extracted(*pages) == list(articles)
 
 
+def full_table_matching(slot, shape) -> int:
+    if slot.label != shape.label:
+        return 0
+    above = [0] * (len(shape.children) + 1)
+    for child in slot.children:
+        row = [0]
+        for place, other in enumerate(shape.children):
+            row.append(max(row[place], above[place + 1], above[place] + full_table_matching(child, other)))
+        above = row
+    return above[-1] + 1
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["<div>", "<div id=a>", "<ul>", "</div>", "</ul>", "<p>", "x"]), min_size=20)))
+def test_as_many_nodes_are_paired_as_the_full_table_allows(pages):
+    def size(tree) -> int:
+        return 1 + sum(map(size, tree.children))
+
+    slot = wrapper._Slot(("body", ""))
+    for page in pages:
+        shape = wrapper._folded([parse_page("".join(page))[1]])
+        expected = size(slot) + size(shape) - full_table_matching(slot, shape)
+        wrapper._merge(slot, shape, {}, {})
+        assert size(slot) == expected
+
+
+def test_pages_with_thousands_of_differently_named_blocks_are_aligned():
+    dice = random.Random(5)
+    common, *owns = (["".join(dice.choices("bcdfghjklm", k=12)) for _ in range(4000)] for _ in range(4))
+    notices = "".join(f"<div id={name}>notice</div>" for name in common)
+    pages = [f"<article>{notices}" + "".join(f"<div id={name}>{name}</div>" for name in own) for own in owns]
+    assert extracted(*pages) == ["\n\n".join(own) for own in owns]
+
+
 def test_it_takes_other_pages_to_know_an_unmarked_notice():
     ((page, article),) = site("unnamed", 1)
     assert extracted(page) != [article]
