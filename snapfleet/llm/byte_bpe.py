@@ -2,6 +2,9 @@
 
 Every byte becomes one character and every token a piece scored by its negative rank. With
 normalisation off, SentencePiece then merges exactly as the ranks say.
+
+Letters and digits are those of the Unicode version of the installed `regex`. A tokenizer built on
+an older version takes the few newer ones for signs, and splits around them differently.
 """
 
 import base64
