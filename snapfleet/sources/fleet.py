@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapfleet.functions.paths import directory_of
 from snapfleet.functions.times import utc_second
 from snapfleet.plans.scratch import pin
-from snapfleet.sources.payloads import narrowed
+from snapfleet.sources.payloads import narrowed, stored_at
 
 _FILTER = "array<struct<db_name: string, table_names: array<string>>>"
 
@@ -99,7 +99,8 @@ class Fleet:
         """The fleet whose tables lie in `folder`."""
 
         def load(name: str) -> DataFrame:
-            return spark.read.schema(SCHEMAS[name]).parquet(table_location(folder, name))
+            location = table_location(folder, name)
+            return stored_at(spark.read.schema(SCHEMAS[name]).parquet(location), location)
 
         return cls(spark, load, now)
 

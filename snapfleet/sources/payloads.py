@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from snapfleet.functions.batches import python_values
 from snapfleet.functions.compression import CHUNK_BYTES, digest_archive, gunzip_bytes
 from snapfleet.plans.joins import among
+from snapfleet.plans.scratch import pin, qualified
 from snapfleet.plans.tasks import bounded_chunks, parallelism
 from snapfleet.sources.storage import Storage
 
@@ -25,6 +26,8 @@ ADDRESS = "struct<file: string, split: bigint, row: bigint>"
 # The arguments of `PayloadReader.read`.
 PLACE = ["address.file", "address.row"]
 
+_SPARK_ONLY = "spark_only"
+
 
 class PayloadReader:
     """Reads the payloads of one task. Each row group is decoded once if they come in order."""
@@ -61,9 +64,22 @@ def own_address() -> Column:
     return F.struct(file, "_metadata.file_block_start", "_metadata.row_index").cast(ADDRESS)
 
 
+def stored_at(table: DataFrame, location: str) -> DataFrame:
+    """A table as read from `location`, marked for `addressed` if only Spark can open its contents there."""
+    if "payload" not in table.columns or Storage().reaches(qualified(table.sparkSession, location)):
+        return table
+    return table.withMetadata("payload", {_SPARK_ONLY: True})
+
+
 def addressed(table: DataFrame) -> DataFrame:
-    """A table of contents with an `address` in place of each `payload`."""
-    return (table if "address" in table.columns else table.withColumn("address", own_address())).drop("payload")
+    """A table of contents with an `address` in place of each `payload`.
+
+    Contents that only Spark can open are first copied to the checkpoint folder, without a shuffle.
+    """
+    if "address" not in table.columns:
+        is_out_of_reach = _SPARK_ONLY in table.schema["payload"].metadata
+        table = (pin(table) if is_out_of_reach else table).withColumn("address", own_address())
+    return table.drop("payload")
 
 
 def scan_tasks(table: DataFrame) -> int:

@@ -4,6 +4,7 @@ A repository holds the same tables that a `Fleet` reads, so whatever a job write
 audited, verified and restored by every other part of the library.
 """
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
@@ -22,7 +23,7 @@ from snapfleet.functions.status import FAILURE_SCHEMA
 from snapfleet.functions.times import time_literal
 from snapfleet.keys import OBJECT, SERVER, SNAPSHOT
 from snapfleet.plans.joins import among, lookup, never_broadcast, not_among, union
-from snapfleet.plans.scratch import qualified
+from snapfleet.plans.scratch import qualified, write_parquet
 from snapfleet.plans.tasks import concurrently, fold_runs, local_rows, map_rows, transfer_tasks
 from snapfleet.sources.fleet import SCHEMAS, Fleet, table_location
 from snapfleet.sources.listing import list_files
@@ -93,10 +94,15 @@ class Repository:
 
         The copy never writes to the source, but shares its files. So the source's repository
         tables must stay as they are while the copy is used; `jobs.mirror` makes one that stands alone.
+        Archives that only Spark can open are copied instead of shared.
         """
         repository = Repository(spark, root)
         if not repository.store.version:
             parts = {name: [table_location(qualified(spark, folder), name)] for name in REPOSITORY_TABLES}
+            if not Storage().reaches(qualified(spark, folder)):
+                copy = f"{repository.store.root}/cloned_objects/{uuid.uuid4().hex}"
+                write_parquet(Fleet.read(spark, folder).repo_objects, copy)
+                parts["repo_objects"] = [copy]
             spares = {spare: parts[name] for name, spare in _SPARE.items()}
             n_shared = scan_tasks(repository.store.read("repo_objects", parts["repo_objects"]))
             repository.store.commit(replace=parts | spares, notes={"shared_tasks": n_shared})

@@ -10,7 +10,7 @@ from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from typing import TypeVar
 
-from pyarrow import NativeFile, fs
+from pyarrow import ArrowException, NativeFile, fs
 
 from snapfleet.functions.compression import CHUNK_BYTES
 from snapfleet.uris import split_uri
@@ -53,6 +53,14 @@ class Storage:
     transfers: int = 8
     _mounts: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
+    def reaches(self, uri: str) -> bool:
+        """Whether there is a file system for `uri`. Spark knows some that Arrow does not."""
+        try:
+            self._locate(uri)
+        except (OSError, ArrowException):
+            return False
+        return True
+
     def threads_for(self, uri: str) -> int:
         """How many transfers one task should run at a time under `uri`."""
         return 1 if isinstance(self._locate(uri)[0], fs.LocalFileSystem) else self.transfers

@@ -6,9 +6,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapfleet.plans.scratch import qualified
 from snapfleet.plans.tasks import TASK_BYTES, parallelism
 from snapfleet.sources.fleet import SCHEMAS, table_location
 from snapfleet.sources.payloads import own_address
+from snapfleet.sources.storage import Storage
 from snapfleet.sources.tables import TableSet
 
 
@@ -34,8 +36,9 @@ def backfill(
     """A stored table, which may grow between runs, as a stream of batches of `batch_bytes` or less.
 
     The first run lowers that size so that the table makes `min_batches`, and saves it in
-    `batch_folder`. Files are read in place, except that one larger than a batch is first cut into
-    pieces there, exactly once. A batch may hold one such piece besides its files.
+    `batch_folder`. Files are read in place, except that one larger than a batch, or with contents
+    that only Spark can open, is first cut into pieces there, exactly once. A batch may hold one
+    such piece besides its files.
     """
     location, state = table_location(fleet_folder, name), TableSet(spark, batch_folder, {})
     if not state.version:
@@ -46,11 +49,13 @@ def backfill(
 
     # A stream reads a folder or a pattern, and the table may be a single file.
     pattern, pieces = re.sub(r".\Z", r"[\g<0>]", location), f"{state.root}/pieces"
-    is_large = F.col("_metadata.file_size") > state.note("bytes")
-    cutting = spark.readStream.schema(SCHEMAS[name]).parquet(pattern).where(is_large).writeStream
+    stored = spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
+    is_out_of_reach = "payload" in stored.columns and not Storage().reaches(qualified(spark, location))
+    is_cut = F.col("_metadata.file_size") > (0 if is_out_of_reach else state.note("bytes"))
+    cutting = stored.where(is_cut).writeStream
     cutting = cutting.options(checkpointLocation=f"{state.root}/checkpoint", maxRecordsPerFile=state.note("rows"))
     cutting.trigger(availableNow=True).start(pieces).awaitTermination()
-    in_place = arrivals(spark, name, pattern, state.note("bytes")).where(~is_large)
+    in_place = arrivals(spark, name, pattern, state.note("bytes")).where(~is_cut)
     return in_place.union(arrivals(spark, name, pieces, batch_bytes=1))
 
 
