@@ -18,6 +18,11 @@ SETTINGS = {
     # A job is many short queries with small hash tables, which these two make cheaper to set up.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.buffer.pageSize": "4m",
+    # Nor need they a class loader per session, or a detailed plan text after every stage.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # A manifest row takes some seven bytes on disk, so the default of 4 MiB is too much for one core.
+    "spark.sql.files.openCostInBytes": "256k",
     # The streams remember every event id, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
