@@ -3,8 +3,7 @@
 Every byte becomes one character and every token a piece scored by its negative rank. With
 normalisation off, SentencePiece then merges exactly as the ranks say.
 
-Letters and digits are those of the Unicode version of the installed `regex`. A tokenizer built on
-an older version takes the few newer ones for signs, and splits around them differently.
+Letters and digits are those of Unicode 16, as in tiktoken 0.14, so that both split every text alike.
 """
 
 import base64
@@ -29,6 +28,17 @@ from snapfleet.uris import absolute
 
 # The pre-tokens of the public 50k vocabularies: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and digits that were added after Unicode 16. `regex` knows them, but they count as signs.
+_NEWER_CHARACTERS = (
+    r"[\x{558}\x{58B}\x{58C}\x{88F}\x{C5C}\x{CDC}\x{208F}\x{209D}-\x{209F}\x{A7CE}\x{A7CF}\x{A7D2}\x{A7D4}\x{A7DD}"
+    r"\x{A7E2}\x{A7F1}\x{AB6C}\x{AB6D}\x{107BB}-\x{107BF}\x{10940}-\x{10959}\x{10EC5}-\x{10EC7}\x{10ED9}-\x{10EEE}"
+    r"\x{11B0A}\x{11DB0}-\x{11DDB}\x{11DE0}-\x{11DE9}\x{11DF1}\x{1246F}\x{12475}-\x{1247F}\x{12550}-\x{12686}"
+    r"\x{16EA0}-\x{16EB8}\x{16EBB}-\x{16ED3}\x{16FF2}-\x{16FF6}\x{187F8}-\x{187FF}\x{18CD6}-\x{18CDA}"
+    r"\x{18D09}-\x{18D20}\x{18D80}-\x{18DF2}\x{18E00}-\x{19191}\x{191A0}-\x{191D2}\x{1B123}-\x{1B128}\x{1B168}"
+    r"\x{1D6A6}\x{1DF1F}-\x{1DF24}\x{1DF2B}-\x{1DF81}\x{1DF90}-\x{1DF96}\x{1DFCD}-\x{1DFFF}\x{1E6C0}-\x{1E6DE}"
+    r"\x{1E6E0}-\x{1E6E2}\x{1E6E4}\x{1E6E5}\x{1E6E7}-\x{1E6ED}\x{1E6F0}-\x{1E6F4}\x{1E6FE}\x{1E6FF}"
+    r"\x{2B73A}-\x{2B73F}\x{2B81E}\x{2CEA2}-\x{2CEAD}\x{323B0}-\x{33479}\x{3D000}-\x{3FC3F}]"
+)
 
 # Byte b is the letter U+0100 + b, so no piece holds white space or a control character.
 _TO_PIECE = {byte: 0x100 + byte for byte in range(256)}
@@ -100,7 +110,7 @@ class _Codec:
 
     def __init__(self, model: bytes, pattern: str):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.split = regex.compile(pattern).findall
+        self.pattern = regex.compile(pattern)
         pieces = self.processor.id_to_piece(list(range(self.processor.unk_id())))
         self.rank_of = {piece: rank for rank, piece in enumerate(pieces)}
         self.token_bytes = pa.array([piece.translate(_FROM_PIECE).encode("latin-1") for piece in pieces])
@@ -109,7 +119,7 @@ class _Codec:
     def encode(self, texts: pa.Array) -> list[pa.Array]:
         if len(self.packed) > _MEMORY_SIZE:
             self.packed.clear()
-        split_texts = list(map(self.split, python_values(texts)))
+        split_texts = self._pre_tokens(texts)
         unseen = list(set(chain.from_iterable(split_texts)).difference(self.packed))
         pieces = [pre_token.encode().decode("latin-1").translate(_TO_PIECE) for pre_token in unseen]
         for pre_token, piece, ids in zip(unseen, pieces, self.processor.encode(pieces, num_threads=1)):
@@ -132,6 +142,15 @@ class _Codec:
         tokens, n_tokens = self.encode(texts)
         return [tokens, n_tokens, *self.decode(tokens)]
 
+    def _pre_tokens(self, texts: pa.Array) -> list[list[str]]:
+        """The pattern sees a sign in place of each newer character, and the text is cut where it matches."""
+        masked = pc.replace_substring_regex(texts, _NEWER_CHARACTERS, "\ufffd")
+        split_texts = list(map(self.pattern.findall, python_values(masked)))
+        for row in pc.indices_nonzero(pc.not_equal(masked, texts)).to_pylist():
+            text, matches = texts[row].as_py(), self.pattern.finditer(masked[row].as_py())
+            split_texts[row] = [text[match.start() : match.end()] for match in matches]
+        return split_texts
+
     def _known_ids(self, packed: bytes | None) -> np.ndarray | None:
         if packed is None or len(packed) % _ID.itemsize:
             return None
