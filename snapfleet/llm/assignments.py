@@ -7,7 +7,7 @@ elsewhere in a text cannot throw it off.
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 _HEAD = re.compile(
@@ -15,7 +15,9 @@ _HEAD = re.compile(
       (?<![\w.-]) -{0,2} (?P<name>[A-Za-z_][\w.-]*+) ["']? \]? [ \t]*+
       (?: :[ \t]*+ &? (?:str|[Ss]tring|bytes|Final|Optional) [\w\[\]?]{0,20} [ \t]*+ (?==) )?     # a type
       (?P<operator> := | => | <- | =(?!=) | :(?![:/]) ) [ \t]*+
-    | \#define [ \t]++ (?P<macro>\w++) [ \t]++
+    | (?: \#define | \bENV ) [ \t]++ (?P<macro>\w++) [ \t]++ (?!=)
+    | (?<!\S) -- (?P<option>[A-Za-z][\w-]*+) [ \t]++ (?!-)
+    | (?<=\() ["'] (?P<argument>[A-Za-z_][\w.-]*+) ["'] , \s*+
     | < (?P<element>[A-Za-z_][\w.-]*+) > (?P<content>[^<>\n]++) (?=</(?P=element)>)
     """,
     re.VERBOSE | re.ASCII,
@@ -34,6 +36,11 @@ _TERM = re.compile(
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\|\||(?<=[ \t])\.\.?)\s*+|[ \t]*+(?:\\\n[ \t]*+)?(?=["'])""")
 _INTERPOLATION = re.compile(r"[$#]?\{\{? ?([A-Za-z_][\w.-]*) ?\}?\}|%\((\w+)\)s|(?<!\w)\$([A-Za-z_]\w*)")
 _ATTRIBUTE_PATH = re.compile(r"[A-Za-z_]+(?:\.[A-Za-z_]+)+")
+_QUOTED_NAME = re.compile(r"""["']([A-Za-z_][\w.-]*+)["']""")
+# How the names of functions end that take a setting's name, and then any value or default.
+_ACCESSOR = re.compile(r"(?i)(?:define|put|set|get|env|default|property|header)\(\Z")
+_BLOCK_MARK = re.compile(r"[|>][+-]?(?=\r?\n)")
+_URL_PASSWORD = re.compile(r"""://[^\s:/@]*+:([^\s/@?#"']++)@""")
 
 
 class Term(NamedTuple):
@@ -46,7 +53,7 @@ class Term(NamedTuple):
 
 
 class Binding(NamedTuple):
-    """A name and the terms of its value. A bare word after a colon `may_be_prose`."""
+    """A name and the terms of its value. A bare word after a colon or an option `may_be_prose`."""
 
     name: str
     terms: list[Term]
@@ -57,7 +64,7 @@ class Constants:
     """The bindings of one text, and the literals that flow into each."""
 
     def __init__(self, text: str):
-        self.bindings = list(_bindings(text, 0, len(text)))
+        self.bindings = [*_with_stated_names(text, _bindings(text, 0, len(text))), *_url_passwords(text)]
         self._places = defaultdict(list)
         for place, binding in enumerate(self.bindings):
             self._places[binding.name].append(place)
@@ -93,19 +100,49 @@ def _bindings(text: str, position: int, end: int) -> Iterator[Binding]:
             yield Binding(head["element"], _interpolated(text, *head.span("content")), False)
             yield from _bindings(text, *head.span("content"))
             continue
+        if head["argument"] and not _ACCESSOR.search(text, max(head.start() - len("property("), 0), head.start()):
+            continue
+        if head["operator"] == ":" and (block := _indented_block(text, head, end)):
+            yield Binding(head["name"], _interpolated(text, *block), False)
+            continue
         matches = list(_term_matches(text, position, end))
-        after_colon = head["operator"] == ":" and len(matches) == 1 and matches[0]["bare"] is not None
-        # In `Note: key = value`, the colon only introduces the real binding.
-        inner = after_colon and text[position - 1] != ":" and _HEAD.match(text, position, end)
+        is_one_word = len(matches) == 1 and matches[0]["bare"] is not None
+        may_be_prose = is_one_word and (head["operator"] == ":" or head["option"] is not None)
+        # In `Note: key = value` and `--env key=value`, the head only introduces the real binding.
+        inner = may_be_prose and text[position - 1] != ":" and _HEAD.match(text, position, end)
         if not matches or inner and _TERM.match(text, inner.end(), end):
             continue
         position = matches[-1].end()
-        yield Binding(head["name"] or head["macro"], [t for each in matches for t in _terms(text, each)], after_colon)
+        terms = [term for each in matches for term in _terms(text, each, is_code=head["argument"] is not None)]
+        yield Binding(head["name"] or head[head.lastgroup], terms, may_be_prose)
         for match in matches:
             if match["bare"] is None:
                 yield from _bindings(text, *match.span(match.lastgroup))
 
 
+def _with_stated_names(text: str, bindings: Iterable[Binding]) -> Iterator[Binding]:
+    """Many formats state a setting as a `name` or `key` and then a `value`, which is bound to that name."""
+    stated = None
+    for binding in bindings:
+        field, terms = binding.name.lower(), binding.terms
+        yield Binding(stated, terms, False) if stated and field == "value" else binding
+        stated = text[terms[0].start : terms[0].end] if field in ("name", "key") and len(terms) == 1 else None
+
+
+def _url_passwords(text: str) -> Iterator[Binding]:
+    return (Binding("password", _interpolated(text, *each.span(1)), False) for each in _URL_PASSWORD.finditer(text))
+
+
+def _indented_block(text: str, head: re.Match, end: int) -> tuple[int, int] | None:
+    """Where a YAML block lies: the lines after `|` or `>` that are indented further than the key."""
+    if not (mark := _BLOCK_MARK.match(text, head.end(), end)):
+        return None
+    n_spaces = head.start() - text.rfind("\n", 0, head.start())
+    indent = rf"\r?\n {{{n_spaces},}}+"
+    lines = re.compile(rf"{indent}([^\r\n]++(?:{indent}[^\r\n]++)*+)").match(text, mark.end(), end)
+    return lines and lines.span(1)
+
+
 def _term_matches(text: str, position: int, end: int) -> Iterator[re.Match]:
     """The strings and bare words that are concatenated from `position` on."""
     while match := _TERM.match(text, position, end):
@@ -116,12 +153,14 @@ def _term_matches(text: str, position: int, end: int) -> Iterator[re.Match]:
         position = joiner.end()
 
 
-def _terms(text: str, match: re.Match) -> list[Term]:
+def _terms(text: str, match: re.Match, is_code: bool) -> list[Term]:
+    """A call stands for the setting that it looks up, if any. In code, a bare word is never a literal."""
     if match["call"]:
-        return []
+        key = (match["call"] == "[" or _ACCESSOR.search(match[0])) and _QUOTED_NAME.match(text, match.end())
+        return [Term(*key.span(1), key[1], False)] if key else []
     start, end = match.span(match.lastgroup)
     if match["bare"] and "$" not in match["bare"]:
-        return [Term(start, end, match["bare"], not _ATTRIBUTE_PATH.fullmatch(match["bare"]))]
+        return [Term(start, end, match["bare"], not is_code and not _ATTRIBUTE_PATH.fullmatch(match["bare"]))]
     return _interpolated(text, start, end)
 
 

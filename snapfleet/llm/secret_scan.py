@@ -37,12 +37,13 @@ _HARMLESS_ENDINGS = set(
 )
 _PLACEHOLDER = re.compile(
     r"(?is)(.)\1*|[<\[].*[>\]]|(your|example|dummy|change.?me|placeholder|redacted).*"
-    r"|none|null|true|false|undefined|string|required|optional|(bearer|basic) ?"
+    r"|none|null|true|false|undefined|string|required|optional|password|(bearer|basic) ?"
 )
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_NAME_STEM = re.compile("pass|pwd|secret|token|credential|key|auth|bearer")
-_BINDING_SIGNS = ("=", ":", "<", "#define")
-_LEAST_LENGTH = 6
+_NAME_STEM = re.compile("pass|pwd|secret|token|credential|key|auth|bearer|://")
+_BINDING_SIGNS = ("=", ":", "<", "(", "--", "#define", "ENV")
+_WORD_GAP = re.compile(r"\S +(?=\S)")
+_LEAST_LENGTH, _LONGEST_WORD = 6, 40
 _SECRET_TYPE = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "name": pa.string(), "score": pa.float64()}
 )
@@ -128,7 +129,8 @@ def _plausibility(value: str, may_be_prose: bool) -> float:
     if may_be_prose and value.rstrip(".!?:").replace("-", "").isalpha():
         return 0.3
     bits = -sum(count * math.log2(count / len(value)) for count in Counter(value).values())
-    return 0.5 if value.count(" ") > 1 else 0.6 + 0.4 * min(bits / 64, 1)
+    reads_as_words = len(_WORD_GAP.findall(value)) > 1 and all(len(word) <= _LONGEST_WORD for word in value.split())
+    return 0.5 if reads_as_words else 0.6 + 0.4 * min(bits / 64, 1)
 
 
 def _masked(text: str, mask: str, min_score: float) -> str | None:
