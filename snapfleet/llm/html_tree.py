@@ -36,6 +36,8 @@ _FURNITURE_WORDS = set(
     "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
     "related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Elements that may well be called a header or footer without being the page's.
+_OWN_HEADERS = HEADINGS | {"td", "tfoot", "th", "thead", "tr"}
 
 _MARKUP = re.compile(
     r"""
@@ -102,7 +104,7 @@ class _Builder:
         self.root = Node("body", "", False, [])
         self.open_blocks = [self.root]
         self.pieces, self.n_linked = [], 0
-        self.in_link = self.after_break = False
+        self.in_link = self.in_code = self.after_break = False
         # The inline furniture being skipped, once per open element of that tag, and its block's depth.
         self.skipped, self.skipped_depth = [], 0
 
@@ -133,10 +135,12 @@ class _Builder:
         elif self.skipped:
             if tag == self.skipped[0]:
                 self.skipped.append(tag)
-        elif _described(tag, attributes)[1]:
+        elif self._described(tag, attributes)[1]:
             self.skipped, self.skipped_depth = [tag], len(self.open_blocks)
         elif tag == "a":
             self.in_link = True
+        elif tag == "code":
+            self.in_code = True
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -146,6 +150,8 @@ class _Builder:
             self.skipped.pop()
         elif tag == "a":
             self.in_link = False
+        elif tag == "code":
+            self.in_code = False
 
     def _open_block(self, tag: str, attributes: str) -> None:
         self.end_text()
@@ -154,7 +160,7 @@ class _Builder:
         if self.open_blocks[-1].tag == "p":
             self._close_blocks({"p"}, set())
         if len(self.open_blocks) < _MAX_DEPTH:
-            node = Node(tag, *_described(tag, attributes), [])
+            node = Node(tag, *self._described(tag, attributes), [])
             self.open_blocks[-1].children.append(node)
             self.open_blocks.append(node)
 
@@ -162,26 +168,35 @@ class _Builder:
         for depth in range(len(self.open_blocks) - 1, 0, -1):
             if self.open_blocks[depth].tag in tags:
                 del self.open_blocks[depth:]
-                self.in_link = False
+                self.in_link = self.in_code = False
                 if depth < self.skipped_depth:
                     self.skipped = []
                 return
             if self.open_blocks[depth].tag in limits:
                 return
 
-
-def _described(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's name, and whether it is marked as furniture or hidden."""
-    if not attributes or not _TELLING_ATTRIBUTE.search(attributes):
-        return "", tag in _FURNITURE_TAGS
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    # A heading's id repeats its text, which may well speak of cookies or menus.
-    classes, ids = values.get("class", "").split(), [] if tag in HEADINGS else values.get("id", "").split()
-    words = {word.lower() for name in [*classes, *ids, values.get("role", "")] for word in _name_words(name)}
-    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    is_furniture = tag in _FURNITURE_TAGS or bool(is_hidden or words & _FURNITURE_WORDS)
-    names = classes if tag in PROSE else classes + ids
-    return re.sub(r"\d+", "", names[0]) if names else "", is_furniture
+    def _described(self, tag: str, attributes: str) -> tuple[str, bool]:
+        """An element's name, and whether it is marked as furniture or hidden."""
+        if not attributes or not _TELLING_ATTRIBUTE.search(attributes):
+            return "", tag in _FURNITURE_TAGS
+        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        # A heading's id repeats its text, which may well speak of cookies or menus.
+        in_heading = tag in HEADINGS or self.open_blocks[-1].tag in HEADINGS
+        classes, ids = values.get("class", "").split(), [] if in_heading else values.get("id", "").split()
+        words = {word.lower() for name in [*classes, *ids, values.get("role", "")] for word in _name_words(name)}
+        if in_heading or tag in _OWN_HEADERS:
+            words -= {"header", "footer"}
+        is_marked = not words.isdisjoint(_FURNITURE_WORDS) and not self._in_listing()
+        names = classes if tag in PROSE else classes + ids
+        return re.sub(r"\d+", "", names[0]) if names else "", tag in _FURNITURE_TAGS or is_marked or _is_hidden(values)
+
+    def _in_listing(self) -> bool:
+        """In source code, a class such as `comment` names syntax."""
+        return self.in_code or any(block.tag == "pre" for block in self.open_blocks)
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    return "hidden" in values or values.get("aria-hidden") == "true" or bool(_INVISIBLE.search(values.get("style", "")))
 
 
 def _name_words(name: str) -> list[str]:

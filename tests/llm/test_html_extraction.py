@@ -124,6 +124,22 @@ def test_markup_is_read_as_browsers_read_it(page, text):
     assert extracted(page) == [text]
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<pre>x = 1 <span class="token comment"># why</span><button>Copy</button></pre>', "x = 1 # why"),
+        ('<p><code><i class="comment">// so</i></code> ends<i class="comment">a reader</i>', "// so ends"),
+        ('<p><code>never closed</p><div class="comments">a reader</div>', "never closed"),
+        ('<h2 class="section-header">One</h2><h2 class="widget-header">Tags</h2><p>text', "One\n\ntext"),
+        ('<h2><a class="header" href="#a">One</a></h2><h2><span id="Social_life">Two</span></h2>', "One\n\nTwo"),
+        ('<article><div class="header">Site</div><table><tr class="header"><th>Year<tr><td>1999', "Year\n\n1999"),
+    ],
+    ids=range(6),
+)
+def test_code_headings_and_tables_stay_though_named_like_furniture(page, text):
+    assert extracted(page) == [text]
+
+
 def test_hosts_are_aligned_apart_and_a_large_one_in_cohorts(spark):
     pages = [(f"https://{name}.example.org/{n}", *page) for name in LAYOUTS for n, page in enumerate(site(name, 9))]
     pages += [(f"http://user@HOT.example.org:80/{n}", *page) for n, page in enumerate(site("unnamed", 200, seed=1))]
