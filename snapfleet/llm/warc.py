@@ -13,16 +13,25 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapfleet.functions.compression import CHUNK_BYTES
 from snapfleet.llm.frames import row_tuples, sliced_batches
-from snapfleet.llm.warc_format import MAX_RECORD_BYTES, archive_chunks, labelled_digest, read_records, record_bytes
+from snapfleet.llm.warc_format import (
+    MAX_RECORD_BYTES,
+    archive_chunks,
+    labelled_digest,
+    leading_decompressor,
+    read_records,
+    record_bytes,
+)
 from snapfleet.plans.joins import lookup
 from snapfleet.plans.scratch import pin, qualified
-from snapfleet.plans.tasks import expand_rows, local_rows, transfer_tasks
+from snapfleet.plans.tasks import expand_rows, fold_runs, local_rows, transfer_tasks
 from snapfleet.sources.listing import list_files
 from snapfleet.sources.storage import Storage
 
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _FRAMES_PER_WRITE = 32
+_RECORD = "offset bigint, n_bytes bigint, headers map<string, string>, payload binary, error string"
 
 
 def write_warc(
@@ -73,9 +82,9 @@ def read_warc(
     """The records of the archives (`path`, `n_bytes`), which tasks stream one frame at a time.
 
     A row has `path`, the frame's `offset` and `n_bytes`, `headers` by lower-case name, and the
-    `payload` without its HTTP header. A frame that is damaged, is too large, or holds anything
-    but one record with valid fields, length and digests has an `error` instead, and the records
-    after it are still read. An empty archive and a null path have no rows.
+    `payload` without its HTTP header and chunking. A frame that is damaged, is too large, or holds
+    anything but one record with valid fields, length and digests has an `error` instead, and the
+    records after it are still read. An empty archive and a null path have no rows.
     """
 
     def records(path: str) -> Iterator[tuple]:
@@ -83,15 +92,36 @@ def read_warc(
 
     archives = archives.where(F.col("path").isNotNull())
     paths = archives.select("path").repartitionByRange(transfer_tasks(archives, "n_bytes"), "path")
-    outputs = "offset bigint, n_bytes bigint, headers map<string, string>, payload binary, error string"
-    return expand_rows(paths, records, ["path"], outputs)
+    return expand_rows(paths, records, ["path"], _RECORD)
+
+
+def read_warc_at(
+    places: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES, storage: Storage = Storage()
+) -> DataFrame:
+    """`read_warc` for stretches of whole frames (`path`, `offset`, `n_bytes`), as an index lists them.
+
+    Only those bytes and the dictionary are decoded, and any number of tasks can share one large
+    archive. A stretch that cuts a frame has an `error` for it, one with a null has no rows, and a
+    repeated one is read again. Other columns are ignored.
+    """
+
+    def records(key: tuple[str], stretches: Iterator[tuple[int, int]]) -> Iterator[tuple]:
+        with storage.open(*key) as file:
+            decompressor = leading_decompressor(_chunks_at(file, 0, file.size()), max_record_bytes)
+            for offset, n_bytes in stretches:
+                chunks = _chunks_at(file, offset, n_bytes)
+                yield from map(tuple, read_records(chunks, max_record_bytes, offset, decompressor))
+
+    places = pin(places.select("path", "offset", "n_bytes").dropna())
+    dealt = places.repartitionByRange(transfer_tasks(places, "n_bytes"), "path", "offset")
+    return fold_runs(dealt.sortWithinPartitions("path", "offset"), records, ["path"], ["offset", "n_bytes"], _RECORD)
 
 
 def index_pages(records: DataFrame) -> DataFrame:
     """A row per response or revisit, with the size and SHA-1 of the payload that it stands for.
 
     `refers_to` is the `page_id` of a revisit's response; all three are null if that is not among
-    the records. Damaged frames keep their row, with only `path`, `offset` and `error`.
+    the records. Damaged frames keep their row, with only `path`, `offset`, `n_bytes` and `error`.
     """
     header, is_revisit = F.col("headers").getItem, F.col("record_type") == "revisit"
     light = records.select(
@@ -103,6 +133,7 @@ def index_pages(records: DataFrame) -> DataFrame:
         header("warc-target-uri").alias("url"),
         "path",
         "offset",
+        "n_bytes",
         "error",
     )
     light = pin(light.where("record_type IN ('response', 'revisit') OR error IS NOT NULL"))
@@ -117,10 +148,16 @@ def index_pages(records: DataFrame) -> DataFrame:
         "url",
         "path",
         "offset",
+        "n_bytes",
         "error",
     )
 
 
+def _chunks_at(file: pa.NativeFile, offset: int, n_bytes: int) -> Iterator[bytes]:
+    end = min(offset + n_bytes, file.size())
+    return (file.read_at(min(CHUNK_BYTES, end - start), start) for start in range(offset, end, CHUNK_BYTES))
+
+
 def _write_archive(
     storage: Storage, folder: str, stamp: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

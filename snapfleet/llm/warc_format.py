@@ -5,6 +5,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from itertools import chain
 from typing import NamedTuple
 
@@ -30,6 +31,10 @@ _REQUIRED = {
     "content-length": re.compile(r"[0-9]{1,18}"),
 }
 _TYPES_WITH_TARGET = {"response", "resource", "request", "revisit", "conversion", "continuation"}
+# HTTP as servers really send it, some of them with bare line feeds.
+_HTTP_GAP = re.compile(rb"\n\r?\n")
+_CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*\bchunked")
+_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,8})[ \t]*(?:;[^\r\n]*)?\r?\n")
 
 
 class Record(NamedTuple):
@@ -77,9 +82,26 @@ def archive_chunks(records: Iterator[bytes]) -> Iterator[bytes]:
     yield from map(compressor.compress, chain(samples, records))
 
 
-def read_records(chunks: Iterable[bytes], max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record]:
-    """Stream an archive. After a damaged frame, reading goes on at the next frame's magic number."""
-    source, decompressor = _Source(chunks), zstandard.ZstdDecompressor()
+def leading_decompressor(chunks: Iterable[bytes], max_bytes: int) -> zstandard.ZstdDecompressor | None:
+    """A decompressor with the dictionary that an archive begins with, if it has a sound one."""
+    source = _Source(chunks)
+    if source.peek(0, 4) == _DICTIONARY:
+        with suppress(_Damage, zstandard.ZstdError):
+            return _decompressor(_skippable_frame(source, max_bytes), max_bytes)
+    return None
+
+
+def read_records(
+    chunks: Iterable[bytes],
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    start: int = 0,
+    decompressor: zstandard.ZstdDecompressor | None = None,
+) -> Iterator[Record]:
+    """Stream an archive, or with its `leading_decompressor` the frames from offset `start` on.
+
+    After a damaged frame, reading goes on at the next frame's magic number.
+    """
+    source, decompressor = _Source(chunks, start), decompressor or zstandard.ZstdDecompressor()
     while magic := source.peek(0, 4):
         offset = source.offset
         try:
@@ -99,8 +121,8 @@ def read_records(chunks: Iterable[bytes], max_record_bytes: int = MAX_RECORD_BYT
 class _Source:
     """A stream of bytes in which one can look ahead of `offset`."""
 
-    def __init__(self, chunks: Iterable[bytes]):
-        self.offset, self._ahead, self._chunks = 0, bytearray(), filter(None, chunks)
+    def __init__(self, chunks: Iterable[bytes], offset: int = 0):
+        self.offset, self._ahead, self._chunks = offset, bytearray(), filter(None, chunks)
 
     def peek(self, start: int, end: int) -> bytes:
         while len(self._ahead) < end and (chunk := next(self._chunks, None)):
@@ -170,17 +192,40 @@ def _parsed(record: bytes) -> tuple[dict[str, str], bytes]:
         raise _Damage("content-length is not the length of the block")
     block = rest[:length]
     is_http = headers.get("content-type", "").lower().startswith("application/http")
-    payload = block.partition(_GAP)[2] if is_http else block
+    body, payload = _http_body(block) if is_http else (block, block)
     _check_digest(headers, "warc-block-digest", block)
     # These records state the digest of a payload that lies elsewhere, wholly or in part.
     if headers["warc-type"] != "revisit" and not {"warc-truncated", "warc-segment-number"} & headers.keys():
-        _check_digest(headers, "warc-payload-digest", payload)
+        # The standard means the payload, but many crawlers hash the body with its chunk sizes.
+        _check_digest(headers, "warc-payload-digest", payload, body)
     return headers, payload
 
 
-def _check_digest(headers: dict[str, str], name: str, data: bytes) -> None:
+def _http_body(message: bytes) -> tuple[bytes, bytes]:
+    """The body of an HTTP message as it was sent, and without its chunking."""
+    if not (gap := _HTTP_GAP.search(message)):
+        return b"", b""
+    body = message[gap.end() :]
+    return body, _without_chunking(body) if _CHUNKED.search(message, 0, gap.start()) else body
+
+
+def _without_chunking(body: bytes) -> bytes:
+    """Some crawlers undo the chunking but keep its header, so anything but whole chunks stays as it is."""
+    pieces, position = [], 0
+    while line := _CHUNK_SIZE.match(body, position):
+        if not (size := int(line[1], 16)):
+            return b"".join(pieces)
+        position = line.end() + size
+        pieces.append(body[line.end() : position])
+    return body
+
+
+def _check_digest(headers: dict[str, str], name: str, *readings: bytes) -> None:
     algorithm, _, stated = headers.get(name, "").lower().partition(":")
-    if algorithm in ("md5", "sha1", "sha256", "sha512"):
+
+    def matches(data: bytes) -> bool:
         digest = hashlib.new(algorithm, data).digest()
-        if stated != digest.hex() and stated.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("="):
-            raise _Damage(f"{name} does not match")
+        return stated == digest.hex() or stated.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
+
+    if algorithm in ("md5", "sha1", "sha256", "sha512") and not any(map(matches, readings)):
+        raise _Damage(f"{name} does not match")

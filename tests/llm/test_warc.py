@@ -10,13 +10,14 @@ import zstandard
 
 from snapfleet.llm import queries
 from snapfleet.llm.queries_sql import ARCHIVED_PAGES_SQL
-from snapfleet.llm.warc import index_pages, list_warc, read_warc, write_warc
+from snapfleet.llm.warc import index_pages, list_warc, read_warc, read_warc_at, write_warc
 from snapfleet.llm.warc_format import archive_chunks, labelled_digest, read_records, record_bytes
 from tests.helpers import assert_same_rows, rows_of, sql_rows, tuples_of
 from tests.llm.corpora import by_repr, prose, table
 from tests.test_storage import FatalStorage
 
 PAGES = "page_id bigint, url string, html string"
+PLACES = "path string, offset bigint, n_bytes bigint"
 HEADERS = {
     "WARC-Type": "resource",
     "WARC-Record-ID": "<urn:made-up:1>",
@@ -82,6 +83,38 @@ def test_headers_and_lengths_are_validated(old, new, error):
     assert error in damaged and sound == b"body"
 
 
+@pytest.mark.parametrize(
+    ("head", "body", "payload"),
+    [
+        (b"Transfer-Encoding: chunked\r\n\r\n", b"2\r\nab\r\nA;x=y\r\n0\r\n3456789\r\n0\r\n\r\n", b"ab0\r\n3456789"),
+        (b"transfer-encoding: Chunked\n\n", b"2\nab\n0\nTrailer: x\n\n", b"ab"),
+        (b"Transfer-Encoding: chunked\r\n\r\n", b"face\r\nalready undone", b"face\r\nalready undone"),
+        (b"Server: chunked\r\n\r\n", b"2\r\nab\r\n0\r\n\r\n", b"2\r\nab\r\n0\r\n\r\n"),
+    ],
+)
+def test_chunking_is_undone_whichever_form_the_digest_covers(head, body, payload):
+    def response(hashed: bytes) -> bytes:
+        headers = HEADERS | {"Content-Type": "application/http", "WARC-Payload-Digest": labelled_digest(hashed)}
+        return zstandard.compress(record_bytes(headers, b"HTTP/1.1 200 OK\r\n" + head + body))
+
+    assert outcomes(response(payload), response(body)) == [payload, payload]
+    assert outcomes(response(b"other")) == ["warc-payload-digest does not match"]
+
+
+def test_tasks_share_one_archive_by_the_places_of_its_frames(spark, tmp_path, frames):
+    archive = tmp_path / "one.warc.zst"
+    path, size = str(archive), archive.write_bytes(b"".join(frames))
+    places = [(path, record.offset, record.n_bytes) for record in read_records(frames)]
+    records = read_warc_at(table(spark, places, PLACES)).selectExpr("offset", "payload", "spark_partition_id() AS task")
+    offsets, payloads, tasks = zip(*sorted(tuples_of(records)))
+    assert list(offsets) == [place[1] for place in places] and list(payloads) == BLOCKS and len(set(tasks)) > 1
+
+    odd = [(path, offsets[-2], size), places[0], places[0], (path, offsets[3], 20), (path, None, 9), (None, 0, 9)]
+    found = read_warc_at(table(spark, odd, PLACES)).selectExpr("payload", "error IS NULL")
+    assert tuples_of(found) == by_repr([*((BLOCKS[n], True) for n in (-2, -1, 0, 0)), (None, False)])
+    assert tuples_of(read_warc_at(table(spark, [], PLACES))) == []
+
+
 def test_pages_come_back_through_lost_tasks_with_large_copies_as_revisits(spark, tmp_path):
     large, small, tricky = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" * 90_000
     rows = [(1, "a b\r\nc: d", large), (5, None, large), (3, "", large), (3, "", large), (None, "u", large)]
@@ -96,7 +129,10 @@ def test_pages_come_back_through_lost_tasks_with_large_copies_as_revisits(spark,
         payload, kind = (html or "").encode(), ("revisit", 5) if html == large and page_id != 5 else ("response", None)
         expected.append((page_id, len(payload), sha1(payload).hexdigest(), *kind, None))
     index = index_pages(read_warc(written))
-    assert tuples_of(index.drop("url", "path", "offset")) == by_repr(expected)
+    assert tuples_of(index.drop("url", "path", "offset", "n_bytes")) == by_repr(expected)
+    assert tuples_of(read_warc_at(index.where("page_id IN (5, 7)")), "payload") == by_repr(
+        (html.encode(),) for html in (large, small)
+    )
     assert {("a%20b%0D%0Ac:%20d",), ("about:blank",)} < set(tuples_of(index, "url"))
     with pytest.raises(FileExistsError):
         write_warc(pages, folder)
