@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,10 +59,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     """A row per document (`doc_id`, `text`) and item (`item_id`, `text`) that has leaked into it.
 
     It has the `coverage` and the `tiles`, which count in tokens: lower-cased runs of letters and
-    digits. A coverage exactly at the threshold is a leak. Null and empty texts, and items shorter
-    than `min_match`, match nothing. Null ids are ids like any other; a repeated item counts once
-    and a repeated document every time. Other columns are ignored, and if either table is empty
-    so is the result.
+    digits, or single Han characters. Equivalent Unicode spellings of a token are equal.
+
+    A coverage exactly at the threshold is a leak. Null and empty texts, and items shorter than
+    `min_match`, match nothing. Null ids are ids like any other; a repeated item counts once and a
+    repeated document every time. Other columns are ignored, and if either table is empty so is
+    the result.
     """
     keyed = with_document_key(docs.select("doc_id", "text"))
     leaks = lookup(keyed.drop("text"), _leaks(keyed, benchmark, overlap), DOCUMENT_KEY)
@@ -140,8 +143,14 @@ def _telling_seeds(item_seeds: DataFrame, doc_seeds: DataFrame, overlap: Overlap
     return items.select("item", F.explode("seeds").alias("seed"))
 
 
+def _plainly_spelled(tokens: pa.Array) -> pa.Array:
+    """Undo case, ligatures, wide forms and soft hyphens, and space out Han, which is written without spaces."""
+    visible = pc.replace_substring_regex(pc.utf8_normalize(tokens, "NFKD"), r"\p{Cf}", "")
+    return pc.replace_substring_regex(pc.utf8_lower(visible), r"\p{Han}", r" \0 ")
+
+
 def _tokenize(min_match: int, texts: pa.Array) -> list[pa.Array]:
-    words = split_folded(texts, _SEPARATOR)
+    words = split_folded(texts, _SEPARATOR, _plainly_spelled)
     tokens = np.split(words.hashes(), words.offsets[1:-1])
     seeds = [window_hashes(each, min_match) for each in tokens]
     return [list_array([each.view(np.int64) for each in lists], np.int64) for lists in (tokens, seeds)]
@@ -155,7 +164,7 @@ def _find_excerpts(
     A zero follows each stretch of tokens, so that no tile can bridge two of them.
     """
     for batch in sliced_batches(batches):
-        words = split_folded(batch["text"], _SEPARATOR)
+        words = split_folded(batch["text"], _SEPARATOR, _plainly_spelled)
         hashes = words.hashes()
         tokens, seeds = hashes.view(np.int64), window_hashes(hashes, min_match).view(np.int64)
         starts = passing(seed_filter.value, seeds)

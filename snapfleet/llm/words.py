@@ -1,5 +1,6 @@
 """Splitting batches of texts into words, and hashing words and runs of words."""
 
+from collections.abc import Callable
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -35,13 +36,13 @@ def split_at_spaces(texts: pa.Array) -> Words:
     return _encoded(pc.ascii_split_whitespace(texts))
 
 
-def split_folded(texts: pa.Array, separator: str) -> Words:
-    """The lower-cased words between white space and matches of the `separator` pattern.
+def split_folded(texts: pa.Array, separator: str, fold: Callable[[pa.Array], pa.Array] = pc.utf8_lower) -> Words:
+    """The folded words between white space and matches of the `separator` pattern.
 
-    The pattern runs over each distinct token once, not over the texts.
+    `fold` and the pattern run over each distinct token once, not over the texts.
     """
     tokens = split_at_spaces(texts)
-    parts = _encoded(pc.split_pattern_regex(pc.utf8_lower(tokens.vocabulary), separator))
+    parts = _encoded(pc.split_pattern_regex(fold(tokens.vocabulary), separator))
     expanded = pa.LargeListArray.from_arrays(parts.offsets, parts.codes).take(tokens.codes)
     return Words(parts.vocabulary, expanded.flatten().to_numpy(), expanded.offsets.to_numpy()[tokens.offsets])
 

@@ -75,6 +75,13 @@ def test_half_an_item_at_the_end_of_a_long_text_counts_and_ties_go_to_the_smalle
     assert tuples_of(drop_contaminated(docs, benchmark), "doc_id", "coverage") == [(n, "extra") for n in (2, 3, 3)]
 
 
+def test_other_spellings_and_text_without_spaces_hide_no_leak(spark):
+    benchmark = table(spark, [(1, "the first café opened in 1999"), (2, "小明有三个苹果他吃了一个还剩几个")], ITEMS)
+    docs = [(1, "So THE ﬁrst café o\xadpened in １９９９!"), (2, "请问他吃了一个还剩几个如果小明有三个苹果呢")]
+    docs += [(3, "the first cafe opened in 2000"), (4, "小红有三个橙子她吃了两个")]
+    assert tuples_of(find_leaks(table(spark, docs), benchmark).drop("tiles")) == [(1, 1, 1.0), (2, 2, 1.0)]
+
+
 def test_empty_tables_have_no_leaks(spark):
     rows = [(1, "one two three four")]
     assert drop_contaminated(table(spark, rows), table(spark, [], ITEMS)).count() == 1
