@@ -84,7 +84,7 @@ def similar_pairs(
 ) -> DataFrame:
     """Every link between different shingle sets: `doc_id`, `other_id`, `n_shared` and `n_union`.
 
-    A set goes by the least id among its documents, and the lesser id comes first. Unlike the
+    A set goes by the least id among its `set_members`, and the lesser id comes first. Unlike the
     groups, this result grows with the square of the number of near copies of a text.
     """
     join = _Join.of(docs, similarity, slice_shingles)
@@ -96,6 +96,17 @@ def similar_pairs(
     return links.select(F.least(*ids).alias("doc_id"), F.greatest(*ids).alias("other_id"), "n_shared", "n_union")
 
 
+def set_members(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """For every row, its `doc_id` and the `set_id` under which `similar_pairs` lists its links.
+
+    Rows of one set all link with each other. Null and blank texts have no set.
+    """
+    rows = with_computed(docs, text_or_empty(), lambda: partial(_sketch, similarity), _SKETCHES)
+    rows = pin(rows.select("doc_id", "n_shingles", "digest"))
+    sets = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("set_id"))
+    return lookup(rows, sets, ["digest"], "left").select("doc_id", "set_id")
+
+
 @dataclass(frozen=True)
 class _Join:
     """The saved candidates of a join: a row per document, per node, and per node in a bucket."""

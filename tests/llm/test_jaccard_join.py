@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from snapfleet.llm import bloom, jaccard_join, queries
 from snapfleet.llm.components import component_roots
-from snapfleet.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from snapfleet.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, set_members, similar_pairs
 from snapfleet.llm.parity_sketch import Similarity, bit_sketches, symmetric_difference
 from snapfleet.plans.tasks import local_rows
 from tests.helpers import table_rows, tuples_of
@@ -85,6 +85,13 @@ def test_every_link_between_different_sets_is_listed(spark, corpus):
     assert tuples_of(similar_pairs(table(spark, rows), slice_shingles=1500)) == by_repr(expected)
 
 
+def test_copies_go_by_the_least_id_of_their_set(spark):
+    rows = [(4, "a b c"), (4, "a b c"), (2, "C  b a"), (None, "a b c"), (3, "a b c d"), (5, None), (6, " ")]
+    members = set_members(table(spark, rows), Similarity(shingle_words=1))
+    assert tuples_of(members) == by_repr([(4, 2), (4, 2), (2, 2), (None, 2), (3, 3), (5, None), (6, None)])
+    assert tuples_of(set_members(table(spark, []))) == []
+
+
 def test_one_row_of_each_group_stays_and_a_tie_with_the_threshold_links(spark):
     rows = [(7, "a b c d"), (2, "a b c d e"), (2, "a b c d e"), (None, "A b c d"), (9, "a b c x y"), (4, None), (5, "")]
     docs = table(spark, rows)
