@@ -1,31 +1,41 @@
 """Extracting the main text of web pages by wrapper induction.
 
-Pages are parsed where they are read, and only their compressed block trees are shuffled. A host
-with many pages is dealt into *cohorts*, each of which induces the wrapper for itself, so every
-page takes part in an alignment and no task holds a whole site.
+Pages are parsed once, where they are read. Only a host's distinct *skeletons*, which hold no text,
+stream through one task to be aligned. What the pages have in each slot is then summed over the
+whole host and joined back to them, so a host has one wrapper whatever its size.
 """
 
 import json
-from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import batched, groupby
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from snapfleet.functions.batches import python_values
+from snapfleet.llm import wrapper
 from snapfleet.llm.frames import in_groups, row_tuples, sliced_batches, text_or_empty, with_computed
 from snapfleet.llm.html_tree import Node, parse_page
-from snapfleet.llm.wrapper import main_texts
-from snapfleet.plans.joins import lookup
-from snapfleet.plans.scratch import pin
+from snapfleet.plans.joins import flagged, lookup, union
+from snapfleet.plans.scratch import pin, pin_large
 
 COHORT_PAGES = 64
 
 _TASK_PAGES = 5000
-_COHORT = ["host", "cohort"]
+_PAGE, _SHAPE, _SLOT = (["site", name] for name in ("page", "shape", "slot"))
+_SUMS = ["n_pages", "n_chars", "n_linked", "n_blocks", "prose"]
+_PARSED = """
+    tree binary, identity bigint, skeleton string,
+    texts array<struct<
+        place: int, text: bigint, inner: int, outer: int, is_first: boolean, n_chars: int, n_linked: int, prose: bigint
+    >>,
+    blocks array<int>
+"""
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
@@ -39,19 +49,23 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     alone on its host, or has no host, is judged by its own structure. Copies of an article are
     not taken for template, and of equally likely slots the first wins. Other columns are ignored,
     and an empty table gives an empty result.
+
+    A task hands on the texts of `cohort_pages` pages at a time, which has no bearing on the result.
     """
     pages = pages.select(F.col("page_id").cast("bigint"), F.make_valid_utf8("url"), text_or_empty("html"))
-    pages = pages.toDF("page_id", "url", "html").withColumn("host", host_of(F.col("url")))
-    sizes = pin(pages.groupBy("host").count())
-    large = sizes.where(F.col("count") > cohort_pages)
-    large = pin(large.select("host", F.ceil(F.col("count") / cohort_pages).alias("n_cohorts")))
+    parse = partial(_parse_pages, to_arrow_schema(StructType.fromDDL(_PARSED)).types)
+    trees = with_computed(pages.toDF("page_id", "url", "html"), F.col("html"), lambda: parse, _PARSED).drop("html")
+    host = host_of(F.col("url"))
+    site = F.xxhash64(host, F.when(host == "", F.col("tree")))
+    trees = pin(trees.withColumns({"site": site, "page": F.xxhash64("tree"), "shape": F.xxhash64("skeleton")}))
 
-    trees = with_computed(pages, F.col("html"), lambda: _pack_trees, "tree binary").drop("html")
-    alone = F.xxhash64("page_id", "url", "tree")
-    cohort = F.when(F.col("host") == "", alone).otherwise(F.pmod(alone, F.coalesce("n_cohorts", F.lit(1))))
-    trees = lookup(trees, large, ["host"], "left").select("host", cohort.alias("cohort"), "page_id", "url", "tree")
-    dealt = in_groups(trees, _COHORT, sizes.agg(F.sum("count")).first()[0], _TASK_PAGES)
-    return dealt.mapInArrow(_extract_cohorts, "page_id bigint, url string, text string")
+    slots = pin(_align(trees))
+    places = slots.select(*_SHAPE, F.posexplode("slots").alias("place", "slot"))
+    places = lookup(places, _totals(trees, slots), _SLOT, "left")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "sums", "constants")))
+    totals = pin_large(places.groupBy(_SHAPE).agg(F.to_json(in_order).alias("totals")))
+    judged = lookup(trees.select(*_SHAPE, "page_id", "url", "tree"), totals, _SHAPE).drop(*_SHAPE)
+    return judged.mapInArrow(partial(_extract_cohorts, cohort_pages), "page_id bigint, url string, text string")
 
 
 def host_of(url: Column) -> Column:
@@ -59,10 +73,60 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^\s*(?:[^:/?#]+:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
-def _pack_trees(pages: pa.Array) -> list[pa.Array]:
-    compress = zstandard.ZstdCompressor(level=1).compress
-    trees = (json.dumps(parse_page(page), ensure_ascii=False, separators=(",", ":")) for page in python_values(pages))
-    return [pa.array([compress(tree.encode()) for tree in trees], pa.binary())]
+def _align(trees: DataFrame) -> DataFrame:
+    """The `slots` at the places of each shape. A site's skeletons come by twice: to be counted, then aligned."""
+    skeletons = trees.select("site", "skeleton").distinct()
+    twice = skeletons.select("site", F.explode(F.array(F.lit(0), F.lit(1))).alias("turn"), "skeleton")
+    # A fixed order makes the wrapper the same in whichever order the pages arrive.
+    dealt = in_groups(twice, ["site"], trees.count(), _TASK_PAGES).sortWithinPartitions(twice.columns)
+    aligned = dealt.mapInArrow(_align_sites, "site bigint, skeleton string, slots array<bigint>")
+    return aligned.select("site", F.xxhash64("skeleton").alias("shape"), "slots")
+
+
+def _originals(trees: DataFrame) -> DataFrame:
+    """One page for all copies of an article, which would otherwise pass for the template."""
+    return trees.groupBy("site", "identity").agg(F.min("page").alias("page"))
+
+
+def _totals(trees: DataFrame, slots: DataFrame) -> DataFrame:
+    """The `sums` and `constants` of every slot, over all distinct pages of its site."""
+    pages = trees.select(*_PAGE, "shape", "texts", "blocks").dropDuplicates(_PAGE)
+    pages = pin_large(flagged(lookup(pages, slots, _SHAPE), _PAGE, votes=_originals(trees)))
+    slot_at = partial(F.get, "slots")
+    blocks = pages.select("site", F.explode(F.transform("blocks", lambda place: slot_at(place))).alias("slot"))
+    texts = pages.select("site", "votes", "slots", F.inline("texts"))
+    texts = texts.withColumns({"slot": slot_at("place"), "inner": slot_at("inner"), "outer": slot_at("outer")})
+
+    prose = F.sum("prose").alias("prose")
+    sizes = (F.sum(F.when(F.col("votes"), F.col(name))).alias(name) for name in ("n_chars", "n_linked"))
+    n_pages = F.count_if(F.col("votes") & F.col("is_first")).alias("n_pages")
+    filled = pin(texts.groupBy(*_SLOT, "inner", "outer").agg(n_pages, *sizes, prose))
+    shared = texts.groupBy(*_SLOT, "text").agg(F.count_if("votes").alias("n_holders"), prose)
+    shared = lookup(shared.where(F.col("n_holders") >= wrapper.LEAST_PAGES), filled.drop("prose"), _SLOT)
+    constants = pin_large(shared.where(F.col("n_holders") >= wrapper.CONSTANT_SHARE * F.col("n_pages")))
+
+    # All prose is credited as varying, and the excess is taken back for the constants.
+    credits = (
+        rows.select("site", F.col(block).alias("slot"), (F.col("prose") * weight * nearness).alias("prose"))
+        for rows, weight in ((filled, wrapper.VARYING_WEIGHT), (constants, 1 - wrapper.VARYING_WEIGHT))
+        for block, nearness in (("inner", wrapper.INNER_WEIGHT), ("outer", 1))
+    )
+    parts = union(
+        *credits,
+        blocks.withColumn("n_blocks", F.lit(1)),
+        filled.select(*_SLOT, "n_pages", "n_chars", "n_linked"),
+        constants.select(*_SLOT, F.struct("text", "n_holders").alias("constant")),
+    )
+    sums = F.struct(*(F.zeroifnull(F.sum(name)).alias(name) for name in _SUMS))
+    return parts.groupBy(_SLOT).agg(sums.alias("sums"), F.collect_list("constant").alias("constants"))
+
+
+def _parse_pages(types: list[pa.DataType], pages: pa.Array) -> list[pa.Array]:
+    compress, rows = zstandard.ZstdCompressor(level=1).compress, []
+    for title, tree in map(parse_page, python_values(pages)):
+        packed = compress(json.dumps((title, tree), ensure_ascii=False, separators=(",", ":")).encode())
+        rows.append((packed, wrapper.text_hash(repr(wrapper.identity(title, tree))), *wrapper.outline(tree)))
+    return list(map(pa.array, zip(*rows), types))
 
 
 def _unpacked(packed: bytes) -> tuple[str, Node]:
@@ -73,13 +137,20 @@ def _unpacked(packed: bytes) -> tuple[str, Node]:
     return title, node(*tree)
 
 
-def _extract_cohorts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, rows in groupby(row_tuples(sliced_batches(batches, "tree")), lambda row: row[:2]):
-        n_copies = Counter(row[2:] for row in rows)
-        # A fixed order makes the wrapper the same in whichever order the pages arrive.
-        distinct = sorted({tree for _, _, tree in n_copies})
-        text_of = dict(zip(distinct, main_texts(list(map(_unpacked, distinct)))))
-        for chunk in batched(n_copies.elements(), 256):
-            ids, urls, trees = zip(*chunk)
-            columns = pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(map(text_of.get, trees))
-            yield pa.record_batch(list(columns), ["page_id", "url", "text"])
+def _align_sites(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def aligned() -> Iterator[tuple]:
+        for site, rows in groupby(row_tuples(sliced_batches(batches, "skeleton")), lambda row: row[0]):
+            turns = ((row[2] for row in turn) for _, turn in groupby(rows, lambda row: row[1]))
+            n_uses = wrapper.count_labels(next(turns))
+            yield from ((site, *each) for each in wrapper.aligned_slots(next(turns), n_uses))
+
+    for chunk in batched(aligned(), 256):
+        yield pa.record_batch(list(map(pa.array, zip(*chunk))), ["site", "skeleton", "slots"])
+
+
+def _extract_cohorts(cohort_pages: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for cohort in batched(row_tuples(sliced_batches(batches, "tree")), cohort_pages):
+        ids, urls, trees, totals = zip(*cohort)
+        texts = [wrapper.main_text(_unpacked(tree)[1], json.loads(each)) for tree, each in zip(trees, totals)]
+        columns = pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts)
+        yield pa.record_batch(list(columns), ["page_id", "url", "text"])

@@ -3,21 +3,29 @@
 Each page is matched against the wrapper so far, and what finds no match is inserted. A *slot* of
 the wrapper thus gathers the nodes that play one part on all pages. Text that a slot has on nearly
 all of them is template. Of the slots that vary, the one with the most prose is the article.
+
+`main_texts` does all this for a site held in memory. For a site of any size, `outline`,
+`aligned_slots` and `main_text` are the steps between which the counts are summed elsewhere.
 """
 
+import json
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import count
+
+from xxhash import xxh3_64_intdigest
 
 from snapfleet.llm.html_tree import HEADINGS, PROSE, TEXT, Node
 
 # The share of a slot's pages on which a text must stand to be constant.
-_CONSTANT_SHARE = 0.8
+CONSTANT_SHARE = 0.8
 # Two pages that agree suggest where the article is not; it takes three to take text out of it.
-_LEAST_PAGES, _LEAST_PAGES_IN_ARTICLE = 2, 3
+LEAST_PAGES, _LEAST_PAGES_IN_ARTICLE = 2, 3
 # Unnamed siblings of these kinds lay out a page, each with a part of its own, unless they are many.
 _POSITIONAL, _MAX_POSITIONAL = {"div", "table", "tr", "td"}, 12
-_ARTICLE_WEIGHT, _CONSTANT_WEIGHT = 4, 0.01
+# Weights are whole numbers, so that sums do not depend on their order.
+_ARTICLE_WEIGHT, VARYING_WEIGHT, INNER_WEIGHT = 4, 100, 2
 
 
 @dataclass(eq=False)
@@ -28,6 +36,16 @@ class _Shape:
     children: list["_Shape"]
     nodes: list[Node]
 
+    def walk(self) -> Iterator["_Shape"]:
+        """This shape and all below it. A shape's *place* is its position in this order."""
+        pending = [self]
+        while pending:
+            yield (shape := pending.pop())
+            pending += reversed(shape.children)
+
+    def skeleton(self) -> list:
+        return [*self.label, [child.skeleton() for child in self.children]]
+
 
 @dataclass(eq=False)
 class _Slot:
@@ -40,10 +58,11 @@ class _Slot:
     n_chars: int = 0
     n_linked: int = 0
     n_blocks: int = 0
-    prose: float = 0
+    prose: int = 0
+    number: int = 0
 
     def is_constant(self, text: str, least_pages: int) -> bool:
-        return self.pages_by_text[text] >= max(least_pages, _CONSTANT_SHARE * self.n_pages)
+        return self.pages_by_text[text] >= max(least_pages, CONSTANT_SHARE * self.n_pages)
 
     def is_link_list(self) -> bool:
         return self.n_linked > 0.8 * self.n_chars
@@ -79,16 +98,76 @@ def main_texts(pages: list[tuple[str, Node]]) -> list[str]:
     for title, tree in pages:
         _merge(wrapper, _folded([tree]), slot_of, {})
         # Copies of one article vote once, or it would pass for the template.
-        if (article := _identity(title, tree)) not in articles:
+        if (article := identity(title, tree)) not in articles:
             articles.add(article)
             _count_texts(tree, slot_of)
 
-    layouts, texts = [_weigh_layout(tree, slot_of) for _, tree in pages], []
-    for (_, tree), layout in zip(pages, layouts):
-        best = max((slot for slot, _ in layout), key=lambda slot: slot.prose / slot.n_blocks)
-        regions = {id(region) for slot, region in layout if slot is best}
-        texts.append("\n\n".join(_article_blocks(tree, regions, slot_of)))
-    return texts
+    for _, tree in pages:
+        _weigh_layout(tree, slot_of)
+    return [_article(tree, slot_of) for _, tree in pages]
+
+
+def outline(tree: Node) -> tuple[str, list[tuple], list[int]]:
+    """What a page adds to its site's wrapper: its skeleton, its texts and the places of its layout blocks.
+
+    Each distinct text of a place gives that place, its hash, the places of the two layout blocks
+    around it, whether it is the place's first, and its characters: all, linked and weighed as prose.
+    """
+    shape, texts, blocks, filled = _folded([tree]), {}, [], set()
+    place_of = {id(node): place for place, each in enumerate(shape.walk()) for node in each.nodes}
+    for node, article, inner, outer in _in_layout(tree):
+        place = place_of[id(node)]
+        if node.tag != TEXT:
+            blocks.append(place)
+            continue
+        key = place, text_hash(node.text), place_of[id(inner)], place_of.get(id(outer))
+        is_first, n_chars, n_linked, prose = texts.get(key, (place not in filled, 0, 0, 0))
+        texts[key] = is_first, n_chars + len(node.text), n_linked + node.n_linked, prose + _prose(node, article)
+        filled.add(place)
+    return json.dumps(shape.skeleton(), separators=(",", ":")), [key + sums for key, sums in texts.items()], blocks
+
+
+def count_labels(skeletons: Iterable[str]) -> Counter:
+    """How often each label occurs in the skeletons."""
+    return Counter(shape.label for each in skeletons for shape in _bare_shape(*json.loads(each)).walk())
+
+
+def aligned_slots(skeletons: Iterable[str], n_uses: Counter) -> Iterator[tuple[str, list[int]]]:
+    """Each of a site's skeletons with the number of the slot at each of its places.
+
+    `n_uses` is their `count_labels`, and is used up. A slot whose label will not come again can
+    match nothing and is forgotten, so names of single pages do not make the wrapper grow.
+    """
+    wrapper, numbers = _Slot(("body", "")), count(1)
+    for skeleton in skeletons:
+        shape, slot_of = _bare_shape(*json.loads(skeleton)), {}
+        _merge(wrapper, shape, slot_of, {})
+        slots = [slot_of[id(each.nodes[0])] for each in shape.walk()]
+        n_uses.subtract(slot.label for slot in slots)
+        for slot in slots:
+            slot.number = slot.number or next(numbers)
+            slot.children = [child for child in slot.children if n_uses[child.label]]
+        yield skeleton, [slot.number for slot in slots]
+
+
+def main_text(tree: Node, totals: list[dict]) -> str:
+    """A page's article, given the whole site's totals for the slot at each place of its skeleton."""
+    slot_of = {}
+    for shape, total in zip(_folded([tree]).walk(), totals, strict=True):
+        slot = _Slot(shape.label, **total.get("sums", {}))
+        if n_pages := {constant["text"]: constant["n_holders"] for constant in total.get("constants", ())}:
+            slot.pages_by_text.update({node.text: n_pages.get(text_hash(node.text), 0) for node in shape.nodes})
+        slot_of.update(dict.fromkeys(map(id, shape.nodes), slot))
+    return _article(tree, slot_of)
+
+
+def text_hash(text: str) -> int:
+    """A hash that fits a long."""
+    return xxh3_64_intdigest(text.encode()) - (1 << 63)
+
+
+def _bare_shape(tag: str, name: str, children: list) -> _Shape:
+    return _Shape((tag, name), [_bare_shape(*child) for child in children], [Node(tag, name, False, [])])
 
 
 def _folded(nodes: list[Node]) -> _Shape:
@@ -141,7 +220,7 @@ def _merge(slot: _Slot, shape: _Shape, slot_of: dict[int, _Slot], chains: dict)
     slot.children = merged + slot.children[next_row:]
 
 
-def _identity(title: str, tree: Node) -> tuple:
+def identity(title: str, tree: Node) -> tuple:
     """What near copies of an article have in common: title, headings and the start of the longest block."""
     nodes = list(tree.walk())
     headings = (child.text for node in nodes if node.tag in HEADINGS for child in node.children)
@@ -161,27 +240,41 @@ def _count_texts(tree: Node, slot_of: dict[int, _Slot]) -> None:
         slot.pages_by_text.update(distinct)
 
 
-def _weigh_layout(tree: Node, slot_of: dict[int, _Slot]) -> list[tuple[_Slot, Node]]:
-    """Credit a page's prose to the slot of the layout block around it, and half to the next one out.
-
-    Returns each such block's slot with the region it stands for: the `article` around it, or itself.
-    """
-    layout, pending = [], [(tree, None, None, None)]
+def _in_layout(tree: Node) -> Iterator[tuple[Node, Node | None, Node | None, Node | None]]:
+    """Each text and layout block with the nearest `article` and the two nearest layout blocks, itself included."""
+    pending = [(tree, None, None, None)]
     while pending:
         node, article, inner, outer = pending.pop()
+        if node.tag not in PROSE:
+            if node.tag != TEXT:
+                article, inner, outer = node if node.tag == "article" else article, node, inner
+            yield node, article, inner, outer
+        pending += [(child, article, inner, outer) for child in reversed(node.children)]
+
+
+def _prose(node: Node, article: Node | None) -> int:
+    return max(len(node.text) - node.n_linked, 0) * (_ARTICLE_WEIGHT if article else 1)
+
+
+def _weigh_layout(tree: Node, slot_of: dict[int, _Slot]) -> None:
+    """Credit a page's prose to the slot of the layout block around it, and half as much to the next one out."""
+    for node, article, inner, outer in _in_layout(tree):
         slot = slot_of[id(node)]
         if node.tag == TEXT:
-            prose = max(len(node.text) - node.n_linked, 0) * (_ARTICLE_WEIGHT if article else 1)
-            prose *= _CONSTANT_WEIGHT if slot.is_constant(node.text, _LEAST_PAGES) else 1
-            inner.prose += prose
+            prose = _prose(node, article) * (1 if slot.is_constant(node.text, LEAST_PAGES) else VARYING_WEIGHT)
+            slot_of[id(inner)].prose += prose * INNER_WEIGHT
             if outer:
-                outer.prose += prose / 2
-        elif node.tag not in PROSE:
-            article, inner, outer = node if node.tag == "article" else article, slot, inner
+                slot_of[id(outer)].prose += prose
+        else:
             slot.n_blocks += 1
-            layout.append((slot, article or node))
-        pending += [(child, article, inner, outer) for child in reversed(node.children)]
-    return layout
+
+
+def _article(tree: Node, slot_of: dict[int, _Slot]) -> str:
+    """The text of the blocks in the page's best slot, each of which stands for the `article` around it, if any."""
+    layout = [(slot_of[id(node)], article or node) for node, article, _, _ in _in_layout(tree) if node.tag != TEXT]
+    best = max((slot for slot, _ in layout), key=lambda slot: slot.prose / slot.n_blocks)
+    regions = {id(region) for slot, region in layout if slot is best}
+    return "\n\n".join(_article_blocks(tree, regions, slot_of))
 
 
 def _article_blocks(tree: Node, regions: set[int], slot_of: dict[int, _Slot]) -> list[str]:
@@ -199,6 +292,6 @@ def _article_blocks(tree: Node, regions: set[int], slot_of: dict[int, _Slot]) ->
             if not is_menu and not slot.is_constant(node.text, _LEAST_PAGES_IN_ARTICLE):
                 blocks.append(node.text)
                 has_headline = has_headline or parent.tag == "h1"
-        elif parent.tag == "h1" and not blocks and not slot.is_constant(node.text, _LEAST_PAGES):
+        elif parent.tag == "h1" and not blocks and not slot.is_constant(node.text, LEAST_PAGES):
             headline = [node.text]
     return blocks if has_headline else headline + blocks

@@ -152,6 +152,26 @@ def test_hosts_are_aligned_apart_and_a_large_one_in_cohorts(spark):
     assert tuples_of(extract_main_text(table(spark, [], PAGES))) == []
 
 
+def test_a_small_section_of_a_large_host_loses_its_own_template(spark):
+    pages = site("semantic", 1500) + site("unnamed", 12, seed=1) + site("opaque", 12, seed=2)
+    rows = [(n, f"https://hot.example.org/{n}", page) for n, (page, _) in enumerate(pages)]
+    found = dict(tuples_of(extract_main_text(table(spark, rows, PAGES)), "page_id", "text"))
+    assert sum(found[n] != article for n, (_, article) in enumerate(pages)) == 0
+
+
+def test_summed_counts_give_what_a_site_in_memory_gives(spark):
+    dice, rows, expected = random.Random(3), [], {}
+    pieces = "<div> </div> <article> </article> <h1> <p> <p>notice <p>one<p>one <li><a>link</a>".split()
+    for host in range(40):
+        frame = "".join(dice.choices(pieces, k=6))
+        named = [f"<div id={name}>{name}" for name in prose(dice, 9)]
+        pages = [f"<title>{n}</title>{frame}" + "".join(dice.choices(pieces + named, k=8)) for n in range(3 * host + 1)]
+        pages.sort(key=lambda page: wrapper.outline(parse_page(page)[1])[0])
+        expected |= enumerate(extracted(*pages), len(rows))
+        rows += [(n, f"https://{host}.example.org/", page) for n, page in enumerate(pages, len(rows))]
+    assert dict(tuples_of(extract_main_text(table(spark, rows, PAGES)), "page_id", "text")) == expected
+
+
 def test_the_query_gives_the_article_elements_of_the_sample(spark, sample_folder):
     expected = []
     for page in table_rows(sample_folder, "pages"):
