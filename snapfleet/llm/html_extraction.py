@@ -21,16 +21,16 @@ from snapfleet.functions.batches import python_values
 from snapfleet.llm import wrapper
 from snapfleet.llm.frames import in_groups, row_tuples, sliced_batches, text_or_empty, with_computed
 from snapfleet.llm.html_tree import Node, parse_page
-from snapfleet.plans.joins import flagged, lookup, union
+from snapfleet.plans.joins import among, flagged, lookup, union
 from snapfleet.plans.scratch import pin, pin_large
 
 COHORT_PAGES = 64
 
 _TASK_PAGES = 5000
-_PAGE, _SHAPE, _SLOT = (["site", name] for name in ("page", "shape", "slot"))
+_FAMILY, _PAGE, _SHAPE, _SLOT = (["site", name] for name in ("family", "page", "shape", "slot"))
 _SUMS = ["n_pages", "n_chars", "n_linked", "n_blocks", "prose"]
 _PARSED = """
-    tree binary, identity bigint, skeleton string,
+    tree binary, family bigint, skeleton string,
     texts array<struct<
         place: int, text: bigint, inner: int, outer: int, is_first: boolean, n_chars: int, n_linked: int, prose: bigint
     >>,
@@ -84,8 +84,22 @@ def _align(trees: DataFrame) -> DataFrame:
 
 
 def _originals(trees: DataFrame) -> DataFrame:
-    """One page for all copies of an article, which would otherwise pass for the template."""
-    return trees.groupBy("site", "identity").agg(F.min("page").alias("page"))
+    """The pages that are no copies. A phrase is new on the first page of a family that has it."""
+    ends = trees.groupBy(_FAMILY).agg(F.min("page").alias("page"), F.max("page").alias("last"))
+    families = pin(ends.withColumn("is_single", F.col("page") == F.col("last")))
+    alike = among(trees.select(*_FAMILY, "page", "tree"), pin(families.where("NOT is_single").select(_FAMILY)), _FAMILY)
+    alike = with_computed(alike, F.col("tree"), lambda: _list_phrases, "phrases array<array<bigint>>, n_in_page int")
+    blocks = alike.select(*_FAMILY, "page", "n_in_page", F.posexplode("phrases").alias("block", "phrases"))
+    holder = F.struct("page", "n_in_page", "block", F.size("phrases").alias("n_in_block"))
+    held = blocks.withColumn("holder", holder).select(*_FAMILY, "holder", F.explode("phrases").alias("phrase"))
+    firsts = held.groupBy(*_FAMILY, "phrase").agg(F.min("holder").alias("holder"))
+    new = firsts.groupBy("site", "holder").count().select("site", "holder.*", "count")
+
+    n_new = F.col("count")
+    has_new_block = F.bool_or((n_new >= wrapper.LEAST_NEW_PHRASES) & (2 * n_new > F.col("n_in_block")))
+    is_original = has_new_block | (F.sum(n_new) > wrapper.NEW_SHARE * F.max("n_in_page"))
+    judged = new.groupBy(_PAGE).agg(is_original.alias("is_original"))
+    return union(families.where("is_single"), judged.where("is_original")).select(_PAGE)
 
 
 def _totals(trees: DataFrame, slots: DataFrame) -> DataFrame:
@@ -125,7 +139,7 @@ def _parse_pages(types: list[pa.DataType], pages: pa.Array) -> list[pa.Array]:
     compress, rows = zstandard.ZstdCompressor(level=1).compress, []
     for title, tree in map(parse_page, python_values(pages)):
         packed = compress(json.dumps((title, tree), ensure_ascii=False, separators=(",", ":")).encode())
-        rows.append((packed, wrapper.text_hash(repr(wrapper.identity(title, tree))), *wrapper.outline(tree)))
+        rows.append((packed, wrapper.family(title, tree), *wrapper.outline(tree)))
     return list(map(pa.array, zip(*rows), types))
 
 
@@ -137,6 +151,12 @@ def _unpacked(packed: bytes) -> tuple[str, Node]:
     return title, node(*tree)
 
 
+def _list_phrases(trees: pa.Array) -> list[pa.Array]:
+    pages = [wrapper.phrases(_unpacked(tree)[1]) for tree in python_values(trees)]
+    sizes = [sum(map(len, blocks)) for blocks in pages]
+    return [pa.array(pages, pa.list_(pa.list_(pa.int64()))), pa.array(sizes, pa.int32())]
+
+
 def _align_sites(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def aligned() -> Iterator[tuple]:
         for site, rows in groupby(row_tuples(sliced_batches(batches, "skeleton")), lambda row: row[0]):

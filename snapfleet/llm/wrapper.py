@@ -9,6 +9,7 @@ all of them is template. Of the slots that vary, the one with the most prose is
 """
 
 import json
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -22,6 +23,12 @@ from snapfleet.llm.html_tree import HEADINGS, PROSE, TEXT, Node
 CONSTANT_SHARE = 0.8
 # Two pages that agree suggest where the article is not; it takes three to take text out of it.
 LEAST_PAGES, _LEAST_PAGES_IN_ARTICLE = 2, 3
+# Of pages with equal title and headings, one is a copy unless more than this share of its phrases is
+# new, or a block is mostly new and has so many new phrases, which a date or a counter has not.
+NEW_SHARE, LEAST_NEW_PHRASES = 0.2, 4
+_PHRASE_WORDS = 3
+# In scripts without spaces, each character counts as a word.
+_WORD = re.compile(r"[^\s\u0e00-\u109f\u1780-\u17ff\u3040-\u9fff]+|\S")
 # Unnamed siblings of these kinds lay out a page, each with a part of its own, unless they are many.
 _POSITIONAL, _MAX_POSITIONAL = {"div", "table", "tr", "td"}, 12
 # Weights are whole numbers, so that sums do not depend on their order.
@@ -94,12 +101,11 @@ _NO_PAIRS = _Chain(0, 0, 0, None)
 
 def main_texts(pages: list[tuple[str, Node]]) -> list[str]:
     """The article of each of a site's pages, given as title and tree."""
-    wrapper, slot_of, articles = _Slot(("body", "")), {}, set()
+    wrapper, slot_of, seen = _Slot(("body", "")), {}, defaultdict(set)
     for title, tree in pages:
         _merge(wrapper, _folded([tree]), slot_of, {})
         # Copies of one article vote once, or it would pass for the template.
-        if (article := identity(title, tree)) not in articles:
-            articles.add(article)
+        if _is_original(tree, seen[family(title, tree)]):
             _count_texts(tree, slot_of)
 
     for _, tree in pages:
@@ -161,6 +167,23 @@ def main_text(tree: Node, totals: list[dict]) -> str:
     return _article(tree, slot_of)
 
 
+def family(title: str, tree: Node) -> int:
+    """A hash of the title and headings, which copies of an article have in common."""
+    headings = (child.text for node in tree.walk() if node.tag in HEADINGS for child in node.children)
+    return text_hash(json.dumps([title, *headings]))
+
+
+def phrases(tree: Node) -> list[list[int]]:
+    """For each block of text, the hashes of the runs of words that the page has there for the first time."""
+    blocks, seen = [], set()
+    for node in tree.walk():
+        if words := _WORD.findall(node.text):
+            starts = range(max(len(words) - _PHRASE_WORDS, 0) + 1)
+            blocks.append(list({text_hash(" ".join(words[at : at + _PHRASE_WORDS])) for at in starts} - seen))
+            seen.update(blocks[-1])
+    return blocks
+
+
 def text_hash(text: str) -> int:
     """A hash that fits a long."""
     return xxh3_64_intdigest(text.encode()) - (1 << 63)
@@ -220,11 +243,13 @@ def _merge(slot: _Slot, shape: _Shape, slot_of: dict[int, _Slot], chains: dict)
     slot.children = merged + slot.children[next_row:]
 
 
-def identity(title: str, tree: Node) -> tuple:
-    """What near copies of an article have in common: title, headings and the start of the longest block."""
-    nodes = list(tree.walk())
-    headings = (child.text for node in nodes if node.tag in HEADINGS for child in node.children)
-    return title, *headings, max((node.text for node in nodes), key=len)[:30]
+def _is_original(tree: Node, seen: set[int]) -> bool:
+    """Whether a page adds enough to the phrases `seen` on earlier pages of its family, which it then joins."""
+    blocks = phrases(tree)
+    n_new = [len(set(block) - seen) for block in blocks]
+    seen.update(*blocks)
+    has_new_block = any(n >= LEAST_NEW_PHRASES and 2 * n > len(block) for n, block in zip(n_new, blocks))
+    return has_new_block or sum(n_new) > NEW_SHARE * sum(map(len, blocks))
 
 
 def _count_texts(tree: Node, slot_of: dict[int, _Slot]) -> None:

@@ -172,6 +172,25 @@ def test_summed_counts_give_what_a_site_in_memory_gives(spark):
     assert dict(tuples_of(extract_main_text(table(spark, rows, PAGES)), "page_id", "text")) == expected
 
 
+def test_copies_are_told_from_articles_by_their_whole_text(spark):
+    dice, opening = random.Random(4), "From our own correspondent in the capital: "
+    articles = [" ".join(prose(dice, 20)) for _ in range(6)]
+    small_print, words = " ".join(prose(dice, 300)), prose(dice, 60)
+    edits = [" ".join([*words[: 9 * n], "edited", *words[9 * n + 1 :]]) for n in range(6)]
+    sites = {
+        "notice": [(f"<div class=a>{small_print}</div><div class=b>{text}</div>", text) for text in articles],
+        "opening": [(f"<p>{opening}{text}<p>Please tell your friends.", opening + text) for text in articles],
+        "copies": [(f"<p>{articles[0]}<p>{text}", f"{articles[0]}\n\n{text}") for text in edits],
+    }
+    rows, expected = [], {}
+    for name, pages in sites.items():
+        markups, texts = [f"<title>Site</title>{page}" for page, _ in pages], [text for _, text in pages]
+        assert extracted(*markups) == texts
+        expected |= enumerate(texts, len(rows))
+        rows += [(n, f"https://{name}.example.org/", page) for n, page in enumerate(markups, len(rows))]
+    assert dict(tuples_of(extract_main_text(table(spark, rows, PAGES)), "page_id", "text")) == expected
+
+
 def test_the_query_gives_the_article_elements_of_the_sample(spark, sample_folder):
     expected = []
     for page in table_rows(sample_folder, "pages"):
