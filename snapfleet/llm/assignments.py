@@ -7,7 +7,7 @@ elsewhere in a text cannot throw it off.
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 _HEAD = re.compile(
@@ -86,6 +86,48 @@ class Constants:
                 pending += [(source, each) for each in reversed(self.bindings[source].terms)]
         return found
 
+    def values[T](self, places: Iterable[int], read: Callable[[Term], T], join: Callable[[list[T]], T]) -> dict[int, T]:
+        """The values of some bindings and of all that they use, each worked out once from its parts.
+
+        Bindings that use each other in a cycle share one value, made of all that flows into them.
+        """
+        values = {}
+        for group in self._sources_first(places):
+            parts = []
+            for place in group:
+                for term in self.bindings[place].terms:
+                    if (source := self._definition(term.name, place)) in values:
+                        parts.append(values[source])
+                    elif source is None and term.is_literal:
+                        parts.append(read(term))
+            values.update(dict.fromkeys(group, join(parts)))
+        return values
+
+    def _sources_first(self, places: Iterable[int]) -> Iterator[list[int]]:
+        """The strongly connected groups of bindings, each after those that it uses (Gabow, 2000)."""
+        depth_of, done, path, starts, pending = {}, set(), [], [], [(None, iter(places))]
+        while pending:
+            user, sources = pending[-1]
+            if (place := next(sources, None)) is None:
+                pending.pop()
+                if pending and starts[-1] == depth_of[user]:
+                    group = sorted(path[starts[-1] :])
+                    del path[starts.pop() :]
+                    done.update(group)
+                    yield group
+            elif place not in depth_of:
+                depth_of[place] = len(path)
+                starts.append(len(path))
+                path.append(place)
+                pending.append((place, iter(self.sources(place))))
+            elif place not in done:
+                while starts[-1] > depth_of[place]:
+                    starts.pop()
+
+    def sources(self, place: int) -> set[int]:
+        """The bindings that a binding names in its value."""
+        return {self._definition(term.name, place) for term in self.bindings[place].terms} - {None}
+
     def _definition(self, name: str | None, user: int) -> int | None:
         """The binding of a name, or of its last attribute, that is in force at `user`, else the first."""
         places = name and (self._places.get(name) or self._places.get(name.rpartition(".")[2]))

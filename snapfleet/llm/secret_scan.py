@@ -36,7 +36,7 @@ _HARMLESS_ENDINGS = set(
     "message name path pattern policy prompt regex size timeout type uri url".split()
 )
 _PLACEHOLDER = re.compile(
-    r"(?is)(.)\1*|[<\[].*[>\]]|(your|example|dummy|change.?me|placeholder|redacted).*"
+    r"(?is)[<\[].*[>\]]|(your|example|dummy|change.?me|placeholder|redacted).*"
     r"|none|null|true|false|undefined|string|required|optional|password|(bearer|basic) ?"
 )
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -44,6 +44,10 @@ _NAME_STEM = re.compile("pass|pwd|secret|token|credential|key|auth|bearer|://")
 _BINDING_SIGNS = ("=", ":", "<", "(", "--", "#define", "ENV")
 _WORD_GAP = re.compile(r"\S +(?=\S)")
 _LEAST_LENGTH, _LONGEST_WORD = 6, 40
+# A value with so many bits is fully plausible, and so many different characters always have them.
+_FULL_BITS, _FULL_CHARACTERS = 64, 16
+# No placeholder depends on more than this many characters at either end of a value.
+_END_LENGTH = 16
 _SECRET_TYPE = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "name": pa.string(), "score": pa.float64()}
 )
@@ -59,6 +63,32 @@ class Secret(NamedTuple):
     score: float = 1.0
 
 
+class _Value(NamedTuple):
+    """All that decides the plausibility of a value, and of any that it is a part of.
+
+    Its size is bounded, whereas values that are built from each other can double with every line.
+    """
+
+    ends: str
+    counts: Counter
+    words: str
+
+    @classmethod
+    def of(cls, literal: str) -> "_Value":
+        return cls(literal, Counter(literal), literal)
+
+    @classmethod
+    def joined(cls, parts: list["_Value"]) -> "_Value":
+        ends, counts = "".join(part.ends for part in parts), Counter()
+        for part in parts:
+            counts.update(part.counts)
+        return cls(
+            ends[:_END_LENGTH] + ends[_END_LENGTH:][-_END_LENGTH:],
+            Counter({each: min(count, 1 << _FULL_BITS) for each, count in counts.most_common(_FULL_CHARACTERS)}),
+            _condensed_words("".join(part.words for part in parts)),
+        )
+
+
 def scan_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """The documents with the `secrets` in their whole `text`, by start and then in order of `KINDS`.
 
@@ -102,16 +132,22 @@ def find_secrets(text: str, min_score: float = 0.5) -> list[Secret]:
 
 
 def _assigned_secrets(text: str) -> Iterator[Secret]:
-    """Every literal that flows into a sensitive name, scored by that name and the whole value."""
-    constants, visited = Constants(text), set()
-    for place, binding in enumerate(constants.bindings):
-        if sensitivity := _sensitivity(binding.name):
-            literals = constants.literals(place, visited)
-            value = "".join(text[term.start : term.end] for term, _ in literals)
-            is_prose = binding.may_be_prose and not any(is_indirect for _, is_indirect in literals)
-            score = round(sensitivity * _plausibility(value, is_prose), 3)
-            for term, is_indirect in literals:
-                yield Secret("propagated" if is_indirect else "named", term.start, term.end, binding.name, score)
+    """Every literal that flows into sensitive names, first with the name whose whole value scores highest."""
+    constants, scores, visited = Constants(text), {}, set()
+    weights = {place: weight for place, each in enumerate(constants.bindings) if (weight := _sensitivity(each.name))}
+    values = constants.values(weights, lambda term: _Value.of(text[term.start : term.end]), _Value.joined)
+    for place, weight in weights.items():
+        sources, is_prose = constants.sources(place), False
+        if constants.bindings[place].may_be_prose and not any(values[source].ends for source in sources):
+            word = "".join(text[term.start : term.end] for term, _ in constants.literals(place, sources))
+            is_prose = word.rstrip(".!?:").replace("-", "").isalpha()
+        scores[place] = round(weight * _plausibility(values[place], is_prose), 3)
+
+    # A constant that a higher score has visited can gain nothing from a lower one.
+    for place in sorted(scores, key=scores.get, reverse=True):
+        name = constants.bindings[place].name
+        for term, is_indirect in constants.literals(place, visited):
+            yield Secret("propagated" if is_indirect else "named", term.start, term.end, name, scores[place])
 
 
 def _sensitivity(name: str) -> float:
@@ -122,15 +158,26 @@ def _sensitivity(name: str) -> float:
     return next((weight for pattern, weight in _SENSITIVE_NAMES.items() if re.search(pattern, phrase)), 0.0)
 
 
-def _plausibility(value: str, may_be_prose: bool) -> float:
+def _plausibility(value: _Value, is_prose: bool) -> float:
     """How much a value looks like a credential: more with its entropy, little if it reads as words."""
-    if len(value) < _LEAST_LENGTH or _PLACEHOLDER.fullmatch(value):
+    if len(value.ends) < _LEAST_LENGTH or len(value.counts) == 1 or _PLACEHOLDER.fullmatch(value.ends):
         return 0.0
-    if may_be_prose and value.rstrip(".!?:").replace("-", "").isalpha():
+    if is_prose:
         return 0.3
-    bits = -sum(count * math.log2(count / len(value)) for count in Counter(value).values())
-    reads_as_words = len(_WORD_GAP.findall(value)) > 1 and all(len(word) <= _LONGEST_WORD for word in value.split())
-    return 0.5 if reads_as_words else 0.6 + 0.4 * min(bits / 64, 1)
+    length = value.counts.total()
+    bits = -sum(count * math.log2(count / length) for count in value.counts.values())
+    return 0.5 if len(_WORD_GAP.findall(value.words)) > 1 else 0.6 + 0.4 * min(bits / _FULL_BITS, 1)
+
+
+def _condensed_words(value: str) -> str:
+    """A short text that reads as words wherever the value does: with two gaps or more, and no overlong word."""
+    parts = re.split(r"(\s+)", value)
+    if max(map(len, parts[::2])) > _LONGEST_WORD:
+        return "x" * (_LONGEST_WORD + 1)
+    parts[1::2] = ["\n" if gap.strip(" ") else " " for gap in parts[1::2]]
+    if inner := parts[2:-2]:
+        parts[2:-2] = ["x" + " x" * min(inner.count(" "), 2)]
+    return "".join(parts)
 
 
 def _masked(text: str, mask: str, min_score: float) -> str | None:
