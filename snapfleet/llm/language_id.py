@@ -2,41 +2,50 @@
 
 A word is a lower-cased run of letters and marks. One that any language knows is scored by its
 log frequency in each. Any other is scored by the mean over its longest known n-grams.
+
+The weights of the commonest words are broadcast. All other words and their n-grams meet the model
+in joins, so it may have any size.
 """
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfleet.functions.batches import python_values
-from snapfleet.llm.frames import sliced_batches, text_or_empty, with_computed
+from snapfleet.llm.frames import list_array, sliced_batches, text_or_empty, with_computed
 from snapfleet.llm.words import hash_strings, mixed, split_folded, window_hashes
-from snapfleet.plans.joins import lookup
+from snapfleet.plans.joins import lookup, union
 from snapfleet.plans.scratch import pin, pin_large
 
 UNDETERMINED = "und"
-# The most rows of a model, at 14 bytes each on the executors. Natural text needs a small part of it.
-MAX_MODEL_ROWS = 20_000_000
+# The most weights that are broadcast. This decides how much is shuffled, but no result.
+SHARED_WEIGHTS = 800_000
 
+# However little text was counted, an unseen feature is taken to be as rare as in a model of so many rows.
+_NOMINAL_ROWS = 20_000_000
+# Working columns, under names that no input will have.
+_TEXT_KEY, _VERDICT = (f"_{purpose}_{uuid.uuid4().hex[:8]}" for purpose in ("text_key", "verdict"))
 _SEPARATOR = r"[^\p{L}\p{M}]+"
 _WORD = 0
 # Weights are whole thousandths of a decimal logarithm, so that sums do not depend on their order.
 _UNIT = 1000
 
 
-def fit_language_model(docs: DataFrame, longest_gram: int = 4, max_rows: int = MAX_MODEL_ROWS) -> DataFrame:
+def fit_language_model(docs: DataFrame, longest_gram: int = 4, max_rows: int | None = None) -> DataFrame:
     """A model of every `text` that has a `lang`: `lang`, `n` (0 for words), hashed `feature`, `weight`.
 
-    All texts are counted whole. A language then keeps the features above one relative frequency,
-    which is chosen so that no corpus can give more than `max_rows`: one in a million for four
-    languages. Rarer words are left to their n-grams. A weight is the log frequency above that of
-    an unseen feature, which is taken to be a tenth of that floor.
+    All texts are counted whole and every feature is kept. A weight is the log frequency above that
+    of an unseen feature, which is taken to be a tenth of a floor that no feature lies under.
+
+    Only if `max_rows` is given is the floor raised until no corpus can give more rows, and the
+    features under it are left out.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), text_or_empty())
     words = labelled.toDF("lang", "text").mapInArrow(_count_words, "lang string, word string, count bigint")
@@ -46,34 +55,46 @@ def fit_language_model(docs: DataFrame, longest_gram: int = 4, max_rows: int = M
     )
     counts = pin_large(features.groupBy("lang", "n", "feature").agg(F.sum("count").alias("count")))
     totals = pin(counts.groupBy("lang", "n").agg(F.sum("count").alias("total")))
-    above_floor = F.col("count") / F.col("total") * (max_rows / max(totals.count(), 1))
+    scale = F.lit((_NOMINAL_ROWS if max_rows is None else max_rows) / max(totals.count(), 1))
+    if max_rows is None:
+        scale = F.greatest(scale, F.max("total").over(Window.partitionBy("n")))
+    counts = lookup(counts, totals.withColumn("scale", scale), ["lang", "n"])
+    above_floor = F.col("count") * F.col("scale") / F.col("total")
     weight = F.round(F.log10(10 * above_floor) * _UNIT).cast("int").alias("weight")
-    return pin(lookup(counts, totals, ["lang", "n"]).where(above_floor >= 1).select("lang", "n", "feature", weight))
+    return pin(counts.where(above_floor >= 1).select("lang", "n", "feature", weight))
 
 
-def identify_language(docs: DataFrame, model: DataFrame, max_rows: int = MAX_MODEL_ROWS) -> DataFrame:
+def identify_language(docs: DataFrame, model: DataFrame, max_rows: int | None = None) -> DataFrame:
     """The documents with `lang_pred` and its `score` from 0 to 1, judged on the whole `text` alone.
 
     A null text or one without letters is `und` with score 0, as is every text if the model is
     empty. Ties go to the language that sorts first, and score a half at most, as do texts in
     which nothing is known. Every row comes back; other columns pass through unless they are
-    named like the two new ones.
+    named like the two new ones. If `max_rows` is given, a larger model is refused.
     """
-    if model.count() > max_rows:
+    if max_rows is not None and model.count() > max_rows:
         raise ValueError(f"the model has more than {max_rows} rows; fit it with that bound")
-    table = model.toArrow().sort_by("feature")
-    languages = pc.unique(table["lang"]).sort()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        {
-            "languages": languages.to_pylist(),
-            "longest_gram": pc.max(table["n"]).as_py() or 0,
-            "features": table["feature"].to_numpy(),
-            "columns": pc.index_in(table["lang"], languages).to_numpy().astype(np.int32),
-            "weights": table["weight"].to_numpy().astype(np.int16),
-        }
-    )
-    outputs = "lang_pred string, score double"
-    return with_computed(docs, text_or_empty(), lambda: partial(_predict, shared.value), outputs)
+    languages, longest_gram = model.agg(F.sort_array(F.collect_set("lang")), F.max("n")).first()
+    if not languages:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    weights = F.array(*(F.sum(F.when(F.col("lang") == each, F.col("weight")).otherwise(0)) for each in languages))
+    features = pin_large(model.groupBy("n", "feature").agg(weights.alias("weights")))
+    shared = docs.sparkSession.sparkContext.broadcast(_common_words(features, len(languages)))
+
+    docs = docs.withColumn(_TEXT_KEY, F.unhex(F.sha2(text_or_empty(), 256)))
+    outputs = "has_letter boolean, n_words bigint, weights array<bigint>, rare array<string>"
+    texts = docs.select(_TEXT_KEY, "text")
+    texts = with_computed(texts, text_or_empty(), lambda: partial(_sum_common, *shared.value), outputs)
+    texts = pin_large(texts.drop("text").dropDuplicates([_TEXT_KEY]))
+    rare = texts.select(_TEXT_KEY, F.explode("rare").alias("word"))
+    known = _weigh_words(rare.select("word").distinct(), features, longest_gram, len(languages))
+    parts = union(texts.drop("rare"), lookup(rare, known, ["word"]).drop("word"))
+    facts = (F.max(name).alias(name) for name in ("has_letter", "n_words"))
+    totals = parts.groupBy(_TEXT_KEY).agg(*facts, _summed_weights(len(languages)))
+    verdicts = pin_large(totals.select(_TEXT_KEY, _verdict(languages).alias(_VERDICT)))
+    judged = lookup(docs, verdicts, [_TEXT_KEY], "left")
+    judged = judged.withColumns({name: F.col(_VERDICT)[name] for name in ("lang_pred", "score")})
+    return judged.drop(_TEXT_KEY, _VERDICT)
 
 
 def keep_identified(docs: DataFrame, model: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -88,6 +109,48 @@ def keep_identified(docs: DataFrame, model: DataFrame, min_score: float = 0.5) -
     return judged.where(F.col("score") > min_score).select(filled.alias("row")).select("row.*")
 
 
+def _common_words(features: DataFrame, n_languages: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the commonest words, and a row of their weights per language that ends with a zero."""
+    words = features.where(F.col("n") == _WORD).withColumn("top", F.array_max("weights"))
+    room, least = SHARED_WEIGHTS // n_languages, math.inf
+    for top, n_words in sorted(words.groupBy("top").count().collect(), reverse=True):
+        if (room := room - n_words) >= 0:
+            least = top
+    table = words.where(F.col("top") >= least).select("feature", "weights").toArrow().sort_by("feature")
+    weights = np.append(pc.list_flatten(table["weights"]).to_numpy(), [0] * n_languages).astype(np.int16)
+    return table["feature"].to_numpy(), weights.reshape(-1, n_languages).T
+
+
+def _weigh_words(words: DataFrame, features: DataFrame, longest_gram: int, n_languages: int) -> DataFrame:
+    """The `weights` of each `word`, from the first kind of feature known for it, if any is."""
+    found = []
+    for n in (_WORD, *range(longest_gram, 0, -1)):
+        own = words.mapInArrow(partial(_list_features, n), "word string, feature bigint")
+        own = lookup(own, features.where(F.col("n") == n), ["feature"], "left")
+        sums = pin_large(own.groupBy("word").agg(F.count("weights").alias("n_known"), _summed_weights(n_languages)))
+        found.append(sums.where("n_known > 0").selectExpr("word", "transform(weights, w -> w DIV n_known) AS weights"))
+        words = sums.where("n_known = 0").select("word")
+        if words.isEmpty():
+            break
+    return union(*found)
+
+
+def _summed_weights(n_languages: int) -> Column:
+    return F.array(*(F.sum(F.col("weights")[column]) for column in range(n_languages))).alias("weights")
+
+
+def _verdict(languages: list[str]) -> Column:
+    # Words are no independent witnesses, so evidence grows with the root of their number. A
+    # language that knows nothing, with evidence 0, competes too.
+    best, unit = F.array_max("weights"), math.log(10) / _UNIT / F.sqrt(F.greatest("n_words", F.lit(1)))
+    odds = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + F.exp((weight - best) * unit))
+    language = F.get(F.lit(languages), F.array_position("weights", best).cast("int") - 1)
+    return F.struct(
+        F.when(F.col("has_letter"), language).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(F.col("has_letter"), 1 / (odds + F.exp(-best * unit))).otherwise(0.0).alias("score"),
+    )
+
+
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced_batches(batches, n_bytes=4 << 20):
         words, languages = split_folded(batch["text"], _SEPARATOR), batch["lang"].dictionary_encode()
@@ -121,38 +184,27 @@ def _features(words: list[str], n: int) -> tuple[np.ndarray, np.ndarray]:
     return owners[in_one_word], hashes[in_one_word]
 
 
-def _word_weights(model: dict, words: list[str]) -> np.ndarray:
-    """The weight of each word in each language, from the first kind of feature known for it."""
-    weights = np.zeros((len(model["languages"]), len(words)), np.int64)
-    unknown = np.arange(len(words))
-    for n in (_WORD, *range(model["longest_gram"], 0, -1)):
-        owners, features = _features([words[index] for index in unknown.tolist()], n)
-        first, end = (np.searchsorted(model["features"], features, side) for side in ("left", "right"))
-        n_rows = end - first
-        rows = np.repeat(end - np.cumsum(n_rows), n_rows) + np.arange(n_rows.sum())
-        cells = model["columns"][rows], np.repeat(unknown[owners], n_rows)
-        np.add.at(weights, cells, model["weights"][rows].astype(np.int64))
-        n_known = np.bincount(owners[n_rows > 0], minlength=len(unknown))
-        weights[:, unknown] //= np.maximum(n_known, 1)
-        unknown = unknown[n_known == 0]
-    return weights
-
-
-def _predict(model: dict, texts: pa.Array) -> list[pa.Array]:
-    if not model["languages"]:
-        return [pa.repeat(UNDETERMINED, len(texts)), pa.repeat(0.0, len(texts))]
+def _list_features(n: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced_batches(batches, "word", 256 << 10):
+        owners, features = _features(python_values(batch["word"]), n)
+        yield pa.record_batch([batch["word"].take(owners), features], ["word", "feature"])
+
+
+def _sum_common(features: np.ndarray, weights: np.ndarray, texts: pa.Array) -> list[pa.Array]:
+    """Whether each text has a letter, its number of words, the weights of its common words, and its other words."""
     words = split_folded(texts, _SEPARATOR)
-    totals = np.array(
-        [
-            np.diff(np.append(0, np.cumsum(weights[words.codes]))[words.offsets])
-            for weights in _word_weights(model, python_values(words.vocabulary))
-        ]
-    )
-    # Words are no independent witnesses, so evidence grows with the root of their number. A
-    # language that knows nothing, with evidence 0, competes too.
-    evidence = totals * (math.log(10) / _UNIT) / np.sqrt(np.maximum(np.diff(words.offsets), 1))
-    best = evidence.max(axis=0)
-    scores = 1 / (np.exp(evidence - best).sum(axis=0) + np.exp(-best))
-    has_letter = pc.match_substring_regex(texts, r"\p{L}")
-    predictions = pa.array(model["languages"]).take(totals.argmax(axis=0))
-    return [pc.if_else(has_letter, predictions, UNDETERMINED), pc.if_else(has_letter, scores, 0.0)]
+    _, hashes = _features(python_values(words.vocabulary), _WORD)
+    first, end = (np.searchsorted(features, hashes, side) for side in ("left", "right"))
+
+    def before_each_text(values: np.ndarray) -> np.ndarray:
+        return np.append(0, np.cumsum(values, dtype=np.int64))[words.offsets]
+
+    totals = [np.diff(before_each_text(row[words.codes])) for row in weights[:, np.where(first < end, first, -1)]]
+    is_rare = (first == end)[words.codes]
+    rare = words.vocabulary.take(words.codes[is_rare])
+    return [
+        pc.match_substring_regex(texts, r"\p{L}"),
+        pa.array(np.diff(words.offsets), pa.int64()),
+        list_array(list(np.transpose(totals)), np.int64),
+        pa.ListArray.from_arrays(before_each_text(is_rare).astype(np.int32), rare),
+    ]
