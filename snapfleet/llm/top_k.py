@@ -4,15 +4,19 @@ The shards are searched in *waves* of growing size. A query takes the k-th best
 earlier waves along, so a shard can skip boxes from the start and returns only what beats it. As
 rows are dealt to shards by hash, a wave adds about `k * (WAVE_GROWTH - 1)` hits per query,
 however many shards it has.
+
+Pairs with a *huge* vector, whose scores may exceed a long, are scored with Python's integers.
 """
 
+import heapq
 import math
 from collections.abc import Iterator
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from snapfleet.llm.kd_tree import NO_SCORE, KdTree
@@ -31,11 +35,18 @@ _ROW_OVERHEAD = 8
 _QUERIES_PER_WALK = 2048
 _HIT = ["query_row", "query_id", "vec_id", "score"]
 _HIT_SCHEMA = ", ".join(f"{name} bigint" for name in _HIT)
+# A score beyond a long is ordered by its number of bytes, negated if it is negative, and then by those bytes.
+_HUGE_HIT = pa.schema({**dict.fromkeys([*_HIT, "n_bytes"], pa.int64()), "digits": pa.binary()})
 
 
 def quantized(vector: Column, scale: int) -> Column:
-    """The floor of `scale` times each component, or null for a component that is not finite."""
-    return F.transform(vector, lambda x: F.when(F.abs(x) < math.inf, F.floor(x.cast("double") * scale)))
+    """The floor of `scale` times each component, as a double, or null for a component that is not finite."""
+
+    def floored(x: Column) -> Column:
+        """Large doubles are whole already, and `floor` would clamp them to a long."""
+        return F.when(F.abs(x) < 2.0**52, F.floor(x).cast("double")).when(F.abs(x) < math.inf, x)
+
+    return F.transform(vector, lambda x: floored(x.cast("double") * scale))
 
 
 def top_k(
@@ -51,31 +62,34 @@ def top_k(
     `vectors` has `vec_id` and a `vector` of integers. All rows are candidates unless
     `is_candidate` says otherwise, but never for themselves; a repeated row is a query and a
     candidate of its own. Ties go to the smaller `vec_id`. Short vectors continue with zeros. A
-    row takes no part if its id, its vector or a component is null, or if its squared length is
-    2^62 or more, since scores are longs. Other columns are ignored, and without queries or
-    candidates the result is empty.
+    row takes no part if its id or its vector is null, or a component is null or not finite. A
+    pair whose score does not fit a long has its exact rank and a null `score`. Other columns are
+    ignored, and without queries or candidates the result is empty.
 
     A task holds one shard of about `shard_rows` and one block of about `block_queries` at most. By
     default each has up to `MAX_COMPONENTS`, and fewer where cores would otherwise idle.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    is_floating = vectors.select("vector").dtypes[0][1] in ("array<float>", "array<double>")
     rows = vectors.select(
         F.monotonically_increasing_id().alias("row_id"),
         F.col("vec_id").cast("bigint"),
-        F.col("vector").cast("array<bigint>"),
+        F.col("vector").cast("array<double>" if is_floating else "array<bigint>"),
         is_query.alias("is_query"),
         (F.lit(True) if is_candidate is None else is_candidate).alias("is_candidate"),
     )
     # Filtering after the numbering keeps Spark from working out a computed vector twice.
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    rows = pin(rows.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**62)))
-    counts = F.count_if("is_query"), F.count_if("is_candidate"), F.zeroifnull(F.max(F.size("vector")))
-    n_queries, n_candidates, width = rows.agg(*counts).first()
+    is_finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf)
+    rows = pin(rows.where(F.col("vec_id").isNotNull() & is_finite).withColumn("is_huge", squared_length >= 2.0**62))
+    counts = map(F.count_if, ("is_query", "is_candidate", "is_huge"))
+    n_queries, n_candidates, n_huge, width = rows.agg(*counts, F.zeroifnull(F.max(F.size("vector")))).first()
     n_cores, most_rows = parallelism(rows.sparkSession), math.ceil(MAX_COMPONENTS / (width + _ROW_OVERHEAD))
     n_shards = math.ceil(n_candidates / (shard_rows or min(most_rows, n_candidates // n_cores + 1)))
     shard = F.pmod(F.xxhash64("row_id"), F.lit(n_shards))
-    queries, candidates = rows.where("is_query"), rows.where("is_candidate").withColumn("shard", shard)
+    ordinary = rows.where("NOT is_huge").withColumn("vector", F.col("vector").cast("array<bigint>"))
+    queries, candidates = ordinary.where("is_query"), ordinary.where("is_candidate").withColumn("shard", shard)
 
     best = local_rows(rows.sparkSession, [], f"{_HIT_SCHEMA}, rank int")
     rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
@@ -84,9 +98,27 @@ def top_k(
         n_blocks = math.ceil(max(n_queries / (block_queries or most_rows), n_cores // len(wave), 1))
         hits = _search(lookup(queries, kth, ["row_id"], "left"), candidates, k, wave, n_blocks)
         best = pin_large(hits.union(best.select(_HIT)).withColumn("rank", rank).where(F.col("rank") <= k))
+    if n_huge and n_shards:
+        n_blocks = math.ceil(max(n_queries / (block_queries or most_rows), 1))
+        best = _with_huge_pairs(best, rows.withColumn("shard", shard), k, range(n_shards), n_blocks)
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+def _with_huge_pairs(best: DataFrame, rows: DataFrame, k: int, shards: range, n_blocks: int) -> DataFrame:
+    """The `best` hits among ordinary vectors, ranked anew with the pairs that have a huge one."""
+
+    def search(cell: pa.Table) -> pa.Table:
+        return pa.table(pa.array(list(_exact_hits(k, *_sides(cell))), pa.struct(_HUGE_HIT)).flatten(), _HUGE_HIT.names)
+
+    queries, candidates = rows.where("is_query"), rows.where("is_candidate")
+    pairs = (queries.where("is_huge"), candidates), (queries.where("NOT is_huge"), candidates.where("is_huge"))
+    schema = f"{_HIT_SCHEMA}, n_bytes bigint, digits binary"
+    hits = union(best.select(_HIT), *(_cells(*each, shards, n_blocks).applyInArrow(search, schema) for each in pairs))
+    order = F.zeroifnull("n_bytes").desc(), F.desc("digits"), F.desc("score"), "vec_id"
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(*order))
+    return hits.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
 def _waves(n_shards: int) -> Iterator[range]:
     """The shards of each wave, beginning with a single one."""
     first = 0
@@ -102,18 +134,44 @@ def _each_of(numbers: range) -> Column:
 
 def _search(queries: DataFrame, candidates: DataFrame, k: int, wave: range, n_blocks: int) -> DataFrame:
     """The hits of each query in each shard of a wave that rank before its `floor` and `floor_id`."""
+
+    def search(cell: pa.Table) -> pa.Table:
+        return pa.table(list(np.hstack([np.empty((4, 0), np.int64), *_search_shard(k, *_sides(cell))])), _HIT)
+
+    return _cells(queries, candidates, wave, n_blocks, "floor", "floor_id").applyInArrow(search, _HIT_SCHEMA)
+
+
+def _cells(queries: DataFrame, candidates: DataFrame, wave: range, n_blocks: int, *carried: str) -> GroupedData:
+    """A group for each shard of a wave with each block of queries, which take the `carried` columns along."""
     columns, own_block = ["row_id", "vec_id", "vector"], F.pmod(F.hash("row_id"), F.lit(n_blocks))
-    asking = queries.select(*columns, _each_of(wave).alias("shard"), own_block.alias("block"), "floor", "floor_id")
+    asking = queries.select(*columns, _each_of(wave).alias("shard"), own_block.alias("block"), *carried)
     searched = candidates.where(F.col("shard").between(wave[0], wave[-1]))
     searched = searched.select(*columns, "shard", _each_of(range(n_blocks)).alias("block"))
     cells = union(asking.withColumn("is_query", F.lit(True)), searched.withColumn("is_query", F.lit(False)))
     cells = cells.withColumn("cell", ((F.col("shard") - wave[0]) * n_blocks + F.col("block")).cast("int"))
+    return cells.repartitionById(len(wave) * n_blocks, "cell").groupBy("cell")
 
-    def search(cell: pa.Table) -> pa.Table:
-        sides = cell.filter(cell["is_query"]), cell.filter(pc.invert(cell["is_query"])).sort_by("vec_id")
-        return pa.table(list(np.hstack([np.empty((4, 0), np.int64), *_search_shard(k, *sides)])), _HIT)
 
-    return cells.repartitionById(len(wave) * n_blocks, "cell").groupBy("cell").applyInArrow(search, _HIT_SCHEMA)
+def _sides(cell: pa.Table) -> tuple[pa.Table, pa.Table]:
+    return cell.filter(cell["is_query"]), cell.filter(pc.invert(cell["is_query"])).sort_by("vec_id")
+
+
+def _exact_hits(k: int, block: pa.Table, shard: pa.Table) -> Iterator[tuple]:
+    def integer_rows(side: pa.Table) -> Iterator[tuple]:
+        for row_id, vec_id, vector in zip(side["row_id"], side["vec_id"], side["vector"]):
+            yield row_id.as_py(), vec_id.as_py(), list(map(int, vector.as_py()))
+
+    if not len(block) or not len(shard):
+        return
+    candidates = list(integer_rows(shard))
+    for query_row, query_id, query in integer_rows(block):
+        scored = ((sum(map(mul, query, vector)), vec_id) for row, vec_id, vector in candidates if row != query_row)
+        for score, vec_id in heapq.nlargest(k, scored, key=lambda hit: hit[0]):
+            if -(2**63) <= score < 2**63:
+                yield query_row, query_id, vec_id, score, 0, None
+            else:
+                digits = score.to_bytes(score.bit_length() // 8 + 1, signed=True)
+                yield query_row, query_id, vec_id, None, len(digits) if score > 0 else -len(digits), digits
 
 
 def _search_shard(k: int, block: pa.Table, shard: pa.Table) -> Iterator[np.ndarray]:

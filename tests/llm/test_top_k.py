@@ -25,7 +25,7 @@ def nearest(rows: list[tuple], k: int) -> list[tuple]:
         others = rows[:place] + rows[place + 1 :] if query_id % 5 == 0 else []
         scored = sorted((-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in others)
         hits += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scored[:k], 1)]
-    return by_repr(hits)
+    return by_repr((*hit, score if -(2**63) <= score < 2**63 else None) for *hit, score in hits)
 
 
 @pytest.mark.parametrize(("shard_rows", "block_queries"), [(10_000, 10_000), (150, 50), (4, 1000)])
@@ -34,7 +34,8 @@ def test_the_search_is_exact_with_ties_and_odd_rows(spark, shard_rows, block_que
     n_rows = min(4 * shard_rows, 600)
     rows = [(n, [dice.randint(-3, 3) for _ in range(4)] if n % 3 else [2, 2, 2, 2]) for n in range(n_rows)]
     rows += [rows[0], (1000, []), (1005, [1]), (1010, [0] * 5 + [9]), (1015, [2**30 + 1] * 3), (1020, [2**30 - 1] * 3)]
-    excluded = [(None, [9, 9, 9, 9]), (2000, None), (2005, [9, None, 9, 9]), (2010, [2**40])]
+    rows += [(2010, [2**40])]
+    excluded = [(None, [9, 9, 9, 9]), (2000, None), (2005, [9, None, 9, 9])]
     found = top_k(table(spark, rows + excluded, VECTORS), F.col("vec_id") % 5 == 0, 5, None, shard_rows, block_queries)
     assert tuples_of(found) == nearest(rows, 5)
 
@@ -56,6 +57,16 @@ def test_later_waves_return_few_hits_even_where_a_third_of_the_vectors_tie(spark
     assert len(n_hits) == 4 and n_hits[-1] < 18 * 5 * 300 / 4
 
 
+@pytest.mark.parametrize("k", [3, 50])
+def test_huge_vectors_are_ranked_exactly_even_where_scores_exceed_a_long(spark, k):
+    dice, sizes = random.Random(10), [0.0, 2.0**-8, 1.0, 2.0**24, 2.0**55, 2.0**120]
+    rows = [(n, [dice.randint(-3, 3) * dice.choice(sizes[: 3 + n % 4]) for _ in range(3)]) for n in range(40)]
+    embeddings = table(spark, [*rows, (45, [math.inf]), (46, [math.nan])], "vec_id bigint, embedding array<float>")
+    vectors = embeddings.withColumn("vector", quantized(F.col("embedding"), 256))
+    expected = nearest([(n, [math.floor(256 * x) for x in vector]) for n, vector in rows], k)
+    assert tuples_of(top_k(vectors, F.col("vec_id") % 5 == 0, k, block_queries=3)) == expected
+
+
 def test_few_or_no_candidates(spark):
     vectors = table(spark, [(0, [1]), (1, [-2]), (2, [5])], VECTORS)
     assert tuples_of(top_k(vectors, F.col("vec_id") < 2, 5, is_candidate=F.col("vec_id") == 1)) == [(0, 1, 1, -2)]
