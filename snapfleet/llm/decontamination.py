@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from snapfleet.llm.bloom import filter_words, passing, split_by_keys
 from snapfleet.llm.frames import (
     DOCUMENT_KEY,
+    DOCUMENT_KEY_SCHEMA,
     list_array,
     sliced_batches,
     text_or_empty,
@@ -39,7 +40,7 @@ from snapfleet.plans.tasks import map_rows
 MAX_FILTER_WORDS = 1 << 23
 
 _SEPARATOR = r"[^\p{L}\p{M}\p{N}]+"
-_EXCERPTS = "_doc_id bigint, _doc_check int, excerpt array<bigint>, places array<int>, seeds array<bigint>"
+_EXCERPTS = f"{DOCUMENT_KEY_SCHEMA}, excerpt array<bigint>, places array<int>, seeds array<bigint>"
 _TILES = "tiles array<struct<item_start: int, doc_start: int, n_tokens: int>>, coverage double"
 
 

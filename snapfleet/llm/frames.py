@@ -1,6 +1,7 @@
 """DataFrame shapes that the corpus operators share."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -17,7 +18,16 @@ from snapfleet.plans.tasks import parallelism
 # Python works on about this much text at a time, whatever the size of Spark's batches.
 SLICE_BYTES = 2 << 20
 
-DOCUMENT_KEY = ["_doc_id", "_doc_check"]
+
+def working_name(purpose: str) -> str:
+    """A name for a working column that no input will have, the same in every process."""
+    return f"_{purpose}_{uuid.uuid5(uuid.NAMESPACE_OID, purpose).hex[:12]}"
+
+
+DOCUMENT_KEY = [working_name("doc_id"), working_name("doc_check")]
+DOCUMENT_KEY_SCHEMA = "{} bigint, {} int".format(*DOCUMENT_KEY)
+
+_COMPUTED = working_name("computed")
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -52,8 +62,8 @@ def with_computed(
             yield pa.StructArray.from_arrays(compute(part), names)
 
     # Otherwise a filter on an output is pushed below the projection and computes it a second time.
-    rows = rows.withColumn("_computed", computed.asNondeterministic()(values))
-    return rows.withColumns({name: F.col("_computed")[name] for name in names}).drop("_computed")
+    rows = rows.withColumn(_COMPUTED, computed.asNondeterministic()(values))
+    return rows.withColumns({name: F.col(_COMPUTED)[name] for name in names}).drop(_COMPUTED)
 
 
 def slices_of(values: pa.Array, n_bytes: int = SLICE_BYTES) -> list[slice]:

@@ -31,6 +31,7 @@ from snapfleet.llm.frames import (
     text_or_empty,
     with_computed,
     with_document_key,
+    working_name,
 )
 from snapfleet.llm.parity_sketch import Similarity, bit_sketches, symmetric_difference
 from snapfleet.plans.joins import among, lookup
@@ -71,12 +72,14 @@ def drop_near_duplicates(
     One of repeated rows stays. Null and blank texts belong to no group and all stay.
     """
     rows = _Join.of(docs, similarity, slice_shingles).grouped_rows().where("n_shingles > 0")
-    leads = F.expr(" AND ".join(f"{name} = leader.{name}" for name in DOCUMENT_KEY)).alias("_leads")
-    exceptions = pin(rows.groupBy(*DOCUMENT_KEY, leads).count().where("NOT _leads OR count > 1").drop("count"))
-    suspects, others = split_by_keys(with_document_key(docs.drop("_leads")), exceptions, DOCUMENT_KEY)
+    name = working_name("leads")
+    leads, is_leader = F.col(name), F.expr(" AND ".join(f"{key} = leader.{key}" for key in DOCUMENT_KEY))
+    counts = rows.groupBy(*DOCUMENT_KEY, is_leader.alias(name)).count()
+    exceptions = pin(counts.where(~leads | (F.col("count") > 1)).drop("count"))
+    suspects, others = split_by_keys(with_document_key(docs), exceptions, DOCUMENT_KEY)
     marked = lookup(suspects, exceptions, DOCUMENT_KEY, "left")
-    kept = marked.where("_leads IS NULL").union(marked.where("_leads").dropDuplicates(DOCUMENT_KEY))
-    return others.drop(*DOCUMENT_KEY).union(kept.drop(*DOCUMENT_KEY, "_leads"))
+    kept = marked.where(leads.isNull()).union(marked.where(leads).dropDuplicates(DOCUMENT_KEY))
+    return others.drop(*DOCUMENT_KEY).union(kept.drop(*DOCUMENT_KEY, name))
 
 
 def similar_pairs(

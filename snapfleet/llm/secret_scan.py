@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from snapfleet.functions.batches import python_values
 from snapfleet.llm.assignments import Constants
-from snapfleet.llm.frames import text_or_empty, with_computed
+from snapfleet.llm.frames import text_or_empty, with_computed, working_name
 
 # Per kind of secret that its shape gives away: a pattern whose last group is the secret, and the
 # secret's least length.
@@ -104,13 +104,18 @@ def scan_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", min_score: float = 0.5) -> DataFrame:
-    """The documents with `mask` in place of each stretch of secrets. A null `text` stays null."""
+    """The documents with `mask` in place of each stretch of secrets in their whole `text`.
+
+    A null text stays null and an empty one empty. Repeated rows stay repeated, other columns pass
+    through, and an empty table stays empty.
+    """
 
     def redact(texts: pa.Array) -> list[pa.Array]:
         return [pa.array([_masked(text, mask, min_score) for text in python_values(texts)], pa.string())]
 
-    redacted = with_computed(docs, text_or_empty(), lambda: redact, "_redacted string")
-    return redacted.withColumn("text", F.coalesce("_redacted", "text")).drop("_redacted")
+    masked = working_name("masked")
+    redacted = with_computed(docs, text_or_empty(), lambda: redact, f"{masked} string")
+    return redacted.withColumn("text", F.coalesce(masked, "text")).drop(masked)
 
 
 def find_secrets(text: str, min_score: float = 0.5) -> list[Secret]:

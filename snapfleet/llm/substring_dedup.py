@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from snapfleet.llm.frames import (
     DOCUMENT_KEY,
+    DOCUMENT_KEY_SCHEMA,
     in_groups,
     row_tuples,
     run_starts,
@@ -40,8 +41,8 @@ SHARD_BYTES = 512 << 10
 # Long texts are hashed and sent in sections of this many windows, and each section is its own home.
 _SECTION = 64 << 10
 _TASK_BYTES = 4 << 20
-_ANCHORS = "_doc_id bigint, _doc_check int, first int, n_windows int, anchor bigint, n_places int"
-_FINDINGS = "_doc_id bigint, _doc_check int, start int, end int, digest binary, is_repeated boolean"
+_ANCHORS = f"{DOCUMENT_KEY_SCHEMA}, first int, n_windows int, anchor bigint, n_places int"
+_FINDINGS = f"{DOCUMENT_KEY_SCHEMA}, start int, end int, digest binary, is_repeated boolean"
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -107,7 +108,7 @@ def _routes(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 def _place() -> Column:
     """A number for a section of a text. Two that get the same one merely share a home."""
-    return F.shiftleft("_doc_id", 15).bitwiseXOR(F.col("section"))
+    return F.shiftleft(DOCUMENT_KEY[0], 15).bitwiseXOR(F.col("section"))
 
 
 def _passages(texts: DataFrame, routes: DataFrame, shard_bytes: int) -> DataFrame:
