@@ -16,7 +16,10 @@ from snapfleet.llm.html_extraction import extract_main_text
 from snapfleet.llm.jaccard_join import near_duplicate_groups
 from snapfleet.llm.language_id import fit_language_model, identify_language
 from snapfleet.llm.parity_sketch import Similarity
+from snapfleet.llm.periodic_runs import find_runs, run_summary
 from snapfleet.llm.secret_scan import SHAPES, scan_secrets
+from snapfleet.llm.simhash import SimHash, as_hex, simhash_groups
+from snapfleet.llm.spelling import group_variants, word_occurrences
 from snapfleet.llm.substring_dedup import remove_repeats
 from snapfleet.llm.top_k import quantized, top_k
 from snapfleet.llm.warc import index_pages, read_warc, write_warc
@@ -114,3 +117,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     fifth = F.crc32(F.col("doc_id").cast("string")) % 5
     judged = identify_language(docs, fit_language_model(docs.where(fifth != 0)))
     return judged.select("doc_id", fifth.eqNullSafe(0).alias("held_out"), "lang_pred", "score")
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash of every document's three-word shingles, and its group where three bits may differ."""
+    groups = simhash_groups(read_table(spark, folder, "documents"), SimHash(shingle_words=3, radius=3))
+    return groups.withColumn("fingerprint", as_hex())
+
+
+def word_loops(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's stretches of six words or more that repeat at least four times, and what is left without."""
+    return run_summary(find_runs(read_table(spark, folder, "documents"), min_periods=4, min_words=6))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every longer word of the documents, with the far commoner word that it is one edit away from."""
+    return group_variants(word_occurrences(read_table(spark, folder, "documents")))
