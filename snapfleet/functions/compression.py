@@ -5,10 +5,12 @@ import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
 from snapfleet.functions.batches import python_values
+from snapfleet.functions.text import byte_length
 
 CHUNK_BYTES = 4 << 20
 
@@ -73,11 +75,6 @@ def gzip_bytes(content: bytes) -> bytes:
     return zlib.compress(content, wbits=_GZIP_FRAMING)
 
 
-def gzip_with_facts(content: bytes) -> tuple[int, str, bytes]:
-    """The length and SHA-1 of some content, and its archive."""
-    return len(content), Digest.of([content]).sha1, gzip_bytes(content)
-
-
 def gunzip_bytes(archive: bytes | None) -> bytes | None:
     """The content of an archive, or None if the archive is not intact."""
     try:
@@ -86,6 +83,12 @@ def gunzip_bytes(archive: bytes | None) -> bytes | None:
         return None
 
 
+def gunzip_text(archive: bytes | None) -> str | None:
+    """The content of an archive as text, or None if the archive is not intact."""
+    content = gunzip_bytes(archive)
+    return None if content is None else content.decode(errors="replace")
+
+
 def digest_archive(chunks: Iterable[bytes | None]) -> tuple[int | None, str | None]:
     """The length and SHA-1 of an archive's content, or nulls if the archive is not intact."""
     try:
@@ -107,3 +110,19 @@ def content_digest(archives: pa.Array) -> pa.Array:
     """The length and SHA-1 of each archive's content; both null if it is not intact."""
     digests = [digest_archive([archive]) for archive in python_values(archives)]
     return pa.array(digests, pa.struct([("raw_size", pa.int64()), ("sha1", pa.string())]))
+
+
+@F.arrow_udf(StringType())
+def content_text(archives: pa.Array) -> pa.Array:
+    """The content of each archive as text; null if it is not intact."""
+    return pa.array(map(gunzip_text, python_values(archives)), pa.string())
+
+
+def payload_facts() -> list[Column]:
+    """The `raw_size` and `sha1` of a row's payload; null if it could not be read."""
+    return [byte_length("payload").alias("raw_size"), F.sha1("payload").alias("sha1")]
+
+
+def archived_payload() -> list[Column]:
+    """The `payload_facts`, and the gzipped `payload`, all from one read of a row."""
+    return [*payload_facts(), gzipped("payload").alias("payload")]

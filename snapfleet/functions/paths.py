@@ -29,6 +29,16 @@ def escaped(name: Column | str) -> Column:
     return segment
 
 
+def unescaped(text: Column | str) -> Column:
+    """A path or name with every `%XX` read back; null if it is not escaped properly."""
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def path_of_uri(uri: Column | str) -> Column:
+    """A URI without its scheme and authority, which may be spelled in several ways."""
+    return F.regexp_replace(uri, r"\A[^/]*:(//[^/]*)?", "")
+
+
 def table_folders() -> dict[str, Column]:
     """`db_dir` and `table_dir` for a table that is about to be archived."""
     return {"db_dir": escaped("db_name"), "table_dir": escaped("table_name")}

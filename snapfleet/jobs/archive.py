@@ -1,19 +1,18 @@
 """A raw safety copy of everything that is frozen, without filters or manifests."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapfleet.functions.compression import gzip_with_facts
+from snapfleet.functions.compression import archived_payload
 from snapfleet.functions.text import byte_length
-from snapfleet.keys import OBJECT, SERVER
+from snapfleet.keys import SERVER
 from snapfleet.plans.joins import not_among
-from snapfleet.plans.tasks import expand_rows
 from snapfleet.sources.fleet import SCHEMAS
-from snapfleet.sources.payloads import PLACE, PayloadReader, addressed, in_read_order, scan_tasks
+from snapfleet.sources.payloads import Picked, addressed
 from snapfleet.sources.tables import TableSet
 
+_PATH = [*SERVER, "file_path"]
+
 ARCHIVE_TABLES = {
     "archives": f"{SCHEMAS['repo_objects']}, file_path string, raw_size bigint, gz_size bigint, sha1 string"
 }
@@ -27,15 +26,13 @@ def archive_to_table(frozen_files: DataFrame, folder: str) -> DataFrame:
     `snapfleet.jobs.extract` reverses it.
     """
     area = TableSet(frozen_files.sparkSession, folder, ARCHIVE_TABLES)
-    paths = addressed(frozen_files).withColumn("object_path", F.concat("file_path", F.lit(".gz")))
-    new = not_among(paths.dropDuplicates(OBJECT), area.read("archives"), OBJECT)
-    dealt, reader = in_read_order(new, scan_tasks(frozen_files)), PayloadReader()
+    paths = addressed(frozen_files).groupBy(*_PATH).agg(F.min("address").alias("address"))
+    new = Picked(not_among(paths, area.read("archives"), _PATH), frozen_files.schema)
 
-    def archive(*place: object) -> Iterator[tuple]:
-        if (content := reader.read(*place)) is not None:
-            yield gzip_with_facts(content)
+    def stage(files: DataFrame) -> str:
+        object_path = F.concat("file_path", F.lit(".gz")).alias("object_path")
+        archives = files.select(*_PATH, object_path, "modified_at", *archived_payload())
+        return area.stage("archives", archives.withColumn("gz_size", byte_length("payload")))
 
-    archives = expand_rows(dealt, archive, PLACE, "raw_size bigint, sha1 string, payload binary")
-    archives = archives.withColumn("gz_size", byte_length("payload")).select(area.read("archives").columns)
-    area.commit(append={"archives": area.stage("archives", archives)})
+    area.commit(append={"archives": new.waves().run(stage)})
     return area.read("archives").select(*SERVER, "file_path", "object_path", "raw_size", "gz_size", "sha1")

@@ -12,9 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from snapfleet.functions.compression import Digest
+from snapfleet.functions.compression import archived_payload, payload_facts
 from snapfleet.functions.names import BACKUP_TYPES, has_letter, is_valid_name, name_letter, new_snapshot_name
-from snapfleet.functions.paths import archive_path, definition_path, directory_of, is_stored, table_folders
+from snapfleet.functions.paths import (
+    archive_path,
+    definition_path,
+    directory_of,
+    frozen_file_name,
+    is_stored,
+    table_folders,
+)
 from snapfleet.functions.status import as_failures
 from snapfleet.functions.text import first_that_applies
 from snapfleet.jobs.publish import RunClock, publish_snapshots
@@ -24,13 +31,14 @@ from snapfleet.operators.delta import match_unchanged, reusable_snapshots, store
 from snapfleet.operators.inventory import backup_candidates
 from snapfleet.operators.selection import backup_filter_errors, tables_in_backup_filter
 from snapfleet.operators.snapshots import readable_snapshots, snapshot_directories
-from snapfleet.operators.verification import inspected
 from snapfleet.plans.joins import among, flagged, lookup, never_broadcast, not_among, union
 from snapfleet.plans.scratch import pin
-from snapfleet.plans.tasks import concurrently
+from snapfleet.plans.tasks import concurrently, parallelism
+from snapfleet.plans.waves import Waves
 from snapfleet.sources.fleet import Fleet
-from snapfleet.sources.payloads import from_payload, in_read_order, scan_tasks
-from snapfleet.sources.repository import Repository, with_directory
+from snapfleet.sources.objects import with_directory
+from snapfleet.sources.payloads import Picked
+from snapfleet.sources.repository import Repository
 
 
 @dataclass(frozen=True)
@@ -129,16 +137,15 @@ def take_backups(fleet: Fleet, repository: Repository, requests: DataFrame) -> B
 
     snapshots = outcomes.where("is_due").select(*SNAPSHOT)
     tables = among(tables, snapshots, SERVER)
-    n_tasks = scan_tasks(fleet.frozen_files)
-    files = pin(_plan_files(history, snapshots, tables, overview, n_tasks))
+    files = pin(_plan_files(history, snapshots, tables, overview))
     needed = _needed_archives(tables, files)
     if overview.resumes:
         leftovers = pin(_check_leftovers(fleet, snapshots, needed))
         kept, dropped = leftovers.where("is_kept"), leftovers.where(~F.col("is_kept"))
-        lacking = in_read_order(not_among(needed, kept, OBJECT), n_tasks)
-        receipts = union(repository.add_files(lacking, snapshots, fleet.now, replacing=dropped), kept)
+        lacking = _archives(fleet, not_among(needed, kept, OBJECT))
+        receipts = union(repository.add_archives(lacking, snapshots, fleet.now, replacing=dropped), kept)
     else:
-        leftovers, receipts = None, repository.add_files(in_read_order(needed, n_tasks), snapshots, fleet.now)
+        leftovers, receipts = None, repository.add_archives(_archives(fleet, needed), snapshots, fleet.now)
     files = _as_archived(files, receipts)
     publish_snapshots(repository, clock, snapshots, tables, files, receipts, _refusals(outcomes))
     return BackupRun(repository, outcomes, overview.oldest_name, leftovers)
@@ -203,7 +210,7 @@ def _refusals(outcomes: DataFrame) -> DataFrame:
     return as_failures(outcomes.where(F.col("outcome") != "done"), "backup", "run", F.col("outcome"))
 
 
-def _plan_files(fleet: Fleet, snapshots: DataFrame, tables: DataFrame, overview: Row, n_tasks: int) -> DataFrame:
+def _plan_files(fleet: Fleet, snapshots: DataFrame, tables: DataFrame, overview: Row) -> DataFrame:
     """The files of the snapshots, each with its `object_path` and what it can reuse.
 
     A file has its `sha1` by now only if that may spare storing it.
@@ -217,19 +224,15 @@ def _plan_files(fleet: Fleet, snapshots: DataFrame, tables: DataFrame, overview:
         files = in_picked_partitions(fleet, files)
     deltas = {"D", "I"}.intersection(overview.letters)
     if deltas or overview.resumes:
-        address = F.when(has_letter("DI") | F.lit(overview.resumes), F.col("address"))
-        facts = from_payload(_size_and_hash, "raw_size bigint, sha1 string", address)
-        files = in_read_order(files, n_tasks).drop("raw_size", "sha1").withColumn("facts", facts)
-        files = files.select("*", "facts.*").drop("facts")
+        to_hash = F.when(has_letter("DI") | F.lit(overview.resumes), F.col("address"))
+        picked = Picked(files.withColumns({"own": F.col("address"), "address": to_hash}), fleet.frozen_files.schema)
+        hashed = picked.reduced(lambda contents: contents.select("*", *payload_facts()))
+        files = hashed.withColumn("address", F.col("own")).drop("own", "loss")
     if deltas:
         return match_unchanged(files, stored_versions(fleet, reusable_snapshots(fleet, snapshots, deltas)))
     return files
 
 
-def _size_and_hash(content: bytes | None) -> tuple:
-    return (None, None) if content is None else (len(content), Digest.of([content]).sha1)
-
-
 def _needed_archives(tables: DataFrame, files: DataFrame) -> DataFrame:
     """The objects to store: definitions with their `ddl`, and files with their `address`."""
     sound = not_among(files, files.dropna(subset="fault"), TABLE)
@@ -239,12 +242,26 @@ def _needed_archives(tables: DataFrame, files: DataFrame) -> DataFrame:
     return union(sound.where(is_stored()).select(*SNAPSHOT, "object_path", "sha1", "address"), definitions)
 
 
+def _archives(fleet: Fleet, needed: DataFrame) -> Waves:
+    """The gzip `payload` of each needed object, with the size and hash of its content from the same read."""
+
+    def named(files: DataFrame) -> DataFrame:
+        files = files.withColumns({"file_name": frozen_file_name(), **table_folders()})
+        return files.withColumn("object_path", archive_path())
+
+    files = Picked(needed, fleet.frozen_files.schema).waves("snapshot_name").map(named)
+    # Dealt out in order, the definitions of most snapshots make one pack and not one per task.
+    texts = needed.dropna(subset="ddl").repartitionByRange(parallelism(fleet.spark), *OBJECT)
+    definitions = Waves.of(texts.withColumn("payload", F.col("ddl").cast("binary")))
+    return (files + definitions).map(lambda contents: contents.select(*OBJECT, *archived_payload()))
+
+
 def _check_leftovers(fleet: Fleet, snapshots: DataFrame, needed: DataFrame) -> DataFrame:
     """What stopped attempts left; an object `is_kept` only if it gunzips to what is needed there."""
-    objects = fleet.objects_among(snapshots, SNAPSHOT)
+    objects = fleet.objects().among(snapshots, SNAPSHOT)
     is_kept = F.coalesce(F.col("actual_sha1") == F.col("sha1"), F.lit(False))
     return (
-        inspected(objects)
+        objects.inspected()
         .join(never_broadcast(needed.select(*OBJECT, "sha1")), OBJECT, "left")
         .select(*OBJECT, F.col("actual_gz_size").alias("gz_size"), is_kept.alias("is_kept"))
     )

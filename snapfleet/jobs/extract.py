@@ -15,7 +15,7 @@ from snapfleet.keys import OBJECT
 from snapfleet.plans.joins import not_among
 from snapfleet.plans.scratch import pin, qualified
 from snapfleet.plans.tasks import expand_rows, map_rows
-from snapfleet.sources.payloads import narrowed
+from snapfleet.sources.objects import TableObjects
 from snapfleet.sources.storage import Storage
 from snapfleet.sources.tables import TableSet
 from snapfleet.sources.transfers import EXTRACTED, extract_archive
@@ -35,13 +35,17 @@ def extract_to_table(objects: DataFrame, staging: str) -> DataFrame:
     can read without paying for millions of small files. A rerun extracts only archives that it
     has not seen, and leaves the rest as they are.
     """
-    area = TableSet(objects.sparkSession, staging, STAGING_TABLES)
+    area, new = TableSet(objects.sparkSession, staging, STAGING_TABLES), TableObjects(objects)
     if area.version:
-        objects = narrowed(objects, not_among(objects.select(*OBJECT), area.read("staged"), OBJECT), OBJECT)
-    outputs = "state string, raw_size bigint, sha1 string, chunk int, payload binary"
-    chunks = expand_rows(_archives(objects), _staged_chunks, ["payload"], outputs)
-    staged = area.stage("staged", _outcomes(chunks, F.col("state"), "raw_size", "sha1", "chunk", "payload"))
-    damaged = area.read("staged", [staged]).where(F.col("state") != "ok").select(*OBJECT, "state")
+        new = new.among(not_among(objects.select(*OBJECT), area.read("staged"), OBJECT), OBJECT)
+
+    def stage(archives: DataFrame) -> str:
+        outputs = "state string, raw_size bigint, sha1 string, chunk int, payload binary"
+        chunks = expand_rows(_archives(archives), _staged_chunks, ["payload"], outputs)
+        return area.stage("staged", _outcomes(chunks, F.col("state"), "raw_size", "sha1", "chunk", "payload"))
+
+    staged = new.payloads().run(stage)
+    damaged = area.read("staged", staged).where(F.col("state") != "ok").select(*OBJECT, "state")
     area.commit(append={"staged": staged, "damaged": area.stage("damaged", damaged)})
     return area.read("staged").where(F.col("chunk") == 0).drop("chunk", "payload")
 

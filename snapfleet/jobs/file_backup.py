@@ -24,7 +24,7 @@ from snapfleet.plans.tasks import concurrently, in_transfer_tasks, map_rows, tra
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.folder_repository import FolderRepository, object_file
 from snapfleet.sources.listing import PinnedTables
-from snapfleet.sources.repository import with_directory
+from snapfleet.sources.objects import with_directory
 from snapfleet.sources.storage import Storage
 from snapfleet.sources.transfers import ARCHIVED, archive_file, hash_file
 

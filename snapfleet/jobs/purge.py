@@ -13,7 +13,8 @@ from snapfleet.operators.retention import retention_plan
 from snapfleet.plans.joins import not_among, union
 from snapfleet.plans.scratch import pin
 from snapfleet.sources.fleet import Fleet
-from snapfleet.sources.repository import JOB_ERRORS, Repository, with_directory
+from snapfleet.sources.objects import with_directory
+from snapfleet.sources.repository import JOB_ERRORS, Repository
 
 _log = logging.getLogger(__name__)
 
@@ -65,7 +66,7 @@ def plan_purge(
         return repository.table("purge_plan").select(*SNAPSHOT, "reason"), repository.table("purged_objects")
     fleet, is_doomed = repository.behind(fleet), (F.col("action") == "delete") & is_valid_name()
     doomed = pin(policy(fleet).where(is_doomed).select(*SNAPSHOT, "reason"))
-    objects = fleet.objects_among(doomed, SNAPSHOT)
+    objects = with_directory(fleet.objects().among(doomed, SNAPSHOT).sized())
     return doomed, objects.select(*OBJECT, "snapshot_name", F.zeroifnull("gz_size").alias("n_bytes"))
 
 

@@ -11,7 +11,8 @@ from snapfleet.operators.verification import with_archive_paths
 from snapfleet.plans.joins import among, lookup, never_broadcast, not_among
 from snapfleet.plans.scratch import pin
 from snapfleet.sources.fleet import Fleet
-from snapfleet.sources.repository import Repository, with_directory
+from snapfleet.sources.objects import with_directory
+from snapfleet.sources.repository import Repository
 from snapfleet.sources.tables import TableSet
 
 LISTS = {

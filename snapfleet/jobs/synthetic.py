@@ -9,11 +9,12 @@ from snapfleet.functions.status import as_failures
 from snapfleet.jobs.publish import RunClock, commit_manifests, with_definition_sizes
 from snapfleet.keys import COPY, ENTRY, FILE, OBJECT, SERVER, SNAPSHOT, TABLE
 from snapfleet.operators.snapshots import is_backed_up, readable_snapshots
-from snapfleet.operators.verification import expected_definitions, with_archive_paths, with_verdicts
+from snapfleet.operators.verification import expected_definitions, verified, with_archive_paths
 from snapfleet.plans.joins import among, not_among, union
 from snapfleet.plans.scratch import pin
 from snapfleet.sources.fleet import Fleet
-from snapfleet.sources.repository import Manifests, Repository, with_directory
+from snapfleet.sources.objects import with_directory
+from snapfleet.sources.repository import Manifests, Repository
 
 
 def synthesize_fulls(fleet: Fleet, repository: Repository) -> DataFrame:
@@ -73,7 +74,7 @@ def _verify(fleet: Fleet, tables: DataFrame) -> DataFrame:
             expected_definitions(tables).select(*TABLE, "object_path", "sha1"),
         )
     )
-    return pin(with_verdicts(needed, fleet.objects_among(needed, OBJECT)))
+    return pin(verified(needed, fleet.objects()))
 
 
 def _copy_archives(fleet: Fleet, repository: Repository, snapshots: DataFrame, moves: DataFrame) -> None:
@@ -81,4 +82,5 @@ def _copy_archives(fleet: Fleet, repository: Repository, snapshots: DataFrame, m
     is_restart = not among(snapshots, with_directory(fleet.repo_entries), SNAPSHOT).isEmpty()
     leftovers = repository.objects_in(snapshots) if is_restart else None
     moves = moves.withColumnRenamed("archive_path", "new_path")
-    repository.copy_archives(moves, snapshots, fleet.now, replacing=leftovers)
+    if lost := repository.copy_archives(moves, snapshots, fleet.now, replacing=leftovers).first():
+        raise OSError(f"{lost.object_path} could not be written: {lost.error}")

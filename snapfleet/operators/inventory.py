@@ -6,6 +6,7 @@ Payloads are reduced to a size and a hash where they are read, so they never ent
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapfleet.functions.compression import payload_facts
 from snapfleet.functions.ddl import replica_path
 from snapfleet.functions.paths import directory_of, frozen_file_name
 from snapfleet.functions.text import byte_length, first_that_applies
@@ -22,11 +23,6 @@ def named_files(frozen_files: DataFrame) -> DataFrame:
     return frozen_files.withColumn("file_name", frozen_file_name()).dropna(subset="file_name")
 
 
-def payload_facts() -> list[Column]:
-    """The `raw_size` and `sha1` of a row's payload; null if it could not be read."""
-    return [byte_length("payload").alias("raw_size"), F.sha1("payload").alias("sha1")]
-
-
 def file_inventory(fleet: Fleet) -> DataFrame:
     """Every frozen file on every disk, under its name relative to the table.
 

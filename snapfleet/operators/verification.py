@@ -1,17 +1,17 @@
 """Checks of the manifests against each other and against the bytes actually archived.
 
-A `verdict` is `missing` without an object, `corrupt` if the object is not an intact gzip
-stream, `mismatch` if its content has another SHA-1 than the manifest records, and else `ok`.
+A `verdict` is `missing` without an object or without the pack that should hold it, `corrupt` if
+the object cannot be read or is not an intact gzip stream, `mismatch` if its content has another
+SHA-1 than the manifest records, and else `ok`.
 Archives are hashed where they are read, once however many snapshots reuse them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfleet.functions.compression import content_digest
 from snapfleet.functions.names import is_valid_name
 from snapfleet.functions.paths import archive_path, definition_path, holder_name, is_stored, top_folder
-from snapfleet.functions.text import byte_length, first_that_applies
+from snapfleet.functions.text import first_that_applies
 from snapfleet.keys import COPY, ENTRY, FILE, OBJECT, SERVER, SNAPSHOT, TABLE
 from snapfleet.operators.runs import with_backend
 from snapfleet.operators.snapshots import (
@@ -26,6 +26,7 @@ from snapfleet.operators.snapshots import (
 from snapfleet.plans.joins import flagged, lookup, never_broadcast, union
 from snapfleet.plans.scratch import pin
 from snapfleet.sources.fleet import Fleet
+from snapfleet.sources.objects import Objects
 
 
 def with_archive_paths(fleet: Fleet, files: DataFrame) -> DataFrame:
@@ -53,27 +54,6 @@ def needed_objects(fleet: Fleet) -> DataFrame:
     )
 
 
-def object_size(objects: DataFrame) -> Column:
-    """The length of an object, from the index if its repository keeps one."""
-    return F.col("gz_size") if "gz_size" in objects.columns else byte_length("payload")
-
-
-def inspected(objects: DataFrame, *columns: Column | str) -> DataFrame:
-    """Objects with their `actual_gz_size`, and the `actual_raw_size` and `actual_sha1` inside."""
-    if "digest" in objects.columns:
-        digest, gz_size = F.col("digest"), F.col("digest.gz_size")
-    else:
-        digest, gz_size = content_digest("payload"), byte_length("payload")
-    return objects.select(
-        *OBJECT,
-        F.lit(True).alias("is_present"),
-        gz_size.alias("actual_gz_size"),
-        digest["raw_size"].alias("actual_raw_size"),
-        digest["sha1"].alias("actual_sha1"),
-        *columns,
-    )
-
-
 def verdict() -> Column:
     """The verdict on an `inspected` object, or on its absence, given the recorded `sha1`."""
     return first_that_applies(
@@ -84,17 +64,22 @@ def verdict() -> Column:
     )
 
 
-def with_verdicts(expected: DataFrame, objects: DataFrame, *columns: Column | str) -> DataFrame:
-    """Rows that expect a `sha1` at an `object_path`, with what is there and the `verdict`."""
-    found = lookup(expected, never_broadcast(inspected(objects, *columns)), OBJECT, "left")
+def with_verdicts(expected: DataFrame, inspected: DataFrame) -> DataFrame:
+    """Rows that expect a `sha1` at an `object_path`, with what was found there and the `verdict`."""
+    found = lookup(expected, never_broadcast(inspected), OBJECT, "left")
     return found.withColumn("verdict", verdict()).drop("is_present")
 
 
+def verified(expected: DataFrame, objects: Objects) -> DataFrame:
+    """`with_verdicts`, by reading only the objects that are expected."""
+    return with_verdicts(expected, objects.among(expected, OBJECT).inspected())
+
+
 def archived_definitions(fleet: Fleet, tables: DataFrame) -> DataFrame:
     """The backed-up ones of the manifest tables, with their archived `ddl` and its `verdict`."""
     expected = expected_definitions(tables)
-    objects = fleet.objects_among(expected, OBJECT)
-    return with_verdicts(expected, objects.withColumn("digest", F.col("definition")), F.col("digest.text").alias("ddl"))
+    found = fleet.objects().among(expected, OBJECT).inspected(with_text=True)
+    return with_verdicts(expected, found.withColumnRenamed("text", "ddl"))
 
 
 def archive_locations(fleet: Fleet) -> DataFrame:
@@ -103,23 +88,26 @@ def archive_locations(fleet: Fleet) -> DataFrame:
     return located.select(*ENTRY, "holder_name", F.col("object_path").alias("archive_path"))
 
 
-def verify_checksums(fleet: Fleet) -> DataFrame:
-    """A full scrub: the verdict on every entry, so that damage shows in each snapshot it hurts."""
+def verify_checksums(fleet: Fleet, inspected: DataFrame | None = None) -> DataFrame:
+    """A full scrub: the verdict on every entry, so that damage shows in each snapshot it hurts.
+
+    If the fleet's objects have just been `inspected`, pass that to spare reading them again.
+    """
     expected = with_archive_paths(fleet, entries(fleet, "ref_name", "sha1"))
-    return with_verdicts(expected, fleet.repo_objects).select(*ENTRY, "verdict", "actual_sha1")
+    return with_verdicts(expected, inspected or fleet.objects().inspected()).select(*ENTRY, "verdict", "actual_sha1")
 
 
 def verify_definitions(fleet: Fleet) -> DataFrame:
     """The verdict on the archived definition of every backed-up table."""
     expected = expected_definitions(fleet.manifest_tables)
-    checked = with_verdicts(expected, fleet.objects_among(expected, OBJECT))
+    checked = verified(expected, fleet.objects())
     return checked.select(*COPY, "object_path", "verdict", "actual_sha1")
 
 
 def last_restorable_copy(fleet: Fleet) -> DataFrame:
     """Per table, its newest copy and the newest whose definition and files are all intact."""
     needed = needed_objects(fleet).select(*COPY, "object_path", "sha1")
-    damaged = with_verdicts(needed, fleet.repo_objects).where(F.col("verdict") != "ok")
+    damaged = with_verdicts(needed, fleet.objects().inspected()).where(F.col("verdict") != "ok")
     supported = readable_snapshots(fleet).where(F.col("format_version") == FORMAT_VERSION)
     copies = flagged(table_copies(fleet).select(*COPY), SNAPSHOT, is_supported=supported)
     is_restorable = F.col("is_supported") & ~F.col("is_damaged")
@@ -144,8 +132,7 @@ def sample_verdicts(fleet: Fleet, fraction: float = 0.1, seed: int = 0) -> DataF
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *ENTRY), 11) / 2**53
     drawn = entries(fleet, "ref_name", "sha1", where=is_stored() & (draw < fraction))
     sample = pin(with_archive_paths(fleet, in_readable_snapshots(fleet, drawn)))
-    objects = fleet.objects_among(sample, OBJECT)
-    return with_verdicts(sample, objects).select(*ENTRY, "object_path", "verdict", "actual_sha1")
+    return verified(sample, fleet.objects()).select(*ENTRY, "object_path", "verdict", "actual_sha1")
 
 
 def damage_by_backend(fleet: Fleet, verdicts: DataFrame) -> DataFrame:
@@ -193,11 +180,7 @@ def orphan_archives(fleet: Fleet) -> DataFrame:
     Those of kind `held` belong to an unreadable manifest and may well be needed after all.
     """
     needed = in_readable_snapshots(fleet, needed_objects(fleet)).select(*OBJECT)
-    orphans = fleet.repo_objects.select(
-        *OBJECT,
-        top_folder("object_path").alias("snapshot_name"),
-        object_size(fleet.repo_objects).alias("n_bytes"),
-    )
+    orphans = fleet.objects().sized().toDF(*OBJECT, "n_bytes").withColumn("snapshot_name", top_folder("object_path"))
     # An outer join, since Spark would move an anti join ahead of the projection and shuffle payloads.
     marks = needed.distinct().withColumn("is_needed", F.lit(True))
     orphans = orphans.join(never_broadcast(marks), OBJECT, "left").where(F.col("is_needed").isNull())

@@ -35,14 +35,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/snapfleet/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def pin(rows: DataFrame) -> DataFrame:
+def pin(rows: DataFrame, **options: object) -> DataFrame:
     """Compute the rows once and read them back from shared storage.
 
     Later steps then see the same rows even if executors are lost, side effects are not repeated,
-    and Spark plans with the true size instead of an estimate.
+    and Spark plans with the true size instead of an estimate. `options` are those of a Parquet write.
     """
-    folder = f"{_pin_folders[-1]}/{uuid.uuid4().hex}" if _pin_folders else scratch_folder(rows.sparkSession, "pinned")
-    return save(rows, folder)
+    return save(rows, pin_folder(rows.sparkSession), **options)
+
+
+def pin_folder(spark: SparkSession) -> str:
+    """The path for a new folder of intermediate results."""
+    return f"{_pin_folders[-1]}/{uuid.uuid4().hex}" if _pin_folders else scratch_folder(spark, "pinned")
 
 
 @contextmanager
@@ -70,16 +74,16 @@ def pin_large(rows: DataFrame) -> DataFrame:
             settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def save(rows: DataFrame, folder: str) -> DataFrame:
+def save(rows: DataFrame, folder: str, **options: object) -> DataFrame:
     """Write the rows to a folder that does not exist yet and read them back."""
-    write_parquet(rows, folder)
+    write_parquet(rows, folder, **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def write_parquet(rows: DataFrame, folder: str) -> None:
+def write_parquet(rows: DataFrame, folder: str, partition_by: list[str] | None = None, **options: object) -> None:
     """Write the rows to a folder that does not exist yet."""
-    options = _LARGE_ROWS if "payload" in rows.columns else {}
-    rows.write.options(**options).parquet(folder)
+    options = (_LARGE_ROWS if "payload" in rows.columns else {}) | options
+    rows.write.options(**options).parquet(folder, partitionBy=partition_by)
 
 
 def qualified(spark: SparkSession, path: str, filesystem: FileSystem | None = None) -> str:

@@ -121,7 +121,7 @@ def in_transfer_tasks(files: DataFrame, size: str, path: str) -> DataFrame:
     return files.repartition(transfer_tasks(files, size), path)
 
 
-def local_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+def local_rows(spark: SparkSession, rows: list[tuple] | list[dict], schema: str) -> DataFrame:
     """A short list as a DataFrame whose size Spark knows and that needs no Python to be read."""
     fields = StructType.fromDDL(schema)
     table = pa.Table.from_struct_array(pa.array(rows, to_arrow_type(fields)))

@@ -116,8 +116,7 @@ def backup_resume(
     fleet, repository = Fleet.read(spark, folder, now), _new_repository(spark, output)
     stopped = pin(backup.stopped_fulls(fleet))
     if not repository.store.version:
-        objects = fleet.objects_among(stopped, SNAPSHOT)
-        repository.add_archives(objects, stopped, fleet.now)
+        repository.add_archives(fleet.objects().among(stopped, SNAPSHOT).payloads(), stopped, fleet.now)
     actions = backup.take_backups(fleet, repository, stopped).archive_actions()
     return actions.select(*ENTRY, "raw_size", "sha1", "archive_path", "action")
 

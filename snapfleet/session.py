@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # A manifest row takes some seven bytes on disk, so the default of 4 MiB is too much for one core.
     "spark.sql.files.openCostInBytes": "256k",
+    # A wave of packs is thousands of paths, and by default each would be looked up by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # The streams remember every event id, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

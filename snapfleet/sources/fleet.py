@@ -5,10 +5,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapfleet.functions.paths import directory_of
 from snapfleet.functions.times import utc_second
 from snapfleet.plans.scratch import pin
-from snapfleet.sources.payloads import narrowed, stored_at
+from snapfleet.sources.objects import Objects, TableObjects
 
 _FILTER = "array<struct<db_name: string, table_names: array<string>>>"
 
@@ -88,30 +87,24 @@ class Fleet:
         spark: SparkSession,
         load: Callable[[str], DataFrame],
         now: datetime | None = None,
-        pick_objects: Callable[[DataFrame, list[str]], DataFrame] | None = None,
+        objects: Callable[[], Objects] | None = None,
     ) -> None:
         self.spark = spark
         self.now = utc_second(now)
-        self._load, self._pick_objects = load, pick_objects
+        self._load, self._objects = load, objects
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, now: datetime | None = None) -> "Fleet":
         """The fleet whose tables lie in `folder`."""
 
         def load(name: str) -> DataFrame:
-            location = table_location(folder, name)
-            return stored_at(spark.read.schema(SCHEMAS[name]).parquet(location), location)
+            return spark.read.schema(SCHEMAS[name]).parquet(table_location(folder, name))
 
         return cls(spark, load, now)
 
-    def objects_among(self, wanted: DataFrame, keys: list[str]) -> DataFrame:
-        """The `repo_objects` whose keys occur in `wanted`, with their contents. No other is read.
-
-        `snapshot_name` may be a key and means an object's directory.
-        """
-        if self._pick_objects:
-            return self._pick_objects(wanted, keys)
-        return narrowed(self.repo_objects.withColumn("snapshot_name", directory_of("object_path")), wanted, keys)
+    def objects(self) -> Objects:
+        """The `repo_objects`, for choosing among them and reading them without a shuffle of their contents."""
+        return self._objects() if self._objects else TableObjects(self.repo_objects)
 
     def replace(self, **tables: DataFrame) -> "Fleet":
         """The same fleet with some of its tables swapped for other DataFrames.
@@ -125,9 +118,9 @@ class Fleet:
             if name not in tables:
                 return getattr(self, name)
             rows = tables[name]
-            return pin(rows.drop("address", "digest", "definition", "gz_size")) if "payload" in rows.columns else rows
+            return pin(rows.drop("address", "gz_size")) if "payload" in rows.columns else rows
 
-        return Fleet(self.spark, load, self.now, None if "repo_objects" in tables else self._pick_objects)
+        return Fleet(self.spark, load, self.now, None if "repo_objects" in tables else self._objects)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:

@@ -1,23 +1,23 @@
 """Repositories whose archives are ordinary files, on local or remote storage."""
 
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import replace
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapfleet.functions.compression import digest_archive, gunzip_text
 from snapfleet.functions.paths import archive_path, is_stored, top_folder
 from snapfleet.keys import COPY, OBJECT, SERVER, SNAPSHOT
-from snapfleet.plans.joins import flagged, lookup, not_among
+from snapfleet.plans.joins import among, flagged, lookup, not_among
 from snapfleet.plans.scratch import pin, qualified
-from snapfleet.plans.tasks import in_transfer_tasks, map_rows, mapped, read_with
+from snapfleet.plans.tasks import in_transfer_tasks, map_rows, read_with
+from snapfleet.plans.waves import Waves
 from snapfleet.sources.listing import list_files
 from snapfleet.sources.manifest_json import MAIN_FILE, PLAIN_FILE, SPARE_FILE
-from snapfleet.sources.packs import Archive
-from snapfleet.sources.payloads import content_columns
-from snapfleet.sources.repository import Repository, with_directory
+from snapfleet.sources.objects import Objects, with_directory
+from snapfleet.sources.repository import Repository, as_archives
 from snapfleet.sources.storage import UNFINISHED_NAME, Storage
 from snapfleet.sources.transfers import DESTINATION, EXTRACTED, WRITTEN, archive_chunks, extract_archive, write_file
 
@@ -37,6 +37,63 @@ def is_manifest_file() -> Column:
     return F.coalesce(name_in_snapshot().isin(MAIN_FILE, PLAIN_FILE, SPARE_FILE), F.lit(False))
 
 
+@dataclass(frozen=True)
+class FileObjects(Objects):
+    """Objects that are files under `root`, of which an `index` has the `stored_path` and `gz_size`.
+
+    Inspecting and extracting stream each file, so they work for archives of any size.
+    """
+
+    index: DataFrame
+    root: str
+    storage: Storage
+
+    def among(self, wanted: DataFrame, keys: list[str]) -> "FileObjects":
+        return replace(self, index=among(with_directory(self.index), wanted, keys))
+
+    def sized(self) -> DataFrame:
+        return self.index.select(*OBJECT, "gz_size")
+
+    def inspected(self, with_text: bool = False) -> DataFrame:
+        outputs = "actual_raw_size bigint, actual_sha1 string" + (", text string" if with_text else "")
+        found = self._read(_digest_and_text if with_text else digest_archive, outputs)
+        return found.select(*OBJECT, F.col("gz_size").alias("actual_gz_size"), "read.*")
+
+    def payloads(self) -> Waves:
+        return Waves.of(self.table().select(*OBJECT, "payload"))
+
+    def table(self) -> DataFrame:
+        """The index with each object's `payload`, null if it cannot be read."""
+        return self._read(_whole, "payload binary").select(*self.index.columns, "read.payload")
+
+    def extract(self, files: DataFrame, storage: Storage, threads: int = 1) -> DataFrame:
+        root, archives = self.root, self.storage
+        target = replace(storage, attempts=archives.attempts, pause_seconds=archives.pause_seconds)
+
+        def fetch(source: str, *destination: str) -> tuple:
+            return extract_archive(target, lambda: archive_chunks(archives, root, source), *destination)
+
+        elsewhere = self.index.where("stored_path <> object_path").select(*OBJECT, "stored_path")
+        source = object_file(F.coalesce("stored_path", "object_path"))
+        located = lookup(files, elsewhere, OBJECT, "left").withColumn("source", source).drop("stored_path")
+        dealt, threads = in_transfer_tasks(located, "raw_size", "source"), max(threads, archives.threads_for(root))
+        return map_rows(dealt, fetch, ["source", *DESTINATION], EXTRACTED, threads)
+
+    def _read(self, function: Callable[[Iterable[bytes | None]], tuple], outputs: str) -> DataFrame:
+        """The index with a struct `read`: whether each file `is_present`, and what `function` makes of its chunks."""
+        root, storage = self.root, self.storage
+
+        def read(file: str) -> tuple:
+            try:
+                return True, *storage.retrying(lambda: function(archive_chunks(storage, root, file)))
+            except OSError as error:
+                return None if isinstance(error, FileNotFoundError) else True, *function([None])
+
+        threads = storage.threads_for(root)
+        result = read_with(read, object_file("stored_path"), f"is_present boolean, {outputs}", threads)
+        return in_transfer_tasks(self.index, "gz_size", "object_path").withColumn("read", result)
+
+
 class FolderRepository(Repository):
     """A repository with one gzip file per archive, at `<archive_root>/<server_id>/<object_path>`.
 
@@ -58,30 +115,17 @@ class FolderRepository(Repository):
         self.storage = storage or Storage()
         self.archive_root = qualified(spark, archive_root or f"{self.store.root}/archives", self.storage.filesystem)
 
-    def with_contents(self, objects: DataFrame) -> DataFrame:
-        """As in `Repository`. A `digest` is streamed, so it can be had for an archive of any size."""
-        root, storage = self.archive_root, self.storage
-
-        def from_archive(function: Callable, outputs: str) -> Column:
-            def read(file: str) -> tuple:
-                try:
-                    return storage.retrying(lambda: function(archive_chunks(storage, root, file)))
-                except OSError:
-                    return function([None])
-
-            facts = read_with(read, object_file("stored_path"), outputs, storage.threads_for(root))
-            return facts.withField("gz_size", F.col("gz_size"))
-
-        return in_transfer_tasks(objects, "gz_size", "object_path").withColumns(content_columns(from_archive))
+    def objects(self) -> FileObjects:
+        """As in `Fleet`."""
+        return FileObjects(self.index(), self.archive_root, self.storage)
 
     def index(self) -> DataFrame:
         """As in `Repository`, with every object's `stored_path`."""
         return self._read("repo_objects").withColumn("stored_path", F.coalesce("stored_path", "object_path"))
 
-    def upload(self, archives: DataFrame) -> DataFrame:
+    def upload(self, archives: DataFrame | Waves) -> DataFrame:
         """Write gzip `payload`s to their files, without indexing them yet; return the receipts."""
-        receipts = self._written(archives, ["payload"], lambda payload: (None, None, payload))
-        return pin(receipts.select(*OBJECT, "gz_size", "error"))
+        return self._store(Waves.of(archives).map(as_archives)).select(*OBJECT, "gz_size", "error")
 
     def register(
         self, objects: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None = None
@@ -90,20 +134,6 @@ class FolderRepository(Repository):
         facts = [name for name in ("gz_size", "stored_path") if name in objects.columns]
         self._commit_objects(objects.select(*OBJECT, *facts), snapshots, now, replacing)
 
-    def extract(self, files: DataFrame, storage: Storage, threads: int = 1) -> DataFrame:
-        """As in `Repository`, with each archive streamed from its file."""
-        root, archives = self.archive_root, self.storage
-        target = replace(storage, attempts=archives.attempts, pause_seconds=archives.pause_seconds)
-
-        def fetch(source: str, *destination: str) -> tuple:
-            return extract_archive(target, lambda: archive_chunks(archives, root, source), *destination)
-
-        elsewhere = self._read("repo_objects").select(*OBJECT, "stored_path").dropna()
-        source = object_file(F.coalesce("stored_path", "object_path"))
-        located = lookup(files, elsewhere, OBJECT, "left").withColumn("source", source).drop("stored_path")
-        dealt, threads = in_transfer_tasks(located, "raw_size", "source"), max(threads, archives.threads_for(root))
-        return map_rows(dealt, fetch, ["source", *DESTINATION], EXTRACTED, threads)
-
     def folder_files(self) -> DataFrame:
         """The files that really lie in the servers' folders, whatever the index says."""
         root = self.spark.range(1).select(F.lit(self.archive_root).alias("folder"))
@@ -118,15 +148,17 @@ class FolderRepository(Repository):
         """The `folder_files` other than manifests."""
         return self.folder_files().where(~is_manifest_file())
 
-    def _writer(self) -> Callable[[Iterable[Archive]], Iterator[tuple]]:
+    def _with_payloads(self) -> DataFrame:
+        return self.objects().table()
+
+    def _store(self, archives: Waves) -> DataFrame:
         root, storage = self.archive_root, self.storage
 
-        def put(archive: Archive) -> tuple:
-            *facts, payload = archive
-            path = f"{archive.server_id}/{archive.object_path}"
-            return *facts, *write_file(storage, root, path, lambda: [payload or b""]), None
+        def put(server_id: int, object_path: str, payload: bytes | None) -> tuple:
+            return write_file(storage, root, f"{server_id}/{object_path}", lambda: [payload or b""])
 
-        return partial(mapped, put, threads=storage.threads_for(root))
+        inputs, threads = [*OBJECT, "payload"], storage.threads_for(root)
+        return archives.map(lambda wave: map_rows(wave, put, inputs, WRITTEN, threads)).pinned()
 
     def _unneeded_archives(self) -> DataFrame:
         """Deleted files that no entry refers to, and what lost executors left half-written.
@@ -151,9 +183,7 @@ class FolderRepository(Repository):
         is_unfinished = F.col("object_path").rlike(rf"/{UNFINISHED_NAME}\z")
         return files.where((F.col("is_dropped") | F.col("is_purged") | is_unfinished) & ~F.col("is_needed"))
 
-    def _copy(
-        self, moves: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None
-    ) -> DataFrame:
+    def _copy(self, moves: DataFrame) -> DataFrame:
         root, storage = self.archive_root, self.storage
 
         def copy(source: str, path: str) -> tuple:
@@ -162,6 +192,15 @@ class FolderRepository(Repository):
         sized = lookup(moves, self.index(), OBJECT).withColumn("source", object_file("stored_path"))
         files = sized.withColumn("object_path", F.col("new_path")).withColumn("path", object_file())
         dealt = in_transfer_tasks(pin(files.drop("stored_path")), "gz_size", "path")
-        receipts = pin(map_rows(dealt, copy, ["source", "path"], WRITTEN, storage.threads_for(root)))
-        self.register(receipts.where(F.col("error").isNull()), snapshots, now, replacing)
-        return receipts
+        receipts = map_rows(dealt, copy, ["source", "path"], WRITTEN, storage.threads_for(root))
+        return receipts.select(*OBJECT, "gz_size", "error")
+
+
+def _whole(chunks: Iterable[bytes | None]) -> tuple[bytes | None]:
+    chunks = list(chunks)
+    return (None if None in chunks else b"".join(chunks),)
+
+
+def _digest_and_text(chunks: Iterable[bytes | None]) -> tuple:
+    (archive,) = _whole(chunks)
+    return *digest_archive([archive]), gunzip_text(archive)

@@ -1,161 +1,182 @@
-"""Reading file contents where they lie, so that they never enter a join or a shuffle.
+"""Reading chosen file contents with Spark's Parquet scan, without shuffling them.
 
 A job chooses rows by their light columns and an `address`: a Parquet file and a row in it. The
-chosen addresses are dealt to tasks by file, and each task reads just the row groups concerned.
+addresses are folded into bit masks of 64 rows and cut into waves of measured size. Each wave scans
+only the files that it touches, and joins them with a broadcast of its masks.
 """
 
-from bisect import bisect_right
-from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate
+import re
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import compress
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from snapfleet.functions.batches import python_values
-from snapfleet.functions.compression import CHUNK_BYTES, digest_archive, gunzip_bytes
-from snapfleet.plans.joins import among
-from snapfleet.plans.scratch import pin, qualified
-from snapfleet.plans.tasks import bounded_chunks, parallelism
+from snapfleet.functions.paths import path_of_uri, unescaped
+from snapfleet.plans.joins import lookup, never_broadcast, not_among, union
+from snapfleet.plans.scratch import pin
+from snapfleet.plans.tasks import mapped, read_with
+from snapfleet.plans.waves import Waves
 from snapfleet.sources.storage import Storage
 
-ADDRESS = "struct<file: string, split: bigint, row: bigint>"
-# The arguments of `PayloadReader.read`.
-PLACE = ["address.file", "address.row"]
+ADDRESS = "struct<file: string, row: bigint>"
 
-_SPARK_ONLY = "spark_only"
+# The most that one wave broadcasts, and the number of files after which it takes no more masks.
+WAVE_BYTES = 32 << 20
+WAVE_FILES = 10_000
+# Masks are saved in pieces of at most this many, and waves are made of whole pieces.
+PIECE_MASKS = 30_000
 
+# Hadoop keeps a checksum file beside each local one, and gives up on the whole file for one wrong
+# byte. Every archive has checksums of its own, which confine such damage to that archive.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
-class PayloadReader:
-    """Reads the payloads of one task. Each row group is decoded once if they come in order."""
+_TOLERANT = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true", **NO_CHECKSUM_FILES}
+_MASK_BYTES = 64
 
-    def __init__(self) -> None:
-        self._file, self._group_end = None, 0
 
-    def read(self, file: str | None, row: int | None) -> bytes | None:
-        """The payload at an address; null without one."""
-        if file is None:
-            return None
-        if file != self._file or not self._first <= row < self._group_end:
-            self._open_group(file, row)
-        while row >= self._first + len(self._payloads):
-            self._first += len(self._payloads)
-            self._payloads = next(self._batches)["payload"]
-        return self._payloads[row - self._first].as_py()
+@dataclass(frozen=True)
+class Picked:
+    """The payloads at the addresses of some `rows`, which also have a `server_id`.
 
-    def _open_group(self, file: str, row: int) -> None:
-        if file != self._file:
-            self._file, self._parquet = file, pq.ParquetFile(Storage().open(file), buffer_size=CHUNK_BYTES)
-            self._groups = list(map(self._parquet.metadata.row_group, range(self._parquet.num_row_groups)))
-            self._starts = [0, *accumulate(group.num_rows for group in self._groups)]
-        number = bisect_right(self._starts, row) - 1
-        group = self._groups[number]
-        n_rows = min(1 + group.num_rows * CHUNK_BYTES // max(group.total_byte_size, 1), 1024)
-        self._batches = self._parquet.iter_batches(n_rows, [number], ["payload"], use_threads=False)
-        self._first, self._group_end, self._payloads = self._starts[number], self._starts[number + 1], []
-
-
-def own_address() -> Column:
-    """The address of a row that is being read from Parquet."""
-    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return F.struct(file, "_metadata.file_block_start", "_metadata.row_index").cast(ADDRESS)
-
-
-def stored_at(table: DataFrame, location: str) -> DataFrame:
-    """A table as read from `location`, marked for `addressed` if only Spark can open its contents there."""
-    if "payload" not in table.columns or Storage().reaches(qualified(table.sparkSession, location)):
-        return table
-    return table.withMetadata("payload", {_SPARK_ONLY: True})
-
-
-def addressed(table: DataFrame) -> DataFrame:
-    """A table of contents with an `address` in place of each `payload`.
-
-    Contents that only Spark can open are first copied to the checkpoint folder, without a shuffle.
+    `stored` has the columns to read from their files. With `packs`, the folder of a repository's
+    own files, one that is damaged or gone costs only its own rows; otherwise it is an error.
     """
-    if "address" not in table.columns:
-        is_out_of_reach = _SPARK_ONLY in table.schema["payload"].metadata
-        table = (pin(table) if is_out_of_reach else table).withColumn("address", own_address())
-    return table.drop("payload")
 
+    rows: DataFrame
+    stored: StructType | str
+    packs: str | None = None
 
-def scan_tasks(table: DataFrame) -> int:
-    """Into how many tasks Spark cuts the bytes of a Parquet table. Nothing is read."""
-    return table.rdd.getNumPartitions()
+    def waves(self, *carried: str) -> Waves:
+        """The stored row at each address, once per distinct value of the rows' `carried` columns.
 
+        Those columns are broadcast with the masks, so carry only what the stored row cannot tell.
+        """
+        spark, masks = self.rows.sparkSession, pin(_masks(self.rows, carried), maxRecordsPerFile=PIECE_MASKS)
 
-def in_read_order(rows: DataFrame, n_needed: int) -> DataFrame:
-    """Rows with an `object_path` and any `address`, dealt to `n_needed` tasks by part of a file.
+        def wave(pieces: list[str]) -> DataFrame:
+            return self._joined(scan(spark, pieces, masks.schema), carried)
 
-    If that would leave cores idle, several tasks share the rows of each part.
-    """
-    n_tasks = max(n_needed, parallelism(rows.sparkSession))
-    task = F.hash("address.file", "address.split") + F.col("address.row") % (n_tasks // max(n_needed, 1))
-    task = F.pmod(F.coalesce(task, F.hash("object_path")), F.lit(n_tasks)).cast("int")
-    return rows.repartitionById(n_tasks, task).sortWithinPartitions("address")
+        return Waves(spark, tuple(partial(wave, pieces) for pieces in _in_waves(masks)))
 
+    def reduced(self, step: Callable[[DataFrame], DataFrame], *carried: str) -> DataFrame:
+        """All rows, with the columns that `step` adds to each `payload` and its `carried` columns.
 
-def from_payload(function: Callable[[bytes | None], tuple], outputs: str, address: Column | str = "address") -> Column:
-    """What `function` makes of the payload at each address, as a struct of `outputs`.
+        A row that could not be read has a `loss` instead: `missing` without an address or a file,
+        else `corrupt`. It is first tried a second time, in case the error was a passing one.
+        """
+        pick = F.struct(_file_key(), "address.row", *carried).alias("pick")
 
-    Nothing is read if the column goes unused. Choose the rows first: no later filter spares a read.
-    """
-    fields = StructType.fromDDL(outputs)
-    result_type = to_arrow_type(fields)
+        def results_for(rows: DataFrame) -> DataFrame:
+            waves = replace(self, rows=rows).waves(*carried)
+            results = waves.map(lambda wave: step(wave.select(pick, "payload", *carried)).drop("payload", *carried))
+            return results.pinned().withColumn("state", F.lit("read"))
 
-    @F.arrow_udf(fields)
-    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reader = PayloadReader()
-        for addresses in batches:
-            files, _, rows = map(python_values, addresses.flatten())
-            for _, results in bounded_chunks(enumerate(map(function, map(reader.read, files, rows)))):
-                yield pa.array(results, result_type)
+        rows = pin(self.rows).select("*", pick)
+        results, due = results_for(rows), rows.where(F.col("address.row").isNotNull())
+        if self.packs and results.count() < due.count():
+            unread = pin(not_among(due, never_broadcast(results), ["pick"]))
+            late = results_for(unread)
+            results = union(results, late, _told_from_missing(not_among(unread, late, ["pick"])))
+        rows = rows.drop(*{*results.columns} - {"pick"})
+        loss = F.nullif(F.coalesce("state", F.lit("missing")), F.lit("read"))
+        return lookup(rows, never_broadcast(results), ["pick"], "left").withColumn("loss", loss).drop("pick", "state")
 
-    # Below a join or an aggregation, Spark would otherwise drop the sort of `in_read_order`.
-    return read.asNondeterministic()(address)
+    def _joined(self, masks: DataFrame, carried: tuple[str, ...]) -> DataFrame:
+        extent = F.zeroifnull(F.sum("n_bytes")), F.collect_set("file"), F.min("first_server"), F.max("last_server")
+        n_bytes, files, *servers = masks.agg(*extent).first()
+        files = self._present(files)
+        options = (_TOLERANT if self.packs else {}) | _base_path(files)
+        # The range lets Parquet statistics skip the row groups of other servers.
+        stored = scan(masks.sparkSession, files, self.stored, **options).where(F.col("server_id").between(*servers))
+        stored = stored.withColumn("address", own_address()).drop(*carried)
 
+        masks = masks.select(_file_key("file"), "word", "bits", *carried)
+        masks = F.broadcast(masks) if n_bytes <= WAVE_BYTES else never_broadcast(masks)
+        is_picked = (_file_key() == F.col("file_key")) & F.expr("shiftright(address.row, 6) = word")
+        is_picked &= F.expr("bit_get(bits, int(address.row & 63)) = 1")
+        return stored.join(masks, is_picked, "inner" if carried else "left_semi").drop("file_key", "word", "bits")
 
-def content_columns(from_archive: Callable[[Callable, str], Column]) -> dict[str, Column]:
-    """The columns of an object that are read on demand: `payload`, `digest` and `definition`.
-
-    `from_archive` makes a struct of `gz_size` and of what a function gives for the object's chunks.
-    """
-    return {
-        "payload": from_archive(_whole, "payload binary")["payload"],
-        "digest": from_archive(digest_archive, "raw_size bigint, sha1 string"),
-        "definition": from_archive(_digest_and_text, "raw_size bigint, sha1 string, text string"),
-    }
+    def _present(self, files: list[str]) -> list[str]:
+        """The files without the packs that are gone, for which Spark would refuse to plan a scan."""
+        if not self.packs:
+            return files
+        storage = Storage()
 
+        def is_present(file: str) -> bool:
+            return not file.startswith(f"{self.packs}/") or storage.retrying(partial(storage.exists, file))
 
-def with_contents(objects: DataFrame, n_needed: int) -> DataFrame:
-    """Addressed objects with their `content_columns`, and a `gz_size` that is measured unless known."""
+        return list(compress(files, mapped(is_present, files, storage.threads_for(self.packs))))
 
-    def from_archive(function: Callable, outputs: str, address: Column | str = "address") -> Column:
-        def read(payload: bytes | None) -> tuple:
-            return *function([payload]), None if payload is None else len(payload)
 
-        return from_payload(read, f"{outputs}, gz_size bigint".lstrip(", "), address)
+def scan(spark: SparkSession, paths: list[str], schema: StructType | str, **options: str) -> DataFrame:
+    """Any number of Parquet files or folders, whose names are not taken for patterns."""
+    literal = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths)
+    return spark.read.schema(schema).options(**options).parquet(*literal)
 
-    known = F.col("gz_size") if "gz_size" in objects.columns else F.lit(None)
-    measured = from_archive(lambda _: (), "", F.when(known.isNull(), F.col("address")))["gz_size"]
-    contents = {"gz_size": F.coalesce(known, measured), **content_columns(from_archive)}
-    return in_read_order(objects, n_needed).withColumns(contents)
 
+def own_address() -> Column:
+    """The address of a row that is being read from Parquet."""
+    return F.struct(unescaped("_metadata.file_path"), "_metadata.row_index").cast(ADDRESS)
 
-def narrowed(objects: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of a Parquet table whose keys occur in `wanted`, with their `content_columns`."""
-    return with_contents(among(addressed(objects), wanted, keys), scan_tasks(objects))
 
+def addressed(table: DataFrame) -> DataFrame:
+    """A Parquet table of contents with an `address` in place of each `payload`."""
+    return (table if "address" in table.columns else table.withColumn("address", own_address())).drop("payload")
 
-def _whole(chunks: Iterable[bytes | None]) -> tuple[bytes | None]:
-    chunks = list(chunks)
-    return (None if None in chunks else b"".join(chunks),)
 
+def with_payloads(rows: DataFrame, folders: list[str]) -> DataFrame:
+    """Rows with the `payload` at their address in the `folders`, null if it cannot be read.
 
-def _digest_and_text(chunks: Iterable[bytes | None]) -> tuple:
-    (archive,) = _whole(chunks)
-    content = gunzip_bytes(archive)
-    return *digest_archive([archive]), None if content is None else content.decode(errors="replace")
+    Unlike `Picked` this is one lazy DataFrame, at the price of an ordinary join.
+    """
+    files = scan(rows.sparkSession, folders, "payload binary", recursiveFileLookup="true", **_TOLERANT)
+    place = F.struct(_file_key(), "address.row").alias("place")
+    found = files.withColumn("address", own_address()).select(place, "payload")
+    return rows.select("*", place).join(never_broadcast(found), "place", "left").drop("place")
+
+
+def _file_key(file: str = "address.file") -> Column:
+    return F.xxhash64(path_of_uri(file)).alias("file_key")
+
+
+def _masks(rows: DataFrame, carried: tuple[str, ...]) -> DataFrame:
+    """Per `file`, 64 rows (a `word`) and carried value, the `bits` of the picked rows; a file's lie together."""
+    word, bit = F.shiftright("address.row", 6).alias("word"), F.expr("shiftleft(1L, int(address.row & 63))")
+    servers = F.min("server_id").alias("first_server"), F.max("server_id").alias("last_server")
+    words = rows.dropna(subset="address").groupBy(F.col("address.file").alias("file"), word, *carried)
+    masks = words.agg(F.bit_or(bit).alias("bits"), *servers)
+    n_bytes = _MASK_BYTES + F.octet_length(F.concat_ws("", *carried))
+    return masks.withColumn("n_bytes", n_bytes).hint("rebalance", "file").sortWithinPartitions("file", "word")
+
+
+def _in_waves(masks: DataFrame) -> Iterator[list[str]]:
+    """The pieces of saved masks, in order, as one or more lists that each fit a wave."""
+    piece = unescaped("_metadata.file_path").alias("piece")
+    pieces = masks.groupBy(piece).agg(F.sum("n_bytes"), F.size(F.collect_set("file")))
+    wave, wave_bytes, wave_files = [], 0, 0
+    for name, n_bytes, n_files in sorted(pieces.collect()):
+        if wave and (wave_bytes + n_bytes > WAVE_BYTES or wave_files + n_files > WAVE_FILES):
+            yield wave
+            wave, wave_bytes, wave_files = [], 0, 0
+        wave.append(name)
+        wave_bytes, wave_files = wave_bytes + n_bytes, wave_files + n_files
+    yield wave
+
+
+def _base_path(files: list[str]) -> dict[str, str]:
+    """The option by which files of one partitioned table keep the columns that their folders name."""
+    tables = {re.sub(r"(/[^/=]+=[^/]*)*/[^/]*\Z", "", file) for file in files}
+    return {"basePath": tables.pop()} if len(tables) == 1 else {}
+
+
+def _told_from_missing(unread: DataFrame) -> DataFrame:
+    """The `pick` of each row, with the `state` corrupt if its file exists."""
+    storage = Storage()
+    exists = read_with(lambda file: (storage.retrying(partial(storage.exists, file)),), F.col("file"), "yes boolean")
+    picks = unread.select("pick", "address.file").distinct()
+    files = picks.select("file").distinct().withColumn("state", F.when(exists["yes"], "corrupt"))
+    return pin(lookup(picks, files, ["file"], "left").drop("file"))

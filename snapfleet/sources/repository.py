@@ -5,7 +5,6 @@ audited, verified and restored by every other part of the library.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -17,30 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapfleet.functions.compression import gzip_with_facts
-from snapfleet.functions.paths import directory_of
+from snapfleet.functions.paths import top_folder
 from snapfleet.functions.status import FAILURE_SCHEMA
+from snapfleet.functions.text import byte_length
 from snapfleet.functions.times import time_literal
 from snapfleet.keys import OBJECT, SERVER, SNAPSHOT
 from snapfleet.plans.joins import among, lookup, never_broadcast, not_among, union
 from snapfleet.plans.scratch import qualified, write_parquet
-from snapfleet.plans.tasks import concurrently, fold_runs, local_rows, map_rows, transfer_tasks
+from snapfleet.plans.tasks import concurrently, local_rows
+from snapfleet.plans.waves import Waves
 from snapfleet.sources.fleet import SCHEMAS, Fleet, table_location
 from snapfleet.sources.listing import list_files
-from snapfleet.sources.packs import PACKS, RECEIPT, Archive, write_packs
-from snapfleet.sources.payloads import (
-    ADDRESS,
-    PLACE,
-    PayloadReader,
-    addressed,
-    in_read_order,
-    own_address,
-    scan_tasks,
-    with_contents,
-)
+from snapfleet.sources.objects import IndexedObjects, Objects, with_directory
+from snapfleet.sources.payloads import ADDRESS, NO_CHECKSUM_FILES, own_address, scan, with_payloads
 from snapfleet.sources.storage import Storage
 from snapfleet.sources.tables import TableSet
-from snapfleet.sources.transfers import DESTINATION, EXTRACTED, extract_archive
+from snapfleet.uris import normalised
 
 MANIFEST_TABLES = ("manifest_heads", "manifest_tables", "manifest_files")
 REPOSITORY_TABLES = ("repo_entries", "repo_objects", *MANIFEST_TABLES)
@@ -51,6 +42,19 @@ JOB_ERRORS = (PySparkException, Py4JJavaError, OSError)
 _SPARE = {name: f"spare_{name}" for name in MANIFEST_TABLES}
 _BOTH_COPIES = [*_SPARE, *_SPARE.values()]
 
+# A pack lies at `packs/<write>/server=<server_id>/snapshot=<snapshot_name>/<file>`.
+PACKS = "packs"
+_PACK_DEPTH = 5
+_PACK_FACTS = "server_id bigint, object_path string, raw_size bigint, sha1 string, gz_size bigint"
+# Archives are compressed already, and if equal ones shared their bytes, one fault would spoil them all.
+_PACK_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary#payload": "false",
+    "parquet.column.statistics.enabled#payload": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    **NO_CHECKSUM_FILES,
+}
+
 
 @dataclass(frozen=True)
 class Manifests:
@@ -65,8 +69,9 @@ class Repository:
     """A repository that packs its gzip archives into Parquet files.
 
     Most files of a column store are tiny, and packing spares the file system a request and a
-    block for each. An index says where each object lies. Deleting changes only that index; see
-    `reclaimable` for the packs that it sets free.
+    block for each. An index says where each object lies. A pack never mixes servers or snapshots,
+    so its loss hurts only one, and deleting changes only the index; see `reclaimable` for the packs
+    that it sets free. An archive is one value of a pack, which suits files under 1 GiB.
     """
 
     schemas: ClassVar[dict[str, str]] = {
@@ -94,40 +99,29 @@ class Repository:
 
         The copy never writes to the source, but shares its files. So the source's repository
         tables must stay as they are while the copy is used; `jobs.mirror` makes one that stands alone.
-        Archives that only Spark can open are copied instead of shared.
         """
         repository = Repository(spark, root)
         if not repository.store.version:
             parts = {name: [table_location(qualified(spark, folder), name)] for name in REPOSITORY_TABLES}
-            if not Storage().reaches(qualified(spark, folder)):
-                copy = f"{repository.store.root}/cloned_objects/{uuid.uuid4().hex}"
-                write_parquet(Fleet.read(spark, folder).repo_objects, copy)
-                parts["repo_objects"] = [copy]
             spares = {spare: parts[name] for name, spare in _SPARE.items()}
-            n_shared = scan_tasks(repository.store.read("repo_objects", parts["repo_objects"]))
-            repository.store.commit(replace=parts | spares, notes={"shared_tasks": n_shared})
+            repository.store.commit(replace=parts | spares, notes={"shared_objects": parts["repo_objects"]})
         return repository
 
     def table(self, name: str) -> DataFrame:
         """One of the repository's tables as last committed.
 
-        Objects also have a `gz_size` and a `digest`, by which they are measured and verified
-        without passing on their `payload`. To read only some of them, use `objects_among`.
+        Selecting the `payload` of `repo_objects` reads and may shuffle them all; jobs use `objects`.
         """
-        return self.with_contents(self.index()) if name == "repo_objects" else self.store.read(name)
-
-    def objects_among(self, wanted: DataFrame, keys: list[str]) -> DataFrame:
-        """As in `Fleet`."""
-        return self.with_contents(among(with_directory(self.index()), wanted, keys))
+        return self._with_payloads() if name == "repo_objects" else self.store.read(name)
 
-    def with_contents(self, objects: DataFrame) -> DataFrame:
-        """Rows of the `index` with their `content_columns`."""
-        return with_contents(objects, self._read_tasks())
+    def objects(self) -> Objects:
+        """As in `Fleet`. A pack that is damaged or gone costs only its own objects."""
+        return IndexedObjects(self.index(), self._packs)
 
     def index(self) -> DataFrame:
         """The objects without their contents."""
-        file = F.col("address.file")
-        in_full = F.when(file.startswith(f"{PACKS}/"), F.concat(F.lit(f"{self.store.root}/"), file)).otherwise(file)
+        file, root = F.col("address.file"), F.lit(self._packs.removesuffix(PACKS))
+        in_full = F.when(file.startswith(f"{PACKS}/"), F.concat(root, file)).otherwise(file)
         return self._read("repo_objects").withColumn("address", F.col("address").withField("file", in_full))
 
     def behind(self, fleet: Fleet) -> Fleet:
@@ -136,11 +130,11 @@ class Repository:
         def load(name: str) -> DataFrame:
             return self.table(name) if name in REPOSITORY_TABLES else getattr(fleet, name)
 
-        return Fleet(self.spark, load, fleet.now, self.objects_among)
+        return Fleet(self.spark, load, fleet.now, self.objects)
 
     def as_fleet(self, now: datetime | None = None) -> Fleet:
         """This repository alone, for the queries that need no servers."""
-        return Fleet(self.spark, self.table, now, self.objects_among)
+        return Fleet(self.spark, self.table, now, self.objects)
 
     def without_doomed(self, fleet: Fleet) -> Fleet:
         """The fleet less the snapshots that a stopped or failed purge has yet to delete."""
@@ -157,40 +151,26 @@ class Repository:
         return among(with_directory(self.index()), snapshots, SNAPSHOT).select(*OBJECT)
 
     def add_archives(
-        self, archives: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None = None
+        self, archives: DataFrame | Waves, snapshots: DataFrame, now: datetime, replacing: DataFrame | None = None
     ) -> DataFrame:
         """Store gzip `payload`s at their `object_path` and open the directories of `snapshots`.
 
-        The objects in `replacing` are dropped by the same commit. Returns a receipt per archive:
-        its `gz_size` as written, or the `error` that lost it.
-        """
-        return self._commit_objects(self._written(archives, ["payload"], _as_it_is), snapshots, now, replacing)
-
-    def add_files(
-        self, files: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None = None
-    ) -> DataFrame:
-        """`add_archives` for contents that are given `in_read_order` by `address`, or as a `ddl` text.
-
-        One task reads, hashes, compresses and writes each. Receipts have `raw_size` and `sha1` too.
+        The objects in `replacing` are dropped by the same commit. Returns a receipt per archive: any
+        `raw_size` and `sha1` that it came with, and its `gz_size` as written or the `error` that lost it.
         """
-        reader = PayloadReader()
-
-        def compressed(ddl: str | None, *place: object) -> tuple:
-            return gzip_with_facts(reader.read(*place) if ddl is None else ddl.encode())
-
-        return self._commit_objects(self._written(files, ["ddl", *PLACE], compressed), snapshots, now, replacing)
+        return self._commit_objects(self._store(Waves.of(archives).map(as_archives)), snapshots, now, replacing)
 
     def copy_archives(
         self, moves: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None = None
-    ) -> None:
-        """Copy each `object_path` in `moves` byte for byte to its `new_path`, or raise `OSError`."""
-        receipts = self._copy(moves.select(*OBJECT, "new_path"), snapshots, now, replacing)
-        if lost := receipts.dropna(subset="error").first():
-            raise OSError(f"{lost.object_path} could not be written: {lost.error}")
+    ) -> DataFrame:
+        """Copy each `object_path` in saved `moves` byte for byte to its `new_path`.
 
-    def extract(self, files: DataFrame, storage: Storage, threads: int = 1) -> DataFrame:
-        """`extract_packed` from this repository's objects."""
-        return extract_packed(self.index(), files, storage, threads, self._read_tasks())
+        Returns the new objects that did not come about, each with the `error`.
+        """
+        receipts = self._commit_objects(self._copy(moves.select(*OBJECT, "new_path")), snapshots, now, replacing)
+        due = moves.select(*SERVER, "new_path").toDF(*OBJECT).join(never_broadcast(receipts), OBJECT, "left")
+        error = F.when(F.col("modified_at").isNull(), "the original cannot be read").otherwise(F.col("error"))
+        return due.select(*OBJECT, error.alias("error")).dropna(subset="error")
 
     def add_manifests(self, manifests: Manifests, failures: DataFrame) -> None:
         """Write the spare copy of new manifests, then the main one, then commit.
@@ -244,16 +224,24 @@ class Repository:
         files = union(old_parts, self._unneeded_archives())
         return files.select(F.concat_ws("/", "folder", "relative_path").alias("path"), "n_bytes")
 
+    @property
+    def _packs(self) -> str:
+        return normalised(f"{self.store.root}/{PACKS}")
+
+    def _with_payloads(self) -> DataFrame:
+        own = [self._packs] if Storage().exists(self._packs) else []
+        return with_payloads(self.index(), own + self.store.note("shared_objects", []))
+
     def _unneeded_archives(self) -> DataFrame:
         """The packs without an object, except those of a purged snapshot that a kept one refers to."""
-        root = local_rows(self.spark, [(f"{self.store.root}/{PACKS}",)], "folder string")
-        steps = F.split("relative_path", "/")
+        root = local_rows(self.spark, [(self._packs,)], "folder string")
+        server, snapshot = (F.regexp_extract("relative_path", r"([^/=]*)/(?:\w+=)?([^/]*)/[^/]*\z", n) for n in (1, 2))
         names = {
-            "server_id": steps[0].try_cast("bigint"),
-            "snapshot_name": F.get(steps, 1),
+            "server_id": server.try_cast("bigint"),
+            "snapshot_name": snapshot,
             "file": F.concat_ws("/", "folder", "relative_path"),
         }
-        packs = list_files(root, Storage()).withColumns(names)
+        packs = list_files(root, Storage(), fan_out=2).withColumns(names)
         holders = self.table("manifest_files").select(*SERVER, "ref_name").distinct().toDF(*SNAPSHOT)
         missed = not_among(holders, with_directory(self.table("repo_entries")), SNAPSHOT)
         return not_among(not_among(packs, self.index().select("address.file").distinct(), ["file"]), missed, SNAPSHOT)
@@ -270,33 +258,25 @@ class Repository:
             rows = rows.withColumn("address", F.coalesce("address", own_address()))
         return rows.where(F.col("error").isNull()).drop("error") if name == "repo_objects" else rows
 
-    def _read_tasks(self) -> int:
-        """How many tasks the bytes of all objects need."""
-        own = [part for part in self.store.parts("repo_objects") if part.startswith(f"{self.store.root}/")]
-        n_own = transfer_tasks(self.store.read("repo_objects", own), "gz_size", least=1) if own else 0
-        return n_own + self.store.note("shared_tasks", 0)
+    def _store(self, archives: Waves) -> DataFrame:
+        """Write the archives, and give their receipts as read back from the packs' light columns."""
+        snapshot = F.regexp_replace(F.left(top_folder("object_path"), F.lit(100)), r"\W", "-")
+        owner = {"server": F.col("server_id"), "snapshot": snapshot}
 
-    def _writer(self) -> Callable[[Iterable[Archive]], Iterator[tuple]]:
-        """What a task calls to store its archives and get their receipts."""
-        return partial(write_packs, self.store.root)
+        def write(wave: DataFrame) -> str:
+            folder, rows = f"{self._packs}/{uuid.uuid4().hex}", wave.withColumn("gz_size", byte_length("payload"))
+            write_parquet(rows.withColumns(owner), folder, list(owner), **_PACK_OPTIONS)
+            return folder
 
-    def _written(self, rows: DataFrame, inputs: list[str], archive: Callable[..., tuple]) -> DataFrame:
-        """The receipts for storing what `archive` makes of each row's `inputs`."""
-        write = self._writer()
+        packs = scan(self.spark, archives.run(write), _PACK_FACTS, recursiveFileLookup="true")
+        address = own_address().withField("file", F.substring_index(own_address()["file"], "/", -_PACK_DEPTH))
+        return packs.withColumns({"error": F.lit(None).cast("string"), "address": address})
 
-        def store(_: tuple, values: Iterator[tuple]) -> Iterator[tuple]:
-            return write(Archive(server_id, path, *archive(*rest)) for server_id, path, *rest in values)
-
-        return fold_runs(rows, store, [], [*OBJECT, *inputs], RECEIPT)
-
-    def _copy(
-        self, moves: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None
-    ) -> DataFrame:
-        reader, originals = PayloadReader(), never_broadcast(self.index().select(*OBJECT, "address"))
-        copies = lookup(moves, originals, OBJECT).withColumn("object_path", F.col("new_path"))
-        dealt = in_read_order(copies, self._read_tasks())
-        receipts = self._written(dealt, PLACE, lambda *place: _as_it_is(reader.read(*place)))
-        return self._commit_objects(receipts, snapshots, now, replacing)
+    def _copy(self, moves: DataFrame) -> DataFrame:
+        """Write the copies, and give the receipts of those whose original could be read."""
+        originals = lookup(moves, never_broadcast(self.index().select(*OBJECT, "address")), OBJECT)
+        copies = IndexedObjects(originals.withColumn("object_path", F.col("new_path")), self._packs)
+        return self._store(copies.payloads().map(as_archives))
 
     def _commit_objects(
         self, objects: DataFrame, snapshots: DataFrame, now: datetime, replacing: DataFrame | None
@@ -362,37 +342,8 @@ class Repository:
         return [*sorted(untouched), *concurrently(self.spark, *rewrites)], errors
 
 
-def extract_packed(
-    objects: DataFrame, files: DataFrame, storage: Storage, threads: int = 1, n_tasks: int | None = None
-) -> DataFrame:
-    """Gunzip each file's object to its `path` under its `root`, if it has the file's `sha1`.
-
-    Only addresses are joined. The task that reads an archive also writes its file.
-    """
-    reader = PayloadReader()
-
-    def load(inputs: tuple) -> tuple:
-        file, row, *destination = inputs
-        return file is not None, reader.read(file, row), *destination
-
-    def fetch(is_present: bool, payload: bytes | None, *destination: str) -> tuple:
-        if not is_present:
-            return "missing", None, None
-        return extract_archive(storage, lambda: [payload], *destination)
-
-    wanted = files.join(never_broadcast(addressed(objects).select(*OBJECT, "address")), OBJECT, "left")
-    dealt = in_read_order(wanted, scan_tasks(objects) if n_tasks is None else n_tasks)
-    return map_rows(dealt, fetch, [*PLACE, *DESTINATION], EXTRACTED, threads, load).drop("address")
-
-
-def with_directory(rows: DataFrame) -> DataFrame:
-    """Objects or entries with the top directory that they belong to as `snapshot_name`."""
-    if "object_path" in rows.columns:
-        return rows.withColumn("snapshot_name", directory_of("object_path"))
-    if "entry_name" in rows.columns:
-        return rows.withColumn("snapshot_name", F.when(F.col("is_dir"), F.col("entry_name")))
-    return rows
-
-
-def _as_it_is(payload: bytes | None) -> tuple:
-    return None, None, payload
+def as_archives(rows: DataFrame) -> DataFrame:
+    """Just what a repository stores of rows with a gzip `payload`; facts that they lack are null."""
+    kinds = {"raw_size": "bigint", "sha1": "string"}
+    lacking = {name: F.lit(None).cast(kind) for name, kind in kinds.items() if name not in rows.columns}
+    return rows.withColumns(lacking).select(*OBJECT, *kinds, "payload")

@@ -100,6 +100,21 @@ class Storage:
             while chunk := stream.read(CHUNK_BYTES):
                 yield chunk
 
+    def steady_chunks(self, uri: str) -> Iterator[bytes]:
+        """`chunks` for a reader that cannot start over: after a dropped transfer, they go on where they were."""
+        n_given, stream = 0, None
+
+        def advance() -> bytes | None:
+            nonlocal stream
+            # A stream that raises is not put back, so the next attempt opens a new one.
+            current, stream = stream or _after(n_given, self.chunks(uri)), None
+            chunk, stream = next(current, None), current
+            return chunk
+
+        while (chunk := self.retrying(advance)) is not None:
+            n_given += len(chunk)
+            yield chunk
+
     def open(self, uri: str) -> NativeFile:
         """A file for reading at any position."""
         filesystem, path = self._locate(uri)
@@ -168,3 +183,10 @@ class Storage:
             self._mounts[root] = fs.FileSystem.from_uri(root)
         filesystem, base = self._mounts[root]
         return filesystem, base.rstrip("/") + path
+
+
+def _after(n_bytes: int, chunks: Iterable[bytes]) -> Iterator[bytes]:
+    for chunk in chunks:
+        if len(chunk) > n_bytes:
+            yield chunk[n_bytes:]
+        n_bytes = max(n_bytes - len(chunk), 0)

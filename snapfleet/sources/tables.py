@@ -69,7 +69,7 @@ class TableSet:
 
     def commit(
         self,
-        append: dict[str, str] | None = None,
+        append: dict[str, str | list[str]] | None = None,
         replace: dict[str, list[str]] | None = None,
         notes: dict[str, object] | None = None,
     ) -> None:
@@ -79,8 +79,8 @@ class TableSet:
         of two racing commits at most one succeeds, on any store that lists what it has written.
         """
         parts = {**self._state["parts"], **(replace or {})}
-        for name, part in (append or {}).items():
-            parts[name] = [*parts.get(name, []), part]
+        for name, added in (append or {}).items():
+            parts[name] = [*parts.get(name, []), *([added] if isinstance(added, str) else added)]
         parts = {name: [part.removeprefix(f"{self.root}/") for part in each] for name, each in parts.items()}
         state = {"parts": parts, "notes": {**self._state["notes"], **(notes or {})}}
         if not self._is_deferred:

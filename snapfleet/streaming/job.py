@@ -92,7 +92,7 @@ class StreamJob(ABC):
         return rows
 
     def commit(
-        self, batch_id: int, added: dict[str, str], replaced: dict[str, str] | None = None
+        self, batch_id: int, added: dict[str, str | list[str]], replaced: dict[str, str] | None = None
     ) -> None:
         """Commit a batch's staged parts, `added` to their tables or in place of them.
 
@@ -101,8 +101,8 @@ class StreamJob(ABC):
         """
         n_added = self.tables.note("n_added", 0) + 1
         parts = {name: [part] for name, part in (replaced or {}).items()}
-        for name, part in added.items():
-            parts[name], count = [*self.tables.parts(name), part], n_added
+        for name, new in added.items():
+            parts[name], count = self.tables.parts(name) + ([new] if isinstance(new, str) else new), n_added
             while self.outputs[name].merge and count % MERGE_FACTOR == 0:
                 newest = self._merged(name, parts[name][-MERGE_FACTOR:])
                 parts[name][-MERGE_FACTOR:] = [self.tables.stage(name, newest)]

@@ -5,21 +5,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapfleet.functions.compression import gzip_bytes
+from snapfleet.functions.compression import gzipped, payload_facts
 from snapfleet.functions.paths import holder_name, is_stored
 from snapfleet.functions.status import FAILURE_SCHEMA, as_failures
 from snapfleet.functions.text import first_that_applies
 from snapfleet.keys import ENTRY, FILE, OBJECT, SERVER, SNAPSHOT, TABLE
 from snapfleet.operators.delta import VERSION, chain_members, stored_versions
-from snapfleet.operators.inventory import named_files, payload_facts
+from snapfleet.operators.inventory import named_files
 from snapfleet.operators.selection import backup_selection
 from snapfleet.operators.snapshots import entries, in_readable_snapshots, readable_snapshots
-from snapfleet.operators.verification import inspected, verdict, with_archive_paths
+from snapfleet.operators.verification import verdict, with_archive_paths
 from snapfleet.plans.joins import among, flagged, lookup, union
 from snapfleet.plans.scratch import pin
-from snapfleet.plans.tasks import concurrently, transfer_tasks
+from snapfleet.plans.tasks import concurrently
 from snapfleet.sources.fleet import SCHEMAS, Fleet
-from snapfleet.sources.payloads import from_payload, in_read_order
+from snapfleet.sources.objects import TableObjects
+from snapfleet.sources.payloads import Picked
 from snapfleet.streaming.job import Output, StreamJob
 
 _PATH = [*SERVER, "file_path"]
@@ -43,7 +44,7 @@ class ContinuousBackup(StreamJob):
     Each path is `reused` if the server's chain already stores the file, `failed` if it could not
     be read, and else `stored`. An archive is named after the whole path, so equal names from two
     disks stay apart, and is written before the row that records it. Only hashes and addresses
-    pass through the stream's state and joins; the files to store are then read in place.
+    pass through the stream's state and joins; a second scan then fetches the files to store.
     """
 
     outputs = {
@@ -75,12 +76,10 @@ class ContinuousBackup(StreamJob):
         matched = arrived.join(among(self._versions, batch, VERSION), VERSION, "left")
         matched = self.cached(matched.withColumn("action", action))
         files = matched.select(*TABLE, "file_path", "file_name", "action", "ref_name", "raw_size", "sha1")
-        stored = matched.where(F.col("action") == "stored")
-        stored = stored.withColumn("object_path", F.format_string("continuous/%s.gz", "file_path"))
-        archive = from_payload(lambda content: (gzip_bytes(content),), "payload binary")["payload"]
-        dealt = in_read_order(stored, transfer_tasks(stored, "raw_size", least=1))
-        archives = dealt.select(*OBJECT, archive.alias("payload"), "modified_at")
-        parts = {"archives": self.tables.stage("archives", archives)}
+        stored = Picked(matched.where(F.col("action") == "stored"), SCHEMAS["frozen_files"]).waves()
+        object_path = F.format_string("continuous/%s.gz", "file_path").alias("object_path")
+        columns = *SERVER, object_path, gzipped("payload").alias("payload"), "modified_at"
+        parts = {"archives": stored.run(lambda contents: self.tables.stage("archives", contents.select(*columns)))}
         why = F.concat("file_path", F.lit(": unreadable"))
         failures = as_failures(files.where(F.col("action") == "failed"), "backup", "file", why)
         self.commit(batch_id, parts | self.tables.stage_all({"files": files, "failures": failures}))
@@ -151,7 +150,7 @@ class ArchiveScrub(StreamJob):
         self._expected = pin(with_archive_paths(fleet, stored).select(*ENTRY, "object_path", "sha1"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        matched = lookup(self._expected, inspected(batch), OBJECT)
+        matched = lookup(self._expected, TableObjects(batch).inspected(), OBJECT)
         checked = self.cached(matched.select(*ENTRY, "object_path", verdict().alias("verdict")))
         counts = (F.count_if(F.col("verdict") == each).alias(f"n_{each}") for each in _FOUND_VERDICTS)
         changes = {

@@ -3,14 +3,12 @@
 import math
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from snapfleet.plans.scratch import qualified
 from snapfleet.plans.tasks import TASK_BYTES, parallelism
 from snapfleet.sources.fleet import SCHEMAS, table_location
 from snapfleet.sources.payloads import own_address
-from snapfleet.sources.storage import Storage
 from snapfleet.sources.tables import TableSet
 
 
@@ -35,28 +33,42 @@ def backfill(
 ) -> DataFrame:
     """A stored table, which may grow between runs, as a stream of batches of `batch_bytes` or less.
 
-    The first run lowers that size so that the table makes `min_batches`, and saves it in
-    `batch_folder`. Files are read in place, except that one larger than a batch, or with contents
-    that only Spark can open, is first cut into pieces there, exactly once. A batch may hold one
-    such piece besides its files.
+    Only the backlog that the first run finds is taken in smaller ones, if it needs them to make
+    `min_batches`. Files are read in place, except that one larger than a batch is first cut into pieces
+    in `batch_folder`, exactly once. A batch may hold as much again of such pieces.
     """
     location, state = table_location(fleet_folder, name), TableSet(spark, batch_folder, {})
-    if not state.version:
-        files = spark.read.schema(SCHEMAS[name]).parquet(location).groupBy("_metadata.file_path", "_metadata.file_size")
-        n_bytes, n_rows = files.count().agg(F.sum("file_size"), F.sum("count")).fillna(1).first()
-        n_batches = max(math.ceil(n_bytes / (batch_bytes or _default_batch_bytes(spark))), min_batches)
-        state.commit(notes={"bytes": math.ceil(n_bytes / n_batches), "rows": math.ceil(n_rows / n_batches)})
+    table, is_backlog = spark.read.schema(SCHEMAS[name]).parquet(location), not state.version
+    if is_backlog:
+        (n_bytes, _, newest), batch_bytes = _extent(table), batch_bytes or _default_batch_bytes(spark)
+        backlog_bytes = min(math.ceil(n_bytes / min_batches), batch_bytes)
+        state.commit(notes={"bytes": batch_bytes, "backlog_bytes": backlog_bytes, "backlog_until": newest})
+
+    # Whether a file is cut follows from saved values, so that every run decides alike.
+    usual_bytes = state.note("bytes")
+    backlog_bytes = state.note("backlog_bytes", usual_bytes)
+    largest = F.when(_modified() <= state.note("backlog_until", 0), backlog_bytes).otherwise(usual_bytes)
+    is_cut, size = F.col("_metadata.file_size") > largest, backlog_bytes if is_backlog else usual_bytes
+    n_bytes, n_rows, _ = _extent(table.where(is_cut))
 
     # A stream reads a folder or a pattern, and the table may be a single file.
     pattern, pieces = re.sub(r".\Z", r"[\g<0>]", location), f"{state.root}/pieces"
-    stored = spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
-    is_out_of_reach = "payload" in stored.columns and not Storage().reaches(qualified(spark, location))
-    is_cut = F.col("_metadata.file_size") > (0 if is_out_of_reach else state.note("bytes"))
-    cutting = stored.where(is_cut).writeStream
-    cutting = cutting.options(checkpointLocation=f"{state.root}/checkpoint", maxRecordsPerFile=state.note("rows"))
+    cutting = spark.readStream.schema(SCHEMAS[name]).parquet(pattern).where(is_cut).writeStream
+    piece_rows = math.ceil(n_rows / math.ceil(n_bytes / size))
+    cutting = cutting.options(checkpointLocation=f"{state.root}/checkpoint", maxRecordsPerFile=piece_rows)
     cutting.trigger(availableNow=True).start(pieces).awaitTermination()
-    in_place = arrivals(spark, name, pattern, state.note("bytes")).where(~is_cut)
-    return in_place.union(arrivals(spark, name, pieces, batch_bytes=1))
+    in_place = arrivals(spark, name, pattern, size).where(~is_cut)
+    return in_place.union(arrivals(spark, name, pieces, 1 if is_backlog else size))
+
+
+def _modified() -> Column:
+    return F.unix_micros("_metadata.file_modification_time")
+
+
+def _extent(table: DataFrame) -> Row:
+    """The bytes and rows of a Parquet table, and when its newest file was written; all 1 if it is empty."""
+    files = table.groupBy("_metadata.file_path", "_metadata.file_size", _modified().alias("modified")).count()
+    return files.agg(F.sum("file_size"), F.sum("count"), F.max("modified")).fillna(1).first()
 
 
 def _default_batch_bytes(spark: SparkSession) -> int:

@@ -33,6 +33,12 @@ def uri_path(uri: str) -> str:
     return posixpath.normpath(split_uri(uri)[2])
 
 
+def normalised(uri: str) -> str:
+    """A URI or bare path with its path as Hadoop will report it."""
+    scheme, authority, _ = split_uri(uri)
+    return f"{scheme}://{authority}{uri_path(uri)}" if scheme else uri_path(uri)
+
+
 def beneath(root: str, path: str) -> str:
     """`path` under `root`. Paths come from manifests, so one that climbs out is refused."""
     if ".." in path.split("/") or "\0" in path:

@@ -1,9 +1,11 @@
 """Comparing results."""
 
+import io
 import math
 import re
+import threading
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from functools import cache
 from itertools import count
 from pathlib import Path
@@ -12,6 +14,9 @@ from unittest.mock import patch
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+
+_printing = threading.Lock()
 
 
 def rows_of(frame) -> list[dict]:
@@ -59,6 +64,21 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         assert all(math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-6) for a, b in pairs), (left, right)
 
 
+def formatted_plan(frame) -> str:
+    with _printing, redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def recorded_writes(spark):
+    """Collect every DataFrame that the enclosed job writes."""
+    frames = []
+    writer = property(lambda rows: frames.append(rows) or DataFrameWriter(rows))
+    with patch.object(type(spark.range(0)), "write", writer):
+        yield frames
+
+
 def columns_into(plan: str, operators: str) -> set[str]:
     """The names of the columns that enter some operators of a formatted plan."""
     inputs = re.findall(rf"\(\d+\) (?:{operators})\nInput \[\d+\]: (.*)", plan)

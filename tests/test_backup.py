@@ -1,10 +1,13 @@
 """What the backup jobs write, and how they stop and restart."""
 
 import gzip
+import re
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,11 +15,9 @@ from snapfleet import Fleet, Repository, Storage, queries
 from snapfleet.jobs.backup import take_backups, uniform_requests
 from snapfleet.jobs.synthetic import synthesize_fulls
 from snapfleet.operators import verification
-from snapfleet.sources import packs
-from snapfleet.sources.payloads import PayloadReader
 from snapfleet.sources.tables import ConcurrentCommit, TableSet
-from tests.fleets import NOW, gz, merged, server_with, write_fleet
-from tests.helpers import files_under, stop_at, tuples_of
+from tests.fleets import NOW, gz, merged, server_with, write_fleet, write_table
+from tests.helpers import files_under, formatted_plan, recorded_writes, stop_at, tuples_of
 
 FULL = "20250401_000000F"
 FILES = {"p1/data.bin": b"rows" * 99, "p1/.sealed": b"", "_p2/words.gz": gz(b"already packed")}
@@ -205,26 +206,39 @@ def test_commits_that_belong_together_take_effect_together(spark, tmp_path):
     assert list(map(TableSet(spark, str(tmp_path), {}).note, ("lost", "a", "b"))) == [None, 1, 2]
 
 
-def test_a_full_reads_each_file_once_and_a_partition_backup_only_its_own(spark, tmp_path, repository, monkeypatch):
-    read, log = PayloadReader.read, str(tmp_path / "reads")
-
-    def logged(reader, file, row):
-        with open(log, "a") as lines:
-            print(row, file=lines)
-        return read(reader, file, row)
-
-    monkeypatch.setattr(PayloadReader, "read", logged)
-    fleet = fleet_of(spark, tmp_path, server_with(1, {"t": FILES}, partition_arg="_p2"))
-    back_up(fleet, repository)
-    back_up(fleet, repository, "part")
-    assert sorted((tmp_path / "reads").read_text().split()) == ["0", "1", "2", "2"]
-
-
-def test_a_task_holds_only_so_much_before_it_writes_a_pack(tmp_path, monkeypatch):
-    monkeypatch.setattr(packs, "BUFFER_BYTES", 20_000)
-    archives = [packs.Archive(n % 3, f"{'ab'[n % 2]}/{n}.gz", None, None, bytes([n]) * 1000) for n in range(200)]
-    receipts, reader = list(packs.write_packs(str(tmp_path), archives)), PayloadReader()
-    found = {path: reader.read(f"{tmp_path}/{file}", row) for _, path, *_, (file, _, row) in receipts}
-    assert found == {each.object_path: each.payload for each in archives}
-    assert all(file.startswith(f"packs/{server_id}/{path[0]}/") for server_id, path, *_, (file, _, _) in receipts)
-    assert max(map(len, files_under(tmp_path).values())) < 20_000
+def test_a_full_reads_each_file_once_and_other_backups_only_what_they_need(spark, tmp_path, repository):
+    rows = server_with(1, {"t": FILES}, partition_arg="_p2")
+    table = Path(write_fleet(tmp_path / "fleet", **rows), "frozen_files.parquet")
+    table.unlink()
+    table.mkdir()
+
+    def reads(backup_type: str) -> list[tuple]:
+        """Per step that reads contents: the numbers of the files that it scans, and whether it needs Python."""
+        for number, row in enumerate(rows["frozen_files"]):
+            write_table(table / f"{number}.parquet", "frozen_files", [row])
+        with recorded_writes(spark) as steps:
+            back_up(Fleet.read(spark, str(table.parent), NOW), repository, backup_type)
+        return [
+            (sorted(Path(file).stem for file in step.inputFiles() if table.name in file), "Python" in plan)
+            for step, plan in zip(steps, map(formatted_plan, steps))
+            if re.search(r"(?<!IsNull\(payload\)\])\nReadSchema: .*payload", plan)
+        ]
+
+    assert reads("full") == [(["0", "1", "2"], True)]
+    assert reads("part") == [(["2"], True)]
+    rows["frozen_files"][1]["payload"] = b"changed"
+    assert reads("incr") == [(["0", "1", "2"], False), (["1"], True)]
+
+
+def test_a_pack_holds_one_snapshot_of_one_server_and_says_what_is_in_it(spark, tmp_path, repository):
+    fleet = fleet_of(spark, tmp_path, *(server_with(n, {"t": FILES}, partition_arg="p1") for n in (1, 2, -3)))
+    asked = [(1, FULL), (2, "20250401_000000P"), (-3, FULL)]
+    take_backups(fleet, repository, spark.createDataFrame(asked, "server_id bigint, snapshot_name string"))
+
+    packs, found = Path(repository.store.root, "packs"), {}
+    for path in files_under(packs):
+        for row in pq.ParquetFile(packs / path).read().to_pylist():
+            assert path.split("/")[1:3] == [f"server={row['server_id']}", f"snapshot={row['object_path'][:16]}"]
+            found[row["server_id"], row["object_path"]] = content = gzip.decompress(row["payload"])
+            assert (row["raw_size"], row["gz_size"]) == (len(content), len(row["payload"]))
+    assert found == contents(repository) and len(files_under(packs)) == 2 * len(asked)

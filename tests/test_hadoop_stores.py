@@ -3,9 +3,10 @@
 import pytest
 
 from snapfleet import Fleet, Repository, Storage, queries
-from tests.helpers import tuples_of
+from tests.helpers import formatted_plan, recorded_writes, tuples_of
 
 MOUNT = "viewfs://mounts/fleet"
+JOBS = [queries.backup_partition, queries.backup_incr, queries.restore_tables, queries.stream_continuous_backup]
 
 
 @pytest.fixture(scope="module")
@@ -18,10 +19,12 @@ def session(spark, hostile_folder):
     return session
 
 
-@pytest.mark.parametrize("job", [queries.backup_incr, queries.restore_tables, queries.stream_continuous_backup])
-def test_a_job_gives_the_same_result(session, hostile_folder, tmp_path, job):
+@pytest.mark.parametrize("job", JOBS)
+def test_a_job_gives_the_same_result_and_copies_no_table(session, hostile_folder, tmp_path, job):
     expected = tuples_of(job(session, hostile_folder, str(tmp_path / "plain")))
-    assert tuples_of(job(session, MOUNT, str(tmp_path / "mounted"))) == expected != []
+    with recorded_writes(session) as steps:
+        assert tuples_of(job(session, MOUNT, str(tmp_path / "mounted"))) == expected != []
+    assert all("gzipped(" in formatted_plan(step) for step in steps if "payload" in step.columns)
 
 
 def test_a_clone_keeps_its_archives_when_its_index_is_rewritten(session, tmp_path):

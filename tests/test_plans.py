@@ -4,8 +4,6 @@ import random
 import re
 from itertools import combinations
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -13,9 +11,7 @@ from pyspark.sql import functions as F
 from snapfleet import Repository, queries
 from snapfleet.plans import graph, joins, similarity, tasks
 from snapfleet.plans.intervals import overlapping_pairs
-from snapfleet.plans.scratch import save
 from snapfleet.plans.tasks import local_rows
-from snapfleet.sources import payloads
 from tests.fleets import NOW
 from tests.helpers import columns_into, rows_of, tuples_of
 
@@ -170,31 +166,15 @@ def test_the_pairs_of_one_hot_key_are_spread_over_all_tasks(spark, monkeypatch):
     assert max(per_task) < 0.4 * sum(per_task)
 
 
-def test_payloads_are_found_by_address_in_any_order(tmp_path):
-    values = [None if n % 11 == 0 else bytes([n % 256]) * n for n in range(5000)]
-    pq.write_table(pa.table({"other": range(5000), "payload": values}), tmp_path / "t", row_group_size=1500)
-    reader, rows = payloads.PayloadReader(), [0, 1, 1, 1023, 1024, 1499, 1500, 4999, 3000, 2999, 5]
-    assert [reader.read(str(tmp_path / "t"), row) for row in rows] == [values[row] for row in rows]
-
-
-def test_wanted_rows_are_read_in_place_and_other_packs_are_not_opened(spark, tmp_path, capsys):
-    folder = tmp_path / "packs 100% ü+"
-    rows = spark.range(0, 400, numPartitions=40).selectExpr("id", "string(id) AS object_path")
-    table = save(rows.withColumn("payload", F.col("object_path").cast("binary")), str(folder))
-    wanted, expected = spark.range(5, 25), [(n, b"%d" % n) for n in range(5, 25)]
-    found = payloads.narrowed(table, wanted, ["id"]).select("id", "payload")
-    assert sorted(tuples_of(found)) == expected
-    assert "payload" not in exchanged_columns(plan_of(found, capsys))
-    joined = plan_of(found.hint("shuffle_hash").join(wanted, "id"), capsys)
-    assert "address" in columns_into(joined, "Sort"), "the rows must still be read in order"
-
-    repository = Repository(spark, str(tmp_path / "repository"))
-    archives = table.withColumns({"server_id": F.col("id"), "snapshot_name": F.col("object_path")}).where("id < 50")
+def test_only_the_packs_of_wanted_objects_are_opened(spark, tmp_path):
+    repository = Repository(spark, f"file:{tmp_path}//packs 100% ü+")
+    names = "id AS server_id", "string(id) AS object_path", "string(id) AS snapshot_name"
+    archives = spark.range(12).selectExpr(*names, "binary(string(id)) AS payload")
     repository.add_archives(archives, archives, NOW)
-    for pack in tmp_path.glob("repository/packs/[34]?/*/*"):
-        pack.write_bytes(b"made-up damage")
-    found = repository.as_fleet().objects_among(wanted.toDF("server_id"), ["server_id"])
-    assert sorted(tuples_of(found, "server_id", "payload")) == expected
+    wanted = repository.objects().among(spark.range(5, 8).toDF("server_id"), ["server_id"]).payloads()
+    ((rows, files),) = wanted.run(lambda wave: (tuples_of(wave, "server_id", "payload"), wave.inputFiles()))
+    assert rows == [(n, b"%d" % n) for n in range(5, 8)]
+    assert sorted(re.findall(r"/server=(\d+)/", " ".join(files))) == ["5", "6", "7"]
 
 
 def test_transfers_are_dealt_out_by_bytes(spark, monkeypatch):

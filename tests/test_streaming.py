@@ -161,6 +161,17 @@ def test_a_table_is_streamed_in_several_batches_and_may_grow(spark, hostile_fold
     assert len(list(tmp_path.glob("out/checkpoint/state/0/[0-9]*"))) == 11
 
 
+def test_a_stream_begun_on_a_few_rows_takes_many_more_in_one_batch(spark, hostile_folder, tmp_path):
+    rows, table, sizes = table_rows(hostile_folder, "run_log"), tmp_path / "run_log.parquet", []
+    table.mkdir()
+    for name, arrived in {"first": rows[:3], "later": rows[3:303]}.items():
+        write_table(table / f"{name}.parquet", "run_log", arrived)
+        writer = backfill(spark, "run_log", str(tmp_path), str(tmp_path / "batches")).writeStream
+        writer = writer.foreachBatch(lambda batch, _: sizes.append(batch.count())).trigger(availableNow=True)
+        writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert sizes == [1, 1, 1, 300]
+
+
 def test_a_continuous_backup_keeps_contents_out_of_its_state(spark, hostile_folder, tmp_path):
     job = ContinuousBackup(Fleet.read(spark, hostile_folder), str(tmp_path / "out"))
     assert "payload" not in job.prepare(arrivals(spark, "frozen_files", str(tmp_path))).columns
