@@ -1,61 +1,49 @@
 """Queries over the JSON manifests of retired servers, before they are imported."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapfleet.functions.text import non_empty
 from snapfleet.keys import COPY, SNAPSHOT
 from snapfleet.operators.accounting import at_all_levels
+from snapfleet.plans.joins import union
 from snapfleet.sources.fleet import Fleet
-from snapfleet.sources.manifest_json import JSON_COUNTERS, read_documents, tables_of
+from snapfleet.sources.manifest_json import JSON_COUNTERS, read_manifests
 
 
 def manifest_scan(fleet: Fleet) -> DataFrame:
     """The `state` of each snapshot's JSON manifest, and what the usable ones describe."""
-    databases = F.map_values("document.dbs")
-    tables = F.flatten(F.array_compact(F.transform(databases, lambda db: F.map_values(db["tables"]))))
-    n_files = _total(F.transform(tables, lambda table: F.array_size(F.map_keys(table["files"]))))
-    is_usable = F.col("state") == "ok"
-    return read_documents(fleet.legacy_manifests).select(
+    trees = read_manifests(fleet.legacy_manifests)
+    totals = F.count("*").alias("n_tables"), F.sum("n_files").alias("n_files")
+    counts = trees.with_file_counts(trees.tables()).groupBy(*SNAPSHOT).agg(*totals)
+    return trees.heads().join(counts, SNAPSHOT, "left").select(
         *SNAPSHOT,
         "state",
         "source_file",
-        F.col("document.type").alias("backup_type"),
-        "document.start_date",
-        "document.stop_date",
-        F.when(is_usable, F.zeroifnull(F.array_size(tables)).cast("bigint")).alias("n_tables"),
-        F.when(is_usable, n_files).alias("n_files"),
+        F.col("record.type").alias("backup_type"),
+        "record.start_date",
+        "record.stop_date",
+        *(F.when(F.col("state") == "ok", F.zeroifnull(name)).alias(name) for name in ("n_tables", "n_files")),
     )
 
 
 def manifest_counter_audit(fleet: Fleet) -> DataFrame:
     """The size counters of snapshots, databases and tables that disagree with their own files."""
-    files = F.map_values("table.files")
-    stored = F.filter(files, lambda file: non_empty(file["reference"]).isNull())
-    computed = [_total(each[field]) for each in (files, stored) for field in ("size", "bsize")]
-
-    def comparison(name: str, of_table: Column) -> Column:
-        recorded = (
-            F.when(F.grouping("db_name") == 1, F.max(f"snapshot_counters.{name}"))
-            .when(F.grouping("table_name") == 1, F.max(f"db_counters.{name}"))
-            .otherwise(F.max(f"table.{name}"))
-        )
-        return F.struct(
+    trees, names = read_manifests(fleet.legacy_manifests), list(JSON_COUNTERS.values())
+    sizes = [F.col("size"), F.col("bsize")]
+    sizes += [F.when(non_empty("reference").isNull(), size) for size in sizes]
+    per_table = trees.files().groupBy(*COPY).agg(*(F.sum(size).alias(name) for name, size in zip(names, sizes)))
+    sums = at_all_levels(per_table, F.struct(*(F.sum(name).alias(name) for name in names)).alias("sums"))
+
+    levels = trees.heads(), trees.databases(), trees.tables()
+    claims = (level.withColumn("record", F.struct(*(f"record.{name}" for name in names))) for level in levels)
+    comparisons = (
+        F.struct(
             F.lit(name).alias("counter_name"),
-            F.zeroifnull(recorded).alias("recorded"),
-            F.sum(of_table).alias("computed"),
+            F.zeroifnull(F.max(f"record.{name}")).alias("recorded"),
+            F.zeroifnull(F.max(f"sums.{name}")).alias("computed"),
         )
-
-    names = list(JSON_COUNTERS.values())
-    tables = tables_of(read_documents(fleet.legacy_manifests)).withColumns(
-        {**dict(zip(names, computed)), "table": F.col("table").dropFields("files")}
+        for name in names
     )
-    counters = F.array(*(comparison(name, F.col(name)) for name in names))
-    levels = at_all_levels(tables, counters.alias("counters"))
-    return levels.select(*COPY, F.inline("counters")).where(F.col("recorded") != F.col("computed"))
-
-
-def _total(numbers: Column) -> Column:
-    """The sum of an array, counting null numbers and a null array as 0."""
-    zero = F.lit(0).cast("bigint")
-    return F.coalesce(F.aggregate(numbers, zero, lambda total, each: total + F.coalesce(each, zero)), zero)
+    compared = union(sums, *claims).groupBy(*COPY).agg(F.array(*comparisons).alias("counters"))
+    return compared.select(*COPY, F.inline("counters")).where(F.col("recorded") != F.col("computed"))

@@ -1,15 +1,29 @@
-"""Reading version 1 JSON manifests: one tree of databases, tables and files per snapshot."""
+"""Reading version 1 JSON manifests: one tree of databases, tables and files per snapshot.
+
+A document is never held whole. A task streams through it and emits a row per node as it goes, and
+Spark links the rows from the top down. A document that turns out to be damaged gets no top row, so
+whatever it had emitted until then is never reached.
+"""
 
 import json
+import zlib
+from collections.abc import Generator, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StringType, StructField, StructType
 
-from snapfleet.functions.compression import gunzip_bytes
+from snapfleet.functions.compression import CHUNK_BYTES, gunzip_chunks
 from snapfleet.functions.names import is_valid_name
-from snapfleet.keys import SNAPSHOT
-from snapfleet.plans.tasks import map_rows
+from snapfleet.keys import COPY, SNAPSHOT
+from snapfleet.plans.joins import lookup
+from snapfleet.plans.scratch import pin
+from snapfleet.plans.tasks import expand_rows, transfer_tasks
+from snapfleet.sources.json_stream import JsonStream
+from snapfleet.sources.storage import Storage
 
 # The manifest files of a snapshot directory.
 MAIN_FILE = "backup.json.gz"
@@ -61,78 +75,156 @@ LAYOUT = _record(
     dbs=MapType(_TEXT, _DATABASE),
 )
 
+# Per depth of the tree: the fields of a node, and the one that holds its members. Files lie below these.
+_LEVELS = [(LAYOUT, "dbs"), (_DATABASE, "tables"), (_TABLE, "files")]
+_OUTCOME = _record(state=_TEXT, source_file=_TEXT, reason=_TEXT)
+# A node is the member `key` of the object numbered `parent`, and `members` numbers its own such object.
+_NODE = f"""
+    depth int, parent bigint, key string, position bigint, members bigint, record string,
+    file {_FILE.simpleString()}"""
+# Parsing a compressed byte takes about as long as moving this many.
+_PARSING_COST = 32
+
 
-def read_documents(files: DataFrame) -> DataFrame:
-    """One row per validly named snapshot among `files`, the top-level files of its directory.
+@dataclass(frozen=True)
+class ManifestTrees:
+    """The saved `nodes` of some manifests, level by level. Of members with the same name, the last counts.
 
-    The gzip manifest is preferred to a plain one, which may be stale, and the spare copy is
-    tried if that fails. `state` is `missing`, `unreadable`, `unsupported` or `ok`; `source_file`
-    is the file that decoded; `reason` says what was wrong; `document` is null unless `ok`.
+    Snapshots, databases and tables have their fields, except those that are maps, as a struct `record`.
     """
-    name, file = F.col("file_name"), F.struct("file_name", "payload")
-    main = F.max_by(file, F.when(name.isin(MAIN_FILE, PLAIN_FILE), name == MAIN_FILE))
-    spare = F.max(F.when(name == SPARE_FILE, file))
-    to_try = F.array_compact(F.array(main, spare)).alias("payload")
-    candidates = files.where(is_valid_name()).groupBy(*SNAPSHOT).agg(to_try)
-    outputs = "state string, source_file string, reason string, document string"
-    decoded = map_rows(candidates, _first_that_decodes, ["payload"], outputs)
-    return decoded.withColumn("document", F.from_json("document", LAYOUT))
 
+    nodes: DataFrame
 
-def tables_of(documents: DataFrame) -> DataFrame:
-    """Each `table` record of the usable documents, with `snapshot_counters` and `db_counters`.
+    def heads(self) -> DataFrame:
+        """A row per snapshot.
 
-    A snapshot or database without tables has a row of nulls. Only the counters of a parent are
-    taken along, since each row would otherwise carry a copy of the whole document.
-    """
+        `state` is `missing`, `unreadable`, `unsupported` or `ok`; `source_file` is the file that
+        decoded; `reason` says what was wrong. Unless it is `ok`, all fields of `record` are null.
+        """
+        tops = self.nodes.where(F.col("depth") == 0).withColumn("outcome", F.from_json("record", _OUTCOME))
+        return _with_record(tops.select(*SNAPSHOT, "outcome.*", "members", "record"), LAYOUT)
+
+    def databases(self) -> DataFrame:
+        """The databases of the usable manifests."""
+        return _with_record(self._members(self.heads(), 1, "db_name", "members", "record"), _DATABASE)
+
+    def tables(self) -> DataFrame:
+        """The tables of the usable manifests."""
+        return _with_record(self._members(self.databases(), 2, "table_name", "members", "record"), _TABLE)
+
+    def files(self) -> DataFrame:
+        """The files of the usable manifests, with their fields as columns."""
+        return self._members(self.tables(), 3, "file_name", "file").select(*COPY, "file_name", "file.*")
 
-    def counters(record: str) -> Column:
-        return F.struct(*(f"{record}.{name}" for name in JSON_COUNTERS.values()))
+    def with_file_counts(self, tables: DataFrame) -> DataFrame:
+        """Some of the `tables` with their `n_files`."""
+        files = self.nodes.where(F.col("depth") == 3).groupBy(*SNAPSHOT, F.col("parent").alias("members"))
+        counted = tables.join(files.agg(F.count_distinct("key").alias("n_files")), [*SNAPSHOT, "members"], "left")
+        return counted.fillna(0, "n_files")
 
-    snapshot = [*SNAPSHOT, "snapshot_counters"]
-    database = [*snapshot, "db_name", "db_counters"]
-    return (
-        documents.where(F.col("state") == "ok")
-        .withColumn("snapshot_counters", counters("document"))
-        .select(*snapshot, F.explode_outer("document.dbs").alias("db_name", "database"))
-        .withColumn("db_counters", counters("database"))
-        .select(*database, F.explode_outer("database.tables").alias("table_name", "table"))
-    )
+    def _members(self, parents: DataFrame, depth: int, name: str, *columns: str) -> DataFrame:
+        last = F.max_by(F.struct(*columns), "position").alias("node")
+        nodes = self.nodes.where(F.col("depth") == depth).groupBy(*SNAPSHOT, "parent", F.col("key").alias(name))
+        owners = parents.select(*COPY[: depth + 1], F.col("members").alias("parent"))
+        return lookup(nodes.agg(last), owners, [*SNAPSHOT, "parent"]).select(*COPY[: depth + 1], name, "node.*")
 
 
-def _first_that_decodes(files: list[dict]) -> tuple:
-    reasons = []
+def read_manifests(files: DataFrame, storage: Storage | None = None) -> ManifestTrees:
+    """Parse the manifest of each validly named snapshot among `files`, the top-level files of its directory.
+
+    A file has a `file_name` and its `payload` or, if it lies on a `storage`, its `path` and `n_bytes`.
+    The gzip manifest is preferred to a plain one, which may be stale, and the spare copy is tried
+    if that fails. No damaged file fails the job.
+    """
+    content, size = ("path", F.col("n_bytes")) if storage else ("payload", F.octet_length("payload").cast("bigint"))
+    n_tasks = transfer_tasks(files.withColumn("work", size * _PARSING_COST), "work")
+    name, file = F.col("file_name"), F.struct("file_name", F.col(content).alias("content"))
+    main = F.max_by(file, F.when(name.isin(MAIN_FILE, PLAIN_FILE), name == MAIN_FILE))
+    spare = F.max(F.when(name == SPARE_FILE, file))
+    to_try = F.array_compact(F.array(main, spare)).alias("payload")
+    candidates = files.where(is_valid_name()).repartition(n_tasks, *SNAPSHOT).groupBy(*SNAPSHOT).agg(to_try)
+    return ManifestTrees(pin(expand_rows(candidates, partial(manifest_nodes, storage), ["payload"], _NODE)))
+
+
+def manifest_nodes(storage: Storage | None, files: list[dict]) -> Iterator[tuple]:
+    """The nodes of the files that one snapshot has to try, until one decodes, and last of all its top node."""
+    numbers, reasons, members = count(), [], None
     for file in files:
-        name, content = file["file_name"], file["payload"]
-        content = gunzip_bytes(content) if name.endswith(".gz") else content
+        name, stream = file["file_name"], JsonStream(_content(storage, **file))
         try:
-            if content is None:
-                raise ValueError("the file is unreadable or not intact")
-            if (document := _conformed(json.loads(content.decode(), parse_constant=int), LAYOUT)) is None:
-                raise ValueError("the document is null")
-        except (ValueError, RecursionError) as error:
+            record, branch = yield from _fields(stream, 0, numbers, may_be_null=False)
+            stream.finish()
+        except (ValueError, RecursionError, OSError, zlib.error) as error:
             reasons.append(f"{name}: {error}")
             continue
-        if document.get("version") != 1:
-            return "unsupported", name, f"version {document.get('version')}", None
-        return "ok", name, None, json.dumps(document)
-    return ("unreadable", None, "; ".join(reasons), None) if files else ("missing", None, "no manifest", None)
+        if record.get("version") == 1:
+            top, members = record | {"state": "ok", "source_file": name}, branch
+        else:
+            top = {"state": "unsupported", "source_file": name, "reason": f"version {record.get('version')}"}
+        break
+    else:
+        top = {"state": "unreadable" if files else "missing", "reason": "; ".join(reasons) or "no manifest"}
+    yield 0, None, None, None, members, json.dumps(top), None
+
+
+def _with_record(nodes: DataFrame, layout: StructType) -> DataFrame:
+    fields = [field for field in layout if not isinstance(field.dataType, MapType)]
+    return nodes.withColumn("record", F.from_json("record", StructType(fields)))
+
+
+def _content(storage: Storage | None, file_name: str, content: str | bytes | None) -> Iterator[bytes]:
+    if content is None:
+        raise ValueError("the file is unreadable")
+    if storage:
+        chunks = storage.steady_chunks(content)
+    else:
+        chunks = (content[at : at + CHUNK_BYTES] for at in range(0, len(content), CHUNK_BYTES))
+    yield from gunzip_chunks(chunks) if file_name.endswith(".gz") else chunks
+
+
+def _fields(
+    stream: JsonStream, depth: int, numbers: Iterator[int], may_be_null: bool = True
+) -> Generator[tuple, None, tuple[dict, int | None]]:
+    """Yield all nodes below the next one; return its own fields, and the number that its members go by."""
+    (layout, branch), record, members = _LEVELS[depth], {}, None
+    for name in stream.keys(may_be_null):
+        kind = layout[name].dataType if name in layout.names else None
+        if name == branch:
+            yield from _members(stream, depth + 1, members := next(numbers), numbers)
+        elif isinstance(kind, MapType):
+            for _ in stream.keys():
+                _conformed(stream.value(), kind.valueType)
+        elif kind is None:
+            stream.skip()
+        else:
+            record[name] = _conformed(stream.value(), kind)
+    return record, members
+
+
+def _members(stream: JsonStream, depth: int, parent: int, numbers: Iterator[int]) -> Iterator[tuple]:
+    for position, key in enumerate(stream.keys()):
+        place = depth, parent, _conformed(key, _TEXT), position
+        if depth == len(_LEVELS):
+            yield *place, None, None, _conformed(stream.value(), _FILE)
+        else:
+            record, members = yield from _fields(stream, depth, numbers)
+            yield *place, members, json.dumps(record), None
 
 
 def _conformed(value: object, kind: DataType) -> object:
-    """A JSON value without unknown fields; a known field of the wrong type is an error.
+    """A JSON value without unknown fields or lone surrogates; a known field of the wrong type is an error.
 
-    `from_json` alone would read a number as text and overlook whatever follows the document.
+    `from_json` alone would read a number as text.
     """
     match kind, value:
-        case (_, None) | (StringType(), str()):
-            return value
+        case _, None:
+            return None
+        case StringType(), str():
+            return value if value.isascii() else value.encode(errors="replace").decode()
         case LongType(), int() if not isinstance(value, bool) and -(2**63) <= value < 2**63:
             return value
         case StructType(), dict():
             return {f.name: _conformed(value[f.name], f.dataType) for f in kind.fields if f.name in value}
-        case MapType(), dict():
-            return {key: _conformed(each, kind.valueType) for key, each in value.items()}
         case ArrayType(), list():
             return [_conformed(each, kind.elementType) for each in value]
     raise ValueError(f"expected {kind.typeName()}, found {type(value).__name__}")
