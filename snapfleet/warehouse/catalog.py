@@ -1,23 +1,36 @@
 """Reading and changing file-based tables through the Spark catalog.
 
-A partition is known by its path relative to the table, such as `day=2024-01-05`.
+A partition is known by its path relative to the table, such as `day=2024-01-05`. Lists of them stay
+DataFrames; only the batch that a statement is about passes through the driver.
 """
 
 import json
 import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapfleet.functions.paths import path_of_uri, unescaped
 from snapfleet.functions.text import matches_pattern
-from snapfleet.plans.tasks import concurrently
-
+from snapfleet.plans.joins import lookup, union
+from snapfleet.plans.scratch import pin
+from snapfleet.plans.tasks import concurrently, local_rows
+from snapfleet.uris import uri_path
+
+# A partition in a DataFrame: the quoted name of its table, and its path.
+PARTITION = ["table", "partition"]
+# How many tables one plan covers.
+TABLES_PER_BATCH = 100
+PARTITIONS_PER_STATEMENT = 500
+
+_LOOKUPS_PER_BATCH = 10_000
+_LOCATED = "table string, partition string, folder string"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PARTITIONS_PER_STATEMENT = 500
 _NAME = r"(?:`(?:[^`]|``)*`|\w+)"
 
 
@@ -38,24 +51,41 @@ class CatalogTable:
         """The statement that creates the table."""
         return self.spark.sql(f"SHOW CREATE TABLE {self.name}").first()[0]
 
-    def is_partitioned(self) -> bool:
-        """Whether the table has partition columns."""
-        return bool(self._describe().get("partition_columns"))
+    def partition_columns(self) -> list[str]:
+        """The names of the partition columns, if any."""
+        return self._describe().get("partition_columns", [])
 
     def location(self, partition: str | None = None) -> str:
         """The folder of the table, or of one partition, which may lie anywhere."""
         return self._describe(partition)["location"].rstrip("/")
 
-    def partitions(self, like: str | None = None) -> list[str]:
-        """The partitions, or those that match a `LIKE` pattern."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}")
-        pattern = F.lit(like).cast("string")
-        return [row.partition for row in listed.where(matches_pattern("partition", pattern)).collect()]
+    def partitions(self, like: str | None = None) -> DataFrame:
+        """The `PARTITION`s of a partitioned table, or those that match a `LIKE` pattern."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").select(F.lit(self.name).alias("table"), "partition")
+        return listed.where(matches_pattern("partition", F.lit(like).cast("string")))
+
+    def usual_folders(self, first: str, last: str) -> DataFrame:
+        """Those partitions that Spark is seen to read from `<location>/<partition>`, with that `folder`.
 
-    def partition_locations(self, partitions: list[str]) -> dict[str, str]:
-        """The folders of existing partitions."""
-        lookups = (partial(self.location, partition) for partition in partitions)
-        return dict(zip(partitions, concurrently(self.spark, *lookups)))
+        That a folder exists proves nothing, since a partition may have been pointed elsewhere. So this
+        scans the partitions whose unescaped paths lie from `first` to `last`, without reading a column.
+        Only Parquet allows that cheaply; a table of another format gives no rows.
+        """
+        description = self._describe()
+        if description.get("provider", "").lower() != "parquet":
+            return local_rows(self.spark, [], _LOCATED)
+        columns, location = description["partition_columns"], description["location"].rstrip("/")
+        rows = self.spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True).table(self.name)
+        source, by_values = rows.metadataColumn("_metadata"), F.concat_ws("/", *map(_level, columns))
+        rows = rows.where(by_values.between(first, last) & (source["row_index"] == 0))
+        folder = F.regexp_replace(path_of_uri(unescaped(source["file_path"])), r"/[^/]*\z", "")
+        seen = rows.select(by_values, folder).toDF("by_values", "folder").distinct()
+
+        partition = F.substring_index("folder", "/", -len(columns))
+        is_usual = F.col("folder") == F.concat(F.lit(f"{uri_path(location)}/"), partition)
+        usual = seen.where(is_usual & (unescaped(partition) == F.col("by_values")))
+        located = usual.select(F.lit(self.name), partition, F.concat(F.lit(f"{location}/"), partition))
+        return located.toDF(*PARTITION, "folder")
 
     def create_if_absent(self, definition: str, database_location: str | None = None) -> None:
         """Create the database and, from the definition of any table, this table.
@@ -70,13 +100,13 @@ class CatalogTable:
         body = re.sub(r"(?m)^LOCATION '.*'$", "", definition[opening.end() :])
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name}{body}")
 
-    def add_partitions(self, locations: dict[str, str]) -> None:
-        """Attach new partitions.
+    def add_partitions(self, locations: Iterable[tuple[str, str]]) -> None:
+        """Attach new partitions, each given with its folder, a batch per statement.
 
         There is no `IF NOT EXISTS`: with it, the built-in catalog points an existing partition at
         the new folder and so hides its rows.
         """
-        for group in batched(locations.items(), _PARTITIONS_PER_STATEMENT):
+        for group in batched(locations, PARTITIONS_PER_STATEMENT):
             clauses = (f"{_spec(partition)} LOCATION {_literal(folder)}" for partition, folder in group)
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(clauses)}")
 
@@ -95,6 +125,41 @@ def tables_in(spark: SparkSession, *databases: str) -> list[CatalogTable]:
     ]
 
 
+def list_partitions(spark: SparkSession, tables: Sequence[CatalogTable], like: str | None = None) -> DataFrame:
+    """The saved `partitions` of a batch of partitioned tables."""
+    if not tables:
+        return local_rows(spark, [], _LOCATED).select(*PARTITION)
+    return pin(union(*concurrently(spark, *(partial(table.partitions, like) for table in dict.fromkeys(tables)))))
+
+
+def locate_partitions(tables: Sequence[CatalogTable], partitions: DataFrame) -> DataFrame:
+    """The `folder` of each of some distinct, existing partitions of a batch of tables.
+
+    The catalog tells locations only one statement at a time, so it is asked about just those that
+    are not among the `usual_folders`, such as moved and empty ones.
+    """
+    spark, by_name, path = partitions.sparkSession, {table.name: table for table in tables}, unescaped("partition")
+    if not (ranges := partitions.groupBy("table").agg(F.min(path), F.max(path)).collect()):
+        return local_rows(spark, [], _LOCATED)
+    usual = concurrently(spark, *(partial(by_name[name].usual_folders, *ends) for name, *ends in ranges))
+    located = pin(lookup(partitions.select(*PARTITION), union(*usual), PARTITION, "left"))
+
+    def described(name: str, partition: str, _: None) -> tuple[str, str, str]:
+        return name, partition, by_name[name].location(partition)
+
+    others = [
+        pin(local_rows(spark, concurrently(spark, *(partial(described, *row) for row in batch)), _LOCATED))
+        for batch in batched(located.where(F.col("folder").isNull()).toLocalIterator(), _LOOKUPS_PER_BATCH)
+    ]
+    return union(located.dropna(subset="folder"), *others)
+
+
+def _level(column: str) -> Column:
+    """One level of a row's partition path, unescaped."""
+    value = F.coalesce(F.col(_identifier(column)).cast("string"), F.lit(_NULL_PARTITION))
+    return F.concat(F.lit(f"{column}="), value)
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -1,20 +1,24 @@
-"""Restoring snapshots into the Spark catalog, from the repository alone."""
+"""Restoring snapshots into the Spark catalog, from the repository alone.
+
+Partitions are matched with those of the target by joins. Catalog statements cannot run in tasks, so
+tables and new partitions pass through the driver, but only a batch at a time.
+"""
 
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
 from functools import partial
+from itertools import batched, groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from snapfleet.functions.text import first_that_applies
 from snapfleet.keys import COPY, TABLE
 from snapfleet.operators.snapshots import FORMAT_VERSION, is_backed_up, readable_snapshots
 from snapfleet.operators.verification import archived_definitions, with_archive_paths
-from snapfleet.plans.joins import lookup, not_among
+from snapfleet.plans.joins import among, lookup, not_among, union
 from snapfleet.plans.scratch import pin
 from snapfleet.plans.tasks import compute, concurrently, local_rows, map_rows, parallelism
 from snapfleet.sources.fleet import Fleet
@@ -22,43 +26,25 @@ from snapfleet.sources.folder_repository import FolderRepository
 from snapfleet.sources.storage import Storage
 from snapfleet.sources.transfers import hash_file
 from snapfleet.uris import beneath
-from snapfleet.warehouse.catalog import CatalogTable
+from snapfleet.warehouse.catalog import PARTITION, TABLES_PER_BATCH, CatalogTable, list_partitions, locate_partitions
+
+Rename = Callable[[str, str], tuple[str, str] | None]
 
-_FOLDERS = "server_id bigint, db_name string, table_name string, prefix string, folder string"
-_STAGING = "server_id bigint, db_name string, table_name string, depth int, root string"
+_INTO = ["into_db", "into_table"]
+# A stored table and, unless it has an obstacle, the table to restore into with its staging `root`.
+_TARGETS = """
+    server_id bigint, snapshot_name string, db_name string, table_name string, obstacle string,
+    into_db string, into_table string, table string, location string, depth int, root string"""
 
 
 class TargetNotEmpty(RuntimeError):
     """A table to restore into has rows, and appending was not asked for."""
 
 
-@dataclass(frozen=True)
-class _Target:
-    """A table to restore into, with the folder for each partition; `""` if it has none."""
-
-    key: tuple
-    table: CatalogTable
-    location: str
-    existing: dict[str, str]
-    new: dict[str, str]
-
-    @property
-    def folders(self) -> dict[str, str]:
-        return self.existing | self.new
-
-    @property
-    def depth(self) -> int:
-        return max((prefix.count("=") for prefix in self.folders), default=0)
-
-    def attach(self) -> None:
-        self.table.add_partitions(self.new)
-        self.table.spark.catalog.refreshTable(self.table.name)
-
-
 def restore_into_catalog(
     repository: FolderRepository,
     snapshot_name: str | None = None,
-    rename: Callable[[str, str], tuple[str, str] | None] = lambda db, table: (db, table),
+    rename: Rename = lambda db, table: (db, table),
     append: bool = False,
     database_location: str | None = None,
     server_id: int = 0,
@@ -71,22 +57,25 @@ def restore_into_catalog(
     partitions attached. Existing rows are never replaced, and a file that is already there with
     the same name and bytes is not added again, so a stopped restore can be repeated with `append`.
     """
-    spark = repository.spark
-    snapshot = _one_snapshot(repository.as_fleet(), server_id, snapshot_name)
-    tables = [row for row in _stored_tables(snapshot) if rename(row.db_name, row.table_name)]
+    spark, snapshot = repository.spark, _one_snapshot(repository.as_fleet(), server_id, snapshot_name)
+    wanted = (row for row in _stored_tables(snapshot).toLocalIterator() if rename(row.db_name, row.table_name))
+    labels = snapshot.manifest_tables.select(*TABLE, F.explode(F.array_distinct("partition_labels")).alias("partition"))
+    with ExitStack() as cleanup:
 
-    def prepare(row: Row) -> _Target:
-        table = CatalogTable(spark, *rename(row.db_name, row.table_name))
-        table.create_if_absent(row.ddl, database_location)
-        if not append and not spark.table(table.name).isEmpty():
-            raise TargetNotEmpty(f"{table.name} has rows; pass append=True to add to them")
-        return _target((row.server_id, row.db_name, row.table_name), table, row.partition_labels)
+        def prepare(batch: Sequence[Row]) -> tuple[DataFrame, DataFrame]:
+            create = partial(_create_target, spark, rename, append, database_location, cleanup)
+            rows = concurrently(spark, *(partial(create, row) for row in batch))
+            partitioned = [CatalogTable(spark, row["into_db"], row["into_table"]) for row in rows if row.get("depth")]
+            batch_targets = local_rows(spark, rows, _TARGETS)
+            return batch_targets, _folders(batch_targets, partitioned, labels)
 
-    targets = concurrently(spark, *(partial(prepare, row) for row in tables if row.obstacle is None))
-    totals = _place_files(repository, snapshot, targets)
-    damaged = {tuple(row) for row in totals.where("is_damaged").select(*TABLE).collect()}
-    concurrently(spark, *(target.attach for target in targets if target.key not in damaged))
-    return _outcomes(tables, totals)
+        batches = [prepare(batch) for batch in batched(wanted, TABLES_PER_BATCH)] or [prepare([])]
+        targets, folders = (union(*frames) for frames in zip(*batches))
+        staged = _stage(repository, snapshot, targets, folders)
+        damaged = staged.where(F.col("verdict") != "ok").select(*TABLE).distinct()
+        _move_in(not_among(staged, damaged, TABLE), Storage())
+    _attach(not_among(targets.dropna(subset="root"), damaged, TABLE), folders)
+    return _outcomes(targets, staged)
 
 
 def _one_snapshot(history: Fleet, server_id: int, name: str | None) -> Fleet:
@@ -106,62 +95,77 @@ def _one_snapshot(history: Fleet, server_id: int, name: str | None) -> Fleet:
     )
 
 
-def _stored_tables(snapshot: Fleet) -> list[Row]:
-    """One row per table, collected because catalog statements cannot run in tasks."""
+def _stored_tables(snapshot: Fleet) -> DataFrame:
+    """Each table with its `ddl`, or the `obstacle` to restoring it."""
     definitions = archived_definitions(snapshot, snapshot.manifest_tables).select(*COPY, "ddl", "verdict")
     obstacle = first_that_applies(skipped=~is_backed_up(), bad_definition=F.col("verdict") != "ok")
-    tables = snapshot.manifest_tables.join(definitions, COPY, "left")
-    return tables.select(*COPY, obstacle.alias("obstacle"), "ddl", "partition_labels").collect()
-
-
-def _target(key: tuple, table: CatalogTable, partitions: list[str]) -> _Target:
+    return snapshot.manifest_tables.join(definitions, COPY, "left").select(*COPY, obstacle.alias("obstacle"), "ddl")
+
+
+def _create_target(
+    spark: SparkSession, rename: Rename, append: bool, database_location: str | None, cleanup: ExitStack, stored: Row
+) -> dict:
+    """Make the table to restore into and its staging folder, and give the values of `_TARGETS`."""
+    facts = {name: stored[name] for name in [*COPY, "obstacle"]}
+    if stored.obstacle:
+        return facts
+    table = CatalogTable(spark, *rename(stored.db_name, stored.table_name))
+    table.create_if_absent(stored.ddl, database_location)
+    if not append and not spark.table(table.name).isEmpty():
+        raise TargetNotEmpty(f"{table.name} has rows; pass append=True to add to them")
     location = table.location()
-    if not table.is_partitioned():
-        return _Target(key, table, location, existing={"": location}, new={})
-    existing = table.partition_locations(sorted(set(partitions) & set(table.partitions())))
+    return facts | {
+        "into_db": table.db_name,
+        "into_table": table.table_name,
+        "table": table.name,
+        "location": location,
+        "depth": len(table.partition_columns()),
+        "root": cleanup.enter_context(Storage().staging_folder(location)),
+    }
 
-    def fresh_folder(partition: str) -> str:
-        """Files that a dropped partition left in the usual folder must not come back with it."""
-        usual = beneath(location, partition)
-        return f"{usual}-{uuid.uuid4().hex}" if Storage().children(usual) else usual
 
-    new = {each: fresh_folder(each) for each in partitions if each not in existing}
-    return _Target(key, table, location, existing, new)
+def _folders(targets: DataFrame, partitioned: list[CatalogTable], labels: DataFrame) -> DataFrame:
+    """The `folder` for each stored `partition` of a batch of targets, and whether it `is_new` there.
 
+    An unpartitioned table has the one partition `""`.
+    """
+    whole = targets.where(F.col("depth") == 0).withColumns({"partition": F.lit(""), "folder": F.col("location")})
+    places = [whole.withColumn("is_new", F.lit(False))]
+    if partitioned:
+        wanted = pin(lookup(labels, targets.where(F.col("depth") > 0).select(*TABLE, "table", "location"), TABLE))
+        present = list_partitions(targets.sparkSession, partitioned)
+        existing = lookup(wanted, locate_partitions(partitioned, among(present, wanted, PARTITION)), PARTITION)
+        new = _with_fresh_folders(not_among(wanted, present, PARTITION))
+        places += [existing.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))]
+    return union(*places).select(*TABLE, "partition", "folder", "is_new")
+
+
+def _with_fresh_folders(partitions: DataFrame) -> DataFrame:
+    """Files that a dropped partition left in the usual folder must not come back with it."""
+    storage = Storage()
+
+    def choose(location: str, partition: str) -> tuple[str]:
+        usual = beneath(location, partition)
+        return (f"{usual}-{uuid.uuid4().hex}" if storage.children(usual) else usual,)
 
-def _place_files(repository: FolderRepository, snapshot: Fleet, targets: list[_Target]) -> DataFrame:
-    """Stage all files, move in those of the sound tables, and return the totals per table."""
-    with ExitStack() as cleanup:
-        staging = [
-            (*each.key, each.depth, cleanup.enter_context(Storage().staging_folder(each.location)))
-            for each in targets
-        ]
-        staged = _stage(repository, snapshot, local_rows(repository.spark, staging, _STAGING), targets)
-        damaged = staged.where(F.col("verdict") != "ok").select(*TABLE).distinct()
-        _move_in(not_among(staged, damaged, TABLE), Storage())
-    return staged.groupBy(*TABLE).agg(
-        F.bool_or(F.col("verdict") != "ok").alias("is_damaged"),
-        F.count("*").alias("n_files"),
-        F.sum("n_bytes").alias("n_bytes"),
-    )
+    dealt = partitions.repartition(parallelism(partitions.sparkSession), *PARTITION)
+    return pin(map_rows(dealt, choose, ["location", "partition"], "folder string", storage.transfers))
 
 
-def _stage(
-    repository: FolderRepository, snapshot: Fleet, staging: DataFrame, targets: list[_Target]
-) -> DataFrame:
+def _stage(repository: FolderRepository, snapshot: Fleet, targets: DataFrame, folders: DataFrame) -> DataFrame:
     """Gunzip and verify the targets' files, each from whichever snapshot holds it."""
-    folders = [(*target.key, *each) for target in targets for each in target.folders.items()]
+    staging = targets.select(*TABLE, "depth", "root").dropna(subset="root")
     files = lookup(with_archive_paths(snapshot, snapshot.manifest_files.distinct()), staging, TABLE)
-    prefix = F.array_join(F.slice(F.split("file_name", "/"), 1, F.col("depth")), "/")
-    files = files.withColumns({"prefix": prefix, "path": F.col("file_name")})
-    files = pin(lookup(files, local_rows(repository.spark, folders, _FOLDERS), [*TABLE, "prefix"], "left"))
+    partition = F.array_join(F.slice(F.split("file_name", "/"), 1, F.col("depth")), "/")
+    files = files.withColumns({"partition": partition, "path": F.col("file_name")})
+    files = pin(lookup(files, folders, [*TABLE, "partition"], "left"))
     verdict = F.when(F.col("folder").isNull(), "failed: no such partition").otherwise(F.col("verdict"))
-    return pin(repository.extract(files, Storage()).withColumn("verdict", verdict))
+    return pin(repository.objects().extract(files, Storage()).withColumn("verdict", verdict))
 
 
 def _move_in(staged: DataFrame, storage: Storage) -> None:
-    def move(staging: str, file_name: str, prefix: str, folder: str, sha1: str) -> tuple[str]:
-        name = file_name[len(prefix) :].lstrip("/")
+    def move(staging: str, file_name: str, partition: str, folder: str, sha1: str) -> tuple[str]:
+        name = file_name[len(partition) :].lstrip("/")
         # A live file of the same name and other bytes stays; the restored one goes beside it.
         beside = f"-{sha1}".join(posixpath.splitext(name))
         for candidate in (name, beside):
@@ -172,20 +176,31 @@ def _move_in(staged: DataFrame, storage: Storage) -> None:
                 return (candidate,)
         raise FileExistsError(f"{folder}/{beside}")
 
-    inputs = ["root", "file_name", "prefix", "folder", "sha1"]
+    inputs = ["root", "file_name", "partition", "folder", "sha1"]
     dealt = staged.repartition(parallelism(staged.sparkSession), "file_name")
     compute(map_rows(dealt, move, inputs, "moved_to string"))
 
 
-def _outcomes(tables: list[Row], totals: DataFrame) -> DataFrame:
-    obstacles = local_rows(
-        totals.sparkSession,
-        [tuple(row[name] for name in [*COPY, "obstacle"]) for row in tables],
-        "server_id bigint, snapshot_name string, db_name string, table_name string, obstacle string",
+def _attach(targets: DataFrame, folders: DataFrame) -> None:
+    """Add the targets' new partitions to the catalog, and have it notice the files of their other ones."""
+    spark, targets = targets.sparkSession, targets.select(*TABLE, *_INTO)
+    new = lookup(folders.where("is_new"), targets, TABLE).select(*_INTO, "partition", "folder")
+    in_order = new.hint("rebalance", *_INTO).sortWithinPartitions(*_INTO, "partition")
+    for name, rows in groupby(in_order.toLocalIterator(), lambda row: row[:2]):
+        CatalogTable(spark, *name).add_partitions(row[2:] for row in rows)
+    for name in targets.select(*_INTO).toLocalIterator():
+        spark.catalog.refreshTable(CatalogTable(spark, *name).name)
+
+
+def _outcomes(targets: DataFrame, staged: DataFrame) -> DataFrame:
+    totals = staged.groupBy(*TABLE).agg(
+        F.bool_or(F.col("verdict") != "ok").alias("is_damaged"),
+        F.count("*").alias("n_files"),
+        F.sum("n_bytes").alias("n_bytes"),
     )
     outcome = F.coalesce("obstacle", first_that_applies("restored", bad_files=F.col("is_damaged")))
     counts = (
         F.zeroifnull(F.when(outcome == "restored", F.col(each))).alias(each)
         for each in ("n_files", "n_bytes")
     )
-    return obstacles.join(totals, TABLE, "left").select(*COPY, outcome.alias("outcome"), *counts)
+    return targets.join(totals, TABLE, "left").select(*COPY, outcome.alias("outcome"), *counts)

@@ -5,10 +5,12 @@ for the next snapshot, and a pinned file that changes or vanishes before it is c
 table. A list taken in the middle of another job's commit can still hold part of that commit.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from itertools import batched
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfleet.functions.ddl import UNPARTITIONED
@@ -16,14 +18,16 @@ from snapfleet.functions.names import new_snapshot_name
 from snapfleet.functions.paths import DEFAULT_DISK
 from snapfleet.functions.times import utc_second
 from snapfleet.jobs.file_backup import back_up_files
+from snapfleet.keys import TABLE
+from snapfleet.plans.joins import lookup, union
 from snapfleet.plans.scratch import pin, qualified
 from snapfleet.plans.tasks import concurrently, local_rows
 from snapfleet.sources.folder_repository import FolderRepository
 from snapfleet.sources.listing import PinnedTables, list_files
 from snapfleet.sources.storage import Storage
-from snapfleet.warehouse.catalog import CatalogTable
+from snapfleet.warehouse.catalog import TABLES_PER_BATCH, CatalogTable, list_partitions, locate_partitions
 
-_TABLE_KEY = "server_id bigint, db_name string, table_name string"
+_TABLES = "server_id bigint, db_name string, table_name string, ddl string, folder string"
 
 
 def pin_tables(
@@ -33,25 +37,18 @@ def pin_tables(
 
     `server_id` tells several catalogs apart in one repository.
     """
-
-    def describe(table: CatalogTable) -> tuple[tuple, list[tuple]]:
-        key = (server_id, table.db_name, table.table_name)
-        if not table.is_partitioned():
-            return (*key, table.definition(), [UNPARTITIONED]), [(*key, None, table.location())]
-        locations = table.partition_locations(table.partitions(partitions_like))
-        return (*key, table.definition(), list(locations)), [(*key, *each) for each in locations.items()]
-
-    described = concurrently(spark, *(partial(describe, table) for table in tables))
-    folders = [folder for _, group in described for folder in group]
-    return _pin(spark, [definition for definition, _ in described], folders)
+    batches = list(batched(tables, TABLES_PER_BATCH)) or [()]
+    described, folders = zip(*(_describe(spark, batch, partitions_like, server_id) for batch in batches))
+    return _pin(pin(union(*described)), union(*folders))
 
 
 def pin_folder(
     spark: SparkSession, folder: str, db_name: str, table_name: str, definition: str, server_id: int = 0
 ) -> PinnedTables:
     """Save the list of a folder's files as one unpartitioned table that is in no catalog."""
-    key = (server_id, db_name, table_name)
-    return _pin(spark, [(*key, definition, [UNPARTITIONED])], [(*key, None, qualified(spark, folder))])
+    table = local_rows(spark, [(server_id, db_name, table_name, definition, qualified(spark, folder))], _TABLES)
+    table = table.withColumns({"partition_labels": F.lit([UNPARTITIONED]), "partition": F.lit(None).cast("string")})
+    return _pin(table, table)
 
 
 def take_snapshot(
@@ -69,9 +66,30 @@ def take_snapshot(
     return name
 
 
-def _pin(spark: SparkSession, definitions: list[tuple], folders: list[tuple]) -> PinnedTables:
+def _describe(
+    spark: SparkSession, tables: Sequence[CatalogTable], like: str | None, server_id: int
+) -> tuple[DataFrame, DataFrame]:
+    """A batch of tables with `ddl` and `partition_labels`, and the `folder` of each table or `partition`."""
+
+    def facts(table: CatalogTable) -> tuple:
+        folder = None if table.partition_columns() else table.location()
+        return table.name, server_id, table.db_name, table.table_name, table.definition(), folder
+
+    rows = concurrently(spark, *(partial(facts, table) for table in tables))
+    partitioned = [table for table, (*_, folder) in zip(tables, rows) if folder is None]
+    partitions = locate_partitions(partitioned, list_partitions(spark, partitioned, like))
+    described = local_rows(spark, rows, f"table string, {_TABLES}")
+
+    lists = partitions.groupBy("table").agg(F.sort_array(F.collect_list("partition")).alias("partitions"))
+    whole = F.when(F.col("folder").isNotNull(), F.lit([UNPARTITIONED]))
+    labels = F.coalesce("partitions", whole, F.array().cast("array<string>"))
+    folders = union(described.dropna(subset="folder"), lookup(partitions, described.select("table", *TABLE), ["table"]))
+    return described.join(lists, "table", "left").withColumn("partition_labels", labels), folders
+
+
+def _pin(tables: DataFrame, folders: DataFrame) -> PinnedTables:
     storage = Storage()
-    tables = local_rows(spark, definitions, f"{_TABLE_KEY}, ddl string, partition_labels array<string>")
-    listed = list_files(local_rows(spark, folders, f"{_TABLE_KEY}, partition string, folder string"), storage)
+    listed = list_files(folders.select(*TABLE, "partition", "folder"), storage)
     names = {"file_name": F.concat_ws("/", "partition", "relative_path"), "disk_name": F.lit(DEFAULT_DISK)}
-    return PinnedTables(tables, pin(listed.withColumns(names).drop("partition")), storage)
+    files = pin(listed.withColumns(names).drop("partition"))
+    return PinnedTables(tables.select(*TABLE, "ddl", "partition_labels"), files, storage)
