@@ -55,8 +55,9 @@ def group_variants(
     """
     if dominance <= 1:
         raise ValueError("a form must be commoner than its variants, or forms could lead in a circle")
-    counts = occurrences.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
-    words = pin(counts.where(F.col("n") >= min_count))
+    counts = occurrences.groupBy("word").agg(F.count("*").alias("n"))
+    # Ahead of the saving, Spark would push the test of length down and work out every occurrence twice.
+    words = pin(counts.where(F.col("n") >= min_count)).where(F.length("word") >= min_length)
 
     pairs = one_edit_pairs(words, max_partners).selectExpr("stack(2, word, other, other, word) AS (word, other)")
     commonest = F.min(F.struct(-F.col("other_n"), "other", "other_n")).alias("best")
