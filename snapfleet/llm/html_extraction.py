@@ -1,14 +1,14 @@
 """Extracting the main text of web pages by wrapper induction.
 
-Pages are parsed once, where they are read. Only a host's distinct *skeletons*, which hold no text,
-stream through one task to be aligned. What the pages have in each slot is then summed over the
-whole host and joined back to them, so a host has one wrapper whatever its size.
+Pages are parsed once, where they are read. Each of a host's distinct *skeletons*, which hold no text,
+is aligned with the commonest of its layout, in any task. What the pages have in each slot is then
+summed over the whole host and joined back to them, so a host has one wrapper whatever its size.
 """
 
 import json
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched
 
 import pyarrow as pa
 import zstandard
@@ -19,21 +19,23 @@ from pyspark.sql.types import StructType
 
 from snapfleet.functions.batches import python_values
 from snapfleet.llm import wrapper
-from snapfleet.llm.frames import in_groups, row_tuples, sliced_batches, text_or_empty, with_computed
+from snapfleet.llm.frames import row_tuples, sliced_batches, text_or_empty, with_computed
 from snapfleet.llm.html_tree import Node, parse_page
-from snapfleet.plans.joins import among, flagged, lookup, union
+from snapfleet.llm.tree_matching import Shape, aligned_slots, text_hash
+from snapfleet.plans.joins import flagged, lookup, union
 from snapfleet.plans.scratch import pin, pin_large
+from snapfleet.plans.tasks import map_rows, parallelism
 
 COHORT_PAGES = 64
 
-_TASK_PAGES = 5000
-_FAMILY, _PAGE, _SHAPE, _SLOT = (["site", name] for name in ("family", "page", "shape", "slot"))
+_TASK_SHAPES = 5000
+_LAYOUT, _PAGE, _SHAPE, _SLOT = (["site", name] for name in ("layout", "page", "shape", "slot"))
 _SUMS = ["n_pages", "n_chars", "n_linked", "n_blocks", "prose"]
 _PARSED = """
-    tree binary, family bigint, skeleton string,
-    texts array<struct<
-        place: int, text: bigint, inner: int, outer: int, is_first: boolean, n_chars: int, n_linked: int, prose: bigint
-    >>,
+    tree binary, page bigint, marks array<struct<n_phrases: int, ends: array<bigint>>>, layout bigint, skeleton string,
+    texts array<
+        struct<place: int, text: bigint, block: int, is_first: boolean, n_chars: int, n_linked: int, prose: bigint>
+    >,
     blocks array<int>
 """
 
@@ -46,9 +48,10 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     blocks are joined by an empty line.
 
     A null or empty `html`, like a page without an article, gives an empty text. A page that is
-    alone on its host, or has no host, is judged by its own structure. Copies of an article are
-    not taken for template, and of equally likely slots the first wins. Other columns are ignored,
-    and an empty table gives an empty result.
+    alone on its host, or has no host, is judged by its own structure. Copies of an article, under
+    whatever titles, are not taken for template, and of equally likely slots the first wins. Pages may
+    be of any length and depth, repeated rows stay repeated, other columns are ignored, and an empty
+    table gives an empty result.
 
     A task hands on the texts of `cohort_pages` pages at a time, which has no bearing on the result.
     """
@@ -57,7 +60,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     trees = with_computed(pages.toDF("page_id", "url", "html"), F.col("html"), lambda: parse, _PARSED).drop("html")
     host = host_of(F.col("url"))
     site = F.xxhash64(host, F.when(host == "", F.col("tree")))
-    trees = pin(trees.withColumns({"site": site, "page": F.xxhash64("tree"), "shape": F.xxhash64("skeleton")}))
+    trees = pin(trees.withColumns({"site": site, "shape": F.xxhash64("skeleton")}))
 
     slots = pin(_align(trees))
     places = slots.select(*_SHAPE, F.posexplode("slots").alias("place", "slot"))
@@ -74,32 +77,30 @@ def host_of(url: Column) -> Column:
 
 
 def _align(trees: DataFrame) -> DataFrame:
-    """The `slots` at the places of each shape. A site's skeletons come by twice: to be counted, then aligned."""
-    skeletons = trees.select("site", "skeleton").distinct()
-    twice = skeletons.select("site", F.explode(F.array(F.lit(0), F.lit(1))).alias("turn"), "skeleton")
-    # A fixed order makes the wrapper the same in whichever order the pages arrive.
-    dealt = in_groups(twice, ["site"], trees.count(), _TASK_PAGES).sortWithinPartitions(twice.columns)
-    aligned = dealt.mapInArrow(_align_sites, "site bigint, skeleton string, slots array<bigint>")
-    return aligned.select("site", F.xxhash64("skeleton").alias("shape"), "slots")
+    """The `slots` at the places of each shape. Of equally common shapes, that with the least hash is the pivot."""
+    shapes = pin(trees.groupBy(*_LAYOUT, "shape", "skeleton").count())
+    pivot = F.min_by("skeleton", F.struct(-F.col("count"), F.sha1("skeleton"))).alias("pivot")
+    pairs = lookup(shapes, shapes.groupBy(_LAYOUT).agg(pivot), _LAYOUT)
+    dealt = pairs.repartition(max(shapes.count() // _TASK_SHAPES, parallelism(trees.sparkSession)), *_SHAPE)
+
+    def align(skeleton: str, pivot_skeleton: str) -> tuple[list[int]]:
+        return (aligned_slots(Shape.parse(skeleton), Shape.parse(pivot_skeleton)),)
+
+    return map_rows(dealt, align, ["skeleton", "pivot"], "slots array<bigint>").select(*_SHAPE, "slots")
 
 
 def _originals(trees: DataFrame) -> DataFrame:
-    """The pages that are no copies. A phrase is new on the first page of a family that has it."""
-    ends = trees.groupBy(_FAMILY).agg(F.min("page").alias("page"), F.max("page").alias("last"))
-    families = pin(ends.withColumn("is_single", F.col("page") == F.col("last")))
-    alike = among(trees.select(*_FAMILY, "page", "tree"), pin(families.where("NOT is_single").select(_FAMILY)), _FAMILY)
-    alike = with_computed(alike, F.col("tree"), lambda: _list_phrases, "phrases array<array<bigint>>, n_in_page int")
-    blocks = alike.select(*_FAMILY, "page", "n_in_page", F.posexplode("phrases").alias("block", "phrases"))
-    holder = F.struct("page", "n_in_page", "block", F.size("phrases").alias("n_in_block"))
-    held = blocks.withColumn("holder", holder).select(*_FAMILY, "holder", F.explode("phrases").alias("phrase"))
-    firsts = held.groupBy(*_FAMILY, "phrase").agg(F.min("holder").alias("holder"))
-    new = firsts.groupBy("site", "holder").count().select("site", "holder.*", "count")
-
-    n_new = F.col("count")
-    has_new_block = F.bool_or((n_new >= wrapper.LEAST_NEW_PHRASES) & (2 * n_new > F.col("n_in_block")))
-    is_original = has_new_block | (F.sum(n_new) > wrapper.NEW_SHARE * F.max("n_in_page"))
-    judged = new.groupBy(_PAGE).agg(is_original.alias("is_original"))
-    return union(families.where("is_single"), judged.where("is_original")).select(_PAGE)
+    """The pages that are no copies. A block is new if no earlier page of its site has either of its marks."""
+    n_in_page = F.aggregate("marks.n_phrases", F.lit(0), lambda total, each: total + each).alias("n_in_page")
+    blocks = trees.select(*_PAGE, "marks", n_in_page).select("*", F.posexplode("marks").alias("block", "own"))
+    holder = F.struct("page", "block", "own.n_phrases", "n_in_page").alias("holder")
+    held = blocks.select("site", holder, F.posexplode("own.ends").alias("end", "mark"))
+    firsts = held.groupBy("site", "end", "mark").agg(F.min("holder").alias("holder"))
+    new = firsts.groupBy("site", "holder").count().where("count = 2").select("site", "holder.*")
+
+    has_new_block = F.max("n_phrases") >= wrapper.LEAST_NEW_PHRASES
+    is_original = has_new_block | (F.sum("n_phrases") > wrapper.NEW_SHARE * F.max("n_in_page"))
+    return pin_large(new.groupBy(_PAGE).agg(is_original.alias("is_original")).where("is_original").select(_PAGE))
 
 
 def _totals(trees: DataFrame, slots: DataFrame) -> DataFrame:
@@ -107,27 +108,30 @@ def _totals(trees: DataFrame, slots: DataFrame) -> DataFrame:
     pages = trees.select(*_PAGE, "shape", "texts", "blocks").dropDuplicates(_PAGE)
     pages = pin_large(flagged(lookup(pages, slots, _SHAPE), _PAGE, votes=_originals(trees)))
     slot_at = partial(F.get, "slots")
-    blocks = pages.select("site", F.explode(F.transform("blocks", lambda place: slot_at(place))).alias("slot"))
+    blocks, holders = (
+        pages.select("site", F.explode(F.transform(places, lambda place: slot_at(place))).alias("slot"))
+        for places in ("blocks", F.array_distinct("blocks"))
+    )
     texts = pages.select("site", "votes", "slots", F.inline("texts"))
-    texts = texts.withColumns({"slot": slot_at("place"), "inner": slot_at("inner"), "outer": slot_at("outer")})
+    texts = texts.withColumns({"slot": slot_at("place"), "block": slot_at("block")})
 
     prose = F.sum("prose").alias("prose")
     sizes = (F.sum(F.when(F.col("votes"), F.col(name))).alias(name) for name in ("n_chars", "n_linked"))
     n_pages = F.count_if(F.col("votes") & F.col("is_first")).alias("n_pages")
-    filled = pin(texts.groupBy(*_SLOT, "inner", "outer").agg(n_pages, *sizes, prose))
+    filled = pin(texts.groupBy(*_SLOT, "block").agg(n_pages, *sizes, prose))
     shared = texts.groupBy(*_SLOT, "text").agg(F.count_if("votes").alias("n_holders"), prose)
     shared = lookup(shared.where(F.col("n_holders") >= wrapper.LEAST_PAGES), filled.drop("prose"), _SLOT)
     constants = pin_large(shared.where(F.col("n_holders") >= wrapper.CONSTANT_SHARE * F.col("n_pages")))
 
     # All prose is credited as varying, and the excess is taken back for the constants.
     credits = (
-        rows.select("site", F.col(block).alias("slot"), (F.col("prose") * weight * nearness).alias("prose"))
+        rows.select("site", F.col("block").alias("slot"), (F.col("prose") * weight).alias("prose"))
         for rows, weight in ((filled, wrapper.VARYING_WEIGHT), (constants, 1 - wrapper.VARYING_WEIGHT))
-        for block, nearness in (("inner", wrapper.INNER_WEIGHT), ("outer", 1))
     )
     parts = union(
         *credits,
         blocks.withColumn("n_blocks", F.lit(1)),
+        holders.withColumn("n_pages", F.lit(1)),
         filled.select(*_SLOT, "n_pages", "n_chars", "n_linked"),
         constants.select(*_SLOT, F.struct("text", "n_holders").alias("constant")),
     )
@@ -137,40 +141,22 @@ def _totals(trees: DataFrame, slots: DataFrame) -> DataFrame:
 
 def _parse_pages(types: list[pa.DataType], pages: pa.Array) -> list[pa.Array]:
     compress, rows = zstandard.ZstdCompressor(level=1).compress, []
-    for title, tree in map(parse_page, python_values(pages)):
-        packed = compress(json.dumps((title, tree), ensure_ascii=False, separators=(",", ":")).encode())
-        rows.append((packed, wrapper.family(title, tree), *wrapper.outline(tree)))
+    for tree in map(parse_page, python_values(pages)):
+        text = json.dumps(tree, ensure_ascii=False, separators=(",", ":"))
+        rows.append((compress(text.encode()), text_hash(text), wrapper.block_marks(tree), *wrapper.outline(tree)))
     return list(map(pa.array, zip(*rows), types))
 
 
-def _unpacked(packed: bytes) -> tuple[str, Node]:
-    def node(tag: str, name: str, is_furniture: bool, children: list, text: str, n_linked: int) -> Node:
-        return Node(tag, name, is_furniture, [node(*child) for child in children], text, n_linked)
-
-    title, tree = json.loads(zstandard.decompress(packed))
-    return title, node(*tree)
-
-
-def _list_phrases(trees: pa.Array) -> list[pa.Array]:
-    pages = [wrapper.phrases(_unpacked(tree)[1]) for tree in python_values(trees)]
-    sizes = [sum(map(len, blocks)) for blocks in pages]
-    return [pa.array(pages, pa.list_(pa.list_(pa.int64()))), pa.array(sizes, pa.int32())]
-
-
-def _align_sites(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def aligned() -> Iterator[tuple]:
-        for site, rows in groupby(row_tuples(sliced_batches(batches, "skeleton")), lambda row: row[0]):
-            turns = ((row[2] for row in turn) for _, turn in groupby(rows, lambda row: row[1]))
-            n_uses = wrapper.count_labels(next(turns))
-            yield from ((site, *each) for each in wrapper.aligned_slots(next(turns), n_uses))
+def _unpacked(packed: bytes) -> Node:
+    def node(tag: str, name: str, mark: int, children: list, text: str, n_linked: int) -> Node:
+        return Node(tag, name, mark, [node(*child) for child in children], text, n_linked)
 
-    for chunk in batched(aligned(), 256):
-        yield pa.record_batch(list(map(pa.array, zip(*chunk))), ["site", "skeleton", "slots"])
+    return node(*json.loads(zstandard.decompress(packed)))
 
 
 def _extract_cohorts(cohort_pages: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for cohort in batched(row_tuples(sliced_batches(batches, "tree")), cohort_pages):
         ids, urls, trees, totals = zip(*cohort)
-        texts = [wrapper.main_text(_unpacked(tree)[1], json.loads(each)) for tree, each in zip(trees, totals)]
+        texts = [wrapper.main_text(_unpacked(tree), json.loads(each)) for tree, each in zip(trees, totals)]
         columns = pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts)
         yield pa.record_batch(list(columns), ["page_id", "url", "text"])

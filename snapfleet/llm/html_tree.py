@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,8 +26,12 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr"}, {"table"}),
 }
-# Deeper blocks still part the text, but become siblings.
-_MAX_DEPTH = 100
+# A block with more levels below it is one of many unclosed tags. It gives way to its children, once
+# the furniture is gone, so that no text or mark is lost and the tree is fit for recursion.
+_MAX_HEIGHT = 100
+
+# What a block's element and names say about it.
+PLAIN, SUSPECT, FURNITURE = range(3)
 
 # Page furniture as authors mark it: by element, and by a word of the class, id or role.
 _FURNITURE_TAGS = set("aside audio button canvas dialog footer form header label menu nav select svg video".split())
@@ -36,13 +41,18 @@ _FURNITURE_WORDS = set(
     "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
     "related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that leave furniture what it is, as in `comment-list`. Any other may not: `related-work`, `share-price`.
+_CONTAINER_WORDS = set(
+    "area articles bar block body bottom box buttons container content inner item items left links list panel "
+    "posts right section slot stories text thread top unit wrap wrapper".split()
+)
 # Elements that may well be called a header or footer without being the page's.
 _OWN_HEADERS = HEADINGS | {"td", "tfoot", "th", "thead", "tr"}
 
 _MARKUP = re.compile(
     r"""
     < (?: !--.*?(?:-->|\Z)
-        | (script|style|title|textarea|noscript|iframe|template)(?=[\s/>])[^>]*+>?(.*?)(?:</\1[^>]*+>?|\Z)
+        | (script|style|title|textarea|noscript|iframe|template)(?=[\s/>])[^>]*+>?.*?(?:</\1[^>]*+>?|\Z)
         | (/?)([a-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?
         | [!?/][^>]*+>?
       )
@@ -60,12 +70,13 @@ _INVISIBLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 class Node(NamedTuple):
     """A block with `children`, or a run of `text` of which `n_linked` characters lie in links.
 
-    `name` is the first class, or else a layout block's id, without digits.
+    `name` is the first class, or else a layout block's id, without digits. A `SUSPECT` block has a word
+    of furniture in a name that may mean something else, and is judged by what it holds.
     """
 
     tag: str
     name: str
-    is_furniture: bool
+    mark: int
     children: list
     text: str = ""
     n_linked: int = 0
@@ -78,31 +89,31 @@ class Node(NamedTuple):
             pending += reversed(node.children)
 
 
-def parse_page(markup: str) -> tuple[str, Node]:
-    """The title, and the tree of blocks in which furniture is left as empty nodes."""
-    builder, title, position = _Builder(), "", 0
+def parse_page(markup: str) -> Node:
+    """The tree of blocks, in which furniture is left as empty nodes."""
+    builder, position = _Builder(), 0
     for token in _MARKUP.finditer(markup):
         if token.start() > position:
             builder.add_text(markup[position : token.start()])
         position = token.end()
-        raw_tag, raw_text, is_end, tag, attributes = token.groups()
+        _, is_end, tag, attributes = token.groups()
         if is_end:
             builder.close(tag.lower())
         elif tag:
             builder.open(tag.lower(), attributes)
-        elif raw_tag and raw_tag.lower() == "title":
-            title = title or raw_text
     builder.add_text(markup[position:])
     builder.end_text()
-    return title, _without_furniture(builder.root, False)
+    _empty_furniture(builder.root)
+    _lower(builder.root)
+    return builder.root
 
 
 class _Builder:
     """Turns tags and text into a tree. Inline elements leave no node."""
 
     def __init__(self):
-        self.root = Node("body", "", False, [])
-        self.open_blocks = [self.root]
+        self.root = Node("body", "", PLAIN, [])
+        self.open_blocks, self.n_open = [self.root], Counter()
         self.pieces, self.n_linked = [], 0
         self.in_link = self.in_code = self.after_break = False
         # The inline furniture being skipped, once per open element of that tag, and its block's depth.
@@ -119,7 +130,7 @@ class _Builder:
     def end_text(self) -> None:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
-                self.open_blocks[-1].children.append(Node(TEXT, "", False, [], text, self.n_linked))
+                self.open_blocks[-1].children.append(Node(TEXT, "", PLAIN, [], text, self.n_linked))
             self.pieces, self.n_linked = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -159,14 +170,18 @@ class _Builder:
             self._close_blocks(*_IMPLIED_ENDS[tag])
         if self.open_blocks[-1].tag == "p":
             self._close_blocks({"p"}, set())
-        if len(self.open_blocks) < _MAX_DEPTH:
-            node = Node(tag, *self._described(tag, attributes), [])
-            self.open_blocks[-1].children.append(node)
-            self.open_blocks.append(node)
+        node = Node(tag, *self._described(tag, attributes), [])
+        self.open_blocks[-1].children.append(node)
+        self.open_blocks.append(node)
+        self.n_open[tag] += 1
 
     def _close_blocks(self, tags: set[str], limits: set[str]) -> None:
+        if not any(map(self.n_open.get, tags)):
+            return
         for depth in range(len(self.open_blocks) - 1, 0, -1):
             if self.open_blocks[depth].tag in tags:
+                for block in self.open_blocks[depth:]:
+                    self.n_open[block.tag] -= 1
                 del self.open_blocks[depth:]
                 self.in_link = self.in_code = False
                 if depth < self.skipped_depth:
@@ -175,46 +190,89 @@ class _Builder:
             if self.open_blocks[depth].tag in limits:
                 return
 
-    def _described(self, tag: str, attributes: str) -> tuple[str, bool]:
-        """An element's name, and whether it is marked as furniture or hidden."""
+    def _described(self, tag: str, attributes: str) -> tuple[str, int]:
+        """An element's name and mark. A hidden one is furniture."""
+        marks = [FURNITURE if tag in _FURNITURE_TAGS else PLAIN]
         if not attributes or not _TELLING_ATTRIBUTE.search(attributes):
-            return "", tag in _FURNITURE_TAGS
+            return "", marks[0]
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         # A heading's id repeats its text, which may well speak of cookies or menus.
         in_heading = tag in HEADINGS or self.open_blocks[-1].tag in HEADINGS
         classes, ids = values.get("class", "").split(), [] if in_heading else values.get("id", "").split()
-        words = {word.lower() for name in [*classes, *ids, values.get("role", "")] for word in _name_words(name)}
-        if in_heading or tag in _OWN_HEADERS:
-            words -= {"header", "footer"}
-        is_marked = not words.isdisjoint(_FURNITURE_WORDS) and not self._in_listing()
+        if not self._in_listing():
+            harmless = {"header", "footer"} if in_heading or tag in _OWN_HEADERS else set()
+            marks += [_mark(name, harmless) for name in [*classes, *ids, values.get("role", "")]]
         names = classes if tag in PROSE else classes + ids
-        return re.sub(r"\d+", "", names[0]) if names else "", tag in _FURNITURE_TAGS or is_marked or _is_hidden(values)
+        return re.sub(r"\d+", "", names[0]) if names else "", FURNITURE if _is_hidden(values) else max(marks)
 
     def _in_listing(self) -> bool:
         """In source code, a class such as `comment` names syntax."""
-        return self.in_code or any(block.tag == "pre" for block in self.open_blocks)
+        return self.in_code or self.n_open["pre"] > 0
 
 
 def _is_hidden(values: dict[str, str]) -> bool:
     return "hidden" in values or values.get("aria-hidden") == "true" or bool(_INVISIBLE.search(values.get("style", "")))
 
 
-def _name_words(name: str) -> list[str]:
-    """The words of a class. Generated names, and those that tell a state or topic, have none."""
+def _mark(name: str, harmless: set[str]) -> int:
+    """What a class says, which depends on its last telling word. Generated names, states and topics say nothing."""
     if re.match(r"(has|no|with|without|tag|category)[-_]|.*\d[A-Za-z]", name):
-        return []
-    return _NAME_WORD.findall(name)
-
-
-def _without_furniture(node: Node, in_article: bool) -> Node:
-    """Empty the furniture, except what wraps the article or holds its headline."""
-    if node.is_furniture and not _wraps_article(node):
-        is_own_header = in_article and "header" in node.tag + node.name
-        inside = (each for child in node.children for each in child.walk())
-        return node._replace(children=[each for each in inside if each.tag in HEADINGS] if is_own_header else [])
-    in_article = in_article or node.tag in ("article", "main")
-    node.children[:] = [_without_furniture(child, in_article) if child.children else child for child in node.children]
-    return node
+        return PLAIN
+    words = (word for word in map(str.lower, _NAME_WORD.findall(name)) if word not in _CONTAINER_WORDS)
+    hits = [word in _FURNITURE_WORDS and word not in harmless for word in words]
+    return PLAIN if not any(hits) else FURNITURE if hits[-1] else SUSPECT
+
+
+def _empty_furniture(root: Node) -> None:
+    """Empty the furniture, except what wraps the article or holds its headline. Suspects are judged inside out."""
+    pending, suspects = [(root, False)], []
+    while pending:
+        node, in_article = pending.pop()
+        if node.mark and not _wraps_article(node):
+            if node.mark == FURNITURE:
+                _empty(node, in_article)
+                continue
+            suspects.append((node, in_article))
+        in_article = in_article or node.tag in ("article", "main")
+        pending += [(child, in_article) for child in node.children if child.children]
+    for node, in_article in reversed(suspects):
+        if not _reads_as_prose(node):
+            _empty(node, in_article)
+
+
+def _empty(node: Node, in_article: bool) -> None:
+    is_own_header = in_article and "header" in node.tag + node.name
+    inside = (each for child in node.children for each in child.walk())
+    node.children[:] = [each for each in inside if each.tag in HEADINGS] if is_own_header else []
+
+
+def _reads_as_prose(node: Node) -> bool:
+    """Whether a block is a part of a text, by its element or a heading, with paragraphs that are not mostly links."""
+    inside = list(node.walk())
+    tags = {each.tag for each in inside}
+    is_part = node.tag in ("article", "section") or not tags.isdisjoint(HEADINGS)
+    return is_part and "p" in tags and sum(len(each.text) - 2 * each.n_linked for each in inside) > 0
+
+
+def _lower(root: Node) -> None:
+    """Replace the blocks that are too high by their children, except an outermost `article` or `main`."""
+    if len(nodes := list(root.walk())) <= _MAX_HEIGHT:
+        return
+    heights = {}
+    for node in reversed(nodes):
+        heights[id(node)] = 1 + max((heights[id(child)] for child in node.children), default=0)
+    hosts = [root]
+    for host in hosts:
+        pending, host.children[:] = host.children[::-1], []
+        while pending:
+            node = pending.pop()
+            if heights[id(node)] <= _MAX_HEIGHT:
+                host.children.append(node)
+            elif host is root and node.tag in ("article", "main"):
+                host.children.append(node)
+                hosts.append(node)
+            else:
+                pending += reversed(node.children)
 
 
 def _wraps_article(node: Node) -> bool:

@@ -1,305 +1,151 @@
-"""A site's wrapper: the trees of its pages, aligned by simple tree matching (Yang, 1991).
+"""A site's wrapper: what each page adds to it, and how it picks a page's article.
 
-Each page is matched against the wrapper so far, and what finds no match is inserted. A *slot* of
-the wrapper thus gathers the nodes that play one part on all pages. Text that a slot has on nearly
-all of them is template. Of the slots that vary, the one with the most prose is the article.
-
-`main_texts` does all this for a site held in memory. For a site of any size, `outline`,
-`aligned_slots` and `main_text` are the steps between which the counts are summed elsewhere.
+A *slot* gathers the aligned nodes that play one part on all pages. Text that a slot has on nearly
+all of them is template. Of the slots that vary, the one with the most prose is the heart of the
+article, and the varying sections beside it belong to it too.
 """
 
-import json
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import count
 
 from xxhash import xxh3_64_intdigest
 
 from snapfleet.llm.html_tree import HEADINGS, PROSE, TEXT, Node
+from snapfleet.llm.tree_matching import Shape, text_hash
 
 # The share of a slot's pages on which a text must stand to be constant.
 CONSTANT_SHARE = 0.8
 # Two pages that agree suggest where the article is not; it takes three to take text out of it.
 LEAST_PAGES, _LEAST_PAGES_IN_ARTICLE = 2, 3
-# Of pages with equal title and headings, one is a copy unless more than this share of its phrases is
-# new, or a block is mostly new and has so many new phrases, which a date or a counter has not.
+# A page is a copy unless more than this share of its phrases lies in new blocks, or one new block
+# has so many phrases, which a date or a counter has not.
 NEW_SHARE, LEAST_NEW_PHRASES = 0.2, 4
-_PHRASE_WORDS = 3
 # In scripts without spaces, each character counts as a word.
-_WORD = re.compile(r"[^\s\u0e00-\u109f\u1780-\u17ff\u3040-\u9fff]+|\S")
-# Unnamed siblings of these kinds lay out a page, each with a part of its own, unless they are many.
-_POSITIONAL, _MAX_POSITIONAL = {"div", "table", "tr", "td"}, 12
+_UNSPACED = re.compile(r"[\u0e00-\u109f\u1780-\u17ff\u3040-\u9fff]")
 # Weights are whole numbers, so that sums do not depend on their order.
-_ARTICLE_WEIGHT, VARYING_WEIGHT, INNER_WEIGHT = 4, 100, 2
-
-
-@dataclass(eq=False)
-class _Shape:
-    """A node of a page's tree in which siblings that repeat are folded together."""
-
-    label: tuple[str, str]
-    children: list["_Shape"]
-    nodes: list[Node]
-
-    def walk(self) -> Iterator["_Shape"]:
-        """This shape and all below it. A shape's *place* is its position in this order."""
-        pending = [self]
-        while pending:
-            yield (shape := pending.pop())
-            pending += reversed(shape.children)
-
-    def skeleton(self) -> list:
-        return [*self.label, [child.skeleton() for child in self.children]]
+_ARTICLE_WEIGHT, VARYING_WEIGHT = 4, 100
 
 
 @dataclass(eq=False)
 class _Slot:
-    """A node of the wrapper, with what the pages have there."""
+    """What all pages of a site have in a slot; `constants` has the number of pages per hash of a text."""
 
-    label: tuple[str, str]
-    children: list["_Slot"] = field(default_factory=list)
-    pages_by_text: Counter = field(default_factory=Counter)
     n_pages: int = 0
     n_chars: int = 0
     n_linked: int = 0
     n_blocks: int = 0
     prose: int = 0
-    number: int = 0
+    constants: dict[int, int] = field(default_factory=dict)
 
     def is_constant(self, text: str, least_pages: int) -> bool:
-        return self.pages_by_text[text] >= max(least_pages, CONSTANT_SHARE * self.n_pages)
+        return bool(self.constants) and self.constants.get(text_hash(text), 0) >= least_pages
 
     def is_link_list(self) -> bool:
         return self.n_linked > 0.8 * self.n_chars
 
+    def holds_records(self) -> bool:
+        """Whether pages have several such blocks, as they have comments and teasers."""
+        return self.n_blocks > self.n_pages
 
-@dataclass(eq=False)
-class _Chain:
-    """A pairing of children in order: the last pair, those `before`, and how many nodes all of them pair."""
-
-    n_pairs: int
-    row: int
-    column: int
-    before: "_Chain | None"
-
-    def merit(self) -> tuple[int, int, int]:
-        """Of equally good pairings, the one that ends first wins."""
-        return self.n_pairs, -self.row, -self.column
-
-    def pairs(self) -> Iterator[tuple[int, int]]:
-        """The places of the paired children, in the page and in the wrapper."""
-        chain = self
-        while chain.before:
-            yield chain.column, chain.row
-            chain = chain.before
-
-
-_NO_PAIRS = _Chain(0, 0, 0, None)
-
-
-def main_texts(pages: list[tuple[str, Node]]) -> list[str]:
-    """The article of each of a site's pages, given as title and tree."""
-    wrapper, slot_of, seen = _Slot(("body", "")), {}, defaultdict(set)
-    for title, tree in pages:
-        _merge(wrapper, _folded([tree]), slot_of, {})
-        # Copies of one article vote once, or it would pass for the template.
-        if _is_original(tree, seen[family(title, tree)]):
-            _count_texts(tree, slot_of)
 
-    for _, tree in pages:
-        _weigh_layout(tree, slot_of)
-    return [_article(tree, slot_of) for _, tree in pages]
+def outline(tree: Node) -> tuple[int, str, list[tuple], list[int]]:
+    """What a page adds to its site's wrapper: its layout, skeleton and texts, and the places of its layout blocks.
 
-
-def outline(tree: Node) -> tuple[str, list[tuple], list[int]]:
-    """What a page adds to its site's wrapper: its skeleton, its texts and the places of its layout blocks.
-
-    Each distinct text of a place gives that place, its hash, the places of the two layout blocks
+    Each distinct text of a place gives that place, its hash, the place of the layout block
     around it, whether it is the place's first, and its characters: all, linked and weighed as prose.
     """
-    shape, texts, blocks, filled = _folded([tree]), {}, [], set()
+    shape, texts, blocks, filled = Shape.of(tree), {}, [], set()
     place_of = {id(node): place for place, each in enumerate(shape.walk()) for node in each.nodes}
-    for node, article, inner, outer in _in_layout(tree):
+    for node, article, block in _in_layout(tree):
         place = place_of[id(node)]
         if node.tag != TEXT:
             blocks.append(place)
             continue
-        key = place, text_hash(node.text), place_of[id(inner)], place_of.get(id(outer))
+        key = place, text_hash(node.text), place_of[id(block)]
         is_first, n_chars, n_linked, prose = texts.get(key, (place not in filled, 0, 0, 0))
         texts[key] = is_first, n_chars + len(node.text), n_linked + node.n_linked, prose + _prose(node, article)
         filled.add(place)
-    return json.dumps(shape.skeleton(), separators=(",", ":")), [key + sums for key, sums in texts.items()], blocks
-
-
-def count_labels(skeletons: Iterable[str]) -> Counter:
-    """How often each label occurs in the skeletons."""
-    return Counter(shape.label for each in skeletons for shape in _bare_shape(*json.loads(each)).walk())
+    return shape.layout(), shape.skeleton(), [key + sums for key, sums in texts.items()], blocks
 
 
-def aligned_slots(skeletons: Iterable[str], n_uses: Counter) -> Iterator[tuple[str, list[int]]]:
-    """Each of a site's skeletons with the number of the slot at each of its places.
+def block_marks(tree: Node) -> list[tuple[int, list[int]]]:
+    """For each distinct block of text, its number of three-word phrases and two marks.
 
-    `n_uses` is their `count_labels`, and is used up. A slot whose label will not come again can
-    match nothing and is forgotten, so names of single pages do not make the wrapper grow.
+    The marks combine the two least and the two greatest of the hashes of all its phrases. So a block
+    keeps one of them through a light edit nearly always, and shares none with an unrelated block.
     """
-    wrapper, numbers = _Slot(("body", "")), count(1)
-    for skeleton in skeletons:
-        shape, slot_of = _bare_shape(*json.loads(skeleton)), {}
-        _merge(wrapper, shape, slot_of, {})
-        slots = [slot_of[id(each.nodes[0])] for each in shape.walk()]
-        n_uses.subtract(slot.label for slot in slots)
-        for slot in slots:
-            slot.number = slot.number or next(numbers)
-            slot.children = [child for child in slot.children if n_uses[child.label]]
-        yield skeleton, [slot.number for slot in slots]
+    blocks = []
+    for text in dict.fromkeys(node.text for node in tree.walk() if node.text):
+        words = _UNSPACED.sub(r" \g<0> ", text).encode().split()
+        phrases = zip(words, words[1:], words[2:]) if len(words) > 2 else [words]
+        hashes = sorted(set(map(xxh3_64_intdigest, map(b" ".join, phrases))))
+        blocks.append((len(hashes), [sum(ends) % (1 << 63) for ends in (hashes[:2], hashes[-2:])]))
+    return blocks
 
 
 def main_text(tree: Node, totals: list[dict]) -> str:
     """A page's article, given the whole site's totals for the slot at each place of its skeleton."""
     slot_of = {}
-    for shape, total in zip(_folded([tree]).walk(), totals, strict=True):
-        slot = _Slot(shape.label, **total.get("sums", {}))
-        if n_pages := {constant["text"]: constant["n_holders"] for constant in total.get("constants", ())}:
-            slot.pages_by_text.update({node.text: n_pages.get(text_hash(node.text), 0) for node in shape.nodes})
-        slot_of.update(dict.fromkeys(map(id, shape.nodes), slot))
-    return _article(tree, slot_of)
-
-
-def family(title: str, tree: Node) -> int:
-    """A hash of the title and headings, which copies of an article have in common."""
-    headings = (child.text for node in tree.walk() if node.tag in HEADINGS for child in node.children)
-    return text_hash(json.dumps([title, *headings]))
-
-
-def phrases(tree: Node) -> list[list[int]]:
-    """For each block of text, the hashes of the runs of words that the page has there for the first time."""
-    blocks, seen = [], set()
-    for node in tree.walk():
-        if words := _WORD.findall(node.text):
-            starts = range(max(len(words) - _PHRASE_WORDS, 0) + 1)
-            blocks.append(list({text_hash(" ".join(words[at : at + _PHRASE_WORDS])) for at in starts} - seen))
-            seen.update(blocks[-1])
-    return blocks
-
-
-def text_hash(text: str) -> int:
-    """A hash that fits a long."""
-    return xxh3_64_intdigest(text.encode()) - (1 << 63)
+    for shape, total in zip(Shape.of(tree).walk(), totals, strict=True):
+        constants = {constant["text"]: constant["n_holders"] for constant in total.get("constants", ())}
+        slot_of.update(dict.fromkeys(map(id, shape.nodes), _Slot(**total.get("sums", {}), constants=constants)))
+    return "\n\n".join(_article_blocks(tree, _regions(tree, slot_of), slot_of))
 
 
-def _bare_shape(tag: str, name: str, children: list) -> _Shape:
-    return _Shape((tag, name), [_bare_shape(*child) for child in children], [Node(tag, name, False, [])])
-
-
-def _folded(nodes: list[Node]) -> _Shape:
-    children = [child for node in nodes for child in node.children]
-    n_unnamed = sum(child.tag in _POSITIONAL and not child.name for child in children)
-    groups = {}
-    for place, child in enumerate(children):
-        stands_alone = child.tag in _POSITIONAL and not child.name and n_unnamed <= _MAX_POSITIONAL
-        groups.setdefault(place if stands_alone else (child.tag, child.name), []).append(child)
-    return _Shape((nodes[0].tag, nodes[0].name), list(map(_folded, groups.values())), nodes)
-
-
-def _matching(slot: _Slot, shape: _Shape, chains: dict) -> int:
-    """Simple tree matching: the most nodes that can be paired while keeping order and ancestry.
-
-    Only children with equal labels can be paired, so only those cells of the table are worked
-    out. A Fenwick tree over the columns holds the best chain of the rows above.
-    """
-    columns_of, best = defaultdict(list), [_NO_PAIRS] * (len(shape.children) + 1)
-    for column, other in enumerate(shape.children):
-        columns_of[other.label].append(column)
-
-    def best_before(column: int) -> _Chain:
-        return max(best[column], best_before(column & column - 1), key=_Chain.merit) if column else _NO_PAIRS
-
-    for row, child in enumerate(slot.children):
-        for column in reversed(columns_of.get(child.label, ())):
-            before, place = best_before(column), column + 1
-            chain = _Chain(before.n_pairs + _matching(child, shape.children[column], chains), row, column, before)
-            while place < len(best):
-                best[place] = max(best[place], chain, key=_Chain.merit)
-                place += place & -place
-    chain = chains[slot, shape] = best_before(len(shape.children))
-    return chain.n_pairs + 1
-
-
-def _merge(slot: _Slot, shape: _Shape, slot_of: dict[int, _Slot], chains: dict) -> None:
-    """Assign a page's nodes to the slots that they match, and give the others new slots."""
-    slot_of.update(dict.fromkeys(map(id, shape.nodes), slot))
-    if (slot, shape) not in chains:
-        _matching(slot, shape, chains)
-    row_of, merged, next_row = dict(chains[slot, shape].pairs()), [], 0
-    for column, child in enumerate(shape.children):
-        if column in row_of:
-            merged += slot.children[next_row : row_of[column] + 1]
-            next_row = row_of[column] + 1
-        else:
-            merged.append(_Slot(child.label))
-        _merge(merged[-1], child, slot_of, chains)
-    slot.children = merged + slot.children[next_row:]
-
-
-def _is_original(tree: Node, seen: set[int]) -> bool:
-    """Whether a page adds enough to the phrases `seen` on earlier pages of its family, which it then joins."""
-    blocks = phrases(tree)
-    n_new = [len(set(block) - seen) for block in blocks]
-    seen.update(*blocks)
-    has_new_block = any(n >= LEAST_NEW_PHRASES and 2 * n > len(block) for n, block in zip(n_new, blocks))
-    return has_new_block or sum(n_new) > NEW_SHARE * sum(map(len, blocks))
-
-
-def _count_texts(tree: Node, slot_of: dict[int, _Slot]) -> None:
-    texts = {}
-    for node in tree.walk():
-        if node.tag == TEXT:
-            slot = slot_of[id(node)]
-            slot.n_chars += len(node.text)
-            slot.n_linked += node.n_linked
-            texts.setdefault(slot, set()).add(node.text)
-    for slot, distinct in texts.items():
-        slot.n_pages += 1
-        slot.pages_by_text.update(distinct)
-
-
-def _in_layout(tree: Node) -> Iterator[tuple[Node, Node | None, Node | None, Node | None]]:
-    """Each text and layout block with the nearest `article` and the two nearest layout blocks, itself included."""
-    pending = [(tree, None, None, None)]
+def _in_layout(tree: Node) -> Iterator[tuple[Node, Node | None, Node]]:
+    """Each text and layout block with the nearest `article` and the nearest layout block, itself included."""
+    pending = [(tree, None, tree)]
     while pending:
-        node, article, inner, outer = pending.pop()
+        node, article, block = pending.pop()
         if node.tag not in PROSE:
             if node.tag != TEXT:
-                article, inner, outer = node if node.tag == "article" else article, node, inner
-            yield node, article, inner, outer
-        pending += [(child, article, inner, outer) for child in reversed(node.children)]
+                article, block = node if node.tag == "article" else article, node
+            yield node, article, block
+        pending += [(child, article, block) for child in reversed(node.children)]
 
 
 def _prose(node: Node, article: Node | None) -> int:
     return max(len(node.text) - node.n_linked, 0) * (_ARTICLE_WEIGHT if article else 1)
 
 
-def _weigh_layout(tree: Node, slot_of: dict[int, _Slot]) -> None:
-    """Credit a page's prose to the slot of the layout block around it, and half as much to the next one out."""
-    for node, article, inner, outer in _in_layout(tree):
-        slot = slot_of[id(node)]
-        if node.tag == TEXT:
-            prose = _prose(node, article) * (1 if slot.is_constant(node.text, LEAST_PAGES) else VARYING_WEIGHT)
-            slot_of[id(inner)].prose += prose * INNER_WEIGHT
-            if outer:
-                slot_of[id(outer)].prose += prose
-        else:
-            slot.n_blocks += 1
-
-
-def _article(tree: Node, slot_of: dict[int, _Slot]) -> str:
-    """The text of the blocks in the page's best slot, each of which stands for the `article` around it, if any."""
-    layout = [(slot_of[id(node)], article or node) for node, article, _, _ in _in_layout(tree) if node.tag != TEXT]
-    best = max((slot for slot, _ in layout), key=lambda slot: slot.prose / slot.n_blocks)
-    regions = {id(region) for slot, region in layout if slot is best}
-    return "\n\n".join(_article_blocks(tree, regions, slot_of))
+def _regions(tree: Node, slot_of: dict[int, _Slot]) -> set[int]:
+    """The blocks in the page's best slot, or the `article`s around them, and what continues them further out."""
+    layout = [(node, article or node) for node, article, _ in _in_layout(tree) if node.tag != TEXT]
+    best = slot_of[id(max((node for node, _ in layout), key=lambda node: _weight(node, slot_of)))]
+    regions = [region for node, region in layout if slot_of[id(node)] is best]
+    node, parent_of = regions[0], {id(child): parent for parent in tree.walk() for child in parent.children}
+    while node.tag not in ("article", "main") and (parent := parent_of.get(id(node))):
+        parts = [each for each in parent.children if _continues(each, node, parent) and _has_own_prose(each, slot_of)]
+        if parts or parent.tag in ("main", "section"):
+            regions += parts + [each for each in parent.children + node.children if each.tag in PROSE]
+        node = parent
+    return set(map(id, regions))
+
+
+def _weight(block: Node, slot_of: dict[int, _Slot]) -> float:
+    """Twice the usual prose of a block's slot, and once that of each slot just inside, however often it repeats."""
+    own, inner = slot_of[id(block)], dict.fromkeys(slot_of[id(child)] for child in block.children)
+    return sum(slot.prose / slot.n_blocks for slot in (own, own, *inner) if slot.n_blocks)
+
+
+def _continues(block: Node, known: Node, parent: Node) -> bool:
+    """Whether a block is marked up as a further part of the same text as its `known` sibling."""
+    if block is known or block.tag in PROSE or not (block.children and known.children):
+        return False
+    opening = block.children[0].tag
+    is_titled_alike = opening in HEADINGS and opening == known.children[0].tag
+    return parent.tag in ("main", "section") or block.tag == known.tag and (block.tag == "section" or is_titled_alike)
+
+
+def _has_own_prose(block: Node, slot_of: dict[int, _Slot]) -> bool:
+    """Whether a block has a varying paragraph that lies in no list of records."""
+    slot = slot_of[id(block)]
+    if block.tag in PROSE - HEADINGS:
+        texts = ((slot_of[id(each)], each.text) for each in block.walk() if each.text)
+        return any(not (its.is_link_list() or its.is_constant(text, _LEAST_PAGES_IN_ARTICLE)) for its, text in texts)
+    is_record = slot.holds_records() and block.tag != "section"
+    return not is_record and any(_has_own_prose(child, slot_of) for child in block.children)
 
 
 def _article_blocks(tree: Node, regions: set[int], slot_of: dict[int, _Slot]) -> list[str]:

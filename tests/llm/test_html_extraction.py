@@ -1,8 +1,10 @@
 """Wrapper induction on made-up sites."""
 
 import html
+import json
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -11,8 +13,9 @@ from hypothesis import strategies as st
 from snapfleet.llm import queries, wrapper
 from snapfleet.llm.html_extraction import extract_main_text
 from snapfleet.llm.html_tree import parse_page
-from snapfleet.llm.wrapper import main_texts
-from tests.helpers import table_rows, tuples_of
+from snapfleet.llm.tree_matching import Shape, aligned_slots, matching, text_hash
+from tests.fleets import sha1
+from tests.helpers import formatted_plan, recorded_writes, table_rows, tuples_of
 from tests.llm.corpora import by_repr, prose, table
 
 PAGES = "page_id bigint, url string, html string"
@@ -25,6 +28,11 @@ LAYOUTS = {
         <p>Please tell your friends.</p></div><div>{noise}</div>""",
     "opaque": """<div class=a1><h1>Site</h1>{links}</div><div class=b><h1>{title}</h1><div class=c>{body}
         <div class=d>{notice}</div><ul class=e><li>{links}</ul></div>{remarks}</div>""",
+    "sections": """<div class=top>{links}</div><main><h1>{title}</h1><section id=intro>{lead}</section>
+        <section id=related-work>{rest}</section><div id=talk>{remarks}</div></main><div><p>{noise}</div>""",
+    "states": """<nav>{links}</nav><article class="post comments-open"><h2>{title}</h2>{body}
+        <div class=ad-leaderboard><p>{noise}</div><section class=comments-area><p>{noise}</section></article>""",
+    "unclosed": "<div>" * 150 + "<nav>{links}</nav><article><h1>{title}</h1>{body}<p class=comment>{noise}</article>",
     "tables": """<form><table><tr><td>{links}<td><h1>{title}</h1>{body}<td>{noise}<tr><td>{notice}</table></form>""",
 }
 
@@ -41,6 +49,8 @@ def site(layout: str, n_pages: int, seed: int = 0) -> list[tuple[str, str]]:
         parts = {
             "title": blocks[0],
             "body": "".join(f"<p>{block}</p>" for block in blocks[1:]),
+            "lead": f"<p>{blocks[1]}</p>",
+            "rest": "".join(f"<p>{block}</p>" for block in blocks[2:]),
             "links": "".join(f'<a href="/{word}">{word}</a>' for word in prose(dice, 6)),
             "banner": "<div><h2>Sale</h2></div>" * dice.randint(0, 1),
             "remarks": "".join(f"<div class=r><p>{words(25)}</p></div>" for _ in range(dice.randint(0, 3))),
@@ -50,7 +60,41 @@ def site(layout: str, n_pages: int, seed: int = 0) -> list[tuple[str, str]]:
 
 
 def extracted(*pages: str) -> list[str]:
-    return main_texts(list(map(parse_page, pages)))
+    """The articles of one site's pages, with all counting done in dictionaries."""
+    trees = list(map(parse_page, pages))
+    outlines = list(map(wrapper.outline, trees))
+    n_uses = Counter(outline[:2] for outline in outlines)
+    pivots = dict(sorted(n_uses, key=lambda each: (-n_uses[each], sha1(each[1].encode())), reverse=True))
+    slots = [aligned_slots(Shape.parse(skeleton), Shape.parse(pivots[layout])) for layout, skeleton, *_ in outlines]
+    ranks = (text_hash(json.dumps(tree, ensure_ascii=False, separators=(",", ":"))) for tree in trees)
+    distinct = [page for _, page in sorted(dict(zip(ranks, zip(trees, outlines, slots))).items())]
+
+    sums, holders, seen = defaultdict(Counter), defaultdict(Counter), set()
+    for tree, (*_, texts, blocks), slot_at in distinct:
+        for place, n_blocks in Counter(blocks).items():
+            sums[slot_at[place]].update(n_blocks=n_blocks, n_pages=1)
+        for place, text, _, is_first, n_chars, n_linked, _ in texts if is_original(tree, seen) else []:
+            sums[slot_at[place]].update(n_pages=int(is_first), n_chars=n_chars, n_linked=n_linked)
+            holders[slot_at[place]][text] += 1
+    for slot, counts in holders.items():
+        holders[slot] = {text: n for text, n in counts.items() if n >= max(2, 0.8 * sums[slot]["n_pages"])}
+    for _, (*_, texts, _), slot_at in distinct:
+        for place, text, block, *_, weight in texts:
+            weight *= 1 if text in holders[slot_at[place]] else wrapper.VARYING_WEIGHT
+            sums[slot_at[block]]["prose"] += weight
+
+    def total(slot: int) -> dict:
+        return {"sums": sums[slot], "constants": [{"text": text, "n_holders": n} for text, n in holders[slot].items()]}
+
+    return [wrapper.main_text(tree, list(map(total, slot_at))) for tree, slot_at in zip(trees, slots)]
+
+
+def is_original(tree, seen: set) -> bool:
+    blocks, new = wrapper.block_marks(tree), [0]
+    for n_phrases, marks in blocks:
+        new += [n_phrases] * seen.isdisjoint(enumerate(marks))
+        seen.update(enumerate(marks))
+    return max(new) >= 4 or sum(new) > 0.2 * sum(n_phrases for n_phrases, _ in blocks)
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -74,15 +118,11 @@ def full_table_matching(slot, shape) -> int:
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(["<div>", "<div id=a>", "<ul>", "</div>", "</ul>", "<p>", "x"]), min_size=20)))
 def test_as_many_nodes_are_paired_as_the_full_table_allows(pages):
-    def size(tree) -> int:
-        return 1 + sum(map(size, tree.children))
-
-    slot = wrapper._Slot(("body", ""))
-    for page in pages:
-        shape = wrapper._folded([parse_page("".join(page))[1]])
-        expected = size(slot) + size(shape) - full_table_matching(slot, shape)
-        wrapper._merge(slot, shape, {}, {})
-        assert size(slot) == expected
+    shapes = [Shape.of(parse_page("".join(page))) for page in pages]
+    for pivot, shape in zip(shapes, shapes[1:]):
+        slots, n_pairs = aligned_slots(shape, pivot), full_table_matching(pivot, shape)
+        assert matching(pivot, shape, {}) == n_pairs <= len({*slots} & {*aligned_slots(pivot, pivot)})
+        assert len(set(slots)) == len(list(shape.walk()))
 
 
 def test_pages_with_thousands_of_differently_named_blocks_are_aligned():
@@ -93,6 +133,45 @@ def test_pages_with_thousands_of_differently_named_blocks_are_aligned():
     assert extracted(*pages) == ["\n\n".join(own) for own in owns]
 
 
+@pytest.mark.parametrize("n_teasers", [1, 11, 12, 13, 400])
+@pytest.mark.parametrize("first_tag", ["h1", "p"])
+def test_teasers_stay_out_however_many_they_are(n_teasers, first_tag):
+    dice = random.Random(n_teasers)
+    articles = [[" ".join(prose(dice, 25)) for _ in range(3)] for _ in range(8)]
+    pages = [
+        "<div><{0}>{1}</{0}><p>{2}<p>{3}</div>".format(first_tag, *blocks)
+        + "".join(f"<div><p>{' '.join(prose(dice, 12))}</div>" for _ in range(n_teasers))
+        for blocks in articles
+    ]
+    assert extracted(*pages) == ["\n\n".join(blocks) for blocks in articles]
+
+
+@pytest.mark.parametrize(
+    "part", ["<section id={}><h2>{}</h2><div><p>{}</div></section>", "<div id={}><h2>{}</h2><p>{}</div>"]
+)
+def test_all_sections_of_an_article_stay_however_unequal(part):
+    dice, pages, articles = random.Random(7), [], []
+    for _ in range(9):
+        sizes = {"intro": 12, "method": 400, dice.choice(["results", "social-life", "share-price"]): 15}
+        parts = [(name, " ".join(prose(dice, 3)), " ".join(prose(dice, size))) for name, size in sizes.items()]
+        pages.append(f"<div class=text>{''.join(part.format(*each) for each in parts)}</div><div>{NOTICE}</div>")
+        articles.append("\n\n".join(block for _, *blocks in parts for block in blocks))
+    assert extracted(*pages) == articles
+
+
+def test_no_step_gathers_the_skeletons_of_a_host(spark):
+    dice, rows, articles = random.Random(8), [], {}
+    for n in range(2000):
+        parts = {name: " ".join(prose(dice, 20)) for name in prose(dice, 4, "ka lo mi")}
+        page = "".join(f"<section id={name}><p>{text}</section>" for name, text in parts.items())
+        rows.append((n, "https://wiki.example.org", f"<nav></nav><div>{page}</div>"))
+        articles[n] = "\n\n".join(parts.values())
+    with recorded_writes(spark) as steps:
+        assert dict(tuples_of(extract_main_text(table(spark, rows, PAGES)), "page_id", "text")) == articles
+    (aligning,) = (plan for plan in map(formatted_plan, steps) if "MapInArrow" in plan)
+    assert re.search(r"hashpartitioning\(site#\w+, shape#\w+, \d+\), REPARTITION_BY_NUM", aligning)
+
+
 def test_it_takes_other_pages_to_know_an_unmarked_notice():
     ((page, article),) = site("unnamed", 1)
     assert extracted(page) != [article]
@@ -166,7 +245,6 @@ def test_summed_counts_give_what_a_site_in_memory_gives(spark):
         frame = "".join(dice.choices(pieces, k=6))
         named = [f"<div id={name}>{name}" for name in prose(dice, 9)]
         pages = [f"<title>{n}</title>{frame}" + "".join(dice.choices(pieces + named, k=8)) for n in range(3 * host + 1)]
-        pages.sort(key=lambda page: wrapper.outline(parse_page(page)[1])[0])
         expected |= enumerate(extracted(*pages), len(rows))
         rows += [(n, f"https://{host}.example.org/", page) for n, page in enumerate(pages, len(rows))]
     assert dict(tuples_of(extract_main_text(table(spark, rows, PAGES)), "page_id", "text")) == expected
@@ -180,6 +258,7 @@ def test_copies_are_told_from_articles_by_their_whole_text(spark):
     sites = {
         "notice": [(f"<div class=a>{small_print}</div><div class=b>{text}</div>", text) for text in articles],
         "opening": [(f"<p>{opening}{text}<p>Please tell your friends.", opening + text) for text in articles],
+        "forms": [(f"<title>{form}</title><p>{small_print}<p>{form}", f"{small_print}\n\n{form}") for form in "wpa"],
         "copies": [(f"<p>{articles[0]}<p>{text}", f"{articles[0]}\n\n{text}") for text in edits],
     }
     rows, expected = [], {}
