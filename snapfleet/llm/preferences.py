@@ -5,10 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfleet.plans.joins import lookup, union
-
 SIDES = ("chosen", "rejected")
-PART_TURNS = 1024
 
 
 @dataclass(frozen=True)
@@ -44,18 +41,15 @@ class ChatTemplate:
         return F.concat(turn["text"], F.lit(self.closing))
 
 
-def format_preferences(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
-) -> DataFrame:
+def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Training examples from rows of `pair_id`, `side` (chosen or rejected), `turn`, `role` and `text`.
 
     The turns with which both sides begin alike, in role and text, are rendered once as `prompt`
     (`n_prompt_turns`). What follows is `chosen` and `rejected`, each with a `_mask` of the spans
     that carry loss. `is_trainable` says that both have such a span.
 
-    An example is one row, `part` 0. So that no conversation is too long for a task, turns numbered
-    from `part_turns` on continue in further parts, whose texts follow each other; both sides must
-    then number their common turns alike.
+    A pair is always one row with its whole prompt, however its turns are numbered, and the job is one
+    shuffle. So a pair may be as long as one Spark row can be.
 
     Turns go by number, null first, and then by role and text. Repeated rows count once. A null
     role is `unknown` and a null text is empty. Equal sides leave both completions empty, and a
@@ -66,32 +60,20 @@ def format_preferences(
         "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
     sides = (F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))).alias(side) for side in SIDES)
-    # No filter on an aggregate moves below the shuffle, so all that follows shares that one shuffle.
-    part = F.expr(f"greatest(turn, 0) DIV {part_turns:d}")
-    parts = (
-        turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES))
-        .groupBy("pair_id", part.alias("key"))
-        .agg(F.max(part).alias("part"), *sides)
-    )
+    pairs = turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES)).groupBy("pair_id").agg(*sides)
     alike = F.zip_with(*SIDES, lambda a, b: a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"]))
-    parts = parts.withColumn("n_alike", F.array_position(F.array_append(alike, False), False).cast("int") - 1)
-
-    differs = F.col("n_alike") < F.greatest(*map(F.size, SIDES))
-    forks = parts.groupBy("pair_id").agg(F.min(F.when(differs, F.col("part"))), F.max("part"))
-    forks = forks.toDF("pair_id", "fork", "last_part").where("fork < last_part")
-    n_prompt = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("n_alike"))
-    continuations = lookup(parts.where("part > 0"), forks, ["pair_id"], "left")
-    split = union(parts.where("part = 0"), continuations).select(
+    pairs = pairs.withColumn("n_prompt_turns", F.array_position(F.array_append(alike, False), False).cast("int") - 1)
+
+    n_prompt = F.col("n_prompt_turns")
+    split = pairs.select(
         "pair_id",
-        "part",
-        n_prompt.alias("n_prompt_turns"),
+        n_prompt,
         F.slice("chosen", 1, n_prompt).alias("prompt"),
         *(F.slice(side, n_prompt + 1, F.size(side)).alias(side) for side in SIDES),
     )
     examples = split.select(
         "pair_id",
-        "part",
-        "n_prompt_turns",
+        n_prompt,
         *(template.render(F.col(name)).alias(name) for name in ("prompt", *SIDES)),
         *(template.loss_spans(F.col(side)).alias(f"{side}_mask") for side in SIDES),
     )

@@ -1,8 +1,9 @@
 """The corpus operators as functions of a session and a folder of Parquet tables.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `pages` (page_id, url, html),
-`embeddings` (vec_id, embedding) and `benchmark` (item_id, text). Each query covers its whole
-table, and reports long outputs by their SHA-256 so that runs can be compared.
+`embeddings` (vec_id, embedding), `benchmark` (item_id, text) and `preferences` (pair_id, side, turn,
+role, text). Each query opens only its own tables and covers them whole, and reports long outputs
+by their SHA-256 so that runs can be compared.
 """
 
 import os
@@ -17,6 +18,7 @@ from snapfleet.llm.jaccard_join import near_duplicate_groups
 from snapfleet.llm.language_id import fit_language_model, identify_language
 from snapfleet.llm.parity_sketch import Similarity
 from snapfleet.llm.periodic_runs import find_runs, run_summary
+from snapfleet.llm.preferences import format_preferences
 from snapfleet.llm.secret_scan import SHAPES, scan_secrets
 from snapfleet.llm.simhash import SimHash, as_hex, simhash_groups
 from snapfleet.llm.spelling import group_variants, word_occurrences
@@ -108,6 +110,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return contamination_report(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def preference_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """One ChatML prompt and two masked completions for every pair of rated conversations."""
+    return format_preferences(read_table(spark, folder, "preferences"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from four fifths of them; the rest is `held_out`.
 

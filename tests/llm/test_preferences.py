@@ -3,6 +3,7 @@
 import random
 import re
 
+from snapfleet.llm import queries
 from snapfleet.llm.preferences import ChatTemplate, format_preferences
 from tests.helpers import rows_of, tuples_of
 from tests.llm.corpora import table
@@ -38,7 +39,7 @@ def test_odd_pairs_have_their_stated_results(spark):
     rows += [(6, "chosen", 0, "u", "b"), (6, "chosen", 0, "u", "a"), (6, "chosen", None, "u", "first")]
     rows += [*pair(None, [("a", "1")], [("a", "2")]), (7, None, 0, "a", "x"), (7, "other", 0, "a", "x")]
     examples = format_preferences(table(spark, rows, TURNS), SHORT)
-    assert tuples_of(examples.drop("part", "chosen_mask", "rejected_mask")) == [
+    assert tuples_of(examples.drop("chosen_mask", "rejected_mask")) == [
         (1, 2, "<u:q><a:r>", "", "", False),
         (2, 1, "<u:q>", "<a:r>", "", False),
         (3, 0, "", "", f"<a:{long}>", False),
@@ -49,24 +50,34 @@ def test_odd_pairs_have_their_stated_results(spark):
     assert tuples_of(format_preferences(table(spark, [], TURNS))) == []
 
 
-def test_the_parts_of_long_conversations_add_up_to_the_whole(spark):
+def test_random_pairs_with_any_numbering_of_their_turns(spark):
     dice, pairs = random.Random(10), []
     for _ in range(150):
         start, *ends = ([(dice.choice("ua"), dice.choice("xé")) for _ in range(dice.randint(0, 8))] for _ in "abc")
         pairs.append([start + end for end in ends])
     rows = [row for pair_id, sides in enumerate(pairs) for row in pair(pair_id, *sides)]
-    parts = rows_of(format_preferences(table(spark, rows, TURNS), SHORT, part_turns=3).orderBy("part"))
+    rows = [(pair_id, side, turn * {"chosen": 1000, "rejected": 7}[side], *rest) for pair_id, side, turn, *rest in rows]
+    examples = rows_of(format_preferences(table(spark, rows, TURNS), SHORT))
+    assert len(examples) == sum(map(any, pairs))
 
-    for pair_id, (chosen, rejected) in enumerate(pairs):
-        own = [part for part in parts if part["pair_id"] == pair_id]
+    for example in examples:
+        chosen, rejected = pairs[example["pair_id"]]
         n_alike = max(n for n in range(min(len(chosen), len(rejected)) + 1) if chosen[:n] == rejected[:n])
         expected = {"prompt": chosen[:n_alike], "chosen": chosen[n_alike:], "rejected": rejected[n_alike:]}
         for name, turns in expected.items():
-            assert "".join(part[name] for part in own) == "".join(f"<{role}:{text}>" for role, text in turns)
-            spans = [part[name][each["start"] : each["end"]] for part in own for each in part.get(f"{name}_mask", [])]
+            assert example[name] == "".join(f"<{role}:{text}>" for role, text in turns)
+            spans = [example[name][each["start"] : each["end"]] for each in example.get(f"{name}_mask", [])]
             assert spans == [f"{text}>" for role, text in turns if role == "a" and name != "prompt"]
 
 
+def test_the_query_keeps_a_long_prompt_with_its_completions(spark, tmp_path):
+    start = [("user", "?"), ("assistant", "!")] * 1500 + [("user", "?")]
+    rows = pair(1, [*start, ("assistant", "yes")], [*start, ("assistant", "no")])
+    table(spark, rows, TURNS).write.parquet(str(tmp_path / "preferences.parquet"))
+    (example,) = rows_of(queries.preference_examples(spark, str(tmp_path)))
+    assert example["is_trainable"] and example["n_prompt_turns"] == example["prompt"].count("<|im_end|>") == 3001
+
+
 def test_no_python_runs_on_the_executors(spark, capsys):
     format_preferences(table(spark, pair(1, [("a", "1")], [("a", "2")]), TURNS)).explain()
     plan = capsys.readouterr().out
