@@ -76,13 +76,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Tokens are little-endian unsigned 32-bit ids, the layout of training shards; `token_ids` makes
     a list of them. There are no special tokens, and a null text is empty. Every row comes back;
-    other columns pass through unless they are named like a new one.
+    other columns pass through unless they are named like a new one. An empty table stays empty.
     """
     return _with_codec(docs, text_or_empty(), vocabulary, _Codec.encode, "tokens binary, n_tokens bigint")
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The rows with the `decoded` bytes of their `tokens`: null for null, cut or unknown tokens."""
+    """The rows with the `decoded` bytes of their `tokens`: null for null, cut or unknown tokens.
+
+    Every row comes back with its other columns, and an empty table stays empty.
+    """
     return _with_codec(rows, F.col("tokens"), vocabulary, _Codec.decode, "decoded binary")
 
 

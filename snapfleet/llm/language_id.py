@@ -70,7 +70,8 @@ def identify_language(docs: DataFrame, model: DataFrame, max_rows: int | None =
     A null text or one without letters is `und` with score 0, as is every text if the model is
     empty. Ties go to the language that sorts first, and score a half at most, as do texts in
     which nothing is known. Every row comes back; other columns pass through unless they are
-    named like the two new ones. If `max_rows` is given, a larger model is refused.
+    named like the two new ones. An empty table stays empty. If `max_rows` is given, a larger model
+    is refused.
     """
     if max_rows is not None and model.count() > max_rows:
         raise ValueError(f"the model has more than {max_rows} rows; fit it with that bound")

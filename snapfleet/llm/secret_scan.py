@@ -93,7 +93,7 @@ def scan_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """The documents with the `secrets` in their whole `text`, by start and then in order of `KINDS`.
 
     Spans of different kinds may overlap. A null or empty text has none. Every row comes back,
-    and other columns pass through, except that one named `secrets` is replaced.
+    and other columns pass through, except that one named `secrets` is replaced. An empty table stays empty.
     """
 
     def scan(texts: pa.Array) -> list[pa.Array]:
