@@ -4,7 +4,8 @@
 
 `FOLDER` holds `documents.parquet` and `benchmark.parquet`. A stage takes all that the one before
 it kept and ignores columns beyond `COLUMNS`. Null ids, languages and sources are carried along,
-and an empty table stays empty.
+texts are taken whole however long they are, and an empty table stays empty. A text that ties
+between two languages goes in the first stage, and of repeated rows one stays in the second.
 """
 
 import argparse
