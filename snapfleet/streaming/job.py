@@ -1,51 +1,61 @@
-"""What the streaming jobs share: exactly-once commits and upserts that stay cheap."""
+"""What the streaming jobs share: a Parquet folder per batch and table, written exactly once."""
 
 import logging
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from snapfleet.plans.tasks import compute
+from snapfleet.plans.scratch import qualified, write_parquet
+from snapfleet.plans.tasks import compute, concurrently
+from snapfleet.plans.waves import Waves
 from snapfleet.sources.fleet import Fleet
-from snapfleet.sources.tables import TableSet
+from snapfleet.sources.payloads import scan
+from snapfleet.sources.storage import Storage
 
 _log = logging.getLogger(__name__)
 
-# This many parts of the same age are merged into one.
-MERGE_FACTOR = 8
-
 
 @dataclass(frozen=True)
 class Output:
     """A table that a job keeps.
 
-    Each batch adds a part instead of rewriting the table. `merge` reduces the rows of any parts
-    to one per key and is applied on reading and when parts are compacted; a log has none.
+    Each batch adds its own rows, unless it `replaces` all earlier ones. `merge` reduces the rows of
+    any batches to one per key and is applied on reading; a log has none.
     """
 
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
+    replaces: bool = False
 
 
 class StreamJob(ABC):
     """A stream that keeps its `outputs` and its checkpoint under one folder.
 
-    A batch's tables and its number are one commit, so a batch that Spark delivers again after a
-    stop is recognised and changes nothing. To restart, make the job again on the same folder.
+    An attempt at a batch writes `<table>/<batch id>-batch-<attempt>`, and then an empty file of that
+    name in `finished`. Only such folders count, so a batch's tables appear together, and one that Spark
+    delivers again after a stop changes nothing. What a batch costs does not grow with the number of
+    batches before it. To restart, make the job again on the same folder.
     """
 
     outputs: ClassVar[dict[str, Output]]
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, fleet: Fleet, folder: str) -> None:
-        self.fleet = fleet
-        schemas = {name: output.schema for name, output in self.outputs.items()}
-        self.tables = TableSet(fleet.spark, folder, schemas)
-        self._cached: list[DataFrame] = []
+        self.fleet, self.folder, self._storage = fleet, qualified(fleet.spark, folder), Storage()
+        marks = self._storage.children(f"{self.folder}/finished")
+        self._finished = sorted(name for name, _ in marks if not name.startswith("."))
+        self._attempt, self._cached = "", []
+
+    @property
+    def last_batch_id(self) -> int:
+        """The number of the last finished batch, or -1."""
+        return int(self._finished[-1].partition("-")[0]) if self._finished else -1
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, with whatever state Spark keeps for it."""
@@ -53,7 +63,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Stage the changes of one batch and `commit` them."""
+        """`save` one batch's rows for each of the `outputs`."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -64,63 +74,76 @@ class StreamJob(ABC):
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.tables.root}/checkpoint")
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._on_batch)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self, stream: DataFrame) -> DataFrame:
-        """Work off all that has arrived, `compact`, and return the `result`."""
+        """Work off all that has arrived, `save_merged`, and return the `result`."""
         self.start(stream, availableNow=True).awaitTermination()
-        self.compact()
+        self.save_merged()
         return self.result()
 
     def read(self, name: str) -> DataFrame:
         """One of the `outputs` as of the last batch."""
-        return self._merged(name, self.tables.parts(name))
-
-    def compact(self) -> None:
-        """Make each keyed table a single plain Parquet folder, while the stream is stopped."""
-        keyed = (name for name, output in self.outputs.items() if output.merge)
-        merged = {name: self.read(name) for name in keyed if len(self.tables.parts(name)) > 1}
-        parts = self.tables.stage_all(merged)
-        self.tables.commit(replace={name: [part] for name, part in parts.items()}, notes={"n_added": 0})
+        output, attempts = self.outputs[name], []
+        for attempt in self._finished:
+            if "-batch-" in attempt:
+                attempts.append(attempt)
+            elif output.merge:
+                attempts = [attempt]
+        rows = self._rows(name, attempts[-1:] if output.replaces else attempts)
+        return output.merge(rows) if output.merge and len(attempts) > 1 else rows
+
+    def save_merged(self) -> None:
+        """While the stream is stopped, save each keyed table whole, so that reading can start from there."""
+        keyed = [name for name, output in self.outputs.items() if output.merge]
+        if keyed and len(self._finished) > 1 and "-batch-" in self._finished[-1]:
+            self._begin(self.last_batch_id, "merged")
+            self.save(**{name: self.read(name) for name in keyed})
+            self.commit()
 
     def cached(self, rows: DataFrame) -> DataFrame:
         """Rows that several writes of the current batch share."""
         self._cached.append(rows.persist())
         return rows
 
-    def commit(
-        self, batch_id: int, added: dict[str, str | list[str]], replaced: dict[str, str] | None = None
-    ) -> None:
-        """Commit a batch's staged parts, `added` to their tables or in place of them.
-
-        Parts are merged the way a counter carries, so a row is rewritten only a logarithmic
-        number of times however long the stream runs.
-        """
-        n_added = self.tables.note("n_added", 0) + 1
-        parts = {name: [part] for name, part in (replaced or {}).items()}
-        for name, new in added.items():
-            parts[name], count = self.tables.parts(name) + ([new] if isinstance(new, str) else new), n_added
-            while self.outputs[name].merge and count % MERGE_FACTOR == 0:
-                newest = self._merged(name, parts[name][-MERGE_FACTOR:])
-                parts[name][-MERGE_FACTOR:] = [self.tables.stage(name, newest)]
-                count //= MERGE_FACTOR
-        self.tables.commit(replace=parts, notes={"batch_id": batch_id, "n_added": n_added})
+    def save(self, **tables: DataFrame | Waves) -> None:
+        """Write the current batch's rows of some `outputs`, all at the same time."""
+
+        def write(name: str, rows: DataFrame) -> None:
+            write_parquet(rows, f"{self.folder}/{name}/{self._attempt}/{uuid.uuid4().hex}")
+
+        writes = (partial(Waves.of(rows).run, partial(write, name)) for name, rows in tables.items())
+        concurrently(self.fleet.spark, *writes)
+
+    def saved(self, name: str) -> DataFrame:
+        """What the current batch has written of one of the `outputs`."""
+        return self._rows(name, [self._attempt])
+
+    def commit(self) -> None:
+        """Make all that has been saved for the current batch count."""
+        self._storage.retrying(partial(self._storage.write, f"{self.folder}/finished/{self._attempt}", []))
+        self._finished.append(self._attempt)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.tables.note("batch_id", -1):
-            _log.info("batch %d is already in %s", batch_id, self.tables.root)
+        if batch_id <= self.last_batch_id:
+            _log.info("batch %d is already in %s", batch_id, self.folder)
             # Spark's own state advances only if the batch is computed.
             compute(batch)
             return
+        self._begin(batch_id, "batch")
         try:
             self.write_batch(batch, batch_id)
+            self.commit()
         finally:
             while self._cached:
                 self._cached.pop().unpersist()
 
-    def _merged(self, name: str, parts: list[str]) -> DataFrame:
-        rows, merge = self.tables.read(name, parts), self.outputs[name].merge
-        return merge(rows) if merge and len(parts) > 1 else rows
+    def _begin(self, batch_id: int, kind: str) -> None:
+        self._attempt = f"{batch_id:012d}-{kind}-{uuid.uuid4().hex}"
+
+    def _rows(self, name: str, attempts: list[str]) -> DataFrame:
+        folders = [f"{self.folder}/{name}/{attempt}" for attempt in attempts]
+        return scan(self.fleet.spark, folders, self.outputs[name].schema, recursiveFileLookup="true")

@@ -43,7 +43,7 @@ class ContinuousBackup(StreamJob):
 
     Each path is `reused` if the server's chain already stores the file, `failed` if it could not
     be read, and else `stored`. An archive is named after the whole path, so equal names from two
-    disks stay apart, and is written before the row that records it. Only hashes and addresses
+    disks stay apart, and appears together with the row that records it. Only hashes and addresses
     pass through the stream's state and joins; a second scan then fetches the files to store.
     """
 
@@ -79,10 +79,9 @@ class ContinuousBackup(StreamJob):
         stored = Picked(matched.where(F.col("action") == "stored"), SCHEMAS["frozen_files"]).waves()
         object_path = F.format_string("continuous/%s.gz", "file_path").alias("object_path")
         columns = *SERVER, object_path, gzipped("payload").alias("payload"), "modified_at"
-        parts = {"archives": stored.run(lambda contents: self.tables.stage("archives", contents.select(*columns)))}
         why = F.concat("file_path", F.lit(": unreadable"))
         failures = as_failures(files.where(F.col("action") == "failed"), "backup", "file", why)
-        self.commit(batch_id, parts | self.tables.stage_all({"files": files, "failures": failures}))
+        self.save(archives=stored.map(lambda contents: contents.select(*columns)), files=files, failures=failures)
 
     def result(self) -> DataFrame:
         return self.read("files")
@@ -116,11 +115,7 @@ class ManifestIngest(StreamJob):
         accepted = checked.where(F.col("reason").isNull()).withColumns(
             {"first_snapshot": name, "last_snapshot": name, "holder_name": holder_name()}
         )
-        changes = {
-            "index": _latest_versions(accepted),
-            "quarantine": checked.dropna(subset="reason").distinct(),
-        }
-        self.commit(batch_id, self.tables.stage_all(changes))
+        self.save(index=_latest_versions(accepted), quarantine=checked.dropna(subset="reason").distinct())
 
     def result(self) -> DataFrame:
         return self.read("index")
@@ -153,11 +148,7 @@ class ArchiveScrub(StreamJob):
         matched = lookup(self._expected, TableObjects(batch).inspected(), OBJECT)
         checked = self.cached(matched.select(*ENTRY, "object_path", verdict().alias("verdict")))
         counts = (F.count_if(F.col("verdict") == each).alias(f"n_{each}") for each in _FOUND_VERDICTS)
-        changes = {
-            "health": checked.groupBy(*SNAPSHOT).agg(*counts),
-            "alerts": checked.where(F.col("verdict") != "ok"),
-        }
-        self.commit(batch_id, self.tables.stage_all(changes))
+        self.save(health=checked.groupBy(*SNAPSHOT).agg(*counts), alerts=checked.where(F.col("verdict") != "ok"))
 
     def result(self) -> DataFrame:
         expected = self._expected.select(*SNAPSHOT, F.lit(1).alias("n_expected"))

@@ -85,8 +85,7 @@ class RunProgress(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         state = first_that_applies("done", open=F.col("finished_at").isNull(), failed=F.col("n_failures") > 0)
-        changed = batch.withColumns({"state": state, "batch_id": F.lit(batch_id).cast("bigint")})
-        self.commit(batch_id, {"status": self.tables.stage("status", changed)})
+        self.save(status=batch.withColumns({"state": state, "batch_id": F.lit(batch_id).cast("bigint")}))
 
     def result(self) -> DataFrame:
         return self.read("status").drop("batch_id")
@@ -121,8 +120,7 @@ class CopyThroughput(StreamJob):
                 "n_late": is_late.cast("bigint"),
             }
         )
-        changes = {"hourly": _hourly_sums(contributions), "late_events": batch.where(is_late)}
-        self.commit(batch_id, self.tables.stage_all(changes))
+        self.save(hourly=_hourly_sums(contributions), late_events=batch.where(is_late))
 
     def result(self) -> DataFrame:
         return self.read("hourly")
@@ -148,7 +146,7 @@ class RetryBursts(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         at = F.col("logged_at")
         singles = batch.withColumns({"first_at": at, "last_at": at, "n_retries": F.lit(1)})
-        self.commit(batch_id, {"bursts": self.tables.stage("bursts", merge_bursts(singles))})
+        self.save(bursts=merge_bursts(singles))
 
     def result(self) -> DataFrame:
         return self.read("bursts")
@@ -163,9 +161,9 @@ class StalledRuns(StreamJob):
 
     output_mode = "update"
     outputs = {
-        "watched": Output(_RUN_TIMES),
-        "clock": Output("latest_at timestamp_ntz"),
-        "alerts": Output(f"{_RUN_TIMES}, alert string"),
+        "watched": Output(_RUN_TIMES, replaces=True),
+        "clock": Output("latest_at timestamp_ntz", replaces=True),
+        "alerts": Output(f"{_RUN_TIMES}, alert string", replaces=True),
     }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -181,18 +179,12 @@ class StalledRuns(StreamJob):
         is_suspect = deadline.isNotNull() & (finished_at.isNull() | (finished_at > deadline))
         suspects = changed.where(is_suspect).drop("latest_at")
         times = changed.select("latest_at").union(self.read("clock"))
-        parts = self.tables.stage_all(
-            {
-                "watched": suspects.unionByName(not_among(self.read("watched"), changed, RUN)),
-                "clock": times.agg(F.max("latest_at").alias("latest_at")),
-            }
-        )
-        watched, clock = (self.tables.read(name, [part]) for name, part in parts.items())
-        alert = first_that_applies(slow=finished_at.isNotNull(), stalled=clock.scalar() > deadline)
-        parts["alerts"] = self.tables.stage(
-            "alerts", watched.withColumn("alert", alert).dropna(subset="alert")
+        self.save(
+            watched=suspects.unionByName(not_among(self.read("watched"), changed, RUN)),
+            clock=times.agg(F.max("latest_at").alias("latest_at")),
         )
-        self.commit(batch_id, {}, replaced=parts)
+        alert = first_that_applies(slow=finished_at.isNotNull(), stalled=self.saved("clock").scalar() > deadline)
+        self.save(alerts=self.saved("watched").withColumn("alert", alert).dropna(subset="alert"))
 
     def result(self) -> DataFrame:
         return self.read("alerts")

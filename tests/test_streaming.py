@@ -6,15 +6,14 @@ from datetime import timedelta
 
 import pytest
 
-from snapfleet import Fleet
+from snapfleet import Fleet, Storage
 from snapfleet.streaming import repository_sql, run_log_sql
-from snapfleet.streaming import job as stream_job
 from snapfleet.streaming.repository import ArchiveScrub, ContinuousBackup, ManifestIngest
 from snapfleet.streaming.run_log import CopyThroughput, RetryBursts, RunProgress, StalledRuns
 from snapfleet.streaming.source import arrivals, backfill
 from tests import brute_force
 from tests.fleets import NOW, sha1, write_table
-from tests.helpers import Stopped, assert_same_rows, rows_of, sql_rows, stop_at, table_rows, tuples_of
+from tests.helpers import Stopped, assert_same_rows, files_under, rows_of, sql_rows, stop_at, table_rows, tuples_of
 
 
 def check_archives(job, folder):
@@ -67,9 +66,8 @@ def check_late_events(job, folder):
     ids=lambda value: value.__name__ if isinstance(value, type) else "",
 )
 def test_stops_before_and_after_a_commit_lose_and_double_nothing(
-    spark, hostile_folder, tmp_path, monkeypatch, job_class, table, sql, check_side_tables
+    spark, hostile_folder, tmp_path, job_class, table, sql, check_side_tables
 ):
-    monkeypatch.setattr(stream_job, "MERGE_FACTOR", 2)
     rows = (
         random.Random(5)
         .sample(table_rows(hostile_folder, table), k=len(table_rows(hostile_folder, table)))
@@ -92,7 +90,7 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(
 
     expected = sql_rows(hostile_folder, sql) if sql else brute_force.stream_archive_scrub(hostile_folder)
     assert_same_rows(rows_of(job.drain(stream)), expected)
-    assert job.tables.note("batch_id") == 3
+    assert job.last_batch_id == 3
     if check_side_tables:
         check_side_tables(job, hostile_folder)
 
@@ -129,6 +127,24 @@ def test_a_late_retry_joins_two_bursts(deliver):
     assert tuples_of(deliver(RetryBursts, (2, "retry", 60))) == [(1, NOW, NOW + timedelta(seconds=120), 3)]
 
 
+def test_a_batch_neither_lists_nor_rewrites_earlier_ones(spark, hostile_folder, tmp_path, monkeypatch):
+    rows, listed, children = table_rows(hostile_folder, "run_log"), [], Storage.children
+    monkeypatch.setattr(Storage, "children", lambda storage, uri: listed.append(uri) or children(storage, uri))
+    (tmp_path / "in").mkdir()
+    job, tables = RetryBursts(Fleet.read(spark, hostile_folder), str(tmp_path / "out")), []
+    for numbers in (range(2), range(2, 5)):
+        for number in numbers:
+            write_table(tmp_path / f"in/{number}.parquet", "run_log", rows[number::5])
+        job.drain(arrivals(spark, "run_log", str(tmp_path / "in"), 1))
+        tables.append(files_under(tmp_path / "out/bursts"))
+
+    assert len(listed) == 1 and tables[0].items() < tables[1].items()
+    folders = sorted(folder.name[11:].rpartition("-")[0] for folder in tmp_path.glob("out/bursts/*"))
+    assert folders == ["0-batch", "1-batch", "1-merged", "2-batch", "3-batch", "4-batch", "4-merged"]
+    assert all("4-merged-" in file for file in job.result().inputFiles())
+    assert_same_rows(rows_of(job.result()), sql_rows(hostile_folder, run_log_sql.RETRY_BURSTS_SQL))
+
+
 def test_the_clock_raises_alerts_and_a_late_finish_corrects_them(deliver):
     assert deliver(StalledRuns, (1, "start", 0), (2, "start", 0), (3, "copy", 1800)).isEmpty()
     assert tuples_of(deliver(StalledRuns, (3, "copy", 1801)), "run_id", "alert") == [
@@ -154,7 +170,7 @@ def test_a_table_is_streamed_in_several_batches_and_may_grow(spark, hostile_fold
         job.drain(backfill(session, "run_log", str(tmp_path), str(tmp_path / "batches")))
         return job
 
-    assert drain().tables.note("batch_id") >= 2
+    assert drain().last_batch_id >= 2
     write_table(table / "late.parquet", "run_log", rows[:50])
     assert_same_rows(rows_of(drain().result()), sql_rows(hostile_folder, run_log_sql.RUN_PROGRESS_SQL))
     assert spark.read.parquet(f"{tmp_path}/batches/pieces").count() == (len(rows) - 50 if n_files == 1 else 0)
