@@ -13,6 +13,7 @@ from snapfleet import __version__, queries
 from snapfleet.functions.status import exit_status
 from snapfleet.plans.scratch import save
 from snapfleet.session import session_builder, temporary_results
+from snapfleet.sources.folder_repository import LAYOUTS
 
 
 def main(arguments: list[str] | None = None) -> int:
@@ -41,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
         "output": {"help": "the job's folder; give the same one again to restart the job"},
         "now": {"type": datetime.fromisoformat, "help": "the time in UTC (default: now)"},
         "learn_before": {"type": date.fromisoformat, "help": "the first day to predict (default: ten days ago)"},
+        "layout": {"choices": list(LAYOUTS), "help": "how a new repository stores archives (default: packs)"},
         "dry_run": {"action": "store_true", "help": "only show what would be deleted"},
     }
     parser = argparse.ArgumentParser(prog="snapfleet")

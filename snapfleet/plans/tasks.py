@@ -25,22 +25,17 @@ _MAX_CONCURRENT_ACTIONS = 8
 
 
 def map_rows(
-    rows: DataFrame,
-    action: Callable[..., tuple],
-    inputs: list[str],
-    outputs: str,
-    threads: int = 1,
-    load: Callable[[tuple], tuple] = tuple,
+    rows: DataFrame, action: Callable[..., tuple], inputs: list[str], outputs: str, threads: int = 1
 ) -> DataFrame:
     """Call `action` with the `inputs` of each row and append its result as the `outputs` columns.
 
     A `payload` column is used up and not returned. Spark may repeat a task, so an action must be
-    safe to repeat; the caller saves the result so that later steps do not run it again. `load`
-    turns the inputs into the action's arguments, row after row, before any thread takes them.
+    safe to repeat; the caller saves the result so that later steps do not run it again. However many
+    `threads` there are, a task holds only one of Spark's Arrow batches, which are bounded by bytes.
     """
 
     def run(arguments: Iterable[tuple]) -> Iterator[tuple[int, tuple]]:
-        return enumerate(mapped(lambda each: action(*each), map(load, arguments), threads))
+        return enumerate(mapped(lambda each: action(*each), arguments, threads))
 
     return _append_results(rows, run, inputs, outputs)
 

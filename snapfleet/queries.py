@@ -5,6 +5,9 @@ in the shared checkpoint directory; a job that changes repositories works on a c
 Calling a job or stream again with the same `output` restarts it; a saved list, sample or model is
 never overwritten and needs a new one. Results that depend on the time take `now`, by default the
 present; a restart needs the `now` of the run that it continues.
+
+A backup with the `layout` "folders" writes snapshot folders that describe themselves, in place of
+packs. The repository in `output` remembers its layout for all later jobs.
 """
 
 from datetime import date, datetime, timedelta
@@ -54,7 +57,7 @@ from snapfleet.operators import (
 from snapfleet.plans.joins import lookup
 from snapfleet.plans.scratch import pin, save, scratch_folder
 from snapfleet.sources.fleet import Fleet
-from snapfleet.sources.folder_repository import FolderRepository
+from snapfleet.sources.folder_repository import FolderRepository, open_repository
 from snapfleet.sources.repository import Repository
 from snapfleet.streaming.job import StreamJob
 from snapfleet.streaming.repository import ArchiveScrub, ContinuousBackup, ManifestIngest
@@ -71,39 +74,39 @@ _ARCHIVED = ["disk_name", "raw_size", "gz_size", "sha1"]
 
 
 def backup_full(
-    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None, layout: str | None = None
 ) -> DataFrame:
     """Take a full, compressed, checksummed snapshot of every selected table on every server."""
     fleet = Fleet.read(spark, folder, now)
-    run = _back_up_all(fleet, _new_repository(spark, output), "full")
+    run = _back_up_all(fleet, _new_repository(spark, output, layout), "full")
     return run.files().select(*FILE, *_ARCHIVED, "archive_path")
 
 
 def backup_diff(
-    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None, layout: str | None = None
 ) -> DataFrame:
     """Take a differential snapshot: store only the files that the newest readable full lacks."""
     fleet = Fleet.read(spark, folder, now)
-    run = _back_up_all(fleet, _writable_copy(spark, folder, output), "diff")
+    run = _back_up_all(fleet, _writable_copy(spark, folder, output, layout), "diff")
     return run.files().select(*FILE, *_ARCHIVED, "ref_name", "archive_path")
 
 
 def backup_incr(
-    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None, layout: str | None = None
 ) -> DataFrame:
     """Take an incremental snapshot: store only the files that the whole current chain lacks."""
     fleet = Fleet.read(spark, folder, now)
-    run = _back_up_all(fleet, _writable_copy(spark, folder, output), "incr")
+    run = _back_up_all(fleet, _writable_copy(spark, folder, output, layout), "incr")
     return run.files().select(*FILE, *_ARCHIVED, "ref_name", "archive_path")
 
 
 def backup_partition(
-    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None, layout: str | None = None
 ) -> DataFrame:
     """Snapshot the matching partitions of one table, on the servers that ask for that."""
     fleet = Fleet.read(spark, folder, now)
     fleet = fleet.replace(server_configs=fleet.server_configs.where(F.col("backup_type") == "part"))
-    files = _back_up_all(fleet, _new_repository(spark, output), "part").files()
+    files = _back_up_all(fleet, _new_repository(spark, output, layout), "part").files()
     files = files.withColumn("dir_name", directory_of())
     labelled = lookup(files, backup.picked_directories(fleet), DIRECTORY)
     return labelled.select(*TABLE, "partition_label", "file_name", *_ARCHIVED, "archive_path")
@@ -196,6 +199,17 @@ def index_loss_recovery(
     return drill.recover_from_folders(rebuilt, restore.Target(f"{output}/target"))
 
 
+def pack_index_recovery(
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
+) -> DataFrame:
+    """A drill: take a full into packs, rebuild their index from their bytes, and restore by the new index."""
+    output = _output(spark, output)
+    repository = Repository(spark, f"{output}/drill")
+    _back_up_all(Fleet.read(spark, folder, now), repository, "full")
+    recovered = drill.recover_from_packs(repository, restore.Target(f"{output}/target"), now)
+    return recovered.select(*FILE, "raw_size", "sha1")
+
+
 def archive_write(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Gzip every readable frozen file, with its sizes and checksum from the same pass."""
     return archive.archive_to_table(Fleet.read(spark, folder).frozen_files, _output(spark, output))
@@ -637,12 +651,18 @@ def _output(spark: SparkSession, output: str | None) -> str:
     return output or scratch_folder(spark, "output")
 
 
-def _new_repository(spark: SparkSession, output: str | None) -> Repository:
-    return Repository(spark, f"{_output(spark, output)}/repository")
+def _new_repository(spark: SparkSession, output: str | None, layout: str | None = None) -> Repository:
+    return open_repository(spark, f"{_output(spark, output)}/repository", layout)
 
 
-def _writable_copy(spark: SparkSession, folder: str, output: str | None) -> Repository:
-    return Repository.clone(spark, folder, f"{_output(spark, output)}/repository")
+def _writable_copy(spark: SparkSession, folder: str, output: str | None, layout: str | None = None) -> Repository:
+    """Packs share the fleet's files. Folders cannot, so they begin as a mirror of its readable snapshots."""
+    repository = _new_repository(spark, output, layout)
+    if not isinstance(repository, FolderRepository):
+        return Repository.clone(spark, folder, repository.store.root)
+    if not repository.store.parts("manifest_heads"):
+        mirror.sync_mirror(Fleet.read(spark, folder), repository)
+    return repository
 
 
 def _back_up_all(fleet: Fleet, repository: Repository, backup_type: str) -> backup.BackupRun:

@@ -19,6 +19,7 @@ from snapfleet.sources.manifest_json import MAIN_FILE, PLAIN_FILE, SPARE_FILE
 from snapfleet.sources.objects import Objects, with_directory
 from snapfleet.sources.repository import Repository, as_archives
 from snapfleet.sources.storage import UNFINISHED_NAME, Storage
+from snapfleet.sources.tables import TableSet
 from snapfleet.sources.transfers import DESTINATION, EXTRACTED, WRITTEN, archive_chunks, extract_archive, write_file
 
 
@@ -196,6 +197,20 @@ class FolderRepository(Repository):
         return receipts.select(*OBJECT, "gz_size", "error")
 
 
+LAYOUTS = {"packs": Repository, "folders": FolderRepository}
+
+
+def open_repository(spark: SparkSession, root: str, layout: str | None = None) -> Repository:
+    """The repository at `root`, in the one of the `LAYOUTS` that it was first opened with; by default, packs."""
+    store = TableSet(spark, root, {})
+    known = store.note("layout", "packs") if store.version else layout or "packs"
+    if known not in LAYOUTS or layout not in (None, known):
+        raise ValueError(f"{root} cannot have the layout {layout}")
+    if not store.version and known != "packs":
+        store.commit(notes={"layout": known})
+    return LAYOUTS[known](spark, root)
+
+
 def _whole(chunks: Iterable[bytes | None]) -> tuple[bytes | None]:
     chunks = list(chunks)
     return (None if None in chunks else b"".join(chunks),)

@@ -18,7 +18,7 @@ from snapfleet.sources.payloads import Picked, addressed
 from snapfleet.sources.storage import Storage
 from snapfleet.sources.transfers import DESTINATION, EXTRACTED, extract_archive
 
-_STORED = "server_id bigint, object_path string, payload binary"
+STORED = "server_id bigint, object_path string, payload binary"
 
 
 class Objects(ABC):
@@ -71,7 +71,8 @@ class IndexedObjects(Objects):
         return sizes.select(*OBJECT, F.coalesce("known", "measured").alias("gz_size"))
 
     def inspected(self, with_text: bool = False) -> DataFrame:
-        found = self._picked(self.index.select(*OBJECT, "address")).reduced(partial(_with_facts, with_text))
+        picked = self._picked(self.index.select(*OBJECT, "address"))
+        found = picked.reduced(partial(with_archive_facts, with_text=with_text))
         is_present = F.when(~F.col("loss").eqNullSafe("missing"), True)
         return found.withColumn("is_present", is_present).drop("address", "loss")
 
@@ -92,7 +93,7 @@ class IndexedObjects(Objects):
         return written.withColumn("verdict", F.coalesce("loss", "verdict")).drop("address", "loss")
 
     def _picked(self, rows: DataFrame) -> Picked:
-        return Picked(rows, _STORED, self.packs)
+        return Picked(rows, STORED, self.packs)
 
 
 @dataclass(frozen=True)
@@ -109,7 +110,7 @@ class TableObjects(Objects):
 
     def inspected(self, with_text: bool = False) -> DataFrame:
         objects = self.table.select(*OBJECT, F.lit(True).alias("is_present"), "payload")
-        return _with_facts(with_text, objects).drop("payload")
+        return with_archive_facts(objects, with_text).drop("payload")
 
     def payloads(self) -> Waves:
         return Waves.of(self.table.select(*OBJECT, "payload"))
@@ -127,7 +128,8 @@ def with_directory(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _with_facts(with_text: bool, archives: DataFrame) -> DataFrame:
+def with_archive_facts(archives: DataFrame, with_text: bool = False) -> DataFrame:
+    """Rows with what `Objects.inspected` tells of their gzip `payload`."""
     digest = content_digest("payload")
     facts = {
         "actual_gz_size": byte_length("payload"),

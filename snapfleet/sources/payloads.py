@@ -118,6 +118,11 @@ def scan(spark: SparkSession, paths: list[str], schema: StructType | str, **opti
     return spark.read.schema(schema).options(**options).parquet(*literal)
 
 
+def scan_packs(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
+    """All rows that can still be read anywhere under the folders, each with its `address`."""
+    return scan(spark, folders, schema, recursiveFileLookup="true", **_TOLERANT).withColumn("address", own_address())
+
+
 def own_address() -> Column:
     """The address of a row that is being read from Parquet."""
     return F.struct(unescaped("_metadata.file_path"), "_metadata.row_index").cast(ADDRESS)
@@ -133,9 +138,8 @@ def with_payloads(rows: DataFrame, folders: list[str]) -> DataFrame:
 
     Unlike `Picked` this is one lazy DataFrame, at the price of an ordinary join.
     """
-    files = scan(rows.sparkSession, folders, "payload binary", recursiveFileLookup="true", **_TOLERANT)
     place = F.struct(_file_key(), "address.row").alias("place")
-    found = files.withColumn("address", own_address()).select(place, "payload")
+    found = scan_packs(rows.sparkSession, folders, "payload binary").select(place, "payload")
     return rows.select("*", place).join(never_broadcast(found), "place", "left").drop("place")
 
 

@@ -12,7 +12,7 @@ from typing import ClassVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,8 +27,8 @@ from snapfleet.plans.tasks import concurrently, local_rows
 from snapfleet.plans.waves import Waves
 from snapfleet.sources.fleet import SCHEMAS, Fleet, table_location
 from snapfleet.sources.listing import list_files
-from snapfleet.sources.objects import IndexedObjects, Objects, with_directory
-from snapfleet.sources.payloads import ADDRESS, NO_CHECKSUM_FILES, own_address, scan, with_payloads
+from snapfleet.sources.objects import STORED, IndexedObjects, Objects, with_archive_facts, with_directory
+from snapfleet.sources.payloads import ADDRESS, NO_CHECKSUM_FILES, own_address, scan, scan_packs, with_payloads
 from snapfleet.sources.storage import Storage
 from snapfleet.sources.tables import TableSet
 from snapfleet.uris import normalised
@@ -86,6 +86,7 @@ class Repository:
             server_id bigint, snapshot_name string, reason string, n_objects bigint, n_bytes bigint""",
         "purged_objects": "server_id bigint, object_path string, snapshot_name string, n_bytes bigint",
         "mirrored_objects": "server_id bigint, object_path string, sync_pass int",
+        "faulty_snapshots": "server_id bigint, snapshot_name string",
         "synthetic_files": f"{SCHEMAS['manifest_files']}, copied_from string, archive_path string",
     }
 
@@ -124,6 +125,38 @@ class Repository:
         in_full = F.when(file.startswith(f"{PACKS}/"), F.concat(root, file)).otherwise(file)
         return self._read("repo_objects").withColumn("address", F.col("address").withField("file", in_full))
 
+    def own_index(self) -> DataFrame:
+        """The `index` without the objects that a clone shares with its source."""
+        return self.index().where(F.col("address.file").startswith(f"{self._packs}/"))
+
+    def pack_files(self) -> DataFrame:
+        """The packs in the storage, whatever the index says: as in `list_files`, with `file` and their snapshot."""
+        root = local_rows(self.spark, [(self._packs,)], "folder string")
+        server, snapshot = (F.regexp_extract("relative_path", r"([^/=]*)/(?:\w+=)?([^/]*)/[^/]*\z", n) for n in (1, 2))
+        names = {
+            "server_id": server.try_cast("bigint"),
+            "snapshot_name": snapshot,
+            "file": F.concat_ws("/", "folder", "relative_path"),
+        }
+        return list_files(root, Storage(), fan_out=2).withColumns(names)
+
+    def pack_contents(self) -> DataFrame:
+        """Every object that can be read from the packs, whatever the index says, `inspected` and with its `address`."""
+        own = scan_packs(self.spark, self._own_packs(), STORED).withColumn("address", _relative(F.col("address")))
+        shared = scan_packs(self.spark, self.store.note("shared_objects", []), STORED)
+        found = with_archive_facts(union(own, shared)).drop("payload")
+        return found.withColumn("is_present", F.lit(True)).withColumnRenamed("actual_gz_size", "gz_size")
+
+    def replace_index(self, objects: DataFrame, snapshots: DataFrame, faulty: DataFrame, now: datetime) -> None:
+        """Commit `objects` and the directories of `snapshots` as all there is; the packs of `faulty` ones are kept."""
+        stamp = time_literal(now).alias("modified_at")
+        tables = {
+            "repo_objects": objects.select("*", stamp),
+            "repo_entries": _as_directories(snapshots, stamp),
+            "faulty_snapshots": faulty,
+        }
+        self.store.commit(replace={name: [part] for name, part in self.store.stage_all(tables).items()})
+
     def behind(self, fleet: Fleet) -> Fleet:
         """The fleet's servers with this repository in place of the fleet's own."""
 
@@ -228,23 +261,19 @@ class Repository:
     def _packs(self) -> str:
         return normalised(f"{self.store.root}/{PACKS}")
 
+    def _own_packs(self) -> list[str]:
+        return [self._packs] if Storage().exists(self._packs) else []
+
     def _with_payloads(self) -> DataFrame:
-        own = [self._packs] if Storage().exists(self._packs) else []
-        return with_payloads(self.index(), own + self.store.note("shared_objects", []))
+        return with_payloads(self.index(), self._own_packs() + self.store.note("shared_objects", []))
 
     def _unneeded_archives(self) -> DataFrame:
-        """The packs without an object, except those of a purged snapshot that a kept one refers to."""
-        root = local_rows(self.spark, [(self._packs,)], "folder string")
-        server, snapshot = (F.regexp_extract("relative_path", r"([^/=]*)/(?:\w+=)?([^/]*)/[^/]*\z", n) for n in (1, 2))
-        names = {
-            "server_id": server.try_cast("bigint"),
-            "snapshot_name": snapshot,
-            "file": F.concat_ws("/", "folder", "relative_path"),
-        }
-        packs = list_files(root, Storage(), fan_out=2).withColumns(names)
+        """The packs without an object, but none of a faulty snapshot or of a purged one that a kept one refers to."""
+        directories = with_directory(self.table("repo_entries"))
         holders = self.table("manifest_files").select(*SERVER, "ref_name").distinct().toDF(*SNAPSHOT)
-        missed = not_among(holders, with_directory(self.table("repo_entries")), SNAPSHOT)
-        return not_among(not_among(packs, self.index().select("address.file").distinct(), ["file"]), missed, SNAPSHOT)
+        faulty = among(self.table("faulty_snapshots"), directories, SNAPSHOT)
+        unused = not_among(self.pack_files(), self.index().select("address.file").distinct(), ["file"])
+        return not_among(unused, union(not_among(holders, directories, SNAPSHOT), faulty), SNAPSHOT)
 
     def _unused_parts(self, name: str) -> set[str]:
         folder = f"{self.store.root}/{name}"
@@ -269,8 +298,7 @@ class Repository:
             return folder
 
         packs = scan(self.spark, archives.run(write), _PACK_FACTS, recursiveFileLookup="true")
-        address = own_address().withField("file", F.substring_index(own_address()["file"], "/", -_PACK_DEPTH))
-        return packs.withColumns({"error": F.lit(None).cast("string"), "address": address})
+        return packs.withColumns({"error": F.lit(None).cast("string"), "address": _relative(own_address())})
 
     def _copy(self, moves: DataFrame) -> DataFrame:
         """Write the copies, and give the receipts of those whose original could be read."""
@@ -283,9 +311,7 @@ class Repository:
     ) -> DataFrame:
         stamp = time_literal(now).alias("modified_at")
         objects = objects.select("*", stamp)
-        directories = not_among(snapshots, with_directory(self.table("repo_entries")), SNAPSHOT).select(
-            *SERVER, F.col("snapshot_name").alias("entry_name"), F.lit(True).alias("is_dir"), stamp
-        )
+        directories = _as_directories(not_among(snapshots, with_directory(self.table("repo_entries")), SNAPSHOT), stamp)
         to_rewrite = [] if replacing is None else ["repo_objects"]
         parts, others = concurrently(
             self.spark,
@@ -347,3 +373,12 @@ def as_archives(rows: DataFrame) -> DataFrame:
     kinds = {"raw_size": "bigint", "sha1": "string"}
     lacking = {name: F.lit(None).cast(kind) for name, kind in kinds.items() if name not in rows.columns}
     return rows.withColumns(lacking).select(*OBJECT, *kinds, "payload")
+
+
+def _as_directories(snapshots: DataFrame, stamp: Column) -> DataFrame:
+    return snapshots.select(*SERVER, F.col("snapshot_name").alias("entry_name"), F.lit(True).alias("is_dir"), stamp)
+
+
+def _relative(address: Column) -> Column:
+    """The address of a row in a pack as the index has it, which stays right when the repository is moved."""
+    return address.withField("file", F.substring_index(address["file"], "/", -_PACK_DEPTH))

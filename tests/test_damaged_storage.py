@@ -7,19 +7,21 @@ from pathlib import Path
 
 import pytest
 
-from snapfleet import Fleet, FolderRepository, Repository
+from snapfleet import Fleet, FolderRepository, Repository, queries
 from snapfleet.functions.compression import gzip_bytes
 from snapfleet.jobs.backup import take_backups, uniform_requests
-from snapfleet.jobs.drill import recover_from_damage
+from snapfleet.jobs.drill import recover_from_damage, recover_from_folders
 from snapfleet.jobs.mirror import mirror_contents, sync_mirror
-from snapfleet.jobs.repair import repair_archives
-from snapfleet.jobs.restore import Target, restore
+from snapfleet.jobs.packs import pack_health, rebuild_index
+from snapfleet.jobs.repair import repair_archives, repair_from_mirror
+from snapfleet.jobs.restore import Target, plan_restore, rehearse_restore, restore
 from snapfleet.operators.verification import verify_checksums
 from snapfleet.plans.scratch import pin
 from snapfleet.plans.tasks import local_rows
 from snapfleet.sources.payloads import Picked
+from tests import brute_force
 from tests.fleets import NOW, merged, server_with, sha1, write_fleet
-from tests.helpers import files_under, tuples_of
+from tests.helpers import assert_same_rows, files_under, rows_of, tuples_of
 
 FULL, INCREMENTAL = "20250401_000000F", "20250402_000000I"
 SOUND, CUT, INVERTED, GONE, FLIPPED = SERVERS = range(5)
@@ -83,6 +85,110 @@ def test_a_damaged_pack_fails_only_its_own_tables(original, damaged, tmp_path):
     assert on_target == outcomes.keys() - EXPECTED_FAULTS.keys()
 
 
+def test_a_restore_takes_what_it_lacks_from_the_first_mirror_that_has_it(spark, original, damaged, tmp_path):
+    near = Repository(spark, str(shutil.copytree(original[1].store.root, tmp_path / "near")))
+    far = FolderRepository(spark, str(tmp_path / "far"))
+    sync_mirror(original[1].as_fleet(), far)
+    for server_id in (INVERTED, GONE):
+        pack_with(near, server_id, UNIQUE).unlink()
+    Path(f"{far.archive_root}/{GONE}/{FULL}/shop/unique/p/a.gz").write_bytes(gzip_bytes(b"intact, but other content"))
+    # This server's definitions are lost as well.
+    for pack in tmp_path.glob(f"damaged/packs/*/server={SOUND}/snapshot={INCREMENTAL}/*"):
+        pack.unlink()
+    before = files_under(damaged.store.root)
+
+    run = restore(original[0], Target(str(tmp_path / "target")), damaged, mirrors=[near, far])
+    expected = {key: int(key[0] in (INVERTED, GONE)) for key in EXPECTED_FAULTS} | {(SOUND, "new"): 0}
+    files = tuples_of(run.files, "server_id", "table_name", "mirror", "sha1")
+    assert len(files) == 14
+    for server_id, table, mirror, found in files:
+        assert (mirror, found) == (expected.get((server_id, table)), sha1(UNIQUE if table == "unique" else TWIN))
+    assert faults(run.failures, "message") == {(GONE, "unique"): "bad_files: p/a: missing"}
+    assert sorted(files_under(tmp_path / "target/servers").values()) == [UNIQUE] * 4 + [TWIN] * 10
+    assert files_under(damaged.store.root) == before
+    fleet = damaged.behind(original[0])
+    assert tuples_of(rehearse_restore(fleet, plan_restore(fleet, [near, far]))) == tuples_of(run.tables)
+
+
+def test_a_mirror_heals_what_has_no_twin_unless_it_has_rotted_too(spark, original, damaged, tmp_path):
+    mirror = Repository(spark, str(shutil.copytree(original[1].store.root, tmp_path / "mirror")))
+    pack = pack_with(mirror, CUT, UNIQUE)
+    flip(pack, pack.read_bytes().index(gzip_bytes(UNIQUE)) + 15)
+    expected = [
+        (n, f"{FULL}/shop/{table}/p/a.gz", why, 2, "no_source" if (n, table) == (CUT, "unique") else "repair")
+        for (n, table), why in EXPECTED_FAULTS.items()
+    ]
+    assert tuples_of(repair_from_mirror(damaged, mirror)) == sorted(expected, key=repr)
+    assert faults(verify_checksums(damaged.as_fleet())) == {(CUT, "unique"): "corrupt"}
+    assert (str(pack_with(damaged, INVERTED, UNIQUE)),) not in tuples_of(damaged.reclaimable(), "path")
+    assert tuples_of(pack_health(damaged).where("state <> 'sound'"), "server_id", "state") == [
+        (CUT, "unreadable"),
+        (INVERTED, "unused"),
+    ]
+
+
+def test_each_pack_is_told_sound_damaged_unreadable_or_missing(damaged, tmp_path):
+    packs = pin(pack_health(damaged))
+    columns = "server_id", "snapshot_name", "state", "n_objects", "n_damaged", "n_hurt_snapshots"
+    assert tuples_of(packs.where("state <> 'sound'"), *columns) == [
+        (CUT, FULL, "unreadable", 2, 2, 2),
+        (INVERTED, FULL, "unreadable", 2, 2, 2),
+        (GONE, FULL, "missing", 2, 2, 2),
+        (FLIPPED, FULL, "damaged", 2, 1, 2),
+    ]
+    stored = {(str(pack), pack.stat().st_size) for pack in tmp_path.glob("damaged/packs/*/*/*/*")}
+    assert set(tuples_of(packs.where("state <> 'missing'"), "file", "n_bytes")) == stored
+
+
+def test_a_lost_index_is_rebuilt_with_the_healed_copies(original, damaged, tmp_path):
+    repair_archives(original[0], damaged)
+    for part in tmp_path.glob("damaged/repo_*/*/*.parquet"):
+        part.write_bytes(b"lost")
+    hopeless = {CUT: "missing", INVERTED: "missing", GONE: "missing", FLIPPED: "corrupt"}
+    verdicts = tuples_of(rebuild_index(damaged).where("verdict <> 'ok'"))
+    assert verdicts == [(server_id, f"{FULL}/shop/unique/p/a.gz", why) for server_id, why in hopeless.items()]
+    assert faults(verify_checksums(damaged.as_fleet())) == {(each, "unique"): why for each, why in hopeless.items()}
+    assert damaged.table("repo_entries").count() == 10
+    assert damaged.reclaimable().where("path LIKE '%/packs/%'").isEmpty()
+
+
+def test_a_rebuilt_index_keeps_shared_objects_and_brings_no_purged_snapshot_back(spark, hostile_folder, tmp_path):
+    queries.backup_with_retention(spark, hostile_folder, str(tmp_path))
+    repository = Repository(spark, str(tmp_path / "repository"))
+    before = set(tuples_of(verify_checksums(repository.as_fleet()).where("verdict = 'ok'")))
+    indexed = set(tuples_of(repository.index(), "server_id", "object_path", "address.file", "address.row"))
+    rebuild_index(repository)
+    assert before and set(tuples_of(verify_checksums(repository.as_fleet()).where("verdict = 'ok'"))) == before
+    assert set(tuples_of(repository.index(), "server_id", "object_path", "address.file", "address.row")) <= indexed
+
+
+def test_backups_into_folders_restore_without_any_index(spark, tmp_path):
+    output = str(tmp_path / "out")
+    old = write_fleet(tmp_path / "old", **merged(server_with(1, OLD_TABLES)))
+    new = write_fleet(tmp_path / "new", **merged(server_with(1, OLD_TABLES | {"new": {"q/b": b"later"}})))
+    queries.backup_full(spark, old, output, layout="folders")
+    reused = queries.backup_incr(spark, new, output, NOW + timedelta(days=1))
+    assert tuples_of(reused, "table_name", "ref_name") == [("new", None), ("twin", FULL), ("unique", FULL)]
+    with pytest.raises(ValueError, match="layout"):
+        queries.backup_full(spark, old, output, layout="packs")
+
+    folders = shutil.copytree(tmp_path / "out/repository/archives", tmp_path / "folders")
+    rebuilt = FolderRepository(spark, str(tmp_path / "index"), str(folders))
+    files = recover_from_folders(rebuilt, Target(str(tmp_path / "target"))).dropna(subset="file_name")
+    expected = {"new": b"later", "twin": TWIN, "unique": UNIQUE}
+    assert tuples_of(files, "table_name", "sha1") == [(table, sha1(content)) for table, content in expected.items()]
+
+
+def test_a_differential_into_new_folders_takes_its_base_along(spark, hostile_folder, tmp_path):
+    in_folders = queries.backup_diff(spark, hostile_folder, str(tmp_path), layout="folders")
+    assert_same_rows(rows_of(in_folders), brute_force.backup_diff(hostile_folder))
+    holders = set(tuples_of(in_folders.dropna(subset="ref_name"), "server_id", "ref_name"))
+    heads = Fleet.read(spark, hostile_folder).manifest_heads
+    holders &= set(tuples_of(heads.where("format_version = 1"), "server_id", "snapshot_name"))
+    described = tmp_path.glob("repository/archives/*/*/backup.json.gz")
+    assert holders and holders <= {(int(file.parts[-3]), file.parts[-2]) for file in described}
+
+
 def test_a_recovery_heals_what_it_can_and_restores_what_is_sound(spark, damaged, tmp_path):
     target = Target(str(tmp_path / "target"))
     result = pin(recover_from_damage(damaged, target))
