@@ -1,4 +1,4 @@
-"""A KD-tree over one shard of integer vectors, searched for the highest inner products."""
+"""A KD-tree over one shard of vectors of whole numbers of any size, searched for the highest inner products."""
 
 import heapq
 from itertools import count
@@ -6,14 +6,20 @@ from typing import NamedTuple
 
 import numpy as np
 
-NO_SCORE = np.iinfo(np.int64).min + 1
+NO_SCORE = -np.inf
+
+# Doubles hold every whole number, and so every sum, well beyond this.
+_EXACT_DOUBLES = 2**52
 
 
 class _Node(NamedTuple):
-    """A tight box around some points, with two children or, in a leaf, the points' sorted rows."""
+    """A tight box around some points, with two children or, in a leaf, the points' sorted rows.
+
+    `corners` is the highest corner followed by the lowest, and `reach` their largest absolute component.
+    """
 
-    low: np.ndarray
-    high: np.ndarray
+    corners: np.ndarray
+    reach: float
     children: tuple
     rows: np.ndarray
 
@@ -35,22 +41,30 @@ class KdTree:
         The queries walk the tree together, most promising box first, and each stays out of any
         box whose best corner scores less than its k-th result so far.
         """
-        queries = queries.astype(self._exact_type(queries))
-        positive, negative = np.maximum(queries, 0), np.minimum(queries, 0)
-        scores, rows = np.full((len(queries), k), NO_SCORE), np.full((len(queries), k), -1)
-        floors, arrival = np.maximum(floors, NO_SCORE + 1), count()
-        boxes = [(0, next(arrival), self.root, np.arange(len(queries)), np.full(len(queries), np.inf))]
+        signed = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
+        lengths = np.abs(queries.astype(np.float64)).clip(max=_EXACT_DOUBLES).sum(axis=1)
+
+        def fits_doubles(visitors: np.ndarray, node: _Node) -> bool:
+            return float(lengths[visitors].max()) * node.reach < _EXACT_DOUBLES
+
+        everyone, arrival = np.arange(len(queries)), count()
+        if fits_doubles(everyone, self.root):
+            floors = np.clip(floors, -2 * _EXACT_DOUBLES, 2 * _EXACT_DOUBLES).astype(np.float64)
+        else:
+            floors = floors.astype(object)
+        scores, rows = np.full((len(queries), k), NO_SCORE, floors.dtype), np.full((len(queries), k), -1)
+        boxes = [(0, next(arrival), self.root, everyone, np.full(len(queries), np.inf))]
         while boxes:
             _, _, node, visitors, bounds = heapq.heappop(boxes)
             visitors = visitors[bounds >= floors[visitors]]
             if not len(visitors):
                 continue
             for child in node.children:
-                bounds = positive[visitors] @ child.high + negative[visitors] @ child.low
-                heapq.heappush(boxes, (-bounds.max(), next(arrival), child, visitors, bounds))
+                bounds = _products(signed[visitors], child.corners, fits_doubles(visitors, child))
+                heapq.heappush(boxes, (-int(bounds.max()), next(arrival), child, visitors, bounds))
             if node.children:
                 continue
-            found = (queries[visitors] @ self.points[node.rows].astype(queries.dtype).T).astype(np.int64)
+            found = _products(queries[visitors], self.points[node.rows].T, fits_doubles(visitors, node))
             self.n_scored += found.size
             is_hit = (found >= floors[visitors, None]) & (node.rows != own_rows[visitors, None])
             has_hit = is_hit.any(axis=1)
@@ -65,14 +79,19 @@ class KdTree:
 
     def _node(self, rows: np.ndarray) -> _Node:
         points = self.points[rows]
-        low, high = points.min(axis=0), points.max(axis=0)
+        corners = np.concatenate([points.max(axis=0), points.min(axis=0)])
+        high, low = np.split(corners.astype(np.float64), 2)
+        reach = float(max(high.max(), -low.min()))
         if len(rows) <= self.leaf_rows:
-            return _Node(low, high, (), np.sort(rows))
+            return _Node(corners, reach, (), np.sort(rows))
         middle = len(rows) // 2
-        rows = rows[np.argpartition(points[:, (high - low).argmax()], middle)]
-        return _Node(low, high, (self._node(rows[:middle]), self._node(rows[middle:])), rows[:0])
+        rows = rows[np.argpartition(points[:, (high / 2 - low / 2).argmax()], middle)]
+        return _Node(corners, reach, (self._node(rows[:middle]), self._node(rows[middle:])), rows[:0])
+
 
-    def _exact_type(self, queries: np.ndarray) -> type:
-        """Doubles where they hold every sum exactly, since they multiply fastest; else Python's integers."""
-        reach = np.maximum(-self.root.low, self.root.high).astype(np.float64)
-        return np.float64 if (np.abs(queries) @ reach).max() < 2.0**52 else object
+def _products(left: np.ndarray, right: np.ndarray, in_doubles: bool) -> np.ndarray:
+    """An exact matrix product. Doubles multiply fastest, so Python's integers serve only the boxes that need them."""
+    if in_doubles:
+        return left.astype(np.float64, copy=False) @ right.astype(np.float64, copy=False)
+    as_integers = np.frompyfunc(int, 1, 1)
+    return as_integers(left) @ as_integers(right)

@@ -5,18 +5,16 @@ earlier waves along, so a shard can skip boxes from the start and returns only w
 rows are dealt to shards by hash, a wave adds about `k * (WAVE_GROWTH - 1)` hits per query,
 however many shards it has.
 
-Pairs with a *huge* vector, whose scores may exceed a long, are scored with Python's integers.
+Scores may exceed a long, so they are ranked and passed on as bytes that sort like them.
 """
 
-import heapq
 import math
 from collections.abc import Iterator
-from operator import mul
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfleet.llm.kd_tree import NO_SCORE, KdTree
@@ -33,10 +31,8 @@ WAVE_GROWTH = 8
 # What a row takes beside its vector, counted in components.
 _ROW_OVERHEAD = 8
 _QUERIES_PER_WALK = 2048
-_HIT = ["query_row", "query_id", "vec_id", "score"]
-_HIT_SCHEMA = ", ".join(f"{name} bigint" for name in _HIT)
-# A score beyond a long is ordered by its number of bytes, negated if it is negative, and then by those bytes.
-_HUGE_HIT = pa.schema({**dict.fromkeys([*_HIT, "n_bytes"], pa.int64()), "digits": pa.binary()})
+_HIT = ["query_row", "query_id", "vec_id", "score", "exact"]
+_HIT_SCHEMA = "query_row bigint, query_id bigint, vec_id bigint, score bigint, exact binary"
 
 
 def quantized(vector: Column, scale: int) -> Column:
@@ -80,45 +76,25 @@ def top_k(
         (F.lit(True) if is_candidate is None else is_candidate).alias("is_candidate"),
     )
     # Filtering after the numbering keeps Spark from working out a computed vector twice.
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     is_finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf)
-    rows = pin(rows.where(F.col("vec_id").isNotNull() & is_finite).withColumn("is_huge", squared_length >= 2.0**62))
-    counts = map(F.count_if, ("is_query", "is_candidate", "is_huge"))
-    n_queries, n_candidates, n_huge, width = rows.agg(*counts, F.zeroifnull(F.max(F.size("vector")))).first()
+    rows = pin(rows.where(F.col("vec_id").isNotNull() & is_finite))
+    counts = map(F.count_if, ("is_query", "is_candidate"))
+    n_queries, n_candidates, width = rows.agg(*counts, F.zeroifnull(F.max(F.size("vector")))).first()
     n_cores, most_rows = parallelism(rows.sparkSession), math.ceil(MAX_COMPONENTS / (width + _ROW_OVERHEAD))
     n_shards = math.ceil(n_candidates / (shard_rows or min(most_rows, n_candidates // n_cores + 1)))
     shard = F.pmod(F.xxhash64("row_id"), F.lit(n_shards))
-    ordinary = rows.where("NOT is_huge").withColumn("vector", F.col("vector").cast("array<bigint>"))
-    queries, candidates = ordinary.where("is_query"), ordinary.where("is_candidate").withColumn("shard", shard)
+    queries, candidates = rows.where("is_query"), rows.where("is_candidate").withColumn("shard", shard)
 
     best = local_rows(rows.sparkSession, [], f"{_HIT_SCHEMA}, rank int")
-    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("exact"), "vec_id"))
     for wave in _waves(n_shards):
-        kth = best.where(F.col("rank") == k).selectExpr("query_row AS row_id", "score AS floor", "vec_id AS floor_id")
+        kth = best.where(F.col("rank") == k).selectExpr("query_row AS row_id", "exact AS floor", "vec_id AS floor_id")
         n_blocks = math.ceil(max(n_queries / (block_queries or most_rows), n_cores // len(wave), 1))
         hits = _search(lookup(queries, kth, ["row_id"], "left"), candidates, k, wave, n_blocks)
         best = pin_large(hits.union(best.select(_HIT)).withColumn("rank", rank).where(F.col("rank") <= k))
-    if n_huge and n_shards:
-        n_blocks = math.ceil(max(n_queries / (block_queries or most_rows), 1))
-        best = _with_huge_pairs(best, rows.withColumn("shard", shard), k, range(n_shards), n_blocks)
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def _with_huge_pairs(best: DataFrame, rows: DataFrame, k: int, shards: range, n_blocks: int) -> DataFrame:
-    """The `best` hits among ordinary vectors, ranked anew with the pairs that have a huge one."""
-
-    def search(cell: pa.Table) -> pa.Table:
-        return pa.table(pa.array(list(_exact_hits(k, *_sides(cell))), pa.struct(_HUGE_HIT)).flatten(), _HUGE_HIT.names)
-
-    queries, candidates = rows.where("is_query"), rows.where("is_candidate")
-    pairs = (queries.where("is_huge"), candidates), (queries.where("NOT is_huge"), candidates.where("is_huge"))
-    schema = f"{_HIT_SCHEMA}, n_bytes bigint, digits binary"
-    hits = union(best.select(_HIT), *(_cells(*each, shards, n_blocks).applyInArrow(search, schema) for each in pairs))
-    order = F.zeroifnull("n_bytes").desc(), F.desc("digits"), F.desc("score"), "vec_id"
-    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(*order))
-    return hits.withColumn("rank", rank).where(F.col("rank") <= k)
-
-
 def _waves(n_shards: int) -> Iterator[range]:
     """The shards of each wave, beginning with a single one."""
     first = 0
@@ -133,45 +109,26 @@ def _each_of(numbers: range) -> Column:
 
 
 def _search(queries: DataFrame, candidates: DataFrame, k: int, wave: range, n_blocks: int) -> DataFrame:
-    """The hits of each query in each shard of a wave that rank before its `floor` and `floor_id`."""
+    """The hits of each query in each shard of a wave that rank before its `floor` and `floor_id`.
 
-    def search(cell: pa.Table) -> pa.Table:
-        return pa.table(list(np.hstack([np.empty((4, 0), np.int64), *_search_shard(k, *_sides(cell))])), _HIT)
-
-    return _cells(queries, candidates, wave, n_blocks, "floor", "floor_id").applyInArrow(search, _HIT_SCHEMA)
+    A task takes one *cell*: a shard with a block of queries.
+    """
 
+    def search(cell: pa.Table) -> pa.Table:
+        block, shard = cell.filter(cell["is_query"]), cell.filter(pc.invert(cell["is_query"])).sort_by("vec_id")
+        *ids, scores = np.hstack([np.empty((4, 0), object), *_search_shard(k, block, shard)]).tolist()
+        scores = list(map(int, scores))
+        longs = (*ids, [score if -(2**63) <= score < 2**63 else None for score in scores])
+        exact = pa.array(map(_sortable, scores), pa.binary())
+        return pa.table([*(pa.array(values, pa.int64()) for values in longs), exact], _HIT)
 
-def _cells(queries: DataFrame, candidates: DataFrame, wave: range, n_blocks: int, *carried: str) -> GroupedData:
-    """A group for each shard of a wave with each block of queries, which take the `carried` columns along."""
     columns, own_block = ["row_id", "vec_id", "vector"], F.pmod(F.hash("row_id"), F.lit(n_blocks))
-    asking = queries.select(*columns, _each_of(wave).alias("shard"), own_block.alias("block"), *carried)
+    asking = queries.select(*columns, _each_of(wave).alias("shard"), own_block.alias("block"), "floor", "floor_id")
     searched = candidates.where(F.col("shard").between(wave[0], wave[-1]))
     searched = searched.select(*columns, "shard", _each_of(range(n_blocks)).alias("block"))
     cells = union(asking.withColumn("is_query", F.lit(True)), searched.withColumn("is_query", F.lit(False)))
     cells = cells.withColumn("cell", ((F.col("shard") - wave[0]) * n_blocks + F.col("block")).cast("int"))
-    return cells.repartitionById(len(wave) * n_blocks, "cell").groupBy("cell")
-
-
-def _sides(cell: pa.Table) -> tuple[pa.Table, pa.Table]:
-    return cell.filter(cell["is_query"]), cell.filter(pc.invert(cell["is_query"])).sort_by("vec_id")
-
-
-def _exact_hits(k: int, block: pa.Table, shard: pa.Table) -> Iterator[tuple]:
-    def integer_rows(side: pa.Table) -> Iterator[tuple]:
-        for row_id, vec_id, vector in zip(side["row_id"], side["vec_id"], side["vector"]):
-            yield row_id.as_py(), vec_id.as_py(), list(map(int, vector.as_py()))
-
-    if not len(block) or not len(shard):
-        return
-    candidates = list(integer_rows(shard))
-    for query_row, query_id, query in integer_rows(block):
-        scored = ((sum(map(mul, query, vector)), vec_id) for row, vec_id, vector in candidates if row != query_row)
-        for score, vec_id in heapq.nlargest(k, scored, key=lambda hit: hit[0]):
-            if -(2**63) <= score < 2**63:
-                yield query_row, query_id, vec_id, score, 0, None
-            else:
-                digits = score.to_bytes(score.bit_length() // 8 + 1, signed=True)
-                yield query_row, query_id, vec_id, None, len(digits) if score > 0 else -len(digits), digits
+    return cells.repartitionById(len(wave) * n_blocks, "cell").groupBy("cell").applyInArrow(search, _HIT_SCHEMA)
 
 
 def _search_shard(k: int, block: pa.Table, shard: pa.Table) -> Iterator[np.ndarray]:
@@ -181,17 +138,28 @@ def _search_shard(k: int, block: pa.Table, shard: pa.Table) -> Iterator[np.ndarr
     tree, ids = KdTree(_matrix(shard["vector"], width)), shard["vec_id"].to_numpy()
     for first in range(0, len(block), _QUERIES_PER_WALK):
         walk = block.slice(first, _QUERIES_PER_WALK)
-        floors, floor_ids = (walk[name].fill_null(NO_SCORE).to_numpy() for name in ("floor", "floor_id"))
+        floors = np.array([_score_of(floor) for floor in walk["floor"].to_pylist()], object)
         own_rows = pc.index_in(walk["row_id"], shard["row_id"]).fill_null(-1).to_numpy()
         scores, rows = tree.search(_matrix(walk["vector"], width), k, floors, own_rows)
         # Without the ids, copies of a common vector would tie with the floor in every shard.
-        ranks_before = (scores > floors[:, None]) | (ids[rows] < floor_ids[:, None])
+        ranks_before = (scores > floors[:, None]) | (ids[rows] < walk["floor_id"].fill_null(0).to_numpy()[:, None])
         hit = np.nonzero((scores > NO_SCORE) & ranks_before)
         asking = (walk[name].to_numpy()[hit[0]] for name in ("row_id", "vec_id"))
-        yield np.array([*asking, ids[rows[hit]], scores[hit]])
+        yield np.array([*asking, ids[rows[hit]], scores[hit]], object)
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors)
+    components = pc.list_flatten(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), width), components.dtype)
+    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = components
     return matrix
+
+
+def _sortable(score: int) -> bytes:
+    """A score's bytes, after two with their number, which counts downwards for negative scores."""
+    n_bytes = score.bit_length() // 8 + 1
+    return (0x8000 + (-n_bytes if score < 0 else n_bytes)).to_bytes(2) + score.to_bytes(n_bytes, signed=True)
+
+
+def _score_of(sortable: bytes | None) -> int | float:
+    return NO_SCORE if sortable is None else int.from_bytes(sortable[2:], signed=True)

@@ -84,6 +84,17 @@ def test_boxes_are_skipped_and_a_known_floor_skips_more():
     assert warm.n_scored < cold.n_scored < 0.1 * len(asked) * len(points)
 
 
+@pytest.mark.parametrize("unit", [2.0**15, 2.0**21, 2.0**22, 2.0**900])
+def test_the_tree_skips_the_same_boxes_however_large_the_vectors_are(unit):
+    points = np.random.default_rng(8).integers(-1000, 1000, (5000, 3))
+    small, large = KdTree(points, 32), KdTree(points * unit, 32)
+    rest = 5, np.full(20, NO_SCORE), np.arange(20)
+    scores, rows = small.search(points[:20], *rest)
+    large_scores, large_rows = large.search(points[:20] * unit, *rest)
+    assert large_scores.tolist() == [[int(score) * int(unit) ** 2 for score in each] for each in scores]
+    assert (large_rows == rows).all() and large.n_scored == small.n_scored < 0.2 * 20 * len(points)
+
+
 def test_components_are_floored_and_must_be_finite(spark):
     values = table(spark, [([0.5, -0.001, 0.999, math.nan, -math.inf, None],)], "embedding array<float>")
     assert values.select(quantized(F.col("embedding"), 256)).first()[0] == [128, -1, 255, None, None, None]
