@@ -94,10 +94,10 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Archive the pages under `output`, storing equal payloads once, and index what reads back."""
+    """Archive the pages under `output`, storing equal payloads once, and index what reads back or its `error`."""
     archives = write_warc(read_table(spark, folder, "pages"), output or scratch_folder(spark, "warc"))
     index = index_pages(read_warc(archives))
-    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

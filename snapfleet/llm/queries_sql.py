@@ -23,6 +23,7 @@ WITH payloads AS (
     FROM payloads
 )
 SELECT page_id, payload_bytes, payload_digest,
-       CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+       CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to,
+       NULL::VARCHAR AS error
 FROM originals
 """

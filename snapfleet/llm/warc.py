@@ -31,6 +31,7 @@ from snapfleet.sources.storage import Storage
 
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _FRAMES_PER_WRITE = 32
+_ARCHIVE = "path string, n_bytes bigint, longest bigint"
 _RECORD = "offset bigint, n_bytes bigint, headers map<string, string>, payload binary, error string"
 
 
@@ -41,7 +42,7 @@ def write_warc(
     date: datetime | None = None,
     storage: Storage = Storage(),
 ) -> DataFrame:
-    """Write a record per row of `page_id`, `url` and `html`; return the archives' `path` and `n_bytes`.
+    """Write a record per row of `page_id`, `url` and `html`; return each archive's `path`, `n_bytes` and `longest`.
 
     Of pages with one payload of `min_revisit_bytes` or more, that with the largest id is a
     response and the others revisit it. A null id is the smallest, and rows that tie for the
@@ -49,7 +50,7 @@ def write_warc(
     columns are ignored, and an empty table writes nothing.
 
     Each task writes one archive, which appears whole and which a repeated task replaces. So
-    `folder` must hold nothing yet.
+    `folder` must hold nothing yet. `longest` is the size of the archive's largest record.
     """
     folder = qualified(pages.sparkSession, folder)
     if storage.children(folder):
@@ -66,7 +67,7 @@ def write_warc(
     rows = lookup(rows, pin(originals), ["content"], "left")
     rows = rows.select("page_id", "url", "payload", "content", "original_id")
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    return pin(rows.mapInArrow(partial(_write_archive, storage, folder, stamp), "path string, n_bytes bigint"))
+    return pin(rows.mapInArrow(partial(_write_archive, storage, folder, stamp), _ARCHIVE))
 
 
 def list_warc(spark: SparkSession, folder: str, storage: Storage = Storage()) -> DataFrame:
@@ -85,14 +86,19 @@ def read_warc(
     `payload` without its HTTP header and chunking. A frame that is damaged, is too large, or holds
     anything but one record with valid fields, length and digests has an `error` instead, and the
     records after it are still read. An empty archive and a null path have no rows.
+
+    `max_record_bytes` guards against frames from elsewhere that would unpack beyond a task's memory.
+    An archive with a `longest` record, as `write_warc` gives it, is read whole however large that is.
     """
 
-    def records(path: str) -> Iterator[tuple]:
-        return map(tuple, read_records(storage.chunks(path), max_record_bytes))
+    def records(path: str, limit: int) -> Iterator[tuple]:
+        return map(tuple, read_records(storage.chunks(path), limit))
 
     archives = archives.where(F.col("path").isNotNull())
-    paths = archives.select("path").repartitionByRange(transfer_tasks(archives, "n_bytes"), "path")
-    return expand_rows(paths, records, ["path"], _RECORD)
+    longest = F.col("longest").try_cast("bigint") if "longest" in archives.columns else F.lit(0)
+    paths = archives.select("path", F.greatest(longest, F.lit(max_record_bytes)).alias("limit"))
+    paths = paths.repartitionByRange(transfer_tasks(archives, "n_bytes"), "path")
+    return expand_rows(paths, records, ["path", "limit"], _RECORD).drop("limit")
 
 
 def read_warc_at(
@@ -161,12 +167,20 @@ def _chunks_at(file: pa.NativeFile, offset: int, n_bytes: int) -> Iterator[bytes
 def _write_archive(
     storage: Storage, folder: str, stamp: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    records = (_page_record(stamp, *page) for page in row_tuples(sliced_batches(batches, "payload")))
+    longest = 0
+
+    def measured(page: tuple) -> bytes:
+        nonlocal longest
+        record = _page_record(stamp, *page)
+        longest = max(longest, len(record))
+        return record
+
+    records = map(measured, row_tuples(sliced_batches(batches, "payload")))
     if first := next(records, None):
         path = f"{folder}/pages-{TaskContext.get().partitionId():06d}.warc.zst"
         frames = archive_chunks(chain([first], records))
         n_bytes = storage.write(path, map(b"".join, batched(frames, _FRAMES_PER_WRITE)))
-        yield pa.record_batch({"path": [path], "n_bytes": [n_bytes]})
+        yield pa.record_batch({"path": [path], "n_bytes": [n_bytes], "longest": [longest]})
 
 
 def _page_record(

@@ -122,7 +122,7 @@ def test_pages_come_back_through_lost_tasks_with_large_copies_as_revisits(spark,
     pages, folder = table(spark, rows, PAGES), str(tmp_path / "crawl 100%")
     written = write_warc(pages, folder, storage=FatalStorage())
 
-    assert tuples_of(list_warc(spark, folder)) == tuples_of(written)
+    assert tuples_of(list_warc(spark, folder)) == tuples_of(written, "path", "n_bytes")
     assert len(list(Path(folder).iterdir())) == written.count()
     expected = []
     for page_id, _, html in rows:
@@ -138,6 +138,14 @@ def test_pages_come_back_through_lost_tasks_with_large_copies_as_revisits(spark,
         write_warc(pages, folder)
 
 
+def test_a_page_comes_back_on_either_side_of_the_limit_for_foreign_archives(spark, tmp_path):
+    sizes = [(1, 40_000, None), (2, 60_000, None)]
+    written = write_warc(table(spark, [(n, "u", "x" * size) for n, size, _ in sizes], PAGES), str(tmp_path))
+    own, foreign = (index_pages(read_warc(each, 50_000)) for each in (written, list_warc(spark, str(tmp_path))))
+    assert tuples_of(own, "page_id", "payload_bytes", "error") == sizes
+    assert tuples_of(foreign, "page_id", "error") == [(1, None), (None, "the frame holds more than 50000 bytes")]
+
+
 def test_an_empty_table_writes_nothing(spark, tmp_path):
     assert tuples_of(index_pages(read_warc(write_warc(table(spark, [], PAGES), str(tmp_path))))) == []
     assert not list(tmp_path.iterdir())
