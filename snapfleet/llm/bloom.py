@@ -4,10 +4,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most keys for which `split_by_keys` broadcasts a filter, which then has two million words.
-MAX_KEYS = 16_000_000
-
-_KEYS_PER_WORD = 8
 # Each of these 6-bit fields of a hash picks one bit.
 _BIT_FIELDS = (40, 46, 52, 58)
 
@@ -26,19 +22,6 @@ def passing(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return positions
 
 
-def split_by_keys(rows: DataFrame, side: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows whose keys may occur in a saved `side`, and those whose keys surely do not.
-
-    Only the first need go through a join's shuffle. With more than `MAX_KEYS`, that is all rows.
-    """
-    if (n_keys := side.count()) > MAX_KEYS:
-        return rows, rows.limit(0)
-    hashed, n_words = F.xxhash64(*keys), n_keys // _KEYS_PER_WORD + 1
-    words = F.broadcast(filter_words(side, hashed, n_words).toDF("place", "bits"))
-    passes = (F.pmod(hashed, F.lit(n_words)) == words.place) & (words.bits.bitwiseOR(_bits(hashed)) == words.bits)
-    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
-
-
 def _bits(hashed: Column) -> Column:
     one = F.lit(1).cast("bigint")
     places = (F.shiftright(hashed, field).bitwiseAND(63).cast("int") for field in _BIT_FIELDS)

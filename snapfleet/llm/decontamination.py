@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapfleet.llm.bloom import filter_words, passing, split_by_keys
+from snapfleet.llm.bloom import filter_words, passing
 from snapfleet.llm.frames import (
     DOCUMENT_KEY,
     DOCUMENT_KEY_SCHEMA,
@@ -30,6 +30,7 @@ from snapfleet.llm.frames import (
     with_computed,
     with_document_key,
 )
+from snapfleet.llm.row_filter import PLACE, rows_at, with_places
 from snapfleet.llm.tiling import greedy_tiles
 from snapfleet.llm.words import split_folded, window_hashes
 from snapfleet.plans.joins import lookup, not_among
@@ -89,10 +90,10 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, overlap: Overlap
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The documents, with all their columns, in which `find_leaks` finds nothing."""
-    keyed = with_document_key(docs)
-    leaking = pin(_leaks(keyed, benchmark, overlap).select(*DOCUMENT_KEY).distinct())
-    suspects, others = split_by_keys(keyed, leaking, DOCUMENT_KEY)
-    return others.drop(*DOCUMENT_KEY).union(not_among(suspects, leaking, DOCUMENT_KEY).drop(*DOCUMENT_KEY))
+    placed = with_places(docs)
+    keyed = with_document_key(placed.select(*PLACE, "doc_id", "text"))
+    leaking = _leaks(keyed, benchmark, overlap).select(*DOCUMENT_KEY).distinct()
+    return rows_at(placed, not_among(keyed.drop("text"), leaking, DOCUMENT_KEY).select(PLACE))
 
 
 def _leaks(keyed: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:

@@ -20,7 +20,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfleet.llm.bloom import split_by_keys
 from snapfleet.llm.components import component_roots
 from snapfleet.llm.frames import (
     DOCUMENT_KEY,
@@ -31,9 +30,9 @@ from snapfleet.llm.frames import (
     text_or_empty,
     with_computed,
     with_document_key,
-    working_name,
 )
 from snapfleet.llm.parity_sketch import Similarity, bit_sketches, symmetric_difference
+from snapfleet.llm.row_filter import PLACE, rows_at, with_places
 from snapfleet.plans.joins import among, lookup
 from snapfleet.plans.scratch import pin, pin_large
 
@@ -71,15 +70,12 @@ def drop_near_duplicates(
 
     One of repeated rows stays. Null and blank texts belong to no group and all stay.
     """
-    rows = _Join.of(docs, similarity, slice_shingles).grouped_rows().where("n_shingles > 0")
-    name = working_name("leads")
-    leads, is_leader = F.col(name), F.expr(" AND ".join(f"{key} = leader.{key}" for key in DOCUMENT_KEY))
-    counts = rows.groupBy(*DOCUMENT_KEY, is_leader.alias(name)).count()
-    exceptions = pin(counts.where(~leads | (F.col("count") > 1)).drop("count"))
-    suspects, others = split_by_keys(with_document_key(docs), exceptions, DOCUMENT_KEY)
-    marked = lookup(suspects, exceptions, DOCUMENT_KEY, "left")
-    kept = marked.where(leads.isNull()).union(marked.where(leads).dropDuplicates(DOCUMENT_KEY))
-    return others.drop(*DOCUMENT_KEY).union(kept.drop(*DOCUMENT_KEY, name))
+    placed = with_places(docs)
+    rows = _Join.of(placed, similarity, slice_shingles, PLACE).grouped_rows()
+    is_leader = F.expr(" AND ".join(f"{key} = leader.{key}" for key in DOCUMENT_KEY))
+    is_blank, place = F.col("n_shingles") == 0, F.struct(*PLACE)
+    kept = rows.where(is_blank | is_leader).groupBy(*DOCUMENT_KEY, F.when(is_blank, place))
+    return rows_at(placed, kept.agg(F.min(place).alias("place")).select("place.*"))
 
 
 def similar_pairs(
@@ -122,8 +118,8 @@ class _Join:
     texts: DataFrame
 
     @classmethod
-    def of(cls, docs: DataFrame, similarity: Similarity, slice_shingles: int) -> "_Join":
-        docs = with_document_key(docs.select("doc_id", "text")).withColumn("text", text_or_empty())
+    def of(cls, docs: DataFrame, similarity: Similarity, slice_shingles: int, carried: Iterable[str] = ()) -> "_Join":
+        docs = with_document_key(docs.select("doc_id", "text", *carried)).withColumn("text", text_or_empty())
         rows = with_computed(docs, F.col("text"), lambda: partial(_sketch, similarity), _SKETCHES)
         rows = pin(rows.drop("text").withColumn("row_id", F.monotonically_increasing_id()))
 
