@@ -4,11 +4,11 @@ A word is a lower-cased run of letters and marks. One that any language knows is
 log frequency in each. Any other is scored by the mean over its longest known n-grams.
 
 The weights of the commonest words are broadcast. All other words and their n-grams meet the model
-in joins, so it may have any size.
+in joins, so it may have any size. Weights travel as maps from a language's number, without the
+languages that lack the feature.
 """
 
 import math
-import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfleet.functions.batches import python_values
-from snapfleet.llm.frames import list_array, sliced_batches, text_or_empty, with_computed
+from snapfleet.llm.frames import list_array, sliced_batches, text_or_empty, with_computed, working_name
+from snapfleet.llm.row_filter import PLACE, rows_at, with_places
 from snapfleet.llm.words import hash_strings, mixed, split_folded, window_hashes
 from snapfleet.plans.joins import lookup, union
 from snapfleet.plans.scratch import pin, pin_large
@@ -30,8 +31,8 @@ SHARED_WEIGHTS = 800_000
 
 # However little text was counted, an unseen feature is taken to be as rare as in a model of so many rows.
 _NOMINAL_ROWS = 20_000_000
-# Working columns, under names that no input will have.
-_TEXT_KEY, _VERDICT = (f"_{purpose}_{uuid.uuid4().hex[:8]}" for purpose in ("text_key", "verdict"))
+_VERDICT = working_name("verdict")
+_FACTS = "has_letter boolean, n_words bigint, common array<bigint>, rare array<struct<word: string, count: bigint>>"
 _SEPARATOR = r"[^\p{L}\p{M}]+"
 _WORD = 0
 # Weights are whole thousandths of a decimal logarithm, so that sums do not depend on their order.
@@ -75,69 +76,82 @@ def identify_language(docs: DataFrame, model: DataFrame, max_rows: int | None =
     """
     if max_rows is not None and model.count() > max_rows:
         raise ValueError(f"the model has more than {max_rows} rows; fit it with that bound")
-    languages, longest_gram = model.agg(F.sort_array(F.collect_set("lang")), F.max("n")).first()
-    if not languages:
+    if model.isEmpty():
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    weights = F.array(*(F.sum(F.when(F.col("lang") == each, F.col("weight")).otherwise(0)) for each in languages))
-    features = pin_large(model.groupBy("n", "feature").agg(weights.alias("weights")))
-    shared = docs.sparkSession.sparkContext.broadcast(_common_words(features, len(languages)))
-
-    docs = docs.withColumn(_TEXT_KEY, F.unhex(F.sha2(text_or_empty(), 256)))
-    outputs = "has_letter boolean, n_words bigint, weights array<bigint>, rare array<string>"
-    texts = docs.select(_TEXT_KEY, "text")
-    texts = with_computed(texts, text_or_empty(), lambda: partial(_sum_common, *shared.value), outputs)
-    texts = pin_large(texts.drop("text").dropDuplicates([_TEXT_KEY]))
-    rare = texts.select(_TEXT_KEY, F.explode("rare").alias("word"))
-    known = _weigh_words(rare.select("word").distinct(), features, longest_gram, len(languages))
-    parts = union(texts.drop("rare"), lookup(rare, known, ["word"]).drop("word"))
-    facts = (F.max(name).alias(name) for name in ("has_letter", "n_words"))
-    totals = parts.groupBy(_TEXT_KEY).agg(*facts, _summed_weights(len(languages)))
-    verdicts = pin_large(totals.select(_TEXT_KEY, _verdict(languages).alias(_VERDICT)))
-    judged = lookup(docs, verdicts, [_TEXT_KEY], "left")
-    judged = judged.withColumns({name: F.col(_VERDICT)[name] for name in ("lang_pred", "score")})
-    return judged.drop(_TEXT_KEY, _VERDICT)
+    placed = with_places(docs)
+    judged = lookup(placed, _verdicts(placed, model), PLACE, "left")
+    return judged.withColumns({name: F.col(_VERDICT)[name] for name in ("lang_pred", "score")}).drop(*PLACE, _VERDICT)
 
 
 def keep_identified(docs: DataFrame, model: DataFrame, min_score: float = 0.5) -> DataFrame:
     """The documents whose language scores above `min_score`, with a null `lang` filled in.
 
-    With an empty model nothing can be judged, so only the texts without letters go.
+    No text is shuffled. With an empty model nothing can be judged, so only the texts without letters go.
     """
     if model.isEmpty():
         return docs.where(text_or_empty().rlike(r"\p{L}"))
-    judged = identify_language(docs.select(F.struct("*").alias("row"), "text"), model)
-    filled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
-    return judged.where(F.col("score") > min_score).select(filled.alias("row")).select("row.*")
+    placed, verdict = with_places(docs), F.col(_VERDICT)
+    identified = _verdicts(placed, model, F.col("lang").isNull().alias("is_unlabelled"))
+    label = F.when(F.col("is_unlabelled"), verdict["lang_pred"]).alias(_VERDICT)
+    kept = rows_at(placed, identified.where(verdict["score"] > min_score).select(*PLACE, label))
+    return kept.withColumn("lang", F.coalesce("lang", verdict)).drop(_VERDICT)
 
 
-def _common_words(features: DataFrame, n_languages: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the commonest words, and a row of their weights per language that ends with a zero."""
-    words = features.where(F.col("n") == _WORD).withColumn("top", F.array_max("weights"))
-    room, least = SHARED_WEIGHTS // n_languages, math.inf
-    for top, n_words in sorted(words.groupBy("top").count().collect(), reverse=True):
-        if (room := room - n_words) >= 0:
+def _verdicts(placed: DataFrame, model: DataFrame, *carried: Column) -> DataFrame:
+    """The saved verdict on the text at each place, with the `carried` values of its row."""
+    languages, longest_gram = model.agg(F.sort_array(F.collect_set("lang")), F.max("n")).first()
+    number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
+    weights = F.map_from_entries(F.collect_list(F.struct(number, "weight"))).alias("weights")
+    features = pin_large(model.repartition("feature").groupBy("n", "feature").agg(weights))
+    shared = placed.sparkSession.sparkContext.broadcast(_common_words(features))
+
+    texts, n_languages = placed.select(*PLACE, "text", *carried), len(languages)
+    texts = with_computed(texts, text_or_empty(), lambda: partial(_sum_common, n_languages, *shared.value), _FACTS)
+    texts = pin(texts.drop("text"))
+    rare = texts.select(*PLACE, F.inline("rare"))
+    known = _weigh_words(rare.select("word").distinct(), features, longest_gram)
+    totals = texts.drop("rare").join(_summed(lookup(rare, known, ["word"]), PLACE), PLACE, "left")
+    weights = F.transform("common", lambda weight, number: weight + F.zeroifnull(F.try_element_at("weights", number)))
+    verdicts = totals.withColumn("weights", weights).withColumn(_VERDICT, _verdict(languages))
+    return pin_large(verdicts.drop("has_letter", "n_words", "common", "weights", "n_known"))
+
+
+def _common_words(features: DataFrame) -> list[np.ndarray]:
+    """The hash, language and value of each weight of the commonest words, in order of hash."""
+    words = features.where(F.col("n") == _WORD).withColumn("top", F.array_max(F.map_values("weights")))
+    room, least = SHARED_WEIGHTS, math.inf
+    for top, n_weights in sorted(words.groupBy("top").agg(F.sum(F.size("weights"))).collect(), reverse=True):
+        if (room := room - n_weights) >= 0:
             least = top
-    table = words.where(F.col("top") >= least).select("feature", "weights").toArrow().sort_by("feature")
-    weights = np.append(pc.list_flatten(table["weights"]).to_numpy(), [0] * n_languages).astype(np.int16)
-    return table["feature"].to_numpy(), weights.reshape(-1, n_languages).T
+    table = words.where(F.col("top") >= least).select("feature", F.explode("weights")).toArrow()
+    return [column.to_numpy() for column in table.sort_by("feature").columns]
 
 
-def _weigh_words(words: DataFrame, features: DataFrame, longest_gram: int, n_languages: int) -> DataFrame:
+def _weigh_words(words: DataFrame, features: DataFrame, longest_gram: int) -> DataFrame:
     """The `weights` of each `word`, from the first kind of feature known for it, if any is."""
-    found = []
+    found, mean = [], "if(n_known > 0, transform_values(weights, (language, total) -> int(total DIV n_known)), NULL)"
     for n in (_WORD, *range(longest_gram, 0, -1)):
         own = words.mapInArrow(partial(_list_features, n), "word string, feature bigint")
         own = lookup(own, features.where(F.col("n") == n), ["feature"], "left")
-        sums = pin_large(own.groupBy("word").agg(F.count("weights").alias("n_known"), _summed_weights(n_languages)))
-        found.append(sums.where("n_known > 0").selectExpr("word", "transform(weights, w -> w DIV n_known) AS weights"))
-        words = sums.where("n_known = 0").select("word")
+        if n != _WORD:
+            own = _summed(own.withColumn("count", F.lit(1)), ["word"]).withColumn("weights", F.expr(mean))
+        weighed = pin_large(own.select("word", "weights"))
+        found.append(weighed.dropna(subset="weights"))
+        words = weighed.where("weights IS NULL").select("word")
         if words.isEmpty():
             break
     return union(*found)
 
 
-def _summed_weights(n_languages: int) -> Column:
-    return F.array(*(F.sum(F.col("weights")[column]) for column in range(n_languages))).alias("weights")
+def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, which has no more rows than one text has letters: `n_known` with `weights`, and their sum by `count`."""
+    # The maps are unfolded only after the shuffle, in which they take far less room than their entries.
+    entries = rows.select(*keys, "count", "weights").repartition(*keys)
+    entries = entries.select(*keys, "count", F.posexplode_outer("weights").alias("nth", "language", "weight"))
+    total = F.sum(F.col("count") * F.col("weight")).alias("total")
+    sums = entries.groupBy(*keys, "language").agg(total, F.count_if(F.col("nth") == 0).alias("n_known"))
+    weights = F.map_from_entries(F.collect_list(F.when(F.col("language").isNotNull(), F.struct("language", "total"))))
+    return sums.groupBy(*keys).agg(F.sum("n_known").alias("n_known"), weights.alias("weights"))
 
 
 def _verdict(languages: list[str]) -> Column:
@@ -191,21 +205,28 @@ def _list_features(n: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.record_batch([batch["word"].take(owners), features], ["word", "feature"])
 
 
-def _sum_common(features: np.ndarray, weights: np.ndarray, texts: pa.Array) -> list[pa.Array]:
+def _sum_common(
+    n_languages: int, features: np.ndarray, languages: np.ndarray, weights: np.ndarray, texts: pa.Array
+) -> list[pa.Array]:
     """Whether each text has a letter, its number of words, the weights of its common words, and its other words."""
     words = split_folded(texts, _SEPARATOR)
     _, hashes = _features(python_values(words.vocabulary), _WORD)
     first, end = (np.searchsorted(features, hashes, side) for side in ("left", "right"))
-
-    def before_each_text(values: np.ndarray) -> np.ndarray:
-        return np.append(0, np.cumsum(values, dtype=np.int64))[words.offsets]
-
-    totals = [np.diff(before_each_text(row[words.codes])) for row in weights[:, np.where(first < end, first, -1)]]
-    is_rare = (first == end)[words.codes]
-    rare = words.vocabulary.take(words.codes[is_rare])
+    n_words = np.diff(words.offsets).astype(np.int64)
+    pairs, counts = np.unique(np.repeat(np.arange(len(texts)), n_words) << 32 | words.codes, return_counts=True)
+    owners, codes = np.divmod(pairs, 1 << 32)
+
+    n_weights = (end - first)[codes]
+    pair = np.repeat(np.arange(len(pairs)), n_weights)
+    entry = np.arange(len(pair)) + (end[codes] - np.cumsum(n_weights))[pair]
+    totals = np.zeros(len(texts) * n_languages, np.int64)
+    np.add.at(totals, owners[pair] * n_languages + languages[entry], counts[pair] * weights[entry])
+
+    is_rare = n_weights == 0
+    rare = pa.StructArray.from_arrays([words.vocabulary.take(codes[is_rare]), counts[is_rare]], ["word", "count"])
     return [
         pc.match_substring_regex(texts, r"\p{L}"),
-        pa.array(np.diff(words.offsets), pa.int64()),
-        list_array(list(np.transpose(totals)), np.int64),
-        pa.ListArray.from_arrays(before_each_text(is_rare).astype(np.int32), rare),
+        pa.array(n_words),
+        list_array(list(totals.reshape(len(texts), n_languages)), np.int64),
+        pa.ListArray.from_arrays(np.searchsorted(owners[is_rare], np.arange(len(texts) + 1)), rare),
     ]
