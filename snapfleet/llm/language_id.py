@@ -86,20 +86,26 @@ def identify_language(docs: DataFrame, model: DataFrame, max_rows: int | None =
 def keep_identified(docs: DataFrame, model: DataFrame, min_score: float = 0.5) -> DataFrame:
     """The documents whose language scores above `min_score`, with a null `lang` filled in.
 
-    No text is shuffled. With an empty model nothing can be judged, so only the texts without letters go.
+    The decisions are exactly those of `identify_language`. No text is shuffled, and a text's rare words
+    are looked up only if they could change its fate. With an empty model nothing can be judged, so only
+    the texts without letters go.
     """
     if model.isEmpty():
         return docs.where(text_or_empty().rlike(r"\p{L}"))
     placed, verdict = with_places(docs), F.col(_VERDICT)
-    identified = _verdicts(placed, model, F.col("lang").isNull().alias("is_unlabelled"))
+    identified = _verdicts(placed, model, F.col("lang").isNull().alias("is_unlabelled"), min_score=min_score)
     label = F.when(F.col("is_unlabelled"), verdict["lang_pred"]).alias(_VERDICT)
     kept = rows_at(placed, identified.where(verdict["score"] > min_score).select(*PLACE, label))
     return kept.withColumn("lang", F.coalesce("lang", verdict)).drop(_VERDICT)
 
 
-def _verdicts(placed: DataFrame, model: DataFrame, *carried: Column) -> DataFrame:
-    """The saved verdict on the text at each place, with the `carried` values of its row."""
-    languages, longest_gram = model.agg(F.sort_array(F.collect_set("lang")), F.max("n")).first()
+def _verdicts(placed: DataFrame, model: DataFrame, *carried: Column, min_score: float | None = None) -> DataFrame:
+    """The saved verdict on the text at each place, with the `carried` values of its row.
+
+    With `min_score`, a score above that tells no more than that the true one is above it too.
+    """
+    facts = F.sort_array(F.collect_set("lang")), F.max("n"), F.max("weight")
+    languages, longest_gram, heaviest = model.agg(*facts).first()
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     weights = F.map_from_entries(F.collect_list(F.struct(number, "weight"))).alias("weights")
     features = pin_large(model.repartition("feature").groupBy("n", "feature").agg(weights))
@@ -107,6 +113,8 @@ def _verdicts(placed: DataFrame, model: DataFrame, *carried: Column) -> DataFram
 
     texts, n_languages = placed.select(*PLACE, "text", *carried), len(languages)
     texts = with_computed(texts, text_or_empty(), lambda: partial(_sum_common, n_languages, *shared.value), _FACTS)
+    if min_score is not None:
+        texts = _without_idle_words(texts, languages, heaviest, min_score)
     texts = pin(texts.drop("text"))
     rare = texts.select(*PLACE, F.inline("rare"))
     known = _weigh_words(rare.select("word").distinct(), features, longest_gram)
@@ -116,6 +124,21 @@ def _verdicts(placed: DataFrame, model: DataFrame, *carried: Column) -> DataFram
     return pin_large(verdicts.drop("has_letter", "n_words", "common", "weights", "n_known"))
 
 
+def _without_idle_words(texts: DataFrame, languages: list[str], heaviest: int, min_score: float) -> DataFrame:
+    """The texts, with null for the `rare` words of those that the common ones have settled.
+
+    At worst, every rare word gives nothing to the leading language and the `heaviest` weight to each
+    of the others. If it still leads then, with more than `min_score`, it does whatever they really weigh.
+    """
+    leader = F.array_position("common", F.array_max("common")) - 1
+    most = F.aggregate("rare", F.lit(0).cast("bigint"), lambda total, each: total + each["count"]) * heaviest
+    worst = F.expr("transform(common, (weight, number) -> weight + if(number = leader, 0, most))")
+    bounded = texts.withColumns({"leader": leader, "most": most}).withColumn("weights", worst)
+    still_leads = F.array_position("weights", F.array_max("weights")) - 1 == F.col("leader")
+    is_settled = still_leads & (_verdict(languages)["score"] > min_score)
+    return bounded.withColumn("rare", F.when(~is_settled, F.col("rare"))).select(texts.columns)
+
+
 def _common_words(features: DataFrame) -> list[np.ndarray]:
     """The hash, language and value of each weight of the commonest words, in order of hash."""
     words = features.where(F.col("n") == _WORD).withColumn("top", F.array_max(F.map_values("weights")))
