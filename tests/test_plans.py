@@ -217,4 +217,6 @@ def test_no_step_of_a_job_moves_file_contents(spark, hostile_folder, tmp_path, m
         result = getattr(queries, name)(session, hostile_folder, str(tmp_path))
     result.explain("formatted")
     moved = exchanged_columns(capsys.readouterr().out)
-    assert rows_of(result) and "address" in moved and "payload" not in moved
+    # This one job has no join on addresses, and moves them only as an aggregate and as masks.
+    addresses = "bits" if name == "archive_write" else "address"
+    assert rows_of(result) and addresses in moved and "payload" not in moved
