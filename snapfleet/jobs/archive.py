@@ -31,7 +31,7 @@ def archive_to_table(frozen_files: DataFrame, folder: str) -> DataFrame:
 
     def stage(files: DataFrame) -> str:
         object_path = F.concat("file_path", F.lit(".gz")).alias("object_path")
-        archives = files.select(*_PATH, object_path, "modified_at", *archived_payload())
+        archives = files.dropna(subset="payload").select(*_PATH, object_path, "modified_at", *archived_payload())
         return area.stage("archives", archives.withColumn("gz_size", byte_length("payload")))
 
     area.commit(append={"archives": new.waves().run(stage)})
