@@ -222,15 +222,17 @@ def _plan_files(fleet: Fleet, snapshots: DataFrame, tables: DataFrame, overview:
     files = files.withColumn("object_path", archive_path()).drop("db_dir", "table_dir")
     if "P" in overview.letters:
         files = in_picked_partitions(fleet, files)
-    deltas = {"D", "I"}.intersection(overview.letters)
-    if deltas or overview.resumes:
+
+    def hashed() -> DataFrame:
         to_hash = F.when(has_letter("DI") | F.lit(overview.resumes), F.col("address"))
         picked = Picked(files.withColumns({"own": F.col("address"), "address": to_hash}), fleet.frozen_files.schema)
-        hashed = picked.reduced(lambda contents: contents.select("*", *payload_facts()))
-        files = hashed.withColumn("address", F.col("own")).drop("own", "loss")
-    if deltas:
-        return match_unchanged(files, stored_versions(fleet, reusable_snapshots(fleet, snapshots, deltas)))
-    return files
+        read = picked.reduced(lambda contents: contents.select("*", *payload_facts()))
+        return read.withColumn("address", F.col("own")).drop("own", "loss")
+
+    if not (deltas := {"D", "I"}.intersection(overview.letters)):
+        return hashed() if overview.resumes else files
+    current, reusable = concurrently(fleet.spark, hashed, lambda: pin(reusable_snapshots(fleet, snapshots, deltas)))
+    return match_unchanged(current, stored_versions(fleet, reusable))
 
 
 def _needed_archives(tables: DataFrame, files: DataFrame) -> DataFrame:
