@@ -30,6 +30,7 @@ from snapfleet.jobs import (
     repair,
     report,
     restore,
+    salvage,
     synthetic,
 )
 from snapfleet.jobs.manifest_export import export_manifests
@@ -154,6 +155,11 @@ def restore_tables(spark: SparkSession, folder: str, output: str | None = None)
     return restore.restore(Fleet.read(spark, folder), restore.Target(_output(spark, output))).tables
 
 
+def restore_salvage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Restore each server's selected tables, taking one that fails from its newest older copy that is sound."""
+    return salvage.restore_or_salvage(Fleet.read(spark, folder), restore.Target(_output(spark, output)))
+
+
 def restore_rehearsal(spark: SparkSession, folder: str) -> DataFrame:
     """How each server's pending restore would end, by checking its archives and writing nothing."""
     return restore.rehearse_restore(Fleet.read(spark, folder))
@@ -210,6 +216,13 @@ def pack_index_recovery(
     return recovered.select(*FILE, "raw_size", "sha1")
 
 
+def source_repair(
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
+) -> DataFrame:
+    """Heal damaged archives and definitions from the files that their servers still have."""
+    return repair.repair_from_servers(Fleet.read(spark, folder, now), _writable_copy(spark, folder, output))
+
+
 def archive_write(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Gzip every readable frozen file, with its sizes and checksum from the same pass."""
     return archive.archive_to_table(Fleet.read(spark, folder).frozen_files, _output(spark, output))

@@ -368,6 +368,76 @@ def restore_tables(folder: str) -> list[dict]:
 restore_rehearsal = restore_tables
 
 
+def _fits_target(folder: str, server_id: int, files: list[dict]) -> bool:
+    (config,) = (row for row in table_rows(folder, "server_configs") if row["server_id"] == server_id)
+    disks = grouped(table_rows(folder, "server_disks"), ("server_id", "origin"))
+    names = {disk["disk_name"] for disk in disks[server_id, "config"] or disks[server_id, "target"]}
+    needed = {file["disk_name"] or "default" for file in files}
+    return needed <= names or bool(config["disk_fallback"] and "default" in names)
+
+
+def restore_salvage(folder: str) -> list[dict]:
+    files, damaged = grouped(checked_files(folder).values(), COPY), damaged_copies(folder)
+    copies, rows = copies_by_table(folder), []
+    for asked in restore_tables(folder):
+        name = asked["snapshot_name"]
+        restored_name = name if asked["outcome"] == "restored" else None
+        rows.append(only(asked, (*COPY, "outcome")) | {"restored_name": restored_name} | asked)
+        if asked["outcome"] in ("restored", "aborted") or name.endswith("P"):
+            continue
+        for copy in copies.get(key(asked, TABLE), []):
+            own = files[key(copy, COPY)]
+            is_sound = copy["format_version"] == 1 and key(copy, COPY) not in damaged
+            if copy["snapshot_name"] <= name and is_sound and _fits_target(folder, copy["server_id"], own):
+                table = checked_definitions(folder)[key(copy, COPY)]
+                labels = table["dir_names" if table["partition_labels"] == ["tuple()"] else "partition_labels"]
+                rows[-1] |= {
+                    "restored_name": copy["snapshot_name"],
+                    "n_files": len(own),
+                    "n_bytes": sum(len(file["content"]) for file in own),
+                    "n_attached": len(set(labels or []) - {None}),
+                }
+    return rows
+
+
+def source_repair(folder: str) -> list[dict]:
+    def is_named_well(name: str) -> bool:
+        return bool(re.fullmatch(r"[0-9]{8}_[0-9]{6}[FDIP]", name))
+
+    heads = [row for row in table_rows(folder, "manifest_heads") if is_named_well(row["snapshot_name"])]
+    readable = {(row["server_id"], row["snapshot_name"]) for row in heads if row["read_error"] is None}
+    holders = {(row["server_id"], row["snapshot_name"]) for row in heads} | {
+        (row["server_id"], row["entry_name"])
+        for row in table_rows(folder, "repo_entries")
+        if row["is_dir"] and is_named_well(row["entry_name"])
+    }
+    live = {
+        (row["server_id"], sha1(content.encode() if isinstance(content, str) else content))
+        for table, column in [("frozen_files", "payload"), ("live_tables", "ddl")]
+        for row in table_rows(folder, table)
+        if (content := row[column]) is not None
+    }
+    needs = [row | {"object_path": row["archive_path"]} for row in checked_files(folder).values()]
+    needs += [row | {"sha1": row["ddl_sha1"]} for row in checked_definitions(folder).values()]
+    needs = [row for row in needs if (row["server_id"], row["snapshot_name"]) in readable]
+
+    rows = []
+    for (server_id, path), claims in grouped(needs, ("server_id", "object_path")).items():
+        hashes = {claim["sha1"] for claim in claims} - {None}
+        recorded = max(hashes, default=None)
+        if (verdict := check(folder, server_id, path, recorded)["verdict"]) == "ok":
+            continue
+        if len(hashes) > 1:
+            action = "disputed"
+        elif (server_id, path.partition("/")[0]) not in holders:
+            action = "no_holder"
+        else:
+            action = "repair" if (server_id, recorded) in live else "no_source"
+        facts = {"verdict": verdict, "n_snapshots": len({claim["snapshot_name"] for claim in claims}), "action": action}
+        rows.append({"server_id": server_id, "object_path": path} | facts)
+    return rows
+
+
 def job_dispatch(folder: str) -> list[dict]:
     points = {row["server_id"]: row["outcome"] for row in sql_rows(folder, RESTORE_POINT_SQL)}
     restores = grouped(restore_tables(folder), ("server_id",))

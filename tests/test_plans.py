@@ -202,7 +202,8 @@ def test_file_contents_stay_out_of_shuffles_and_broadcasts(spark, hostile_folder
 @pytest.mark.parametrize(
     "name",
     ["backup_full", "backup_resume", "backup_with_retention", "restore_tables", "synthetic_full", "archive_repair",
-     "archive_write", "archive_extract", "sampled_scrub", "repository_mirror", "stream_continuous_backup"],
+     "archive_write", "archive_extract", "sampled_scrub", "repository_mirror", "stream_continuous_backup",
+     "restore_salvage", "source_repair"],
 )
 def test_no_step_of_a_job_moves_file_contents(spark, hostile_folder, tmp_path, monkeypatch, capsys, name):
     session, frame_type = spark.newSession(), type(spark.range(0))
