@@ -17,7 +17,6 @@ from snapfleet.operators.snapshots import FORMAT_VERSION, is_backed_up
 from snapfleet.plans.joins import lookup, not_among, union
 from snapfleet.plans.scratch import pin
 from snapfleet.plans.tasks import compute
-from snapfleet.sources.folder_repository import FolderRepository
 from snapfleet.sources.repository import Manifests, Repository
 
 
@@ -74,11 +73,11 @@ def publish_snapshots(
 def commit_manifests(repository: Repository, manifests: Manifests, failures: DataFrame) -> None:
     """Commit the manifests of snapshots whose archives are stored; tables have a `ddl_gz_size` too.
 
-    In a repository of folders, each snapshot first gets its JSON manifests, so that it can be
+    Where snapshots describe themselves, each first gets its JSON manifests, so that it can be
     restored without the index.
     """
-    if isinstance(repository, FolderRepository):
-        compute(write_json_manifests(manifests, repository.archive_root, repository.storage))
+    if repository.manifest_root:
+        compute(write_json_manifests(manifests, repository.manifest_root, repository.storage))
     repository.add_manifests(manifests, failures)
 
 

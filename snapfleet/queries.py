@@ -7,7 +7,8 @@ never overwritten and needs a new one. Results that depend on the time take `now
 present; a restart needs the `now` of the run that it continues.
 
 A backup with the `layout` "folders" writes snapshot folders that describe themselves, in place of
-packs. The repository in `output` remembers its layout for all later jobs.
+packs, and one with "described" writes such manifests beside its packs. The repository in `output`
+remembers its layout for all later jobs.
 """
 
 from datetime import date, datetime, timedelta
@@ -59,7 +60,7 @@ from snapfleet.plans.joins import lookup
 from snapfleet.plans.scratch import pin, save, scratch_folder
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.folder_repository import FolderRepository, open_repository
-from snapfleet.sources.repository import Repository
+from snapfleet.sources.repository import DESCRIBED, Repository
 from snapfleet.streaming.job import StreamJob
 from snapfleet.streaming.repository import ArchiveScrub, ContinuousBackup, ManifestIngest
 from snapfleet.streaming.run_log import CopyThroughput, RetryBursts, RunProgress, StalledRuns
@@ -216,6 +217,17 @@ def pack_index_recovery(
     return recovered.select(*FILE, "raw_size", "sha1")
 
 
+def pack_adoption(
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
+) -> DataFrame:
+    """A drill: take a full into packs that describe themselves, and restore without any table or commit of theirs."""
+    output = _output(spark, output)
+    lost, heir = open_repository(spark, f"{output}/described", DESCRIBED), Repository(spark, f"{output}/heir")
+    _back_up_all(Fleet.read(spark, folder, now), lost, "full")
+    recovered = drill.recover_by_adoption(heir, lost.store.root, restore.Target(f"{output}/target"), now)
+    return recovered.select(*FILE, "raw_size", "sha1")
+
+
 def source_repair(
     spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
 ) -> DataFrame:
@@ -669,9 +681,9 @@ def _new_repository(spark: SparkSession, output: str | None, layout: str | None
 
 
 def _writable_copy(spark: SparkSession, folder: str, output: str | None, layout: str | None = None) -> Repository:
-    """Packs share the fleet's files. Folders cannot, so they begin as a mirror of its readable snapshots."""
+    """Plain packs share the fleet's files. The other layouts stand alone, so they begin as a mirror of it."""
     repository = _new_repository(spark, output, layout)
-    if not isinstance(repository, FolderRepository):
+    if not repository.manifest_root:
         return Repository.clone(spark, folder, repository.store.root)
     if not repository.store.parts("manifest_heads"):
         mirror.sync_mirror(Fleet.read(spark, folder), repository)

@@ -17,7 +17,7 @@ from snapfleet.plans.waves import Waves
 from snapfleet.sources.listing import list_files
 from snapfleet.sources.manifest_json import MAIN_FILE, PLAIN_FILE, SPARE_FILE
 from snapfleet.sources.objects import Objects, with_directory
-from snapfleet.sources.repository import Repository, as_archives
+from snapfleet.sources.repository import DESCRIBED, Repository, as_archives
 from snapfleet.sources.storage import UNFINISHED_NAME, Storage
 from snapfleet.sources.tables import TableSet
 from snapfleet.sources.transfers import DESTINATION, EXTRACTED, WRITTEN, archive_chunks, extract_archive, write_file
@@ -116,6 +116,11 @@ class FolderRepository(Repository):
         self.storage = storage or Storage()
         self.archive_root = qualified(spark, archive_root or f"{self.store.root}/archives", self.storage.filesystem)
 
+    @property
+    def manifest_root(self) -> str:
+        """The manifests lie among the archives."""
+        return self.archive_root
+
     def objects(self) -> FileObjects:
         """As in `Fleet`."""
         return FileObjects(self.index(), self.archive_root, self.storage)
@@ -197,7 +202,7 @@ class FolderRepository(Repository):
         return receipts.select(*OBJECT, "gz_size", "error")
 
 
-LAYOUTS = {"packs": Repository, "folders": FolderRepository}
+LAYOUTS = {"packs": Repository, DESCRIBED: Repository, "folders": FolderRepository}
 
 
 def open_repository(spark: SparkSession, root: str, layout: str | None = None) -> Repository:

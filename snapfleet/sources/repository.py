@@ -26,7 +26,7 @@ from snapfleet.plans.scratch import qualified, write_parquet
 from snapfleet.plans.tasks import concurrently, local_rows
 from snapfleet.plans.waves import Waves
 from snapfleet.sources.fleet import SCHEMAS, Fleet, table_location
-from snapfleet.sources.listing import list_files
+from snapfleet.sources.listing import list_files, list_levels
 from snapfleet.sources.objects import STORED, IndexedObjects, Objects, with_archive_facts, with_directory
 from snapfleet.sources.payloads import ADDRESS, NO_CHECKSUM_FILES, own_address, scan, scan_packs, with_payloads
 from snapfleet.sources.storage import Storage
@@ -44,6 +44,8 @@ _BOTH_COPIES = [*_SPARE, *_SPARE.values()]
 
 # A pack lies at `packs/<write>/server=<server_id>/snapshot=<snapshot_name>/<file>`.
 PACKS = "packs"
+# The layout of packs that have JSON manifests beside them, in `manifests/<server_id>/<snapshot_name>`.
+DESCRIBED = "described"
 _PACK_DEPTH = 5
 _PACK_FACTS = "server_id bigint, object_path string, raw_size bigint, sha1 string, gz_size bigint"
 # Archives are compressed already, and if equal ones shared their bytes, one fault would spoil them all.
@@ -93,6 +95,12 @@ class Repository:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.store = TableSet(spark, root, self.schemas)
+        self.storage = Storage()
+
+    @property
+    def manifest_root(self) -> str | None:
+        """The folder on `storage` in which every new snapshot gets JSON manifests too, if there is one."""
+        return f"{self._home}/manifests" if self.store.note("layout") == DESCRIBED else None
 
     @staticmethod
     def clone(spark: SparkSession, folder: str, root: str) -> "Repository":
@@ -140,6 +148,19 @@ class Repository:
         }
         return list_files(root, Storage(), fan_out=2).withColumns(names)
 
+    def manifest_documents(self) -> DataFrame:
+        """As in `list_files`, the files at the top of each snapshot in `manifest_root`, with `file_name` and `path`."""
+        root = local_rows(self.spark, [(self.manifest_root,)], "folder string")
+        server, snapshot, name = (F.get(F.split("relative_path", "/"), nth) for nth in range(3))
+        names = {
+            "server_id": server.try_cast("bigint"),
+            "snapshot_name": snapshot,
+            "file_name": name,
+            "path": F.concat_ws("/", "folder", "relative_path"),
+        }
+        files = list_levels(root, self.storage, depth=3).where(~F.col("is_dir")).drop("is_dir")
+        return files.withColumns(names).dropna(subset=[*SNAPSHOT, "file_name"])
+
     def pack_contents(self) -> DataFrame:
         """Every object that can be read from the packs, whatever the index says, `inspected` and with its `address`."""
         own = scan_packs(self.spark, self._own_packs(), STORED).withColumn("address", _relative(F.col("address")))
@@ -257,9 +278,14 @@ class Repository:
         files = union(old_parts, self._unneeded_archives())
         return files.select(F.concat_ws("/", "folder", "relative_path").alias("path"), "n_bytes")
 
+    @property
+    def _home(self) -> str:
+        """The folder that holds the packs: the repository's own, unless it has adopted those of another."""
+        return self.store.note("home", self.store.root)
+
     @property
     def _packs(self) -> str:
-        return normalised(f"{self.store.root}/{PACKS}")
+        return normalised(f"{self._home}/{PACKS}")
 
     def _own_packs(self) -> list[str]:
         return [self._packs] if Storage().exists(self._packs) else []
@@ -268,12 +294,18 @@ class Repository:
         return with_payloads(self.index(), self._own_packs() + self.store.note("shared_objects", []))
 
     def _unneeded_archives(self) -> DataFrame:
-        """The packs without an object, but none of a faulty snapshot or of a purged one that a kept one refers to."""
+        """The JSON manifests of purged snapshots, and the packs without an object.
+
+        The packs of a faulty snapshot are spared, and so are those of a purged one that a kept one refers to.
+        """
         directories = with_directory(self.table("repo_entries"))
         holders = self.table("manifest_files").select(*SERVER, "ref_name").distinct().toDF(*SNAPSHOT)
         faulty = among(self.table("faulty_snapshots"), directories, SNAPSHOT)
         unused = not_among(self.pack_files(), self.index().select("address.file").distinct(), ["file"])
-        return not_among(unused, union(not_among(holders, directories, SNAPSHOT), faulty), SNAPSHOT)
+        packs = not_among(unused, union(not_among(holders, directories, SNAPSHOT), faulty), SNAPSHOT)
+        if not self.manifest_root:
+            return packs
+        return union(packs, not_among(self.manifest_documents(), self.table("manifest_heads"), SNAPSHOT))
 
     def _unused_parts(self, name: str) -> set[str]:
         folder = f"{self.store.root}/{name}"
