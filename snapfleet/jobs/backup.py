@@ -25,6 +25,7 @@ from snapfleet.functions.paths import (
 from snapfleet.functions.status import as_failures
 from snapfleet.functions.text import first_that_applies
 from snapfleet.jobs.publish import RunClock, publish_snapshots
+from snapfleet.jobs.scrub import reusable_history
 from snapfleet.keys import DIRECTORY, OBJECT, SERVER, SNAPSHOT, TABLE
 from snapfleet.operators.catalog import active_directories, is_user_table, with_partition_match
 from snapfleet.operators.delta import match_unchanged, reusable_snapshots, stored_versions
@@ -119,12 +120,12 @@ def take_backups(fleet: Fleet, repository: Repository, requests: DataFrame) -> B
 
     The name's letter is the type: a full stores every file, a differential reuses files of the
     newest full, an incremental those of the whole chain, and a partition backup takes the
-    matching partitions of one table. Nothing is reused from a snapshot that a purge is deleting.
-    A snapshot that is already committed is left as it is. No server's trouble stops another.
+    matching partitions of one table. Nothing is reused that a purge is deleting or that a rolling scrub
+    has found damaged. A snapshot that is already committed is left as it is. No server's trouble stops another.
     """
     clock = RunClock(fleet.now)
     fleet = repository.behind(fleet)
-    history = repository.without_doomed(fleet)
+    history = reusable_history(repository, fleet)
     tables, outcomes = concurrently(
         fleet.spark,
         lambda: pin(describe_tables(fleet, requests)),

@@ -16,6 +16,7 @@ from snapfleet.functions.paths import archive_path, definition_path, is_stored,
 from snapfleet.functions.status import as_failures
 from snapfleet.functions.text import first_that_applies
 from snapfleet.jobs.publish import RunClock, publish_snapshots
+from snapfleet.jobs.scrub import reusable_history
 from snapfleet.keys import FILE, SERVER, SNAPSHOT
 from snapfleet.operators.delta import match_unchanged, newest_fulls, reusable_snapshots, stored_versions
 from snapfleet.plans.joins import among, flagged, never_broadcast, not_among, union
@@ -36,7 +37,7 @@ def back_up_files(repository: FolderRepository, pinned: PinnedTables, now: datet
     table for a partition snapshot. That is recorded as a failure, and the distinct reasons are
     returned. A snapshot that is already committed stays as it is, and a stopped one is finished.
     """
-    clock, history = RunClock(now), repository.without_doomed(repository.as_fleet(now))
+    clock, history = RunClock(now), reusable_history(repository, repository.as_fleet(now))
     requests = pin(_open_requests(history, pinned.tables))
     is_accepted = F.col("refusal").isNull()
     refusals = as_failures(requests.where(~is_accepted), "backup", "run", F.col("refusal"))

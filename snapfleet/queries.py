@@ -32,6 +32,7 @@ from snapfleet.jobs import (
     report,
     restore,
     salvage,
+    scrub,
     synthetic,
 )
 from snapfleet.jobs.manifest_export import export_manifests
@@ -133,6 +134,15 @@ def backup_with_retention(
     return nightly.purge_then_back_up(Fleet.read(spark, folder, now), _writable_copy(spark, folder, output))
 
 
+def backup_after_scrub(
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
+) -> DataFrame:
+    """Scrub what is due, then take an incremental that stores anew the files whose archives are damaged."""
+    fleet, repository = Fleet.read(spark, folder, now), _writable_copy(spark, folder, output)
+    scrub.rolling_scrub(repository, fleet.now)
+    return _back_up_all(fleet, repository, "incr").files().select(*FILE, *_ARCHIVED, "ref_name", "archive_path")
+
+
 def synthetic_full(
     spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
 ) -> DataFrame:
@@ -228,6 +238,13 @@ def pack_adoption(
     return recovered.select(*FILE, "raw_size", "sha1")
 
 
+def rolling_scrub(
+    spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
+) -> DataFrame:
+    """Verify all archives at first, and on later days the new ones, the damaged ones and a thirtieth of the rest."""
+    return scrub.rolling_scrub(_writable_copy(spark, folder, output), now)
+
+
 def source_repair(
     spark: SparkSession, folder: str, output: str | None = None, now: datetime | None = None
 ) -> DataFrame:

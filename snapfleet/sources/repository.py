@@ -89,6 +89,9 @@ class Repository:
         "purged_objects": "server_id bigint, object_path string, snapshot_name string, n_bytes bigint",
         "mirrored_objects": "server_id bigint, object_path string, sync_pass int",
         "faulty_snapshots": "server_id bigint, snapshot_name string",
+        "scrubbed_snapshots": """
+            server_id bigint, snapshot_name string, scrubbed_at timestamp_ntz, n_objects bigint, signature bigint""",
+        "damaged_objects": "server_id bigint, object_path string, sha1 string, verdict string",
         "synthetic_files": f"{SCHEMAS['manifest_files']}, copied_from string, archive_path string",
     }
 

@@ -24,7 +24,7 @@ from snapfleet.operators.retention_sql import RETENTION_PLAN_SQL
 from snapfleet.operators.selection_sql import BACKUP_FILTER_ERRORS_SQL, BACKUP_SELECTION_SQL
 from snapfleet.operators.snapshots_sql import COPIES, DIRECTORIES, READABLE
 from snapfleet.operators.verification_sql import ARCHIVE_LOCATIONS_SQL
-from tests.fleets import escape, gz, sha1
+from tests.fleets import NOW, escape, gz, sha1
 from tests.helpers import sql_rows, table_rows
 
 SNAPSHOT = ("server_id", "snapshot_name")
@@ -142,6 +142,21 @@ def verify_definitions(folder: str) -> list[dict]:
     ]
 
 
+def rolling_scrub(folder: str) -> list[dict]:
+    readable, directories = grouped(sql_rows(folder, f"FROM {READABLE}"), SNAPSHOT), defaultdict(dict)
+    for row in [*checked_files(folder).values(), *checked_definitions(folder).values()]:
+        if key(row, SNAPSHOT) in readable:
+            path = row.get("archive_path") or row["object_path"]
+            is_damaged = directories[row["server_id"], path.partition("/")[0]]
+            is_damaged[path] = is_damaged.get(path) or row["verdict"] != "ok"
+    return [
+        dict(zip(SNAPSHOT, directory))
+        | {"reason": "new", "scrubbed_at": NOW}
+        | {"n_objects": len(is_damaged), "n_checked": len(is_damaged), "n_damaged": sum(is_damaged.values())}
+        for directory, is_damaged in directories.items()
+    ]
+
+
 def archive_extract(folder: str) -> list[dict]:
     rows = []
     for (server_id, path), payload in objects(folder).items():
