@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from snapfleet.functions.batches import python_values
 from snapfleet.llm.components import component_roots
 from snapfleet.llm.frames import in_groups, run_starts, text_or_empty, with_computed
+from snapfleet.llm.row_filter import PLACE, rows_at, with_places
 from snapfleet.llm.words import Words, split_at_spaces
 from snapfleet.plans.joins import lookup, union
 from snapfleet.plans.scratch import pin
@@ -76,13 +77,26 @@ def simhash_groups(docs: DataFrame, scheme: SimHash = SimHash(), bucket_nodes: i
     """
     rows = pin(with_fingerprints(docs.select("doc_id", "text"), scheme).drop("text"))
     nodes = pin(rows.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("doc_id")))
-    roots = component_roots(spanning_links(nodes.select("node"), scheme.radius, bucket_nodes))
-    labelled = lookup(nodes, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
+    labelled = _with_roots(nodes, scheme.radius, bucket_nodes)
     leaders = labelled.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     components = lookup(labelled, leaders, ["root"]).select(F.col("node").alias("fingerprint"), "component_id")
     return lookup(rows, components, ["fingerprint"], "left").select("doc_id", "fingerprint", "component_id")
 
 
+def keep_one_per_group(docs: DataFrame, scheme: SimHash = SimHash(), bucket_nodes: int = BUCKET_NODES) -> DataFrame:
+    """The documents with one row of each of their `simhash_groups`, that of the least `doc_id`.
+
+    One of repeated rows stays, and a row without an id only if its whole group has none. Null and blank
+    texts are one group. No text is shuffled, all columns pass through, and an empty table stays empty.
+    """
+    placed = with_places(docs)
+    rows = with_fingerprints(placed.select("doc_id", "text", *PLACE), scheme)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", *PLACE)).alias("first")
+    nodes = pin(rows.groupBy(F.col("fingerprint").alias("node")).agg(first))
+    leaders = _with_roots(nodes, scheme.radius, bucket_nodes).groupBy("root").agg(F.min("first").alias("first"))
+    return rows_at(placed, leaders.select("first.*").select(PLACE))
+
+
 def as_hex(fingerprint: Column | str = "fingerprint") -> Column:
     """A fingerprint as 16 lower-case hex digits."""
     return F.lower(F.lpad(F.hex(fingerprint), BITS // 4, "0"))
@@ -133,6 +147,11 @@ def covering_masks(bits: int, radius: int) -> list[int]:
     return np.array(sorted(masks), np.uint64).view(np.int64).tolist()
 
 
+def _with_roots(nodes: DataFrame, radius: int, bucket_nodes: int) -> DataFrame:
+    roots = component_roots(spanning_links(nodes.select("node"), radius, bucket_nodes))
+    return lookup(nodes, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
+
+
 def _fingerprints(scheme: SimHash, texts: pa.Array) -> list[pa.Array]:
     words = split_at_spaces(pc.ascii_lower(texts))
     n_words = np.diff(words.offsets)

@@ -12,7 +12,7 @@ from snapfleet.llm import queries, simhash
 from snapfleet.llm.components import component_roots
 from snapfleet.llm.simhash import SimHash, as_hex, covering_masks, simhash_groups, spanning_links, with_fingerprints
 from snapfleet.plans.tasks import local_rows
-from tests.helpers import table_rows, tuples_of
+from tests.helpers import rows_of, table_rows, tuples_of
 from tests.llm.corpora import by_repr, edited, prose, table
 
 THREE_WORDS = SimHash(shingle_words=3)
@@ -80,6 +80,22 @@ def test_odd_rows(spark):
     assert groups(table(spark, [])) == []
 
 
+def test_one_row_of_each_group_stays(spark):
+    dice = random.Random(4)
+    originals = [prose(dice, 600) for _ in range(12)]
+    rows = [(n, " ".join(edited(dice, dice.choice(originals), dice.randrange(4)))) for n in range(100)]
+    rows += [rows[0], (None, rows[1][1]), (None, "no id at all"), (None, "NO id at all"), (101, None), (102, " ")]
+    leaders = {leader for *_, leader in expected_groups(rows)}
+    expected = [row for row in dict.fromkeys(rows) if row[0] in leaders - {None}]
+
+    docs = table(spark, rows)
+    kept = rows_of(simhash.keep_one_per_group(docs, THREE_WORDS))
+    assert [row["text"].lower() for row in kept if row["doc_id"] is None] == ["no id at all"]
+    assert by_repr(row for row in kept if row["doc_id"] is not None) == by_repr(rows_of(table(spark, expected)))
+    assert len(kept) < len({fingerprint(text) for _, text in rows})
+    assert rows_of(simhash.keep_one_per_group(table(spark, []))) == []
+
+
 def test_fingerprinting_keeps_every_other_column(spark):
     docs = table(spark, [(1, "a b c d e f")])
     assert with_fingerprints(docs).columns == [*docs.columns, "fingerprint"]
