@@ -4,7 +4,10 @@ A *run* is a stretch of words with a smallest period that no neighbouring word c
 cross documents, so each task works on the texts that it reads and nothing is shuffled.
 """
 
+import re
+from collections.abc import Callable
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfleet.llm.frames import text_or_empty, with_computed
+from snapfleet.llm.frames import text_or_empty, with_computed, working_name
 from snapfleet.llm.lyndon import maximal_runs
 from snapfleet.llm.words import Words, mixed, split_at_spaces
 
 RUN_FIELDS = ["start", "length", "period"]
 
 _OUTPUTS = "n_words bigint, runs array<struct<start: bigint, length: bigint, period: bigint>>, collapsed string"
+_CUT = working_name("cut")
+# A word with the white space before it, or the white space that ends a text.
+_SPACED_WORD = re.compile(r"\s*\S+|\s+", re.ASCII)
 
 
 def find_runs(docs: DataFrame, min_periods: int = 4, min_words: int = 6) -> DataFrame:
@@ -33,9 +39,18 @@ def find_runs(docs: DataFrame, min_periods: int = 4, min_words: int = 6) -> Data
     text's length, however periodic it is. Repeated rows stay repeated, other columns pass through
     unless named like a result, and an empty table stays empty.
     """
-    if min_periods < 2:
-        raise ValueError("a run has at least two periods")
-    return with_computed(docs, text_or_empty(), lambda: partial(_runs_of, min_periods, min_words), _OUTPUTS)
+    return _computed(docs, _runs_of, min_periods, min_words, _OUTPUTS)
+
+
+def cut_runs(docs: DataFrame, min_periods: int = 4, min_words: int = 6) -> DataFrame:
+    """The documents with each `text` cut down to the words that `find_runs` keeps, in its own layout.
+
+    A word goes together with the white space before it, so lines and paragraphs outside the runs stay.
+    A text without runs, be it null or empty, is not touched at all. Repeated rows stay repeated, all
+    other columns pass through, and an empty table stays empty.
+    """
+    cut = _computed(docs, _cut_texts, min_periods, min_words, f"{_CUT} string")
+    return cut.withColumn("text", F.coalesce(_CUT, "text")).drop(_CUT)
 
 
 def strongest_run(runs: Column | str = "runs") -> Column:
@@ -60,19 +75,43 @@ def run_summary(found: DataFrame) -> DataFrame:
     )
 
 
+def _computed(docs: DataFrame, step: Callable, min_periods: int, min_words: int, outputs: str) -> DataFrame:
+    if min_periods < 2:
+        raise ValueError("a run has at least two periods")
+    return with_computed(docs, text_or_empty(), lambda: partial(step, min_periods, min_words), outputs)
+
+
 def _runs_of(min_periods: int, min_words: int, texts: pa.Array) -> list[pa.Array]:
     words = split_at_spaces(texts)
-    symbols, places = _joined(words.codes, *_recurring_stretches(words, min_periods, min_words))
-    starts, periods, lengths = maximal_runs(symbols, min_periods, min_words).T
-    starts = places[starts]
-
+    starts, periods, lengths = _runs_in(words, min_periods, min_words)
     firsts = np.searchsorted(starts, words.offsets)
     own_starts = starts - np.repeat(words.offsets[:-1], np.diff(firsts))
     runs = pa.StructArray.from_arrays([own_starts, lengths, periods], RUN_FIELDS)
-    collapsed = _without(words, starts + periods, starts + lengths)
+
+    is_kept = _is_kept(words, starts, periods, lengths)
+    offsets = np.concatenate([[0], np.cumsum(is_kept)])[words.offsets]
+    collapsed = pc.binary_join(pa.ListArray.from_arrays(offsets, words.vocabulary.take(words.codes[is_kept])), " ")
     return [pa.array(np.diff(words.offsets)), pa.ListArray.from_arrays(firsts, runs), collapsed]
 
 
+def _cut_texts(min_periods: int, min_words: int, texts: pa.Array) -> list[pa.Array]:
+    """What is left of each text that has a run, and null for the others."""
+    words = split_at_spaces(texts)
+    is_kept = _is_kept(words, *_runs_in(words, min_periods, min_words))
+
+    def cut(text: pa.Scalar, stays: np.ndarray) -> str | None:
+        return None if stays.all() else "".join(compress(_SPACED_WORD.findall(text.as_py()), np.append(stays, True)))
+
+    return [pa.array([cut(text, is_kept[first:end]) for text, (first, end) in zip(texts, words.bounds())], pa.string())]
+
+
+def _runs_in(words: Words, min_periods: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start among all the `words`, the period and the length of each run."""
+    symbols, places = _joined(words.codes, *_recurring_stretches(words, min_periods, min_words))
+    starts, periods, lengths = maximal_runs(symbols, min_periods, min_words).T
+    return places[starts], periods, lengths
+
+
 def _recurring_stretches(words: Words, min_periods: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of disjoint stretches that contain all runs.
 
@@ -101,9 +140,7 @@ def _joined(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     return symbols, places
 
 
-def _without(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Each text's words outside the given stretches, joined by spaces."""
-    size = len(words.codes) + 1
-    is_kept = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size))[:-1] == 0
-    offsets = np.concatenate([[0], np.cumsum(is_kept)])[words.offsets]
-    return pc.binary_join(pa.ListArray.from_arrays(offsets, words.vocabulary.take(words.codes[is_kept])), " ")
+def _is_kept(words: Words, starts: np.ndarray, periods: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Whether each word lies in no run beyond its first period."""
+    opened, closed = (np.bincount(starts + reach, minlength=len(words.codes) + 1) for reach in (periods, lengths))
+    return np.cumsum(opened - closed)[:-1] == 0
