@@ -8,9 +8,10 @@ from itertools import product
 import pytest
 
 from snapfleet.llm import queries, spelling
+from snapfleet.llm.queries_sql import SPELLING_VARIANTS_SQL
 from snapfleet.llm.spelling import group_variants, one_edit_pairs, word_occurrences
 from snapfleet.plans.tasks import local_rows
-from tests.helpers import table_rows, tuples_of
+from tests.helpers import sql_rows, table_rows, tuples_of
 from tests.llm.corpora import by_repr, table
 
 
@@ -110,4 +111,6 @@ def test_very_long_words(spark):
 
 def test_the_sample_documents(spark, sample_folder):
     words = [word for row in table_rows(sample_folder, "documents") for word in words_of(row["text"])]
-    assert tuples_of(queries.spelling_variants(spark, sample_folder)) == variants(words)
+    found = tuples_of(queries.spelling_variants(spark, sample_folder))
+    assert found == variants(words)
+    assert found == by_repr(tuple(row.values()) for row in sql_rows(sample_folder, SPELLING_VARIANTS_SQL))
