@@ -5,7 +5,7 @@ word starting there (Bannai et al., "The Runs Theorem", 2017). The first phase o
 sorter (CPM 2016) finds those words for all positions without sorting any suffix to its end.
 """
 
-from collections import Counter, defaultdict
+from array import array
 
 import numpy as np
 
@@ -17,35 +17,36 @@ def lyndon_array(symbols: np.ndarray) -> np.ndarray:
     greatest down. By its turn a group's prefix is complete. It is then appended to the prefix of each
     member's nearest predecessor in a lesser group, which thereby moves to a new group just above its own.
     """
-    alphabet, ranks = np.unique(symbols, return_inverse=True)
-    group_of, members = ranks.tolist(), [[] for _ in alphabet]
-    for position, group in enumerate(group_of):
-        members[group].append(position)
-    below, above = list(range(-1, len(alphabet) - 1)), list(range(1, len(alphabet) + 1))
-    lengths, predecessors = [1] * len(symbols), list(range(-1, len(symbols)))
-
-    group = len(alphabet) - 1
+    _, ranks, sizes = np.unique(symbols, return_inverse=True, return_counts=True)
+    # Group `g` began with `members[bounds[g] : bounds[g + 1]]`, of which some may since have moved on.
+    group_of, members = _packed(ranks), _packed(np.argsort(ranks, kind="stable"))
+    bounds = _packed(np.concatenate([[0], np.cumsum(sizes)]))
+    below, above = _packed(np.arange(len(sizes)) - 1), _packed(np.arange(len(sizes)) + 1)
+    lengths, predecessors = _packed(np.ones_like(ranks)), _packed(np.arange(-1, len(symbols)))
+
+    group = len(sizes) - 1
     while group >= 0:
-        n_appended = Counter()
-        for position in members[group]:
+        n_appended = {}
+        for position in members[bounds[group] : bounds[group + 1]]:
             if group_of[position] == group:
                 predecessor = predecessors[position + lengths[position]] = predecessors[position]
                 if predecessor >= 0:
                     lengths[predecessor] += lengths[position]
-                    n_appended[predecessor] += 1
-        moves = defaultdict(list)
+                    n_appended[predecessor] = n_appended.get(predecessor, 0) + 1
+        moves = {}
         for position, n_copies in n_appended.items():
-            moves[n_copies, group_of[position]].append(position)
+            moves.setdefault((n_copies, group_of[position]), []).append(position)
         # More copies make a greater prefix, so those groups go in first and end up on top.
         for (_, old), moved in sorted(moves.items(), reverse=True):
-            new = len(members)
-            members.append(moved)
+            new = len(below)
+            members.extend(moved)
+            bounds.append(len(members))
             below.append(old)
             above.append(above[old])
             below[above[new]] = above[old] = new
             for position in moved:
                 group_of[position] = new
-        members[group], group = None, below[group]
+        group = below[group]
     return np.array(lengths, np.int64)
 
 
@@ -95,9 +96,22 @@ def maximal_runs(symbols: np.ndarray, min_periods: int, min_length: int) -> np.n
     """
     extensions, found = CommonExtensions(symbols), []
     for ordered in (symbols, -symbols):
-        roots, periods = np.arange(len(symbols)), lyndon_array(ordered)
+        roots, periods = _possible_roots(ordered)
         starts = roots - extensions.before(roots, roots + periods)
         lengths = roots + periods + extensions.after(roots, roots + periods) - starts
         is_run = lengths >= np.maximum(min_periods * periods, min_length)
         found.append(np.column_stack([starts[is_run], periods[is_run], lengths[is_run]]))
     return np.unique(np.concatenate(found), axis=0)
+
+
+def _possible_roots(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of each longest Lyndon word whose period a neighbouring symbol continues."""
+    starts = np.arange(len(symbols))
+    ends = starts + lyndon_array(symbols)
+    goes_on = (symbols == symbols.take(ends, mode="clip")) | (symbols[starts - 1] == symbols[ends - 1])
+    return starts[goes_on], (ends - starts)[goes_on]
+
+
+def _packed(numbers: np.ndarray) -> array:
+    """Numbers that are as quick to index as a list, in a tenth of its memory. No text has 2^30 words."""
+    return array("i", numbers.astype(np.intc).tobytes())
