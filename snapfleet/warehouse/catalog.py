@@ -154,6 +154,12 @@ def locate_partitions(tables: Sequence[CatalogTable], partitions: DataFrame) ->
     return union(located.dropna(subset="folder"), *others)
 
 
+def fits_columns(partition: str, columns: Sequence[str]) -> bool:
+    """Whether a stored partition names exactly these columns, in order. That of an unpartitioned table names none."""
+    named = [unquote(level.partition("=")[0]) for level in partition.split("/") if "=" in level]
+    return [name.lower() for name in named] == [column.lower() for column in columns]
+
+
 def _level(column: str) -> Column:
     """One level of a row's partition path, unescaped."""
     value = F.coalesce(F.col(_identifier(column)).cast("string"), F.lit(_NULL_PARTITION))

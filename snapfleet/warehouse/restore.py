@@ -4,6 +4,7 @@ Partitions are matched with those of the target by joins. Catalog statements can
 tables and new partitions pass through the driver, but only a batch at a time.
 """
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable, Sequence
@@ -18,15 +19,25 @@ from snapfleet.functions.text import first_that_applies
 from snapfleet.keys import COPY, TABLE
 from snapfleet.operators.snapshots import FORMAT_VERSION, is_backed_up, readable_snapshots
 from snapfleet.operators.verification import archived_definitions, with_archive_paths
-from snapfleet.plans.joins import among, lookup, not_among, union
+from snapfleet.plans.joins import among, flagged, lookup, not_among, union
 from snapfleet.plans.scratch import pin
 from snapfleet.plans.tasks import compute, concurrently, local_rows, map_rows, parallelism
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.folder_repository import FolderRepository
+from snapfleet.sources.repository import JOB_ERRORS
 from snapfleet.sources.storage import Storage
 from snapfleet.sources.transfers import hash_file
 from snapfleet.uris import beneath
-from snapfleet.warehouse.catalog import PARTITION, TABLES_PER_BATCH, CatalogTable, list_partitions, locate_partitions
+from snapfleet.warehouse.catalog import (
+    PARTITION,
+    TABLES_PER_BATCH,
+    CatalogTable,
+    fits_columns,
+    list_partitions,
+    locate_partitions,
+)
+
+_log = logging.getLogger(__name__)
 
 Rename = Callable[[str, str], tuple[str, str] | None]
 
@@ -56,6 +67,11 @@ def restore_into_catalog(
     sight and verified; only a table whose files are all sound has them moved in and its new
     partitions attached. Existing rows are never replaced, and a file that is already there with
     the same name and bytes is not added again, so a stopped restore can be repeated with `append`.
+
+    A table is `restored`, or `skipped` since its backup had failed, or has a `bad_definition` or
+    `bad_files`. It is left alone if it exists with `other_partitioning` than the stored one. If the
+    catalog refuses a statement, the error is logged and the table is `not_created` or `not_attached`;
+    in the second case it may have some of its partitions. None of these stops another table.
     """
     spark, snapshot = repository.spark, _one_snapshot(repository.as_fleet(), server_id, snapshot_name)
     wanted = (row for row in _stored_tables(snapshot).toLocalIterator() if rename(row.db_name, row.table_name))
@@ -74,8 +90,8 @@ def restore_into_catalog(
         staged = _stage(repository, snapshot, targets, folders)
         damaged = staged.where(F.col("verdict") != "ok").select(*TABLE).distinct()
         _move_in(not_among(staged, damaged, TABLE), Storage())
-    _attach(not_among(targets.dropna(subset="root"), damaged, TABLE), folders)
-    return _outcomes(targets, staged)
+    refused = _attach(not_among(targets.dropna(subset="root"), damaged, TABLE), folders)
+    return _outcomes(flagged(targets, _INTO, is_refused=refused), staged)
 
 
 def _one_snapshot(history: Fleet, server_id: int, name: str | None) -> Fleet:
@@ -96,10 +112,11 @@ def _one_snapshot(history: Fleet, server_id: int, name: str | None) -> Fleet:
 
 
 def _stored_tables(snapshot: Fleet) -> DataFrame:
-    """Each table with its `ddl`, or the `obstacle` to restoring it."""
+    """Each table with its `ddl` and any one `partition`, or the `obstacle` to restoring it."""
     definitions = archived_definitions(snapshot, snapshot.manifest_tables).select(*COPY, "ddl", "verdict")
     obstacle = first_that_applies(skipped=~is_backed_up(), bad_definition=F.col("verdict") != "ok")
-    return snapshot.manifest_tables.join(definitions, COPY, "left").select(*COPY, obstacle.alias("obstacle"), "ddl")
+    facts = obstacle.alias("obstacle"), "ddl", F.get("partition_labels", 0).alias("partition")
+    return snapshot.manifest_tables.join(definitions, COPY, "left").select(*COPY, *facts)
 
 
 def _create_target(
@@ -110,7 +127,14 @@ def _create_target(
     if stored.obstacle:
         return facts
     table = CatalogTable(spark, *rename(stored.db_name, stored.table_name))
-    table.create_if_absent(stored.ddl, database_location)
+    try:
+        table.create_if_absent(stored.ddl, database_location)
+    except (*JOB_ERRORS, ValueError) as error:
+        _log.warning("%s cannot be created: %s", table.name, error)
+        return facts | {"obstacle": "not_created"}
+    columns = table.partition_columns()
+    if stored.partition and not fits_columns(stored.partition, columns):
+        return facts | {"obstacle": "other_partitioning"}
     if not append and not spark.table(table.name).isEmpty():
         raise TargetNotEmpty(f"{table.name} has rows; pass append=True to add to them")
     location = table.location()
@@ -119,7 +143,7 @@ def _create_target(
         "into_table": table.table_name,
         "table": table.name,
         "location": location,
-        "depth": len(table.partition_columns()),
+        "depth": len(columns),
         "root": cleanup.enter_context(Storage().staging_folder(location)),
     }
 
@@ -181,15 +205,24 @@ def _move_in(staged: DataFrame, storage: Storage) -> None:
     compute(map_rows(dealt, move, inputs, "moved_to string"))
 
 
-def _attach(targets: DataFrame, folders: DataFrame) -> None:
-    """Add the targets' new partitions to the catalog, and have it notice the files of their other ones."""
-    spark, targets = targets.sparkSession, targets.select(*TABLE, *_INTO)
+def _attach(targets: DataFrame, folders: DataFrame) -> DataFrame:
+    """Add the targets' new partitions to the catalog, and have it notice the files of their other ones.
+
+    Returns the tables for which it refused.
+    """
+    spark, targets, refused = targets.sparkSession, targets.select(*TABLE, *_INTO), set()
     new = lookup(folders.where("is_new"), targets, TABLE).select(*_INTO, "partition", "folder")
     in_order = new.hint("rebalance", *_INTO).sortWithinPartitions(*_INTO, "partition")
     for name, rows in groupby(in_order.toLocalIterator(), lambda row: row[:2]):
-        CatalogTable(spark, *name).add_partitions(row[2:] for row in rows)
+        table = CatalogTable(spark, *name)
+        try:
+            table.add_partitions(row[2:] for row in rows)
+        except JOB_ERRORS as error:
+            _log.warning("partitions of %s cannot be attached: %s", table.name, error)
+            refused.add(name)
     for name in targets.select(*_INTO).toLocalIterator():
         spark.catalog.refreshTable(CatalogTable(spark, *name).name)
+    return local_rows(spark, list(refused), "into_db string, into_table string")
 
 
 def _outcomes(targets: DataFrame, staged: DataFrame) -> DataFrame:
@@ -198,7 +231,8 @@ def _outcomes(targets: DataFrame, staged: DataFrame) -> DataFrame:
         F.count("*").alias("n_files"),
         F.sum("n_bytes").alias("n_bytes"),
     )
-    outcome = F.coalesce("obstacle", first_that_applies("restored", bad_files=F.col("is_damaged")))
+    faults = {"bad_files": F.col("is_damaged"), "not_attached": F.col("is_refused")}
+    outcome = F.coalesce("obstacle", first_that_applies("restored", **faults))
     counts = (
         F.zeroifnull(F.when(outcome == "restored", F.col(each))).alias(each)
         for each in ("n_files", "n_bytes")
