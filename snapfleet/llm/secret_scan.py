@@ -89,15 +89,17 @@ class _Value(NamedTuple):
         )
 
 
-def scan_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+def scan_secrets(docs: DataFrame, min_score: float = 0.5, whole_matches: bool = False) -> DataFrame:
     """The documents with the `secrets` in their whole `text`, by start and then in order of `KINDS`.
 
     Spans of different kinds may overlap. A null or empty text has none. Every row comes back,
     and other columns pass through, except that one named `secrets` is replaced. An empty table stays empty.
+    An `assign` span is the value alone, or with `whole_matches` all from the keyword to the value's end.
     """
 
     def scan(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array([find_secrets(text, min_score) for text in python_values(texts)], pa.list_(_SECRET_TYPE))]
+        secrets = [find_secrets(text, min_score, whole_matches) for text in python_values(texts)]
+        return [pa.array(secrets, pa.list_(_SECRET_TYPE))]
 
     output = "secrets array<struct<kind: string, start: int, end: int, name: string, score: double>>"
     return with_computed(docs, text_or_empty(), lambda: scan, output)
@@ -118,17 +120,18 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", min_score: float = 0
     return redacted.withColumn("text", F.coalesce(masked, "text")).drop(masked)
 
 
-def find_secrets(text: str, min_score: float = 0.5) -> list[Secret]:
+def find_secrets(text: str, min_score: float = 0.5, whole_matches: bool = False) -> list[Secret]:
     """The secrets of one text. Literals are added where no shape has found them already."""
     may_bind = any(sign in text for sign in _BINDING_SIGNS) and _NAME_STEM.search(text.lower())
-    found = [
-        Secret(kind, *match.span(match.lastindex))
+    matches = [
+        (kind, match)
         for kind, (pattern, least_length) in SHAPES.items()
         if may_bind or kind != "assign"
         for match in re.finditer(pattern, text)
         if len(match[match.lastindex]) >= least_length
     ]
-    spans = {(secret.start, secret.end) for secret in found}
+    found = [Secret(kind, *match.span(0 if whole_matches else match.lastindex)) for kind, match in matches]
+    spans = {match.span(match.lastindex) for _, match in matches}
     for secret in _assigned_secrets(text) if may_bind else ():
         if secret.score >= min_score and (secret.start, secret.end) not in spans:
             spans.add((secret.start, secret.end))
