@@ -85,6 +85,25 @@ def columns_into(plan: str, operators: str) -> set[str]:
     return set(re.findall(r"(\w+)#", " ".join(inputs)))
 
 
+def rows_shuffled(frames: list, column: str) -> int:
+    """How many rows with the column cross a shuffle when the frames are computed."""
+    pending, n_rows = [], 0
+    for frame in frames:
+        frame.collect()
+        pending.append(frame._jdf.queryExecution().executedPlan())
+    while pending:
+        node = pending.pop()
+        kind, children = node.getClass().getSimpleName(), node.children()
+        pending += [children.apply(nth) for nth in range(children.size())]
+        if kind == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        elif kind == "ShuffleExchangeExec" and column in list(node.schema().fieldNames()):
+            n_rows += node.metrics().apply("shuffleRecordsWritten").value()
+    return n_rows
+
+
 def files_under(folder) -> dict[str, bytes]:
     """The content of every file in a folder, by relative path."""
     return {
