@@ -59,3 +59,9 @@ def test_an_import_does_not_shuffle_the_entries_that_stay(session, fulls):
         imported = queries.manifest_import(session, fulls)
     assert tuples_of(imported, "server_id", "file_name") == [(2, "p/0")]
     assert rows_shuffled([imported, *(step for step in steps if "sha1" in step.columns)], "sha1") < N_ENTRIES / 10
+
+
+def test_verifying_shuffles_entries_once(session, fulls):
+    verdicts = queries.verify_checksums(session, fulls)
+    assert rows_shuffled([verdicts], "file_name") < 1.2 * N_ENTRIES
+    assert [row.verdict for row in verdicts.collect()] == ["ok"] * N_ENTRIES
