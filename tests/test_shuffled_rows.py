@@ -65,3 +65,12 @@ def test_verifying_shuffles_entries_once(session, fulls):
     verdicts = queries.verify_checksums(session, fulls)
     assert rows_shuffled([verdicts], "file_name") < 1.2 * N_ENTRIES
     assert [row.verdict for row in verdicts.collect()] == ["ok"] * N_ENTRIES
+
+
+def test_a_mirror_shuffles_no_entries_to_find_its_objects_and_joins_no_verdict_back(session, fulls, tmp_path):
+    mirror = Repository(session, str(tmp_path))
+    with recorded_writes(session) as steps:
+        sync_mirror(Fleet.read(session, fulls), mirror)
+    assert mirror.index().count() == N_ENTRIES
+    steps = [step for step in steps if "object_path" in step.columns and "address" not in step.columns]
+    assert rows_shuffled(steps, "file_name") < N_ENTRIES / 2 and rows_shuffled(steps, "pick") == 0
