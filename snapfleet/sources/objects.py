@@ -11,7 +11,7 @@ from snapfleet.functions.compression import content_digest, content_text
 from snapfleet.functions.paths import directory_of
 from snapfleet.functions.text import byte_length
 from snapfleet.keys import OBJECT
-from snapfleet.plans.joins import among, never_broadcast
+from snapfleet.plans.joins import among, among_few, never_broadcast
 from snapfleet.plans.scratch import pin
 from snapfleet.plans.tasks import map_rows
 from snapfleet.plans.waves import Waves
@@ -62,7 +62,9 @@ class IndexedObjects(Objects):
     packs: str | None = None
 
     def among(self, wanted: DataFrame, keys: list[str]) -> "IndexedObjects":
-        return replace(self, index=among(with_directory(self.index), wanted, keys))
+        # A list of objects that looks small on disk would otherwise be broadcast.
+        choose = among_few if "object_path" in keys else among
+        return replace(self, index=choose(with_directory(self.index), wanted, keys))
 
     def sized(self) -> DataFrame:
         to_measure = F.when(F.col("stored_bytes").isNull(), F.col("address"))

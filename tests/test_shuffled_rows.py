@@ -74,3 +74,12 @@ def test_a_mirror_shuffles_no_entries_to_find_its_objects_and_joins_no_verdict_b
     assert mirror.index().count() == N_ENTRIES
     steps = [step for step in steps if "object_path" in step.columns and "address" not in step.columns]
     assert rows_shuffled(steps, "file_name") < N_ENTRIES / 2 and rows_shuffled(steps, "pick") == 0
+
+
+def test_choosing_objects_shuffles_only_those_and_broadcasts_no_names(spark, session, fulls):
+    for each in (spark, session):
+        fleet = Fleet.read(each, fulls)
+        wanted = fleet.repo_objects.where("endswith(object_path, '/0.gz')")
+        chosen = fleet.objects().among(wanted, ["server_id", "object_path"]).index
+        assert "object_path" not in columns_into(formatted_plan(chosen), "BroadcastExchange")
+        assert rows_shuffled([chosen], "address") == chosen.count() == N_ENTRIES / len(FILES)
