@@ -83,3 +83,12 @@ def test_choosing_objects_shuffles_only_those_and_broadcasts_no_names(spark, ses
         chosen = fleet.objects().among(wanted, ["server_id", "object_path"]).index
         assert "object_path" not in columns_into(formatted_plan(chosen), "BroadcastExchange")
         assert rows_shuffled([chosen], "address") == chosen.count() == N_ENTRIES / len(FILES)
+
+
+def test_a_batch_of_archives_meets_only_the_entries_of_its_snapshots(session, fulls, tmp_path, monkeypatch):
+    job, saved = ArchiveScrub(Fleet.read(session, fulls), str(tmp_path)), {}
+    monkeypatch.setattr(job, "cached", lambda rows: rows)
+    monkeypatch.setattr(job, "save", saved.update)
+    job.write_batch(job.fleet.repo_objects.where(f"startswith(object_path, '{SNAPSHOTS[1]}')"), 0)
+    assert tuples_of(saved["health"]) == [(1, SNAPSHOTS[1], N_ENTRIES / 4, 0, 0)]
+    assert rows_shuffled([saved["health"]], "sha1") == N_ENTRIES / 4
