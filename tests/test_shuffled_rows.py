@@ -92,3 +92,10 @@ def test_a_batch_of_archives_meets_only_the_entries_of_its_snapshots(session, fu
     job.write_batch(job.fleet.repo_objects.where(f"startswith(object_path, '{SNAPSHOTS[1]}')"), 0)
     assert tuples_of(saved["health"]) == [(1, SNAPSHOTS[1], N_ENTRIES / 4, 0, 0)]
     assert rows_shuffled([saved["health"]], "sha1") == N_ENTRIES / 4
+
+
+def test_a_first_scrub_does_not_choose_among_the_objects(session, fulls):
+    with recorded_writes(session) as steps:
+        report = queries.rolling_scrub(session, fulls)
+    assert tuples_of(report, "n_checked", "n_damaged") == [(N_ENTRIES / 4 + len(FOLDERS), len(FOLDERS))] * 4
+    assert rows_shuffled(steps, "object_path") < 5 * N_ENTRIES
