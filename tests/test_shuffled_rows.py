@@ -99,3 +99,10 @@ def test_a_first_scrub_does_not_choose_among_the_objects(session, fulls):
         report = queries.rolling_scrub(session, fulls)
     assert tuples_of(report, "n_checked", "n_damaged") == [(N_ENTRIES / 4 + len(FOLDERS), len(FOLDERS))] * 4
     assert rows_shuffled(steps, "object_path") < 5 * N_ENTRIES
+
+
+def test_planning_repairs_shuffles_what_is_needed_and_what_was_found_once(session, fulls):
+    with recorded_writes(session) as steps:
+        plan = plan_repairs(Fleet.read(session, fulls))
+    assert tuples_of(plan, "verdict", "n_snapshots") == [("missing", 1)] * len(SNAPSHOTS) * len(FOLDERS)
+    assert rows_shuffled(steps, "object_path") < 2.5 * N_ENTRIES
