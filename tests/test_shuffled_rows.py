@@ -106,3 +106,10 @@ def test_planning_repairs_shuffles_what_is_needed_and_what_was_found_once(sessio
         plan = plan_repairs(Fleet.read(session, fulls))
     assert tuples_of(plan, "verdict", "n_snapshots") == [("missing", 1)] * len(SNAPSHOTS) * len(FOLDERS)
     assert rows_shuffled(steps, "object_path") < 2.5 * N_ENTRIES
+
+
+def test_an_export_gathers_its_entries_by_one_shuffle(session, fulls):
+    with recorded_writes(session) as steps:
+        documents = queries.manifest_export(session, fulls)
+    assert tuples_of(documents, "n_files") == [(N_ENTRIES / 4,)] * 4
+    assert rows_shuffled([step for step in steps if "file_name" in step.columns], "file_name") < 1.2 * N_ENTRIES
