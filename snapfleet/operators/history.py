@@ -11,10 +11,10 @@ from snapfleet.functions.ddl import column_names
 from snapfleet.functions.names import has_letter, name_letter
 from snapfleet.functions.paths import disk_or_default, is_stored
 from snapfleet.functions.text import first_that_applies, joined
-from snapfleet.keys import COPY, FILE, SERVER, SNAPSHOT, TABLE
+from snapfleet.keys import COPY, ENTRY, FILE, SERVER, SNAPSHOT, TABLE
 from snapfleet.operators.snapshots import entries, in_readable_snapshots, table_copies
 from snapfleet.operators.verification import archived_definitions
-from snapfleet.plans.joins import lookup
+from snapfleet.plans.joins import among_most, lookup
 from snapfleet.plans.scratch import pin
 from snapfleet.sources.fleet import Fleet
 
@@ -45,22 +45,29 @@ def snapshot_changes(fleet: Fleet) -> DataFrame:
     sums the added and changed files.
     """
     copies = ordered_copies(fleet).select(*COPY, "previous_name")
-    files = lookup(entries(fleet, "sha1", disk_or_default().alias("disk"), "raw_size"), copies, COPY)
+    files = fleet.manifest_files.select(*ENTRY, "sha1", disk_or_default().alias("disk"), "raw_size")
     before = F.lag(F.struct("snapshot_name", "sha1", "disk")).over(_history_of(FILE))
     change = first_that_applies(
-        "same",
-        added=F.col("before").isNull() | (F.col("before.snapshot_name") != F.col("previous_name")),
-        changed=F.col("before.sha1") != F.col("sha1"),
-        moved=F.col("before.disk") != F.col("disk"),
+        "same", changed=F.col("before.sha1") != F.col("sha1"), moved=F.col("before.disk") != F.col("disk")
     )
+    # Entries cross one shuffle. Whether a file was last seen in the previous copy is settled on their totals.
+    totals = (
+        among_most(files, table_copies(fleet), COPY)
+        .repartition(*FILE)
+        .distinct()
+        .withColumn("before", before)
+        .groupBy(*COPY, F.col("before.snapshot_name").alias("last_seen"), change.alias("change"))
+        .agg(F.count("*").alias("n_files"), F.sum("raw_size").alias("raw_size"))
+    )
+    is_added = F.col("last_seen").isNull() | (F.col("last_seen") != F.col("previous_name"))
     new_bytes = F.when(F.col("change").isin("added", "changed"), F.col("raw_size"))
     counts = (
-        files.withColumn("before", before)
-        .withColumn("change", change)
+        totals.join(copies, COPY)
+        .withColumn("change", F.when(is_added, "added").otherwise(F.col("change")))
         .groupBy(*COPY)
         .agg(
-            F.count("*").alias("n_files"),
-            *(F.count_if(F.col("change") == each).alias(f"n_{each}") for each in _CHANGES),
+            F.sum("n_files").alias("n_files"),
+            *(F.sum(F.when(F.col("change") == each, F.col("n_files"))).alias(f"n_{each}") for each in _CHANGES),
             F.sum(new_bytes).alias("new_raw_size"),
         )
     )

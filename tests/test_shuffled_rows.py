@@ -113,3 +113,9 @@ def test_an_export_gathers_its_entries_by_one_shuffle(session, fulls):
         documents = queries.manifest_export(session, fulls)
     assert tuples_of(documents, "n_files") == [(N_ENTRIES / 4,)] * 4
     assert rows_shuffled([step for step in steps if "file_name" in step.columns], "file_name") < 1.2 * N_ENTRIES
+
+
+def test_comparing_copies_shuffles_entries_once(session, fulls):
+    changes = queries.snapshot_changes(session, fulls)
+    assert rows_shuffled([changes], "file_name") < 1.2 * N_ENTRIES
+    assert [(row.n_added, row.n_same) for row in changes.collect()] == [(0, len(FILES))] * 3 * len(FOLDERS)
