@@ -50,8 +50,13 @@ def test_each_directory_has_one_turn_per_cycle_and_no_other_pack_is_opened(repos
         opened.extend(path.split("/")[-3] for path in paths if "/packs/" in path)
         return scan(spark, paths, *arguments, **options)
 
-    scan, opened, seen = payloads.scan, [], []
+    def recording_picks(picks, n_tasks):
+        opened.extend(path.split("/")[-3] for (path,) in tuples_of(picks, "address.file"))
+        return read_packs(picks, n_tasks)
+
+    scan, read_packs, opened, seen = payloads.scan, payloads.read_packs, [], []
     monkeypatch.setattr(payloads, "scan", recording)
+    monkeypatch.setattr(payloads, "read_packs", recording_picks)
     # The first night is run twice and the second is missed.
     for number, made_up_for in [(1, [1]), (1, []), (3, [2, 3])]:
         opened.clear()
