@@ -12,6 +12,7 @@ from snapfleet import Repository, queries
 from snapfleet.plans import graph, joins, similarity, tasks
 from snapfleet.plans.intervals import overlapping_pairs
 from snapfleet.plans.tasks import local_rows
+from snapfleet.sources import packs
 from tests.fleets import NOW
 from tests.helpers import columns_into, rows_of, tuples_of
 
@@ -166,7 +167,14 @@ def test_the_pairs_of_one_hot_key_are_spread_over_all_tasks(spark, monkeypatch):
     assert max(per_task) < 0.4 * sum(per_task)
 
 
-def test_only_the_packs_of_wanted_objects_are_opened(spark, tmp_path):
+def test_only_the_packs_of_wanted_objects_are_opened(spark, tmp_path, monkeypatch):
+    class Recording(packs.Storage):
+        def open(self, uri):
+            with (tmp_path / "opened").open("a") as log:
+                log.write(f"{uri}\n")
+            return super().open(uri)
+
+    monkeypatch.setattr(packs, "Storage", Recording)
     repository = Repository(spark, f"file:{tmp_path}//packs 100% ü+")
     names = "id AS server_id", "string(id) AS object_path", "string(id) AS snapshot_name"
     archives = spark.range(12).selectExpr(*names, "binary(string(id)) AS payload")
@@ -174,7 +182,8 @@ def test_only_the_packs_of_wanted_objects_are_opened(spark, tmp_path):
     wanted = repository.objects().among(spark.range(5, 8).toDF("server_id"), ["server_id"]).payloads()
     ((rows, files),) = wanted.run(lambda wave: (tuples_of(wave, "server_id", "payload"), wave.inputFiles()))
     assert rows == [(n, b"%d" % n) for n in range(5, 8)]
-    assert sorted(re.findall(r"/server=(\d+)/", " ".join(files))) == ["5", "6", "7"]
+    assert sorted(re.findall(r"/server=(\d+)/", (tmp_path / "opened").read_text())) == ["5", "6", "7"]
+    assert re.findall(r"/server=(\d+)/", " ".join(files)) == []
 
 
 def test_transfers_are_dealt_out_by_bytes(spark, monkeypatch):
