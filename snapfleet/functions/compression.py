@@ -98,6 +98,18 @@ def digest_archive(chunks: Iterable[bytes | None]) -> tuple[int | None, str | No
     return digest.n_bytes, digest.sha1
 
 
+def digest_bytes(archive: bytes | None) -> tuple[int | None, str | None]:
+    """`digest_archive` for an archive in memory. Most are one small member, which needs no stream."""
+    member = zlib.decompressobj(_GZIP_FRAMING)
+    try:
+        content = member.decompress(archive or b"", CHUNK_BYTES)
+    except zlib.error:
+        return None, None
+    if member.eof and not member.unused_data:
+        return len(content), hashlib.sha1(content, usedforsecurity=False).hexdigest()
+    return digest_archive([archive])
+
+
 @F.arrow_udf(BinaryType())
 def gzipped(contents: pa.Array) -> pa.Array:
     """An archive of each value; null stays null."""
@@ -108,7 +120,7 @@ def gzipped(contents: pa.Array) -> pa.Array:
 @F.arrow_udf(StructType().add("raw_size", LongType()).add("sha1", StringType()))
 def content_digest(archives: pa.Array) -> pa.Array:
     """The length and SHA-1 of each archive's content; both null if it is not intact."""
-    digests = [digest_archive([archive]) for archive in python_values(archives)]
+    digests = [digest_bytes(archive) for archive in python_values(archives)]
     return pa.array(digests, pa.struct([("raw_size", pa.int64()), ("sha1", pa.string())]))
 
 
