@@ -7,6 +7,7 @@ rows, and a task opens the packs of its share with Arrow. Packs are ordinary Par
 
 import hashlib
 import sys
+import uuid
 from collections.abc import Iterator
 from contextlib import suppress
 from functools import partial
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,30 +44,34 @@ _STRETCH_ROWS = 10_000
 
 
 def write_packs(archives: DataFrame, folder: str) -> DataFrame:
-    """Rows whose computation writes each `payload` to `<folder>/server=<server_id>/snapshot=<snapshot_name>`.
+    """Rows whose computation writes each `payload` to `<folder>/<write>/server=<server_id>/snapshot=<snapshot_name>`.
 
     They have an archive's key, `raw_size` and `sha1`, its `gz_size` and its `address`, and appear once its
     pack is whole. A pack holds little more than one Arrow batch at most, and is named after its bytes, so a
     repeated task never puts other rows at an address. Save the result, or using it twice repeats the work.
+
+    Each task has a new `<write>` of its own: a file system makes the entries of one folder one at a time,
+    so tasks that shared it would queue for every server.
     """
-    storage = Storage()
+    storage, run = Storage(), uuid.uuid4().hex
     threads = storage.threads_for(folder)
 
-    def write(owner: str, rows: pa.RecordBatch, offsets: np.ndarray) -> str:
+    def write(place: str, rows: pa.RecordBatch, offsets: np.ndarray) -> str:
         content = _packed(rows, offsets)
-        file = f"{folder}/{owner}/{hashlib.sha1(content, usedforsecurity=False).hexdigest()}.parquet"
+        file = f"{place}/{hashlib.sha1(content, usedforsecurity=False).hexdigest()}.parquet"
         if storage.retrying(partial(storage.write, file, [content])) != content.size:
             raise OSError(f"{file} was not stored whole")
         return file
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_folder = f"{folder}/{run}_{TaskContext.get().partitionId()}"
         for batch in _cut_between_owners(batches):
             owners, rows = pc.run_end_encode(batch["owner"]), batch.drop_columns("owner")
             ends = np.array([0, *python_values(owners.run_ends)])
             sizes = batch["gz_size"].fill_null(0).to_numpy()
             offsets, lengths = np.cumsum(sizes) - sizes, np.diff(ends)
             packs = (
-                (owner, rows[start:end], offsets[start:end] - offsets[start])
+                (f"{own_folder}/{owner}", rows[start:end], offsets[start:end] - offsets[start])
                 for owner, (start, end) in zip(python_values(owners.values), pairwise(ends))
             )
             files = pa.array(mapped(lambda pack: write(*pack), packs, threads), pa.string())

@@ -4,7 +4,6 @@ A repository holds the same tables that a `Fleet` reads, so whatever a job write
 audited, verified and restored by every other part of the library.
 """
 
-import uuid
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -319,7 +318,7 @@ class Repository:
 
     def _store(self, archives: Waves) -> DataFrame:
         """Write the archives, and give their saved receipts."""
-        receipts = archives.map(lambda wave: write_packs(wave, f"{self._packs}/{uuid.uuid4().hex}")).pinned()
+        receipts = archives.map(lambda wave: write_packs(wave, self._packs)).pinned()
         return receipts.withColumns({"error": F.lit(None).cast("string"), "address": _relative(F.col("address"))})
 
     def _copy(self, moves: DataFrame) -> DataFrame:

@@ -41,3 +41,11 @@ def test_a_damaged_row_group_costs_only_its_own_rows_and_a_repeated_write_adds_n
     pack.write_bytes(content)
     found = read_packs(receipts.select("object_path", "address"), 2).selectExpr("object_path", "sha1(payload)")
     assert tuples_of(found) == [(rows[n][2], sha1(rows[n][3])) for n in (0, 1, 4)]
+
+
+def test_no_two_tasks_make_folders_in_the_same_place(spark, tmp_path):
+    columns = "id AS server_id", f"'{FULL}/a.gz' AS object_path", "binary('x') AS payload"
+    receipts = pin(write_packs(as_archives(spark.range(0, 6, 1, 3).selectExpr(*columns)), str(tmp_path)))
+    servers = sorted(sorted(server.name for server in write.iterdir()) for write in tmp_path.iterdir())
+    assert servers == [[f"server={n}", f"server={n + 1}"] for n in (0, 2, 4)]
+    assert tuples_of(read_packs(receipts, 2), "server_id", "payload") == [(n, b"x") for n in range(6)]
