@@ -16,7 +16,7 @@ from snapfleet.functions.times import time_literal
 from snapfleet.keys import ENTRY, OBJECT, SNAPSHOT
 from snapfleet.operators.snapshots import readable_snapshots
 from snapfleet.operators.verification import needed_objects, verified, with_archive_paths, with_verdicts
-from snapfleet.plans.joins import among, among_few, never_broadcast, not_among, union
+from snapfleet.plans.joins import among_few, not_among, not_among_few, union
 from snapfleet.plans.scratch import pin
 from snapfleet.sources.fleet import Fleet
 from snapfleet.sources.objects import with_directory
@@ -26,6 +26,7 @@ CYCLE_DAYS = 30
 
 # What a manifest says must lie where.
 _CLAIM = [*OBJECT, "sha1"]
+_CONTENT = [*SNAPSHOT, "sha1"]
 
 
 def rolling_scrub(repository: Repository, now: datetime | None = None, cycle_days: int = CYCLE_DAYS) -> DataFrame:
@@ -69,10 +70,10 @@ def reusable_history(repository: Repository, fleet: Fleet) -> Fleet:
     if not repository.store.note("has_damage"):
         return history
     damaged = repository.table("damaged_objects")
-    holders = with_directory(damaged).select(*SNAPSHOT).distinct()
-    stored = with_archive_paths(history, among(history.manifest_files.where(is_stored()), holders, SNAPSHOT))
-    unfit = pin(among(stored, never_broadcast(damaged), _CLAIM).select(*ENTRY))
-    return history.replace(manifest_files=not_among(history.manifest_files, never_broadcast(unfit), ENTRY))
+    # Few entries are damaged, so the others are sieved past every shuffle.
+    suspects = pin(among_few(history.manifest_files.where(is_stored()), with_directory(damaged), _CONTENT))
+    unfit = pin(among_few(with_archive_paths(history, suspects), damaged, _CLAIM).select(*ENTRY))
+    return history.replace(manifest_files=not_among_few(history.manifest_files, unfit, ENTRY))
 
 
 def _verified_share(repository: Repository, claims: DataFrame, plan: DataFrame) -> DataFrame:
