@@ -3,6 +3,7 @@
 import pytest
 
 from snapfleet import Fleet, Repository
+from snapfleet.jobs.restore import plan_restore
 from snapfleet.jobs.scrub import reusable_history
 from snapfleet.plans.tasks import local_rows
 from tests.fleets import merged, server_with, sha1, write_fleet
@@ -46,3 +47,11 @@ def test_leaving_out_a_damaged_entry_does_not_shuffle_the_others(session, fulls,
     entries = {(snapshot, name) for snapshot in SNAPSHOTS for name in FILES} - {(SNAPSHOTS[0], "p/7")}
     assert tuples_of(kept, "snapshot_name", "file_name") == sorted(entries)
     assert rows_shuffled([kept, *steps], "file_name") < N_ENTRIES / 20
+
+
+def test_a_restore_shuffles_only_the_entries_of_its_snapshot(session, fulls):
+    with recorded_writes(session) as steps:
+        plan_restore(Fleet.read(session, fulls))
+    (routed,) = (step for step in steps if "dest_path" in step.columns)
+    assert tuples_of(routed, "snapshot_name", "file_name") == sorted((SNAPSHOTS[-1], name) for name in FILES)
+    assert rows_shuffled([routed], "file_name") < N_ENTRIES / 4
