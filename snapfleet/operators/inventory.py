@@ -61,11 +61,13 @@ def sound_files(frozen_files: DataFrame) -> DataFrame:
 def backup_candidates(frozen_files: DataFrame) -> DataFrame:
     """Each file name once, with its `disk_name`, its `address` and any `fault`.
 
-    Contents are decoded only where Parquet's statistics say that some are unreadable.
+    Contents are decoded only where Parquet's statistics say that some are unreadable. Nearly every name
+    has one row, so grouping before the shuffle would only sort them all a second time.
     """
     unreadable = frozen_files.where(F.col("payload").isNull()).drop("payload")
     return (
         named_files(union(addressed(frozen_files), unreadable))
+        .repartition(*FILE)
         .groupBy(*FILE)
         .agg(F.min("disk_name").alias("disk_name"), F.min("address").alias("address"), _fault("address"))
     )

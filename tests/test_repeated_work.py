@@ -1,13 +1,16 @@
 """Backups and restores do not sort or shuffle entries needlessly. The fleet and its damage are made up."""
 
+import re
+
 import pytest
 
 from snapfleet import Fleet, Repository
 from snapfleet.jobs.restore import plan_restore
 from snapfleet.jobs.scrub import reusable_history
+from snapfleet.operators.inventory import backup_candidates
 from snapfleet.plans.tasks import local_rows
 from tests.fleets import merged, server_with, sha1, write_fleet
-from tests.helpers import recorded_writes, rows_shuffled, tuples_of
+from tests.helpers import formatted_plan, recorded_writes, rows_shuffled, tuples_of
 
 SNAPSHOTS = [f"202503{day}_000000F" for day in range(10, 30)]
 FILES = [f"p/{n}" for n in range(50)]
@@ -55,3 +58,13 @@ def test_a_restore_shuffles_only_the_entries_of_its_snapshot(session, fulls):
     (routed,) = (step for step in steps if "dest_path" in step.columns)
     assert tuples_of(routed, "snapshot_name", "file_name") == sorted((SNAPSHOTS[-1], name) for name in FILES)
     assert rows_shuffled([routed], "file_name") < N_ENTRIES / 4
+
+
+def n_sorts(rows) -> int:
+    return len(re.findall(r"^\(\d+\) Sort$", formatted_plan(rows), re.MULTILINE))
+
+
+def test_the_files_to_back_up_are_sorted_once(spark, fulls):
+    candidates = backup_candidates(Fleet.read(spark, fulls).frozen_files)
+    assert tuples_of(candidates, "file_name", "fault") == [(name, None) for name in sorted(FILES)]
+    assert n_sorts(candidates) == 1
