@@ -67,7 +67,8 @@ def stored_versions(fleet: Fleet, snapshots: DataFrame) -> DataFrame:
     """
     stored = among(fleet.manifest_files.where(is_stored()), snapshots, SNAPSHOT)
     oldest = F.min(F.struct("snapshot_name", "raw_size", "gz_size"))
-    return stored.groupBy(*VERSION).agg(oldest.alias("held"))
+    # A version is seldom stored twice, so grouping before the shuffle would only sort them all a second time.
+    return stored.repartition(*VERSION).groupBy(*VERSION).agg(oldest.alias("held"))
 
 
 def match_unchanged(files: DataFrame, versions: DataFrame) -> DataFrame:

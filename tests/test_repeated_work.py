@@ -7,6 +7,7 @@ import pytest
 from snapfleet import Fleet, Repository
 from snapfleet.jobs.restore import plan_restore
 from snapfleet.jobs.scrub import reusable_history
+from snapfleet.operators.delta import stored_versions
 from snapfleet.operators.inventory import backup_candidates
 from snapfleet.plans.tasks import local_rows
 from tests.fleets import merged, server_with, sha1, write_fleet
@@ -68,3 +69,10 @@ def test_the_files_to_back_up_are_sorted_once(spark, fulls):
     candidates = backup_candidates(Fleet.read(spark, fulls).frozen_files)
     assert tuples_of(candidates, "file_name", "fault") == [(name, None) for name in sorted(FILES)]
     assert n_sorts(candidates) == 1
+
+
+def test_the_stored_versions_are_sorted_once(spark, fulls):
+    fleet = Fleet.read(spark, fulls)
+    versions = stored_versions(fleet, fleet.manifest_heads)
+    assert tuples_of(versions, "file_name", "held.snapshot_name") == [(name, SNAPSHOTS[0]) for name in sorted(FILES)]
+    assert n_sorts(versions) == 1
