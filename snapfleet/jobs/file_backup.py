@@ -99,7 +99,9 @@ def _plan_files(history: Fleet, snapshots: DataFrame, pinned: PinnedTables, lett
 
     dealt = files.repartition(transfer_tasks(pinned.files, "n_bytes"), "object_path")
     inputs = ["is_known", "folder", "relative_path"]
-    hashed = map_rows(dealt, hash_if_known, inputs, "raw_size bigint, sha1 string", storage.transfers)
+    # Every thread holds chunks of its own, and only a remote store has latency for threads to hide.
+    threads = max((storage.threads_for(folder) for (folder,) in pinned.files.select("folder").take(1)), default=1)
+    hashed = map_rows(dealt, hash_if_known, inputs, "raw_size bigint, sha1 string", threads)
     return pin(match_unchanged(hashed, versions))
 
 
